@@ -1,0 +1,16 @@
+"""The inputs that the named queries share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.operators.history import as_history
+from shelfcast.sources.tables import read_table
+
+
+def sales_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stores' history, keyed by product code."""
+    return as_history(read_table(spark, sf_dir, "sales_history"))
+
+
+def till_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The till feed as a history, keyed by SKU."""
+    return as_history(read_table(spark, sf_dir, "sku_lines"), "sku")
