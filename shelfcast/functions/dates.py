@@ -24,8 +24,8 @@ def date_form(text: Column) -> Column:
 
 
 def history_date(text: Column) -> Column:
-    """Read a readable date, or an ISO 8601 timestamp as programs write it to a saved history."""
-    is_iso = text.rlike(rf"^{_ISO_DAY}[T ]{_TIME}(?:\.\d+)?\z")
+    """Read a readable date, or an ISO 8601 timestamp as programs write it, ignoring any offset."""
+    is_iso = text.rlike(rf"^{_ISO_DAY}[T ]{_TIME}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z")
     return F.when(is_iso, text.try_cast("timestamp_ntz")).otherwise(readable_date(text))
 
 

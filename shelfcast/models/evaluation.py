@@ -66,6 +66,15 @@ def quantity_estimates(history: DataFrame, settings: ForecastSettings = DEFAULTS
     return estimated.select("line_id", "pno", "qty", "is_holdout", "estimated_qty")
 
 
+def squared_errors(lines: DataFrame, target: str, estimate: str) -> DataFrame:
+    """A model's mean squared error on each side of the split, beside that of the best constant."""
+    return lines.groupBy("is_holdout").agg(
+        F.count("*").alias("lines"),
+        F.avg((F.col(estimate) - F.col(target)) ** 2).alias("mse"),
+        F.var_pop(target).alias("constant_mse"),
+    )
+
+
 def tune_quantity_model(
     history: DataFrame,
     depths: Sequence[int] = (3, 6),

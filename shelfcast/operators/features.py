@@ -6,6 +6,7 @@ and ``avg_weekly_sales`` cover the last four *lines*, the current one included,
 ``shelfcast.operators.weekly``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -100,17 +101,18 @@ def _rolling_columns(window: WindowSpec) -> dict[str, Column]:
 
 def with_rolling_features(
     lines: DataFrame,
-    key: str = "pno",
+    product: Sequence[str] = ("pno",),
     products: DataFrame | None = None,
     line_count: int | None = None,
 ) -> DataFrame:
     """Add the four-line sum and mean, the next line's time and the label to dated, coded lines.
 
-    If ``products`` is given, only their lines are kept, and its columns are added to them.
+    ``product`` names the columns that identify a series. If the table ``products`` is given, only
+    its series are kept, and its columns are added to their lines.
     """
     preceding = ROLLING_LINES - 1
     return with_sliding_columns(
-        lines, [key], LINE_ORDER, preceding, _rolling_columns, products, line_count
+        lines, product, LINE_ORDER, preceding, _rolling_columns, products, line_count
     )
 
 
@@ -125,7 +127,7 @@ def line_features(history: DataFrame, active: ActiveRange, has_copies: bool = Fa
     if has_copies:
         copy_id = F.struct("line_id", F.monotonically_increasing_id().alias("copy_no"))
         lines = materialize(lines.withColumn("line_id", copy_id))
-    features = with_rolling_features(lines, key, active.products, active.dated_lines)
+    features = with_rolling_features(lines, [key], active.products, active.dated_lines)
     return features.withColumns(calendar_inputs(F.col("sold_at"))).select(
         "line_id.line_id" if has_copies else "line_id",
         key,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import calendar_day, calendar_inputs, mondays_between
 from shelfcast.functions.quantities import capped, round_up
+from shelfcast.operators.activity import active_products
 from shelfcast.operators.blocks import with_row_numbers
-from shelfcast.operators.features import ActiveRange, active_range
-from shelfcast.operators.history import LINE_ORDER, first_name
+from shelfcast.operators.features import ActiveRange, active_range, with_rolling_features
+from shelfcast.operators.history import LINE_ORDER, STORE_PRODUCT, first_name, product_lines
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources.scratch import materialize
 
@@ -44,6 +45,21 @@ def candidate_lines(
     return candidates.orderBy(*likeliest_first).limit(settings.likeliest_lines)
 
 
+def possible_candidates(history: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+    """Per store, the active lines whose mean is high enough for a candidate, without any fit.
+
+    A store with none, such as one that sells only single units, ``stops`` with an empty forecast.
+    """
+    lines = product_lines(history).select(*STORE_PRODUCT, *LINE_ORDER, "qty")
+    active = materialize(active_products(history).select(*STORE_PRODUCT))
+    possible = F.count_if(F.col("avg_weekly_sales") > settings.min_average)
+    return (
+        with_rolling_features(lines, STORE_PRODUCT, active)
+        .groupBy("store")
+        .agg(possible.alias("possible_lines"), (possible == 0).alias("stops"))
+    )
+
+
 def best_lines(candidates: DataFrame, key: str = "pno") -> DataFrame:
     """Each product's likeliest candidate line, the earliest of equals, and its kept_lines."""
     line = F.struct(F.col("line_id").alias("best_line_id"), "sell_probability", "avg_weekly_sales")
@@ -55,6 +71,11 @@ def best_lines(candidates: DataFrame, key: str = "pno") -> DataFrame:
     )
 
 
+def candidate_profiles(candidates: DataFrame, active: ActiveRange) -> DataFrame:
+    """Each product with a candidate line: its best line, number, recency, max_qty and name."""
+    return best_lines(candidates, active.key).join(active.products, active.key)
+
+
 def for_each_monday(products: DataFrame, start: date, end: date) -> DataFrame:
     """Repeat every row for each Monday from start through end, as forecast_date."""
     mondays = mondays_between(calendar_day(start), calendar_day(end))
@@ -66,8 +87,8 @@ def forecast_grid(candidates: DataFrame, active: ActiveRange, start: date, end:
 
     Only the calendar inputs move. The others stay those of the product's best line.
     """
-    profiles = best_lines(candidates, active.key).join(active.products, active.key)
-    return for_each_monday(profiles, start, end).withColumns(calendar_inputs(F.col("forecast_date")))
+    grid = for_each_monday(candidate_profiles(candidates, active), start, end)
+    return grid.withColumns(calendar_inputs(F.col("forecast_date")))
 
 
 def forecast_from_candidates(

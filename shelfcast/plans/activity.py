@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import activity, estimates
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import HISTORY
 from shelfcast.sources.tables import read_table
 

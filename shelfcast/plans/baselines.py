@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.forecasting import publish_by_store
 from shelfcast.operators import baselines
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import HISTORY, MONDAYS, STATES
 from shelfcast.sources.scratch import scratch_folder
 

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import catalogue
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import HISTORY
 
 _NAMED = f"""{HISTORY},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import evaluation, next_week, two_stage
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 
 
 def sell_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.two_stage import with_holdout
 from shelfcast.operators import weekly
 from shelfcast.operators.features import active_history, feature_table
-from shelfcast.plans.inputs import sales_history, till_history
+from shelfcast.plans._inputs import sales_history, till_history
 from shelfcast.plans.shared_sql import FEATURES, FEATURES_OF_SOLD, MONDAYS
 
 

@@ -9,7 +9,7 @@ from shelfcast.functions.periods import instant
 from shelfcast.jobs import forecasting, requests, weekly
 from shelfcast.jobs.history import open_history
 from shelfcast.models import two_stage
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 from shelfcast.schemas import forecast_headers
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.scratch import scratch_folder

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import ranking as jobs
 from shelfcast.operators import estimates, ranking
-from shelfcast.plans.inputs import sales_history, till_history
+from shelfcast.plans._inputs import sales_history, till_history
 from shelfcast.plans.shared_sql import EXPORTS, HISTORY, STATES, STORE_RANKING
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_table, table_path

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.history import open_history
 from shelfcast.operators.baselines import baseline_quantities
 from shelfcast.operators.cleaning import KEPT
-from shelfcast.plans.inputs import sales_history
+from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import EXPORTS, HISTORY, MERGED, REQUESTS, STATES, STORE_RANKING
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_table, stream_table

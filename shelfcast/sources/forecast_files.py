@@ -80,3 +80,11 @@ class ForecastFiles:
         forecast = records.withColumnsRenamed(by_header(headers))
         # A key or a store is never null, so one that reads as null was the empty text.
         return forecast.fillna("", [name for name in forecast.columns if name != "product_name"])
+
+
+def as_json_records(forecast: DataFrame, key: str = "pno") -> DataFrame:
+    """Replace a forecast's four fields by ``record``, the JSON that its files hold for the row."""
+    headers = forecast_headers(key)
+    fields = F.struct(*[F.col(name).alias(header) for name, header in headers.items()])
+    record = F.to_json(fields, {"ignoreNullFields": "false"})
+    return forecast.withColumn("record", record).drop(*headers)
