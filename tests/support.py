@@ -1,19 +1,53 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.history import as_history
 from shelfcast.schemas import TABLES
+from shelfcast.settings import BoostingSettings, ForecastSettings
+
+SMALL_MODELS = ForecastSettings(boosting=BoostingSettings(trees=2, max_depth=3))
+"""For tests of the mechanics around the models. Tests of their quality use the defaults."""
+
+
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    raise Stopped
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def data_folder(scale: str) -> str:
@@ -32,7 +66,13 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table from tuples. The schema is DDL or the name of an input table."""
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), TABLES.get(schema, schema))
+
+
+def history_of(spark: SparkSession, lines: Iterable[tuple]) -> DataFrame:
+    """One store's history from (time, code, memo, qty), with line ids from 1."""
+    rows = [(number, "shop", at(time), *rest) for number, (time, *rest) in enumerate(lines, 1)]
+    return as_history(table(spark, rows, "sales_history"))
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -47,6 +87,30 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns]))
 
 
+def frame_of(result: DataFrame | pa.Table) -> pd.DataFrame:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+
+
+def read_csv_parts(folder: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a folder of part files, read without Spark."""
+    header, records = [], []
+    for part in sorted(Path(folder).glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as text:
+            header, *body = csv.reader(text)
+        records += body
+    return header, records
+
+
+def read_json_parts(folder: Path | str) -> list[dict]:
+    parts = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The part files under a folder. Spark names them at random, so rewritten files differ."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -81,3 +145,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
     assert_same_rows(actual, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def assert_scales(result: DataFrame) -> None:
+    """Refuse cross joins, row-wise Python and windows over a whole table."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
