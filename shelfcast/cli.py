@@ -18,6 +18,8 @@ from shelfcast.sources import storage
 from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.tables import read_table
+from shelfcast.streaming.launch import STREAMS
+from shelfcast.streaming.running import await_all
 
 _SHOWN_ROWS = 100
 
@@ -63,7 +65,14 @@ def top_products(spark: SparkSession, args: Namespace) -> None:
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every Monday of a range from a history."""
-    forecasting.forecast_demand(spark, args.input, args.start, args.end, args.output, _settings(args))
+    dates = args.start, args.end
+    forecasting.forecast_demand(spark, args.input, *dates, args.output, _settings(args))
+
+
+def forecast_skus(spark: SparkSession, args: Namespace) -> None:
+    """Forecast every Monday of a range from the till feed sku_lines."""
+    feed, files = read_table(spark, args.tables, "sku_lines"), ForecastFiles.under(args.output)
+    forecasting.forecast_by_sku(feed, args.start, args.end, files.csv, files.json, _settings(args))
 
 
 def forecast_exports(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +113,13 @@ def weekly_refresh(spark: SparkSession, args: Namespace) -> None:
     if not stored.exists():
         history.open_history(spark, args.history, read_table(spark, args.tables, "sales_history"))
     exports = read_table(spark, args.tables, "export_lines")
-    _deliver(weekly.weekly_refresh(stored, exports, args.monday, args.output, _settings(args)), args)
+    overview = weekly.weekly_refresh(stored, exports, args.monday, args.output, _settings(args))
+    _deliver(overview, args)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a stored table current as files arrive in an input table."""
+    await_all(STREAMS[args.stream](spark, args.tables, args.state, args.every))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +130,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
 _DAY = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "stream": {"choices": list(STREAMS), "metavar": "NAME", "help": "one of %(choices)s"},
+    "--state": {"required": True, "help": "folder of the stream's tables and checkpoint"},
+    "--every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
     "--input": {"required": True, "help": "CSV file or folder; Parquet if it ends in .parquet"},
     "--tables": {"required": True, "help": "folder of the Parquet input tables"},
     "--output": {"required": True, "help": "folder to publish in; earlier output is overwritten"},
@@ -140,12 +158,14 @@ _COMMANDS: dict[Command, str] = {
     load_files: "--tables --output",
     top_products: "--input --save",
     forecast: f"--input --start --end --output {_MODEL}",
+    forecast_skus: f"--tables --start --end --output {_MODEL}",
     forecast_exports: f"--input --start --end --output {_MODEL}",
     forecast_store: f"--tables --store --start --end --output {_MODEL}",
     forecast_requests: f"--tables --output {_MODEL}",
     train: f"--input --models {_MODEL}",
     predict: "--input --models --start --end --output",
     weekly_refresh: f"--tables --history --monday --output --save {_MODEL}",
+    stream: "stream --tables --state --every",
     query: "name --tables --save",
 }
 

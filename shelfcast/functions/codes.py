@@ -26,7 +26,9 @@ def pattern_code(item: Column, pattern: str = CODE_PATTERN) -> Column:
 
 def product_code(item: Column) -> Column:
     """The item's exception code, else its pattern code, else ``N/A``."""
-    return F.coalesce(exception_code(item), pattern_code(item), F.lit(NO_CODE))
+    # Not ``pattern_code``, whose pattern Spark would match twice as a later part of ``coalesce``.
+    found = F.coalesce(exception_code(item), F.regexp_extract(item, CODE_PATTERN, 0))
+    return F.coalesce(F.nullif(found, F.lit("")), F.lit(NO_CODE))
 
 
 def code_rule(item: Column) -> Column:

@@ -8,23 +8,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+_RECORD = r'(?!\A\uFEFF)(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
 _FIELD = r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)'
 
 
 def split_records(content: Column) -> Column:
     """A file's records, header first, without a byte order mark and without empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+
+
+def first_record(content: Column) -> Column:
+    """A file's header record, found without splitting the rest; null for an empty file."""
+    return F.regexp_substr(content, F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, unquoted and otherwise unchanged."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    """A record's fields without their outer quotes. Pass those that are used to ``unescaped``."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def unescaped(field: Column) -> Column:
+    """The text of a field from ``split_fields``, in which quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def join_fields(fields: Column) -> Column:
-    """The record for an array of fields, quoted where needed, with nulls as empty fields."""
+    """The record for an array of texts, quoted where needed, with nulls as empty fields."""
 
     def quoted(field: Column) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))

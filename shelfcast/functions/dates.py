@@ -11,7 +11,7 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 def readable_date(text: Column) -> Column:
     """Read ``M/d/yyyy`` or ``yyyy-MM-dd`` with an optional `` HH:mm:ss``; null for the rest."""
-    year_first = F.regexp_replace(text, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    year_first = F.regexp_replace(text, r"^ *(\d++)/(\d++)/(\d++)", "$3-$1-$2")
     well_formed = text.rlike(rf"^ *(?:{_US_DAY}|{_ISO_DAY})(?: {_TIME})? *\z")
     return F.when(well_formed, year_first.try_cast("timestamp_ntz"))
 

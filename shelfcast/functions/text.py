@@ -29,6 +29,7 @@ MISSING_MARKERS = (
 )
 
 _PLAIN_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
+_ADORNED_MONEY = r"^ *+-?\$?(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)? *+\z"
 
 
 def blank_missing(field: Column) -> Column:
@@ -46,6 +47,12 @@ def plain_number(field: Column) -> Column:
     return F.when(is_plain_number(field), field.try_cast("double"))
 
 
+def money(field: Column) -> Column:
+    """The value of a price or an amount: a plain number, or one like ``-$1,250.00``; else null."""
+    unadorned = F.when(field.rlike(_ADORNED_MONEY), F.translate(field, "$,", ""))
+    return F.coalesce(plain_number(field), unadorned.try_cast("double"))
+
+
 def ascii_upper(text: Column) -> Column:
     """Upper-case the ASCII letters and leave all other characters alone."""
     return F.translate(text, ascii_lowercase, ascii_uppercase)

@@ -1,22 +1,35 @@
 """Cleaning exports of one layout into a CSV history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning
+from shelfcast.operators.numbering import number_runs, with_row_ids
 from shelfcast.sources import storage
-from shelfcast.sources.csv_files import history_order, read_exports, write_lines
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.csv_files import oldest_first, read_exports, write_lines
+from shelfcast.sources.scratch import checkpoint
 
 
 def clean_sales(
-    spark: SparkSession, input_path: str, output_path: str, multiline: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    multiline: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
-    """Overwrite a CSV history with every input column plus PNo, oldest first; return its lines."""
+    """Overwrite a CSV history with every input column plus PNo, oldest first; return its lines.
+
+    With ``numbered``, the returned lines also have their place in the history, as row_no. The
+    sorted lines are then stored, so that the files and the numbers share one sort.
+    """
     storage.require_separate(spark, [output_path], [input_path])
-    # Sorting reads its input twice, first to sample it, so the cleaned lines are stored before.
-    lines = materialize(cleaning.clean(read_exports(spark, input_path, multiline)))
-    write_lines(lines.orderBy(*history_order(lines)), output_path)
-    return lines
+    lines = oldest_first(cleaning.clean(read_exports(spark, input_path, multiline)))
+    if not numbered:
+        write_lines(lines, output_path)
+        return lines
+    parts = checkpoint(with_row_ids(lines).withColumn("_part", F.spark_partition_id()))
+    write_lines(parts.drop("_part"), output_path)
+    return number_runs(parts, "row_no", ["_part"]).drop("_part")
 
 
 def clean_without_dates(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import join_fields
 from shelfcast.operators import export_files
+from shelfcast.operators.numbering import number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, KEY_HEADERS
 from shelfcast.sources import storage
 from shelfcast.sources.csv_files import read_export_folder, write_lines
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ _LEDGER_SCHEMA = (
 
 @dataclass(frozen=True)
 class CleanedFiles:
-    """The kept lines of all files, and the refused files with their missing columns."""
+    """The kept lines with their row_no in their file, and the refused files with what they lack."""
 
     lines: DataFrame
     refused: DataFrame
@@ -44,9 +45,8 @@ def read_folder(spark: SparkSession, folder: str, store: str | None = None) -> D
 def _write_together(lines: DataFrame, path: str) -> None:
     """Write one CSV for all files, with each line's extra columns as JSON in a last column."""
     extras = F.when(F.size("extra_fields") > 0, F.to_json("extra_fields")).alias("Extra Fields")
-    ordered = lines.orderBy("file_id", "sold_at", "record_no")
     origin = ["file_id", "file_name", "store", "record_no"]
-    write_lines(ordered.select(*origin, *_CLEANED_FIELDS, extras), path)
+    write_lines(lines.select(*origin, *_CLEANED_FIELDS, extras), path)
 
 
 def _write_separately(lines: DataFrame, path: str) -> None:
@@ -81,10 +81,12 @@ def clean_files(files: DataFrame, output_folder: str, separately: bool = False)
     if count := refused.count():
         log.warning("Refused %d files that lack required columns; see %s", count, report)
 
-    lines = materialize(export_files.clean_records(files))
+    # A file's records all come from one row, so sorting them takes no shuffle.
+    lines = export_files.clean_records(files)
+    lines = checkpoint(with_row_ids(lines.sortWithinPartitions("file_id", "sold_at", "record_no")))
     write = _write_separately if separately else _write_together
     write(lines, f"{output_folder}/history")
-    return CleanedFiles(lines, refused)
+    return CleanedFiles(number_runs(lines, "row_no", ["file_id"], restart=True), refused)
 
 
 def clean_folder(
@@ -122,11 +124,13 @@ def load_new_files(files: DataFrame, folder: str) -> DataFrame:
     entries = materialize(export_files.triage(new_files, known))
     first_id = entries.agg(F.min("file_id")).first()[0]
     if first_id is not None:
+        # Parquet statistics then rule out the files and lines of earlier runs.
         is_recent = F.col("file_id") >= first_id
         accepted = entries.where(F.col("status") == export_files.LOADED).select("file_id")
         stored = history.read().where(is_recent).select("file_id").distinct()
         pending = accepted.join(stored, "file_id", "left_anti")
         history.append(export_files.clean_records(files.where(is_recent).join(pending, "file_id")))
-        counts = history.read().where(is_recent).groupBy("file_id").agg(F.count("*").alias("loaded_lines"))
+        lines = history.read().where(is_recent)
+        counts = lines.groupBy("file_id").agg(F.count("*").alias("loaded_lines"))
         ledger.append(entries.join(counts, "file_id", "left").fillna({"loaded_lines": 0}))
     return ledger.read().drop("digest")

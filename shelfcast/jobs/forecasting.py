@@ -122,7 +122,7 @@ def publish_by_store(forecast: DataFrame, csv_path: str, json_path: str) -> Data
     CSV cannot tell an empty product name from a null one, so both formats get null for either.
     """
     spark, files = forecast.sparkSession, ForecastFiles(csv_path, json_path)
-    files.write(forecast.withColumn("product_name", F.nullif("product_name", F.lit(""))), by_store=True)
+    files.write(forecast.replace("", None, ["product_name"]), by_store=True)
     from_csv, from_json = (
         files.read(spark, name, by_store=True).select(
             F.lit(name).alias("file_format"), "store", *forecast_headers(files.key)

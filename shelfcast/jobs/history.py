@@ -39,8 +39,7 @@ def upsert_exports(history: StoredTable, exports: DataFrame, label: str | None =
     A version that is no newer than the stored line is left out, so exports may come in any order
     and any number of times.
     """
-    versions = materialize(corrections.newest_versions(exports))
-    applied = materialize(corrections.not_yet_applied(versions, history.read()))
+    applied = materialize(corrections.pending_versions(exports, history.read()))
     if not applied.isEmpty():
         history.upsert(applied, label)
     return applied
@@ -49,12 +48,12 @@ def upsert_exports(history: StoredTable, exports: DataFrame, label: str | None =
 def merge_exports(history: StoredTable, exports: DataFrame) -> DataFrame:
     """Upsert exports and return the merged history with what this run did to each line."""
     earlier = history.read()
-    applied = upsert_exports(history, exports)
-    return corrections.with_origin(history.read().select(*HISTORY_COLUMNS), earlier, applied)
+    merged = corrections.merged_with_origin(earlier, upsert_exports(history, exports))
+    return merged.select(*HISTORY_COLUMNS, "origin")
 
 
 def open_features(spark: SparkSession, path: str, history: DataFrame | None = None) -> StoredTable:
-    """The rolling features stored at a path. If there are none yet, they are built from a history."""
+    """The rolling features stored at a path. The first ones are built from a history."""
     table = StoredTable(spark, path, _FEATURE_SCHEMA, key=["line_id"])
     if history is not None and not table.exists():
         table.replace(corrections.rolling_features(as_history(history)))
@@ -66,11 +65,14 @@ def refresh_features(features: StoredTable, versions: DataFrame) -> DataFrame:
     changes = materialize(corrections.feature_changes(features.read(), versions))
     is_removed = F.col("new").isNull()
     if not changes.isEmpty():
-        features.upsert(changes.where(~is_removed).select("new.*"), removed=changes.where(is_removed))
+        current = changes.where(~is_removed).select("new.*")
+        features.upsert(current, removed=changes.where(is_removed))
     return corrections.change_report(changes)
 
 
-def open_dictionary(spark: SparkSession, path: str, history: DataFrame | None = None) -> StoredTable:
+def open_dictionary(
+    spark: SparkSession, path: str, history: DataFrame | None = None
+) -> StoredTable:
     """The product numbers stored at a path. The first ones are a history's active products."""
     table = StoredTable(spark, path, "pno string, pno_encoded bigint, is_new boolean")
     if history is not None and not table.exists():

@@ -18,6 +18,7 @@ from shelfcast.operators.ranking import top_products
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources import storage
 from shelfcast.sources.forecast_files import ForecastFiles
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored_table import StoredTable
 
 
@@ -64,8 +65,11 @@ def weekly_refresh(
     if not history.has(delivery):
         upsert_exports(history, exports, label=delivery)
 
-    merged, version = as_history(history.read()), history.version()
-    run_once(spark, [ranking], version, lambda: top_products(merged).write.parquet(ranking, "overwrite"))
+    # Ranking and forecast pass over the history several times, so its changes are applied once.
+    merged = materialize(as_history(history.read()).drop("store", "source_seq"))
+    version = history.version()
+    rank = partial(top_products(merged).write.parquet, ranking, mode="overwrite")
+    run_once(spark, [ranking], version, rank)
     publish = partial(forecast_table, merged, monday, monday, files, settings)
     run_once(spark, files.folders, (version, monday, settings), publish)
     return _overview(merged, spark.read.parquet(ranking), files.read(spark))

@@ -6,16 +6,18 @@ from datetime import date, datetime, time, timedelta
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import instant
+from shelfcast.functions.quantities import round_up, total
 from shelfcast.functions.sampling import fold_of
 from shelfcast.models import two_stage
 from shelfcast.models.boosting import fit_regressor, input_vector
 from shelfcast.operators.features import LABEL, feature_table, model_inputs
 from shelfcast.operators.forecast import best_lines, for_each_monday, is_candidate, predicted_sell
-from shelfcast.operators.weekly import weekly_totals
+from shelfcast.operators.history import coded
+from shelfcast.operators.weekly import LOOKBACK_WEEKS, weekly_totals
 from shelfcast.parallel import run_together
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources.scratch import materialize
@@ -39,8 +41,8 @@ def sell_probabilities(history: DataFrame, settings: ForecastSettings = DEFAULTS
     """The classifier's view of every line, beside its label and whether it was held out."""
     scored = materialize(scored_lines(history, settings))
     best = best_lines(scored.where(is_candidate(settings)))
-    marks = materialize(best.select(F.col("best_line_id").alias("line_id"), F.lit(True).alias("is_best")))
-    return scored.join(marks, "line_id", "left").select(
+    marks = best.select(F.col("best_line_id").alias("line_id"), F.lit(True).alias("is_best"))
+    return scored.join(materialize(marks), "line_id", "left").select(
         "line_id",
         "pno",
         "avg_weekly_sales",
@@ -62,7 +64,8 @@ def _sizeable_lines(history: DataFrame, settings: ForecastSettings) -> DataFrame
 def quantity_estimates(history: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Fit the regressor alone and set its raw estimate beside each line's qty."""
     lines = _sizeable_lines(history, settings)
-    estimated = two_stage.fit_qty_regressor(lines, settings=settings).predict(lines, "estimated_qty")
+    regressor = two_stage.fit_qty_regressor(lines, settings=settings)
+    estimated = regressor.predict(lines, "estimated_qty")
     return estimated.select("line_id", "pno", "qty", "is_holdout", "estimated_qty")
 
 
@@ -129,18 +132,28 @@ def input_importance(model: two_stage.TwoStageModel) -> DataFrame:
     return small_table(model.dictionary.sparkSession, rows, _IMPORTANCE_SCHEMA)
 
 
-def backtest(history: DataFrame, weeks: int = 4, settings: ForecastSettings = DEFAULTS) -> DataFrame:
+def _last_mondays(history: DataFrame, weeks: int) -> tuple[date, date]:
+    """The first and the last Monday of the history's last calendar weeks."""
+    # Without a dated line there are no products, and any day will do.
+    last_day = history.agg(F.max("sold_at").cast("date")).first()[0] or date.max
+    last_monday = last_day - timedelta(days=last_day.weekday())
+    return last_monday - timedelta(weeks=weeks - 1), last_monday
+
+
+def _is_sold_before(day: date) -> Column:
+    return F.col("sold_at") < instant(datetime.combine(day, time.min))
+
+
+def backtest(
+    history: DataFrame, weeks: int = 4, settings: ForecastSettings = DEFAULTS
+) -> DataFrame:
     """Hide the last calendar weeks, forecast them, and compare with what really sold.
 
     There is a row for every hidden Monday and every product that was active before the first one.
     A product that is not forecast counts as a forecast of 0.
     """
-    # Without a dated line there are no products, and any day will do.
-    last_day = history.agg(F.max("sold_at").cast("date")).first()[0] or date.max
-    last_monday = last_day - timedelta(days=last_day.weekday())
-    first_monday = last_monday - timedelta(weeks=weeks - 1)
-    is_known = F.col("sold_at") < instant(datetime.combine(first_monday, time.min))
-
+    first_monday, last_monday = _last_mondays(history, weeks)
+    is_known = _is_sold_before(first_monday)
     forecaster = two_stage.fit(history.where(is_known), settings=settings)
     cell = ["forecast_date", "pno"]
     predicted = forecaster.forecast(first_monday, last_monday).select(
@@ -160,3 +173,44 @@ def backtest(history: DataFrame, weeks: int = 4, settings: ForecastSettings = DE
         .fillna(0)
         .withColumn("abs_error", F.abs(F.col("predicted_quantity") - F.col("actual_qty")))
     )
+
+
+def scorecard(
+    history: DataFrame, weeks: int = 4, settings: ForecastSettings = DEFAULTS
+) -> DataFrame:
+    """The backtest's errors per Monday, beside those of two forecasts that need no model.
+
+    ``last_week`` and ``four_week_mean`` repeat what a product sold just before the hidden weeks,
+    rounded up. wape is the absolute error over the actual total, null unless that is positive.
+    """
+    origin, _ = _last_mondays(history, weeks)
+
+    def qty_of_last(count: int) -> Column:
+        is_within = _is_sold_before(origin) & ~_is_sold_before(origin - timedelta(weeks=count))
+        return total(F.when(is_within, F.col("qty")))
+
+    naive = {
+        "last_week": round_up(qty_of_last(1)),
+        "four_week_mean": round_up(qty_of_last(LOOKBACK_WEEKS) / LOOKBACK_WEEKS),
+    }
+    repeats = (
+        coded(history.where(~_is_sold_before(origin - timedelta(weeks=LOOKBACK_WEEKS))))
+        .groupBy("pno")
+        .agg(*[forecast.alias(name) for name, forecast in naive.items()])
+    )
+    error, actual_total = F.abs(F.col("predicted") - F.col("actual_qty")), F.sum("actual_qty")
+    return (
+        backtest(history, weeks, settings)
+        .withColumnRenamed("predicted_quantity", "two_stage")
+        .join(repeats, "pno", "left")
+        .fillna(0)
+        .unpivot(["forecast_date", "actual_qty"], ["two_stage", *naive], "method", "predicted")
+        .groupBy("method", "forecast_date")
+        .agg(
+            F.count("*").alias("products"),
+            F.sum("predicted").alias("predicted_total"),
+            actual_total.alias("actual_total"),
+            F.avg(error).alias("mae"),
+            F.when(actual_total > 0, F.sum(error) / actual_total).alias("wape"),
+        )
+    )

@@ -66,7 +66,8 @@ def _fit_demand(training: DataFrame) -> LinearRegressionModel:
 
 def _with_expected_qty(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     estimated = model.transform(rows.withColumn("features", input_vector(_QTY_INPUTS)))
-    return estimated.select(*rows.columns, F.greatest("prediction", F.lit(0.0)).alias("expected_qty"))
+    expected_qty = F.greatest("prediction", F.lit(0.0))
+    return estimated.select(*rows.columns, expected_qty.alias("expected_qty"))
 
 
 def demand_estimates(history: DataFrame, holdout_weeks: int = HOLDOUT_WEEKS) -> DataFrame:

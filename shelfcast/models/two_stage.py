@@ -1,4 +1,4 @@
-"""The two-stage forecast: a classifier picks the products likely to sell, a regressor sizes them."""
+"""The two-stage forecast: a classifier picks the likely sellers, and a regressor sizes them."""
 
 import logging
 from dataclasses import dataclass, replace

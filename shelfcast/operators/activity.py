@@ -25,10 +25,15 @@ def is_active(anchor: Column) -> Column:
     return F.col("last_sold_at") >= active_since(anchor)
 
 
+def idle_weeks(idle_days: Column) -> Column:
+    """The recency score: the days since a product's last sale, in unrounded weeks."""
+    return idle_days / 7
+
+
 def recency(anchor: Column) -> dict[str, Column]:
     """The time from a product's last_sold_at to the anchor, in whole days and in weeks."""
     idle_days = whole_days(F.col("last_sold_at"), anchor)
-    return {"days_since_last_sale": idle_days, "recency_score": idle_days / 7}
+    return {"days_since_last_sale": idle_days, "recency_score": idle_weeks(idle_days)}
 
 
 def active_products(history: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Ordered computations that never send a whole group through one task.
+"""Windows that never send a large group through one task.
 
 A window partitioned by product puts all lines of the best seller in a single task, and a window
-without partitions puts the whole table there. The operators here first cut the sorted rows into
-blocks of about equal size, at cut points taken from a sample, and run their windows per group and
-block. What a block needs from the others is small: a total, or a few neighbouring rows. The sample
-decides only how the work is divided. Results are exact.
+without partitions puts the whole table there. A random salt cannot help, because the rows must stay
+in order. The salt here is a *block*: a stretch of a large group's sorted rows, between two cuts
+that are taken from a sample. Every other group is one block. Windows run per group and block, and
+what a block needs from the others is small: a total, or a few neighbouring rows. The sample decides
+only how the work is divided, never a result.
 
 Group columns must not be null. Orders are ascending; negate a number to sort it descending.
 """
@@ -16,36 +17,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
-from shelfcast.functions.periods import steps
+from shelfcast.operators.lookup import fits_broadcast
 from shelfcast.sources.scratch import checkpoint
 
 MIN_BLOCK_ROWS_SETTING = "spark.shelfcast.minBlockRows"
 
-_MIN_BLOCK_ROWS = 5_000
+_MIN_BLOCK_ROWS = 20_000
 _TARGET_BLOCK_ROWS = 4_000_000
-_BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 32
-# Bounds the sample, the cut points and the totals that are carried between blocks.
+# Blocks are hashed to tasks, so it takes many of them for the tasks to come out even.
+_BLOCKS_PER_TASK = 32
+_SAMPLES_PER_BLOCK = 16
+# Bounds the sample, and the cuts and totals that are broadcast.
 _MAX_BLOCKS = 65_536
 
 
-def _block_count(spark: SparkSession, row_count: int) -> int:
+def _block_rows(spark: SparkSession, row_count: int) -> int:
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    wanted = max(_BLOCKS_PER_TASK * shuffle_tasks, row_count // _TARGET_BLOCK_ROWS)
-    return max(1, min(wanted, row_count // min_rows, _MAX_BLOCKS))
-
-
-def _as_struct(columns: Sequence[Column | str]) -> Column:
-    columns = [F.col(column) if isinstance(column, str) else column for column in columns]
-    return F.struct(*[column.alias(f"c{index}") for index, column in enumerate(columns)])
+    smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+    wanted = min(row_count // (_BLOCKS_PER_TASK * shuffle_tasks), _TARGET_BLOCK_ROWS)
+    return max(wanted, smallest, row_count // _MAX_BLOCKS)
 
 
 class _Blocks:
-    """The division of one table into blocks. Block n + 1 starts at cut n.
+    """The division of one table's groups into blocks. A group's block n + 1 starts at its cut n.
 
-    A cut is the position of an actual row. It also records the position ``overlap`` sampled rows
-    earlier, so the rows from there up to the cut include the ``overlap`` rows that precede it.
+    A cut is ``at`` the position of an actual row. Its ``overlap_at`` is the position ``overlap``
+    sampled rows earlier, so at least that many rows lie between the two.
     """
 
     def __init__(
@@ -56,68 +53,72 @@ class _Blocks:
         row_count: int | None,
         overlap: int = 0,
     ):
-        self.group = _as_struct(group)
-        self.position = F.struct(self.group.alias("group"), _as_struct(order).alias("order"))
+        self._group = list(group)
+        self._position = F.struct(*order)
+        self._most_cuts = 0
         row_count = rows.count() if row_count is None else row_count
-        self.count = _block_count(rows.sparkSession, row_count)
-        if self.count > 1:
-            self._cuts = checkpoint(self._sample_cuts(rows, row_count, overlap)).scalar()
+        block_rows = _block_rows(rows.sparkSession, row_count)
+        if row_count >= 2 * block_rows:
+            cuts = checkpoint(self._sample_cuts(rows, block_rows, overlap))
+            self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+            self._cuts = F.broadcast(cuts)
 
-    def _sample_cuts(self, rows: DataFrame, row_count: int, overlap: int) -> DataFrame:
-        fraction = min(1.0, self.count * _SAMPLES_PER_BLOCK / row_count)
-        sample, stride = F.col("sample"), F.col("stride")
+    def _sample_cuts(self, rows: DataFrame, block_rows: int, overlap: int) -> DataFrame:
+        stride = max(min(_SAMPLES_PER_BLOCK, block_rows), overlap + 1)
+        sample = F.col("sample")
 
-        def cut(number: Column) -> Column:
-            index = (number + 1) * stride
+        def cut(index: Column) -> Column:
             return F.struct(sample[index].alias("at"), sample[index - overlap].alias("overlap_at"))
 
+        indexes = F.sequence(F.lit(stride), F.size(sample) - 1, F.lit(stride))
         return (
-            rows.select(self.position.alias("position"))
-            .sample(fraction, seed=0)
-            .agg(F.sort_array(F.collect_set("position")).alias("sample"))
-            .withColumn("stride", F.greatest(F.ceil(F.size(sample) / self.count), F.lit(overlap + 1)))
-            .select(F.transform(steps(F.ceil(F.size(sample) / stride) - 1), cut).alias("cuts"))
+            rows.sample(min(1.0, stride / block_rows), seed=0)
+            .groupBy(*self._group)
+            .agg(F.sort_array(F.collect_set(self._position)).alias("sample"))
+            .where(F.size(sample) >= 2 * stride)
+            .select(*self._group, F.transform(indexes, cut).alias("_cuts"))
         )
 
-    def cut(self, number: Column) -> Column:
-        """The cut with this number, null outside the range."""
-        return F.get(self._cuts, number)
-
-    def search(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
-        """Add the number of cut positions that each row has passed, by binary search."""
-        found = F.col("_found")
-        rows = rows.withColumn("_found", F.lit(0))
-        for power in reversed(range((self.count - 1).bit_length())):
-            further = found + 2**power
-            passed = is_passed(self.cut(further - 1)["at"])
-            rows = rows.withColumn("_found", F.when(passed, further).otherwise(found))
-        return rows.withColumn(name, evaluated_once(found)).drop("_found")
-
-    def assign(self, rows: DataFrame, name: str = "_block") -> DataFrame:
-        """Add each row's block."""
-        return self.search(rows, name, lambda at: at <= self.position)
+    @property
+    def are_needed(self) -> bool:
+        """Whether any group is large enough to be cut."""
+        return self._most_cuts > 0
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_block``, found by binary search in its group's ``_cuts``, if any."""
+        block = F.col("_block")
+        rows = rows.withColumn("_block", F.lit(0))
+        if not self.are_needed:
+            return rows
+        rows = rows.join(self._cuts, self._group, "left").select(*rows.columns, "_cuts")
+        for power in reversed(range(self._most_cuts.bit_length())):
+            further = block + 2**power
+            is_passed = F.get("_cuts", further - 1)["at"] <= self._position
+            rows = rows.withColumn("_block", F.when(is_passed, further).otherwise(block))
+        return rows.withColumn("_block", evaluated_once(block))
 
     def assign_with_neighbours(self, rows: DataFrame) -> DataFrame:
-        """Put each row in its home block, and rows near a cut also in the block across it."""
+        """Put each row in its ``_home`` block, and rows near a cut also in the block across it."""
+        placed = self.assign(rows).withColumn("_home", F.col("_block"))
+        if not self.are_needed:
+            return placed
         home = F.col("_home")
-        targets = [home]
-        if self.count > 1:
-            start, end = self.cut(home - 1), self.cut(home)
-            precedes_end = (self.group == end["at"]["group"]) & (self.position >= end["overlap_at"])
-            targets.append(F.when(precedes_end, home + 1))
-            targets.append(F.when(self.position == start["at"], home - 1))
-        return (
-            self.assign(rows, "_home")
-            .withColumn("_block", F.explode(F.array(*targets)))
-            .where(F.col("_block").isNotNull())
-        )
-
-    def spread(self, per_group: DataFrame) -> DataFrame:
-        """Copy one row per group to every block that may hold rows of that group."""
-        per_group = self.search(per_group, "_first", lambda at: at["group"] < self.group)
-        per_group = self.search(per_group, "_last", lambda at: at["group"] <= self.group)
-        blocks = F.explode(F.sequence("_first", "_last"))
-        return per_group.withColumn("_block", blocks).drop("_first", "_last")
+        start, end = F.get("_cuts", home - 1), F.get("_cuts", home)
+        earlier = F.when(self._position == start["at"], home - 1)
+        later = F.when(self._position >= end["overlap_at"], home + 1)
+        copies = placed.withColumn("_block", F.explode(F.array(earlier, home, later)))
+        return copies.where(F.col("_block").isNotNull()).drop("_cuts")
+
+    def join(self, placed: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Inner-join one row per group: by broadcast, or copied to each of the group's blocks."""
+        if fits_broadcast(per_group):
+            return placed.join(F.broadcast(per_group), self._group)
+        if not self.are_needed:
+            return placed.join(per_group, self._group)
+        blocks = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
+        salted = per_group.join(self._cuts, self._group, "left")
+        salted = salted.withColumn("_block", F.explode(blocks)).drop("_cuts")
+        return placed.join(salted, [*self._group, "_block"])
 
 
 def with_sliding_columns(
@@ -137,14 +138,14 @@ def with_sliding_columns(
         order: The columns that order a group's rows.
         preceding: How many rows the columns look back at most.
         columns: Builds the new columns from the ordered window.
-        per_group: A table with one row per group to inner-join first. The join shares the window's
-            shuffle, with the block as its salt.
+        per_group: A stored table with one row per group to inner-join first. If it is too large
+            to broadcast, the join shares the window's shuffle, with the block as its salt.
         row_count: The approximate number of rows, if known, which saves counting them.
     """
     blocks = _Blocks(rows, group, order, row_count, overlap=preceding)
     placed = blocks.assign_with_neighbours(rows)
     if per_group is not None:
-        placed = placed.join(blocks.spread(per_group), [*group, "_block"])
+        placed = blocks.join(placed, per_group)
     return (
         placed.withColumns(columns(Window.partitionBy(*group, "_block").orderBy(*order)))
         .where(F.col("_block") == F.col("_home"))
@@ -188,18 +189,18 @@ def max_before(value: Column) -> Running:
 
 
 def _carried_totals(
-    placed: DataFrame, blocks: _Blocks, group: Sequence[str], totals: Mapping[str, Running]
+    placed: DataFrame, group: Sequence[str], totals: Mapping[str, Running]
 ) -> DataFrame:
-    """What other blocks add to the totals of a block's first and last group: two rows a block."""
-    block = F.col("_block")
-    cut_groups = [blocks.cut(number)["at"]["group"] for number in (block - 1, block)]
+    """For each block of a large group, what the group's other blocks add to its totals."""
     per_block = checkpoint(
-        placed.where((blocks.group == cut_groups[0]) | (blocks.group == cut_groups[1]))
+        placed.where(F.col("_cuts").isNotNull())
         .groupBy(*group, "_block")
         .agg(*[total.aggregate(total.value).alias(name) for name, total in totals.items()])
     )
-    carried = [total.over(F.col(name), group, [block]).alias(name) for name, total in totals.items()]
-    return per_block.select(*group, "_block", F.struct(*carried).alias("_carried"))
+    carried = F.struct(
+        *[total.over(F.col(name), group, ["_block"]).alias(name) for name, total in totals.items()]
+    )
+    return per_block.select(*group, "_block", carried.alias("_carried"))
 
 
 def with_running_totals(
@@ -214,29 +215,17 @@ def with_running_totals(
     The table is shuffled once but read several times, so materialize it first if it is costly.
     """
     if not group:
-        rows, group = rows.withColumn("_whole", F.lit(True)), ["_whole"]
+        # Spark would fold a plain constant out of the joins and leave them without a key.
+        rows, group = rows.withColumn("_whole", evaluated_once(F.lit(0))), ["_whole"]
     blocks = _Blocks(rows, group, order, row_count)
     placed = blocks.assign(rows)
     carried = dict.fromkeys(totals, F.lit(None))
-    if blocks.count > 1:
-        others = F.broadcast(_carried_totals(placed, blocks, group, totals))
+    if blocks.are_needed:
+        others = F.broadcast(_carried_totals(placed, group, totals))
         placed = placed.join(others, [*group, "_block"], "left")
         carried = {name: F.col("_carried")[name] for name in totals}
     columns = {
         name: total.combine(carried[name], total.over(total.value, [*group, "_block"], order))
         for name, total in totals.items()
     }
-    return placed.withColumns(columns).drop("_whole", "_block", "_carried")
-
-
-def with_row_numbers(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[Column | str],
-    group: Sequence[str] = (),
-    start: int = 1,
-    row_count: int | None = None,
-) -> DataFrame:
-    """Number the rows of each group, or of the whole table, without gaps."""
-    counted = with_running_totals(rows, group, order, {name: sum_before(F.lit(1))}, row_count)
-    return counted.withColumn(name, F.col(name) + start)
+    return placed.withColumns(columns).drop("_whole", "_cuts", "_block", "_carried")

@@ -48,7 +48,7 @@ def drop_credits(exports: DataFrame) -> DataFrame:
 def drop_bad_dates(exports: DataFrame) -> DataFrame:
     """Replace date_text by the timestamp sold_at, and drop rows where it is not readable."""
     return (
-        exports.withColumn("date_text", readable_date(F.col("date_text")))
+        exports.withColumn("date_text", evaluated_once(readable_date(F.col("date_text"))))
         .withColumnRenamed("date_text", "sold_at")
         .where(F.col("sold_at").isNotNull())
     )

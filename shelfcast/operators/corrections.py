@@ -29,21 +29,24 @@ def newest_versions(exports: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_applied(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions whose stored line does not already come from the same or a newer export row."""
+def pending_versions(exports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest versions whose stored line does not already come from the same or a newer row."""
     # When exports arrive in order, Parquet statistics rule out nearly all stored lines here.
-    rivals = stored.where(F.col("source_seq") >= versions.agg(F.min("source_seq")).scalar())
+    rivals = stored.where(F.col("source_seq") >= exports.agg(F.min("seq")).scalar())
     rivals = rivals.select("line_id", F.col("source_seq").alias("stored_seq"))
     is_newer = F.col("stored_seq").isNull() | (F.col("source_seq") > F.col("stored_seq"))
-    return versions.join(rivals, "line_id", "left").where(is_newer).drop("stored_seq")
+    versions = newest_versions(exports).join(rivals, "line_id", "left")
+    return versions.where(is_newer).drop("stored_seq")
 
 
-def with_origin(merged: DataFrame, earlier: DataFrame, applied: DataFrame) -> DataFrame:
-    """Mark each merged line as kept, or as updated or inserted by one of the applied versions."""
-    ids = applied.select("line_id")
-    updated = earlier.join(ids, "line_id", "left_semi").select("line_id", F.lit("updated").alias("origin"))
-    origins = materialize(ids.join(updated, "line_id", "left").fillna({"origin": "inserted"}))
-    return merged.join(origins, "line_id", "left").fillna({"origin": "kept"})
+def merged_with_origin(earlier: DataFrame, versions: DataFrame) -> DataFrame:
+    """A history after these versions, each line with its origin: kept, updated or inserted."""
+    ids = versions.select("line_id")
+    kept = earlier.join(ids, "line_id", "left_anti").withColumn("origin", F.lit("kept"))
+    replaced = earlier.join(ids, "line_id", "left_semi")
+    origins = replaced.select("line_id", F.lit("updated").alias("origin"))
+    applied = versions.join(origins, "line_id", "left").fillna({"origin": "inserted"})
+    return kept.unionByName(applied)
 
 
 def rolling_features(history: DataFrame) -> DataFrame:
@@ -51,6 +54,10 @@ def rolling_features(history: DataFrame) -> DataFrame:
     return with_rolling_features(product_lines(history).select(*_LINE)).select(*_FEATURES)
 
 
+def _as_old(features: DataFrame) -> DataFrame:
+    return features.select(*_LINE, F.struct(*_FEATURES).alias("old"))
+
+
 def _affected_lines(features: DataFrame, corrected: DataFrame) -> DataFrame:
     """The stored lines from each product's earliest change on, and the four lines before it.
 
@@ -60,12 +67,13 @@ def _affected_lines(features: DataFrame, corrected: DataFrame) -> DataFrame:
     old_places = corrected.select("old.pno", "old.sold_at")
     places = product_lines(corrected.select("pno", "sold_at").unionByName(old_places))
     changed_from = places.groupBy("pno").agg(F.min("sold_at").alias("changed_from"))
-    stored = features.join(corrected.select("line_id"), "line_id", "left_anti")
-    lines = join_lookup(stored.select(*_LINE, F.struct(*_FEATURES).alias("old")), changed_from, ["pno"])
+    stored = _as_old(features).join(corrected.select("line_id"), "line_id", "left_anti")
+    lines = join_lookup(stored, changed_from, ["pno"])
     is_earlier = F.col("sold_at") < F.col("changed_from")
+    earlier, later = lines.where(is_earlier), lines.where(~is_earlier)
     newest_first = [F.desc(name) for name in LINE_ORDER]
-    lead_in = first_per_group(lines.where(is_earlier), ["pno"], newest_first, ROLLING_LINES, "lines_back")
-    return lead_in.unionByName(lines.where(~is_earlier), allowMissingColumns=True).drop("changed_from")
+    lead_in = first_per_group(earlier, ["pno"], newest_first, ROLLING_LINES, "lines_back")
+    return lead_in.unionByName(later, allowMissingColumns=True).drop("changed_from")
 
 
 def feature_changes(features: DataFrame, versions: DataFrame) -> DataFrame:
@@ -74,7 +82,7 @@ def feature_changes(features: DataFrame, versions: DataFrame) -> DataFrame:
     ``old`` is null for an added line, and ``new`` for one that lost its code. Only the products
     that the versions touch are recomputed, and only from their earliest change on.
     """
-    stored = features.select("line_id", F.struct(*_FEATURES).alias("old"))
+    stored = _as_old(features).select("line_id", "old")
     replaced = stored.join(versions.select("line_id"), "line_id", "left_semi")
     corrected = materialize(as_history(versions).select(*_LINE).join(replaced, "line_id", "left"))
     lines = _affected_lines(features, corrected).unionByName(
@@ -100,7 +108,9 @@ def change_report(changes: DataFrame) -> DataFrame:
         | (old_avg.isNull() != new_avg.isNull())
         | (F.abs(old_avg - new_avg) > _TOLERANCE)
     )
-    change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
+    change_type = (
+        F.when(old.isNull(), "added").when(new.isNull(), "removed").when(differs, "changed")
+    )
     return changes.select(
         "line_id",
         change_type.alias("change_type"),

@@ -1,14 +1,15 @@
 """Reports on the quality of raw export rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import NO_CODE, code_rule, is_cut_code, product_code
+from shelfcast.functions.columns import evaluated_once
 from shelfcast.functions.dates import date_form
-from shelfcast.functions.periods import days
+from shelfcast.functions.periods import days, weeks_between
 from shelfcast.functions.quantities import total
-from shelfcast.functions.text import blank_missing
-from shelfcast.operators.cleaning import KEPT, blank_markers, with_outcome
+from shelfcast.functions.text import blank_missing, money
+from shelfcast.operators.cleaning import KEPT, blank_markers, clean, with_outcome
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.schemas import EXPORT_HEADERS
 from shelfcast.sources.scratch import materialize
@@ -18,6 +19,8 @@ EXPORT = ["store", "exported_at"]
 
 # A sale older than this at the time of export has missed its weekly export.
 _LATE_AFTER_DAYS = 8
+# Prices and amounts are printed to the cent, so each may be off by this much.
+_HALF_CENT = 0.005
 
 
 def cleaning_summary(exports: DataFrame) -> DataFrame:
@@ -116,3 +119,40 @@ def item_codes(exports: DataFrame) -> DataFrame:
         is_cut_code(item).alias("is_cut"),
         "lines",
     )
+
+
+def amount_mismatches(exports: DataFrame) -> DataFrame:
+    """The kept rows whose quantity the price and the amount do not bear out.
+
+    Cleaning only checks that these fields are there. The ``finding`` is ``unreadable_qty`` or
+    ``mismatch``, and implied_qty, the amount over the price, suggests the repair. Rows whose price
+    or amount is not money cannot be checked and are left out.
+    """
+    qty, price, amount = F.col("qty"), F.col("sales_price"), F.col("amount")
+    is_off = F.abs(qty * price - amount) > _HALF_CENT * (F.abs(qty) + 1)
+    finding = F.when(qty.isNull(), "unreadable_qty").when(is_off, "mismatch")
+    figures = F.struct(qty, money(price).alias("sales_price"), money(amount).alias("amount"))
+    return (
+        clean(exports)
+        .withColumn("figures", evaluated_once(figures))
+        .select("seq", "store", "sold_at", "pno", "figures.*")
+        .where(price.isNotNull() & amount.isNotNull() & finding.isNotNull())
+        .withColumns({"finding": finding, "implied_qty": F.try_divide(amount, price)})
+    )
+
+
+def booking_delays(exports: DataFrame) -> DataFrame:
+    """Per store, how many kept rows were exported 0, 1, 2 ... whole weeks after their sale.
+
+    ``share_exported`` is the share that has arrived by then, so it tells how incomplete the latest
+    weeks are when a forecast reads them. Rows dated after their export count as 0 weeks.
+    """
+    weeks = weeks_between(F.col("sold_at").cast("date"), F.col("exported_at").cast("date"))
+    store = Window.partitionBy("store")
+    share = F.sum("lines").over(store.orderBy("weeks_late")) / F.sum("lines").over(store)
+    return (
+        clean(exports)
+        .groupBy("store", F.greatest(weeks, F.lit(0)).alias("weeks_late"))
+        .agg(F.count("*").alias("lines"), total("qty").alias("qty"))
+        .withColumn("share_exported", share)
+    )

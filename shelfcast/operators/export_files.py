@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
-from shelfcast.functions.csv_text import split_fields, split_records
+from shelfcast.functions.csv_text import first_record, split_fields, split_records, unescaped
+from shelfcast.functions.periods import steps
 from shelfcast.functions.text import blank_missing, is_plain_number
 from shelfcast.operators.cleaning import blank_markers, clean
 from shelfcast.operators.lookup import join_lookup
@@ -16,76 +17,80 @@ from shelfcast.sources.scratch import materialize
 
 LOADED = "loaded"
 
+_FIELDS, _REQUIRED = list(EXPORT_HEADERS), list(EXPORT_HEADERS.values())
+
 # From the narrowest to the widest. A column has the widest type of any of its values.
 _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's content by its header, its body of records, and its missing_columns."""
-    records = F.col("_records")
-    header = F.coalesce(split_fields(F.get(records, 0)), F.array().cast("array<string>"))
-    required = F.lit(list(EXPORT_HEADERS.values()))
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's header, as an array of names, and the missing_columns that it lacks."""
+    names = F.transform(split_fields(F.col("header")), unescaped)
     return (
-        files.withColumn("_records", evaluated_once(split_records(F.col("content"))))
-        .withColumns({"header": header, "body": F.slice(records, 2, F.size(records))})
-        .withColumn("missing_columns", F.array_except(required, "header"))
-        .drop("content", "_records")
+        files.withColumn("header", evaluated_once(first_record(F.col("content"))))
+        .withColumn("header", F.coalesce(names, F.array().cast("array<string>")))
+        .withColumn("missing_columns", F.array_except(F.lit(_REQUIRED), "header"))
     )
 
 
-def _explode_records(split: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of the split files, with its record_no and its array of fields."""
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+def _explode_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
+    """One row per record, with its array of fields and its record_no, which is 0 for a header."""
+    records = files.select("*", F.posexplode(split_records(F.col("content"))).alias("_no", "_text"))
     return (
-        split.select("*", explode("body").alias("_index", "_record"))
-        .withColumn("record_no", F.col("_index").cast("long") + 1)
-        .withColumn("fields", evaluated_once(split_fields(F.col("_record"))))
-        .drop("body", "_index", "_record")
+        records.where((F.col("_no") > 0) | with_headers)
+        .withColumn("record_no", F.col("_no").cast("long"))
+        .withColumn("fields", evaluated_once(split_fields(F.col("_text"))))
+        .drop("content", "_no", "_text")
     )
 
 
-def _extra_fields() -> Column:
-    """The name and value of every column that is not one of the required six."""
+def _field_at(index: Column) -> Column:
+    return unescaped(F.get("fields", index))
 
-    def extra(name: Column, index: Column) -> Column:
-        field = F.struct(name.alias("name"), blank_missing(F.get("fields", index)).alias("value"))
-        return F.when(~F.array_contains("_indexes", index), field)
 
-    return F.array_compact(F.transform("header", extra))
+def _export_rows(files: DataFrame) -> DataFrame:
+    """One export row per record, its fields found by the first header of exactly their name.
 
+    ``extra_fields`` holds the name and value of all other columns.
+    """
+    indexes = F.array(*[F.array_position("header", name).cast("int") - 1 for name in _REQUIRED])
+    fields = F.struct(
+        *[_field_at(F.col("_indexes")[place]).alias(name) for place, name in enumerate(_FIELDS)]
+    )
 
-def _export_rows(split: DataFrame) -> DataFrame:
-    """One export row per record, its fields found by the first header of exactly their name."""
-    indexes = [F.array_position("header", header) - 1 for header in EXPORT_HEADERS.values()]
-    located = split.withColumn("_indexes", F.array(*indexes).cast("array<int>"))
-    fields = [
-        F.get("fields", F.col("_indexes")[number]).alias(name)
-        for number, name in enumerate(EXPORT_HEADERS)
-    ]
-    return _explode_records(located).select(
-        "file_id", "record_no", "store", "file_name", *fields, _extra_fields().alias("extra_fields")
+    def extra(index: Column) -> Column:
+        value = blank_missing(_field_at(index))
+        return F.struct(F.get("header", index).alias("name"), value.alias("value"))
+
+    return (
+        files.withColumn("_indexes", indexes)
+        .withColumn("_extras", F.array_except(steps(F.size("header")), "_indexes"))
+        .transform(_explode_records)
+        .withColumn("_row", evaluated_once(fields))
+        .withColumn("extra_fields", F.transform("_extras", extra))
+        .select("file_id", "record_no", "store", "file_name", "_row.*", "extra_fields")
     )
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """The records of all files. Absent columns, short records and missing markers give nulls."""
-    return blank_markers(_export_rows(split_files(files)))
+    return blank_markers(_export_rows(with_header(files)))
 
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that cannot be cleaned, with the required columns that they lack."""
-    refused = split_files(files).where(F.size("missing_columns") > 0)
+    refused = with_header(files).where(F.size("missing_columns") > 0)
     return refused.select("file_id", "store", "file_name", "missing_columns")
 
 
 def clean_records(files: DataFrame) -> DataFrame:
-    """The sales lines of the files that have all required columns."""
-    return clean(_export_rows(split_files(files).where(F.size("missing_columns") == 0)))
+    """The sales lines of the files that have all required columns. Nothing is shuffled."""
+    return clean(_export_rows(with_header(files).where(F.size("missing_columns") == 0)))
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
     """The type of every column of every file: empty, integer, decimal or text."""
-    value = F.col("value")
+    value, index, is_data = F.col("value"), F.col("index"), F.col("record_no") > 0
     width = (
         F.when(value.isNull(), _COLUMN_TYPES.index("empty"))
         .when(~is_plain_number(value), _COLUMN_TYPES.index("text"))
@@ -93,13 +98,13 @@ def infer_schemas(files: DataFrame) -> DataFrame:
         .otherwise(_COLUMN_TYPES.index("integer"))
     )
     return (
-        _explode_records(split_files(files), keep_empty_files=True)
+        _explode_records(with_header(files), with_headers=True)
         .select("*", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("value", blank_missing(F.get("fields", F.col("index"))))
-        .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
+        .withColumn("value", F.when(is_data, blank_missing(F.get("fields", index))))
+        .groupBy("file_id", (index + 1).alias("column_no"), "column_name")
         .agg(
-            F.count("record_no").alias("records"),
-            (F.count("record_no") - F.count(value)).alias("missing"),
+            F.count_if(is_data).alias("records"),
+            F.count_if(is_data & value.isNull()).alias("missing"),
             F.lit(_COLUMN_TYPES)[F.max(width)].alias("inferred_type"),
         )
     )
@@ -112,11 +117,11 @@ def triage(files: DataFrame, known: DataFrame) -> DataFrame:
     never shuffled. ``known`` has the file_id and digest of the files seen before.
     """
     parts = [F.sha2(name, 256) for name in ("store", "file_name", "content")]
-    split = split_files(files.withColumn("digest", F.sha2(F.concat(*parts), 256)))
+    records = F.greatest(F.size(split_records(F.col("content"))) - 1, F.lit(0)).cast("long")
     arrivals = materialize(
-        split.select("file_id", "store", "digest", "missing_columns", "body")
-        .withColumn("records", F.size("body").cast("long"))
-        .drop("body")
+        with_header(files)
+        .withColumns({"digest": F.sha2(F.concat(*parts), 256), "records": records})
+        .select("file_id", "store", "digest", "missing_columns", "records")
     )
     deliveries = arrivals.select("file_id", "digest").unionByName(known.select("file_id", "digest"))
     firsts = deliveries.groupBy("digest").agg(F.min("file_id").alias("first_id"))

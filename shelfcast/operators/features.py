@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import calendar_inputs, instant
-from shelfcast.operators.activity import is_active, recency
-from shelfcast.operators.blocks import with_row_numbers, with_sliding_columns
+from shelfcast.operators.activity import idle_weeks, is_active, recency
+from shelfcast.operators.blocks import with_sliding_columns
 from shelfcast.operators.history import LINE_ORDER, coded, dated, product_lines, trailing_days
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import checkpoint, materialize
 
@@ -127,7 +128,8 @@ def line_features(history: DataFrame, active: ActiveRange, has_copies: bool = Fa
     if has_copies:
         copy_id = F.struct("line_id", F.monotonically_increasing_id().alias("copy_no"))
         lines = materialize(lines.withColumn("line_id", copy_id))
-    features = with_rolling_features(lines, [key], active.products, active.dated_lines)
+    products = active.products.select(key, code_column(key), "days_since_last_sale")
+    features = with_rolling_features(lines, [key], products, active.dated_lines)
     return features.withColumns(calendar_inputs(F.col("sold_at"))).select(
         "line_id.line_id" if has_copies else "line_id",
         key,
@@ -136,7 +138,7 @@ def line_features(history: DataFrame, active: ActiveRange, has_copies: bool = Fa
         "sales_last_4w",
         "avg_weekly_sales",
         "days_since_last_sale",
-        "recency_score",
+        idle_weeks(F.col("days_since_last_sale")).alias("recency_score"),
         "iso_week",
         "sale_month",
         code_column(key),

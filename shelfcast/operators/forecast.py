@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.periods import calendar_day, calendar_inputs, mondays_between
 from shelfcast.functions.quantities import capped, round_up
 from shelfcast.operators.activity import active_products
-from shelfcast.operators.blocks import with_row_numbers
 from shelfcast.operators.features import ActiveRange, active_range, with_rolling_features
 from shelfcast.operators.history import LINE_ORDER, STORE_PRODUCT, first_name, product_lines
+from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources.scratch import materialize
 

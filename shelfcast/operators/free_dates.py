@@ -24,8 +24,10 @@ _MONTH_NAMES = [
     "december",
 ]
 
-# A leading weekday, and the ordinal suffix of a day, as in "Tuesday, 12th of March".
-_FILLER = r"^(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\.?,? +|(?<=\d)(?:st|nd|rd|th)(?: of)?\b"
+# The words to leave out of a date such as "Tuesday, 12th of March 2024".
+_WEEKDAY = r"^(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\.?,? +"
+_ORDINAL_SUFFIX = r"(?<=\d)(?:st|nd|rd|th)(?: of)?\b"
+
 _COMPACT_DAY = r"^((?:19|20)\d\d)(\d\d)(\d\d)(?!\d)"
 _PART = r"(\d{4}|\d{1,2}|[a-z]{3,9})"
 _SEPARATOR = r"[-/., ]{1,3}"
@@ -40,9 +42,10 @@ _MIN_EVIDENCE = 2
 
 def _parts(text: Column) -> Column:
     """The three parts of the date as written, then hour, minute, second and am or pm; else null."""
-    plain = F.regexp_replace(F.lower(F.trim(text)), _FILLER, "")
+    plain = F.regexp_replace(F.lower(F.trim(text)), f"{_WEEKDAY}|{_ORDINAL_SUFFIX}", "")
     plain = F.regexp_replace(plain, _COMPACT_DAY, "$1-$2-$3")
-    return F.when(plain.rlike(_DATE), F.split(F.regexp_replace(plain, _DATE, "$1 $2 $3 $4 $5 $6 $7"), " "))
+    spaced = F.regexp_replace(plain, _DATE, "$1 $2 $3 $4 $5 $6 $7")
+    return F.when(plain.rlike(_DATE), F.split(spaced, " "))
 
 
 def _month(part: Column) -> Column:
@@ -63,7 +66,8 @@ def _timestamp(parts: Column, order: Column) -> Column:
     year, month, day = (F.get(parts, F.instr(order, letter) - 1) for letter in "ymd")
     hour, minute, second = (F.concat(F.lit("0"), parts[index]) for index in (3, 4, 5))
     hour, half = hour.cast("int"), parts[6]
-    hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + (half == "pm").cast("int") * 12)
+    on_twelve_hour_clock = hour % 12 + F.when(half == "pm", 12).otherwise(0)
+    hour = F.when(half == "", hour).when(hour.between(1, 12), on_twelve_hour_clock)
     return F.try_make_timestamp_ntz(
         _year(year, F.year("exported_at")),
         _month(month),

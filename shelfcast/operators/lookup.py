@@ -1,8 +1,9 @@
 """Joining a large table, in which one key may dominate, to a table with one row per key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.scratch import checkpoint
@@ -10,16 +11,23 @@ from shelfcast.sources.scratch import checkpoint
 _FIELD_BYTES = 16
 _HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.01
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit in bytes, from a setting such as ``10485760b``, ``64MB`` or ``-1``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _SIZE_UNITS[unit]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether a flat table's measured size is within spark.sql.autoBroadcastJoinThreshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
         if kind == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
 
 
 def join_lookup(
@@ -33,7 +41,7 @@ def join_lookup(
     """
     on = list(on)
     lookup = checkpoint(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     if rows.isStreaming:
         return rows.join(lookup.hint("merge"), on, how)

@@ -1,18 +1,23 @@
-"""Patterns in a product's sales over time: trailing totals, spikes and seasons."""
+"""Patterns in a product's sales over time: trailing totals, spikes, seasons and regularity."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.periods import days, period_number
+from shelfcast.functions.periods import days, period_number, week_start, weeks_between
 from shelfcast.functions.quantities import total
 from shelfcast.operators.blocks import max_before, sum_after, sum_before, with_running_totals
-from shelfcast.operators.history import LINE_ORDER, product_lines
+from shelfcast.operators.history import LINE_ORDER, anchor, product_lines
+from shelfcast.operators.weekly import weekly_totals
 from shelfcast.settings import ACTIVE_DAYS, CAP_FACTOR
 from shelfcast.sources.scratch import materialize
 
 _YEAR_DAYS = 365
 _MONTHS = range(1, 13)
 
+# The limits of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
+_RARE_INTERVAL = 1.32
+_UNEVEN_VARIATION = 0.49
+
 # At one instant, sales enter the period before the lines read it and leave it afterwards.
 _ENTERS, _READS, _LEAVES = range(3)
 
@@ -106,3 +111,33 @@ def seasonal_indexes(history: DataFrame) -> DataFrame:
         .withColumn("span_days", _span_days_in_month(first_day, last_day, month))
         .select("pno", "sale_month", "span_days", "qty", index.alias("seasonal_index"))
     )
+
+
+def demand_patterns(history: DataFrame) -> DataFrame:
+    """Class each product's demand as smooth, erratic, intermittent or lumpy.
+
+    A demand week has a positive total. mean_interval is the weeks from the first one through the
+    anchor's, per demand week, and size_variation the squared coefficient of variation of their
+    totals. A moving mean suits smooth demand; for the others see ``intermittent_forecast``.
+    """
+    weeks = weeks_between(F.col("first_week"), week_start(anchor(history))) + 1
+    is_rare = F.col("mean_interval") > _RARE_INTERVAL
+    is_uneven = F.round("size_variation", 9) > _UNEVEN_VARIATION
+    pattern = (
+        F.when(is_rare & is_uneven, "lumpy")
+        .when(is_rare, "intermittent")
+        .when(is_uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return (
+        weekly_totals(history)
+        .where(F.col("qty") > 0)
+        .groupBy("pno")
+        .agg(
+            F.count("*").alias("demand_weeks"),
+            F.min("week_start").alias("first_week"),
+            ((F.stddev_pop("qty") / F.avg("qty")) ** 2).alias("size_variation"),
+        )
+        .withColumn("mean_interval", weeks / F.col("demand_weeks"))
+        .select("pno", "demand_weeks", "mean_interval", "size_variation", pattern.alias("pattern"))
+    )

@@ -33,8 +33,9 @@ def qty_by_product(lines: DataFrame) -> DataFrame:
 def largest_totals(totals: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """The products with the largest qty, with their sales_rank."""
     entry = F.struct((-F.col("qty")).alias("descending"), "pno", "qty")
-    ranking = totals.orderBy(F.desc("qty"), "pno").limit(size).agg(F.collect_list(entry).alias("all"))
-    places = ranking.select(F.posexplode(F.sort_array("all")).alias("index", "entry"))
+    largest = totals.orderBy(F.desc("qty"), "pno").limit(size)
+    entries = largest.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    places = entries.select(F.posexplode("entries").alias("index", "entry"))
     return places.select("entry.pno", "entry.qty", (F.col("index") + 1).alias("sales_rank"))
 
 
@@ -43,9 +44,13 @@ def largest_totals_per(totals: DataFrame, group: str, size: int = RANKING_SIZE)
     return first_per_group(totals, [group], [F.desc("qty"), "pno"], size, rank="sales_rank")
 
 
-def with_all_names(ranking: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per ranked product and distinct memo among all its dated lines, null included."""
-    named = join_lookup(dated(history).select("pno", "memo"), ranking, ["pno"])
+def named_best_sellers(lines: DataFrame, history: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
+    """The best sellers among some lines, once per memo that they have in the dated history.
+
+    A null memo counts as a name. The ranking that is broadcast has ``size`` rows at most.
+    """
+    ranking = F.broadcast(largest_totals(qty_by_product(lines), size))
+    named = dated(history).select("pno", "memo").join(ranking, "pno")
     return named.select("pno", "memo", "qty", "sales_rank").distinct()
 
 
@@ -53,8 +58,7 @@ def top_products(
     history: DataFrame, size: int = RANKING_SIZE, months: int = RANKING_MONTHS
 ) -> DataFrame:
     """The best sellers of the last months, once for every name that they have had."""
-    ranking = largest_totals(qty_by_product(trailing_months(history, months)), size)
-    return with_all_names(ranking, history)
+    return named_best_sellers(trailing_months(history, months), history, size)
 
 
 def top_products_by_store(

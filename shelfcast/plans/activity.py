@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import activity, estimates
+from shelfcast.operators import activity, estimates, history_audit
 from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import HISTORY
 from shelfcast.sources.tables import read_table
@@ -80,7 +80,9 @@ def active_products_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ACTIVE_PRODUCTS_BY_WEEK_SQL = f"""
 WITH {HISTORY},
-selling AS (SELECT DISTINCT store, pno, CAST(date_trunc('week', sold_at) AS DATE) AS week FROM sold),
+selling AS (
+    SELECT DISTINCT store, pno, CAST(date_trunc('week', sold_at) AS DATE) AS week FROM sold
+),
 weeks AS (
     SELECT store,
            CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week_start
@@ -126,3 +128,52 @@ HAVING sale_days > 1
 def approx_products_sold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate how many different products each store sells per month and per six months."""
     return estimates.products_sold(sales_history(spark, sf_dir))
+
+
+def double_bookings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the sales that stand in the history under several line ids, and what they add."""
+    return history_audit.double_bookings(sales_history(spark, sf_dir))
+
+
+DOUBLE_BOOKINGS_SQL = f"""
+WITH {HISTORY}
+SELECT store, pno, sold_at, memo, qty, min(line_id) AS first_line_id, count(*) AS lines,
+       coalesce(sum(qty) - qty, 0) AS surplus_qty, CAST(sold_at AS TIME) > '00:00' AS has_time
+FROM sold
+GROUP BY store, pno, sold_at, memo, qty
+HAVING count(*) > 1
+"""
+
+
+def quantity_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check whether a store's recent line sizes have moved away from those that models learnt."""
+    return history_audit.quantity_drift(sales_history(spark, sf_dir))
+
+
+QUANTITY_DRIFT_SQL = f"""
+WITH {HISTORY},
+bands AS (
+    SELECT store, if(qty <= 0, -1, least(ceil(log2(greatest(qty, 1))), 7)) AS band,
+           count(*) FILTER (sold_at < store_anchor - INTERVAL 28 DAY) AS earlier,
+           count(*) FILTER (sold_at >= store_anchor - INTERVAL 28 DAY) AS recent
+    FROM sold
+    WHERE qty IS NOT NULL
+    GROUP BY ALL
+),
+sizes AS (
+    SELECT store, CAST(sum(earlier) AS BIGINT) AS earlier_lines,
+           CAST(sum(recent) AS BIGINT) AS recent_lines
+    FROM bands
+    GROUP BY store
+    HAVING earlier_lines > 0 AND recent_lines > 0
+),
+shares AS (
+    SELECT *, if(earlier = 0, 0.5, earlier) / earlier_lines AS old,
+           if(recent = 0, 0.5, recent) / recent_lines AS new
+    FROM bands JOIN sizes USING (store)
+)
+SELECT store, earlier_lines, recent_lines, sum((new - old) * ln(new / old)) AS stability_index,
+       stability_index > 0.25 AS has_drifted
+FROM shares
+GROUP BY store, earlier_lines, recent_lines
+"""

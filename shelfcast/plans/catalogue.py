@@ -105,7 +105,9 @@ def product_families(spark: SparkSession, sf_dir: str) -> DataFrame:
 PRODUCT_FAMILIES_SQL = f"""
 WITH RECURSIVE {_NAMED},
 specific AS (FROM name_codes QUALIFY count(*) OVER (PARTITION BY name) <= 10),
-links AS (SELECT DISTINCT a.pno AS one, b.pno AS other FROM specific a JOIN specific b USING (name)),
+links AS (
+    SELECT DISTINCT a.pno AS one, b.pno AS other FROM specific a JOIN specific b USING (name)
+),
 codes AS (SELECT pno, coalesce(sum(qty), 0) AS qty FROM history WHERE pno IS NOT NULL GROUP BY pno),
 reach(pno, relative) AS (
     SELECT pno, pno FROM codes

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import cleaning as jobs
 from shelfcast.operators import export_audit, free_dates
-from shelfcast.operators.blocks import with_row_numbers
 from shelfcast.plans.shared_sql import EXPORTS
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_table, table_path
@@ -13,8 +12,7 @@ from shelfcast.sources.tables import read_table, table_path
 def clean_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the exports into a date-sorted CSV history; return its lines with their row_no."""
     output = scratch_folder(spark, "history")
-    lines = jobs.clean_sales(spark, table_path(sf_dir, "export_lines"), output)
-    return with_row_numbers(lines, "row_no", ["sold_at", "seq"])
+    return jobs.clean_sales(spark, table_path(sf_dir, "export_lines"), output, numbered=True)
 
 
 CLEAN_SALES_SQL = f"""
@@ -91,7 +89,8 @@ DATE_FORM_AUDIT_SQL = f"""
 WITH {EXPORTS},
 forms AS (
     SELECT *, CASE WHEN sold_at IS NOT NULL
-                   THEN if(date_text LIKE '%/%', 'us', 'iso') || if(date_text LIKE '%:%', '_time', '')
+                   THEN if(date_text LIKE '%/%', 'us', 'iso')
+                        || if(date_text LIKE '%:%', '_time', '')
               END AS form,
            min_by(form, seq) OVER (PARTITION BY store, exported_at) AS date_form
     FROM checked
@@ -156,3 +155,46 @@ SELECT item, pno,
 FROM checked
 GROUP BY item, pno, exception_code, pattern_code
 """
+
+
+def amount_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the kept rows whose quantity is unreadable or at odds with their price and amount."""
+    return export_audit.amount_mismatches(read_table(spark, sf_dir, "export_lines"))
+
+
+_MONEY = r"' *([+-]?(\d+\.?\d*|\.\d+)|-?\$?(\d{1,3}(,\d{3})+|\d+)(\.\d+)?) *'"
+
+AMOUNT_MISMATCHES_SQL = f"""
+WITH {EXPORTS},
+priced AS (
+    SELECT seq, store, sold_at, pno, qty,
+           TRY_CAST(translate(sales_price, '$,', '') AS DOUBLE) AS sales_price,
+           TRY_CAST(translate(amount, '$,', '') AS DOUBLE) AS amount
+    FROM cleaned
+    WHERE regexp_full_match(sales_price, {_MONEY}) AND regexp_full_match(amount, {_MONEY})
+)
+SELECT *, if(qty IS NULL, 'unreadable_qty', 'mismatch') AS finding,
+       amount / nullif(sales_price, 0) AS implied_qty
+FROM priced
+WHERE qty IS NULL OR abs(qty * sales_price - amount) > 0.005 * (abs(qty) + 1)
+"""
+
+
+def booking_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how many weeks after their sale each store's lines reach an export."""
+    return export_audit.booking_delays(read_table(spark, sf_dir, "export_lines"))
+
+
+BOOKING_DELAYS_SQL = f"""
+WITH {EXPORTS},
+delays AS (
+    SELECT store,
+           CAST(greatest(date_diff('day', sold_at, exported_at), 0) // 7 AS INT) AS weeks_late,
+           count(*) AS lines, coalesce(sum(qty), 0) AS qty
+    FROM cleaned
+    GROUP BY ALL
+)
+SELECT *, sum(lines) OVER (PARTITION BY store ORDER BY weeks_late)
+          / sum(lines) OVER (PARTITION BY store) AS share_exported
+FROM delays
+"""

@@ -93,3 +93,26 @@ QUALIFY earlier_max > 0 AND qty > 1.5 * earlier_max
 def approx_quantity_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each product's typical and high line quantities, a steadier basis for caps."""
     return estimates.quantity_quantiles(sales_history(spark, sf_dir))
+
+
+def demand_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class each product's demand by its regularity, to choose a forecast method that suits it."""
+    return patterns.demand_patterns(sales_history(spark, sf_dir))
+
+
+DEMAND_PATTERNS_SQL = f"""
+WITH {HISTORY},
+demands AS (
+    SELECT pno, date_diff('day', date_trunc('week', sold_at), anchor) // 7 + 1 AS weeks_since,
+           sum(qty) AS size
+    FROM sold
+    GROUP BY ALL
+    HAVING size > 0
+)
+SELECT pno, count(*) AS demand_weeks, max(weeks_since) / count(*) AS mean_interval,
+       var_pop(size) / avg(size) ^ 2 AS size_variation,
+       if(round(size_variation, 9) > 0.49, if(mean_interval > 1.32, 'lumpy', 'erratic'),
+          if(mean_interval > 1.32, 'intermittent', 'smooth')) AS pattern
+FROM demands
+GROUP BY pno
+"""

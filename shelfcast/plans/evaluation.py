@@ -31,6 +31,11 @@ def forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.backtest(sales_history(spark, sf_dir))
 
 
+def forecast_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show whether the two-stage forecast beats model-free ones on the last four weeks."""
+    return evaluation.scorecard(sales_history(spark, sf_dir))
+
+
 def next_week_demand_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn whether and how much each product sells next week; test on the latest eight weeks."""
     return next_week.demand_estimates(sales_history(spark, sf_dir))

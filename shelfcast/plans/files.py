@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import export_files as jobs
 from shelfcast.operators import export_files
-from shelfcast.operators.blocks import with_row_numbers
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_table
 
@@ -19,8 +18,7 @@ def clean_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean every file into a date-sorted CSV history; return the lines with their row_no."""
     files = read_table(spark, sf_dir, "export_files")
     lines = jobs.clean_files(files, scratch_folder(spark, "cleaned")).lines
-    lines = lines.drop("file_name", "extra_fields")
-    return with_row_numbers(lines, "row_no", ["sold_at", "record_no"], group=["file_id"])
+    return lines.drop("file_name", "extra_fields")
 
 
 def infer_export_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:

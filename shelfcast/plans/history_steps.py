@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import instant
 from shelfcast.operators import features, history, ranking
-from shelfcast.operators.blocks import with_row_numbers
-from shelfcast.plans.forecasting import CHOSEN_STORE
+from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.plans._inputs import sales_history
+from shelfcast.plans.forecasting import CHOSEN_STORE
 from shelfcast.plans.shared_sql import FEATURES, HISTORY
 
 _LINE = "line_id, store, sold_at, pno, memo, qty"
@@ -56,7 +56,8 @@ def attach_anchor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line with its store's anchor and that of the whole history."""
     lines = sales_history(spark, sf_dir)
     overall = history.anchor(lines).alias("overall_anchor_at")
-    return history.with_store_anchor(lines, lines).select("line_id", "sold_at", "anchor_at", overall)
+    anchored = history.with_store_anchor(lines, lines)
+    return anchored.select("line_id", "sold_at", "anchor_at", overall)
 
 
 ATTACH_ANCHOR_SQL = f"""
@@ -135,7 +136,8 @@ TOP_K_BY_QTY_SQL = f"WITH {_ALL_TIME_TOP_TEN} SELECT pno, total AS qty, sales_ra
 
 def attach_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best sellers of the whole dated history, with every name that they have had."""
-    return ranking.with_all_names(top_k_by_qty(spark, sf_dir), sales_history(spark, sf_dir))
+    lines = history.dated(sales_history(spark, sf_dir))
+    return ranking.named_best_sellers(lines, lines)
 
 
 ATTACH_NAMES_SQL = f"""

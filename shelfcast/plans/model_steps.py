@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.periods import mondays_between
 from shelfcast.models import evaluation, two_stage
 from shelfcast.operators.forecast import possible_candidates
+from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.activity import HISTORY_DIAGNOSTICS_SQL, history_diagnostics
 from shelfcast.plans.baselines import BASELINE_FORECAST_SQL, baseline_forecast
 from shelfcast.plans.forecasting import coming_weeks
-from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.requests import validate_forecast_requests
 from shelfcast.plans.shared_sql import HISTORY, REQUESTS
 from shelfcast.sources.forecast_files import ForecastFiles, as_json_records
@@ -28,7 +28,7 @@ SELECT store, active_lines, active_lines = 0 AS stops FROM ({HISTORY_DIAGNOSTICS
 
 
 def no_candidates_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per store with active lines, whether its forecast must be empty whatever the classifier says."""
+    """Per store with active lines, whether its forecast must be empty with any classifier."""
     return possible_candidates(sales_history(spark, sf_dir))
 
 
@@ -36,7 +36,9 @@ NO_CANDIDATES_GUARD_SQL = f"""
 WITH {HISTORY},
 means AS (
     SELECT store,
-           avg(qty) OVER (PARTITION BY store, pno ORDER BY sold_at, line_id ROWS 3 PRECEDING) AS mean
+           avg(qty) OVER (
+               PARTITION BY store, pno ORDER BY sold_at, line_id ROWS 3 PRECEDING
+           ) AS mean
     FROM sold
     QUALIFY max(sold_at) OVER (PARTITION BY store, pno) >= store_anchor - INTERVAL 28 DAY
 )

@@ -69,7 +69,8 @@ merged AS (
 # history: all lines with null for N/A and NaN, and both anchors. sold: the dated, coded ones.
 HISTORY = """
 history AS (
-    SELECT line_id, store, sold_at, nullif(pno, 'N/A') AS pno, memo, if(isnan(qty), NULL, qty) AS qty,
+    SELECT line_id, store, sold_at, nullif(pno, 'N/A') AS pno, memo,
+           if(isnan(qty), NULL, qty) AS qty,
            max(sold_at) OVER () AS anchor,
            max(sold_at) OVER (PARTITION BY store) AS store_anchor
     FROM sales_history

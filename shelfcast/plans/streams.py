@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.history import open_history
-from shelfcast.operators.baselines import baseline_quantities
 from shelfcast.operators.cleaning import KEPT
-from shelfcast.plans._inputs import sales_history
 from shelfcast.plans.shared_sql import EXPORTS, HISTORY, MERGED, REQUESTS, STATES, STORE_RANKING
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import read_table, stream_table
-from shelfcast.streaming import exports, products, ranking, requests
+from shelfcast.streaming import exports, launch, products, ranking, requests
+from shelfcast.streaming.running import await_all
+
+
+def _work_off(start: launch.Launcher, spark: SparkSession, tables: str) -> str:
+    """Run a stream in a new folder until its input is used up, and return that folder."""
+    folder = scratch_folder(spark, "stream")
+    await_all(start(spark, tables, folder, None))
+    return folder
 
 
 def stream_clean_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean export rows as they arrive into a history and a quarantine; return both together."""
-    folder = scratch_folder(spark, "stream")
-    for query in exports.clean_continuously(stream_table(spark, sf_dir, "export_lines"), folder):
-        query.awaitTermination()
-    kept = spark.read.schema("seq bigint, store string, sold_at timestamp_ntz, pno string, qty double")
-    dropped = spark.read.schema("seq bigint, store string, outcome string")
-    return dropped.parquet(f"{folder}/quarantine").unionByName(
-        kept.parquet(f"{folder}/history").withColumn("outcome", F.lit(KEPT)),
-        allowMissingColumns=True,
-    )
+    folder = _work_off(launch.cleaning, spark, sf_dir)
+    row = "seq bigint, store string"
+    line = f"{row}, sold_at timestamp_ntz, pno string, qty double"
+    kept = spark.read.schema(line).parquet(f"{folder}/history").withColumn("outcome", F.lit(KEPT))
+    dropped = spark.read.schema(f"{row}, outcome string").parquet(f"{folder}/quarantine")
+    return dropped.unionByName(kept, allowMissingColumns=True)
 
 
 STREAM_CLEAN_SALES_SQL = f"""
@@ -35,11 +36,8 @@ FROM checked LEFT JOIN cleaned USING (seq)
 
 def stream_history_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a stored history current from the export stream; each line's newest version wins."""
-    folder = scratch_folder(spark, "stream")
-    history = open_history(spark, f"{folder}/history", read_table(spark, sf_dir, "sales_history"))
-    rows = stream_table(spark, sf_dir, "export_lines")
-    exports.upsert_continuously(rows, history, f"{folder}/checkpoint").awaitTermination()
-    return history.read()
+    folder = _work_off(launch.history_upsert, spark, sf_dir)
+    return exports.history_table(spark, folder).read()
 
 
 STREAM_HISTORY_UPSERT_SQL = f"WITH {MERGED} SELECT * FROM merged"
@@ -47,8 +45,7 @@ STREAM_HISTORY_UPSERT_SQL = f"WITH {MERGED} SELECT * FROM merged"
 
 def stream_weekly_sku_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep weekly demand per SKU current from the till feed, counting redelivered lines once."""
-    folder = scratch_folder(spark, "stream")
-    products.keep_weekly_demand(stream_table(spark, sf_dir, "sku_lines"), folder).awaitTermination()
+    folder = _work_off(launch.weekly_sku_demand, spark, sf_dir)
     return products.weekly_demand_table(spark, folder).read()
 
 
@@ -63,8 +60,7 @@ GROUP BY ALL
 
 def stream_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every store's six-month top ten current as lines arrive."""
-    folder, lines = scratch_folder(spark, "stream"), stream_table(spark, sf_dir, "sales_history")
-    ranking.keep_top_products(lines, folder).awaitTermination()
+    folder = _work_off(launch.top_products, spark, sf_dir)
     return ranking.ranking_table(spark, folder).read()
 
 
@@ -76,10 +72,10 @@ SELECT store, pno, sales_rank, qty, anchor_at FROM store_ranking
 
 def stream_product_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each product's latest forecast inputs current per store."""
-    folder, lines = scratch_folder(spark, "stream"), stream_table(spark, sf_dir, "sales_history")
-    products.keep_product_states(lines, folder).awaitTermination()
+    folder = _work_off(launch.product_states, spark, sf_dir)
     inputs = ["last_sold_at", "sales_last_4w", "avg_weekly_sales", "max_qty", "product_name"]
-    return products.product_state_table(spark, folder).read().select("store", "pno", "lines", *inputs)
+    states = products.product_state_table(spark, folder).read()
+    return states.select("store", "pno", "lines", *inputs)
 
 
 STREAM_PRODUCT_STATE_SQL = f"WITH {STATES} SELECT * EXCLUDE (store_anchor) FROM states"
@@ -87,8 +83,7 @@ STREAM_PRODUCT_STATE_SQL = f"WITH {STATES} SELECT * EXCLUDE (store_anchor) FROM
 
 def stream_selling_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow the spells in which a product stays active in a store."""
-    folder, lines = scratch_folder(spark, "stream"), stream_table(spark, sf_dir, "sales_history")
-    products.keep_selling_spells(lines, folder).awaitTermination()
+    folder = _work_off(launch.selling_spells, spark, sf_dir)
     return products.spell_table(spark, folder).read()
 
 
@@ -112,16 +107,15 @@ GROUP BY store, pno, spell
 
 def stream_forecast_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer each request once, as it arrives, from the stores' baseline quantities."""
-    folder, stores = scratch_folder(spark, "stream"), read_table(spark, sf_dir, "stores")
-    logged = stream_table(spark, sf_dir, "forecast_requests")
-    quantities = baseline_quantities(sales_history(spark, sf_dir))
-    requests.answer_continuously(logged, stores, quantities, folder).awaitTermination()
+    folder = _work_off(launch.request_answers, spark, sf_dir)
     return requests.read_answers(spark, folder)
 
 
 STREAM_FORECAST_REQUESTS_SQL = f"""
 WITH {STATES}, {REQUESTS},
-offers AS (SELECT store, count(*) AS size, sum(predicted_quantity) AS weekly FROM prepared GROUP BY 1)
+offers AS (
+    SELECT store, count(*) AS size, sum(predicted_quantity) AS weekly FROM prepared GROUP BY store
+)
 SELECT request_id, status,
        CASE WHEN status = 'ok' THEN mondays END AS mondays,
        CASE WHEN status = 'ok' THEN coalesce(size, 0) END AS products,

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,16 +11,18 @@ from pyspark.sql.readwriter import DataFrameWriter
 from shelfcast.errors import require_columns
 from shelfcast.functions.columns import named
 from shelfcast.functions.text import blank_missing
-from shelfcast.operators.blocks import sum_before, with_running_totals
 from shelfcast.operators.history import as_history
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
-from shelfcast.sources.scratch import checkpoint, materialize
+from shelfcast.sources.scratch import materialize
 
 # Quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
-_POSITION = "_position"
+# Where a row of a CSV file came from: the file, the split of it, and its place in the split.
+_SPLIT = ["_file", "_split_start"]
+_POSITION = [*_SPLIT, ROW_ID]
 _LINE_HEADERS = {**EXPORT_HEADERS, **history_headers("pno")}
 
 
@@ -37,22 +39,9 @@ def _read_csv(
     """
     rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
     require_columns(rows.columns, headers.values(), path)
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-    )
-    return rows.withColumn(_POSITION, position).withColumnsRenamed(by_header(headers))
-
-
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Turn positions into a line_id from 1, by counting each file split; rows are not shuffled."""
-    rows = rows.select("*", f"{_POSITION}.*")
-    split = ["file", "split"]
-    sizes = checkpoint(rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("id").alias("first")))
-    starts = with_running_totals(sizes, [], split, {"before": sum_before(F.col("size"))})
-    line_id = F.col("before") + F.col("id") - F.col("first") + 1
-    return join_lookup(rows, starts, split).withColumn("line_id", line_id)
+    split = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+    placed = with_row_ids(rows.withColumns(dict(zip(_SPLIT, split))))
+    return placed.withColumnsRenamed(by_header(headers))
 
 
 def read_exports(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -76,8 +65,9 @@ def read_history(
         return as_history(spark.read.parquet(path), key)
     headers = history_headers(key)
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
-    text = _read_csv(spark, path, headers, multiline).select(*fields, _POSITION)
-    return _with_line_numbers(materialize(as_history(text, key))).select("line_id", *headers)
+    text = _read_csv(spark, path, headers, multiline).select(*fields, *_POSITION)
+    lines = materialize(as_history(text, key))
+    return number_runs(lines, "line_id", _SPLIT).select("line_id", *headers)
 
 
 def read_export_folder(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -100,7 +90,8 @@ def read_export_folder(spark: SparkSession, folder: str, store: str | None = Non
     schema = "path string, file_id bigint, store string, file_name string"
     listed = spark.createDataFrame(pa.table(columns), schema)
     contents = files.select(F.input_file_name().alias("path"), F.col("content").cast("string"))
-    empty = listed.join(contents.select("path"), "path", "left_anti").withColumn("content", F.lit(""))
+    unscanned = listed.join(contents.select("path"), "path", "left_anti")
+    empty = unscanned.withColumn("content", F.lit(""))
     return join_lookup(contents, listed, ["path"]).unionByName(empty).drop("path")
 
 
@@ -115,11 +106,12 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def history_order(lines: DataFrame) -> list[str]:
-    """The columns that sort cleaned lines oldest first, and equal times in export order."""
-    return ["sold_at", _POSITION if _POSITION in lines.columns else "seq"]
+def oldest_first(lines: DataFrame) -> DataFrame:
+    """Sort cleaned lines by time of sale, and equal times in the order of their export."""
+    export_order = _POSITION if ROW_ID in lines.columns else ["seq"]
+    return lines.orderBy("sold_at", *export_order).drop(*_POSITION)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite CSV with sales lines under their headers. The part files continue one another."""
-    csv_writer(lines.drop(_POSITION).withColumnsRenamed(_LINE_HEADERS)).save(path)
+    csv_writer(lines.drop(*_POSITION).withColumnsRenamed(_LINE_HEADERS)).save(path)

@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from shelfcast.sources import storage
 
 _SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may leave that unset."""
@@ -23,9 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block as soon as the block ends."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared storage that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty folder in shared storage that lasts as long as its scope or the application."""
+    folder = storage.TemporaryFolder(spark, shared_folder(spark), purpose)
+    if cleanups := _cleanups.get():
+        cleanups.callback(folder.remove)
+    return folder.path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -53,12 +53,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, random name, which is removed when the application ends."""
-    file_system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return location.toString()
+class TemporaryFolder:
+    """A folder with a new, random name, which does not outlast the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._file_system, self._location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def require_separate(

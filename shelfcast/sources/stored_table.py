@@ -150,6 +150,7 @@ class StoredTable:
         self._write(changes, _CHANGES, label)
         oldest, *later = self._live_commits()
         if later and len(later) % _COMPACT_AFTER_COMMITS == 0:
+            oldest_bytes = storage.size_in_bytes(self.spark, oldest.folder)
             later_bytes = sum(storage.size_in_bytes(self.spark, commit.folder) for commit in later)
-            if later_bytes >= _COMPACT_AFTER_SHARE * storage.size_in_bytes(self.spark, oldest.folder):
+            if later_bytes >= _COMPACT_AFTER_SHARE * oldest_bytes:
                 self.compact()

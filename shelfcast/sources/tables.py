@@ -41,5 +41,6 @@ def stream_table(
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few literal rows, or of none, which the optimizer then knows to be empty."""
     literals = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
-    table = spark.range(1, numPartitions=1).select(F.inline(literals.cast(f"array<struct<{schema}>>")))
+    typed = literals.cast(f"array<struct<{schema}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(typed))
     return table if rows else table.limit(0)

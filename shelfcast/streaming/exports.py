@@ -1,9 +1,11 @@
 """Streams of raw export rows."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.jobs.history import upsert_exports
+from shelfcast.jobs.history import open_history, upsert_exports
 from shelfcast.operators.cleaning import clean, rejected
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming.running import start_appending, start_batches
@@ -12,7 +14,7 @@ from shelfcast.streaming.running import start_appending, start_batches
 def clean_continuously(
     exports: DataFrame, folder: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append kept rows to the table ``history``, and the others with their outcome to ``quarantine``."""
+    """Append kept rows to ``history``, and the others with their outcome to ``quarantine``."""
     tables = {
         "history": clean(exports),
         "quarantine": rejected(exports).withColumnRenamed("reason", "outcome"),
@@ -23,8 +25,15 @@ def clean_continuously(
     ]
 
 
+def history_table(
+    spark: SparkSession, folder: str, initial: DataFrame | None = None
+) -> StoredTable:
+    """The history for ``upsert_continuously`` in a stream's folder. It starts as ``initial``."""
+    return open_history(spark, f"{folder}/history", initial)
+
+
 def upsert_continuously(
     exports: DataFrame, history: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a stored history current. A line's newest version wins even if it arrives first."""
-    return start_batches(exports, lambda batch, _: upsert_exports(history, batch), checkpoint, every)
+    return start_batches(exports, partial(upsert_exports, history), checkpoint, every)

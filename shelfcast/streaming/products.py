@@ -51,7 +51,7 @@ def keep_product_states(lines: DataFrame, folder: str, every: str | None = None)
 
 
 def spell_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The table that ``keep_selling_spells`` maintains. A product's spells are replaced together."""
+    """The table that ``keep_selling_spells`` maintains, a product's spells at a time."""
     return StoredTable(spark, f"{folder}/spells", SPELL_SCHEMA, key=STORE_PRODUCT)
 
 

@@ -34,6 +34,11 @@ def _latest_anchors(anchors: DataFrame) -> DataFrame:
     return anchors.groupBy("store").agg(F.max("anchor_at").alias("anchor_at"))
 
 
+def _with_cutoffs(anchors: DataFrame) -> DataFrame:
+    cutoff = ranked_since(F.col("anchor_at"))
+    return anchors.withColumns({"cutoff": cutoff, "cutoff_month": month_start(cutoff)})
+
+
 def _monthly_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_PRODUCT_MONTH).agg(total("qty").alias("qty"))
 
@@ -42,8 +47,9 @@ def _ranking(months: DataFrame, sales: DataFrame, cutoffs: DataFrame) -> DataFra
     month, cutoff_month = F.col("month_start"), F.col("cutoff_month")
     cutoff_months = cutoffs.agg(F.collect_set(cutoff_month)).scalar()
     whole_months = join_lookup(months, cutoffs, ["store"]).where(month > cutoff_month)
-    part_months = join_lookup(sales.where(F.array_contains(cutoff_months, month)), cutoffs, ["store"])
-    part_months = part_months.where((month == cutoff_month) & (F.col("sold_at") >= F.col("cutoff")))
+    near_cutoffs = sales.where(F.array_contains(cutoff_months, month))
+    is_counted = (month == cutoff_month) & (F.col("sold_at") >= F.col("cutoff"))
+    part_months = join_lookup(near_cutoffs, cutoffs, ["store"]).where(is_counted)
     totals = (
         whole_months.unionByName(part_months.drop("sold_at"))
         .groupBy(*STORE_PRODUCT, "anchor_at")
@@ -62,8 +68,7 @@ def keep_top_products(lines: DataFrame, folder: str, every: str | None = None) -
 
     def apply(batch: DataFrame, label: str) -> None:
         anchors.replace(_latest_anchors(store_anchors(batch).unionByName(anchors.read())))
-        cutoff = ranked_since(F.col("anchor_at"))
-        cutoffs = anchors.read().withColumns({"cutoff": cutoff, "cutoff_month": month_start(cutoff)})
+        cutoffs = _with_cutoffs(anchors.read())
         recent = materialize(
             join_lookup(coded(batch), cutoffs, ["store"])
             .withColumn("month_start", month_start(F.col("sold_at")))

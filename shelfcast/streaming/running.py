@@ -4,7 +4,7 @@ No stream here has a watermark, because a sale may be booked months late and mus
 Each keeps its checkpoint and its tables in one folder, and resumes from there after a stop.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -12,11 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.stored_table import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_POLL_SECONDS = 5
 
 
 @contextmanager
@@ -40,7 +41,9 @@ def _start(
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_appending(stream: DataFrame, path: str, checkpoint: str, every: str | None) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, path: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once.
 
     ``every`` is an interval such as ``"1 minute"``. Without one, the stream works off what has
@@ -54,12 +57,27 @@ def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Call ``apply`` with each batch of new or updated rows and a label that a replay repeats."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: apply(batch, f"batch{number}")
-    )
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        # A stream may run for months, so a batch's scratch tables must not outlast it.
+        with scratch_scope():
+            apply(batch, f"batch{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     return _start(stream.sparkSession, writer, checkpoint, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def fold_into(
     table: StoredTable, partials: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str
 ) -> None:

@@ -17,8 +17,25 @@ ANCHOR = datetime(2024, 8, 31, 21, 0, 0, 500)
 STORES = ["north", "North ", "NA", "", "007", "a/b=c%20", "Épicerie"]
 CODES = ["ABC1", "abc1", "Abc1", "ÄBC1", "äBC1", "", " ", "n/a", "TIGIN", "￮1", "\U0001f600"]
 CODES += [f"PRD{number}" for number in range(14)]
-MEMOS = [None, "", " ", "N/A", "Rice", " rice ", "RICE", "Ärger", "ärger", 'Pan, 5" steel', "\trice"]
-MEMOS += ["two\nlines", "two\r\nlines", "back\\slash\\", "#hash", "ताज़ा 🙂", "x" * 3000]
+MEMOS = [
+    None,
+    "",
+    " ",
+    "N/A",
+    "Rice",
+    " rice ",
+    "RICE",
+    "Ärger",
+    "ärger",
+    'Pan, 5" steel',
+    "\trice",
+    "two\nlines",
+    "two\r\nlines",
+    "back\\slash\\",
+    "#hash",
+    "ताज़ा 🙂",
+    "x" * 3000,
+]
 QUANTITIES = [None, math.nan, 0.0, -3.0, 0.25, 1.0, 1.0, 2.0, 3.5, 4.0, 6.0, 9.0, 12.0, 2.0**30]
 
 _EDGE_TIMES = [
@@ -33,11 +50,44 @@ _EDGE_TIMES = [
     datetime(2023, 12, 31, 23, 59, 59, 999_999),
     datetime(2024, 1, 1),
 ]
-_DATE_TEXTS = ["8/30/2024", "08/01/2024", " 2024-08-20 ", "2024-03-10 02:30:00", "2/29/2024 23:59:59"]
-_BAD_DATES = ["2/30/2024", "2024-1-5", "13/1/2024", "7/4/24", "1/2/2024 24:00:00", "1/2/2024 1:00:00"]
-_BAD_DATES += ["1/2/2024\n", "\t1/2/2024", "2024-01-02T10:00:00", "１/2/2024", "pending", "0/0/0000"]
-_ITEMS = ["Grain:PRD1 (rice)", "PRD2", "PRD3", "ABC12 TIGIN", "TICHA+TICAR", "tigin", "KX40", "abc1"]
-_ITEMS += ["SEMOLINA20LB", "tin4x6", "PEP３０cs", "éABC7", "NEW1", "new1", "note\nPRD4"]
+_DATE_TEXTS = [
+    "8/30/2024",
+    "08/01/2024",
+    " 2024-08-20 ",
+    "2024-03-10 02:30:00",
+    "2/29/2024 23:59:59",
+]
+_BAD_DATES = [
+    "2/30/2024",
+    "2024-1-5",
+    "13/1/2024",
+    "7/4/24",
+    "1/2/2024 24:00:00",
+    "1/2/2024 1:00:00",
+    "1/2/2024\n",
+    "\t1/2/2024",
+    "2024-01-02T10:00:00",
+    "１/2/2024",
+    "pending",
+    "0/0/0000",
+]
+_ITEMS = [
+    "Grain:PRD1 (rice)",
+    "PRD2",
+    "PRD3",
+    "ABC12 TIGIN",
+    "TICHA+TICAR",
+    "tigin",
+    "KX40",
+    "abc1",
+    "SEMOLINA20LB",
+    "tin4x6",
+    "PEP３０cs",
+    "éABC7",
+    "NEW1",
+    "new1",
+    "note\nPRD4",
+]
 _QTY_TEXTS = ["2", "3", " 4 ", "+5", "-1", "0", "1.5", ".5", "6.", "2 cs", "1,000", "1e3", " ", "."]
 
 
@@ -87,7 +137,9 @@ def _export_fields(random: Random) -> list[str | None]:
         random.choice(["4.99", "0", "007"]),
         random.choice(["1,250.00", "12", " "]),
     ]
-    return [random.choice([None, *MISSING_MARKERS]) if random.random() < 0.04 else f for f in fields]
+    return [
+        random.choice([None, *MISSING_MARKERS]) if random.random() < 0.04 else f for f in fields
+    ]
 
 
 def export_lines() -> list[tuple]:
@@ -97,13 +149,17 @@ def export_lines() -> list[tuple]:
         exported_at = datetime(2024, 8, 28) + timedelta(days=7 * random.randrange(2))
         line_id = random.choice([None, 7, 7, 7, *random.sample(range(700, 1100), 5)])
         doc_no = random.choice(["0007", "NULL", None])
-        rows.append((seq, random.choice(STORES), exported_at, line_id, doc_no, *_export_fields(random)))
+        rows.append(
+            (seq, random.choice(STORES), exported_at, line_id, doc_no, *_export_fields(random))
+        )
     return rows + [(2000 + number, *row[1:]) for number, row in enumerate(rows[:40])]
 
 
 def _export_file(random: Random, record_count: int) -> str:
     names = ["Date", "Memo", "Item", "Qty", "Sales Price", "Amount"]
-    header = names + random.sample(["Route, van", "Memo", "qty", "", 'Say "hi"'], random.randrange(3))
+    header = names + random.sample(
+        ["Route, van", "Memo", "qty", "", 'Say "hi"'], random.randrange(3)
+    )
     random.shuffle(header)
     if record_count < 100 and random.random() < 0.2:
         header[header.index("Date")] = "Date "
@@ -115,19 +171,22 @@ def _export_file(random: Random, record_count: int) -> str:
     for _ in range(record_count):
         values = dict(zip(names, _export_fields(random)))
         record = [values.pop(name, "extra") for name in header]
-        writer.writerow(random.choices([record, record[:3], record + ["x"], [], [""]], [20, 1, 1, 1, 1])[0])
-    start = random.choice(["", "﻿", "﻿" + ending])
+        shapes = [record, record[:3], record + ["x"], [], [""]]
+        writer.writerow(random.choices(shapes, [20, 1, 1, 1, 1])[0])
+    start = random.choice(["", "\ufeff", "\ufeff" + ending])
     return start + text.getvalue().removesuffix(random.choice(["", ending]))
 
 
 def export_files() -> list[tuple]:
     random = Random(4)
     contents = [_export_file(random, count) for count in [150, 0, *random.choices(range(20), k=25)]]
-    contents += ["", "﻿", "\n\r\n", "Date"]
+    contents += ["", "\ufeff", "\n\r\n", "Date"]
     files = [(random.choice(STORES), f"week {n % 9}.csv", text) for n, text in enumerate(contents)]
     files += files[3:8] + [files[4]] * 12 + [("elsewhere", *files[5][1:]), files[-4]]
     ids = random.sample(range(-5, 200), len(files))
-    return [(file_id, store, name, ANCHOR, text) for file_id, (store, name, text) in zip(ids, files)]
+    return [
+        (file_id, store, name, ANCHOR, text) for file_id, (store, name, text) in zip(ids, files)
+    ]
 
 
 def forecast_requests() -> list[tuple]:
@@ -136,14 +195,24 @@ def forecast_requests() -> list[tuple]:
     days += [None, "", "2025-02-29", "2024-9-2", " 2024-09-02", "2024-09-02\n", "09/02/2024"]
     options = ["north", "North ", "NA", "no sales", "NORTH", None, ""]
     rows = [
-        (number, ANCHOR + timedelta(minutes=number % 3), random.choice(options), *random.choices(days, k=2))
+        (
+            number,
+            ANCHOR + timedelta(minutes=number % 3),
+            random.choice(options),
+            *random.choices(days, k=2),
+        )
         for number in range(120)
     ]
     return rows + random.choices(rows, k=15) + [rows[0]] * 60
 
 
 def stores() -> list[tuple]:
-    return [("north", "North Grocers"), ("North ", "Other North"), ("NA", "N/A"), ("no sales", "New")]
+    return [
+        ("north", "North Grocers"),
+        ("North ", "Other North"),
+        ("NA", "N/A"),
+        ("no sales", "New"),
+    ]
 
 
 def all_tables() -> dict[str, list[tuple]]:

@@ -135,8 +135,8 @@ def _is_close(actual: object, expected: object) -> bool:
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Compare rows in any order, allowing doubles to differ by rounding."""
     expected_rows = expected if isinstance(expected, list) else rows_of(expected)
-    actual_rows = rows_of(actual)
-    for found, wanted in zip(sorted(actual_rows, key=_sort_key), sorted(expected_rows, key=_sort_key)):
+    actual_rows = sorted(rows_of(actual), key=_sort_key)
+    for found, wanted in zip(actual_rows, sorted(expected_rows, key=_sort_key)):
         assert len(found) == len(wanted) and all(map(_is_close, found, wanted)), (found, wanted)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
 

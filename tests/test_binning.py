@@ -1,0 +1,58 @@
+"""Binning the inputs of a long history, so that its lines fold into few examples."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfcast.models.boosting import binned, fit_regressor
+from shelfcast.settings import BoostingSettings
+from tests.support import assert_same_rows
+
+INPUTS = ["size", "weekday", "constant"]
+LINE_COUNT = 450_000
+BINS = 32
+
+
+@pytest.fixture(scope="module")
+def lines(spark):
+    """Lines whose qty follows from two inputs. A third of them are copies of one line."""
+    line_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return (
+        spark.range(LINE_COUNT)
+        .select(
+            line_id.alias("line_id"),
+            (F.pmod(F.hash(line_id), F.lit(100_000)) / 1000).alias("size"),
+            (line_id % 7).alias("weekday"),
+            F.lit(1).alias("constant"),
+        )
+        .withColumn("qty", F.col("size") + 10 * F.col("weekday"))
+    )
+
+
+def test_every_line_stays_but_few_combinations_remain(lines):
+    moved = binned(lines.withColumn("raw", F.struct(*INPUTS)), INPUTS, BINS, seed=42)
+    assert moved.count() == LINE_COUNT
+    assert moved.select(*INPUTS).distinct().count() == BINS * 7
+    assert moved.where("weekday != raw.weekday").isEmpty()
+    assert moved.agg(F.max(F.abs(F.col("size") - F.col("raw.size")))).first()[0] < 100 / BINS
+
+
+def test_bins_do_not_depend_on_the_layout_of_the_lines(lines):
+    first, second = (
+        binned(layout, INPUTS, BINS, seed=42).groupBy("size").count()
+        for layout in (lines, lines.repartition(5, "size"))
+    )
+    assert_same_rows(first, second)
+
+
+def test_a_short_history_and_one_of_copies_are_left_alone(lines):
+    for few in (lines.limit(1000), lines.withColumn("line_id", F.lit(0)).drop("size")):
+        assert binned(few, INPUTS[1:], BINS, seed=42) is few
+
+
+def test_a_model_of_binned_lines_scores_raw_lines_alike_and_well(lines):
+    size = BoostingSettings(trees=3, max_bins=BINS)
+    model = fit_regressor(lines, INPUTS, "qty", size, seed=42)
+    from_raw = model.predict(lines, "from_raw")
+    both = model.predict(binned(from_raw, INPUTS, BINS, seed=42), "from_bins")
+    assert both.where("from_raw != from_bins").isEmpty()
+    assert both.agg(F.avg(F.abs(F.col("from_raw") - F.col("qty")))).first()[0] < 3

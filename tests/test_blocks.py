@@ -10,10 +10,11 @@ from shelfcast.operators.blocks import (
     max_before,
     sum_after,
     sum_before,
-    with_row_numbers,
     with_running_totals,
     with_sliding_columns,
 )
+from shelfcast.operators.numbering import number_runs, with_row_ids, with_row_numbers
+from shelfcast.sources.scratch import checkpoint
 from tests.support import assert_same_rows, plan_of, session_settings, table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -90,3 +91,12 @@ def test_row_numbers_follow_a_descending_order_through_thousands_of_blocks(spark
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         numbered = with_row_numbers(spark.range(20_000), "place", [-F.col("id")], start=10)
     assert_same_rows(numbered, [(number, 20_009 - number) for number in range(20_000)])
+
+
+@pytest.mark.parametrize("restart", [False, True])
+def test_runs_are_numbered_in_their_stored_order(spark, restart):
+    rows = skewed_rows(spark, 500)
+    runs = checkpoint(with_row_ids(rows.repartition(3, "name").sortWithinPartitions("name", "id")))
+    window = Window.partitionBy("name").orderBy("id") if restart else Window.orderBy("name", "id")
+    expected = rows.withColumn("place", F.row_number().over(window))
+    assert_same_rows(number_runs(runs, "place", ["name"], restart), expected)

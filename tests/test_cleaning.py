@@ -12,7 +12,15 @@ from shelfcast.operators.free_dates import parse_free_form_dates
 from shelfcast.plans import cleaning as plans
 from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.tables import read_table
-from tests.support import at, data_folder, read_csv_parts, rows_of, session_settings, table
+from tests.support import (
+    at,
+    data_files,
+    data_folder,
+    read_csv_parts,
+    rows_of,
+    session_settings,
+    table,
+)
 
 HEADER = ["Date", "Memo", "Item", "Qty", "Sales Price", "Amount"]
 EXPORT = """Date,Memo,Item,Qty,Sales Price,Amount
@@ -47,12 +55,34 @@ def test_the_history_has_every_column_plus_the_code_oldest_first(spark, export,
     assert header == [*HEADER, "PNo"]
     expected = ["TIGIN", "TICAR", "SMATI10LB", "N/A", "N/A", "pan5x", "N/A", "RIC10LB", "OIL1L"]
     assert [record[-1] for record in records] == expected
-    assert records[2][:6] == ["2024-10-02 00:00:00", "Basmati", "BASMATI10LB", "80.0", "15.00", "1,200.00"]
+    assert records[2][:3] == ["2024-10-02 00:00:00", "Basmati", "BASMATI10LB"]
+    assert records[2][3:6] == ["80.0", "15.00", "1,200.00"]
     assert records[-1][3] == ""
 
 
+def test_row_numbers_are_the_lines_places_in_the_written_history(spark, odd_folder, tmp_path):
+    exports, history = f"{odd_folder}/export_lines.parquet", tmp_path / "history"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lines = clean_sales(spark, exports, str(history), numbered=True)
+    header, records = read_csv_parts(history)
+    assert header == ["seq", "store", "exported_at", "line_id", "doc_no", *HEADER, "PNo"]
+    assert len(data_files(history)) > 1
+    written = [(place, int(record[0])) for place, record in enumerate(records, 1)]
+    assert sorted(rows_of(lines.select("row_no", "seq"))) == written
+
+
 def test_text_and_extra_columns_survive_and_an_old_code_is_replaced(spark, tmp_path):
-    memos = [" outer ", 'a "b", c', "two\nlines", "cr\r\nlf", "cr\ronly", "back\\", '\\"', "#1", "ताज़ा"]
+    memos = [
+        " outer ",
+        'a "b", c',
+        "two\nlines",
+        "cr\r\nlf",
+        "cr\ronly",
+        "back\\",
+        '\\"',
+        "#1",
+        "ताज़ा",
+    ]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as text:
         writer = csv.writer(text, lineterminator="\n", quoting=csv.QUOTE_ALL)
         writer.writerow(["Doc. `No`", "PNo", *HEADER])
@@ -62,7 +92,9 @@ def test_text_and_extra_columns_survive_and_an_old_code_is_replaced(spark, tmp_p
 
     header, records = read_csv_parts(tmp_path / "history")
     assert header == ["Doc. `No`", "PNo", *HEADER]
-    assert [record[:4] for record in records] == [["007", "ABC1", "2024-01-02 00:00:00", m] for m in memos]
+    assert [record[:4] for record in records] == [
+        ["007", "ABC1", "2024-01-02 00:00:00", m] for m in memos
+    ]
     saved = read_history(spark, str(tmp_path / "history"))
     assert [row.memo for row in saved.orderBy("line_id").collect()] == memos
 
@@ -72,7 +104,9 @@ def test_a_file_read_in_many_splits_keeps_its_row_order(spark, tmp_path):
     (tmp_path / "history.csv").write_text("\n".join(["Date,PNo,Memo,Qty", *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         history = read_history(spark, str(tmp_path / "history.csv"), multiline=False)
-    assert sorted(rows_of(history.select("line_id", "memo"))) == [(n, str(n)) for n in range(1, 3001)]
+    assert sorted(rows_of(history.select("line_id", "memo"))) == [
+        (n, str(n)) for n in range(1, 3001)
+    ]
 
 
 def test_without_dates_the_text_and_the_order_stay(spark, export, tmp_path):
@@ -105,9 +139,13 @@ def test_the_quarantine_keeps_all_raw_fields(spark, odd_folder, tmp_path):
 
 
 def free_form(spark, texts_by_store):
-    rows = [(store, at("2024-04-08"), text) for store, texts in texts_by_store.items() for text in texts]
+    rows = [
+        (store, at("2024-04-08"), text) for store, texts in texts_by_store.items() for text in texts
+    ]
     exports = table(spark, rows, "store string, exported_at timestamp_ntz, date_text string")
-    return {(row.store, row.date_text): row.sold_at for row in parse_free_form_dates(exports).collect()}
+    return {
+        (row.store, row.date_text): row.sold_at for row in parse_free_form_dates(exports).collect()
+    }
 
 
 def test_free_form_dates(spark):
@@ -137,7 +175,10 @@ def test_free_form_dates(spark):
 def test_each_export_settles_its_own_order_of_day_and_month(spark):
     parsed = free_form(
         spark,
-        {"london": ["3/4/2024", "5/4/2024", "6/4/24"], "boston": ["3/4/2024", "4/5/2024", "28/3/2024"]},
+        {
+            "london": ["3/4/2024", "5/4/2024", "6/4/24"],
+            "boston": ["3/4/2024", "4/5/2024", "28/3/2024"],
+        },
     )
     assert parsed["london", "3/4/2024"] == at("2024-04-03")
     assert parsed["boston", "3/4/2024"] == at("2024-03-04")

@@ -44,14 +44,19 @@ def test_distinct_products_are_within_five_percent(spark, folder):
 def test_distinct_products_stay_accurate_far_beyond_the_sketch_size(spark):
     sold_at = F.make_date(F.lit(2024), (F.col("id") % 2 + 1).cast("int"), F.lit(1))
     lines = spark.range(600_000).select(
-        F.lit("shop").alias("store"), F.col("id").cast("string").alias("pno"), sold_at.alias("sold_at")
+        F.lit("shop").alias("store"),
+        F.col("id").cast("string").alias("pno"),
+        sold_at.alias("sold_at"),
     )
     latest = estimates.products_sold(lines).orderBy(F.desc("month_start")).first()
     assert (latest.products, latest.products_6m) == pytest.approx((300_000, 600_000), rel=0.05)
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    sql = f"WITH {HISTORY} SELECT pno, list(qty ORDER BY qty) FROM sold WHERE qty NOT NULL GROUP BY 1"
+    sql = f"""
+        WITH {HISTORY}
+        SELECT pno, list(qty ORDER BY qty) FROM sold WHERE qty IS NOT NULL GROUP BY pno
+    """
     quantities = dict(rows_of(run_sql(sql, folder)))
     estimated = rows_of(approx_quantity_quantiles(spark, folder))
     assert sorted(row[0] for row in estimated) == sorted(quantities)

@@ -32,7 +32,7 @@ REQUIRED = list(EXPORT_HEADERS.values())
 class Delivery:
     def __init__(self, file_id, store, file_name, content):
         self.file_id, self.store, self.identity = file_id, store, (store, file_name, content)
-        records = filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")))
+        records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
         self.header, self.records = next(records, []), list(records)
         self.missing = [name for name in REQUIRED if name not in self.header]
 
@@ -42,7 +42,9 @@ class Delivery:
 
     def rows(self):
         absent = [None] * len(self.records)
-        columns = [absent if n in self.missing else self.column(self.header.index(n)) for n in REQUIRED]
+        columns = [
+            absent if n in self.missing else self.column(self.header.index(n)) for n in REQUIRED
+        ]
         return [(self.file_id, no, self.store, *row) for no, row in enumerate(zip(*columns), 1)]
 
 
@@ -74,13 +76,17 @@ def expected_ledger(folder, scratch):
         else:
             status, repeat_of = "refused" if file.missing else "loaded", None
             loaded = kept.count(file.file_id)
-        ledger.append((file.file_id, file.store, status, repeat_of, file.missing, len(file.records), loaded))
+        ledger.append(
+            (file.file_id, file.store, status, repeat_of, file.missing, len(file.records), loaded)
+        )
     return ledger
 
 
 def type_of(values):
     patterns = {"integer": r" *[+-]?[0-9]+ *", "decimal": r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *"}
-    fitting = [n for n, pattern in patterns.items() if all(re.fullmatch(pattern, v) for v in values)]
+    fitting = [
+        n for n, pattern in patterns.items() if all(re.fullmatch(pattern, v) for v in values)
+    ]
     return [*fitting, "text"][0] if values else "empty"
 
 
@@ -155,7 +161,7 @@ def inbox(tmp_path):
     contents = {
         "north/a 1%.csv": 'Item,"Route, van",Date,Memo,Qty,Sales Price,Amount\r\n'
         'ABC1,east,1/9/2024,"two\r\nlines",1,2,2\r\nABC2,"w""est",1/2/2024, tea ,3,2,6\r\n',
-        "north/b.CSV": "﻿Date,Memo,Item,Qty,Sales Price,Amount\n1/5/2024,Rice,TICHA,2,1,2",
+        "north/b.CSV": "\ufeffDate,Memo,Item,Qty,Sales Price,Amount\n1/5/2024,Rice,TICHA,2,1,2",
         "south/empty.csv": "",
         "south/misspelt.csv": "Date ,Memo,Item,qty,Sales Price,Amount\n1/5/2024,Oil,ABC3,2,1,2\n",
         "south/notes.txt": "not an export",
@@ -181,7 +187,9 @@ def test_reading_a_folder(spark, inbox):
 
 def test_cleaning_a_folder_reports_refusals_and_keeps_extra_columns(spark, inbox, tmp_path):
     jobs.clean_folder(spark, inbox, str(tmp_path / "out"))
-    refused = {r["file_name"]: r["missing_columns"] for r in read_json_parts(tmp_path / "out/refused")}
+    refused = {
+        r["file_name"]: r["missing_columns"] for r in read_json_parts(tmp_path / "out/refused")
+    }
     assert refused == {"empty.csv": REQUIRED, "misspelt.csv": ["Date", "Qty"]}
     header, records = read_csv_parts(tmp_path / "out/history")
     assert [record[header.index("PNo")] for record in records] == ["ABC2", "ABC1", "TICHA"]

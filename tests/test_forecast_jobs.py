@@ -62,7 +62,9 @@ def test_a_csv_history_becomes_an_ordered_csv_and_json_forecast(spark, sales, tm
     history, output = str(tmp_path / "history"), tmp_path / "out"
     write_lines(sales.orderBy("sold_at"), history)
     with caplog.at_level(logging.INFO, "shelfcast"):
-        published = forecasting.forecast_demand(spark, history, *TWO_WEEKS, str(output), SMALL_MODELS)
+        published = forecasting.forecast_demand(
+            spark, history, *TWO_WEEKS, str(output), SMALL_MODELS
+        )
     assert published.active_lines == 900 and "lines of active products: 900" in caplog.text
     assert published.latest_sale == sales.agg(F.max("sold_at")).first()[0]
 
@@ -80,7 +82,11 @@ def test_written_rows_go_by_monday_likeliest_first_with_explicit_nulls(spark, tm
         "sell_probability double"
     )
     later = MONDAY + timedelta(weeks=1)
-    rows = [(later, "A", None, 1.0, 0.99), (MONDAY, "B", None, 2.0, 0.8), (MONDAY, "C", None, 3.0, 0.9)]
+    rows = [
+        (later, "A", None, 1.0, 0.99),
+        (MONDAY, "B", None, 2.0, 0.8),
+        (MONDAY, "C", None, 3.0, 0.9),
+    ]
     files = ForecastFiles.under(str(tmp_path))
     files.write(table(spark, rows, schema))
     records = read_json_parts(files.json)
@@ -136,14 +142,20 @@ def test_a_forecast_does_not_depend_on_the_layout_of_its_history(spark, odd_fold
 )
 def test_nothing_to_learn_from_gives_an_empty_forecast(spark, tmp_path, lines):
     files = ForecastFiles.under(str(tmp_path))
-    published = forecasting.forecast_table(history_of(spark, lines), *TWO_WEEKS, files, SMALL_MODELS)
+    published = forecasting.forecast_table(
+        history_of(spark, lines), *TWO_WEEKS, files, SMALL_MODELS
+    )
     assert published.rows.isEmpty() and read_csv_parts(files.csv) == (HEADER, [])
 
 
-def test_a_store_is_forecast_from_its_own_lines_and_never_from_an_earlier_run(spark, sales, tmp_path):
+def test_a_store_is_forecast_from_its_own_lines_and_never_from_an_earlier_run(
+    spark, sales, tmp_path
+):
     def forecast(history, store):
         stores = table(spark, STORES, "stores")
-        return requests.forecast_store(history, stores, store, *TWO_WEEKS, str(tmp_path), SMALL_MODELS)
+        return requests.forecast_store(
+            history, stores, store, *TWO_WEEKS, str(tmp_path), SMALL_MODELS
+        )
 
     among_others = rows_of(forecast(sales, "a/b"))
     assert len(among_others) == 16
@@ -155,7 +167,9 @@ def test_a_store_is_forecast_from_its_own_lines_and_never_from_an_earlier_run(sp
         ForecastFiles.under(str(tmp_path)).of_store("north").read(spark)
 
 
-def test_requested_stores_resume_and_replace_only_their_own_folder(spark, sales, tmp_path, monkeypatch):
+def test_requested_stores_resume_and_replace_only_their_own_folder(
+    spark, sales, tmp_path, monkeypatch
+):
     noon = at("2024-09-01 12:00")
     log = [(n, noon, store, "2024-09-02", "2024-09-15") for n, (store, _) in enumerate(STORES)]
     log += [(7, noon, "north", "2024-09-09", "2024-09-09"), (8, noon, "north", "soon", None)]
@@ -184,7 +198,9 @@ def test_requested_stores_resume_and_replace_only_their_own_folder(spark, sales,
     assert rows_of(refused.select("request_id", "status")) == [(8, "bad_date")]
 
 
-def test_only_a_complete_history_of_the_same_exports_is_reused(spark, odd_folder, tmp_path, monkeypatch):
+def test_only_a_complete_history_of_the_same_exports_is_reused(
+    spark, odd_folder, tmp_path, monkeypatch
+):
     def clean_then_stop(exports):
         with pytest.raises(Stopped):
             forecasting.export_to_forecast(spark, exports, *TWO_WEEKS, str(tmp_path / "out"))
@@ -201,13 +217,17 @@ def test_only_a_complete_history_of_the_same_exports_is_reused(spark, odd_folder
     assert clean_then_stop(fewer) != second
 
 
-def test_the_weekly_run_resumes_at_its_first_unfinished_stage(spark, odd_folder, tmp_path, monkeypatch):
+def test_the_weekly_run_resumes_at_its_first_unfinished_stage(
+    spark, odd_folder, tmp_path, monkeypatch
+):
     initial = read_table(spark, odd_folder, "sales_history")
     exports = read_table(spark, odd_folder, "export_lines")
 
     def run(delivered):
         history = open_history(spark, str(tmp_path / "history"), initial)
-        return weekly.weekly_refresh(history, delivered, MONDAY, str(tmp_path / "out"), SMALL_MODELS)
+        return weekly.weekly_refresh(
+            history, delivered, MONDAY, str(tmp_path / "out"), SMALL_MODELS
+        )
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(weekly, "forecast_table", stop)
@@ -233,7 +253,9 @@ def test_saved_models_forecast_as_they_did_before_saving(spark, sales, tmp_path)
 
     newcomer = table(spark, [(-1, "north", at("2024-08-20"), "AAA1", "New", 5.0)], "sales_history")
     reloaded = forecasting.forecast_from_saved_models(sales.union(newcomer), path, MONDAY, MONDAY)
-    expected = forecaster.forecast(MONDAY, MONDAY).select("pno", "pno_encoded", "predicted_quantity")
+    expected = forecaster.forecast(MONDAY, MONDAY).select(
+        "pno", "pno_encoded", "predicted_quantity"
+    )
     actual = reloaded.select("pno", "saved_code", "predicted_quantity")
     assert_same_rows(actual, [*rows_of(expected), ("AAA1", None, None)])
 

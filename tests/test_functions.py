@@ -28,6 +28,12 @@ def test_plain_numbers(spark):
     assert_gives(spark, text.plain_number, "field string", cases + [(f, None) for f in others])
 
 
+def test_money_may_have_a_dollar_sign_and_thousands_separators(spark):
+    cases = [("1,250.00", 1250.0), ("-$1,000,000", -1e6), (" $4.50 ", 4.5), (".5", 0.5)]
+    others = ["1,25", "12,50.00", "free", "10.0%", "$", None]
+    assert_gives(spark, text.money, "field string", cases + [(f, None) for f in others])
+
+
 def test_readable_dates(spark):
     cases = [
         ("9/3/2024", at("2024-09-03")),
@@ -100,5 +106,11 @@ def test_estimates_are_capped_then_rounded_up_without_a_floor(spark):
     def finish(estimate, max_qty):
         return quantities.round_up(quantities.capped(estimate, max_qty, 1.5))
 
-    cases = [(7.2, 100.0, 8.0), (20.0, 9.0, 14.0), (-1.2, 9.0, -1.0), (1e30, 1e30, 1e30), (None, 9.0, None)]
+    cases = [
+        (7.2, 100.0, 8.0),
+        (20.0, 9.0, 14.0),
+        (-1.2, 9.0, -1.0),
+        (1e30, 1e30, 1e30),
+        (None, 9.0, None),
+    ]
     assert_gives(spark, finish, "estimate double, max_qty double", cases)

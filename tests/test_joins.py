@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.leaders import first_per_group
-from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.lookup import fits_broadcast, join_lookup
 from tests.support import assert_same_rows, plan_of, session_settings, table
 
 
@@ -31,7 +31,8 @@ def test_a_lookup_join_equals_a_plain_join(spark, how, limit):
 def test_a_hot_key_stays_spread_out_when_the_lookup_is_large(spark, as_if_large):
     joined = join_lookup(*skewed(spark), ["key"], "left").withColumn("task", F.spark_partition_id())
     per_task = joined.where("key = 0").groupBy("task").count()
-    assert per_task.agg(F.max("count")).first()[0] <= 10_000 / spark.sparkContext.defaultParallelism + 1
+    largest = per_task.agg(F.max("count")).first()[0]
+    assert largest <= 10_000 / spark.sparkContext.defaultParallelism + 1
 
 
 def test_first_rows_are_limited_before_the_shuffle(spark):
@@ -55,3 +56,12 @@ def test_components_of_long_chains_a_hub_and_a_random_graph(spark):
     links += [(random.randrange(3000, 3200), random.randrange(3000, 3200)) for _ in range(130)]
     found = smallest_connected(table(spark, links, "one bigint, other bigint"))
     assert_same_rows(found, smallest_by_relaxing(links))
+
+
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("-1", False), ("1000", False), ("2k", False), ("3kb", True), ("1MB", True)]
+)
+def test_a_table_is_measured_against_the_sessions_broadcast_limit(spark, limit, fits):
+    names = table(spark, [("x" * 1000,), ("é" * 1000,), (None,)], "name string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(names) == fits

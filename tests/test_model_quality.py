@@ -10,7 +10,7 @@ from shelfcast.functions.periods import instant
 from shelfcast.functions.sampling import fold_of
 from shelfcast.models import next_week
 from shelfcast.models.boosting import fit_regressor
-from shelfcast.models.evaluation import backtest, tune_quantity_model
+from shelfcast.models.evaluation import backtest, scorecard, tune_quantity_model
 from shelfcast.operators.features import feature_table, model_inputs
 from shelfcast.operators.history import as_history
 from shelfcast.plans import evaluation, forecasting, model_steps
@@ -75,7 +75,8 @@ def assert_sound_forecast(rows, facts, mondays):
 
 def area_under_roc(labels, scores):
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    rank_sum = scores.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
 
 
 def test_forecast_demand(spark, folder):
@@ -100,7 +101,8 @@ def test_forecast_requested_stores(spark, folder):
     sql = f"""
         WITH {REQUESTS}
         SELECT store, request_id, monday_list FROM requests WHERE status = 'ok'
-        QUALIFY row_number() OVER (PARTITION BY store ORDER BY submitted_at DESC, request_id DESC) = 1
+        WINDOW newest AS (PARTITION BY store ORDER BY submitted_at DESC, request_id DESC)
+        QUALIFY row_number() OVER newest = 1
     """
     for store, request_id, mondays in rows_of(run_sql(sql, folder)):
         own = rows[rows.store == store]
@@ -137,7 +139,8 @@ def test_weekly_refresh(spark, folder):
 
 
 def test_forecast_overdue_products(spark, folder):
-    rows, facts = frame_of(forecasting.forecast_overdue_products(spark, folder)), active_facts(folder)
+    rows = frame_of(forecasting.forecast_overdue_products(spark, folder))
+    facts = active_facts(folder)
     assert list(rows.days_since_last_sale) == list(facts.idle_days[rows.pno])
     assert_sound_forecast(rows, facts[facts.idle_days > 21], MONDAYS_AHEAD[:1])
 
@@ -151,8 +154,11 @@ def test_forecast_likeliest_lines(spark, folder):
 
 
 def test_forecast_from_saved_models(spark, folder):
-    rows, facts = frame_of(forecasting.forecast_from_saved_models(spark, folder)), active_facts(folder)
-    saved = active_facts(folder, f"FROM sales_history WHERE sold_at < '{forecasting.TRAINING_CUTOFF}'")
+    rows = frame_of(forecasting.forecast_from_saved_models(spark, folder))
+    facts = active_facts(folder)
+    saved = active_facts(
+        folder, f"FROM sales_history WHERE sold_at < '{forecasting.TRAINING_CUTOFF}'"
+    )
     assert sorted(rows.pno) == sorted([*facts.index, *facts.index])
     np.testing.assert_array_equal(rows.saved_code, saved.code.reindex(rows.pno))
     known = facts[facts.index.isin(saved.index)]
@@ -187,7 +193,9 @@ def test_sell_probabilities(spark, folder):
     assert (lines.is_candidate == (lines.predicted_sell == 1) & (lines.avg_weekly_sales > 1)).all()
     times = frame_of(run_sql("SELECT line_id, sold_at FROM sales_history", folder))
     candidates = lines[lines.is_candidate].merge(times)
-    ordered = candidates.sort_values(["sell_probability", "sold_at", "line_id"], ascending=[0, 1, 1])
+    ordered = candidates.sort_values(
+        ["sell_probability", "sold_at", "line_id"], ascending=[0, 1, 1]
+    )
     assert set(lines.line_id[lines.is_best]) == set(ordered.drop_duplicates("pno").line_id)
 
 
@@ -209,7 +217,8 @@ def test_model_input_importance(spark, folder):
     shares = frame_of(evaluation.model_input_importance(spark, folder))
     assert list(shares.groupby("model").importance.sum()) == pytest.approx([1, 1])
     ranked = shares[shares.model == "regressor"].sort_values("importance_rank")
-    assert ranked.input_name.iloc[0] == "avg_weekly_sales" and ranked.importance.is_monotonic_decreasing
+    assert ranked.input_name.iloc[0] == "avg_weekly_sales"
+    assert ranked.importance.is_monotonic_decreasing
 
 
 def split_mondays(folder):
@@ -219,7 +228,8 @@ def split_mondays(folder):
 
 
 def test_next_week_demand_model(spark, folder):
-    rows, (earlier, latest) = frame_of(evaluation.next_week_demand_model(spark, folder)), split_mondays(folder)
+    rows = frame_of(evaluation.next_week_demand_model(spark, folder))
+    earlier, latest = split_mondays(folder)
     assert len(rows) == len(latest) == len(rows.merge(latest))
     assert area_under_roc(rows.will_sell, rows.sell_probability) >= 0.65
     assert (rows.expected_qty >= 0).all()
@@ -228,7 +238,8 @@ def test_next_week_demand_model(spark, folder):
 
 
 def test_next_week_stock_levels(spark, folder):
-    rows, (earlier, latest) = frame_of(evaluation.next_week_stock_levels(spark, folder)), split_mondays(folder)
+    rows = frame_of(evaluation.next_week_stock_levels(spark, folder))
+    earlier, latest = split_mondays(folder)
 
     def loss(level):
         shortfall = rows.next_qty - level
@@ -244,13 +255,16 @@ def test_the_single_stages_agree_with_the_whole(spark):
     lines = frame_of(evaluation.sell_probabilities(spark, folder))
     scores = lines[["line_id", "pno", "sell_probability"]].itertuples(index=False, name=None)
     assert_same_rows(model_steps.score_sell_probability(spark, folder), list(scores))
-    brier = ((lines.sell_probability - lines.will_sell_next_week) ** 2).groupby(lines.is_holdout).mean()
+    squared_errors = (lines.sell_probability - lines.will_sell_next_week) ** 2
+    brier = squared_errors.groupby(lines.is_holdout).mean()
     errors = model_steps.fit_sell_classifier(spark, folder).select("is_holdout", "mse")
     assert_same_rows(errors, list(brier.items()))
-    assert all(row.mse < row.constant_mse for row in model_steps.fit_qty_regressor(spark, folder).collect())
+    sides = model_steps.fit_qty_regressor(spark, folder).collect()
+    assert all(side.mse < side.constant_mse for side in sides)
     rows = frame_of(model_steps.predict_quantity(spark, folder))
     assert len(rows) == 4 * rows.pno.nunique() == 4 * lines.is_best.sum()
-    assert (rows.predicted_quantity == np.ceil(np.minimum(rows.estimated_qty, 1.5 * rows.max_qty))).all()
+    capped = np.minimum(rows.estimated_qty, 1.5 * rows.max_qty)
+    assert (rows.predicted_quantity == np.ceil(capped)).all()
 
 
 @pytest.fixture
@@ -265,13 +279,36 @@ def with_other_sales_from(history, moment):
 
 def test_hidden_weeks_do_not_reach_the_backtests_forecast(odd_history):
     first, second = (
-        backtest(history, settings=SMALL_MODELS).select("forecast_date", "pno", "predicted_quantity")
+        backtest(history, settings=SMALL_MODELS).select(
+            "forecast_date", "pno", "predicted_quantity"
+        )
         for history in (odd_history, with_other_sales_from(odd_history, "2024-08-05"))
     )
     assert first.agg(F.min("forecast_date")).first()[0] == date(2024, 8, 5)
     assert_same_rows(first, second)
 
 
+def test_the_scorecard_sums_up_the_backtest_beside_plain_repeats(odd_history):
+    cells, lines = frame_of(backtest(odd_history, settings=SMALL_MODELS)), frame_of(odd_history)
+
+    def sold_since(day):
+        known = lines[(lines.sold_at >= day) & (lines.sold_at < "2024-08-05")]
+        return known.groupby("pno").qty.sum().reindex(cells.pno, fill_value=0).to_numpy()
+
+    methods = {
+        "two_stage": cells.predicted_quantity,
+        "last_week": np.ceil(sold_since("2024-07-29")),
+        "four_week_mean": np.ceil(sold_since("2024-07-08") / 4),
+    }
+    expected = []
+    for method, predicted in methods.items():
+        for monday, week in cells.assign(predicted=predicted).groupby("forecast_date"):
+            errors, actual = (week.predicted - week.actual_qty).abs(), week.actual_qty.sum()
+            totals = len(week), week.predicted.sum(), actual
+            expected.append((method, monday, *totals, errors.mean(), errors.sum() / actual))
+    assert_same_rows(scorecard(odd_history, settings=SMALL_MODELS), expected)
+
+
 @pytest.mark.parametrize("estimate", [next_week.demand_estimates, next_week.stock_levels])
 def test_sales_from_a_monday_on_do_not_reach_its_estimates(odd_history, estimate):
     first, second = (
@@ -293,7 +330,9 @@ def test_a_product_that_sells_the_same_every_week_is_expected_to_go_on(spark):
 
 def test_tuning_from_the_first_trees_equals_fitting_the_smaller_model(odd_history):
     tuned = tune_quantity_model(odd_history, depths=[2], tree_counts=[2, 4]).first()
-    lines = materialize(feature_table(odd_history).where("qty IS NOT NULL AND avg_weekly_sales > 1"))
+    lines = materialize(
+        feature_table(odd_history).where("qty IS NOT NULL AND avg_weekly_sales > 1")
+    )
     fold, errors = fold_of(F.col("line_id"), 3, 42), []
     for number in range(3):
         size = BoostingSettings(trees=2, max_depth=2)

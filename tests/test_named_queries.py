@@ -1,5 +1,8 @@
 """Every named query against its SQL, on sample, odd and empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from shelfcast.errors import UnknownStoreError
@@ -19,7 +22,9 @@ def test_matches_sql_on_sample_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_tables_with_the_plans_of_large_ones(spark, odd_folder, as_if_large, name):
+def test_matches_sql_on_odd_tables_with_the_plans_of_large_ones(
+    spark, odd_folder, as_if_large, name
+):
     result = QUERIES[name](spark, odd_folder)
     assert_scales(result)
     assert_matches_sql(result, sql_of(QUERIES[name]), odd_folder)
@@ -34,3 +39,9 @@ def test_a_store_without_sales_is_no_error_as_long_as_it_is_listed(spark, empty_
     assert forecast_store(spark, write_tables(tmp_path, stores=[(CHOSEN_STORE, "New")])).isEmpty()
     with pytest.raises(UnknownStoreError):
         forecast_store(spark, empty_folder)
+
+
+def test_the_list_of_queries_is_current():
+    listing = (Path(__file__).parent.parent / "QUERIES.md").read_text()
+    listed = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listing, re.MULTILINE))
+    assert listed == {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}

@@ -39,7 +39,9 @@ def stored(spark, tmp_path):
 def test_the_latest_write_of_a_key_wins_even_across_stores(spark, stored):
     before = stored.read()
     stored.upsert(table(spark, [(1, "a/b", 10.0), (4, "", None)], SCHEMA))
-    stored.upsert(table(spark, [(4, "007", 40.0)], SCHEMA), removed=table(spark, [(3,)], "id bigint"))
+    stored.upsert(
+        table(spark, [(4, "007", 40.0)], SCHEMA), removed=table(spark, [(3,)], "id bigint")
+    )
     assert_same_rows(stored.read(), [(1, "a/b", 10.0), (2, "", 2.0), (4, "007", 40.0)])
     assert_same_rows(of_store(stored.read(), "007"), [(4, "007", 40.0)])
     assert_same_rows(before, [(1, "007", 1.0), (2, "", 2.0), (3, "a/b", 3.0)])
@@ -52,7 +54,8 @@ def test_one_store_is_read_from_its_own_files(stored):
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, stored):
     rows, before = table(spark, [(1, "007", 5.0)], SCHEMA), rows_of(stored.read())
     with pytest.raises(PySparkException):
-        stored.upsert(rows.repartition(2).withColumn("qty", F.raise_error(F.lit("lost")).cast("double")), "monday")
+        failure = F.raise_error(F.lit("lost")).cast("double")
+        stored.upsert(rows.repartition(2).withColumn("qty", failure), "monday")
     assert not stored.has("monday")
     assert_same_rows(stored.read(), before)
 

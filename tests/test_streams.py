@@ -12,9 +12,11 @@ from shelfcast.operators.baselines import baseline_quantities
 from shelfcast.operators.history import as_history
 from shelfcast.plans import streams as plans
 from shelfcast.plans.cleaning import CLEAN_SALES_SQL, REJECTED_EXPORT_LINES_SQL
+from shelfcast.sources.scratch import shared_folder
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming import exports, products, ranking, requests
+from shelfcast.streaming.running import await_all, start_batches
 from tests import odd_tables
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, run_sql, stop
 
@@ -61,7 +63,9 @@ def test_cleaning(spark, tmp_path, odd_folder):
     history = spark.read.parquet(f"{feed.folder}/history")
     assert_matches_sql(history, f"SELECT * EXCLUDE (row_no) FROM ({CLEAN_SALES_SQL})", odd_folder)
     quarantine = spark.read.parquet(f"{feed.folder}/quarantine").select("seq", "outcome")
-    assert_same_rows(quarantine, run_sql(REJECTED_EXPORT_LINES_SQL, odd_folder).select(["seq", "reason"]))
+    assert_same_rows(
+        quarantine, run_sql(REJECTED_EXPORT_LINES_SQL, odd_folder).select(["seq", "reason"])
+    )
 
 
 def test_history_upsert(spark, tmp_path, odd_folder):
@@ -148,3 +152,22 @@ def test_a_stop_between_the_tables_of_one_batch_doubles_nothing(spark, tmp_path,
     feed.work_off(ranking.keep_top_products)
     stored = ranking.ranking_table(spark, feed.folder).read()
     assert_same_rows(stored, [("shop", "AAA1", 1, 4.0, at("2024-08-10"))])
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "sales_history")
+    feed.deliver(odd_tables.sales_history())
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("table-*"))
+    feed.work_off(products.keep_product_states)
+    assert set(scratch.glob("table-*")) == before
+    assert not products.product_state_table(spark, feed.folder).read().isEmpty()
+
+
+def test_one_failing_query_stops_the_others(spark, tmp_path, odd_folder):
+    lines = stream_table(spark, odd_folder, "sales_history")
+    healthy = start_batches(lines, lambda *_: None, str(tmp_path / "healthy"), "1 second")
+    failing = start_batches(lines, stop, str(tmp_path / "failing"), "1 second")
+    with pytest.raises(StreamingQueryException):
+        await_all([healthy, failing])
+    assert not healthy.isActive

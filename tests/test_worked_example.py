@@ -98,7 +98,14 @@ def test_the_forecast_takes_the_earliest_likeliest_line_and_caps_before_rounding
     rows = forecast.forecast_from_candidates(
         forecast.candidate_lines(lines), active, estimate, date(2024, 12, 24), date(2025, 1, 6)
     )
-    columns = ["row_no", "iso_week", "sale_month", "product_name", "best_line_id", "predicted_quantity"]
+    columns = [
+        "row_no",
+        "iso_week",
+        "sale_month",
+        "product_name",
+        "best_line_id",
+        "predicted_quantity",
+    ]
     assert_same_rows(
         forecast.with_reading_order(rows).select(*columns),
         [
