@@ -43,8 +43,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean exports of one layout into a date-sorted CSV history."""
-    job = cleaning.clean_without_dates if args.keep_date_text else cleaning.clean_sales
-    job(spark, args.input, args.output, multiline=not args.single_line)
+    multiline = not args.single_line
+    if args.keep_date_text:
+        cleaning.clean_without_dates(spark, args.input, args.output, multiline)
+    else:
+        cleaning.clean_sales(spark, args.input, args.output, multiline, args.date_formats)
 
 
 def clean_files(spark: SparkSession, args: Namespace) -> None:
@@ -59,7 +62,7 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
 
 def top_products(spark: SparkSession, args: Namespace) -> None:
     """Rank the ten best sellers of a history's last six months."""
-    best = ranking.top_products(read_history(spark, args.input))
+    best = ranking.top_products(read_history(spark, args.input, ordered=False))
     _deliver(best.orderBy("sales_rank", "memo"), args)
 
 
@@ -144,6 +147,7 @@ _OPTIONS = {
     "--end": {**_DAY, "help": "last day of the range"},
     "--monday": {**_DAY, "help": "the Monday to forecast"},
     "--keep-date-text": {"action": "store_true", "help": "neither read dates nor sort by them"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "other date patterns, such as d.M.yy"},
     "--single-line": {"action": "store_true", "help": "no field has a line break: split big files"},
     "--separately": {"action": "store_true", "help": "write one CSV file per input file"},
     "--trees": {"type": int, "default": DEFAULTS.boosting.trees, "help": "trees per model"},
@@ -153,7 +157,7 @@ _OPTIONS = {
 }
 _MODEL = "--trees --max-depth --min-idle-weeks --likeliest-lines"
 _COMMANDS: dict[Command, str] = {
-    clean: "--input --output --keep-date-text --single-line",
+    clean: "--input --output --keep-date-text --date-formats --single-line",
     clean_files: "--input --output --separately",
     load_files: "--tables --output",
     top_products: "--input --save",

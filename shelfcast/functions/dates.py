@@ -1,5 +1,7 @@
 """Reading dates from text. Results have no zone and never depend on the session's."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def readable_date(text: Column) -> Column:
     return F.when(well_formed, year_first.try_cast("timestamp_ntz"))
 
 
+def formatted_date(text: Column, formats: Sequence[str]) -> Column:
+    """Read the first of these Spark datetime patterns that fits, such as ``d.M.yy``; else null."""
+    # Spark parses leniently only into zoned timestamps, so the text is read as UTC.
+    in_utc = F.concat(F.trim(text), F.lit(" UTC"))
+    moment = F.coalesce(*[F.try_to_timestamp(in_utc, F.lit(f"{form} VV")) for form in formats])
+    micros = F.unix_micros(moment).cast("decimal(19,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=micros / 1_000_000)
+
+
 def date_form(text: Column) -> Column:
     """The form of a readable date: ``us``, ``iso``, ``us_time`` or ``iso_time``; else null."""
     day_form = F.when(text.contains("/"), "us").otherwise("iso")

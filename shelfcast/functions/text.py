@@ -58,6 +58,11 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case the ASCII letters and leave all other characters alone."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def comparable_name(memo: Column) -> Column:
     """The memo without outer spaces and with ASCII letters lower-cased; null if that is empty."""
-    return F.translate(F.nullif(F.trim(memo), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(F.nullif(F.trim(memo), F.lit("")))

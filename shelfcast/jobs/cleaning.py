@@ -1,5 +1,7 @@
 """Cleaning exports of one layout into a CSV history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,22 @@ def clean_sales(
     input_path: str,
     output_path: str,
     multiline: bool = True,
+    date_formats: Sequence[str] = (),
     numbered: bool = False,
 ) -> DataFrame:
     """Overwrite a CSV history with every input column plus PNo, oldest first; return its lines.
 
-    With ``numbered``, the returned lines also have their place in the history, as row_no. The
-    sorted lines are then stored, so that the files and the numbers share one sort.
+    Args:
+        spark: The session.
+        input_path: CSV files of one layout, or Parquet if it ends in ``.parquet``.
+        output_path: The folder of the history.
+        multiline: Whether fields may hold line breaks. If not, a large file is read in parallel.
+        date_formats: Spark datetime patterns, for exports whose dates are not in the usual forms.
+        numbered: Whether to give the returned lines their place in the history, as row_no. The
+            sorted lines are then stored, so that the files and the numbers share one sort.
     """
     storage.require_separate(spark, [output_path], [input_path])
-    lines = oldest_first(cleaning.clean(read_exports(spark, input_path, multiline)))
+    lines = oldest_first(cleaning.clean(read_exports(spark, input_path, multiline), date_formats))
     if not numbered:
         write_lines(lines, output_path)
         return lines

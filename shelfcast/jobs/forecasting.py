@@ -16,7 +16,7 @@ from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources import storage
 from shelfcast.sources.csv_files import read_exports, read_history
 from shelfcast.sources.forecast_files import FORMATS, ForecastFiles
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -46,12 +46,11 @@ def forecast_table(
     has_copies: bool = False,
 ) -> PublishedForecast:
     """Forecast every Monday from start through end from a table whose dates are typed or text."""
-    forecaster = two_stage.fit(_ordered_history(table, files.key), files.key, settings, has_copies)
-    columns = list(forecast_headers(files.key))
-    rows = materialize(forecaster.forecast(start, end).select(*columns, "sell_probability"))
-    files.write(rows)
-    active = forecaster.active
-    return PublishedForecast(rows.select(*columns), active.anchor, active.active_lines)
+    with scratch_scope():
+        history = _ordered_history(table, files.key)
+        forecaster = two_stage.fit(history, files.key, settings, has_copies)
+        rows = files.write(forecaster.forecast(start, end))
+    return PublishedForecast(rows, forecaster.active.anchor, forecaster.active.active_lines)
 
 
 def forecast_demand(
@@ -65,7 +64,8 @@ def forecast_demand(
     """Forecast from a saved history, CSV or Parquet, into the subfolders ``csv`` and ``json``."""
     files = ForecastFiles.under(output_folder)
     storage.require_separate(spark, files.folders, [history_path])
-    return forecast_table(read_history(spark, history_path), start, end, files, settings)
+    with scratch_scope():
+        return forecast_table(read_history(spark, history_path), start, end, files, settings)
 
 
 def forecast_by_sku(
@@ -105,7 +105,8 @@ def train_models(
     table: DataFrame, model_path: str, key: str = "pno", settings: ForecastSettings = DEFAULTS
 ) -> None:
     """Fit both models and save them together with the product numbers."""
-    save_model(two_stage.fit(_ordered_history(table, key), key, settings).model, model_path)
+    with scratch_scope():
+        save_model(two_stage.fit(_ordered_history(table, key), key, settings).model, model_path)
 
 
 def forecast_from_saved_models(

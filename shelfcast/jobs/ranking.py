@@ -27,4 +27,4 @@ def top_products(
 def export_to_top_products(spark: SparkSession, export_path: str, history_path: str) -> DataFrame:
     """Clean exports into a CSV history, then rank that history as it was saved."""
     clean_sales(spark, export_path, history_path)
-    return ranking.top_products(read_history(spark, history_path))
+    return ranking.top_products(read_history(spark, history_path, ordered=False))

@@ -4,13 +4,15 @@ An export row has the text fields date_text, memo, item, qty, sales_price and am
 if it is incomplete, a credit, or undated, in that order of precedence. Other columns pass through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import require_columns
 from shelfcast.functions.codes import product_code
 from shelfcast.functions.columns import evaluated_once, named
-from shelfcast.functions.dates import readable_date
+from shelfcast.functions.dates import formatted_date, readable_date
 from shelfcast.functions.text import blank_missing, plain_number
 from shelfcast.schemas import EXPORT_HEADERS
 
@@ -45,10 +47,15 @@ def drop_credits(exports: DataFrame) -> DataFrame:
     return exports.where(~_is_credit())
 
 
-def drop_bad_dates(exports: DataFrame) -> DataFrame:
-    """Replace date_text by the timestamp sold_at, and drop rows where it is not readable."""
+def drop_bad_dates(exports: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Replace date_text by the timestamp sold_at, and drop rows where it is not readable.
+
+    ``date_formats`` replaces the usual forms by Spark datetime patterns.
+    """
+    text = F.col("date_text")
+    sold_at = formatted_date(text, date_formats) if date_formats else readable_date(text)
     return (
-        exports.withColumn("date_text", evaluated_once(readable_date(F.col("date_text"))))
+        exports.withColumn("date_text", evaluated_once(sold_at))
         .withColumnRenamed("date_text", "sold_at")
         .where(F.col("sold_at").isNotNull())
     )
@@ -64,9 +71,9 @@ def clean_without_dates(exports: DataFrame) -> DataFrame:
     return with_product_code(drop_credits(drop_incomplete(blank_markers(exports))))
 
 
-def clean(exports: DataFrame) -> DataFrame:
+def clean(exports: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The sales lines of an export. A qty that is no plain number becomes null; its line stays."""
-    lines = drop_bad_dates(clean_without_dates(exports))
+    lines = drop_bad_dates(clean_without_dates(exports), date_formats)
     return lines.withColumn("qty", plain_number(F.col("qty")))
 
 

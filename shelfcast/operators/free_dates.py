@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
 from shelfcast.functions.periods import days
+from shelfcast.functions.text import ascii_lower
 from shelfcast.operators.export_audit import EXPORT
 from shelfcast.operators.lookup import join_lookup
 
@@ -40,10 +41,18 @@ _RECENT_DAYS = 35
 _MIN_EVIDENCE = 2
 
 
+def _plain(text: Column) -> Column:
+    """The text in lower case, without filler words, and with separators in a compact date."""
+    text = F.trim(text)
+    without_fillers = F.regexp_replace(ascii_lower(text), f"{_WEEKDAY}|{_ORDINAL_SUFFIX}", "")
+    # Few dates have letters, so the others are spared that work.
+    text = F.when(text.rlike("[A-Za-z]"), without_fillers).otherwise(text)
+    return F.regexp_replace(text, _COMPACT_DAY, "$1-$2-$3")
+
+
 def _parts(text: Column) -> Column:
     """The three parts of the date as written, then hour, minute, second and am or pm; else null."""
-    plain = F.regexp_replace(F.lower(F.trim(text)), f"{_WEEKDAY}|{_ORDINAL_SUFFIX}", "")
-    plain = F.regexp_replace(plain, _COMPACT_DAY, "$1-$2-$3")
+    plain = _plain(text)
     spaced = F.regexp_replace(plain, _DATE, "$1 $2 $3 $4 $5 $6 $7")
     return F.when(plain.rlike(_DATE), F.split(spaced, " "))
 

@@ -17,8 +17,8 @@ from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
 from shelfcast.sources.scratch import materialize
 
-# Quotes are doubled and a backslash is an ordinary character, as in RFC 4180.
-CSV_DIALECT = {"header": True, "escape": '"'}
+# Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # Where a row of a CSV file came from: the file, the split of it, and its place in the split.
 _SPLIT = ["_file", "_split_start"]
@@ -36,9 +36,15 @@ def _read_csv(
     """Read CSV files of one layout as text, with each row's position, under their column names.
 
     Without ``multiline``, fields must not hold line breaks, but a large file is read in parallel.
+    Several files must have the same header, without empty or repeated names; for any others, see
+    ``read_export_folder``.
     """
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
+    rows = reader.csv(path)
     require_columns(rows.columns, headers.values(), path)
+    if len(rows.inputFiles()) > 1:
+        # Spark then fails on a file with another header, instead of mixing up its columns.
+        rows = reader.csv(path, rows.schema, enforceSchema=False)
     split = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
     placed = with_row_ids(rows.withColumns(dict(zip(_SPLIT, split))))
     return placed.withColumnsRenamed(by_header(headers))
@@ -54,20 +60,27 @@ def read_exports(spark: SparkSession, path: str, multiline: bool = True) -> Data
 
 
 def read_history(
-    spark: SparkSession, path: str, key: str = "pno", multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    key: str = "pno",
+    multiline: bool = True,
+    ordered: bool = True,
 ) -> DataFrame:
     """Read a history, refusing it if a required column is absent.
 
-    CSV is parsed once into a scratch table. Its missing markers, ``N/A`` among them, become null,
-    and its lines of equal time keep the order that they have in the files.
+    CSV is parsed once into a scratch table. Its missing markers, ``N/A`` among them, become null.
+    If ``ordered``, its lines get their place in the files as line_id, which a forecast needs for
+    lines of equal time and a ranking does not.
     """
     if _is_parquet(path):
         return as_history(spark.read.parquet(path), key)
     headers = history_headers(key)
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
     text = _read_csv(spark, path, headers, multiline).select(*fields, *_POSITION)
-    lines = materialize(as_history(text, key))
-    return number_runs(lines, "line_id", _SPLIT).select("line_id", *headers)
+    lines = as_history(text, key)
+    if not ordered:
+        return materialize(lines.select(*headers))
+    return number_runs(materialize(lines), "line_id", _SPLIT).select("line_id", *headers)
 
 
 def read_export_folder(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

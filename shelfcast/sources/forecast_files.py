@@ -43,10 +43,11 @@ class ForecastFiles:
         """One store's subfolders, which can be replaced without touching the others."""
         return ForecastFiles(*[f"{path}/{_store_folder(store)}" for path in self.folders], self.key)
 
-    def write(self, forecast: DataFrame, by_store: bool = False) -> None:
+    def write(self, forecast: DataFrame, by_store: bool = False) -> DataFrame:
         """Overwrite both locations, even with an empty forecast, so that none goes stale.
 
-        Rows go by Monday, then by sell_probability if the forecast has one, then by product.
+        Rows go by Monday, then by sell_probability if the forecast has one, then by product. The
+        written rows are returned, stored apart from whatever they were computed from.
         """
         storage.require_separate(forecast.sparkSession, self.folders)
         headers = forecast_headers(self.key)
@@ -58,6 +59,7 @@ class ForecastFiles:
         layout = {"partitionBy": stores, "partitionOverwriteMode": "static"}
         csv_writer(records).save(self.csv, **layout)
         records.write.save(self.json, "json", "overwrite", ignoreNullFields=False, **layout)
+        return ordered
 
     def read(
         self,

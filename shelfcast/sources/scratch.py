@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,14 @@ _cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may leave that unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise LocationError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
-    if context.getCheckpointDir() is None:
+        temporary = Path(tempfile.gettempdir()).as_uri()
+        folder = storage.TemporaryFolder(spark, temporary, "shelfcast").path
+    if in_use is None or not storage.contains(spark, folder, in_use):
         context.setCheckpointDir(folder)
     return folder
 

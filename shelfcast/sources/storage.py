@@ -68,13 +68,16 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+def contains(spark: SparkSession, outer: str, inner: str) -> bool:
+    """Whether one location equals another or lies inside it."""
+    outer, inner = (_resolve(spark, path)[1].toString().rstrip("/") for path in (outer, inner))
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def require_separate(
     spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str] = ()
 ) -> None:
     """Refuse outputs that equal, contain or lie inside one another or an input."""
     for first, second in [*combinations(outputs, 2), *product(outputs, inputs)]:
-        outer, inner = sorted(
-            _resolve(spark, path)[1].toString().rstrip("/") + "/" for path in (first, second)
-        )
-        if inner.startswith(outer):
+        if contains(spark, first, second) or contains(spark, second, first):
             raise LocationError(f"locations must not overlap: {first} and {second}")

@@ -81,6 +81,7 @@ def test_text_and_extra_columns_survive_and_an_old_code_is_replaced(spark, tmp_p
         "back\\",
         '\\"',
         "#1",
+        'nul\0"\0,',
         "ताज़ा",
     ]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8-sig") as text:
@@ -99,6 +100,27 @@ def test_text_and_extra_columns_survive_and_an_old_code_is_replaced(spark, tmp_p
     assert [row.memo for row in saved.orderBy("line_id").collect()] == memos
 
 
+def test_an_export_may_have_unnamed_columns_and_dates_in_a_given_form(spark, tmp_path):
+    rows = [",".join(["", *HEADER, "Note", "Note"]), "x, 7.10.24,Tea,ABC1,1,1,1,a,b"]
+    rows += ["y,10 Mar 2024 02:30,Tea,ABC1,1,1,1,c,d", "z,10/7/2024,Tea,ABC1,1,1,1,e,f"]
+    export, history = tmp_path / "export.csv", tmp_path / "history"
+    export.write_text("\n".join(rows))
+    clean_sales(spark, str(export), str(history), date_formats=["d.M.yy", "d MMM yyyy HH:mm"])
+    assert [record[:2] + record[-3:] for record in read_csv_parts(history)[1]] == [
+        ["y", "2024-03-10 02:30:00", "c", "d", "ABC1"],
+        ["x", "2024-10-07 00:00:00", "a", "b", "ABC1"],
+    ]
+
+
+def test_files_of_differing_layouts_are_not_mixed_up(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "first.csv").write_text(EXPORT)
+    (inbox / "second.csv").write_text(EXPORT.replace("Memo,Item", "Item,Memo"))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        clean_sales(spark, str(inbox), str(tmp_path / "history"))
+
+
 def test_a_file_read_in_many_splits_keeps_its_row_order(spark, tmp_path):
     lines = [f"2024-01-01,ABC1,{number},1" for number in range(1, 3001)]
     (tmp_path / "history.csv").write_text("\n".join(["Date,PNo,Memo,Qty", *lines]))
