@@ -20,7 +20,7 @@ class UnknownStoreError(ShelfcastError, ValueError):
 
 
 class LocationError(ShelfcastError, ValueError):
-    """A location is not set, or writing to it would destroy an input or another output."""
+    """A location is not set, or writing to it would destroy other files."""
 
 
 class MissingOutputError(ShelfcastError, FileNotFoundError):

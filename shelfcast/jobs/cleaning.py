@@ -54,5 +54,5 @@ def clean_without_dates(
 def quarantine(exports: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table with the rows that cleaning drops and why, and return it."""
     rejected = cleaning.rejected(exports)
-    rejected.write.parquet(path, mode="overwrite")
+    storage.overwriting(rejected, path).save(format="parquet")
     return exports.sparkSession.read.schema(rejected.schema).parquet(path)

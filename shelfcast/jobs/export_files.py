@@ -64,8 +64,8 @@ def _write_separately(lines: DataFrame, path: str) -> None:
         .repartition("file_id")
         .sortWithinPartitions("file_id", F.asc_nulls_first("sold_at"), "record_no")
     )
-    writer = ordered.select("file_id", "text").write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy("file_id").text(path)
+    writer = storage.overwriting(ordered.select("file_id", "text"), path)
+    writer.save(format="text", partitionBy="file_id")
 
 
 def clean_files(files: DataFrame, output_folder: str, separately: bool = False) -> CleanedFiles:
@@ -76,7 +76,7 @@ def clean_files(files: DataFrame, output_folder: str, separately: bool = False)
     """
     refused = export_files.refused_files(files)
     report = f"{output_folder}/refused"
-    refused.write.json(report, mode="overwrite")
+    storage.overwriting(refused, report).save(format="json")
     refused = files.sparkSession.read.json(report, refused.schema)
     if count := refused.count():
         log.warning("Refused %d files that lack required columns; see %s", count, report)

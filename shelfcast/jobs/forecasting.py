@@ -46,6 +46,7 @@ def forecast_table(
     has_copies: bool = False,
 ) -> PublishedForecast:
     """Forecast every Monday from start through end from a table whose dates are typed or text."""
+    files.require_writable(table.sparkSession)
     with scratch_scope():
         history = _ordered_history(table, files.key)
         forecaster = two_stage.fit(history, files.key, settings, has_copies)
@@ -78,7 +79,6 @@ def forecast_by_sku(
 ) -> PublishedForecast:
     """Forecast from a till feed keyed by SKU, in which repeated rows all count."""
     files = ForecastFiles(csv_path, json_path, key="sku")
-    storage.require_separate(table.sparkSession, files.folders)
     return forecast_table(table, start, end, files, settings, has_copies=True)
 
 

@@ -13,6 +13,7 @@ from shelfcast.operators.history import of_store
 from shelfcast.operators.requests import OK, latest_per_store, validate
 from shelfcast.parallel import run_together
 from shelfcast.settings import DEFAULTS, ForecastSettings
+from shelfcast.sources import storage
 from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
@@ -54,7 +55,8 @@ def forecast_requested_stores(
     """
     spark = history.sparkSession
     validated = materialize(validate(requests, stores))
-    validated.where(F.col("status") != OK).write.parquet(f"{output_folder}/refused", "overwrite")
+    refused = validated.where(F.col("status") != OK)
+    storage.overwriting(refused, f"{output_folder}/refused").save(format="parquet")
     digests = history.groupBy("store").agg(content_digest(history.columns).alias("history_digest"))
     # One row per listed store at most.
     winners = latest_per_store(validated).join(digests, "store", "left").collect()

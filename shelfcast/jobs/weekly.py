@@ -68,7 +68,7 @@ def weekly_refresh(
     # Ranking and forecast pass over the history several times, so its changes are applied once.
     merged = materialize(as_history(history.read()).drop("store", "source_seq"))
     version = history.version()
-    rank = partial(top_products(merged).write.parquet, ranking, mode="overwrite")
+    rank = partial(storage.overwriting(top_products(merged), ranking).save, format="parquet")
     run_once(spark, [ranking], version, rank)
     publish = partial(forecast_table, merged, monday, monday, files, settings)
     run_once(spark, files.folders, (version, monday, settings), publish)

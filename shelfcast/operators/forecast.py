@@ -116,3 +116,27 @@ def reading_order(key: str = "pno") -> list[Column]:
 def with_reading_order(forecast: DataFrame, key: str = "pno") -> DataFrame:
     """Number a forecast's rows in reading order, as row_no."""
     return with_row_numbers(materialize(forecast), "row_no", reading_order(key))
+
+
+def forecast_from_scores(
+    scored: DataFrame,
+    active: ActiveRange,
+    estimate: Callable[[DataFrame], DataFrame],
+    start: date,
+    end: date,
+    settings: ForecastSettings = DEFAULTS,
+) -> DataFrame:
+    """The final forecast from any two models, with each row's best line and its row_no.
+
+    Args:
+        scored: The history's ``line_features`` with a sell_probability for every line.
+        active: The history's ``forecast_range``.
+        estimate: Adds estimated_qty to rows that have the five model inputs.
+        start: The first day to forecast.
+        end: The last day to forecast.
+        settings: The thresholds for candidates, and the cap.
+    """
+    candidates = candidate_lines(scored, active.key, settings)
+    forecast = forecast_from_candidates(candidates, active, estimate, start, end, settings)
+    columns = ["product_name", "best_line_id", "sell_probability", "predicted_quantity"]
+    return with_reading_order(forecast.select("forecast_date", active.key, *columns), active.key)

@@ -1,12 +1,12 @@
 """Exports and histories as files: CSV, or Parquet if the location ends in ``.parquet``."""
 
 import posixpath
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from shelfcast.errors import require_columns
 from shelfcast.functions.columns import named
@@ -15,6 +15,7 @@ from shelfcast.operators.history import as_history
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
+from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
@@ -108,15 +109,14 @@ def read_export_folder(spark: SparkSession, folder: str, store: str | None = Non
     return join_lookup(contents, listed, ["path"]).unionByName(empty).drop("path")
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that overwrites CSV with a header, from which all text reads back unchanged."""
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite CSV with a header, from which all text reads back unchanged."""
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-    return (
-        rows.withColumns({name: named(name).cast("string") for name in times})
-        .write.mode("overwrite")
-        .format("csv")
-        .options(**CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    printable = rows.withColumns({name: named(name).cast("string") for name in times})
+    writer = storage.overwriting(printable, path).options(
+        **CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    writer.save(format="csv", partitionBy=list(partition_by))
 
 
 def oldest_first(lines: DataFrame) -> DataFrame:
@@ -127,4 +127,4 @@ def oldest_first(lines: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite CSV with sales lines under their headers. The part files continue one another."""
-    csv_writer(lines.drop(*_POSITION).withColumnsRenamed(_LINE_HEADERS)).save(path)
+    write_csv(lines.drop(*_POSITION).withColumnsRenamed(_LINE_HEADERS), path)

@@ -10,7 +10,7 @@ from shelfcast.errors import MissingOutputError
 from shelfcast.operators.forecast import reading_order
 from shelfcast.schemas import by_header, forecast_headers
 from shelfcast.sources import storage
-from shelfcast.sources.csv_files import CSV_DIALECT, csv_writer
+from shelfcast.sources.csv_files import CSV_DIALECT, write_csv
 from shelfcast.sources.scratch import checkpoint
 
 FORMATS = ("csv", "json")
@@ -43,22 +43,28 @@ class ForecastFiles:
         """One store's subfolders, which can be replaced without touching the others."""
         return ForecastFiles(*[f"{path}/{_store_folder(store)}" for path in self.folders], self.key)
 
+    def require_writable(self, spark: SparkSession) -> None:
+        """Refuse locations that overlap or that hold anything but an earlier forecast."""
+        storage.require_separate(spark, self.folders)
+        for folder in self.folders:
+            storage.require_replaceable(spark, folder)
+
     def write(self, forecast: DataFrame, by_store: bool = False) -> DataFrame:
         """Overwrite both locations, even with an empty forecast, so that none goes stale.
 
         Rows go by Monday, then by sell_probability if the forecast has one, then by product. The
         written rows are returned, stored apart from whatever they were computed from.
         """
-        storage.require_separate(forecast.sparkSession, self.folders)
+        self.require_writable(forecast.sparkSession)
         headers = forecast_headers(self.key)
         stores = ["store"] if by_store else []
         is_scored = "sell_probability" in forecast.columns
         order = reading_order(self.key) if is_scored else ["forecast_date", self.key]
         ordered = checkpoint(forecast.orderBy(*stores, *order).select(*headers, *stores))
         records = ordered.withColumnsRenamed(headers)
-        layout = {"partitionBy": stores, "partitionOverwriteMode": "static"}
-        csv_writer(records).save(self.csv, **layout)
-        records.write.save(self.json, "json", "overwrite", ignoreNullFields=False, **layout)
+        write_csv(records, self.csv, stores)
+        as_json = storage.overwriting(records, self.json)
+        as_json.save(format="json", partitionBy=stores, ignoreNullFields=False)
         return ordered
 
     def read(

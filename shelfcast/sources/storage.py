@@ -4,12 +4,15 @@ import uuid
 from collections.abc import Sequence
 from itertools import combinations, product
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfcast.errors import LocationError
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What a complete or a stopped write of this library leaves in its folder.
+_OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*,store=*,file_id=*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its qualified form."""
@@ -81,3 +84,18 @@ def require_separate(
     for first, second in [*combinations(outputs, 2), *product(outputs, inputs)]:
         if contains(spark, first, second) or contains(spark, second, first):
             raise LocationError(f"locations must not overlap: {first} and {second}")
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a location that holds anything but earlier output, such as a mistyped one."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location):
+        is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_NAMES)
+        if len(file_system.listStatus(location, is_output)) < len(file_system.listStatus(location)):
+            raise LocationError(f"{folder} holds other files than earlier output")
+
+
+def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer whose ``save`` replaces all earlier output in a folder, and nothing else."""
+    require_replaceable(rows.sparkSession, folder)
+    return rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")

@@ -10,6 +10,9 @@ from shelfcast.errors import require_columns
 from shelfcast.schemas import TABLES
 from shelfcast.sources import storage
 
+# A backlog is worked off in batches of this size, so that a stop loses only one batch's work.
+_BATCH_BYTES = 256 * 2**30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder of tables. It may be a single file or a folder of files."""
@@ -28,9 +31,9 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one of the input tables, with its declared schema, as a stream of arriving files."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    by_size = {"maxBytesPerTrigger": _BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else by_size
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     path = table_path(folder, name)
     if storage.is_file(spark, path):
         # The file source watches a folder or a pattern, but refuses the path of a single file.

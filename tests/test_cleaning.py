@@ -152,6 +152,16 @@ def test_the_output_may_not_contain_the_input(spark, export, tmp_path):
     assert (tmp_path / "export.csv").exists()
 
 
+@pytest.mark.parametrize("output", ["documents", "documents/notes.txt"])
+def test_only_earlier_output_is_overwritten(spark, export, tmp_path, output):
+    notes = tmp_path / "documents/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(LocationError, match="other files"):
+        clean_sales(spark, export, str(tmp_path / output))
+    assert notes.read_text() == "keep me"
+
+
 def test_the_quarantine_keeps_all_raw_fields(spark, odd_folder, tmp_path):
     exports = read_table(spark, odd_folder, "export_lines")
     quarantine(exports, str(tmp_path / "quarantine"))
