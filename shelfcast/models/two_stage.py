@@ -1,6 +1,7 @@
 """The two-stage forecast: a classifier picks the likely sellers, and a regressor sizes them."""
 
 import logging
+import math
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -35,9 +36,14 @@ def with_holdout(lines: DataFrame, settings: ForecastSettings = DEFAULTS) -> Dat
     return lines.withColumn("is_holdout", held_out)
 
 
+def _with_known_inputs(features: DataFrame) -> DataFrame:
+    """The feature rows whose mean is a number. One overflowing quantity must not stop a fit."""
+    return features.where(F.abs("avg_weekly_sales") < math.inf)
+
+
 def model_lines(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """The feature rows whose inputs are all known, split and stored for repeated passes."""
-    known = features.where(F.col("avg_weekly_sales").isNotNull())
+    known = _with_known_inputs(features)
     return materialize(with_holdout(known, settings).drop("sales_last_4w", "next_sold_at"))
 
 
@@ -130,7 +136,7 @@ def forecast_with(model: TwoStageModel, history: DataFrame, start: date, end: da
     active = _reported_range(history, key)
     products = materialize(active.products.drop(code).join(model.dictionary, key, "left"))
     known = replace(active, products=products.where(F.col(code).isNotNull()))
-    lines = line_features(history, known).where(F.col("avg_weekly_sales").isNotNull())
+    lines = _with_known_inputs(line_features(history, known))
     scored = model.classifier.predict(lines, "sell_probability")
     forecaster = Forecaster(model, known, candidate_lines(scored, key, model.settings))
     quantities = forecaster.forecast(start, end).select(

@@ -103,7 +103,7 @@ def repeated_lines(exports: DataFrame) -> DataFrame:
             F.min("first_seq").alias("first_seq"),
             F.max("last_seq").alias("last_seq"),
             F.sum("kept_rows").alias("kept_rows"),
-            total(F.col("kept_qty") * surplus_rows).alias("surplus_qty"),
+            total(F.when(surplus_rows > 0, F.col("kept_qty") * surplus_rows)).alias("surplus_qty"),
         )
     )
 

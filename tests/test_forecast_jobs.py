@@ -263,3 +263,10 @@ def test_saved_models_forecast_as_they_did_before_saving(spark, sales, tmp_path)
         (tmp_path / "models/version-000001" / part / "_SUCCESS").unlink()
         with pytest.raises(MissingOutputError, match="partly saved"):
             load_model(spark, path)
+
+
+def test_an_overflowing_quantity_does_not_stop_the_forecast(spark):
+    lines = [(f"2024-10-{day:02d}", "AAA1", "Rice", 4.0) for day in range(1, 28)]
+    history = history_of(spark, [("2024-09-01", "AAA1", "Rice", float("9" * 400)), *lines])
+    forecast = two_stage.fit(history, settings=SMALL_MODELS).forecast(MONDAY, MONDAY)
+    assert rows_of(forecast.select("pno", "predicted_quantity")) == [("AAA1", 4.0)]
