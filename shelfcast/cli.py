@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import ShelfcastError
@@ -17,7 +18,7 @@ from shelfcast.settings import DEFAULTS, BoostingSettings, ForecastSettings
 from shelfcast.sources import storage
 from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.forecast_files import ForecastFiles
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_deliveries, read_table
 from shelfcast.streaming.launch import STREAMS
 from shelfcast.streaming.running import await_all
 
@@ -57,7 +58,7 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
 
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Load new deliveries of the table export_files exactly once, keeping a ledger."""
-    export_files.load_new_files(read_table(spark, args.tables, "export_files"), args.output)
+    export_files.load_new_files(read_deliveries(spark, args.tables), args.output)
 
 
 def top_products(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +194,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except ShelfcastError as error:
+    except (ShelfcastError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
     return 0

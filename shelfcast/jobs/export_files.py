@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import join_fields
 from shelfcast.operators import export_files
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.numbering import number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, KEY_HEADERS
 from shelfcast.sources import storage
@@ -111,6 +112,10 @@ def file_ledger(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
 
+def _without(files: DataFrame, others: DataFrame) -> DataFrame:
+    return join_lookup(files, others.select("file_id").distinct(), ["file_id"], "left_anti")
+
+
 def load_new_files(files: DataFrame, folder: str) -> DataFrame:
     """Load the deliveries that the ledger does not know yet, and return the whole ledger.
 
@@ -120,17 +125,19 @@ def load_new_files(files: DataFrame, folder: str) -> DataFrame:
     spark = files.sparkSession
     history, ledger = loaded_lines(spark, folder), file_ledger(spark, folder)
     known = ledger.read()
-    new_files = files.join(known.select("file_id"), "file_id", "left_anti")
+    first_new = files.join(known, "file_id", "left_anti").agg(F.min("file_id")).first()[0]
+    if first_new is None:
+        return known.drop("digest")
+
+    # Parquet statistics rule out the contents and the lines of earlier runs.
+    is_recent = F.col("file_id") >= first_new
+    new_files = _without(files.where(is_recent), known.where(is_recent))
     entries = materialize(export_files.triage(new_files, known))
-    first_id = entries.agg(F.min("file_id")).first()[0]
-    if first_id is not None:
-        # Parquet statistics then rule out the files and lines of earlier runs.
-        is_recent = F.col("file_id") >= first_id
-        accepted = entries.where(F.col("status") == export_files.LOADED).select("file_id")
-        stored = history.read().where(is_recent).select("file_id").distinct()
-        pending = accepted.join(stored, "file_id", "left_anti")
-        history.append(export_files.clean_records(files.where(is_recent).join(pending, "file_id")))
-        lines = history.read().where(is_recent)
-        counts = lines.groupBy("file_id").agg(F.count("*").alias("loaded_lines"))
-        ledger.append(entries.join(counts, "file_id", "left").fillna({"loaded_lines": 0}))
+    skipped = entries.where(F.col("status") != export_files.LOADED).select("file_id")
+    stored = history.read().where(is_recent).select("file_id")
+    history.append(export_files.clean_records(_without(new_files, skipped.union(stored))))
+
+    lines = history.read().where(is_recent)
+    counts = lines.groupBy("file_id").agg(F.count("*").alias("loaded_lines"))
+    ledger.append(entries.join(counts, "file_id", "left").fillna({"loaded_lines": 0}))
     return ledger.read().drop("digest")

@@ -5,28 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs import export_files as jobs
 from shelfcast.operators import export_files
 from shelfcast.sources.scratch import scratch_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_deliveries
 
 
 def read_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read files of differing layouts into one table of raw fields, missing markers as null."""
-    records = export_files.read_records(read_table(spark, sf_dir, "export_files"))
+    records = export_files.read_records(read_deliveries(spark, sf_dir))
     return records.drop("file_name", "extra_fields")
 
 
 def clean_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean every file into a date-sorted CSV history; return the lines with their row_no."""
-    files = read_table(spark, sf_dir, "export_files")
+    files = read_deliveries(spark, sf_dir)
     lines = jobs.clean_files(files, scratch_folder(spark, "cleaned")).lines
     return lines.drop("file_name", "extra_fields")
 
 
 def infer_export_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer every column's type, to find files whose quantities or amounts would read as text."""
-    return export_files.infer_schemas(read_table(spark, sf_dir, "export_files"))
+    return export_files.infer_schemas(read_deliveries(spark, sf_dir))
 
 
 def load_new_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each file into a stored history exactly once, and return the ledger of all files."""
-    files = read_table(spark, sf_dir, "export_files")
+    files = read_deliveries(spark, sf_dir)
     return jobs.load_new_files(files, scratch_folder(spark, "loaded"))

@@ -27,6 +27,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.select(*columns)
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the table export_files, spread over all cores.
+
+    Its rows are few and heavy, so a single Parquet file of them tends to be one row group and one
+    task. Splitting their text costs far more than moving it, so such a file is dealt out first.
+    """
+    files = read_table(spark, folder, "export_files")
+    if storage.is_file(spark, table_path(folder, "export_files")):
+        return files.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    return files
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
