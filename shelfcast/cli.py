@@ -44,11 +44,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean exports of one layout into a date-sorted CSV history."""
-    multiline = not args.single_line
     if args.keep_date_text:
-        cleaning.clean_without_dates(spark, args.input, args.output, multiline)
+        cleaning.clean_without_dates(spark, args.input, args.output)
     else:
-        cleaning.clean_sales(spark, args.input, args.output, multiline, args.date_formats)
+        cleaning.clean_sales(spark, args.input, args.output, args.date_formats)
 
 
 def clean_files(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +148,6 @@ _OPTIONS = {
     "--monday": {**_DAY, "help": "the Monday to forecast"},
     "--keep-date-text": {"action": "store_true", "help": "neither read dates nor sort by them"},
     "--date-formats": {"nargs": "+", "default": (), "help": "other date patterns, such as d.M.yy"},
-    "--single-line": {"action": "store_true", "help": "no field has a line break: split big files"},
     "--separately": {"action": "store_true", "help": "write one CSV file per input file"},
     "--trees": {"type": int, "default": DEFAULTS.boosting.trees, "help": "trees per model"},
     "--max-depth": {"type": int, "default": DEFAULTS.boosting.max_depth, "help": "depth of a tree"},
@@ -158,7 +156,7 @@ _OPTIONS = {
 }
 _MODEL = "--trees --max-depth --min-idle-weeks --likeliest-lines"
 _COMMANDS: dict[Command, str] = {
-    clean: "--input --output --keep-date-text --date-formats --single-line",
+    clean: "--input --output --keep-date-text --date-formats",
     clean_files: "--input --output --separately",
     load_files: "--tables --output",
     top_products: "--input --save",

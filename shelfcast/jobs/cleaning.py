@@ -16,7 +16,6 @@ def clean_sales(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    multiline: bool = True,
     date_formats: Sequence[str] = (),
     numbered: bool = False,
 ) -> DataFrame:
@@ -26,13 +25,12 @@ def clean_sales(
         spark: The session.
         input_path: CSV files of one layout, or Parquet if it ends in ``.parquet``.
         output_path: The folder of the history.
-        multiline: Whether fields may hold line breaks. If not, a large file is read in parallel.
         date_formats: Spark datetime patterns, for exports whose dates are not in the usual forms.
         numbered: Whether to give the returned lines their place in the history, as row_no. The
             sorted lines are then stored, so that the files and the numbers share one sort.
     """
     storage.require_separate(spark, [output_path], [input_path])
-    lines = oldest_first(cleaning.clean(read_exports(spark, input_path, multiline), date_formats))
+    lines = oldest_first(cleaning.clean(read_exports(spark, input_path), date_formats))
     if not numbered:
         write_lines(lines, output_path)
         return lines
@@ -41,12 +39,10 @@ def clean_sales(
     return number_runs(parts, "row_no", ["_part"]).drop("_part")
 
 
-def clean_without_dates(
-    spark: SparkSession, input_path: str, output_path: str, multiline: bool = True
-) -> DataFrame:
+def clean_without_dates(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Like ``clean_sales``, but dates are neither read nor sorted by, so nothing is shuffled."""
     storage.require_separate(spark, [output_path], [input_path])
-    lines = cleaning.clean_without_dates(read_exports(spark, input_path, multiline))
+    lines = cleaning.clean_without_dates(read_exports(spark, input_path))
     write_lines(lines, output_path)
     return lines
 

@@ -85,7 +85,11 @@ class _Blocks:
         return self._most_cuts > 0
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_block``, found by binary search in its group's ``_cuts``, if any."""
+        """Add each row's ``_block``, found by binary search in its group's ``_cuts``, if any.
+
+        Generated code passes that array by reference, so use no higher-order function or UDF
+        before it is dropped: Spark would then copy it for every row.
+        """
         block = F.col("_block")
         rows = rows.withColumn("_block", F.lit(0))
         if not self.are_needed:

@@ -31,16 +31,19 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read_csv(
-    spark: SparkSession, path: str, headers: dict[str, str], multiline: bool
-) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line leaves a quote open. If none does, a large file can be read in parallel."""
+    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(is_open).isEmpty()
+
+
+def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
     """Read CSV files of one layout as text, with each row's position, under their column names.
 
-    Without ``multiline``, fields must not hold line breaks, but a large file is read in parallel.
     Several files must have the same header, without empty or repeated names; for any others, see
     ``read_export_folder``.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=_has_quoted_line_breaks(spark, path))
     rows = reader.csv(path)
     require_columns(rows.columns, headers.values(), path)
     if len(rows.inputFiles()) > 1:
@@ -51,21 +54,17 @@ def _read_csv(
     return placed.withColumnsRenamed(by_header(headers))
 
 
-def read_exports(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export rows, refusing them if a required column is absent."""
     if not _is_parquet(path):
-        return _read_csv(spark, path, EXPORT_HEADERS, multiline)
+        return _read_csv(spark, path, EXPORT_HEADERS)
     exports = spark.read.parquet(path)
     require_columns(exports.columns, ["seq", *EXPORT_HEADERS], path)
     return exports
 
 
 def read_history(
-    spark: SparkSession,
-    path: str,
-    key: str = "pno",
-    multiline: bool = True,
-    ordered: bool = True,
+    spark: SparkSession, path: str, key: str = "pno", ordered: bool = True
 ) -> DataFrame:
     """Read a history, refusing it if a required column is absent.
 
@@ -77,7 +76,7 @@ def read_history(
         return as_history(spark.read.parquet(path), key)
     headers = history_headers(key)
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
-    text = _read_csv(spark, path, headers, multiline).select(*fields, *_POSITION)
+    text = _read_csv(spark, path, headers).select(*fields, *_POSITION)
     lines = as_history(text, key)
     if not ordered:
         return materialize(lines.select(*headers))
@@ -121,8 +120,10 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def oldest_first(lines: DataFrame) -> DataFrame:
     """Sort cleaned lines by time of sale, and equal times in the order of their export."""
-    export_order = _POSITION if ROW_ID in lines.columns else ["seq"]
-    return lines.orderBy("sold_at", *export_order).drop(*_POSITION)
+    if ROW_ID not in lines.columns:
+        return lines.orderBy("sold_at", "seq")
+    # Sorting reads its input twice, first to sample it, and CSV is too slow to parse twice.
+    return materialize(lines).orderBy("sold_at", *_POSITION).drop(*_POSITION)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

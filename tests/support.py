@@ -147,6 +147,12 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    rank_sum = scores.rank()[labels == 1].sum()
+    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain()

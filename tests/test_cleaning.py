@@ -10,7 +10,7 @@ from shelfcast.functions.dates import readable_date
 from shelfcast.jobs.cleaning import clean_sales, clean_without_dates, quarantine
 from shelfcast.operators.free_dates import parse_free_form_dates
 from shelfcast.plans import cleaning as plans
-from shelfcast.sources.csv_files import read_history
+from shelfcast.sources.csv_files import read_exports, read_history
 from shelfcast.sources.tables import read_table
 from tests.support import (
     at,
@@ -104,7 +104,7 @@ def test_an_export_may_have_unnamed_columns_and_dates_in_a_given_form(spark, tmp
     rows = [",".join(["", *HEADER, "Note", "Note"]), "x, 7.10.24,Tea,ABC1,1,1,1,a,b"]
     rows += ["y,10 Mar 2024 02:30,Tea,ABC1,1,1,1,c,d", "z,10/7/2024,Tea,ABC1,1,1,1,e,f"]
     export, history = tmp_path / "export.csv", tmp_path / "history"
-    export.write_text("\n".join(rows))
+    export.write_text("\r\n".join(rows), encoding="utf-8-sig")
     clean_sales(spark, str(export), str(history), date_formats=["d.M.yy", "d MMM yyyy HH:mm"])
     assert [record[:2] + record[-3:] for record in read_csv_parts(history)[1]] == [
         ["y", "2024-03-10 02:30:00", "c", "d", "ABC1"],
@@ -125,12 +125,21 @@ def test_a_file_read_in_many_splits_keeps_its_row_order(spark, tmp_path):
     lines = [f"2024-01-01,ABC1,{number},1" for number in range(1, 3001)]
     (tmp_path / "history.csv").write_text("\n".join(["Date,PNo,Memo,Qty", *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        history = read_history(spark, str(tmp_path / "history.csv"), multiline=False)
+        history = read_history(spark, str(tmp_path / "history.csv"))
     assert sorted(rows_of(history.select("line_id", "memo"))) == [
         (n, str(n)) for n in range(1, 3001)
     ]
 
 
+@pytest.mark.parametrize(("memo", "is_split"), [('"5"" pan"', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, memo, is_split):
+    export = tmp_path / "export.csv"
+    export.write_text("\n".join([",".join(HEADER), *[f"1/2/2024,{memo},ABC1,1,1,1"] * 1000]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        rows = read_exports(spark, str(export))
+        assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 1000)
+
+
 def test_without_dates_the_text_and_the_order_stay(spark, export, tmp_path):
     clean_without_dates(spark, export, str(tmp_path / "history"))
     header, records = read_csv_parts(tmp_path / "history")

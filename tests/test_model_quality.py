@@ -20,6 +20,7 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import read_table
 from tests.support import (
     SMALL_MODELS,
+    area_under_roc,
     assert_same_rows,
     at,
     data_folder,
@@ -73,12 +74,6 @@ def assert_sound_forecast(rows, facts, mondays):
         assert np.corrcoef(*ranks)[0, 1] >= 0.4
 
 
-def area_under_roc(labels, scores):
-    positives, negatives = labels.sum(), (1 - labels).sum()
-    rank_sum = scores.rank()[labels == 1].sum()
-    return (rank_sum - positives * (positives + 1) / 2) / positives / negatives
-
-
 def test_forecast_demand(spark, folder):
     rows = frame_of(forecasting.forecast_demand(spark, folder))
     assert_sound_forecast(rows, active_facts(folder), MONDAYS_AHEAD[:1])
