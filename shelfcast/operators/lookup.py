@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.sources.scratch import checkpoint
 
 _FIELD_BYTES = 16
+_ELEMENT_BYTES = 8
 _HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.01
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -22,11 +23,16 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table's measured size is within spark.sql.autoBroadcastJoinThreshold."""
+    """Whether a table's measured size is within spark.sql.autoBroadcastJoinThreshold.
+
+    Its columns hold single values or arrays of numbers.
+    """
     row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind.startswith("array"):
+            row_bytes += F.coalesce(F.array_size(name), F.lit(0)) * _ELEMENT_BYTES
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
 
 
