@@ -12,7 +12,7 @@ import json
 import math
 import os
 from array import array
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -125,6 +125,10 @@ class Vocabulary:
         byte_ids = [ids[chr(code)] for code in sorted(alphabet, key=alphabet.get)]
         return cls(pieces, byte_ids, merged, origins, special_ids)
 
+    def __getstate__(self) -> dict:
+        """Leave out what this process has cached."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
     @cached_property
     def _piece_bytes(self) -> Ragged:
         return Ragged.of_texts(pa.array(self.pieces))
