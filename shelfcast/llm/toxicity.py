@@ -3,9 +3,11 @@
 The lexicon holds the words and stems that labelled toxic documents use far more than others. A
 word within a few edits of a term is a *hit*. Its weight is how well such hits told the labels
 apart, so a near miss that is an ordinary word counts for nothing. The words around a hit then
-scale it: quoting or reporting an insult is not abuse, and aiming it at the reader is.
+scale it: quoting or reporting an insult is not abuse, and aiming it at the reader is. A text is as
+toxic as its worst passage, so length neither dilutes abuse nor piles up chance hits.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -23,6 +25,7 @@ from shelfcast.llm.arrays import (
     fold_case,
     is_word_character,
     multipliers,
+    offsets_of,
     shingles,
     translate,
 )
@@ -42,8 +45,6 @@ _MIN_LIFT, _MIN_LOG_LIKELIHOOD_RATIO = 0.55, 7.0
 # Until hits show otherwise, each edit leaves this much of a term's weight.
 _EDIT_DISCOUNT = 0.85
 _PRIOR_DOCUMENTS = 1.0
-# A word's repetitions in one text add no more than half of its strongest hit.
-_REPEAT_LIMIT = 1.5
 _COPY_KEYS = 3
 _RIDGE = 0.1
 
@@ -53,9 +54,11 @@ class Context:
     """How the words around a hit scale it.
 
     A hit is quoted if quotation marks open and close within ``quote_window`` words of it. If not,
-    it is reported or else addressed if such a cue is within ``cue_window`` words.
+    it is reported or else addressed if such a cue is within ``cue_window`` words. Hits add up if
+    they are within ``passage_words`` of one another.
     """
 
+    passage_words: int = 400
     quote_window: int = 16
     cue_window: int = 4
     quoted: float = 0.1
@@ -145,6 +148,24 @@ class _Words:
         return start < np.searchsorted(places, np.minimum(hits + window + 1, offsets[rows + 1]))
 
 
+def _worst_passages(scores: np.ndarray, hits: np.ndarray, words: Ragged, size: int) -> np.ndarray:
+    """For each text, the greatest sum of the scores of hits within ``size`` words.
+
+    A word counts half when it comes again within that reach, and a third time not at all.
+    """
+    rows, word = words.rows[hits], words.values[hits]
+    starts = np.maximum(hits - size + 1, words.offsets[rows])
+    by_word, shares = np.argsort(word, kind="stable"), np.ones(len(hits))
+    for back in (1, 2):
+        earlier, later = by_word[:-back], by_word[back:]
+        shares[later] -= 0.5 * ((word[earlier] == word[later]) & (hits[earlier] >= starts[later]))
+    # Whole numbers keep a text's sums from depending on the texts before it in the batch.
+    totals = offsets_of(np.round(1000 * scores * shares).astype(np.int64))
+    worst = np.zeros(len(words))
+    np.maximum.at(worst, rows, (totals[1:] - totals[np.searchsorted(hits, starts)]) / 1000)
+    return worst
+
+
 def _evidence(texts: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     """For each text: its evidence of abuse, its hits, and how many are quoted or reported."""
     words, context = _Words(texts), model.context
@@ -165,14 +186,8 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     factors = np.select(settings, [context.quoted, context.reported, context.addressed], 1.0)
     # The longer the text, the likelier it holds a word that clean texts also use by mere chance.
     scores = weights[word] * factors * np.exp(-chances[word] * words.indexes.sizes[rows])
-
-    _, firsts, use = np.unique(rows * len(weights) + word, return_index=True, return_inverse=True)
-    strongest = np.zeros(len(firsts))
-    np.maximum.at(strongest, use, scores)
-    by_word = np.minimum(np.bincount(use, scores), _REPEAT_LIMIT * strongest)
-    in_text_order = np.argsort(firsts)
     return [
-        np.bincount(rows[firsts][in_text_order], by_word[in_text_order], len(texts)),
+        _worst_passages(scores, hits, words.indexes, context.passage_words),
         np.bincount(rows, minlength=len(texts)),
         np.bincount(rows[settings[0] | settings[1]], minlength=len(texts)),
     ]
@@ -221,13 +236,15 @@ def _learn_terms(sample: DataFrame, base: float, max_terms: int) -> list[str]:
         F.coalesce(count * F.log(count / documents / rate), F.lit(0))
         for count, rate in ((toxic, base), (documents - toxic, 1 - base))
     )
+    # A word has several stems, so chance favours one of them that much more often.
+    handicap = F.when(F.col("term").endswith(STEM_MARK), math.log(len(_STEM_LENGTHS))).otherwise(0)
     chosen = (
         used.select("label", F.explode(terms).alias("term"))
         .where(F.length("term") <= _MAX_TERM_LENGTH)
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
         .where(_lift(toxic, documents, base) >= _MIN_LIFT)
-        .where(significance >= _MIN_LOG_LIKELIHOOD_RATIO)
+        .where(significance - handicap >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(significance.desc(), "term")
         .limit(max_terms)
     )
