@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import evaluated_once
+from shelfcast.functions.columns import evaluated_once, named
 from shelfcast.operators.lookup import fits_broadcast
 from shelfcast.sources.scratch import checkpoint
 
@@ -29,6 +29,8 @@ _BLOCKS_PER_TASK = 32
 _SAMPLES_PER_BLOCK = 16
 # Bounds the sample, and the cuts and totals that are broadcast.
 _MAX_BLOCKS = 65_536
+_FAN_OUT_BITS = 4
+_FAN_OUT = 2**_FAN_OUT_BITS
 
 
 def _block_rows(spark: SparkSession, row_count: int) -> int:
@@ -59,9 +61,8 @@ class _Blocks:
         row_count = rows.count() if row_count is None else row_count
         block_rows = _block_rows(rows.sparkSession, row_count)
         if row_count >= 2 * block_rows:
-            cuts = checkpoint(self._sample_cuts(rows, block_rows, overlap))
-            self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
-            self._cuts = F.broadcast(cuts)
+            self._cuts = checkpoint(self._sample_cuts(rows, block_rows, overlap))
+            self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     def _sample_cuts(self, rows: DataFrame, block_rows: int, overlap: int) -> DataFrame:
         stride = max(min(_SAMPLES_PER_BLOCK, block_rows), overlap + 1)
@@ -84,22 +85,35 @@ class _Blocks:
         """Whether any group is large enough to be cut."""
         return self._most_cuts > 0
 
+    def _nodes(self, step: int) -> DataFrame:
+        """One level of a search tree: from each ``_block`` on, the cuts ``step`` blocks apart."""
+
+        def node(first: Column) -> Column:
+            indexes = F.sequence(first - 1, first - 1 + _FAN_OUT * step, F.lit(step))
+            cuts = F.transform(indexes, lambda index: F.get("_cuts", index))
+            return F.struct(first.alias("_block"), cuts.alias("_cuts"))
+
+        firsts = F.sequence(F.lit(0), F.size("_cuts"), F.lit(_FAN_OUT * step))
+        return self._cuts.select(*self._group, F.inline(F.transform(firsts, node)))
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_block``, found by binary search in its group's ``_cuts``, if any.
+        """Add each row's ``_block``, and in a large group the nearby ``_cuts`` and its ``_place``.
 
-        Generated code passes that array by reference, so use no higher-order function or UDF
-        before it is dropped: Spark would then copy it for every row.
+        A row descends a broadcast search tree, so it never carries more than one node's cuts.
         """
-        block = F.col("_block")
-        rows = rows.withColumn("_block", F.lit(0))
-        if not self.are_needed:
-            return rows
-        rows = rows.join(self._cuts, self._group, "left").select(*rows.columns, "_cuts")
-        for power in reversed(range(self._most_cuts.bit_length())):
-            further = block + 2**power
-            is_passed = F.get("_cuts", further - 1)["at"] <= self._position
-            rows = rows.withColumn("_block", F.when(is_passed, further).otherwise(block))
-        return rows.withColumn("_block", evaluated_once(block))
+        place = F.col("_place")
+        rows = rows.withColumn("_block", evaluated_once(F.lit(0)) if self.are_needed else F.lit(0))
+        columns = [named(name) for name in rows.columns]
+        for bits in reversed(range(0, self._most_cuts.bit_length(), _FAN_OUT_BITS)):
+            nodes = F.broadcast(self._nodes(2**bits))
+            rows = rows.select(*columns).join(nodes, [*self._group, "_block"], "left")
+            rows = rows.select(*columns, "_cuts", F.lit(0).alias("_place"))
+            for power in reversed(range(min(_FAN_OUT_BITS, self._most_cuts.bit_length() - bits))):
+                further = place + 2**power
+                is_passed = F.get("_cuts", further)["at"] <= self._position
+                rows = rows.withColumn("_place", F.when(is_passed, further).otherwise(place))
+            rows = rows.withColumn("_block", evaluated_once(F.col("_block") + place * 2**bits))
+        return rows
 
     def assign_with_neighbours(self, rows: DataFrame) -> DataFrame:
         """Put each row in its ``_home`` block, and rows near a cut also in the block across it."""
@@ -107,11 +121,11 @@ class _Blocks:
         if not self.are_needed:
             return placed
         home = F.col("_home")
-        start, end = F.get("_cuts", home - 1), F.get("_cuts", home)
+        start, end = F.get("_cuts", "_place"), F.get("_cuts", F.col("_place") + 1)
         earlier = F.when(self._position == start["at"], home - 1)
         later = F.when(self._position >= end["overlap_at"], home + 1)
         copies = placed.withColumn("_block", F.explode(F.array(earlier, home, later)))
-        return copies.where(F.col("_block").isNotNull()).drop("_cuts")
+        return copies.where(F.col("_block").isNotNull()).drop("_cuts", "_place")
 
     def join(self, placed: DataFrame, per_group: DataFrame) -> DataFrame:
         """Inner-join one row per group: by broadcast, or copied to each of the group's blocks."""
@@ -119,8 +133,9 @@ class _Blocks:
             return placed.join(F.broadcast(per_group), self._group)
         if not self.are_needed:
             return placed.join(per_group, self._group)
-        blocks = F.sequence(F.lit(0), F.coalesce(F.array_size("_cuts"), F.lit(0)))
-        salted = per_group.join(self._cuts, self._group, "left")
+        counts = F.broadcast(self._cuts.withColumn("_cuts", F.size("_cuts")))
+        blocks = F.sequence(F.lit(0), F.coalesce("_cuts", F.lit(0)))
+        salted = per_group.join(counts, self._group, "left")
         salted = salted.withColumn("_block", F.explode(blocks)).drop("_cuts")
         return placed.join(salted, [*self._group, "_block"])
 
@@ -232,4 +247,4 @@ def with_running_totals(
         name: total.combine(carried[name], total.over(total.value, [*group, "_block"], order))
         for name, total in totals.items()
     }
-    return placed.withColumns(columns).drop("_whole", "_cuts", "_block", "_carried")
+    return placed.withColumns(columns).drop("_whole", "_cuts", "_place", "_block", "_carried")
