@@ -5,18 +5,27 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import ShelfcastError
-from shelfcast.jobs import cleaning, export_files, forecasting, history, ranking, requests, weekly
+from shelfcast.errors import ShelfcastError, require_columns
+from shelfcast.jobs import (
+    cleaning,
+    export_files,
+    forecasting,
+    history,
+    onboarding,
+    ranking,
+    requests,
+    weekly,
+)
+from shelfcast.operators.history import of_store
 from shelfcast.plans.registry import named_queries
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULTS, BoostingSettings, ForecastSettings
 from shelfcast.sources import storage
-from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.forecast_files import ForecastFiles
 from shelfcast.sources.tables import read_deliveries, read_table
 from shelfcast.streaming.launch import STREAMS
@@ -60,16 +69,36 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
     export_files.load_new_files(read_deliveries(spark, args.tables), args.output)
 
 
+def recover_files(spark: SparkSession, args: Namespace) -> None:
+    """Recover a folder's CSV exports whose header repeats or misspells a name, or has no Date."""
+    export_files.recover_folder(spark, args.input, args.output)
+
+
+def _input_lines(spark: SparkSession, args: Namespace, ordered: bool = True) -> DataFrame:
+    lines = history.history_at(spark, args.input, ordered, args.date_formats)
+    if args.only_store is None:
+        return lines
+    require_columns(lines.columns, ["store"], args.input)
+    return of_store(lines, args.only_store)
+
+
+def _store_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.from_history is None:
+        return read_table(spark, args.tables, "sales_history")
+    storage.require_separate(spark, [args.output], [args.from_history])
+    return history.stored_history(spark, args.from_history)
+
+
 def top_products(spark: SparkSession, args: Namespace) -> None:
     """Rank the ten best sellers of a history's last six months."""
-    best = ranking.top_products(read_history(spark, args.input, ordered=False))
+    best = ranking.top_products(_input_lines(spark, args, ordered=False))
     _deliver(best.orderBy("sales_rank", "memo"), args)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every Monday of a range from a history."""
-    dates = args.start, args.end
-    forecasting.forecast_demand(spark, args.input, *dates, args.output, _settings(args))
+    details = args.start, args.end, args.output, _settings(args), args.date_formats
+    forecasting.forecast_demand(spark, args.input, *details)
 
 
 def forecast_skus(spark: SparkSession, args: Namespace) -> None:
@@ -80,36 +109,54 @@ def forecast_skus(spark: SparkSession, args: Namespace) -> None:
 
 def forecast_exports(spark: SparkSession, args: Namespace) -> None:
     """Clean exports, save the history and forecast from it."""
-    dates = args.start, args.end
-    forecasting.export_to_forecast(spark, args.input, *dates, args.output, _settings(args))
+    details = args.start, args.end, args.output, _settings(args), args.date_formats
+    forecasting.export_to_forecast(spark, args.input, *details)
+
+
+def onboard(spark: SparkSession, args: Namespace) -> None:
+    """Clean exports with undeclared date forms, then publish best sellers and a forecast."""
+    details = args.input, args.monday, args.output, _settings(args)
+    _deliver(onboarding.onboard_exports(spark, *details), args)
 
 
 def forecast_store(spark: SparkSession, args: Namespace) -> None:
     """Forecast one store over a range."""
-    tables = [read_table(spark, args.tables, name) for name in ("sales_history", "stores")]
+    tables = _store_lines(spark, args), read_table(spark, args.tables, "stores")
     requests.forecast_store(*tables, args.store, args.start, args.end, args.output, _settings(args))
 
 
 def forecast_requests(spark: SparkSession, args: Namespace) -> None:
     """Forecast every store over the range of its latest valid request."""
-    names = ("sales_history", "forecast_requests", "stores")
-    tables = [read_table(spark, args.tables, name) for name in names]
-    requests.forecast_requested_stores(*tables, args.output, _settings(args))
+    lines = _store_lines(spark, args)
+    tables = [read_table(spark, args.tables, name) for name in ("forecast_requests", "stores")]
+    requests.forecast_requested_stores(lines, *tables, args.output, _settings(args))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Fit the models on a history and save them."""
-    forecasting.train_models(read_history(spark, args.input), args.models, settings=_settings(args))
+    forecasting.train_models(_input_lines(spark, args), args.models, settings=_settings(args))
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Forecast from a history with saved models."""
     files = ForecastFiles.under(args.output)
     storage.require_separate(spark, files.folders, [args.input, args.models])
-    lines = read_history(spark, args.input)
+    lines = _input_lines(spark, args)
     files.write(forecasting.forecast_from_saved_models(lines, args.models, args.start, args.end))
 
 
+def load_versions(spark: SparkSession, args: Namespace) -> None:
+    """Add export_lines to the stored versions of all lines, which start as sales_history."""
+    initial = read_table(spark, args.tables, "sales_history")
+    entries = history.open_versions(spark, args.versions, initial)
+    history.load_versions(entries, read_table(spark, args.tables, "export_lines"))
+
+
+def history_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Restore the history as it was known at a time from the stored versions."""
+    _deliver(history.history_as_of(spark, args.versions, args.at), args)
+
+
 def weekly_refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge export_lines into the stored history, then publish best sellers and a forecast."""
     stored = history.open_history(spark, args.history)
@@ -136,10 +183,14 @@ _OPTIONS = {
     "stream": {"choices": list(STREAMS), "metavar": "NAME", "help": "one of %(choices)s"},
     "--state": {"required": True, "help": "folder of the stream's tables and checkpoint"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; else stop when done"},
-    "--input": {"required": True, "help": "CSV file or folder; Parquet if it ends in .parquet"},
+    "--input": {"required": True, "help": "CSV or Parquet file or folder, or a stored history"},
     "--tables": {"required": True, "help": "folder of the Parquet input tables"},
     "--output": {"required": True, "help": "folder to publish in; earlier output is overwritten"},
     "--history": {"required": True, "help": "stored history; starts as the table sales_history"},
+    "--from-history": {"help": "use this stored history instead of the table sales_history"},
+    "--only-store": {"help": "use only this store's lines of a stored or Parquet history"},
+    "--versions": {"required": True, "help": "folder of the stored versions of all lines"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "an ISO date or time"},
     "--models": {"required": True, "help": "folder of the saved models"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing it"},
     "--store": {"required": True, "help": "a store listed in the table stores"},
@@ -147,7 +198,7 @@ _OPTIONS = {
     "--end": {**_DAY, "help": "last day of the range"},
     "--monday": {**_DAY, "help": "the Monday to forecast"},
     "--keep-date-text": {"action": "store_true", "help": "neither read dates nor sort by them"},
-    "--date-formats": {"nargs": "+", "default": (), "help": "other date patterns, such as d.M.yy"},
+    "--date-formats": {"nargs": "+", "default": (), "help": "auto, or patterns such as d.M.yy"},
     "--separately": {"action": "store_true", "help": "write one CSV file per input file"},
     "--trees": {"type": int, "default": DEFAULTS.boosting.trees, "help": "trees per model"},
     "--max-depth": {"type": int, "default": DEFAULTS.boosting.max_depth, "help": "depth of a tree"},
@@ -155,18 +206,23 @@ _OPTIONS = {
     "--likeliest-lines": {"type": int, "help": "forecast only from this many candidate lines"},
 }
 _MODEL = "--trees --max-depth --min-idle-weeks --likeliest-lines"
+_LINES = "--input --date-formats --only-store"
 _COMMANDS: dict[Command, str] = {
     clean: "--input --output --keep-date-text --date-formats",
     clean_files: "--input --output --separately",
     load_files: "--tables --output",
-    top_products: "--input --save",
-    forecast: f"--input --start --end --output {_MODEL}",
+    recover_files: "--input --output",
+    top_products: f"{_LINES} --save",
+    forecast: f"--input --date-formats --start --end --output {_MODEL}",
     forecast_skus: f"--tables --start --end --output {_MODEL}",
-    forecast_exports: f"--input --start --end --output {_MODEL}",
-    forecast_store: f"--tables --store --start --end --output {_MODEL}",
-    forecast_requests: f"--tables --output {_MODEL}",
-    train: f"--input --models {_MODEL}",
-    predict: "--input --models --start --end --output",
+    forecast_exports: f"--input --date-formats --start --end --output {_MODEL}",
+    onboard: f"--input --monday --output --save {_MODEL}",
+    forecast_store: f"--tables --from-history --store --start --end --output {_MODEL}",
+    forecast_requests: f"--tables --from-history --output {_MODEL}",
+    train: f"{_LINES} --models {_MODEL}",
+    predict: f"{_LINES} --models --start --end --output",
+    load_versions: "--tables --versions",
+    history_as_of: "--versions --at --save",
     weekly_refresh: f"--tables --history --monday --output --save {_MODEL}",
     stream: "stream --tables --state --every",
     query: "name --tables --save",

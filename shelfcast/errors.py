@@ -15,6 +15,10 @@ class MissingColumnsError(ShelfcastError, ValueError):
         super().__init__(f"{what} lacks required columns: {', '.join(self.columns)}")
 
 
+class MixedLayoutsError(ShelfcastError, ValueError):
+    """CSV files that are read as one table have different headers."""
+
+
 class UnknownStoreError(ShelfcastError, ValueError):
     """A forecast was requested for a store that is not listed."""
 
@@ -24,7 +28,7 @@ class LocationError(ShelfcastError, ValueError):
 
 
 class MissingOutputError(ShelfcastError, FileNotFoundError):
-    """A saved forecast or model is absent or was only partly written."""
+    """A saved forecast, model or history is absent or was only partly written."""
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:

@@ -29,6 +29,7 @@ MISSING_MARKERS = (
 )
 
 _PLAIN_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
+_PRINTED_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ADORNED_MONEY = r"^ *+-?\$?(?:\d{1,3}(?:,\d{3})++|\d++)(?:\.\d++)? *+\z"
 
 
@@ -47,6 +48,11 @@ def plain_number(field: Column) -> Column:
     return F.when(is_plain_number(field), field.try_cast("double"))
 
 
+def printed_number(field: Column) -> Column:
+    """The value of a plain number or one with an exponent, as programs print them; else null."""
+    return F.when(field.rlike(_PRINTED_NUMBER), field.try_cast("double"))
+
+
 def money(field: Column) -> Column:
     """The value of a price or an amount: a plain number, or one like ``-$1,250.00``; else null."""
     unadorned = F.when(field.rlike(_ADORNED_MONEY), F.translate(field, "$,", ""))

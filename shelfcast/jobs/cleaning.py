@@ -23,9 +23,9 @@ def clean_sales(
 
     Args:
         spark: The session.
-        input_path: CSV files of one layout, or Parquet if it ends in ``.parquet``.
+        input_path: CSV files of one layout, or Parquet.
         output_path: The folder of the history.
-        date_formats: Spark datetime patterns, for exports whose dates are not in the usual forms.
+        date_formats: For exports whose dates are not in the usual forms; see ``read_dates``.
         numbered: Whether to give the returned lines their place in the history, as row_no. The
             sorted lines are then stored, so that the files and the numbers share one sort.
     """
@@ -40,9 +40,9 @@ def clean_sales(
 
 
 def clean_without_dates(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Like ``clean_sales``, but dates are neither read nor sorted by, so nothing is shuffled."""
+    """Like ``clean_sales``, but dates are not needed, read or sorted by, so nothing is shuffled."""
     storage.require_separate(spark, [output_path], [input_path])
-    lines = cleaning.clean_without_dates(read_exports(spark, input_path))
+    lines = cleaning.clean_without_dates(read_exports(spark, input_path, with_dates=False))
     write_lines(lines, output_path)
     return lines
 

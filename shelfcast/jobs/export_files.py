@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import join_fields
 from shelfcast.operators import export_files
+from shelfcast.operators.cleaning import KEPT
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.operators.numbering import number_runs, with_row_ids
 from shelfcast.schemas import EXPORT_HEADERS, KEY_HEADERS
 from shelfcast.sources import storage
 from shelfcast.sources.csv_files import read_export_folder, write_lines
@@ -50,44 +50,48 @@ def _write_together(lines: DataFrame, path: str) -> None:
     write_lines(lines.select(*origin, *_CLEANED_FIELDS, extras), path)
 
 
-def _write_separately(lines: DataFrame, path: str) -> None:
-    """Write one CSV per file, with that file's extra columns under their own headers."""
-
-    def record(fields: Column, extra_part: str) -> Column:
-        return join_fields(F.concat(fields, F.col("extra_fields")[extra_part])).alias("text")
-
-    names = F.lit([*EXPORT_HEADERS.values(), KEY_HEADERS["pno"]])
-    values = F.array(*[F.col(name).cast("string") for name in _CLEANED_FIELDS])
-    headers = lines.select("file_id", record(names, "name")).distinct()
-    records = lines.select("file_id", "sold_at", "record_no", record(values, "value"))
+def _write_each_file(lines: DataFrame, names: Column, values: Column, path: str) -> None:
+    """Write one CSV per file, oldest first, from arrays of its header's names and its values."""
+    headers = lines.select("file_id", join_fields(names).alias("text")).distinct()
+    records = lines.select("file_id", "sold_at", "record_no", join_fields(values).alias("text"))
+    # A header has neither a time nor a number, and nulls sort first.
     ordered = (
         records.unionByName(headers, allowMissingColumns=True)
         .repartition("file_id")
-        .sortWithinPartitions("file_id", F.asc_nulls_first("sold_at"), "record_no")
+        .sortWithinPartitions("file_id", "sold_at", "record_no")
     )
     writer = storage.overwriting(ordered.select("file_id", "text"), path)
     writer.save(format="text", partitionBy="file_id")
 
 
-def clean_files(files: DataFrame, output_folder: str, separately: bool = False) -> CleanedFiles:
-    """Clean a table of deliveries into ``history`` and list the refused files in ``refused``.
+def _write_separately(lines: DataFrame, path: str) -> None:
+    """Write one CSV per file, with that file's extra columns under their own headers."""
+    names, extras = F.lit([*EXPORT_HEADERS.values(), KEY_HEADERS["pno"]]), F.col("extra_fields")
+    values = F.array(*[F.col(name).cast("string") for name in _CLEANED_FIELDS])
+    names, values = F.concat(names, extras["name"]), F.concat(values, extras["value"])
+    _write_each_file(lines, names, values, path)
 
-    Each file's records are written oldest first. By default all files share one CSV output, which
-    spares the file system a flood of tiny files; ``separately`` gives each a file of its own.
-    """
-    refused = export_files.refused_files(files)
+
+def _report_refused(refused: DataFrame, output_folder: str) -> DataFrame:
     report = f"{output_folder}/refused"
     storage.overwriting(refused, report).save(format="json")
-    refused = files.sparkSession.read.json(report, refused.schema)
+    refused = refused.sparkSession.read.json(report, refused.schema)
     if count := refused.count():
         log.warning("Refused %d files that lack required columns; see %s", count, report)
+    return refused
+
 
-    # A file's records all come from one row, so sorting them takes no shuffle.
-    lines = export_files.clean_records(files)
-    lines = checkpoint(with_row_ids(lines.sortWithinPartitions("file_id", "sold_at", "record_no")))
+def clean_files(files: DataFrame, output_folder: str, separately: bool = False) -> CleanedFiles:
+    """Clean a table of deliveries into ``history`` and list the refused files in ``refused``.
+
+    Each file's records are written oldest first. By default all files share one CSV output, which
+    spares the file system a flood of tiny files; ``separately`` gives each a file of its own.
+    """
+    refused = _report_refused(export_files.refused_files(files), output_folder)
+    lines = checkpoint(export_files.clean_records(files))
     write = _write_separately if separately else _write_together
     write(lines, f"{output_folder}/history")
-    return CleanedFiles(number_runs(lines, "row_no", ["file_id"], restart=True), refused)
+    return CleanedFiles(lines, refused)
 
 
 def clean_folder(
@@ -102,6 +106,25 @@ def clean_folder(
     return clean_files(read_export_folder(spark, input_folder, store), output_folder, separately)
 
 
+def recover_files(files: DataFrame, output_folder: str) -> DataFrame:
+    """Recover the deliveries with an irregular header, and return each record's outcome.
+
+    Each file's kept records go to a CSV of its own in ``history``, with all its columns and PNo.
+    The files that still lack a column other than Date are listed in ``refused``.
+    """
+    _report_refused(export_files.unrecoverable_files(files), output_folder)
+    records = materialize(export_files.recover_records(files))
+    kept = records.where(F.col("outcome") == KEPT)
+    _write_each_file(kept, F.col("header"), F.col("values"), f"{output_folder}/history")
+    return records.drop("header", "values")
+
+
+def recover_folder(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Recover the irregular CSV files under a folder; see ``recover_files``."""
+    storage.require_separate(spark, [output_folder], [input_folder])
+    return recover_files(read_export_folder(spark, input_folder), output_folder)
+
+
 def loaded_lines(spark: SparkSession, folder: str) -> StoredTable:
     """The history that ``load_new_files`` appends to."""
     return StoredTable(spark, f"{folder}/history", _LINES_SCHEMA, partition_by="store")
@@ -112,10 +135,6 @@ def file_ledger(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
 
-def _without(files: DataFrame, others: DataFrame) -> DataFrame:
-    return join_lookup(files, others.select("file_id").distinct(), ["file_id"], "left_anti")
-
-
 def load_new_files(files: DataFrame, folder: str) -> DataFrame:
     """Load the deliveries that the ledger does not know yet, and return the whole ledger.
 
@@ -131,11 +150,13 @@ def load_new_files(files: DataFrame, folder: str) -> DataFrame:
 
     # Parquet statistics rule out the contents and the lines of earlier runs.
     is_recent = F.col("file_id") >= first_new
-    new_files = _without(files.where(is_recent), known.where(is_recent))
-    entries = materialize(export_files.triage(new_files, known))
-    skipped = entries.where(F.col("status") != export_files.LOADED).select("file_id")
-    stored = history.read().where(is_recent).select("file_id")
-    history.append(export_files.clean_records(_without(new_files, skipped.union(stored))))
+    entries = materialize(export_files.triage(files.where(is_recent), known))
+    not_loaded = entries.where(F.col("status") != export_files.LOADED).select("file_id")
+    done = known.select("file_id").union(history.read().select("file_id")).where(is_recent)
+    skipped = not_loaded.union(done).distinct().withColumn("is_skipped", F.lit(True))
+    # Spark would move an anti-join below the parsing, and then shuffle whole files.
+    parsed = export_files.clean_records(files.where(is_recent))
+    history.append(join_lookup(parsed, skipped, ["file_id"], "left").where("is_skipped IS NULL"))
 
     lines = history.read().where(is_recent)
     counts = lines.groupBy("file_id").agg(F.count("*").alias("loaded_lines"))

@@ -1,40 +1,50 @@
 """Entry points of the two-stage forecast. Each publishes its forecast as CSV and JSON."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.periods import instant
 from shelfcast.jobs.cleaning import clean_sales
+from shelfcast.jobs.history import history_at
 from shelfcast.jobs.resume import fingerprint, run_once
 from shelfcast.models import two_stage
 from shelfcast.models.saving import load_model, save_model
+from shelfcast.operators import cleaning
 from shelfcast.operators.history import as_history
 from shelfcast.schemas import forecast_headers
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources import storage
-from shelfcast.sources.csv_files import read_exports, read_history
+from shelfcast.sources.csv_files import read_exports
 from shelfcast.sources.forecast_files import FORMATS, ForecastFiles
 from shelfcast.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PublishedForecast:
-    """A forecast's rows, and the latest sale and number of active lines that it rests on."""
+    """A forecast's rows, the latest sale and active lines behind it, and the undated lines."""
 
     rows: DataFrame
     latest_sale: datetime | None
     active_lines: int
+    undated_lines: int
 
 
-def _ordered_history(table: DataFrame, key: str) -> DataFrame:
+def _ordered_history(table: DataFrame, key: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """A caller's table as a history. Without a line_id, its row order breaks ties in time."""
-    history = as_history(table, key)
-    if "line_id" in history.columns:
-        return history
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return materialize(history.select(line_id, "sold_at", key, "memo", "qty"))
+    if "line_id" in table.columns and not date_formats:
+        return as_history(table, key)
+    if "line_id" not in table.columns:
+        table = table.withColumn("line_id", F.monotonically_increasing_id())
+    history = as_history(table, key, date_formats)
+    return materialize(history.select("line_id", "sold_at", key, "memo", "qty"))
 
 
 def forecast_table(
@@ -44,14 +54,26 @@ def forecast_table(
     files: ForecastFiles,
     settings: ForecastSettings = DEFAULTS,
     has_copies: bool = False,
+    keep_if_undated: bool = False,
 ) -> PublishedForecast:
-    """Forecast every Monday from start through end from a table whose dates are typed or text."""
-    files.require_writable(table.sparkSession)
+    """Forecast every Monday from start through end from a table whose dates are typed or text.
+
+    If there are lines but none has a date, the dates were probably misread. With
+    ``keep_if_undated``, the empty forecast then does not replace an earlier one.
+    """
+    spark = table.sparkSession
+    files.require_writable(spark)
     with scratch_scope():
         history = _ordered_history(table, files.key)
         forecaster = two_stage.fit(history, files.key, settings, has_copies)
-        rows = files.write(forecaster.forecast(start, end))
-    return PublishedForecast(rows, forecaster.active.anchor, forecaster.active.active_lines)
+        active, forecast = forecaster.active, forecaster.forecast(start, end)
+        is_undated = active.undated_lines and not active.dated_lines
+        if is_undated and keep_if_undated and storage.is_complete(spark, files.json):
+            log.error("No date can be read, so the earlier forecast stays in place")
+            rows = forecast.select(*forecast_headers(files.key)).limit(0)
+        else:
+            rows = files.write(forecast)
+    return PublishedForecast(rows, active.anchor, active.active_lines, active.undated_lines)
 
 
 def forecast_demand(
@@ -61,12 +83,14 @@ def forecast_demand(
     end: date,
     output_folder: str,
     settings: ForecastSettings = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> PublishedForecast:
-    """Forecast from a saved history, CSV or Parquet, into the subfolders ``csv`` and ``json``."""
+    """Forecast from a stored, CSV or Parquet history into the subfolders ``csv`` and ``json``."""
     files = ForecastFiles.under(output_folder)
     storage.require_separate(spark, files.folders, [history_path])
     with scratch_scope():
-        return forecast_table(read_history(spark, history_path), start, end, files, settings)
+        history = history_at(spark, history_path, date_formats=date_formats)
+        return forecast_table(history, start, end, files, settings, keep_if_undated=True)
 
 
 def forecast_by_sku(
@@ -76,10 +100,15 @@ def forecast_by_sku(
     csv_path: str,
     json_path: str,
     settings: ForecastSettings = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> PublishedForecast:
     """Forecast from a till feed keyed by SKU, in which repeated rows all count."""
     files = ForecastFiles(csv_path, json_path, key="sku")
-    return forecast_table(table, start, end, files, settings, has_copies=True)
+    with scratch_scope():
+        feed = _ordered_history(table, files.key, date_formats)
+        return forecast_table(
+            feed, start, end, files, settings, has_copies=True, keep_if_undated=True
+        )
 
 
 def export_to_forecast(
@@ -89,15 +118,22 @@ def export_to_forecast(
     end: date,
     output_folder: str,
     settings: ForecastSettings = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> PublishedForecast:
     """Clean exports into the CSV ``history``, then forecast from it as it was saved.
 
-    A history that an earlier run has completely written from the same exports is reused.
+    A history that an earlier run has completely written from the same exports is reused. If only
+    unreadable dates keep it empty, it is not written and an earlier forecast stays.
     """
-    history_path = f"{output_folder}/history"
-    storage.require_separate(spark, ForecastFiles.under(output_folder).folders, [export_path])
-    exports = fingerprint(read_exports(spark, export_path))
-    run_once(spark, [history_path], exports, lambda: clean_sales(spark, export_path, history_path))
+    history_path, files = f"{output_folder}/history", ForecastFiles.under(output_folder)
+    storage.require_separate(spark, files.folders, [export_path])
+    exports = read_exports(spark, export_path)
+    if storage.is_complete(spark, files.json) and cleaning.clean(exports, date_formats).isEmpty():
+        undated = cleaning.clean_without_dates(exports).withColumn("sold_at", instant(None))
+        if not undated.isEmpty():
+            return forecast_table(undated, start, end, files, settings, keep_if_undated=True)
+    write = partial(clean_sales, spark, export_path, history_path, date_formats)
+    run_once(spark, [history_path], (fingerprint(exports), *date_formats), write)
     return forecast_demand(spark, history_path, start, end, output_folder, settings)
 
 

@@ -1,31 +1,49 @@
-"""Keeping a stored history, its rolling features and its product numbers up to date."""
+"""Keeping a stored history, its versions, its features and its product numbers up to date."""
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.errors import require_columns
+from shelfcast.errors import MissingOutputError, require_columns
 from shelfcast.functions.quantities import nan_as_null
-from shelfcast.operators import corrections
+from shelfcast.operators import corrections, versions
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
 from shelfcast.operators.history import as_history, coded
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.schemas import HISTORY_COLUMNS, TABLES
+from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.scratch import checkpoint, materialize
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import StoredTable, is_stored_table
 
+_ENTRY_SCHEMA = (
+    "line_id bigint, version_no bigint, store string, sold_at timestamp_ntz, pno string, "
+    "memo string, qty double, source_seq bigint, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz, is_current boolean"
+)
 _FEATURE_SCHEMA = (
     "line_id bigint, pno string, sold_at timestamp_ntz, qty double, sales_last_4w double, "
-    "avg_weekly_sales double, next_sold_at timestamp_ntz, will_sell_next_week int"
+    "avg_weekly_sales double, next_sold_at timestamp_ntz, will_sell_next_week int, "
+    "earlier_qty array<double>"
 )
 
 
+def _by_line(
+    spark: SparkSession, path: str, schema: str, kept_by: str | None = None
+) -> StoredTable:
+    """Lines are booked in order, so a week's new and corrected ones lie in few ranges of ids."""
+    return StoredTable(spark, path, schema, ["line_id"], kept_by, position=F.col("line_id"))
+
+
 def open_history(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
     """The history stored at a path, kept by store. If there is none yet, it starts as ``initial``.
 
     A line's source_seq is the export row that last set it, or null if none has.
     """
-    schema = f"{TABLES['sales_history']}, source_seq bigint"
-    table = StoredTable(spark, path, schema, key=["line_id"], partition_by="store")
+    table = _by_line(spark, path, f"{TABLES['sales_history']}, source_seq bigint", "store")
     if initial is not None and not table.exists():
         require_columns(initial.columns, HISTORY_COLUMNS, "the history")
         untouched = {"qty": nan_as_null(F.col("qty")), "source_seq": F.lit(None).cast("long")}
@@ -33,40 +51,98 @@ def open_history(spark: SparkSession, path: str, initial: DataFrame | None = Non
     return table
 
 
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the stored history at a path, after its last finished merge."""
+    table = open_history(spark, path)
+    if not table.exists():
+        raise MissingOutputError(f"there is no stored history at {path}")
+    return table.read().select(*HISTORY_COLUMNS)
+
+
+def history_at(
+    spark: SparkSession, path: str, ordered: bool = True, date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """The history at a location, whether it is stored or in CSV or Parquet files."""
+    if is_stored_table(spark, path):
+        return as_history(stored_history(spark, path))
+    return read_history(spark, path, ordered=ordered, date_formats=date_formats)
+
+
+def _pending(history: StoredTable, exports: DataFrame) -> DataFrame:
+    return materialize(corrections.pending_versions(exports, history.near(exports)))
+
+
+def _apply(history: StoredTable, applied: DataFrame, label: str | None = None) -> DataFrame:
+    return history.update(applied, partial(corrections.merged_with_origin, versions=applied), label)
+
+
 def upsert_exports(history: StoredTable, exports: DataFrame, label: str | None = None) -> DataFrame:
     """Store the newest cleaned version of each exported line, and return the versions applied.
 
     A version that is no newer than the stored line is left out, so exports may come in any order
     and any number of times.
     """
-    applied = materialize(corrections.pending_versions(exports, history.read()))
-    if not applied.isEmpty():
-        history.upsert(applied, label)
+    applied = _pending(history, exports)
+    _apply(history, applied, label)
     return applied
 
 
 def merge_exports(history: StoredTable, exports: DataFrame) -> DataFrame:
     """Upsert exports and return the merged history with what this run did to each line."""
-    earlier = history.read()
-    merged = corrections.merged_with_origin(earlier, upsert_exports(history, exports))
-    return merged.select(*HISTORY_COLUMNS, "origin")
+    earlier = history.version()
+    rewritten = _apply(history, _pending(history, exports))
+    untouched = history.untouched_since(earlier).withColumn("origin", F.lit("kept"))
+    return rewritten.unionByName(untouched).select(*HISTORY_COLUMNS, "origin")
+
+
+def open_versions(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
+    """The lines' entries stored at a path. If there are none yet, they start as a history.
+
+    Repeats are stored too, without a version_no, because a late export can make them versions.
+    """
+    table = _by_line(spark, path, _ENTRY_SCHEMA)
+    if initial is not None and not table.exists():
+        table.replace(versions.first_versions(initial))
+    return table
+
+
+def _versions_in(entries: StoredTable) -> DataFrame:
+    return entries.read().where(F.col("version_no").isNotNull())
+
+
+def load_versions(entries: StoredTable, exports: DataFrame) -> DataFrame:
+    """Add the export rows that are not stored yet, in any order, and return all versions."""
+    exported = materialize(versions.export_entries(exports))
+    nearby = entries.near(exported)
+    known = nearby.where(F.col("source_seq").isNotNull())
+    new = materialize(exported.join(known, ["line_id", "source_seq"], "left_anti"))
+    earlier = join_lookup(nearby, new.select("line_id").distinct(), ["line_id"], "left_semi")
+    entries.upsert(versions.with_versions(earlier.select(*new.columns).union(new)))
+    return _versions_in(entries)
+
+
+def history_as_of(spark: SparkSession, path: str, moment: datetime) -> DataFrame:
+    """The history as it was known at a time, from the versions stored at a path."""
+    entries = open_versions(spark, path)
+    if not entries.exists():
+        raise MissingOutputError(f"there are no stored versions at {path}")
+    return versions.known_at(_versions_in(entries), moment)
 
 
 def open_features(spark: SparkSession, path: str, history: DataFrame | None = None) -> StoredTable:
     """The rolling features stored at a path. The first ones are built from a history."""
-    table = StoredTable(spark, path, _FEATURE_SCHEMA, key=["line_id"])
+    table = _by_line(spark, path, _FEATURE_SCHEMA)
     if history is not None and not table.exists():
         table.replace(corrections.rolling_features(as_history(history)))
     return table
 
 
-def refresh_features(features: StoredTable, versions: DataFrame) -> DataFrame:
+def refresh_features(features: StoredTable, applied: DataFrame) -> DataFrame:
     """Apply new line versions, as ``upsert_exports`` returns them, and report what changed."""
-    changes = materialize(corrections.feature_changes(features.read(), versions))
+    stored = features.near(applied), features.far_from(applied)
+    changes = materialize(corrections.feature_changes(*stored, applied))
     is_removed = F.col("new").isNull()
-    if not changes.isEmpty():
-        current = changes.where(~is_removed).select("new.*")
-        features.upsert(current, removed=changes.where(is_removed))
+    features.upsert(changes.where(~is_removed).select("new.*"), removed=changes.where(is_removed))
     return corrections.change_report(changes)
 
 

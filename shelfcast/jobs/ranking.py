@@ -1,6 +1,7 @@
 """The best-seller list, from a history or straight from raw exports."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +11,30 @@ from shelfcast.operators import ranking
 from shelfcast.operators.history import as_history
 from shelfcast.settings import RANKING_MONTHS, RANKING_SIZE
 from shelfcast.sources.csv_files import read_history
+from shelfcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
 def top_products(
-    table: DataFrame, size: int = RANKING_SIZE, months: int = RANKING_MONTHS
+    table: DataFrame,
+    size: int = RANKING_SIZE,
+    months: int = RANKING_MONTHS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rank a history whose dates are typed or text, and warn about lines without a valid date."""
-    history = as_history(table)
+    history = as_history(table, date_formats=date_formats)
+    if date_formats:
+        # Ranking reads the dates several times, and parsing them is its main cost.
+        history = materialize(history.select("sold_at", "pno", "memo", "qty"))
     if undated := history.where(F.col("sold_at").isNull()).count():
         log.warning("Excluded %d lines with a missing or invalid date", undated)
     return ranking.top_products(history, size, months)
 
 
-def export_to_top_products(spark: SparkSession, export_path: str, history_path: str) -> DataFrame:
+def export_to_top_products(
+    spark: SparkSession, export_path: str, history_path: str, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Clean exports into a CSV history, then rank that history as it was saved."""
-    clean_sales(spark, export_path, history_path)
+    clean_sales(spark, export_path, history_path, date_formats)
     return ranking.top_products(read_history(spark, history_path, ordered=False))

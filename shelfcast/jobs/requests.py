@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import UnknownStoreError
 from shelfcast.jobs.forecasting import forecast_table
-from shelfcast.jobs.resume import content_digest, run_once
-from shelfcast.operators.history import of_store
+from shelfcast.jobs.history import stored_history
+from shelfcast.jobs.resume import content_digest, is_done, run_once
+from shelfcast.operators.forecast import for_each_monday
+from shelfcast.operators.history import as_history, of_store
+from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.overview import current_products
+from shelfcast.operators.ranking import top_products
 from shelfcast.operators.requests import OK, latest_per_store, validate
 from shelfcast.parallel import run_together
 from shelfcast.settings import DEFAULTS, ForecastSettings
@@ -41,6 +46,32 @@ def forecast_store(
     return files.read(history.sparkSession).select(F.lit(store).alias("store"), "*")
 
 
+def store_outlook(
+    history_path: str,
+    stores: DataFrame,
+    store: str,
+    start: date,
+    end: date,
+    output_folder: str,
+    settings: ForecastSettings = DEFAULTS,
+) -> DataFrame:
+    """Rank and forecast one store from the stored history, reading only that store's files.
+
+    There is a row for each Monday and product that is active or a best seller there.
+    """
+    spark = stores.sparkSession
+    storage.require_separate(spark, ForecastFiles.under(output_folder).folders, [history_path])
+    lines = as_history(of_store(stored_history(spark, history_path), store))
+    forecast = forecast_store(lines, stores, store, start, end, output_folder, settings)
+    details = ["product_name", "is_active", "lines", "six_month_qty", "sales_rank"]
+    products = current_products(lines, top_products(lines)).select("pno", *details)
+    return (
+        for_each_monday(products, start, end)
+        .join(forecast.drop("store", "product_name"), ["forecast_date", "pno"], "left")
+        .select(F.lit(store).alias("store"), "*")
+    )
+
+
 def forecast_requested_stores(
     history: DataFrame,
     requests: DataFrame,
@@ -52,6 +83,8 @@ def forecast_requested_stores(
 
     Refused requests go to the Parquet table ``refused``, with their status as the reason. A store
     whose forecast was already written for the same request, lines and settings is not fitted again.
+    The history is scanned twice however many stores there are: for their digests, and to file the
+    lines of those that need a fit by request.
     """
     spark = history.sparkSession
     validated = materialize(validate(requests, stores))
@@ -61,13 +94,23 @@ def forecast_requested_stores(
     # One row per listed store at most.
     winners = latest_per_store(validated).join(digests, "store", "left").collect()
 
-    def answer(request: Row) -> DataFrame:
-        files = ForecastFiles.under(output_folder).of_store(request.store)
-        lines = of_store(history, request.store)
+    def files_of(request: Row) -> ForecastFiles:
+        return ForecastFiles.under(output_folder).of_store(request.store)
+
+    unanswered = [
+        (request.store, number)
+        for number, request in enumerate(winners)
+        if not is_done(spark, files_of(request).folders, (request, settings))
+    ]
+    numbers = small_table(spark, unanswered, "store string, request_no int")
+    filed = materialize(join_lookup(history, numbers, ["store"]), partition_by="request_no")
+
+    def answer(number: int, request: Row) -> DataFrame:
+        files, lines = files_of(request), filed.where(F.col("request_no") == number)
         write = partial(forecast_table, lines, request.first_day, request.last_day, files, settings)
         run_once(spark, files.folders, (request, settings), write)
         request_id = F.lit(request.request_id).cast("long").alias("request_id")
         return files.read(spark).select(F.lit(request.store).alias("store"), request_id, "*")
 
-    answers = run_together(spark, [partial(answer, request) for request in winners])
+    answers = run_together(spark, [partial(answer, *numbered) for numbered in enumerate(winners)])
     return reduce(DataFrame.unionByName, answers, small_table(spark, [], _ANSWER_SCHEMA))

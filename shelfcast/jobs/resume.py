@@ -25,6 +25,18 @@ def fingerprint(rows: DataFrame) -> str:
     return rows.agg(content_digest(rows.columns)).first()[0]
 
 
+def _marker(folder: str, inputs: object) -> str:
+    return f"{folder}/_DONE-{hashlib.sha256(repr(inputs).encode()).hexdigest()}"
+
+
+def is_done(spark: SparkSession, folders: Sequence[str], inputs: object) -> bool:
+    """Whether ``run_once`` has completely written the folders for these inputs."""
+    return all(
+        storage.exists(spark, _marker(folder, inputs)) and storage.is_complete(spark, folder)
+        for folder in folders
+    )
+
+
 def run_once(
     spark: SparkSession, folders: Sequence[str], inputs: object, write: Callable[[], object]
 ) -> None:
@@ -33,12 +45,9 @@ def run_once(
     The folders get a marker named after the ``repr`` of the inputs once all are complete.
     Overwriting a folder drops its marker, so partial or outdated output is never reused.
     """
-    digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
-    markers = [f"{folder}/_DONE-{digest}" for folder in folders]
-    is_marked = all(storage.exists(spark, marker) for marker in markers)
-    if is_marked and all(storage.is_complete(spark, folder) for folder in folders):
+    if is_done(spark, folders, inputs):
         log.info("Reusing %s", ", ".join(folders))
         return
     write()
-    for marker in markers:
-        storage.touch(spark, marker)
+    for folder in folders:
+        storage.touch(spark, _marker(folder, inputs))

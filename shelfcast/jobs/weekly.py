@@ -4,43 +4,20 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.periods import instant, ranked_since
-from shelfcast.functions.quantities import total
 from shelfcast.jobs.cleaning import quarantine
 from shelfcast.jobs.forecasting import forecast_table
 from shelfcast.jobs.history import upsert_exports
 from shelfcast.jobs.resume import fingerprint, run_once
-from shelfcast.operators.activity import is_active
-from shelfcast.operators.history import as_history, first_name, product_lines
+from shelfcast.operators.history import as_history
+from shelfcast.operators.overview import current_products
 from shelfcast.operators.ranking import top_products
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources import storage
 from shelfcast.sources.forecast_files import ForecastFiles
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored_table import StoredTable
 
 
-def _overview(history: DataFrame, best_sellers: DataFrame, forecast: DataFrame) -> DataFrame:
-    """One row per product that is active or a best seller, with its rank and its forecast."""
-    anchor = instant(history.agg(F.max("sold_at")).first()[0])
-    ranked_qty = F.when(F.col("sold_at") >= ranked_since(anchor), F.col("qty"))
-    return (
-        product_lines(history)
-        .groupBy("pno")
-        .agg(
-            first_name().alias("product_name"),
-            F.max("sold_at").alias("last_sold_at"),
-            total(ranked_qty).alias("six_month_qty"),
-        )
-        .select("pno", "product_name", is_active(anchor).alias("is_active"), "six_month_qty")
-        .join(best_sellers.select("pno", "sales_rank").distinct(), "pno", "left")
-        .where(F.col("is_active") | F.col("sales_rank").isNotNull())
-        .join(forecast.select("pno", "predicted_quantity"), "pno", "left")
-    )
-
-
 def weekly_refresh(
     history: StoredTable,
     exports: DataFrame,
@@ -65,11 +42,13 @@ def weekly_refresh(
     if not history.has(delivery):
         upsert_exports(history, exports, label=delivery)
 
-    # Ranking and forecast pass over the history several times, so its changes are applied once.
-    merged = materialize(as_history(history.read()).drop("store", "source_seq"))
-    version = history.version()
+    merged, version = as_history(history.read()), history.version()
     rank = partial(storage.overwriting(top_products(merged), ranking).save, format="parquet")
     run_once(spark, [ranking], version, rank)
     publish = partial(forecast_table, merged, monday, monday, files, settings)
     run_once(spark, files.folders, (version, monday, settings), publish)
-    return _overview(merged, spark.read.parquet(ranking), files.read(spark))
+    return (
+        current_products(merged, spark.read.parquet(ranking))
+        .select("pno", "product_name", "is_active", "six_month_qty", "sales_rank")
+        .join(files.read(spark).select("pno", "predicted_quantity"), "pno", "left")
+    )

@@ -1,30 +1,24 @@
 """Fitting and applying MLlib's gradient-boosted trees on named input columns of sales lines.
 
-A fit passes over its examples once per level of every tree, so lines are folded into weighted
-examples first. However long a history is, the examples never outnumber the combinations of bins.
+A fit passes over its examples once per level of every tree, so lines with equal inputs are folded
+into one weighted example first. The method is the same at every size, and the model depends only on
+the lines and the seed: not on their order, their files or the cluster.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
-from shelfcast.functions.sampling import fold_of
 from shelfcast.settings import BoostingSettings
 from shelfcast.sources.scratch import checkpoint
 
-_MIN_PARTITION_EXAMPLES = 30_000
-_MAX_PARTITION_EXAMPLES = 2_000_000
-# The bins are placed from a sample of one to two times this many lines.
-_BIN_SAMPLE_LINES = 100_000
-
 
 def input_vector(inputs: Sequence[str]) -> Column:
     """The inputs as a vector. All are continuous, the product number too."""
@@ -38,10 +32,10 @@ class BoostedTrees:
     inputs: Sequence[str]
     model: GBTClassificationModel | GBTRegressionModel | None
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the estimate, or a classifier's probability of 1. Without a model, give no rows."""
+    def predict(self, rows: DataFrame, name: str, untrained: Column) -> DataFrame:
+        """Add the estimate, or a classifier's probability of 1; ``untrained`` without a model."""
         if self.model is None:
-            return rows.withColumn(name, F.lit(None).cast("double")).limit(0)
+            return rows.withColumn(name, untrained)
         result = F.col("prediction")
         if isinstance(self.model, GBTClassificationModel):
             result = vector_to_array("probability")[1]
@@ -55,60 +49,28 @@ class BoostedTrees:
         return dict(zip(self.inputs, self.model.featureImportances.toArray().tolist()))
 
 
-def _bin_centres(values: np.ndarray, max_bins: int) -> np.ndarray:
-    """The distinct values, or if there are too many, those at evenly spaced ranks."""
-    distinct = np.unique(values)
-    if len(distinct) > max_bins:
-        ranks = (np.arange(max_bins) + 0.5) / max_bins
-        distinct = np.unique(np.quantile(values, ranks, method="nearest"))
-    return distinct.astype(float)
-
-
-def binned(lines: DataFrame, inputs: Sequence[str], max_bins: int, seed: int) -> DataFrame:
-    """Move the inputs of a large table to the nearest of at most ``max_bins`` values each.
-
-    MLlib bins its inputs like this anyway, but keeps one example per line. It splits halfway
-    between the values that it sees, so the model scores unbinned inputs as they were binned.
-    """
-    folds = lines.count() // _BIN_SAMPLE_LINES
-    if folds < 2:
-        return lines
-    # Another seed than that of the split, whose draw must not thin out this one.
-    drawn = lines.where(fold_of(F.col("line_id"), folds, seed + 1) == 0)
-    sample = drawn.select("line_id", *inputs).distinct().toArrow()
-    if sample.num_rows < _BIN_SAMPLE_LINES // 10:
-        # Nearly all lines are copies, which fold well as they are.
-        return lines
-    for name in inputs:
-        centres = _bin_centres(sample[name].to_numpy(), max_bins)
-        if len(centres) > 1:
-            halfway = np.nextafter((centres[:-1] + centres[1:]) / 2, np.inf)
-            bins = Bucketizer(splits=[-np.inf, *halfway, np.inf], inputCol=name, outputCol="_bin")
-            centre = F.lit(centres)[F.col("_bin").cast("int")]
-            lines = bins.transform(lines).withColumn(name, centre).drop("_bin")
-    return lines
+def _partitions(line_count: int) -> int:
+    """Partitions that grow in number and in size: 7 for 200,000 lines, 10,000 for ten billion."""
+    return math.ceil(line_count ** (2 / 3) / 500)
 
 
 def _fit(
     estimator: type[GBTClassifier | GBTRegressor],
     examples: DataFrame,
+    line_count: int,
     inputs: Sequence[str],
     boosting: BoostingSettings,
     seed: int,
 ) -> BoostedTrees:
-    """Fit on distinct, weighted examples.
+    """Fit on the distinct, weighted examples that so many lines fold into.
 
-    MLlib samples its split points partition by partition. The examples are laid out by their values
-    alone, so the order and the files of the input do not change the model.
+    MLlib samples its split points partition by partition, so the examples are laid out by their
+    values and their number alone.
     """
-    examples = checkpoint(examples)
-    count = examples.count()
-    if count == 0:
+    if line_count == 0:
         return BoostedTrees(inputs, None)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, count // _MIN_PARTITION_EXAMPLES)
     training = checkpoint(
-        examples.repartition(max(busy_cores, count // _MAX_PARTITION_EXAMPLES, 1), *inputs)
+        examples.repartition(_partitions(line_count), *inputs)
         .sortWithinPartitions(*inputs, "label")
         .select(input_vector(inputs).alias("features"), "label", "weight")
     )
@@ -127,12 +89,8 @@ def fit_classifier(
     lines: DataFrame, inputs: Sequence[str], label: str, boosting: BoostingSettings, seed: int
 ) -> BoostedTrees:
     """Learn a label of 0 or 1. Lines with equal inputs and label become one weighted example."""
-    examples = (
-        binned(lines, inputs, boosting.max_bins, seed)
-        .groupBy(*inputs, F.col(label).alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return _fit(GBTClassifier, examples, inputs, boosting, seed)
+    examples = lines.groupBy(*inputs, F.col(label).alias("label")).agg(F.count("*").alias("weight"))
+    return _fit(GBTClassifier, examples, lines.count(), inputs, boosting, seed)
 
 
 def fit_regressor(
@@ -143,9 +101,7 @@ def fit_regressor(
     Lines with equal inputs become one weighted example with their mean target, which changes the
     squared error only by a constant.
     """
-    examples = (
-        binned(lines, inputs, boosting.max_bins, seed)
-        .groupBy(*inputs)
-        .agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    )
-    return _fit(GBTRegressor, examples, inputs, boosting, seed)
+    # Rounding keeps the order in which the targets were added out of the mean.
+    mean = F.round(F.avg(target), 9).alias("label")
+    examples = lines.groupBy(*inputs).agg(mean, F.count("*").alias("weight"))
+    return _fit(GBTRegressor, examples, lines.count(), inputs, boosting, seed)

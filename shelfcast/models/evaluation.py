@@ -34,7 +34,7 @@ def scored_lines(history: DataFrame, settings: ForecastSettings = DEFAULTS) -> D
     """Fit the classifier alone and add its sell_probability to every model line."""
     lines = two_stage.model_lines(feature_table(history), settings)
     classifier = two_stage.fit_sell_classifier(lines, settings=settings)
-    return classifier.predict(lines, "sell_probability")
+    return two_stage.with_sell_probability(classifier, lines)
 
 
 def sell_probabilities(history: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
@@ -65,7 +65,7 @@ def quantity_estimates(history: DataFrame, settings: ForecastSettings = DEFAULTS
     """Fit the regressor alone and set its raw estimate beside each line's qty."""
     lines = _sizeable_lines(history, settings)
     regressor = two_stage.fit_qty_regressor(lines, settings=settings)
-    estimated = regressor.predict(lines, "estimated_qty")
+    estimated = two_stage.with_estimated_qty(regressor, lines)
     return estimated.select("line_id", "pno", "qty", "is_holdout", "estimated_qty")
 
 

@@ -48,9 +48,8 @@ def model_lines(features: DataFrame, settings: ForecastSettings = DEFAULTS) -> D
 
 
 def training_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not held out, or all of them if a tiny input would leave none."""
-    training = lines.where(~F.col("is_holdout"))
-    return lines if training.isEmpty() else training
+    """The lines that are not held out."""
+    return lines.where(~F.col("is_holdout"))
 
 
 def fit_sell_classifier(
@@ -69,6 +68,16 @@ def fit_qty_regressor(
     return fit_regressor(training, model_inputs(key), "qty", settings.boosting, settings.seed)
 
 
+def with_sell_probability(classifier: BoostedTrees, lines: DataFrame) -> DataFrame:
+    """Add sell_probability. A classifier that had nothing to learn from says one half."""
+    return classifier.predict(lines, "sell_probability", untrained=F.lit(0.5))
+
+
+def with_estimated_qty(regressor: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """Add estimated_qty. A regressor that had nothing to learn from repeats the four-line mean."""
+    return regressor.predict(rows, "estimated_qty", untrained=F.col("avg_weekly_sales"))
+
+
 @dataclass(frozen=True)
 class TwoStageModel:
     """Both models, with the settings and the product numbers that they were fitted with."""
@@ -92,9 +101,9 @@ class Forecaster:
         """One row per Monday from start through end and product with a candidate line.
 
         Beside forecast_date, the key, product_name and predicted_quantity, a row has the inputs and
-        the best line that it was made from. There are no rows if there was nothing to learn from.
+        the best line that it was made from.
         """
-        estimate = partial(self.model.regressor.predict, name="estimated_qty")
+        estimate = partial(with_estimated_qty, self.model.regressor)
         return forecast_from_candidates(
             self.candidates, self.active, estimate, start, end, self.model.settings
         )
@@ -103,6 +112,8 @@ class Forecaster:
 def _reported_range(history: DataFrame, key: str) -> ActiveRange:
     active = forecast_range(history, key)
     log.info("Latest sale: %s; lines of active products: %d", active.anchor, active.active_lines)
+    if active.undated_lines:
+        log.warning("Excluded %d lines with a missing or invalid date", active.undated_lines)
     if active.active_lines == 0:
         log.warning("No product is active, so the forecast is empty")
     return active
@@ -118,7 +129,7 @@ def fit(
     active = _reported_range(history, key)
     lines = model_lines(line_features(history, active, has_copies), settings)
     classifier = fit_sell_classifier(lines, key, settings)
-    scored = classifier.predict(lines, "sell_probability")
+    scored = with_sell_probability(classifier, lines)
     candidates = materialize(candidate_lines(scored, key, settings))
     regressor = fit_qty_regressor(candidates, key, settings)
     dictionary = active.products.select(key, code_column(key))
@@ -137,10 +148,11 @@ def forecast_with(model: TwoStageModel, history: DataFrame, start: date, end: da
     products = materialize(active.products.drop(code).join(model.dictionary, key, "left"))
     known = replace(active, products=products.where(F.col(code).isNotNull()))
     lines = _with_known_inputs(line_features(history, known))
-    scored = model.classifier.predict(lines, "sell_probability")
+    scored = with_sell_probability(model.classifier, lines)
     forecaster = Forecaster(model, known, candidate_lines(scored, key, model.settings))
     quantities = forecaster.forecast(start, end).select(
         "forecast_date", key, "predicted_quantity", "sell_probability"
     )
-    listed = products.select(key, F.col(code).alias("saved_code"), "product_name")
+    saved_code = F.col(code).alias("saved_code")
+    listed = active.with_names(products).select(key, saved_code, "product_name")
     return for_each_monday(listed, start, end).join(quantities, ["forecast_date", key], "left")

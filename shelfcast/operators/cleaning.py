@@ -4,7 +4,7 @@ An export row has the text fields date_text, memo, item, qty, sales_price and am
 if it is incomplete, a credit, or undated, in that order of precedence. Other columns pass through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shelfcast.errors import require_columns
 from shelfcast.functions.codes import product_code
 from shelfcast.functions.columns import evaluated_once, named
-from shelfcast.functions.dates import formatted_date, readable_date
+from shelfcast.functions.dates import readable_date
 from shelfcast.functions.text import blank_missing, plain_number
+from shelfcast.operators.free_dates import read_dates
 from shelfcast.schemas import EXPORT_HEADERS
 
 KEPT = "kept"
@@ -23,13 +24,27 @@ _NUMBER_FIELDS = ["qty", "sales_price", "amount"]
 _DELIVERY_COLUMNS = ("store", "file_name")
 
 
-def _is_credit() -> Column:
-    return F.coalesce(F.col("memo").rlike("(?i)credit"), F.lit(False))
+def _is_credit(memo: Column) -> Column:
+    return F.coalesce(memo.rlike("(?i)credit"), F.lit(False))
+
+
+def _missing_fields(field: Callable[[str], Column]) -> list[Column]:
+    return [F.when(blank_missing(field(name)).isNull(), name) for name in _NUMBER_FIELDS]
+
+
+def outcome(field: Callable[[str], Column], bad_date: Column) -> Column:
+    """Incomplete, credit, bad_date or kept, for a row whose raw fields ``field`` gives by name."""
+    return (
+        F.when(F.coalesce(*_missing_fields(field)).isNotNull(), "incomplete")
+        .when(_is_credit(field("memo")), "credit")
+        .when(bad_date, "bad_date")
+        .otherwise(KEPT)
+    )
 
 
 def blank_markers(exports: DataFrame) -> DataFrame:
     """Replace the missing markers in all exported fields by null."""
-    require_columns(exports.columns, EXPORT_HEADERS, "the export")
+    require_columns(exports.columns, ["memo", "item", *_NUMBER_FIELDS], "the export")
     texts = [name for name, kind in exports.dtypes if kind == "string"]
     fields = [name for name in texts if name not in _DELIVERY_COLUMNS]
     return exports.withColumns({name: blank_missing(named(name)) for name in fields})
@@ -44,21 +59,20 @@ def drop_incomplete(exports: DataFrame) -> DataFrame:
 
 def drop_credits(exports: DataFrame) -> DataFrame:
     """Drop rows with "credit" anywhere in the memo, in any case. Null memos stay."""
-    return exports.where(~_is_credit())
+    return exports.where(~_is_credit(F.col("memo")))
 
 
 def drop_bad_dates(exports: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Replace date_text by the timestamp sold_at, and drop rows where it is not readable.
 
-    ``date_formats`` replaces the usual forms by Spark datetime patterns.
+    ``date_formats`` replaces the usual forms; see ``read_dates``.
     """
-    text = F.col("date_text")
-    sold_at = formatted_date(text, date_formats) if date_formats else readable_date(text)
-    return (
-        exports.withColumn("date_text", evaluated_once(sold_at))
-        .withColumnRenamed("date_text", "sold_at")
-        .where(F.col("sold_at").isNotNull())
-    )
+    require_columns(exports.columns, ["date_text"], "the export")
+    if date_formats:
+        exports = read_dates(exports, "date_text", date_formats)
+    else:
+        exports = exports.withColumn("date_text", evaluated_once(readable_date(F.col("date_text"))))
+    return exports.withColumnRenamed("date_text", "sold_at").where(F.col("sold_at").isNotNull())
 
 
 def with_product_code(exports: DataFrame) -> DataFrame:
@@ -73,7 +87,7 @@ def clean_without_dates(exports: DataFrame) -> DataFrame:
 
 def clean(exports: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The sales lines of an export. A qty that is no plain number becomes null; its line stays."""
-    lines = drop_bad_dates(clean_without_dates(exports), date_formats)
+    lines = clean_without_dates(drop_bad_dates(exports, date_formats))
     return lines.withColumn("qty", plain_number(F.col("qty")))
 
 
@@ -84,23 +98,16 @@ def with_outcome(exports: DataFrame) -> DataFrame:
     and bad_date, and ``line``: a struct of the cleaned sold_at, pno and qty, null unless kept.
     """
     require_columns(exports.columns, EXPORT_HEADERS, "the export")
-    missing = [F.when(blank_missing(F.col(name)).isNull(), name) for name in _NUMBER_FIELDS]
     bad_date = F.col("_sold_at").isNull()
-    outcome = (
-        F.when(F.coalesce(*missing).isNotNull(), "incomplete")
-        .when(_is_credit(), "credit")
-        .when(bad_date, "bad_date")
-        .otherwise(KEPT)
-    )
     line = F.struct(
         F.col("_sold_at").alias("sold_at"),
         product_code(F.col("item")).alias("pno"),
         plain_number(F.col("qty")).alias("qty"),
     )
     findings = {
-        "outcome": outcome,
-        "missing_fields": F.array_compact(F.array(*missing)),
-        "is_credit": _is_credit(),
+        "outcome": outcome(F.col, bad_date),
+        "missing_fields": F.array_compact(F.array(*_missing_fields(F.col))),
+        "is_credit": _is_credit(F.col("memo")),
         "bad_date": bad_date,
     }
     return (

@@ -1,18 +1,18 @@
 """Applying newly exported lines, which add to a history or correct it by line_id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.operators.blocks import with_sliding_columns
 from shelfcast.operators.cleaning import clean
-from shelfcast.operators.features import LABEL, with_rolling_features
-from shelfcast.operators.history import LINE_ORDER, as_history, product_lines
-from shelfcast.operators.leaders import first_per_group
+from shelfcast.operators.features import LABEL, rolling_columns
+from shelfcast.operators.history import LINE_ORDER, as_history, dated, product_lines
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import materialize
 
 _LINE = ["line_id", "pno", "sold_at", "qty"]
-_FEATURES = [*_LINE, "sales_last_4w", "avg_weekly_sales", "next_sold_at", LABEL]
+_FEATURES = [*_LINE, "sales_last_4w", "avg_weekly_sales", "next_sold_at", LABEL, "earlier_qty"]
 
 # Means that differ by no more than this are reported as unchanged.
 _TOLERANCE = 1e-9
@@ -40,18 +40,31 @@ def pending_versions(exports: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merged_with_origin(earlier: DataFrame, versions: DataFrame) -> DataFrame:
-    """A history after these versions, each line with its origin: kept, updated or inserted."""
-    ids = versions.select("line_id")
-    kept = earlier.join(ids, "line_id", "left_anti").withColumn("origin", F.lit("kept"))
-    replaced = earlier.join(ids, "line_id", "left_semi")
-    origins = replaced.select("line_id", F.lit("updated").alias("origin"))
-    applied = versions.join(origins, "line_id", "left").fillna({"origin": "inserted"})
-    return kept.unionByName(applied)
+    """Stored lines after these versions, each with its origin: kept, updated or inserted."""
+    values, old, new = F.struct(*earlier.columns), F.col("old"), F.col("new")
+    origin = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    return (
+        earlier.select("line_id", values.alias("old"))
+        .join(versions.select("line_id", values.alias("new")), "line_id", "full")
+        .select(F.coalesce(new, old).alias("line"), origin.alias("origin"))
+        .select("line.*", "origin")
+    )
+
+
+def _with_features(lines: DataFrame) -> DataFrame:
+    """Add the features, and as earlier_qty what it takes to go on from a line: the three before."""
+    preceding = ROLLING_LINES - 1
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        earlier = [F.lag("qty", back).over(window) for back in range(preceding, 0, -1)]
+        return {**rolling_columns(window), "earlier_qty": F.array(*earlier)}
+
+    return with_sliding_columns(lines, ["pno"], LINE_ORDER, preceding, columns)
 
 
 def rolling_features(history: DataFrame) -> DataFrame:
     """The four-line features and the label of all dated, coded lines, active or not."""
-    return with_rolling_features(product_lines(history).select(*_LINE)).select(*_FEATURES)
+    return _with_features(product_lines(history).select(*_LINE)).select(*_FEATURES)
 
 
 def _as_old(features: DataFrame) -> DataFrame:
@@ -59,39 +72,43 @@ def _as_old(features: DataFrame) -> DataFrame:
 
 
 def _affected_lines(features: DataFrame, corrected: DataFrame) -> DataFrame:
-    """The stored lines from each product's earliest change on, and the four lines before it.
+    """The stored lines from the last one before each product's earliest change on.
 
-    Of those four, the last has its label at stake and the others only feed its mean, which is
-    what their ``lines_back`` above 1 says.
+    That one is preceded by undated stand-ins for its earlier_qty, so no older line is needed.
     """
     old_places = corrected.select("old.pno", "old.sold_at")
     places = product_lines(corrected.select("pno", "sold_at").unionByName(old_places))
     changed_from = places.groupBy("pno").agg(F.min("sold_at").alias("changed_from"))
-    stored = _as_old(features).join(corrected.select("line_id"), "line_id", "left_anti")
-    lines = join_lookup(stored, changed_from, ["pno"])
-    is_earlier = F.col("sold_at") < F.col("changed_from")
-    earlier, later = lines.where(is_earlier), lines.where(~is_earlier)
-    newest_first = [F.desc(name) for name in LINE_ORDER]
-    lead_in = first_per_group(earlier, ["pno"], newest_first, ROLLING_LINES, "lines_back")
-    return lead_in.unionByName(later, allowMissingColumns=True).drop("changed_from")
 
+    def reaches(moment: Column) -> Column:
+        return F.col("next_sold_at").isNull() | (F.col("next_sold_at") >= moment)
 
-def feature_changes(features: DataFrame, versions: DataFrame) -> DataFrame:
+    recent = features.where(reaches(places.agg(F.min("sold_at")).scalar()))
+    lines = join_lookup(recent, changed_from, ["pno"]).where(reaches(F.col("changed_from")))
+    lines = materialize(lines)
+    stand_ins = lines.where(F.col("sold_at") < F.col("changed_from")).select(
+        "pno", F.posexplode("earlier_qty").alias("line_id", "qty")
+    )
+    return _as_old(lines).unionByName(stand_ins, allowMissingColumns=True)
+
+
+def feature_changes(nearby: DataFrame, others: DataFrame, versions: DataFrame) -> DataFrame:
     """The stored feature rows that new line versions change, as the structs ``old`` and ``new``.
 
     ``old`` is null for an added line, and ``new`` for one that lost its code. Only the products
     that the versions touch are recomputed, and only from their earliest change on.
+
+    Args:
+        nearby: Stored feature rows, among them all that have the line_id of a version.
+        others: The remaining stored rows, which are never joined by line_id.
+        versions: The new versions.
     """
-    stored = _as_old(features).select("line_id", "old")
-    replaced = stored.join(versions.select("line_id"), "line_id", "left_semi")
+    replaced = _as_old(nearby).select("line_id", "old")
     corrected = materialize(as_history(versions).select(*_LINE).join(replaced, "line_id", "left"))
-    lines = _affected_lines(features, corrected).unionByName(
-        product_lines(corrected), allowMissingColumns=True
-    )
-    recomputed = (
-        with_rolling_features(materialize(lines))
-        .where(F.col("lines_back").isNull() | (F.col("lines_back") == 1))
-        .select("line_id", "old", F.struct(*_FEATURES).alias("new"))
+    unchanged = nearby.join(corrected.select("line_id"), "line_id", "left_anti").unionByName(others)
+    lines = _affected_lines(unchanged, corrected).unionByName(product_lines(corrected))
+    recomputed = dated(_with_features(lines)).select(
+        "line_id", "old", F.struct(*_FEATURES).alias("new")
     )
     uncoded = corrected.where(F.col("pno").isNull()).select("line_id", "old")
     changes = recomputed.unionByName(uncoded, allowMissingColumns=True)

@@ -3,21 +3,28 @@
 A table of deliveries has one row per file, with its file_id, store, file_name and content.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.codes import product_code
 from shelfcast.functions.columns import evaluated_once
 from shelfcast.functions.csv_text import first_record, split_fields, split_records, unescaped
+from shelfcast.functions.dates import readable_date
 from shelfcast.functions.periods import steps
-from shelfcast.functions.text import blank_missing, is_plain_number
-from shelfcast.operators.cleaning import blank_markers, clean
+from shelfcast.functions.text import ascii_lower, blank_missing, is_plain_number, plain_number
+from shelfcast.operators.cleaning import KEPT, blank_markers, outcome, with_product_code
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.schemas import EXPORT_HEADERS
+from shelfcast.schemas import EXPORT_HEADERS, KEY_HEADERS
 from shelfcast.sources.scratch import materialize
 
 LOADED = "loaded"
 
 _FIELDS, _REQUIRED = list(EXPORT_HEADERS), list(EXPORT_HEADERS.values())
+_DATE = _FIELDS.index("date_text")
+_ORIGIN = ["file_id", "record_no", "store", "file_name"]
 
 # From the narrowest to the widest. A column has the widest type of any of its values.
 _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
@@ -44,48 +51,150 @@ def _explode_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
     )
 
 
-def _field_at(index: Column) -> Column:
-    return unescaped(F.get("fields", index))
+def _places(header: Column, names: Sequence[str]) -> Column:
+    """The index of the first field with each of some names, -1 if there is none."""
+    return F.array(*[F.array_position(header, name).cast("int") - 1 for name in names])
 
 
-def _export_rows(files: DataFrame) -> DataFrame:
-    """One export row per record, its fields found by the first header of exactly their name.
+def _with_places(files: DataFrame, places: Column) -> DataFrame:
+    """Add the indexes of the six export fields, and those of all other fields."""
+    placed = files.withColumn("_places", evaluated_once(places))
+    return placed.withColumn("_extras", F.array_except(steps(F.size("header")), "_places"))
+
+
+def _field(fields: Column, name: str) -> Column:
+    return unescaped(F.get(fields, F.col("_places")[_FIELDS.index(name)]))
 
-    ``extra_fields`` holds the name and value of all other columns.
-    """
-    indexes = F.array(*[F.array_position("header", name).cast("int") - 1 for name in _REQUIRED])
-    fields = F.struct(
-        *[_field_at(F.col("_indexes")[place]).alias(name) for place, name in enumerate(_FIELDS)]
-    )
 
+def _extra_fields() -> Column:
     def extra(index: Column) -> Column:
-        value = blank_missing(_field_at(index))
+        value = blank_missing(unescaped(F.get("fields", index)))
         return F.struct(F.get("header", index).alias("name"), value.alias("value"))
 
-    return (
-        files.withColumn("_indexes", indexes)
-        .withColumn("_extras", F.array_except(steps(F.size("header")), "_indexes"))
-        .transform(_explode_records)
-        .withColumn("_row", evaluated_once(fields))
-        .withColumn("extra_fields", F.transform("_extras", extra))
-        .select("file_id", "record_no", "store", "file_name", "_row.*", "extra_fields")
-    )
+    return F.transform("_extras", extra).alias("extra_fields")
+
+
+def _judged_records() -> Column:
+    """A file's records with their fields and outcome, oldest first and then in file order.
+
+    A file is one row, so its records are sorted in an array and need no shuffle.
+    """
+
+    def dated(fields: Column, index: Column) -> Column:
+        sold_at = readable_date(_field(fields, "date_text")).alias("sold_at")
+        record_no = (index + 1).cast("long").alias("record_no")
+        return F.struct(sold_at, record_no, fields.alias("fields"))
+
+    def judged(record: Column) -> Column:
+        bad_date = record["sold_at"].isNull() & (F.col("_places")[_DATE] >= 0)
+        return record.withField("outcome", outcome(partial(_field, record["fields"]), bad_date))
+
+    data_records = F.filter(split_records(F.col("content")), lambda _, index: index > 0)
+    records = F.sort_array(F.transform(F.transform(data_records, split_fields), dated))
+    return F.transform(records, judged)
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """The records of all files. Absent columns, short records and missing markers give nulls."""
-    return blank_markers(_export_rows(with_header(files)))
+    """The records of all files. Absent columns, short records and missing markers give nulls.
+
+    A field is found by the first header of exactly its name. ``extra_fields`` holds the name and
+    value of all other columns.
+    """
+    placed = _with_places(with_header(files), _places(F.col("header"), _REQUIRED))
+    row = F.struct(*[_field(F.col("fields"), name).alias(name) for name in _FIELDS])
+    records = _explode_records(placed).withColumn("_row", evaluated_once(row))
+    return blank_markers(records.select(*_ORIGIN, "_row.*", _extra_fields()))
+
+
+def _refused(files: DataFrame) -> DataFrame:
+    refused = files.where(F.size("missing_columns") > 0)
+    return refused.select("file_id", "store", "file_name", "missing_columns")
 
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that cannot be cleaned, with the required columns that they lack."""
-    refused = with_header(files).where(F.size("missing_columns") > 0)
-    return refused.select("file_id", "store", "file_name", "missing_columns")
+    return _refused(with_header(files))
 
 
 def clean_records(files: DataFrame) -> DataFrame:
-    """The sales lines of the files that have all required columns. Nothing is shuffled."""
-    return clean(_export_rows(with_header(files).where(F.size("missing_columns") == 0)))
+    """The sales lines of the files that have all required columns. Nothing is shuffled.
+
+    Each file's lines come oldest first, numbered from 1 by row_no.
+    """
+    complete = with_header(files).where(F.size("missing_columns") == 0)
+    kept = F.filter(_judged_records(), lambda record: record["outcome"] == KEPT)
+    texts = [_field(F.col("fields"), name).alias(name) for name in _FIELDS if name != "date_text"]
+    records = (
+        _with_places(complete, _places(F.col("header"), _REQUIRED))
+        .select("*", F.posexplode(kept).alias("_index", "_record"))
+        .select("*", "_record.*")
+        .withColumn("_row", evaluated_once(F.struct(*texts)))
+        .select(*_ORIGIN, "sold_at", "_row.*", _extra_fields(), "_index")
+    )
+    numbers = {"qty": plain_number(F.col("qty")), "row_no": (F.col("_index") + 1).cast("long")}
+    return with_product_code(blank_markers(records)).withColumns(numbers).drop("_index")
+
+
+def irregular_files(files: DataFrame) -> DataFrame:
+    """The files whose header lacks an export column or repeats a name, matched leniently.
+
+    Failing its exact name, a column is the first that equals it but for ASCII case and outer
+    spaces. missing_columns are those that are absent even so. Date alone is not missed.
+    """
+    header = F.col("header")
+    is_irregular = (F.size("missing_columns") > 0) | (F.array_distinct(header) != header)
+    plain_header = F.transform(header, lambda name: ascii_lower(F.trim(name)))
+    places = F.zip_with(
+        _places(header, _REQUIRED),
+        _places(plain_header, [name.lower() for name in _REQUIRED]),
+        lambda exact, lenient: F.when(exact >= 0, exact).otherwise(lenient),
+    )
+    absent = F.filter(F.lit(_REQUIRED), lambda _, index: F.col("_places")[index] < 0)
+    missing = F.when(absent == F.lit([_REQUIRED[_DATE]]), F.array()).otherwise(absent)
+    placed = _with_places(with_header(files).where(is_irregular), places)
+    return placed.withColumn("missing_columns", missing)
+
+
+def unrecoverable_files(files: DataFrame) -> DataFrame:
+    """The irregular files that are refused even so, with their absent columns."""
+    return _refused(irregular_files(files))
+
+
+def recover_records(files: DataFrame) -> DataFrame:
+    """Every record of the irregular files with its outcome, and if kept, its cleaned values.
+
+    ``header`` and ``values`` hold all of its file's columns and PNo, ready to be written.
+    """
+    fields, places = F.col("fields"), F.col("_places")
+    line = {
+        "sold_at": F.col("sold_at"),
+        "memo": blank_missing(_field(fields, "memo")),
+        "qty": plain_number(_field(fields, "qty")),
+        "pno": product_code(_field(fields, "item")),
+    }
+
+    def value(index: Column) -> Column:
+        return (
+            F.when(index == places[_DATE], F.col("sold_at").cast("string"))
+            .when(index == places[_FIELDS.index("qty")], F.col("qty").cast("string"))
+            .otherwise(blank_missing(unescaped(F.get(fields, index))))
+        )
+
+    values = F.transform(steps(F.size("header")), value)
+    result = F.when(F.size("missing_columns") > 0, "refused").otherwise(F.col("outcome"))
+    return (
+        irregular_files(files)
+        .select("*", F.inline(_judged_records()))
+        .withColumn("outcome", result)
+        .withColumns({name: F.when(F.col("outcome") == KEPT, line[name]) for name in line})
+        .select(
+            *_ORIGIN,
+            "outcome",
+            *line,
+            F.array_append("header", KEY_HEADERS["pno"]).alias("header"),
+            F.array_append(values, F.col("pno")).alias("values"),
+        )
+    )
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:
@@ -111,7 +220,7 @@ def infer_schemas(files: DataFrame) -> DataFrame:
 
 
 def triage(files: DataFrame, known: DataFrame) -> DataFrame:
-    """Give each new file a status: a repeat of an earlier delivery, refused, or to be loaded.
+    """Give each unknown file a status: a repeat of an earlier delivery, refused, or to be loaded.
 
     Deliveries are compared by a SHA-256 ``digest`` of store, name and content, so that contents are
     never shuffled. ``known`` has the file_id and digest of the files seen before.
@@ -122,7 +231,7 @@ def triage(files: DataFrame, known: DataFrame) -> DataFrame:
         with_header(files)
         .withColumns({"digest": F.sha2(F.concat(*parts), 256), "records": records})
         .select("file_id", "store", "digest", "missing_columns", "records")
-    )
+    ).join(known, "file_id", "left_anti")
     deliveries = arrivals.select("file_id", "digest").unionByName(known.select("file_id", "digest"))
     firsts = deliveries.groupBy("digest").agg(F.min("file_id").alias("first_id"))
     is_repeat = F.col("first_id") < F.col("file_id")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.periods import calendar_inputs, instant
 from shelfcast.operators.activity import idle_weeks, is_active, recency
 from shelfcast.operators.blocks import with_sliding_columns
-from shelfcast.operators.history import LINE_ORDER, coded, dated, product_lines, trailing_days
-from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.history import LINE_ORDER, coded, first_name, product_lines, trailing_days
+from shelfcast.operators.lookup import fits_broadcast, join_lookup
 from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import checkpoint, materialize
@@ -57,39 +57,60 @@ class ActiveRange:
     """The active products of a history.
 
     Attributes:
+        history: The whole history.
         key: The product key.
-        products: One row per active product, with its number, last_sold_at and recency.
+        products: One row per active product, with its number, first and last sale, and recency.
         anchor: The latest time of sale, None if no line is dated.
         active_lines: The dated lines of the active products.
         dated_lines: The dated lines of the whole history.
+        undated_lines: Its other lines.
     """
 
+    history: DataFrame
     key: str
     products: DataFrame
     anchor: datetime | None
     active_lines: int
     dated_lines: int
+    undated_lines: int
+
+    def with_names(self, products: DataFrame) -> DataFrame:
+        """Add product_name to a stored table of some of the ``products``.
+
+        If they fit a broadcast, only their lines at the time of their first sale are compared.
+        Otherwise each task reduces its own lines to one for each product, so no line is shuffled.
+        """
+        lines = product_lines(self.history, self.key)
+        firsts = products.select(self.key, F.col("first_sold_at").alias("sold_at"))
+        if fits_broadcast(firsts):
+            lines = lines.join(F.broadcast(firsts), firsts.columns, "left_semi")
+        names = lines.groupBy(self.key).agg(first_name().alias("product_name"))
+        return products.join(names, self.key)
 
 
 def active_range(history: DataFrame, key: str = "pno", **aggregates: Column) -> ActiveRange:
     """Find and number the active products in one pass, with any further aggregates of theirs."""
-    per_product = checkpoint(
-        dated(history)
-        .groupBy(key)
-        .agg(
+    is_dated, lines = F.col("is_dated"), F.col("lines")
+    groups = checkpoint(
+        history.groupBy(key, F.col("sold_at").isNotNull().alias("is_dated")).agg(
+            F.min("sold_at").alias("first_sold_at"),
             F.max("sold_at").alias("last_sold_at"),
             F.count("*").alias("lines"),
             *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
     )
-    anchor, dated_lines = per_product.agg(F.max("last_sold_at"), F.sum("lines")).first()
-    active = coded(per_product, key).where(is_active(instant(anchor)))
-    count, active_lines = active.agg(F.count("*"), F.sum("lines")).first()
+    anchor, *line_counts = groups.agg(
+        F.max("last_sold_at"), F.sum(F.when(is_dated, lines)), F.sum(F.when(~is_dated, lines))
+    ).first()
+    active = coded(groups, key).where(is_active(instant(anchor))).drop("is_dated")
+    count, active_lines = active.agg(F.count("*"), F.sum(lines)).first()
     products = number_products(active, key, count=count).withColumns(recency(instant(anchor)))
-    return ActiveRange(key, materialize(products), anchor, active_lines or 0, dated_lines or 0)
+    counts = [number or 0 for number in (active_lines, *line_counts)]
+    return ActiveRange(history, key, materialize(products), anchor, *counts)
 
 
-def _rolling_columns(window: WindowSpec) -> dict[str, Column]:
+def rolling_columns(window: WindowSpec) -> dict[str, Column]:
+    """The four-line sum and mean, the next line's time and the label, over a product's lines."""
     last_lines = window.rowsBetween(1 - ROLLING_LINES, 0)
     next_sold_at = F.lead("sold_at").over(window)
     return {
@@ -113,7 +134,7 @@ def with_rolling_features(
     """
     preceding = ROLLING_LINES - 1
     return with_sliding_columns(
-        lines, product, LINE_ORDER, preceding, _rolling_columns, products, line_count
+        lines, product, LINE_ORDER, preceding, rolling_columns, products, line_count
     )
 
 

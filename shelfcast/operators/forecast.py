@@ -10,15 +10,15 @@ from shelfcast.functions.periods import calendar_day, calendar_inputs, mondays_b
 from shelfcast.functions.quantities import capped, round_up
 from shelfcast.operators.activity import active_products
 from shelfcast.operators.features import ActiveRange, active_range, with_rolling_features
-from shelfcast.operators.history import LINE_ORDER, STORE_PRODUCT, first_name, product_lines
+from shelfcast.operators.history import LINE_ORDER, STORE_PRODUCT, product_lines
 from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.settings import DEFAULTS, ForecastSettings
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 
 def forecast_range(history: DataFrame, key: str = "pno") -> ActiveRange:
-    """The active range with what a forecast needs of each product: max_qty and product_name."""
-    return active_range(history, key, max_qty=F.max("qty"), product_name=first_name())
+    """The active range with each product's max_qty, which caps its forecast."""
+    return active_range(history, key, max_qty=F.max("qty"))
 
 
 def predicted_sell(settings: ForecastSettings = DEFAULTS) -> Column:
@@ -73,7 +73,8 @@ def best_lines(candidates: DataFrame, key: str = "pno") -> DataFrame:
 
 def candidate_profiles(candidates: DataFrame, active: ActiveRange) -> DataFrame:
     """Each product with a candidate line: its best line, number, recency, max_qty and name."""
-    return best_lines(candidates, active.key).join(active.products, active.key)
+    profiles = best_lines(candidates, active.key).join(active.products, active.key)
+    return active.with_names(checkpoint(profiles))
 
 
 def for_each_monday(products: DataFrame, start: date, end: date) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Reading export dates without being told their form."""
+"""Reading dates without being told their form."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import evaluated_once
+from shelfcast.functions.columns import evaluated_once, named
+from shelfcast.functions.dates import formatted_date
 from shelfcast.functions.periods import days
 from shelfcast.functions.text import ascii_lower
-from shelfcast.operators.export_audit import EXPORT
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.schemas import SOURCE_FILE
+
+ANY_FORM = ("auto",)
+"""Pass this as ``date_formats`` to have the forms found out."""
 
 # English month names. Any prefix of three or more letters is accepted.
 _MONTH_NAMES = [
@@ -32,13 +38,17 @@ _ORDINAL_SUFFIX = r"(?<=\d)(?:st|nd|rd|th)(?: of)?\b"
 _COMPACT_DAY = r"^((?:19|20)\d\d)(\d\d)(\d\d)(?!\d)"
 _PART = r"(\d{4}|\d{1,2}|[a-z]{3,9})"
 _SEPARATOR = r"[-/., ]{1,3}"
-_TIME = r"(?:(?:,? +|t)(\d{1,2}):([0-5]\d)(?::([0-5]\d(?:\.\d{1,6})?))? ?([ap]m)?)?"
+_SECONDS = r"(?::([0-5]\d(?:\.\d{1,6}+)?)(?:(?<=\.\d{6})\d+)?)?"
+_ZONE = r"(?: ?(?:z|utc|gmt|[+-]\d\d(?::?\d\d)?))?"
+_TIME = rf"(?:(?:,? +|t)(\d{{1,2}}):([0-5]\d){_SECONDS}(?: ?([ap]m))?{_ZONE})?"
 _DATE = rf"^{_PART}{_SEPARATOR}{_PART}{_SEPARATOR}{_PART}{_TIME}\z"
 
-# An export is read day first if that puts more of its dates, and at least this many different
-# ones, into the weeks just before it was made.
+# The columns that tell one export from another, as far as a table has them.
+_EXPORT_COLUMNS = ("store", "exported_at", SOURCE_FILE)
+# A reading of a date is plausible if it lies in the weeks just before the export was made.
 _RECENT_DAYS = 35
-_MIN_EVIDENCE = 2
+# Two-digit years run from 1950 to 2049. A stray year in the future would become the anchor.
+_LAST_YEAR = 2049
 
 
 def _plain(text: Column) -> Column:
@@ -63,10 +73,9 @@ def _month(part: Column) -> Column:
     return F.when(is_name, number.cast("int")).otherwise(part.try_cast("int"))
 
 
-def _year(part: Column, export_year: Column) -> Column:
-    """A two-digit year is the latest such year that is at most one after the export's."""
+def _year(part: Column) -> Column:
     year = part.try_cast("int")
-    in_century = export_year + 1 - F.pmod(export_year + 1 - year, F.lit(100))
+    in_century = _LAST_YEAR - F.pmod(_LAST_YEAR - year, F.lit(100))
     return F.when(F.length(part) == 2, in_century).when((F.length(part) == 4) & (year > 0), year)
 
 
@@ -78,7 +87,7 @@ def _timestamp(parts: Column, order: Column) -> Column:
     on_twelve_hour_clock = hour % 12 + F.when(half == "pm", 12).otherwise(0)
     hour = F.when(half == "", hour).when(hour.between(1, 12), on_twelve_hour_clock)
     return F.try_make_timestamp_ntz(
-        _year(year, F.year("exported_at")),
+        _year(year),
         _month(month),
         day.try_cast("int"),
         hour,
@@ -98,26 +107,64 @@ def _evident_order(parts: Column) -> Column:
     )
 
 
-def _with_parts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_parts", evaluated_once(_parts(F.col("date_text"))))
+def _exported_at(rows: DataFrame) -> Column:
+    is_typed = dict(rows.dtypes).get("exported_at", "").startswith(("timestamp", "date"))
+    return (F.col("exported_at") if is_typed else F.lit(None)).cast("timestamp_ntz")
+
+
+def _is_recent(sold_at: Column, exported_at: Column) -> Column:
+    return sold_at.between(exported_at - days(_RECENT_DAYS), exported_at)
+
+
+def _numeric_day(text: Column) -> Column:
+    return F.trim(F.regexp_substr(text, F.lit(r"^ *\d{1,2}[-/.]\d{1,2}[-/.]\d{2,4}")))
+
+
+def _with_usual_order(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_usual_order``: dmy if an export's dates with this separator make more sense so.
+
+    That takes more plausible dates than month first gives, and at least two different ones. Dates
+    with points are day first unless the evidence is against it.
+    """
 
+    def plausible_dates(order: str) -> Column:
+        sold_at = _timestamp(F.col("_parts"), F.lit(order))
+        is_recent = _is_recent(sold_at, F.col("_exported_at"))
+        return F.count_if(F.coalesce(is_recent, sold_at.isNotNull()))
+
+    dmy, mdy, has_points = F.col("dmy"), F.col("mdy"), F.col("_separator") == "."
+    export = [name for name in _EXPORT_COLUMNS if name in rows.columns]
+    shaped = rows.withColumn("_separator", F.regexp_substr(_numeric_day(text), F.lit(r"\D")))
+    day_first = (
+        shaped.withColumns({"_exported_at": _exported_at(rows), "_day": _numeric_day(text)})
+        .select(*export, "_separator", "_exported_at", "_day")
+        .distinct()
+        .withColumn("_parts", evaluated_once(_parts(F.col("_day"))))
+        .groupBy(*export, "_separator")
+        .agg(plausible_dates("dmy").alias("dmy"), plausible_dates("mdy").alias("mdy"))
+        .where(F.when(has_points, dmy >= mdy).otherwise((dmy > mdy) & (dmy >= 2)))
+        .select(*export, "_separator", F.lit("dmy").alias("_usual_order"))
+    )
+    joined = join_lookup(shaped, day_first, [*export, "_separator"], "left")
+    return joined.select(*map(named, rows.columns), "_usual_order")
 
-def _day_first_exports(exports: DataFrame) -> DataFrame:
-    """The exports whose numeric dates make more sense with the day first."""
-    parts, exported_at = F.col("_parts"), F.col("exported_at")
 
-    def recent_dates(order: str) -> Column:
-        sold_at = _timestamp(parts, F.lit(order))
-        return F.count_if(sold_at.between(exported_at - days(_RECENT_DAYS), exported_at))
+def _with_reading(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``_sold_at``, and the ``_order`` in which the text was read.
 
-    day_text = F.regexp_substr("date_text", F.lit(r"^ *\d{1,2}[-/.]\d{1,2}[-/.]\d+"))
-    texts = exports.select(*EXPORT, F.trim(day_text).alias("date_text")).distinct()
+    A stray date that the usual order would put after its own export is read the other way round.
+    """
+    parts, exported_at = F.col("_parts"), _exported_at(rows)
+    usual = F.coalesce("_usual_order", F.lit("mdy"))
+    other = F.translate(usual, "md", "dm")
+    is_future = _timestamp(parts, usual) > exported_at
+    order = F.when(is_future & _is_recent(_timestamp(parts, other), exported_at), other)
     return (
-        _with_parts(texts)
-        .groupBy(*EXPORT)
-        .agg(recent_dates("dmy").alias("dmy"), recent_dates("mdy").alias("mdy"))
-        .where((F.col("dmy") > F.col("mdy")) & (F.col("dmy") >= _MIN_EVIDENCE))
-        .select(*EXPORT, F.lit("dmy").alias("_usual_order"))
+        _with_usual_order(rows, text)
+        .withColumn("_parts", evaluated_once(_parts(text)))
+        .withColumn("_order", F.coalesce(_evident_order(parts), order, usual))
+        .withColumn("_sold_at", _timestamp(parts, F.col("_order")))
+        .drop("_parts", "_usual_order")
     )
 
 
@@ -125,14 +172,23 @@ def parse_free_form_dates(exports: DataFrame) -> DataFrame:
     """Add sold_at, read from date_text in whatever common form it has, and its date_order.
 
     Year-first, month-first and day-first dates are read, with month names or numbers, two- or
-    four-digit years, and an optional time. A date such as 3/4/2024 is read month first unless its
-    export is evidently day first. Impossible dates and all other text give null in both columns.
+    four-digit years, and an optional time. That is the store's own clock, so a zone is ignored. A
+    date such as 3/4/2024 is read month first unless its export is evidently day first. Impossible
+    dates and all other text give null in both columns.
     """
-    parts, order = F.col("_parts"), F.col("date_order")
-    return (
-        _with_parts(join_lookup(exports, _day_first_exports(exports), EXPORT, "left"))
-        .withColumn("date_order", F.coalesce(_evident_order(parts), "_usual_order", F.lit("mdy")))
-        .withColumn("sold_at", _timestamp(parts, order))
-        .withColumn("date_order", F.when(F.col("sold_at").isNotNull(), order))
-        .drop("_parts", "_usual_order")
-    )
+    order = F.when(F.col("_sold_at").isNotNull(), F.col("_order"))
+    read = _with_reading(exports, F.col("date_text"))
+    added = {"date_order": order, "sold_at": F.col("_sold_at")}
+    return read.withColumns(added).drop("_sold_at", "_order")
+
+
+def read_dates(rows: DataFrame, name: str, date_formats: Sequence[str]) -> DataFrame:
+    """Replace a text column by timestamps, null where it cannot be read.
+
+    ``date_formats`` are Spark datetime patterns, or ``ANY_FORM`` to read the dates as
+    ``parse_free_form_dates`` does. A table that names no store, export or file is one export.
+    """
+    if tuple(date_formats) != ANY_FORM:
+        return rows.withColumn(name, evaluated_once(formatted_date(F.col(name), date_formats)))
+    read = _with_reading(rows, F.col(name))
+    return read.withColumn(name, evaluated_once(F.col("_sold_at"))).drop("_sold_at", "_order")

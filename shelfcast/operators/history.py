@@ -8,6 +8,8 @@ Periods are measured back from the *anchor*, the latest sale in the data, never
 Uncoded lines can set the anchor but are neither ranked nor forecast.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from shelfcast.functions.codes import NO_CODE
 from shelfcast.functions.dates import history_date
 from shelfcast.functions.periods import active_since, ranked_since
 from shelfcast.functions.quantities import nan_as_null
+from shelfcast.functions.text import printed_number
+from shelfcast.operators.free_dates import read_dates
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.schemas import by_header, history_headers
 from shelfcast.settings import ACTIVE_DAYS, RANKING_MONTHS
@@ -24,11 +28,12 @@ LINE_ORDER = ["sold_at", "line_id"]
 STORE_PRODUCT = ["store", "pno"]
 
 
-def as_history(table: DataFrame, key: str = "pno") -> DataFrame:
+def as_history(table: DataFrame, key: str = "pno", date_formats: Sequence[str] = ()) -> DataFrame:
     """Check and normalise a caller's table.
 
     Its columns may have their table names or their CSV headers (Date, PNo or SKU, Memo, Qty), and
-    its dates and quantities may be typed or text.
+    its dates and quantities may be typed or text. Text dates are read in the usual forms and as
+    ISO 8601, unless ``date_formats`` says otherwise; see ``read_dates``.
     """
     headers = history_headers(key)
     if any(header in table.columns for name, header in headers.items() if header != name):
@@ -37,12 +42,14 @@ def as_history(table: DataFrame, key: str = "pno") -> DataFrame:
     require_columns(table.columns, headers, "the history")
 
     types = dict(table.dtypes)
-    sold_at, code = F.col("sold_at"), F.col(key)
-    if types["sold_at"] == "string":
+    sold_at, code, qty = F.col("sold_at"), F.col(key), F.col("qty")
+    if types["sold_at"] == "string" and date_formats:
+        table = read_dates(table, "sold_at", date_formats)
+    elif types["sold_at"] == "string":
         sold_at = history_date(sold_at)
     if types[key] == "string":
         code = F.nullif(code, F.lit(NO_CODE))
-    qty = nan_as_null(F.col("qty").try_cast("double"))
+    qty = printed_number(qty) if types["qty"] == "string" else nan_as_null(qty.cast("double"))
     return table.withColumns({"sold_at": sold_at.cast("timestamp_ntz"), key: code, "qty": qty})
 
 

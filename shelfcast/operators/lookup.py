@@ -1,25 +1,17 @@
 """Joining a large table, in which one key may dominate, to a table with one row per key."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.session import size_setting
 from shelfcast.sources.scratch import checkpoint
 
 _FIELD_BYTES = 16
 _ELEMENT_BYTES = 8
 _HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.01
-_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit in bytes, from a setting such as ``10485760b``, ``64MB`` or ``-1``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _SIZE_UNITS[unit]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,7 +25,8 @@ def fits_broadcast(table: DataFrame) -> bool:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             row_bytes += F.coalesce(F.array_size(name), F.lit(0)) * _ELEMENT_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table.sparkSession)
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def join_lookup(
@@ -43,14 +36,12 @@ def join_lookup(
 
     A lookup that is measured to be small is broadcast. Otherwise the rows of the thousand most
     frequent keys, null included, stay where they are and meet just their lookup rows by broadcast,
-    and only the remaining rows are shuffled. A stream cannot be sampled and is shuffled whole.
+    and only the remaining rows are shuffled.
     """
     on = list(on)
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if rows.isStreaming:
-        return rows.join(lookup.hint("merge"), on, how)
 
     key = F.struct(*on)
     counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(key.alias("_hot_key")).count()

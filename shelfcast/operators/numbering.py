@@ -30,18 +30,14 @@ def with_row_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def number_runs(rows: DataFrame, name: str, run: Sequence[str], restart: bool = False) -> DataFrame:
+def number_runs(rows: DataFrame, name: str, run: Sequence[str]) -> DataFrame:
     """Turn stored row ids into numbers from 1, without shuffling the rows.
 
     A *run* is a stretch of rows that lay together in one partition when they got their ids, such
-    as one file's. The columns ``run`` identify the runs and give their order. With ``restart``,
-    every run is numbered from 1.
+    as one file's. The columns ``run`` identify the runs and give their order.
     """
     runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.min(ROW_ID).alias("first_id"))
-    if restart:
-        runs = runs.withColumn("before", F.lit(0))
-    else:
-        runs = with_running_totals(checkpoint(runs), [], run, {"before": sum_before(F.col("size"))})
+    runs = with_running_totals(checkpoint(runs), [], run, {"before": sum_before(F.col("size"))})
     shifts = runs.select(*run, (F.col("before") - F.col("first_id") + 1).alias("_shift"))
     columns = [named(column) for column in rows.columns if column != ROW_ID]
     number = F.col(ROW_ID) + F.col("_shift")

@@ -74,12 +74,16 @@ def requested_mondays(validated: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def answer(requests: DataFrame, stores: DataFrame, quantities: DataFrame) -> DataFrame:
-    """Answer requests from one prepared weekly predicted_quantity per store and product."""
+def store_offers(stores: DataFrame, quantities: DataFrame) -> DataFrame:
+    """Each listed store's number of products and the sum of their weekly predicted_quantity."""
     prepared = quantities.groupBy("store").agg(
         F.count("*").alias("products"), F.sum("predicted_quantity").alias("weekly_quantity")
     )
-    offers = stores.select("store").join(prepared, "store", "left").fillna(0)
+    return stores.select("store").join(prepared, "store", "left").fillna(0)
+
+
+def answer(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """Answer requests from the ``store_offers``."""
     is_ok, mondays = F.col("status") == OK, F.col("mondays")
     return with_status(requests, offers).select(
         "request_id",

@@ -90,13 +90,16 @@ def frame_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines cleaned without their dates, typed as a history later; bad dates stay as null."""
     lines = cleaning.clean_without_dates(read_table(spark, sf_dir, "export_lines"))
     history = as_history(lines.withColumnRenamed("date_text", "sold_at"))
-    return history.select("seq", "sold_at", "pno", "memo")
+    return history.select("seq", "sold_at", "pno", "memo", "qty")
 
 
 FRAME_SOURCE_SQL = f"""
 WITH {EXPORTS}
 SELECT seq, coalesce(sold_at, try_strptime(date_text, '%Y-%m-%dT%H:%M:%S')) AS sold_at,
-       nullif(pno, 'N/A') AS pno, memo
+       nullif(pno, 'N/A') AS pno, memo,
+       CASE WHEN regexp_full_match(qty, ' *[+-]?[0-9.]+([eE][+-]?[0-9]+)? *')
+            THEN try_cast(qty AS DOUBLE)
+       END AS qty
 FROM checked
 WHERE NOT is_incomplete AND NOT is_credit
 """

@@ -26,6 +26,12 @@ def infer_export_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_files.infer_schemas(read_deliveries(spark, sf_dir))
 
 
+def recover_irregular_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recover the sales of files whose header repeats or misspells a name, or has no Date."""
+    files = read_deliveries(spark, sf_dir)
+    return jobs.recover_files(files, scratch_folder(spark, "recovered")).drop("file_name")
+
+
 def load_new_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each file into a stored history exactly once, and return the ledger of all files."""
     files = read_deliveries(spark, sf_dir)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import instant
-from shelfcast.jobs import forecasting, requests, weekly
-from shelfcast.jobs.history import open_history
+from shelfcast.jobs import forecasting, onboarding, requests, weekly
+from shelfcast.jobs.history import open_history, upsert_exports
 from shelfcast.models import two_stage
 from shelfcast.plans._inputs import sales_history
 from shelfcast.schemas import forecast_headers
@@ -19,6 +19,7 @@ FIRST_MONDAY = date(2024, 10, 28)
 TRAINING_CUTOFF = datetime(2024, 10, 14)
 CHOSEN_STORE = "cazzle_lane"
 CHOSEN_RANGE = (date(2024, 12, 24), date(2025, 1, 6))
+OUTLOOK_STORE = "brinmoor"
 
 
 def coming_weeks(count: int) -> tuple[date, date]:
@@ -67,6 +68,21 @@ def weekly_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weekly.weekly_refresh(history, exports, FIRST_MONDAY, scratch_folder(spark, "week"))
 
 
+def forecast_from_stored_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank and forecast one store from the stored history that a merge has brought up to date."""
+    path, stores = scratch_folder(spark, "history"), read_table(spark, sf_dir, "stores")
+    history = open_history(spark, path, read_table(spark, sf_dir, "sales_history"))
+    upsert_exports(history, read_table(spark, sf_dir, "export_lines"))
+    output = scratch_folder(spark, "forecast")
+    return requests.store_outlook(path, stores, OUTLOOK_STORE, *coming_weeks(2), output)
+
+
+def onboard_regional_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean exports with undeclared date forms; publish their best sellers and first forecast."""
+    exports, output = table_path(sf_dir, "regional_export_lines"), scratch_folder(spark, "region")
+    return onboarding.onboard_exports(spark, exports, FIRST_MONDAY, output)
+
+
 def forecast_overdue_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast only the active products that have not sold for more than three weeks."""
     settings = ForecastSettings(min_idle_weeks=3)

@@ -27,6 +27,37 @@ FROM merged
 """
 
 
+def history_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep every version of each sales line, with the time that it was in force."""
+    initial = read_table(spark, sf_dir, "sales_history")
+    entries = jobs.open_versions(spark, scratch_folder(spark, "versions"), initial)
+    return jobs.load_versions(entries, read_table(spark, sf_dir, "export_lines"))
+
+
+HISTORY_VERSIONS_SQL = f"""
+WITH {EXPORTS},
+entries AS (
+    SELECT line_id, store, sold_at, pno, memo, qty, seq, exported_at
+    FROM cleaned
+    WHERE line_id IS NOT NULL
+    UNION ALL
+    SELECT line_id, store, sold_at, pno, memo, if(isnan(qty), NULL, qty), NULL, NULL
+    FROM sales_history
+),
+changed AS (
+    FROM entries
+    QUALIFY (store, sold_at, pno, memo, qty) IS DISTINCT FROM
+            lag((store, sold_at, pno, memo, qty))
+                OVER (PARTITION BY line_id ORDER BY seq NULLS FIRST)
+)
+SELECT line_id, row_number() OVER in_order AS version_no, store, sold_at, pno, memo, qty,
+       seq AS source_seq, exported_at AS valid_from, lead(exported_at) OVER in_order AS valid_to,
+       lead(seq) OVER in_order IS NULL AS is_current
+FROM changed
+WINDOW in_order AS (PARTITION BY line_id ORDER BY seq NULLS FIRST)
+"""
+
+
 def refresh_rolling_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Update the stored four-line features for the exports, and list the lines that changed."""
     history = read_table(spark, sf_dir, "sales_history")

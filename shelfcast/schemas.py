@@ -1,13 +1,16 @@
 """Schemas of the input tables, and the headers that their columns carry in CSV files."""
 
+_EXPORT_LINES = (
+    "seq bigint, store string, exported_at timestamp_ntz, line_id bigint, doc_no string, "
+    "date_text string, memo string, item string, qty string, sales_price string, amount string"
+)
+
 TABLES = {
     "sales_history": (
         "line_id bigint, store string, sold_at timestamp_ntz, pno string, memo string, qty double"
     ),
-    "export_lines": (
-        "seq bigint, store string, exported_at timestamp_ntz, line_id bigint, doc_no string, "
-        "date_text string, memo string, item string, qty string, sales_price string, amount string"
-    ),
+    "export_lines": _EXPORT_LINES,
+    "regional_export_lines": _EXPORT_LINES,
     "export_files": (
         "file_id bigint, store string, file_name string, received_at timestamp_ntz, content string"
     ),
@@ -31,6 +34,9 @@ EXPORT_HEADERS = {
 }
 """The fields that every export must have."""
 
+SOURCE_FILE = "_file"
+"""The column in which rows that were read from CSV carry the path of their file."""
+
 KEY_HEADERS = {"pno": "PNo", "sku": "SKU"}
 """The product keys: a code derived from the item text, or a till's product number."""
 

@@ -1,5 +1,6 @@
 """A Spark session for the command line. The library itself works with any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,14 @@ _DEFAULTS = {
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A session's setting in bytes, from a value such as ``10485760b``, ``64MB`` or ``-1``."""
+    value = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", value).groups()
+    return int(number) * _SIZE_UNITS[unit]
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:

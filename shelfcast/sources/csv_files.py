@@ -1,111 +1,174 @@
-"""Exports and histories as files: CSV, or Parquet if the location ends in ``.parquet``."""
+"""Exports and histories as files. Whether they are CSV or Parquet is told from their content."""
 
-import posixpath
-from collections.abc import Sequence
-from urllib.parse import unquote
+import re
+from codecs import BOM_UTF8
+from collections.abc import Collection, Sequence
+from itertools import count
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.errors import require_columns
+from shelfcast.errors import MixedLayoutsError, require_columns
 from shelfcast.functions.columns import named
+from shelfcast.functions.csv_text import first_record, split_fields, unescaped
 from shelfcast.functions.text import blank_missing
 from shelfcast.operators.history import as_history
-from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
-from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
+from shelfcast.schemas import EXPORT_HEADERS, SOURCE_FILE, by_header, history_headers
+from shelfcast.session import size_setting
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Unless it is told the separator, Spark also rewrites the line breaks within quotes.
+QUOTED_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
+_HEADER_LINE = re.compile(rb"[^\r\n]+\r?\n")
 
 # Where a row of a CSV file came from: the file, the split of it, and its place in the split.
-_SPLIT = ["_file", "_split_start"]
+_SPLIT = [SOURCE_FILE, "_split_start"]
 _POSITION = [*_SPLIT, ROW_ID]
 _LINE_HEADERS = {**EXPORT_HEADERS, **history_headers("pno")}
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return storage.first_bytes(spark, path, 4) == b"PAR1"
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. If none does, a large file can be read in parallel."""
-    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(is_open).isEmpty()
+def _csv_reader(spark: SparkSession, path: str, largest_file: int) -> DataFrameReader:
+    """A reader that takes each file whole, unless one is large and no line leaves a quote open."""
+    reader = spark.read.options(**CSV_DIALECT)
+    if largest_file > size_setting(spark, "spark.sql.files.maxPartitionBytes"):
+        is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        if spark.read.text(path).where(is_open).isEmpty():
+            return reader
+    if _HEADER_LINE.match(storage.first_bytes(spark, path, 2**16).removeprefix(BOM_UTF8)):
+        return reader.options(**QUOTED_LINE_BREAKS)
+    return reader.options(multiLine=True)
 
 
-def _read_csv(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+def _without_line_ends(names: Sequence[str]) -> list[Column]:
+    """The fields of records that were ended at LF, without the CR of a CRLF."""
+    fields = []
+    for place, name in enumerate(names):
+        is_last = F.coalesce(*map(named, names[place + 1 :]), F.lit(None)).isNull()
+        shortened = F.nullif(F.left(named(name), F.length(named(name)) - 1), F.lit(""))
+        field = F.when(named(name).endswith("\r") & is_last, shortened).otherwise(named(name))
+        fields.append(field.alias(name))
+    return fields
+
+
+def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
+    """A distinct name for each field. The first field with a known header gets that column's.
+
+    Spark ignores case in names, so ``qty`` beside ``Qty`` becomes ``qty.1``, like a second ``Qty``.
+    """
+    known, names = by_header(headers), []
+    taken = {name.lower() for name in [*headers, *known, *_LINE_HEADERS, *_POSITION]}
+    for place, field in enumerate(header):
+        name = known.pop(field, None)
+        if name is None:
+            field = field or f"Unnamed: {place}"
+            choices = (f"{field}.{number}" if number else field for number in count())
+            name = next(choice for choice in choices if choice.lower() not in taken)
+            taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def _require_one_layout(spark: SparkSession, path: str, header: list[str]) -> None:
+    """Refuse a file without the header record, instead of mixing up its columns."""
+    line = F.col("value")
+    fields = F.transform(split_fields(first_record(line)), unescaped)
+    fits = line.contains(max(header, key=len).split('"')[0]) & (fields == F.lit(header))
+    files = spark.read.text(path).where(line != "").groupBy("_metadata.file_path")
+    if other := files.agg(F.bool_or(fits).alias("fits")).where(~F.col("fits")).first():
+        raise MixedLayoutsError(f"CSV header does not conform to {', '.join(header)}: {other[0]}")
+
+
+def _read_csv(
+    spark: SparkSession, path: str, headers: dict[str, str], optional: Collection[str] = ()
+) -> DataFrame:
     """Read CSV files of one layout as text, with each row's position, under their column names.
 
-    Several files must have the same header, without empty or repeated names; for any others, see
-    ``read_export_folder``.
+    For files of differing layouts, see ``read_export_folder``.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=_has_quoted_line_breaks(spark, path))
-    rows = reader.csv(path)
-    require_columns(rows.columns, headers.values(), path)
-    if len(rows.inputFiles()) > 1:
-        # Spark then fails on a file with another header, instead of mixing up its columns.
-        rows = reader.csv(path, rows.schema, enforceSchema=False)
-    split = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    placed = with_row_ids(rows.withColumns(dict(zip(_SPLIT, split))))
-    return placed.withColumnsRenamed(by_header(headers))
-
-
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
+    reader = _csv_reader(spark, path, largest or 0)
+    first_fields = reader.csv(path, header=False).first() or ()
+    header = [(field or "").removesuffix("\r") for field in first_fields]
+    require_columns(header, [headers[name] for name in headers if name not in optional], path)
+    if files > 1:
+        _require_one_layout(spark, path, header)
+    names = _column_names(header, headers)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    is_empty_line = named(names[0]).eqNullSafe("\r") & F.coalesce(*map(named, names[1:])).isNull()
+    rows = reader.csv(path, schema, header=True).where(~is_empty_line)
+    split = ["_metadata.file_path", "_metadata.file_block_start"]
+    return with_row_ids(rows.select(*_without_line_ends(names), *split).toDF(*names, *_SPLIT))
+
+
+def read_exports(spark: SparkSession, path: str, with_dates: bool = True) -> DataFrame:
     """Read raw export rows, refusing them if a required column is absent."""
-    if not _is_parquet(path):
-        return _read_csv(spark, path, EXPORT_HEADERS)
+    optional = ["pno"] if with_dates else ["pno", "date_text"]
+    if not _is_parquet(spark, path):
+        return _read_csv(spark, path, {**EXPORT_HEADERS, "pno": _LINE_HEADERS["pno"]}, optional)
     exports = spark.read.parquet(path)
-    require_columns(exports.columns, ["seq", *EXPORT_HEADERS], path)
+    required = ["seq", *(name for name in EXPORT_HEADERS if name not in optional)]
+    require_columns(exports.columns, required, path)
     return exports
 
 
 def read_history(
-    spark: SparkSession, path: str, key: str = "pno", ordered: bool = True
+    spark: SparkSession,
+    path: str,
+    key: str = "pno",
+    ordered: bool = True,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Read a history, refusing it if a required column is absent.
 
     CSV is parsed once into a scratch table. Its missing markers, ``N/A`` among them, become null.
     If ``ordered``, its lines get their place in the files as line_id, which a forecast needs for
-    lines of equal time and a ranking does not.
+    lines of equal time and a ranking does not. For ``date_formats``, see ``read_dates``.
     """
-    if _is_parquet(path):
-        return as_history(spark.read.parquet(path), key)
+    if _is_parquet(spark, path):
+        return as_history(spark.read.parquet(path), key, date_formats)
     headers = history_headers(key)
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
-    text = _read_csv(spark, path, headers).select(*fields, *_POSITION)
-    lines = as_history(text, key)
+    # The part files of a history are no exports of their own, so they share one form of dates.
+    run = ["_part_file", *_SPLIT[1:]]
+    text = _read_csv(spark, path, headers).select(*fields, *_POSITION).toDF(*headers, *run, ROW_ID)
+    lines = as_history(text, key, date_formats)
     if not ordered:
         return materialize(lines.select(*headers))
-    return number_runs(materialize(lines), "line_id", _SPLIT).select("line_id", *headers)
+    return number_runs(materialize(lines), "line_id", run).select("line_id", *headers)
 
 
 def read_export_folder(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Read the CSV files under a folder as a table of deliveries, numbered in order of path.
+    """Read the CSV files under a folder as a table of deliveries.
 
+    A file's id is a hash of its path, so it needs no join and stays the same when files are added.
     Unless a store is given, a file belongs to the store that its own folder is named after.
     """
     files = spark.read.load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
     )
-    # Spark lists empty files but never scans them, so the deliveries come from its listing.
-    paths = sorted(files.inputFiles())
-    places = [posixpath.split(unquote(path)) for path in paths]
-    columns = {
-        "path": paths,
-        "file_id": range(1, len(paths) + 1),
-        "store": [store or posixpath.basename(parent) for parent, _ in places],
-        "file_name": [name for _, name in places],
-    }
-    schema = "path string, file_id bigint, store string, file_name string"
-    listed = spark.createDataFrame(pa.table(columns), schema)
     contents = files.select(F.input_file_name().alias("path"), F.col("content").cast("string"))
-    unscanned = listed.join(contents.select("path"), "path", "left_anti")
-    empty = unscanned.withColumn("content", F.lit(""))
-    return join_lookup(contents, listed, ["path"]).unionByName(empty).drop("path")
+    # Spark lists empty files but never scans them.
+    unscanned = storage.input_files(files).join(contents.select("path"), "path", "left_anti")
+
+    def path_part(place: int) -> Column:
+        encoded = F.split_part("path", F.lit("/"), F.lit(place))
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+    return contents.union(unscanned.withColumn("content", F.lit(""))).select(
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
+        (F.lit(store) if store else path_part(-2)).alias("store"),
+        path_part(-1).alias("file_name"),
+        "content",
+    )
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -10,7 +10,7 @@ from shelfcast.errors import MissingOutputError
 from shelfcast.operators.forecast import reading_order
 from shelfcast.schemas import by_header, forecast_headers
 from shelfcast.sources import storage
-from shelfcast.sources.csv_files import CSV_DIALECT, write_csv
+from shelfcast.sources.csv_files import CSV_DIALECT, QUOTED_LINE_BREAKS, write_csv
 from shelfcast.sources.scratch import checkpoint
 
 FORMATS = ("csv", "json")
@@ -60,7 +60,8 @@ class ForecastFiles:
         stores = ["store"] if by_store else []
         is_scored = "sell_probability" in forecast.columns
         order = reading_order(self.key) if is_scored else ["forecast_date", self.key]
-        ordered = checkpoint(forecast.orderBy(*stores, *order).select(*headers, *stores))
+        ordered = forecast.orderBy(*stores, *order).select(*headers, *stores)
+        ordered = checkpoint(ordered, outlast_scope=True)
         records = ordered.withColumnsRenamed(headers)
         write_csv(records, self.csv, stores)
         as_json = storage.overwriting(records, self.json)
@@ -83,7 +84,7 @@ class ForecastFiles:
         if by_store:
             types["store"] = "string"
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        options = {**CSV_DIALECT, "multiLine": True} if file_format == "csv" else {}
+        options = {**CSV_DIALECT, **QUOTED_LINE_BREAKS} if file_format == "csv" else {}
         records = spark.read.load(path, file_format, schema, mode="FAILFAST", **options)
         forecast = records.withColumnsRenamed(by_header(headers))
         # A key or a store is never null, so one that reads as null was the empty text.

@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes in a block as soon as the block ends."""
+    """Remove the scratch folders and checkpoints that this thread makes in a block at its end."""
     with ExitStack() as cleanups:
         cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
@@ -47,19 +47,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, outlast_scope: bool = False) -> DataFrame:
     """Compute rows once and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = storage.Checkpoint(rows)
+    if not outlast_scope and (cleanups := _cleanups.get()):
+        cleanups.callback(stored.remove)
+    return stored.rows
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch Parquet table.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once into a scratch Parquet table, kept by a column if one is given.
 
     Unlike a checkpoint, later passes read only the columns they need, and Spark plans joins from
     the table's real size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -44,10 +45,42 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under this path."""
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of one data file at or under a path or pattern; nothing if there is none."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    for match in file_system.globStatus(location) or []:
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() and not file.getPath().getName().startswith(("_", ".")):
+                with closing(file_system.open(file.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
+    return b""
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for a table, without copying it to Python."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, refusing to replace one."""
+    file_system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise LocationError(f"{path} was written by someone else meanwhile")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -56,13 +89,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-class TemporaryFolder:
-    """A folder with a new, random name, which does not outlast the application."""
+class NewFolder:
+    """A folder that this object makes, and may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._file_system, self._location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        self._file_system, self._location = _resolve(spark, path)
+        if self._file_system.exists(self._location):
+            raise LocationError(f"{path} exists already")
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
         self.path: str = self._location.toString()
 
     def remove(self) -> None:
@@ -71,6 +105,28 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(NewFolder):
+    """A folder with a new, random name, which does not outlast the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.deleteOnExit(self._location)
+
+
+class Checkpoint:
+    """Rows that this object has Spark write to a new folder, which it may therefore remove."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+
+    def remove(self) -> None:
+        """Remove the folder now, instead of when the JVM happens to collect its garbage."""
+        folder = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        if folder.isDefined():
+            file_system, location = _resolve(self.rows.sparkSession, folder.get())
+            file_system.delete(location, True)
+
+
 def contains(spark: SparkSession, outer: str, inner: str) -> bool:
     """Whether one location equals another or lies inside it."""
     outer, inner = (_resolve(spark, path)[1].toString().rstrip("/") for path in (outer, inner))

@@ -1,44 +1,67 @@
 """A Parquet table that can be appended to or upserted, and that a stopped write cannot damage.
 
-Every write goes to a new folder, which counts only once Spark has marked it complete::
+::
 
-    <path>/snapshot/commit=0000000001-<label>/    all rows
-    <path>/changes/commit=0000000002-<label>/     rows added, replaced or removed since
+    <path>/data/_write=<random>/_part=<number>/    rows, never changed once written
+    <path>/versions/0000000001.json                the parts that make up the table
 
-A write costs as much as its changes, not as much as the table. Reading takes the newest snapshot
-and applies the later changes. There must be one writer at a time. Nothing is ever deleted here;
-``superseded`` lists the folders that a retention job may remove.
+A table with a key is cut into ranges of that key. An upsert rewrites only the parts that its keys
+fall into, and reading is a plain scan. A write counts once its version file exists, and nothing
+that a reader or writer looks at grows with the number of writes. There must be one writer at a
+time.
 """
 
+import json
+import time
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import storage
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+PART_ROWS_SETTING = "spark.shelfcast.partRows"
 
-# Changes are folded into a new snapshot once they are both this many and this large beside it.
-_COMPACT_AFTER_COMMITS = 16
-_COMPACT_AFTER_SHARE = 0.25
+_PART_ROWS = 2_000_000
+_MAX_PARTS = 4096
+# A table is cut anew when it has grown by this factor, which adds a constant cost to each row.
+_GROWTH = 4
+# This many appended parts of similar size are folded into one.
+_FOLDED_PARTS = 16
+_REMEMBERED_LABELS = 100
 
 
-class _Commit(NamedTuple):
+class _Part(NamedTuple):
+    write: str
     number: int
-    kind: str
-    label: str
-    folder: str
+    rows: int
 
-    @classmethod
-    def at(cls, folder: str) -> "_Commit":
-        kind, name = folder.split("/")[-2:]
-        number, label = name.removeprefix("commit=").split("-", 1)
-        return cls(int(number), kind, label, folder)
+
+class _Version(NamedTuple):
+    """A part spans 2**shift positions, as was decided when the table had ``cut_at_rows`` rows."""
+
+    number: int = 0
+    parts: Sequence[_Part] = ()
+    labels: Sequence[str] = ()
+    shift: int = 63
+    cut_at_rows: int = 0
+
+
+def is_stored_table(spark: SparkSession, path: str) -> bool:
+    """Whether a write to a stored table at this path has completed."""
+    return not storage.is_file(spark, path) and storage.exists(spark, _version_file(path, 1))
+
+
+def _version_file(path: str, number: int) -> str:
+    return f"{path}/versions/{number:010d}.json"
 
 
 class StoredTable:
@@ -49,7 +72,11 @@ class StoredTable:
         path: The table's folder.
         schema: Its columns, in DDL form.
         key: The columns that ``upsert`` replaces rows by. Without a key, use ``append``.
-        partition_by: A non-null column that the files are kept by, if any.
+        partition_by: A non-null column that each part's files are kept by, if any.
+        position: A whole number computed from the key, close for rows that change together. By
+            default it is a hash of the key.
+        retention: How long readers may go on using a replaced version. After that, this object
+            removes the folders that it wrote itself. For the others, see ``superseded``.
     """
 
     def __init__(
@@ -59,6 +86,8 @@ class StoredTable:
         schema: str,
         key: Sequence[str] = (),
         partition_by: str | None = None,
+        position: Column | None = None,
+        retention: timedelta = timedelta(days=1),
     ):
         self.spark = spark
         self.path = path
@@ -66,91 +95,175 @@ class StoredTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = [partition_by] if partition_by else []
+        if position is None:
+            position = F.shiftrightunsigned(F.xxhash64(*key), 1) if key else F.lit(0)
+        self._position = position.cast("long")
+        self._retention = retention
+        self._own_folders: dict[str, storage.NewFolder] = {}
+        self._expiries: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
+        return is_stored_table(self.spark, self.path)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has completed, so that a retry can skip it."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether a recent write with this label has completed, so that a retry can skip it."""
+        return label in self._latest().labels
 
     def version(self) -> list[str]:
-        """The folders that make up the table now. They change with every write."""
-        return [commit.folder for commit in self._live_commits()]
+        """The folders that make up the table now. They change whenever its rows do."""
+        return [self._folder(part) for part in self._latest().parts]
 
     def superseded(self) -> list[str]:
-        """The folders from before the newest snapshot, which no new reader needs."""
-        oldest_live = min((commit.number for commit in self._live_commits()), default=0)
-        return [commit.folder for commit in self._attempts() if commit.number < oldest_live]
+        """The folders that no new reader needs, for a retention job to remove between writes."""
+        live = {part.write for part in self._latest().parts}
+        folders = storage.glob(self.spark, f"{self.path}/data/_write=*")
+        return [folder for folder in folders if folder.rpartition("=")[2] not in live]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        live = self._live_commits()
-        snapshot = self._scan(live, _SNAPSHOT)
-        changes = self._scan(live, _CHANGES)
-        if self.key:
-            snapshot = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-            if sum(commit.kind == _CHANGES for commit in live) > 1:
-                newest = F.max("commit").over(Window.partitionBy(*self.key))
-                changes = changes.withColumn("_newest", newest).where("commit = _newest")
-            changes = changes.where(F.col("_removed").isNull())
-        return snapshot.select(*self._columns).unionByName(changes.select(*self._columns))
+        return self._scan(self._latest().parts)
+
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the parts that some keys fall into."""
+        version = self._latest()
+        return self._scan(self._split(version, self._part_numbers(keys, version))[0])
+
+    def far_from(self, keys: DataFrame) -> DataFrame:
+        """The rows that are not ``near`` some keys."""
+        version = self._latest()
+        return self._scan(self._split(version, self._part_numbers(keys, version))[1])
+
+    def untouched_since(self, version: Sequence[str]) -> DataFrame:
+        """The rows of the parts that were already there at an earlier ``version``."""
+        earlier = set(version)
+        return self._scan([part for part in self._latest().parts if self._folder(part) in earlier])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._write(rows.select(*self._columns), _SNAPSHOT, label)
+        self._write_whole(rows.select(*self._columns), self._latest(), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key."""
-        self._write_changes(rows.select(*self._columns), label)
+        version, by_size = self._latest(), defaultdict(list)
+        for part in version.parts:
+            by_size[part.rows.bit_length() // 4].append(part)
+        folded = next((alike for alike in by_size.values() if len(alike) >= _FOLDED_PARTS), [])
+        others = [part for part in version.parts if part not in folded]
+        written = self._write(rows.select(*self._columns).union(self._scan(folded)), version)
+        self._commit(version, [*others, *written], label)
+
+    def update(
+        self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> DataFrame:
+        """Replace the parts that some keys fall into by what ``merge`` makes of their rows.
+
+        ``merge`` may add, change or drop only rows with those keys. The written rows are returned,
+        with any further columns that it gave. A table that has outgrown its parts is written whole.
+        """
+        version = self._latest()
+        numbers = self._part_numbers(keys, version)
+        size = sum(part.rows for part in version.parts)
+        if numbers and not 0 < size <= _GROWTH * max(version.cut_at_rows, self._part_rows() // 8):
+            rows = merge(self._scan(version.parts))
+            written = self._write_whole(rows, version, label)
+        else:
+            touched, others = self._split(version, numbers)
+            rows, written = merge(self._scan(touched)), []
+            if numbers:
+                written = self._write(rows, version, many_parts=len(numbers) > 2)
+                self._commit(version, [*others, *written], label)
+        return self._scan(written, rows.schema.toNullable().toDDL())
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> None:
         """Let these rows replace all stored rows with their keys, and drop the ``removed`` keys."""
-        changes = rows.select(*self._columns)
+        rows = materialize(rows.select(*self._columns))
+        keys = rows.select(*self.key)
         if removed is not None:
-            removals = removed.select(*self.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_changes(changes, label)
-
-    def compact(self) -> None:
-        """Write the table as one snapshot, which takes over the label of the latest write."""
-        if commits := self._commits():
-            self.replace(self.read(), commits[-1].label)
-
-    def _attempts(self) -> list[_Commit]:
-        return sorted(map(_Commit.at, storage.glob(self.spark, f"{self.path}/*/commit=*")))
-
-    def _commits(self) -> list[_Commit]:
-        markers = storage.glob(self.spark, f"{self.path}/*/commit=*/{storage.SUCCESS_MARKER}")
-        return sorted(_Commit.at(marker.rpartition("/")[0]) for marker in markers)
-
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _scan(self, commits: Sequence[_Commit], kind: str) -> DataFrame:
-        schema = f"{self._schema}, _removed boolean, commit string"
-        folders = [commit.folder for commit in commits if commit.kind == kind]
-        if not folders:
+            keys = keys.union(removed.select(*self.key))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(keys, self.key, "left_anti"))
+
+        self.update(keys, merge, label)
+
+    def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so the last is found by bisection, not by listing."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self.spark, _version_file(self.path, number))
+
+        absent = 1
+        while not is_absent(absent):
+            absent *= 2
+        number = bisect_left(range(1, absent), True, key=is_absent)
+        if number == 0:
+            return _Version()
+        saved = json.loads(storage.read_text(self.spark, _version_file(self.path, number)))
+        return _Version(**{**saved, "parts": [_Part(*part) for part in saved["parts"]]})
+
+    def _part_rows(self) -> int:
+        return int(self.spark.conf.get(PART_ROWS_SETTING, str(_PART_ROWS)))
+
+    def _write_whole(self, rows: DataFrame, version: _Version, label: str | None) -> list[_Part]:
+        """Choose the width of parts for these rows, ignoring outlying positions, and write them."""
+        if self.key:
+            usual_range = F.percentile_approx(self._position, [0.01, 0.99])
+            count, ends = rows.agg(F.count("*"), usual_range).first()
+            part_rows = max(self._part_rows(), count * _GROWTH // _MAX_PARTS)
+            width = (ends[1] - ends[0] + 1) * part_rows // count if count else 0
+            version = version._replace(shift=min(width.bit_length(), 63), cut_at_rows=count)
+        written = self._write(rows, version, many_parts=version.cut_at_rows > self._part_rows())
+        self._commit(version, written, label)
+        return written
+
+    def _part(self, version: _Version) -> Column:
+        return F.pmod(F.shiftright(self._position, version.shift), F.lit(_MAX_PARTS)).cast("int")
+
+    def _part_numbers(self, keys: DataFrame, version: _Version) -> set[int]:
+        return {number for (number,) in keys.select(self._part(version)).distinct().collect()}
+
+    @staticmethod
+    def _split(version: _Version, numbers: set[int]) -> tuple[list[_Part], list[_Part]]:
+        touched = [part for part in version.parts if part.number in numbers]
+        return touched, [part for part in version.parts if part.number not in numbers]
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/data/_write={part.write}/_part={part.number}"
+
+    def _scan(self, parts: Sequence[_Part], schema: str | None = None) -> DataFrame:
+        schema = schema or self._schema
+        if not parts:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.load(folders, "parquet", schema, basePath=f"{self.path}/{kind}")
+        folders = [self._folder(part) for part in parts]
+        with_folders = f"{schema}, _write string, _part int"
+        rows = self.spark.read.load(folders, "parquet", with_folders, basePath=f"{self.path}/data")
         # Spark files the empty text under the same folder as null.
-        return rows.fillna("", self._partition_by) if self._partition_by else rows
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
-        folder = f"{self.path}/{kind}/commit={number:010d}-{label or uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(folder)
-
-    def _write_changes(self, changes: DataFrame, label: str | None) -> None:
-        self._write(changes, _CHANGES, label)
-        oldest, *later = self._live_commits()
-        if later and len(later) % _COMPACT_AFTER_COMMITS == 0:
-            oldest_bytes = storage.size_in_bytes(self.spark, oldest.folder)
-            later_bytes = sum(storage.size_in_bytes(self.spark, commit.folder) for commit in later)
-            if later_bytes >= _COMPACT_AFTER_SHARE * oldest_bytes:
-                self.compact()
+        rows = rows.fillna("", self._partition_by) if self._partition_by else rows
+        return rows.select(*StructType.fromDDL(schema).names)
+
+    def _write(self, rows: DataFrame, version: _Version, many_parts: bool = False) -> list[_Part]:
+        write, by = uuid.uuid4().hex, ["_part", *self._partition_by]
+        folder = storage.NewFolder(self.spark, f"{self.path}/data/_write={write}")
+        self._own_folders[write] = folder
+        rows = rows.withColumn("_part", self._part(version))
+        if many_parts:
+            # Otherwise every task would write a small file into every part.
+            rows = rows.hint("rebalance", *by)
+        rows.write.partitionBy(*by).parquet(folder.path, mode="append")
+        sizes = self.spark.read.schema(rows.schema).parquet(folder.path).groupBy("_part").count()
+        return [_Part(write, *size) for size in sorted(sizes.collect())]
+
+    def _commit(self, version: _Version, parts: Sequence[_Part], label: str | None) -> None:
+        labels = [*version.labels, label][-_REMEMBERED_LABELS:] if label else version.labels
+        version = version._replace(number=version.number + 1, parts=parts, labels=labels)
+        text = json.dumps(version._asdict())
+        storage.publish_text(self.spark, _version_file(self.path, version.number), text)
+
+        now = time.monotonic()
+        for write in self._own_folders.keys() - {part.write for part in parts}:
+            if self._expiries.setdefault(write, now + self._retention.total_seconds()) <= now:
+                self._own_folders.pop(write).remove()
+                del self._expiries[write]

@@ -10,29 +10,35 @@ from shelfcast.operators.history import STORE_PRODUCT, as_history, product_lines
 from shelfcast.operators.product_state import STATE_SCHEMA, merge_states, product_states
 from shelfcast.operators.spells import SPELL_SCHEMA, join_spells, spell_pieces
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.running import first_deliveries, fold_into, start_batches
+from shelfcast.streaming.running import fold_into, start_batches, start_first_deliveries
 
 _WEEKLY_SCHEMA = "sku bigint, week_start date, lines bigint, qty double, max_qty double"
 
 
 def weekly_demand_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``keep_weekly_demand`` maintains."""
-    return StoredTable(spark, f"{folder}/weekly_demand", _WEEKLY_SCHEMA, key=["sku", "week_start"])
+    key, week = ["sku", "week_start"], F.unix_date("week_start")
+    return StoredTable(spark, f"{folder}/weekly_demand", _WEEKLY_SCHEMA, key, position=week)
+
+
+def _weekly_totals(weeks: DataFrame) -> DataFrame:
+    return weeks.groupBy("sku", "week_start").agg(
+        F.sum("lines").alias("lines"), total("qty").alias("qty"), F.max("max_qty").alias("max_qty")
+    )
 
 
 def keep_weekly_demand(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each SKU's weekly lines, qty and largest line current, counting a line_id only once."""
     table = weekly_demand_table(feed.sparkSession, folder)
+
+    def apply(batch: DataFrame, label: str) -> None:
+        weeks = _weekly_totals(batch.withColumns({"lines": F.lit(1), "max_qty": F.col("qty")}))
+        fold_into(table, weeks, _weekly_totals, label)
+
     lines = product_lines(as_history(feed, "sku"), "sku").select(
         "line_id", "sku", week_start(F.col("sold_at")).alias("week_start"), "qty"
     )
-    weeks = (
-        first_deliveries(lines, "line_id")
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("lines"), total("qty").alias("qty"), F.max("qty").alias("max_qty"))
-    )
-    # Batches hold whole totals, not increments, so writing one again changes nothing.
-    return start_batches(weeks, table.upsert, f"{folder}/checkpoint", every)
+    return start_first_deliveries(lines, apply, f"{folder}/checkpoint", every)
 
 
 def product_state_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -2,7 +2,8 @@
 
 A store's six months are the whole months after its cutoff plus a part of the cutoff's month. So
 the stream keeps monthly totals, and single sales filed by month, of which a refresh reads only the
-cutoff's month. The anchor never moves back, so sales from before that month are not stored at all.
+cutoff's month. The anchor never moves back, so sales from before that month are not stored at all,
+and the totals of months that it has left behind are retired.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,16 @@ def _monthly_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*_PRODUCT_MONTH).agg(total("qty").alias("qty"))
 
 
+def _retire(months: StoredTable, cutoffs: DataFrame) -> None:
+    """Drop each store's totals from before its cutoff's month, rewriting only where they lie."""
+    is_past = F.col("month_start") < F.col("cutoff_month")
+
+    def without_past(stored: DataFrame) -> DataFrame:
+        return join_lookup(stored, cutoffs, ["store"]).where(~is_past).select(*stored.columns)
+
+    months.update(join_lookup(months.read(), cutoffs, ["store"]).where(is_past), without_past)
+
+
 def _ranking(months: DataFrame, sales: DataFrame, cutoffs: DataFrame) -> DataFrame:
     month, cutoff_month = F.col("month_start"), F.col("cutoff_month")
     cutoff_months = cutoffs.agg(F.collect_set(cutoff_month)).scalar()
@@ -62,7 +73,8 @@ def keep_top_products(lines: DataFrame, folder: str, every: str | None = None) -
     """Keep each store's ten best sellers of its last six months current."""
     spark = lines.sparkSession
     anchors = StoredTable(spark, f"{folder}/anchors", _ANCHORS_SCHEMA)
-    months = StoredTable(spark, f"{folder}/months", _MONTHS_SCHEMA, key=_PRODUCT_MONTH)
+    month = F.unix_date("month_start")
+    months = StoredTable(spark, f"{folder}/months", _MONTHS_SCHEMA, _PRODUCT_MONTH, position=month)
     sales = StoredTable(spark, f"{folder}/sales", _SALES_SCHEMA, partition_by="month_start")
     ranking = ranking_table(spark, folder)
 
@@ -79,6 +91,7 @@ def keep_top_products(lines: DataFrame, folder: str, every: str | None = None) -
         if not sales.has(label):
             sales.append(recent, label)
         fold_into(months, _monthly_totals(recent), _monthly_totals, label)
+        _retire(months, cutoffs)
         ranking.replace(_ranking(months.read(), sales.read(), cutoffs))
 
     dated_lines = dated(as_history(lines)).select(*STORE_PRODUCT, "sold_at", "qty")

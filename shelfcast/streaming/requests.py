@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.requests import answer
-from shelfcast.streaming.running import first_deliveries, start_appending
+from shelfcast.operators.requests import answer, store_offers
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.stored_table import StoredTable
+from shelfcast.streaming.running import start_first_deliveries
 
 _ANSWER_SCHEMA = (
     "request_id bigint, status string, mondays int, products bigint, total_quantity double"
 )
 
 
+def _answer_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/answers", _ANSWER_SCHEMA)
+
+
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers that ``answer_continuously`` has given so far."""
-    return spark.read.schema(_ANSWER_SCHEMA).parquet(f"{folder}/answers")
+    return _answer_table(spark, folder).read()
 
 
 def answer_continuously(
@@ -28,5 +34,11 @@ def answer_continuously(
     ``quantities`` holds a weekly predicted_quantity per store and product. It is summed per store
     once, when the stream starts.
     """
-    answers = answer(first_deliveries(requests, "request_id"), stores, quantities)
-    return start_appending(answers, f"{folder}/answers", f"{folder}/checkpoint", every)
+    table = _answer_table(requests.sparkSession, folder)
+    offers = materialize(store_offers(stores, quantities))
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if not table.has(label):
+            table.append(answer(batch, offers), label)
+
+    return start_first_deliveries(requests, apply, f"{folder}/checkpoint", every)

@@ -7,9 +7,8 @@ Each keeps its checkpoint and its tables in one folder, and resumes from there a
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast.sources.scratch import materialize, scratch_scope
@@ -92,22 +91,37 @@ def fold_into(
 
     Batches are aggregated before they meet the state, so a hot key costs no more than any other.
     """
-    if not table.has(label):
-        partials = materialize(partials)
-        touched = table.read().join(partials.select(*table.key), table.key, "left_semi")
-        table.upsert(merge(touched.unionByName(partials)), label)
+    if table.has(label):
+        return
+    partials = materialize(partials)
+    keys = partials.select(*table.key)
 
+    def fold(stored: DataFrame) -> DataFrame:
+        touched = stored.join(keys, table.key, "left_semi")
+        merged = merge(touched.unionByName(partials)).select(*stored.columns)
+        return merged.unionByName(stored.join(keys, table.key, "left_anti"))
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Pass each id once, however far apart its identical copies arrive.
+    table.update(keys, fold, label)
 
-    Streaming deduplication shuffles every row, so a line redelivered millions of times would
-    swamp one task. Copies are therefore first dropped within each Arrow batch, where they are read.
-    """
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[id_column]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+def start_first_deliveries(
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Like ``start_batches``, but pass each row once, however far apart its copies arrive.
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([id_column])
+    Streaming deduplication shuffles every copy, so a line redelivered millions of times would swamp
+    one task. An aggregate merges copies where they are read. It notes the first and the last batch
+    that held a row, and the row is new if these are the same.
+    """
+    batch_time = F.col("_batch_time")
+    seen = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+    )
+
+    def apply_new(batch: DataFrame, label: str) -> None:
+        # Storing the batch updates the stream's state exactly once, whatever ``apply`` reads.
+        apply(materialize(batch.where("_is_new").drop("_is_new")), label)
+
+    return start_batches(seen, apply_new, checkpoint, every)

@@ -1,12 +1,14 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from shelfcast.session import build_session
+from shelfcast.sources.stored_table import PART_ROWS_SETTING
 from tests import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import assert_scales, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,12 +28,44 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many blocks, and nothing fits a broadcast."""
-    settings = {MIN_BLOCK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make small tables take the paths of large ones: many blocks and parts, and no broadcasts."""
+    settings = {
+        MIN_BLOCK_ROWS_SETTING: "1",
+        PART_ROWS_SETTING: "150",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield
 
 
+@pytest.fixture
+def stored_frames(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Everything that a test writes, checkpoints or streams, whose plans its result hides."""
+    frames = []
+
+    def record(owner: type, name: str) -> None:
+        method = getattr(owner, name)
+
+        def recording(self, *args, **kwargs):
+            frames.append(self if isinstance(self, DataFrame) else self._df)
+            return method(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrameWriter, "parquet")
+    record(DataFrameWriter, "save")
+    record(DataStreamWriter, "start")
+    record(type(spark.range(0)), "checkpoint")
+    return frames
+
+
+@pytest.fixture
+def must_scale(stored_frames: list[DataFrame]) -> Iterator[None]:
+    """Hold all that a test stores on its way to the standard of ``assert_scales``."""
+    yield
+    assert_scales(*stored_frames)
+
+
 @pytest.fixture(scope="session")
 def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())

@@ -217,4 +217,5 @@ def stores() -> list[tuple]:
 
 def all_tables() -> dict[str, list[tuple]]:
     builders = [sales_history, sku_lines, export_lines, export_files, forecast_requests, stores]
-    return {build.__name__: build() for build in builders}
+    tables = {build.__name__: build() for build in builders}
+    return {**tables, "regional_export_lines": export_lines()}

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.history import as_history
 from shelfcast.schemas import TABLES
 from shelfcast.settings import BoostingSettings, ForecastSettings
+from shelfcast.sources.scratch import shared_folder
 
 SMALL_MODELS = ForecastSettings(boosting=BoostingSettings(trees=2, max_depth=3))
 """For tests of the mechanics around the models. Tests of their quality use the defaults."""
@@ -50,8 +51,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shared_folder_at(spark: SparkSession, folder: Path) -> Iterator[None]:
+    usual = shared_folder(spark)
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(folder)}):
+            yield
+    spark.sparkContext.setCheckpointDir(usual)
+
+
 def data_folder(scale: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -141,9 +153,21 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tu
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without its width, which the two engines choose differently."""
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    is_whole = pa.types.is_integer(data_type) or data_type == pa.decimal128(38, 0)
+    return "integer" if is_whole else str(data_type)
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
-    assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
+    found, wanted = (
+        [(field.name, _kind(field.type)) for field in schema]
+        for schema in (to_arrow_schema(actual.schema), expected.schema)
+    )
+    assert found == wanted, (found, wanted)
     assert_same_rows(actual, expected)
 
 
@@ -159,8 +183,23 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def assert_scales(result: DataFrame) -> None:
-    """Refuse cross joins, row-wise Python and windows over a whole table."""
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+def assert_scales(*results: DataFrame) -> None:
+    """Refuse cross joins, Python on the executors and windows over a whole table."""
+    for plan in map(plan_of, results):
+        assert not re.search("Cartesian|NestedLoopJoin|EvalPython|InArrow|InPandas", plan), plan
+        assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan), plan
+
+
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that pass through any shuffle of a plan that has not run yet."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    nodes, names = [result._jdf.queryExecution().executedPlan()], set()
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            names |= {column.name() for column in items(node.output())}
+        is_adaptive = node.nodeName() == "AdaptiveSparkPlan"
+        nodes += [node.initialPlan()] if is_adaptive else items(node.children())
+    return names

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.blocks import (
+    _Blocks,
     max_before,
     sum_after,
     sum_before,
@@ -93,10 +94,17 @@ def test_row_numbers_follow_a_descending_order_through_thousands_of_blocks(spark
     assert_same_rows(numbered, [(number, 20_009 - number) for number in range(20_000)])
 
 
-@pytest.mark.parametrize("restart", [False, True])
-def test_runs_are_numbered_in_their_stored_order(spark, restart):
+def test_rows_carry_only_a_few_cuts_so_blocks_need_no_code_generation(spark):
+    settings = {"spark.sql.shuffle.partitions": "1000", "spark.sql.codegen.wholeStage": "false"}
+    with session_settings(spark, settings):
+        rows = spark.range(300_000).withColumn("name", (F.col("id") < 0).cast("string"))
+        placed = _Blocks(rows, ["name"], ["id"], None).assign(rows)
+        blocks, most_cuts = placed.agg(F.max("_block"), F.max(F.size("_cuts"))).first()
+    assert blocks > 30_000 and most_cuts <= 17
+
+
+def test_runs_are_numbered_in_their_stored_order(spark):
     rows = skewed_rows(spark, 500)
     runs = checkpoint(with_row_ids(rows.repartition(3, "name").sortWithinPartitions("name", "id")))
-    window = Window.partitionBy("name").orderBy("id") if restart else Window.orderBy("name", "id")
-    expected = rows.withColumn("place", F.row_number().over(window))
-    assert_same_rows(number_runs(runs, "place", ["name"], restart), expected)
+    expected = rows.withColumn("place", F.row_number().over(Window.orderBy("name", "id")))
+    assert_same_rows(number_runs(runs, "place", ["name"]), expected)

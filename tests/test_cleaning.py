@@ -194,7 +194,8 @@ def test_free_form_dates(spark):
         "3/5/2024": "2024-03-05",
         "25/10/2023": "2023-10-25",
         "25.10.23": "2023-10-25",
-        "7/4/24": "2024-07-04",
+        "7/5/24": "2024-07-05",
+        "1/2/68": "1968-01-02",
         "7/4/99": "1999-07-04",
         "2023/11/08": "2023-11-08",
         "20231108": "2023-11-08",
@@ -205,6 +206,9 @@ def test_free_form_dates(spark):
         "Mar. 12, 2024 12:05 am": "2024-03-12 00:05",
         "3/12/2024 3:07:09 PM": "2024-03-12 15:07:09",
         "2024-03-10T02:30:00.25": "2024-03-10 02:30:00.250",
+        "2023-10-27T14:30:00Z": "2023-10-27 14:30",
+        "2023-10-27 14:30:00.123456789-05:00": "2023-10-27 14:30:00.123456",
+        "3.2.23 9:05:00": "2023-02-03 09:05",
     }
     rest = [None, "", "pending", "45321", "3/5/2024 approx", "2/30/2024", "13/13/2024", "0/0/0000"]
     rest += ["2024-13-02", "12 Marsh 2024", "1/2/3", "1/2/2024 25:00", "1/2/2024 13:00 pm"]
@@ -218,11 +222,14 @@ def test_each_export_settles_its_own_order_of_day_and_month(spark):
         spark,
         {
             "london": ["3/4/2024", "5/4/2024", "6/4/24"],
+            "lone": ["7/4/24", "7/5/2024"],
             "boston": ["3/4/2024", "4/5/2024", "28/3/2024"],
         },
     )
     assert parsed["london", "3/4/2024"] == at("2024-04-03")
     assert parsed["boston", "3/4/2024"] == at("2024-03-04")
+    assert parsed["lone", "7/4/24"] == at("2024-04-07")
+    assert parsed["lone", "7/5/2024"] == at("2024-07-05")
 
 
 def test_free_form_dates_agree_with_the_strict_reader_and_recover_more(spark):

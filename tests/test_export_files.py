@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from shelfcast.jobs import export_files as jobs
 from shelfcast.plans import files as plans
 from shelfcast.plans.shared_sql import EXPORTS
 from shelfcast.schemas import EXPORT_HEADERS
+from shelfcast.sources.csv_files import read_export_folder
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import read_table
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     read_json_parts,
     rows_of,
     run_sql,
+    shuffled_columns,
     write_tables,
 )
 
@@ -95,6 +98,7 @@ def folder(request, odd_folder):
     if request.param == "sample":
         return data_folder("sf0.01")
     request.getfixturevalue("as_if_large")
+    request.getfixturevalue("must_scale")
     return odd_folder
 
 
@@ -121,6 +125,44 @@ def test_the_ledger(spark, folder, tmp_path):
     assert_same_rows(plans.load_new_export_files(spark, folder), expected_ledger(folder, tmp_path))
 
 
+def test_recovery(spark, folder, tmp_path):
+    lines = []
+    for file in deliveries(folder):
+        if file.missing or len(set(file.header)) < len(file.header):
+            lenient = {name.lower(): name for name in file.missing}
+            file.header = [lenient.get(name.strip(" ").lower(), name) for name in file.header]
+            file.missing = [name for name in REQUIRED if name not in file.header]
+            absent = "+".join(file.missing)
+            lines += [(no, shop, None, n, absent, *fields) for n, no, shop, *fields in file.rows()]
+    sql = f"""
+        WITH {EXPORTS}
+        SELECT line_id, seq, store,
+               CASE WHEN doc_no <> 'Date' THEN 'refused'
+                    WHEN doc_no = 'Date' AND outcome = 'bad_date' THEN 'kept'
+                    ELSE outcome
+               END AS result,
+               if(result = 'kept', sold_at, NULL), if(result = 'kept', memo, NULL),
+               if(result = 'kept', units, NULL), if(result = 'kept', pno, NULL)
+        FROM checked
+    """
+    expected = run_sql(sql, write_tables(tmp_path, export_lines=lines))
+    assert expected.num_rows
+    assert_same_rows(plans.recover_irregular_exports(spark, folder), expected)
+
+
+def test_cleaning_shuffles_nothing_and_loading_no_contents(
+    spark, odd_folder, inbox, tmp_path, as_if_large, stored_frames
+):
+    files = read_table(spark, odd_folder, "export_files")
+    lines = jobs.clean_files(files, str(tmp_path / "cleaned")).lines
+    assert not any(map(shuffled_columns, [*stored_frames, lines]))
+    jobs.clean_folder(spark, inbox, str(tmp_path / "cleaned"))
+    for last in (60, 200):
+        jobs.load_new_files(files.where(f"file_id < {last}"), str(tmp_path / "loaded"))
+    shuffled = set().union(*map(shuffled_columns, stored_frames))
+    assert "file_id" in shuffled and "content" not in shuffled
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
     memo = 'a,"\r\n' * 200_000
     content = 'Memo,Qty\n"' + memo.replace('"', '""') + '",2'
@@ -159,7 +201,7 @@ def test_loading_in_stages_and_through_a_stop_loses_and_doubles_nothing(
 @pytest.fixture
 def inbox(tmp_path):
     contents = {
-        "north/a 1%.csv": 'Item,"Route, van",Date,Memo,Qty,Sales Price,Amount\r\n'
+        "north/a+ 1%.csv": 'Item,"Route, van",Date,Memo,Qty,Sales Price,Amount\r\n'
         'ABC1,east,1/9/2024,"two\r\nlines",1,2,2\r\nABC2,"w""est",1/2/2024, tea ,3,2,6\r\n',
         "north/b.CSV": "\ufeffDate,Memo,Item,Qty,Sales Price,Amount\n1/5/2024,Rice,TICHA,2,1,2",
         "south/empty.csv": "",
@@ -173,18 +215,30 @@ def inbox(tmp_path):
     return str(tmp_path / "inbox")
 
 
+def file_ids(spark, folder):
+    return dict(rows_of(read_export_folder(spark, folder).select("file_name", "file_id")))
+
+
 def test_reading_a_folder(spark, inbox):
+    ids = file_ids(spark, inbox)
     assert_same_rows(
         jobs.read_folder(spark, inbox).select("file_id", "store", "file_name", "memo", "qty"),
         [
-            (1, "north", "a 1%.csv", "two\r\nlines", "1"),
-            (1, "north", "a 1%.csv", " tea ", "3"),
-            (2, "north", "b.CSV", "Rice", "2"),
-            (4, "south", "misspelt.csv", "Oil", None),
+            (ids["a+ 1%.csv"], "north", "a+ 1%.csv", "two\r\nlines", "1"),
+            (ids["a+ 1%.csv"], "north", "a+ 1%.csv", " tea ", "3"),
+            (ids["b.CSV"], "north", "b.CSV", "Rice", "2"),
+            (ids["misspelt.csv"], "south", "misspelt.csv", "Oil", None),
         ],
     )
 
 
+def test_each_file_has_its_own_id_and_keeps_it_when_others_arrive(spark, inbox):
+    before = file_ids(spark, inbox)
+    Path(inbox, "north/0.csv").touch()
+    after = file_ids(spark, inbox)
+    assert before.items() < after.items() and len(set(after.values())) == 5
+
+
 def test_cleaning_a_folder_reports_refusals_and_keeps_extra_columns(spark, inbox, tmp_path):
     jobs.clean_folder(spark, inbox, str(tmp_path / "out"))
     refused = {
@@ -198,14 +252,40 @@ def test_cleaning_a_folder_reports_refusals_and_keeps_extra_columns(spark, inbox
 
 def test_cleaning_a_folder_from_file_to_file(spark, inbox, tmp_path):
     jobs.clean_folder(spark, inbox, str(tmp_path / "out"), separately=True)
-    assert read_csv_parts(tmp_path / "out/history/file_id=1") == (
+    written = {
+        name: read_csv_parts(tmp_path / f"out/history/file_id={file_id}")
+        for name, file_id in file_ids(spark, inbox).items()
+    }
+    assert written["a+ 1%.csv"] == (
         [*REQUIRED, "PNo", "Route, van"],
         [
             ["2024-01-02 00:00:00", " tea ", "ABC2", "3.0", "2", "6", "ABC2", 'w"est'],
             ["2024-01-09 00:00:00", "two\r\nlines", "ABC1", "1.0", "2", "2", "ABC1", "east"],
         ],
     )
-    assert read_csv_parts(tmp_path / "out/history/file_id=2")[0] == [*REQUIRED, "PNo"]
+    assert written["b.CSV"][0] == [*REQUIRED, "PNo"]
+
+
+def test_recovering_a_folder_writes_every_column_and_reports_refusals(spark, inbox, tmp_path):
+    twice = f"{','.join(REQUIRED)},Qty\n1/9/2024,Tea,ABC1,1,2,2,8\n1/2/2024,N/A,ABC2,3,2,6,9\n"
+    Path(inbox, "south/twice.csv").write_text(twice)
+    undated = "Memo,Item,Qty,Sales Price,Amount\nB,,1,1,1\nCredit,,1,1,1\nA,,2,1,1\n"
+    Path(inbox, "south/undated.csv").write_text(undated)
+    jobs.recover_folder(spark, inbox, str(tmp_path / "out"))
+    written = {
+        name: "".join(part.read_text() for part in parts)
+        for name, file_id in file_ids(spark, inbox).items()
+        if (parts := data_files(tmp_path / f"out/history/file_id={file_id}"))
+    }
+    assert written == {
+        "misspelt.csv": "Date ,Memo,Item,qty,Sales Price,Amount,PNo\n"
+        "2024-01-05 00:00:00,Oil,ABC3,2.0,1,2,ABC3\n",
+        "twice.csv": "Date,Memo,Item,Qty,Sales Price,Amount,Qty,PNo\n"
+        "2024-01-02 00:00:00,,ABC2,3.0,2,6,9,ABC2\n2024-01-09 00:00:00,Tea,ABC1,1.0,2,2,8,ABC1\n",
+        "undated.csv": "Memo,Item,Qty,Sales Price,Amount,PNo\nB,,1.0,1,1,N/A\nA,,2.0,1,1,N/A\n",
+    }
+    [refused] = read_json_parts(tmp_path / "out/refused")
+    assert (refused["file_name"], refused["missing_columns"]) == ("empty.csv", REQUIRED)
 
 
 def test_a_folder_without_exports_gives_no_rows(spark, tmp_path):

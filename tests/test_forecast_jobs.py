@@ -16,9 +16,10 @@ from shelfcast.errors import (
     UnknownStoreError,
 )
 from shelfcast.jobs import forecasting, requests, weekly
-from shelfcast.jobs.history import open_history
+from shelfcast.jobs.history import open_history, upsert_exports
 from shelfcast.models import two_stage
 from shelfcast.models.saving import load_model, save_model
+from shelfcast.operators.forecast import forecast_range
 from shelfcast.operators.history import as_history
 from shelfcast.plans.baselines import BASELINE_FORECAST_SQL
 from shelfcast.plans.model_steps import to_records
@@ -32,6 +33,7 @@ from tests.support import (
     at,
     data_files,
     history_of,
+    plan_of,
     read_csv_parts,
     read_json_parts,
     rows_of,
@@ -121,7 +123,9 @@ def test_a_callers_table_of_skus_needs_neither_typed_dates_nor_line_ids(spark, t
         forecasting.forecast_by_sku(feed, MONDAY, MONDAY, outputs[0], f"file:{outputs[0]}/")
 
 
-def test_a_forecast_does_not_depend_on_the_layout_of_its_history(spark, odd_folder, request):
+def test_a_forecast_does_not_depend_on_the_layout_of_its_history(
+    spark, odd_folder, request, must_scale
+):
     history = as_history(read_table(spark, odd_folder, "sales_history"))
     expected = rows_of(two_stage.fit(history, settings=SMALL_MODELS).forecast(*TWO_WEEKS))
     request.getfixturevalue("as_if_large")
@@ -198,6 +202,47 @@ def test_requested_stores_resume_and_replace_only_their_own_folder(
     assert rows_of(refused.select("request_id", "status")) == [(8, "bad_date")]
 
 
+def test_scans_of_the_history_do_not_grow_with_the_requested_stores(
+    spark, sales, tmp_path, stored_frames
+):
+    sales.write.parquet(path := str(tmp_path / "history"))
+    day = MONDAY.isoformat()
+    log = [(n, at(day), store, day, day) for n, (store, _) in enumerate(STORES)]
+    tables = table(spark, log, "forecast_requests"), table(spark, STORES, "stores")
+    output = str(tmp_path / "out")
+    requests.forecast_requested_stores(spark.read.parquet(path), *tables, output, SMALL_MODELS)
+    assert sum(path in str(frame.inputFiles()) for frame in stored_frames) == 1
+
+
+def test_a_store_is_forecast_after_a_merge_from_its_own_files_alone(spark, sales, tmp_path):
+    path, stores = str(tmp_path / "history"), table(spark, STORES, "stores")
+    request = stores, "north", MONDAY, MONDAY, str(tmp_path / "out"), SMALL_MODELS
+    with pytest.raises(MissingOutputError, match="no stored history"):
+        requests.store_outlook(path, *request)
+
+    moved_here = (1, "north", None, 1, None, "1/2/2024", "Old tea", "PRD0", "2", "1", "2")
+    added = (2, "north", None, 900, None, "4/2/2024", "Rice", "RIC1", "9000", "1", "9000")
+    history = open_history(spark, path, sales)
+    upsert_exports(history, table(spark, [moved_here, added], "export_lines"))
+    expected = requests.forecast_store(history.read(), *request).select("pno", "predicted_quantity")
+    expected = [*rows_of(expected), ("RIC1", None)]
+    for file in data_files(path):
+        if "store=north" not in str(file):
+            file.write_text("deliberately corrupted for this test")
+
+    outlook = requests.store_outlook(path, *request)
+    assert_same_rows(outlook.select("pno", "predicted_quantity"), expected)
+    rows = {row.pno: tuple(row) for row in outlook.collect()}
+    assert rows["RIC1"] == ("north", MONDAY, "RIC1", "Rice", False, 1, 9000.0, 1, None)
+    assert rows["PRD0"][3:5] == ("Old tea", True)
+
+
+def test_the_first_pass_is_a_hash_aggregate_without_memos(spark, odd_folder, stored_frames):
+    forecast_range(as_history(read_table(spark, odd_folder, "sales_history")))
+    first_pass = plan_of(stored_frames[0])
+    assert "HashAggregate" in first_pass and "Sort" not in first_pass and "memo" not in first_pass
+
+
 def test_only_a_complete_history_of_the_same_exports_is_reused(
     spark, odd_folder, tmp_path, monkeypatch
 ):
@@ -218,7 +263,7 @@ def test_only_a_complete_history_of_the_same_exports_is_reused(
 
 
 def test_the_weekly_run_resumes_at_its_first_unfinished_stage(
-    spark, odd_folder, tmp_path, monkeypatch
+    spark, odd_folder, tmp_path, monkeypatch, stored_frames
 ):
     initial = read_table(spark, odd_folder, "sales_history")
     exports = read_table(spark, odd_folder, "export_lines")
@@ -237,8 +282,9 @@ def test_the_weekly_run_resumes_at_its_first_unfinished_stage(
     finished = data_files(tmp_path)
     assert set(finished) - set(before_stop) == set(data_files(tmp_path / "out/forecast")) != set()
 
+    stored_frames.clear()
     assert_same_rows(run(exports.where("seq < 900")), overview)
-    assert data_files(tmp_path) == finished
+    assert data_files(tmp_path) == finished and not stored_frames
     run(exports)
     assert not set(data_files(tmp_path / "out")) & set(finished)
 

@@ -332,6 +332,6 @@ def test_tuning_from_the_first_trees_equals_fitting_the_smaller_model(odd_histor
     for number in range(3):
         size = BoostingSettings(trees=2, max_depth=2)
         model = fit_regressor(lines.where(fold != number), model_inputs("pno"), "qty", size, 42)
-        held_out = frame_of(model.predict(lines.where(fold == number), "estimate"))
+        held_out = frame_of(model.predict(lines.where(fold == number), "estimate", F.lit(None)))
         errors += list((held_out.estimate - held_out.qty).abs())
     assert (tuned.trees, tuned.lines, tuned.mae) == (2, len(errors), pytest.approx(np.mean(errors)))

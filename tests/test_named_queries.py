@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from shelfcast.errors import UnknownStoreError
-from shelfcast.plans.forecasting import CHOSEN_STORE, forecast_store
+from shelfcast.plans.forecasting import CHOSEN_STORE, OUTLOOK_STORE
 from shelfcast.plans.registry import named_queries, sql_of
 from tests.support import assert_matches_sql, assert_scales, data_folder, write_tables
 
 QUERIES = named_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
+FOR_ONE_STORE = {"forecast_store": CHOSEN_STORE, "forecast_from_stored_history": OUTLOOK_STORE}
 ALWAYS_ONE_ROW = {"anchor_date", "input_diagnostics"}
 
 
@@ -23,22 +24,25 @@ def test_matches_sql_on_sample_tables(spark, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_odd_tables_with_the_plans_of_large_ones(
-    spark, odd_folder, as_if_large, name
+    spark, odd_folder, as_if_large, must_scale, name
 ):
     result = QUERIES[name](spark, odd_folder)
     assert_scales(result)
     assert_matches_sql(result, sql_of(QUERIES[name]), odd_folder)
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"forecast_store"}))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - FOR_ONE_STORE))
 def test_empty_tables_are_no_error(spark, empty_folder, name):
     assert len(QUERIES[name](spark, empty_folder).collect()) == (name in ALWAYS_ONE_ROW)
 
 
-def test_a_store_without_sales_is_no_error_as_long_as_it_is_listed(spark, empty_folder, tmp_path):
-    assert forecast_store(spark, write_tables(tmp_path, stores=[(CHOSEN_STORE, "New")])).isEmpty()
-    with pytest.raises(UnknownStoreError):
-        forecast_store(spark, empty_folder)
+@pytest.mark.parametrize(("name", "store"), FOR_ONE_STORE.items())
+def test_a_store_without_sales_is_no_error_as_long_as_it_is_listed(
+    spark, empty_folder, tmp_path, name, store
+):
+    assert QUERIES[name](spark, write_tables(tmp_path, stores=[(store, "New")])).isEmpty()
+    with pytest.raises(UnknownStoreError, match=store):
+        QUERIES[name](spark, empty_folder)
 
 
 def test_the_list_of_queries_is_current():

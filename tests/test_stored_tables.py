@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that keep a history, its features and its dictionary in them."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,16 +13,22 @@ from shelfcast.jobs import history as jobs
 from shelfcast.operators.corrections import rolling_features
 from shelfcast.operators.history import as_history, of_store
 from shelfcast.plans.streams import STREAM_HISTORY_UPSERT_SQL
+from shelfcast.plans.upkeep import HISTORY_VERSIONS_SQL
+from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize, shared_folder
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import read_table
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
+    at,
     data_files,
     plan_of,
     rows_of,
-    session_settings,
+    shared_folder_at,
+    shuffled_columns,
+    stop,
     table,
 )
 
@@ -51,7 +58,7 @@ def test_one_store_is_read_from_its_own_files(stored):
     assert "PartitionFilters: [(coalesce(store" in plan_of(of_store(stored.read(), "007"))
 
 
-def test_a_failed_write_is_invisible_and_can_be_repeated(spark, stored):
+def test_a_failed_write_is_invisible_and_can_be_repeated(spark, stored, monkeypatch):
     rows, before = table(spark, [(1, "007", 5.0)], SCHEMA), rows_of(stored.read())
     with pytest.raises(PySparkException):
         failure = F.raise_error(F.lit("lost")).cast("double")
@@ -59,26 +66,64 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, stored):
     assert not stored.has("monday")
     assert_same_rows(stored.read(), before)
 
-    stored.upsert(rows, "monday")
-    next(Path(stored.path).glob("changes/*/_SUCCESS")).unlink()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "publish_text", stop)
+        stored.upsert(rows, "monday")
+    assert not stored.has("monday") and len(stored.superseded()) == 1
     assert_same_rows(stored.read(), before)
     stored.upsert(rows, "monday")
     assert stored.has("monday") and (1, "007", 5.0) in rows_of(stored.read())
 
 
-def test_many_changes_are_folded_into_a_snapshot_and_nothing_is_deleted(spark, stored):
-    for number in range(16):
-        stored.upsert(table(spark, [(2, "", float(number))], SCHEMA), f"batch{number}")
-    assert len(stored.version()) == 1 and stored.version()[0].endswith("batch15")
-    assert len(stored.superseded()) == 17
-    assert_same_rows(stored.read(), [(1, "007", 1.0), (2, "", 15.0), (3, "a/b", 3.0)])
+def test_many_appends_are_folded_and_nothing_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "glob", stop)
+    log, rows = StoredTable(spark, str(tmp_path), SCHEMA), [(n, "a", 1.0) for n in range(18)]
+    for row in rows:
+        log.append(table(spark, [row], SCHEMA), f"batch{row[0]}")
+    assert len(log.version()) == 2 and log.has("batch0")
+    assert_same_rows(log.read(), rows)
+
+
+def test_a_writer_removes_only_its_own_superseded_folders(spark, stored):
+    [inherited] = Path(stored.path).glob("data/*")
+    writer = StoredTable(spark, stored.path, SCHEMA, ["id"], "store", retention=timedelta(0))
+    for number in range(3):
+        writer.upsert(table(spark, [(2, "", float(number))], SCHEMA))
+    assert [Path(folder).name for folder in writer.superseded()] == [inherited.name]
+    assert_same_rows(stored.read(), [(1, "007", 1.0), (2, "", 2.0), (3, "a/b", 3.0)])
+
+
+def test_a_growing_table_is_cut_into_more_parts(spark, stored, as_if_large):
+    rows = [(number, "007", 1.0) for number in range(1, 3000)]
+    stored.upsert(table(spark, rows[:-1], SCHEMA))
+    stored.upsert(table(spark, rows[-1:], SCHEMA))
+    assert 8 <= len(stored.version()) <= 32
+    assert_same_rows(stored.read(), rows)
+
+
+def test_a_merge_neither_shuffles_nor_rewrites_untouched_parts(
+    spark, tmp_path, as_if_large, stored_frames
+):
+    lines = [(n, "shop", at("2024-01-01"), f"ABC{n % 9}", None, 1.0) for n in range(3000)]
+    history = jobs.open_history(spark, str(tmp_path), table(spark, lines, "sales_history"))
+    before = set(history.version())
+    fields = None, "1/9/2024", None, "ABC1", "2", "1", "2"
+    exports = table(spark, [(n, "shop", None, n, *fields) for n in (2999, 3000)], "export_lines")
+    merged = jobs.merge_exports(history, exports)
+
+    [touched] = before - set(history.version())
+    rewrite = stored_frames[-1]
+    stored_inputs = [file for file in rewrite.inputFiles() if str(tmp_path) in file]
+    assert len(before) > 10 and stored_inputs and all(touched in file for file in stored_inputs)
+    assert plan_of(rewrite).count("Join") == 1
+    assert not shuffled_columns(merged) and not shuffled_columns(history.read())
+    origins = merged.groupBy("origin").count()
+    assert_same_rows(origins, [("kept", 2999), ("updated", 1), ("inserted", 1)])
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
-    shared_folder(spark)
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert materialize(spark.range(3)).count() == 3
+    with shared_folder_at(spark, tmp_path):
+        assert materialize(spark.range(3)).count() == 3
     assert data_files(tmp_path)
 
 
@@ -105,7 +150,24 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, inputs, odd_folder,
     assert data_files(tmp_path) == written
 
 
-def test_refreshed_features_equal_those_built_afresh(spark, inputs, tmp_path):
+def test_versions_can_be_loaded_in_any_order_and_restore_an_earlier_history(
+    spark, inputs, odd_folder, tmp_path
+):
+    (initial, exports), path = inputs, str(tmp_path / "versions")
+    entries = jobs.open_versions(spark, path, initial)
+    jobs.load_versions(entries, exports.where("seq % 2 = 0"))
+    assert_matches_sql(jobs.load_versions(entries, exports), HISTORY_VERSIONS_SQL, odd_folder)
+    written = data_files(path)
+    jobs.load_versions(entries, exports)
+    assert data_files(path) == written
+
+    then = jobs.open_history(spark, str(tmp_path / "history"), initial)
+    jobs.upsert_exports(then, exports.where("exported_at = '2024-08-28'"))
+    restored = jobs.history_as_of(spark, path, at("2024-08-28"))
+    assert_same_rows(restored, then.read().drop("source_seq"))
+
+
+def test_refreshed_features_equal_those_built_afresh(spark, inputs, tmp_path, as_if_large):
     initial, exports = inputs
     history = jobs.open_history(spark, str(tmp_path / "history"), initial)
     features = jobs.open_features(spark, str(tmp_path / "features"), initial)

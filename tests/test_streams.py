@@ -12,13 +12,23 @@ from shelfcast.operators.baselines import baseline_quantities
 from shelfcast.operators.history import as_history
 from shelfcast.plans import streams as plans
 from shelfcast.plans.cleaning import CLEAN_SALES_SQL, REJECTED_EXPORT_LINES_SQL
-from shelfcast.sources.scratch import shared_folder
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming import exports, products, ranking, requests
 from shelfcast.streaming.running import await_all, start_batches
 from tests import odd_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, run_sql, stop
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    run_sql,
+    shared_folder_at,
+    stop,
+)
+
+pytestmark = pytest.mark.usefixtures("must_scale")
 
 
 class Feed:
@@ -147,21 +157,29 @@ def test_a_stop_between_the_tables_of_one_batch_doubles_nothing(spark, tmp_path,
     feed = Feed(spark, tmp_path, "sales_history")
     feed.deliver([sale(1, "2024-02-20"), sale(2, "2024-08-10")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "upsert", stop)
+        patch.setattr(StoredTable, "update", stop)
         feed.work_off(ranking.keep_top_products)
     feed.work_off(ranking.keep_top_products)
     stored = ranking.ranking_table(spark, feed.folder).read()
     assert_same_rows(stored, [("shop", "AAA1", 1, 4.0, at("2024-08-10"))])
 
 
-def test_a_batch_leaves_no_scratch_tables_behind(spark, tmp_path):
+def test_months_before_a_stores_cutoff_are_retired(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "sales_history")
+    for line_id, time in enumerate(["2023-01-20", "2024-08-10"]):
+        feed.deliver([sale(line_id, time)])
+        feed.work_off(ranking.keep_top_products)
+    months = StoredTable(spark, f"{feed.folder}/months", "month_start date")
+    assert_same_rows(months.read(), [(at("2024-08-01").date(),)])
+
+
+def test_a_batch_leaves_no_scratch_tables_or_checkpoints_behind(spark, tmp_path):
     feed = Feed(spark, tmp_path, "sales_history")
     feed.deliver(odd_tables.sales_history())
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.glob("table-*"))
-    feed.work_off(products.keep_product_states)
-    assert set(scratch.glob("table-*")) == before
-    assert not products.product_state_table(spark, feed.folder).read().isEmpty()
+    with shared_folder_at(spark, tmp_path / "scratch"):
+        feed.work_off(ranking.keep_top_products)
+    assert (tmp_path / "scratch").exists() and not data_files(tmp_path / "scratch")
+    assert not ranking.ranking_table(spark, feed.folder).read().isEmpty()
 
 
 def test_one_failing_query_stops_the_others(spark, tmp_path, odd_folder):
