@@ -14,6 +14,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,10 @@ from shelfcast.sources.scratch import materialize
 _FAMILY_MARGIN = 0.15
 _MISS_CHANCE = 1e-6
 _MATRIX_CELLS = 2**22
+_MAX_SALTS = 4096
+_MEMBER = ["id", "group", "size", "shingles"]
+
+Counts = TypeVar("Counts", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,8 @@ class ForestSettings:
         depth: The hashes of each order.
         neighbours: How many neighbours a region needs before its depth grows.
         block_shingles: About how many shingles a task compares with as many others at a time.
-        block_sets: The same bound for the number of sets.
+        tile_sets: The same bound for the number of sets.
+        small_family: A family of at most so many sets is compared without looking for its hub.
     """
 
     threshold: float = 0.8
@@ -60,7 +66,8 @@ class ForestSettings:
     depth: int = 16
     neighbours: int = 16
     block_shingles: int = 400_000
-    block_sets: int = 500
+    tile_sets: int = 500
+    small_family: int = 64
 
     @property
     def least_depth(self) -> int:
@@ -68,14 +75,14 @@ class ForestSettings:
         depths = range(1, self.depth + 1)
         return sum((1 - self.threshold**depth) ** self.trees <= _MISS_CHANCE for depth in depths)
 
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as whole numbers, so that a pair exactly at it is linked."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def links(self, common: Counts, sizes: Counts) -> Counts:
+        """Whether sets with this intersection and sum of sizes are linked, in whole numbers."""
+        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return whole * common >= part * (sizes - common)
 
-    def block_share(self) -> Column:
-        """The part of a block that a set of ``size`` shingles fills."""
-        return F.greatest(F.col("size") / self.block_shingles, F.lit(1 / self.block_sets))
+    def block_share(self, sets: int) -> Column:
+        """The part of a block of so many sets that one of ``size`` shingles fills."""
+        return F.greatest(F.col("size") / self.block_shingles, F.lit(1 / sets))
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Ragged:
@@ -170,10 +177,9 @@ def _confirmed(block: pa.RecordBatch, settings: ForestSettings) -> Columns:
         as_probe = block["as_probe"].to_numpy(zero_copy_only=False)
         first, second = first[as_probe], second[~as_probe]
     sets, ids = Ragged.of_lists(block["shingles"]), block["id"].to_numpy()
-    common = _intersections(sets, first, second)
-    union = sets.sizes[first, None] + sets.sizes[second] - common
-    part, whole = settings.ratio
-    left, right = np.nonzero((whole * common >= part * union) & (ids[first, None] != ids[second]))
+    sizes = sets.sizes[first, None] + sets.sizes[second]
+    is_linked = settings.links(_intersections(sets, first, second), sizes)
+    left, right = np.nonzero(is_linked & (ids[first, None] != ids[second]))
     return as_stars(ids[first[left]], ids[second[right]])
 
 
@@ -190,60 +196,66 @@ def _private_shingles(members: DataFrame) -> DataFrame:
     return totals.where(F.col("sets") == 1).groupBy("id").agg(F.count("*").alias("private"))
 
 
-def _unsettled(members: DataFrame, found: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The members of large families that may have links that ``found`` lacks, with ``is_probe``.
+def _against_hubs(members: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Compare each member with its family's ``hub``, the one with the most common content.
 
-    Such a link has an end outside its family's largest component. Its smaller end also has very few
-    private shingles. Whichever kind of member is rarer becomes the probes, so neither a crowd of
-    near copies nor one that merely shares a template is compared pair by pair.
+    A member cannot share its private shingles, so one with too many can have no link and is left
+    out. The smaller end of a link even ``is_plain``: it would link with a set of its own size.
     """
-    part, whole = settings.ratio
-    shared = F.col("size") - F.coalesce("private", F.lit(0))
-    linkable = materialize(
-        members.select("id", "group", "size")
-        .join(_private_shingles(members), "id", "left")
-        .where(whole * shared >= part * F.col("size"))
-        .join(found, "id", "left")
-        .select(
-            "id",
-            "group",
-            F.coalesce("component", "id").alias("component"),
-            ((whole + part) * shared >= 2 * part * F.col("size")).alias("is_plain"),
-        )
+    size, shared, hub = F.col("size"), F.col("shared"), F.col("hub")
+    counted = materialize(members.join(_private_shingles(members), "id", "left"))
+    counted = counted.withColumn("shared", size - F.coalesce("private", F.lit(0)))
+    commonness = F.struct(2 * shared - size, -F.col("id"))
+    hubs = counted.groupBy("group", "salts").agg(
+        F.max_by(F.struct("id", "size", "shingles"), commonness).alias("hub"),
+        F.min(size).alias("smallest"),
     )
-    families = (
-        linkable.groupBy("group", "component")
-        .agg(F.count("*").alias("sets"), F.count_if("is_plain").alias("plain"))
-        .groupBy("group")
-        .agg(
-            F.max(F.struct("sets", "component"))["component"].alias("largest"),
-            (F.sum("sets") - F.max("sets") <= F.sum("plain")).alias("by_strays"),
+    copies = hubs.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    common = F.size(F.array_intersect("shingles", hub["shingles"])).cast("long")
+    return materialize(
+        counted.withColumn("salt", F.pmod(F.xxhash64("id"), "salts"))
+        .join(copies, ["group", "salt"])
+        .where(settings.links(shared, size + F.greatest("smallest", shared)))
+        .select(
+            *_MEMBER,
+            hub["id"].alias("hub"),
+            (~settings.links(common, size + hub["size"])).alias("is_stray"),
+            settings.links(shared, 2 * size).alias("is_plain"),
         )
     )
-    is_stray = F.col("component") != F.col("largest")
-    is_probe = F.when(F.col("by_strays"), is_stray).otherwise(F.col("is_plain"))
-    roles = join_lookup(linkable, families, ["group"]).select("id", is_probe.alias("is_probe"))
-    return materialize(members.join(roles, "id"))
 
 
-def _exact_components(members: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The components of all links within each ``group`` of sets.
+def _links_in_large_families(members: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Links to the hubs, and all that these leave open.
 
-    A family that fits a block is compared whole. Each set of a larger one goes to two random
-    blocks, which connects most of a crowd, and then what remains unsettled meets the whole family.
+    An open link has a stray at one end, and like any link, a plain set at one end. Whichever kind
+    is rarer meets the whole family, so neither a crowd of near copies nor one that merely shares a
+    template is compared pair by pair.
     """
-    confirm, share = partial(_confirmed, settings=settings), settings.block_share()
-    loads = members.groupBy("group").agg(F.ceil(2 * F.sum(share)).alias("blocks"))
-    large = materialize(loads.where(F.col("blocks") > 2))
-    draws = [F.pmod(F.xxhash64("id", F.lit(draw)), "blocks") for draw in range(2)]
-    placed = join_lookup(members, large, ["group"], "left").select(
-        "group", F.explode(F.array_distinct(F.array(*draws))).alias("block"), "id", "shingles"
+    judged = _against_hubs(members, settings)
+    by_strays = (F.count_if("is_stray") <= F.count_if("is_plain")).alias("by_strays")
+    is_probe = F.when(F.col("by_strays"), F.col("is_stray")).otherwise(F.col("is_plain"))
+    roles = join_lookup(judged, judged.groupBy("group").agg(by_strays), ["group"])
+    further = compare_in_tiles(
+        roles.select(*_MEMBER, is_probe.alias("is_probe")),
+        settings.block_share(settings.tile_sets),
+        partial(_confirmed, settings=settings),
+        LINKS,
     )
-    found = components(materialize(apply_to_groups(placed, ["group", "block"], confirm, LINKS)))
-    if large.isEmpty():
-        return found
-    rest = _unsettled(join_lookup(members, large, ["group"], "left_semi"), found, settings)
-    return components(materialize(compare_in_tiles(rest, share, confirm, LINKS)).union(found))
+    return judged.where(~F.col("is_stray")).select("id", "hub").union(materialize(further))
+
+
+def _exact_components(members: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The components of all links within each ``group``. A small family is compared whole."""
+    blocks = F.ceil(F.sum(settings.block_share(settings.small_family)))
+    families = members.groupBy("group").agg(F.least(blocks, F.lit(_MAX_SALTS)).alias("salts"))
+    large = materialize(families.where(F.col("salts") > 1))
+    placed, is_small = join_lookup(members, large, ["group"], "left"), F.col("salts").isNull()
+    confirm = partial(_confirmed, settings=settings)
+    links = materialize(apply_to_groups(placed.where(is_small), ["group"], confirm, LINKS))
+    if not large.isEmpty():
+        links = links.union(_links_in_large_families(placed.where(~is_small), settings))
+    return components(links)
 
 
 def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -272,7 +284,7 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
     related = join_by_id(texts, _families(distinct, settings), "id")
     schema = "id long, fingerprint binary, group long, size long, shingles array<long>"
     members = map_slices(related.select("id", "component", "text"), full_sets, schema)
-    linked = _exact_components(_one_for_each_id(members).drop("fingerprint", "n_rows"), settings)
+    linked = _exact_components(_one_for_each_id(members).select(*_MEMBER), settings)
 
     classes = (
         distinct.join(linked, "id", "left")

@@ -13,7 +13,7 @@ from shelfcast.llm.near_duplicates import ForestSettings, drop_near_duplicates,
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of, session_settings, table
 
-SMALL_BLOCKS = ForestSettings(threshold=0.85, block_sets=40)
+SMALL_BLOCKS = ForestSettings(threshold=0.85, tile_sets=40)
 
 
 def shingle_set(text):
