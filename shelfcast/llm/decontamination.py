@@ -42,6 +42,7 @@ from shelfcast.sources.scratch import materialize
 _MAX_PIECE_WORDS = 64
 # Bounds a bit table to 32 MB. A fuller table lets more through to the join, and loses nothing.
 _MAX_CELLS = 2**22
+_CELLS_PER_ENTRY = 32
 _GAP, _IN_WORD, _OWN_WORD = range(3)
 _UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
@@ -100,7 +101,7 @@ def _pairs(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 def _bit_table(entries: DataFrame) -> Broadcast:
     """An array with each row's ``bit`` set in the cell that the low bits of its ``hash`` name."""
-    size = min(1 << (4 * entries.count()).bit_length(), _MAX_CELLS)
+    size = min(1 << (_CELLS_PER_ENTRY * entries.count()).bit_length(), _MAX_CELLS)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").cast("int"))
     filled = entries.groupBy(F.col("hash").bitwiseAND(size - 1)).agg(F.bit_or(mask)).toArrow()
     table = np.zeros(size, np.int64)
