@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from shelfcast.llm.frames import expose_package
+from shelfcast.llm.frames import prepare_workers
 from shelfcast.operators.blocks import sum_before, with_running_totals
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
@@ -253,7 +253,7 @@ def format_conversations(
     """
     if turns_per_part < 2:
         raise ValueError("a part has at least two turns")
-    expose_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     code = F.array_position(F.lit(rules.states[1:]), F.lower(F.trim("role")))
     text = F.coalesce("text", F.lit(""))
     coded = turns.where(F.col("conv_id").isNotNull()).select(

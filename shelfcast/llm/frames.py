@@ -20,12 +20,19 @@ Columns = Sequence[np.ndarray | pa.Array]
 
 # A batch function needs a few dozen times its input in memory, so batches are cut to this size.
 _SLICE_BYTES = 2**20
+# The JVM and the worker each hold a few copies of a batch, outside the executor's heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 # A million rows of a few numbers make a broadcast of some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let a local session's Python workers import this package even if it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session sizes them, and let workers import this package.
+
+    On a cluster it must be installed, but a local session may run it from a checkout.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
@@ -69,7 +76,7 @@ def map_slices(
 
     ``compute`` takes one Arrow array for each column.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     build = batch_builder(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +98,7 @@ def with_computed(
 
     They replace columns of the same names. All other columns stay in the JVM.
     """
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     build, added = batch_builder(schema), StructType.fromDDL(schema)
 
     @F.arrow_udf(added)

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import Columns, batch_builder, expose_package
+from shelfcast.llm.frames import Columns, batch_builder, prepare_workers
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
@@ -41,7 +41,7 @@ def components(links: DataFrame) -> DataFrame:
     shorter paths for the passes that join the shares. ``links`` is read twice.
     """
     spark = links.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     build = batch_builder(LINKS)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,7 @@ def apply_to_groups(
     rows: DataFrame, group: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Run a batch function on each group. The caller makes sure that groups are small."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     build = batch_builder(schema)
 
     def run(table: pa.Table) -> pa.Table:
@@ -82,7 +82,7 @@ def links_in_order(
     size, so a crowd of equal keys spreads over many tasks if the last column of ``order`` tells
     its rows apart. The rows on both sides of each cut meet in a small second step.
     """
-    expose_package(tables[0].sparkSession)
+    prepare_workers(tables[0].sparkSession)
     schema = f"{LINKS}, seam int, row {tables[0].schema.simpleString()}"
     build = batch_builder(schema)
 

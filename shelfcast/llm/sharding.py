@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
-from shelfcast.llm.frames import expose_package
+from shelfcast.llm.frames import prepare_workers
 from shelfcast.operators.blocks import sum_before, with_running_totals
 from shelfcast.operators.numbering import with_row_numbers
 
@@ -75,7 +75,7 @@ def assign_shards(
     """
     if shards < 1 or not 1 <= bits <= 16 or not 1 <= bits * len(dimensions) <= 63:
         raise ValueError("sharding needs a shard, 1 to 16 bits a dimension and 63 bits at most")
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     row_count = max(rows.count(), 1)
     scales = [_scale(rows, dimension, row_count, bits) for dimension in dimensions]
 
