@@ -73,7 +73,7 @@ def _frequencies(docs: DataFrame, vocabulary: Broadcast, common: Broadcast) -> D
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary, max_common: int = 300_000, sample_share: float = 0.1
+    docs: DataFrame, vocabulary: Vocabulary, max_common: int = 300_000, max_sample: int = 100_000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole ``text``, as ``bpe.encode`` has them.
 
@@ -84,12 +84,12 @@ def count_tokens(
         docs: The documents.
         vocabulary: The tokenizer.
         max_common: How many pre-tokens, of up to 32 bytes each, are broadcast at most.
-        sample_share: The share of the documents from which those are picked. Like ``max_common``
-            it decides how much is shuffled, never a count.
+        max_sample: Those are picked from a tenth of the documents, but from about so many at most.
+            Like ``max_common`` it decides how much is shuffled, never a count.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
-    sample = docs.select(whole_text()).sample(sample_share, seed=0)
+    sample = docs.select(whole_text()).sample(min(0.1, max_sample / max(docs.count(), 1)), seed=0)
     common = context.broadcast(_common_pre_tokens(sample, shared, max_common))
     frequencies = _frequencies(docs, shared, common)
 

@@ -70,14 +70,14 @@ def test_another_kind_of_tokenizer_is_refused():
         bpe.Vocabulary.load(bpe.tokenizer_file("word_bpe_49k.json"))
 
 
-@pytest.mark.parametrize(("max_common", "sample_share"), [(0, 0.1), (50, 0.5), (10**5, 1.0)])
-def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common, sample_share):
+@pytest.mark.parametrize(("max_common", "max_sample"), [(0, 100), (50, 100), (10**5, 100), (50, 0)])
+def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common, max_sample):
     random = Random(1)
     texts = ODD_TEXTS + [" ".join(prose(random, 200)) for _ in range(50)]
     rows = [*enumerate(texts), (3, texts[-1]), (20, texts[20]), (None, "no id")]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
     expected = [(number, len((text or "").encode()), len(ids_of(text))) for number, text in rows]
-    assert_same_rows(count_tokens(docs, VOCABULARY, max_common, sample_share), expected)
+    assert_same_rows(count_tokens(docs, VOCABULARY, max_common, max_sample), expected)
 
 
 def test_the_queries_match_the_library_on_sample_documents(spark):
