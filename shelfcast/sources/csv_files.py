@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.errors import MixedLayoutsError, require_columns
-from shelfcast.functions.columns import named
+from shelfcast.functions.columns import evaluated_once, named
 from shelfcast.functions.csv_text import first_record, split_fields, unescaped
 from shelfcast.functions.text import blank_missing
 from shelfcast.operators.history import as_history
 from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
-from shelfcast.schemas import EXPORT_HEADERS, SOURCE_FILE, by_header, history_headers
+from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
 from shelfcast.session import size_setting
 from shelfcast.sources import storage
+from shelfcast.sources.csv_records import SPLIT, data_records, with_split
 from shelfcast.sources.scratch import materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Unless it is told the separator, Spark also rewrites the line breaks within quotes.
 QUOTED_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
-_HEADER_LINE = re.compile(rb"[^\r\n]+\r?\n")
+# Splitting a file with quoted line breaks takes two shuffles, which pays only beyond this size.
+_MAX_SPLITS_IN_ONE_TASK = 8
 
 # Where a row of a CSV file came from: the file, the split of it, and its place in the split.
-_SPLIT = [SOURCE_FILE, "_split_start"]
-_POSITION = [*_SPLIT, ROW_ID]
+_POSITION = [*SPLIT, ROW_ID]
 _LINE_HEADERS = {**EXPORT_HEADERS, **history_headers("pno")}
 
 
@@ -36,16 +37,15 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return storage.first_bytes(spark, path, 4) == b"PAR1"
 
 
-def _csv_reader(spark: SparkSession, path: str, largest_file: int) -> DataFrameReader:
-    """A reader that takes each file whole, unless one is large and no line leaves a quote open."""
-    reader = spark.read.options(**CSV_DIALECT)
-    if largest_file > size_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-        if spark.read.text(path).where(is_open).isEmpty():
-            return reader
-    if _HEADER_LINE.match(storage.first_bytes(spark, path, 2**16).removeprefix(BOM_UTF8)):
-        return reader.options(**QUOTED_LINE_BREAKS)
-    return reader.options(multiLine=True)
+def _has_line_feeds(spark: SparkSession, path: str) -> bool:
+    """Whether the files start with a header that ends in LF or CRLF, as nearly all do."""
+    start = storage.first_bytes(spark, path, 2**16).removeprefix(BOM_UTF8)
+    return bool(re.match(rb"[^\r\n]+\r?\n", start))
+
+
+def _whole_file_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
+    return reader.options(**QUOTED_LINE_BREAKS) if _has_line_feeds(spark, path) else reader
 
 
 def _without_line_ends(names: Sequence[str]) -> list[Column]:
@@ -87,6 +87,23 @@ def _require_one_layout(spark: SparkSession, path: str, header: list[str]) -> No
         raise MixedLayoutsError(f"CSV header does not conform to {', '.join(header)}: {other[0]}")
 
 
+def _read_fields(spark: SparkSession, path: str, names: list[str], largest_file: int) -> DataFrame:
+    """The fields and the split of each data record. Only the plan depends on the files' sizes."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    splits = largest_file / size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if splits > 1 and spark.read.text(path).where(leaves_quote_open).isEmpty():
+        return with_split(spark.read.csv(path, schema, **CSV_DIALECT))
+    if splits > _MAX_SPLITS_IN_ONE_TASK and _has_line_feeds(spark, path):
+        if (records := data_records(spark, path)) is not None:
+            options = {name: str(value) for name, value in CSV_DIALECT.items()}
+            fields = evaluated_once(F.from_csv("value", schema.toDDL(), options))
+            return records.withColumn("value", fields).select("value.*", *SPLIT)
+    rows = with_split(_whole_file_reader(spark, path).csv(path, schema))
+    is_empty_line = named(names[0]).eqNullSafe("\r") & F.coalesce(*map(named, names[1:])).isNull()
+    return rows.where(~is_empty_line).select(*_without_line_ends(names), *SPLIT)
+
+
 def _read_csv(
     spark: SparkSession, path: str, headers: dict[str, str], optional: Collection[str] = ()
 ) -> DataFrame:
@@ -94,19 +111,13 @@ def _read_csv(
 
     For files of differing layouts, see ``read_export_folder``.
     """
-    files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
-    reader = _csv_reader(spark, path, largest or 0)
-    first_fields = reader.csv(path, header=False).first() or ()
+    first_fields = _whole_file_reader(spark, path).csv(path, header=False).first() or ()
     header = [(field or "").removesuffix("\r") for field in first_fields]
     require_columns(header, [headers[name] for name in headers if name not in optional], path)
+    files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
     if files > 1:
         _require_one_layout(spark, path, header)
-    names = _column_names(header, headers)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    is_empty_line = named(names[0]).eqNullSafe("\r") & F.coalesce(*map(named, names[1:])).isNull()
-    rows = reader.csv(path, schema, header=True).where(~is_empty_line)
-    split = ["_metadata.file_path", "_metadata.file_block_start"]
-    return with_row_ids(rows.select(*_without_line_ends(names), *split).toDF(*names, *_SPLIT))
+    return with_row_ids(_read_fields(spark, path, _column_names(header, headers), largest))
 
 
 def read_exports(spark: SparkSession, path: str, with_dates: bool = True) -> DataFrame:
@@ -138,7 +149,7 @@ def read_history(
     headers = history_headers(key)
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
     # The part files of a history are no exports of their own, so they share one form of dates.
-    run = ["_part_file", *_SPLIT[1:]]
+    run = ["_part_file", *SPLIT[1:]]
     text = _read_csv(spark, path, headers).select(*fields, *_POSITION).toDF(*headers, *run, ROW_ID)
     lines = as_history(text, key, date_formats)
     if not ordered:

@@ -131,11 +131,17 @@ def test_a_file_read_in_many_splits_keeps_its_row_order(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("memo", "is_split"), [('"5"" pan"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, memo, is_split):
+@pytest.mark.parametrize(
+    ("memo", "is_split"), [('"5"" pan"', True), ('"two\nlines"', True), ('5" pan', False)]
+)
+def test_a_large_file_is_split_unless_it_has_stray_quotes(spark, tmp_path, memo, is_split):
     export = tmp_path / "export.csv"
     export.write_text("\n".join([",".join(HEADER), *[f"1/2/2024,{memo},ABC1,1,1,1"] * 1000]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, small_splits):
         rows = read_exports(spark, str(export))
         assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 1000)
 

@@ -24,6 +24,7 @@ from tests.support import (
     frame_of,
     read_csv_parts,
     rows_of,
+    session_settings,
     table,
     write_tables,
 )
@@ -51,6 +52,18 @@ def test_line_breaks_within_quotes_stay_as_they_are(spark, file_of, ends):
     assert_same_rows(lines, [(1, "a\r\nb"), (2, "c\nd\re"), (3, "plain")])
 
 
+def test_records_that_span_lines_and_splits_keep_their_text_and_order(spark, file_of, as_if_large):
+    random = Random(0)
+    memos = ["x" + "".join(random.choices('ab ,"\r\n\\', k=n % 40)) for n in range(400)]
+    memos[200] = "long\n" * 500
+    records = ["Date,PNo,Qty,Memo", *(',A,1,"' + memo.replace('"', '""') + '"' for memo in memos)]
+    ends = random.choices(["\n", "\r\n", "\r\n\r\n"], k=len(records))
+    path = file_of("\ufeff" + "".join(record + end for record, end in zip(records, ends)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = read_history(spark, path).select("line_id", "memo")
+    assert_same_rows(lines, list(enumerate(memos, 1)))
+
+
 def test_the_first_exact_header_counts_and_the_others_pass_through(spark, file_of, tmp_path):
     path = file_of(f"qty,{HEADER},Amount,sold_at,\n9,1/2/2024,Tea,ABC1,3,2,6,7,x,y\n")
     clean_sales(spark, path, str(tmp_path / "history"))
