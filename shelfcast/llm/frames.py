@@ -129,13 +129,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     if max_rows > MAX_BROADCAST_IDS:
         raise ValueError(f"a training sample has at most {MAX_BROADCAST_IDS} rows")
-    usable = labels.where(named(label).cast("int").isin(0, 1))
+    value = named(label).try_cast("int")
+    usable = labels.where(value.isin(0, 1))
     # Thinning first bounds the one task that merges the partitions' smallest draws.
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     chosen = (
         usable.where(draw <= 4 * max_rows / max(usable.count(), 1))
         .groupBy("doc_id")
-        .agg(F.max(named(label).cast("int")).alias("label"))
+        .agg(F.max(value).alias("label"))
         .orderBy(draw, "doc_id")
         .limit(max_rows)
     )

@@ -311,6 +311,7 @@ def fit(
     nothing to learn from, every score is 0.5.
     """
     sample = _without_copies(materialize(labelled_sample(docs, labels, label, max_training_rows)))
+    # Long texts hold more terms, so the base rate is the toxic share of words, not of documents.
     words = F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1
     totals = {0: 1, 1: 1} | dict(sample.groupBy("label").agg(F.sum(words)).collect())
     base = totals[1] / (totals[0] + totals[1])

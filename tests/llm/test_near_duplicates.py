@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from shelfcast.llm import near_duplicates, queries
+from shelfcast.llm import frames, near_duplicates, queries
 from shelfcast.llm.links import LINKS_PER_TASK_SETTING
 from shelfcast.llm.near_duplicates import ForestSettings, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
@@ -94,7 +94,11 @@ def test_a_uniform_crowd_is_never_compared_pair_by_pair(spark, monkeypatch, own_
     assert probes == [0]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_one_row_of_each_group_stays_with_all_its_columns(
+    spark, as_if_large, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", broadcast_ids)
     text, other = (" ".join(prose(Random(seed), 100)) for seed in range(2))
     rows = [(5, text), (5, text), (7, f"{text} more"), (8, other), (9, None), (10, None)]
     docs = with_clashing_columns(table(spark, [*rows, (None, text)], "doc_id long, text string"))
