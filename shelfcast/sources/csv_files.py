@@ -38,9 +38,9 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def _has_line_feeds(spark: SparkSession, path: str) -> bool:
-    """Whether the files start with a header that ends in LF or CRLF, as nearly all do."""
+    """Whether LF can end the records: not if the first line is a CRLF or ends in a lone CR."""
     start = storage.first_bytes(spark, path, 2**16).removeprefix(BOM_UTF8)
-    return bool(re.match(rb"[^\r\n]+\r?\n", start))
+    return not re.match(rb"\r|[^\x00-\x1f]+\r(?!\n)", start)
 
 
 def _whole_file_reader(spark: SparkSession, path: str) -> DataFrameReader:
@@ -48,15 +48,22 @@ def _whole_file_reader(spark: SparkSession, path: str) -> DataFrameReader:
     return reader.options(**QUOTED_LINE_BREAKS) if _has_line_feeds(spark, path) else reader
 
 
-def _without_line_ends(names: Sequence[str]) -> list[Column]:
-    """The fields of records that were ended at LF, without the CR of a CRLF."""
-    fields = []
-    for place, name in enumerate(names):
-        is_last = F.coalesce(*map(named, names[place + 1 :]), F.lit(None)).isNull()
-        shortened = F.nullif(F.left(named(name), F.length(named(name)) - 1), F.lit(""))
-        field = F.when(named(name).endswith("\r") & is_last, shortened).otherwise(named(name))
-        fields.append(field.alias(name))
-    return fields
+def _without_line_ends(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Records that were ended at LF, without the CR that a CRLF left in their last field."""
+    fields = [named(name) for name in names]
+    places = [F.when(field.isNotNull(), place) for place, field in enumerate(fields)]
+    last = F.col("_last_field")
+
+    def shortened(place: int, field: Column) -> Column:
+        without_end = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+        return F.when((last == place) & field.endswith("\r"), without_end).otherwise(field)
+
+    return (
+        rows.withColumn("_last_field", F.coalesce(*reversed(places), F.lit(0)))
+        .where((last > 0) | ~fields[0].eqNullSafe("\r"))
+        .withColumns({name: shortened(place, named(name)) for place, name in enumerate(names)})
+        .drop("_last_field")
+    )
 
 
 def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
@@ -98,10 +105,9 @@ def _read_fields(spark: SparkSession, path: str, names: list[str], largest_file:
         if (records := data_records(spark, path)) is not None:
             options = {name: str(value) for name, value in CSV_DIALECT.items()}
             fields = evaluated_once(F.from_csv("value", schema.toDDL(), options))
-            return records.withColumn("value", fields).select("value.*", *SPLIT)
-    rows = with_split(_whole_file_reader(spark, path).csv(path, schema))
-    is_empty_line = named(names[0]).eqNullSafe("\r") & F.coalesce(*map(named, names[1:])).isNull()
-    return rows.where(~is_empty_line).select(*_without_line_ends(names), *SPLIT)
+            others = map(named, records.drop("value").columns)
+            return records.withColumn("value", fields).select("value.*", *others)
+    return _without_line_ends(with_split(_whole_file_reader(spark, path).csv(path, schema)), names)
 
 
 def _read_csv(
@@ -111,8 +117,10 @@ def _read_csv(
 
     For files of differing layouts, see ``read_export_folder``.
     """
-    first_fields = _whole_file_reader(spark, path).csv(path, header=False).first() or ()
-    header = [(field or "").removesuffix("\r") for field in first_fields]
+    records = _whole_file_reader(spark, path).csv(path, header=False)
+    # Folders such as store=north add columns of their own, which are not in the header.
+    first = records.select(records.colRegex(r"`_c\d+`")).first()
+    header = [(field or "").removesuffix("\r") for field in first or ()]
     require_columns(header, [headers[name] for name in headers if name not in optional], path)
     files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
     if files > 1:

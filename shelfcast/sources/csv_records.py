@@ -35,7 +35,8 @@ def data_records(spark: SparkSession, path: str) -> DataFrame | None:
     line, in_file = F.col("value"), [*SPLIT[1:], ROW_ID]
     is_odd, has_text = F.regexp_count(line, F.lit('"')) % 2, ~line.isin("", "\r")
     totals = {"odd_lines": sum_before(is_odd), "earlier": sum_before(has_text.cast("int"))}
-    lines = with_row_ids(with_split(spark.read.text(path, lineSep="\n")))
+    text = spark.read.text(path, lineSep="\n")
+    lines = with_row_ids(with_split(text))
     lines = materialize(with_running_totals(lines, [SOURCE_FILE], in_file, totals))
 
     is_inside = F.col("odd_lines") % 2 == 1
@@ -45,7 +46,7 @@ def data_records(spark: SparkSession, path: str) -> DataFrame | None:
 
     # Of a record's lines, only the first and the last hold an odd number of quotes.
     is_piece, pieces = is_inside | (is_odd == 1), F.col("pieces")
-    columns = [*SPLIT, ROW_ID, "earlier", "value"]
+    columns = [*SPLIT, ROW_ID, "earlier", *text.columns]
     joined = (
         lines.where(is_piece)
         .groupBy(SOURCE_FILE, F.floor(F.col("odd_lines") / 2))
@@ -59,5 +60,6 @@ def data_records(spark: SparkSession, path: str) -> DataFrame | None:
         .where(F.col("earlier") > 0)
         .repartition(*SPLIT)
         .sortWithinPartitions(*SPLIT, ROW_ID)
-        .select(F.regexp_replace(line, r"\r\z", "").alias("value"), *SPLIT)
+        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
+        .select(*text.columns, *SPLIT)
     )

@@ -1,5 +1,6 @@
 """Reading hand-written files and dates of undeclared forms, all made up for these tests."""
 
+import gzip
 import logging
 from datetime import date, timedelta
 from random import Random
@@ -52,6 +53,32 @@ def test_line_breaks_within_quotes_stay_as_they_are(spark, file_of, ends):
     assert_same_rows(lines, [(1, "a\r\nb"), (2, "c\nd\re"), (3, "plain")])
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Date,PNo,Memo,Qty\r\n\r\n,A,short\r\n,B,,\r\n",
+        "\r\nDate,PNo,Memo,Qty\r\n,A,short\r\n,B,,",
+        "Date,PNo,Memo,Qty\r,A,short\r,B,,\r",
+    ],
+)
+def test_empty_lines_short_records_and_lone_carriage_returns(spark, file_of, text):
+    lines = read_history(spark, file_of(text)).select("line_id", "pno", "memo")
+    assert_same_rows(lines, [(1, "A", "short"), (2, "B", None)])
+
+
+@pytest.mark.parametrize("split_bytes", ["5", "1m"])
+def test_files_may_differ_in_line_ends_and_compression_and_lie_in_named_folders(
+    spark, tmp_path, split_bytes
+):
+    files = [("a.csv", "\n", bytes), ("b.csv.gz", "\r\n", gzip.compress)]
+    for number, (name, end, pack) in enumerate(files):
+        (folder := tmp_path / f"shop={number}").mkdir()
+        (folder / name).write_bytes(pack(f'{HEADER}{end},"a\r\nb",ABC1,3,2,6{end}'.encode()))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_exports(spark, str(tmp_path)).select("shop", "memo", "amount")
+        assert_same_rows(rows, [(0, "a\r\nb", "6"), (1, "a\r\nb", "6")])
+
+
 def test_records_that_span_lines_and_splits_keep_their_text_and_order(spark, file_of, as_if_large):
     random = Random(0)
     memos = ["x" + "".join(random.choices('ab ,"\r\n\\', k=n % 40)) for n in range(400)]
