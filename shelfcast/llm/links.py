@@ -7,8 +7,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.frames import Columns, batch_builder, prepare_workers
 from shelfcast.operators.components import smallest_connected
@@ -70,47 +71,67 @@ def apply_to_groups(
     return rows.groupBy(*group).applyInArrow(run, schema)
 
 
+def _seams(edges: DataFrame, window: int) -> DataFrame:
+    """Deal the rows at the ends of all ranges into overlapping blocks of two windows.
+
+    Blocks go by a row's place in the whole order, so they reach across ranges of any size.
+    """
+    # One row for each task of a sort.
+    sizes = edges.groupBy("table", "range").agg((F.max("place") + 1).alias("size"))
+    end = F.sum("size").over(Window.partitionBy("table").orderBy("range"))
+    starts = sizes.select("table", "range", (end - F.col("size")).alias("start"))
+    block = F.call_function("div", F.col("start") + F.col("place"), F.lit(window))
+    seam = F.explode(F.array(block - 1, block)).alias("seam")
+    return edges.join(starts, ["table", "range"]).select("table", seam, "row.*")
+
+
 def links_in_order(
     tables: Sequence[DataFrame],
     order: Sequence[str],
     window: int,
     link: Callable[[pa.RecordBatch], Columns],
+    schema: str = LINKS,
 ) -> DataFrame:
     """Sort one table after the other, and let ``link`` find links in stretches of each order.
 
     Rows at most ``window`` places apart share a stretch. The order is cut into ranges of equal
     size, so a crowd of equal keys spreads over many tasks if the last column of ``order`` tells
-    its rows apart. The rows on both sides of each cut meet in a small second step.
+    its rows apart. The rows near the cuts meet in a small second step, so a link can come twice.
     """
     prepare_workers(tables[0].sparkSession)
-    schema = f"{LINKS}, seam int, row {tables[0].schema.simpleString()}"
-    build = batch_builder(schema)
+    with_edges = f"{schema}, range int, place long, row {tables[0].schema.simpleString()}"
+    build, width = batch_builder(with_edges), len(StructType.fromDDL(schema))
 
-    def at_seam(edge: pa.RecordBatch, seam: int) -> pa.RecordBatch:
-        nothing = pa.nulls(len(edge))
-        return build([nothing, nothing, np.full(len(edge), seam), edge.to_struct_array()])
+    def at_edge(rows: pa.RecordBatch, place: int) -> pa.RecordBatch:
+        ranges = np.full(len(rows), TaskContext.get().partitionId())
+        places = place + np.arange(len(rows))
+        return build([*[pa.nulls(len(rows))] * width, ranges, places, rows.to_struct_array()])
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition, seen, tail = TaskContext.get().partitionId(), 0, []
+        seen, tail = 0, []
         for batch in batches:
             if seen < window:
-                yield at_seam(batch[: window - seen], partition - 1)
+                yield at_edge(batch[: window - seen], seen)
             stretch = pa.concat_batches([*tail, batch])
-            first, second = link(stretch)
-            yield build([first, second, pa.nulls(len(first)), pa.nulls(len(first))])
+            found = link(stretch)
+            nothing = pa.nulls(len(found[0]))
+            yield build([*found, nothing, nothing, nothing])
             seen, tail = seen + len(batch), [stretch[-window:]]
-        if tail:
-            yield at_seam(tail[0], partition)
+        if (rest := min(window, seen - window)) > 0:
+            yield at_edge(tail[0][-rest:], seen - rest)
 
     def swept_table(number: int) -> DataFrame:
         in_order = tables[number].repartitionByRange(*order).sortWithinPartitions(*order)
-        return materialize(in_order.mapInArrow(sweep, schema)).withColumn("table", F.lit(number))
+        swept = materialize(in_order.mapInArrow(sweep, with_edges))
+        return swept.withColumn("table", F.lit(number))
 
     swept = reduce(DataFrame.union, map(swept_table, range(len(tables))))
-    edges = swept.where(F.col("seam").isNotNull()).select("table", "seam", "row.*")
-    keys = [(name, "ascending") for name in order]
-    across = apply_to_groups(edges, ["table", "seam"], lambda edge: link(edge.sort_by(keys)), LINKS)
-    return swept.where(F.col("seam").isNull()).select("id", "other").union(materialize(across))
+    is_edge, keys = F.col("range").isNotNull(), [(name, "ascending") for name in order]
+    seams = _seams(swept.where(is_edge), window)
+    across = apply_to_groups(
+        seams, ["table", "seam"], lambda rows: link(rows.sort_by(keys)), schema
+    )
+    return swept.where(~is_edge).select(*across.columns).union(materialize(across))
 
 
 def compare_in_tiles(

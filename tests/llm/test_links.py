@@ -25,6 +25,20 @@ def test_neighbours_meet_across_batches_and_partitions(spark):
     assert_same_rows(found, [(number, number + 3) for number in range(197)])
 
 
+@pytest.mark.parametrize("count", [2, 12, 50, 130])
+def test_neighbours_meet_across_ranges_shorter_than_the_window(spark, count):
+    def within_ten(stretch):
+        ids = stretch["id"].to_numpy()
+        first, second = np.triu_indices(len(ids), 1)
+        is_near = (second - first <= 10) & (ids[second] - ids[first] <= 10)
+        return ids[first[is_near]], ids[second[is_near]]
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = links.links_in_order([spark.range(count)], ["id"], 10, within_ten)
+    expected = [(a, b) for b in range(count) for a in range(max(b - 10, 0), b)]
+    assert_same_rows(found.distinct(), expected)
+
+
 def test_each_probe_meets_each_member_of_its_group_once_in_small_tiles(spark):
     def pairs(tile):
         ids, as_probe = tile["id"].to_numpy(), tile["as_probe"].to_numpy(zero_copy_only=False)
