@@ -4,6 +4,10 @@ Equal vectors are merged first. Each pass then sorts the rest by the concatenate
 projections and checks the cosine of every vector with a window of its neighbours. The verified
 pairs of all passes are united into components. A window sees only part of a large crowd, so the
 links within each component are counted exactly afterwards, without listing them.
+
+The passes carry one byte for each component, and how far that rounding moved the vector. By the
+triangle inequality, this settles every pair that is not right at the threshold. The few vectors
+left in doubt are sorted once more in full precision, so rounding changes no result.
 """
 
 import math
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged
 from shelfcast.llm.frames import Columns, with_computed
-from shelfcast.llm.links import as_stars, compare_in_tiles, components, links_in_order
+from shelfcast.llm.links import LINKS, as_stars, compare_in_tiles, components, links_in_order
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
 
@@ -28,6 +32,7 @@ _KEY_BITS = 56
 _BAND_ROWS = 256
 # Keeps rounding errors from putting a vector into a core.
 _CORE_MARGIN = 1e-9
+_SCREENED = f"{LINKS}, in_doubt boolean, sort int, key long"
 
 
 @dataclass(frozen=True)
@@ -56,53 +61,128 @@ class PassSettings:
         return 1 if chance == 1 else math.ceil(math.log(1 - self.target_recall, 1 - chance))
 
 
-def _directions(lists: pa.Array) -> Ragged:
-    """Vectors at length 1, in double precision. Scaling first keeps their squares in range."""
-    vectors = Ragged.of_lists(lists)
+def _lengths(vectors: Ragged) -> np.ndarray:
+    return np.sqrt(vectors.holding(vectors.values**2).reduce(np.add))
+
+
+def _scaled(vectors: Ragged) -> Ragged:
+    """Vectors in double precision whose largest component is 1 or -1."""
     values = vectors.values.astype(np.float64)
-    values /= vectors.holding(np.abs(values)).reduce(np.maximum).repeat(vectors.sizes)
-    values /= np.sqrt(vectors.holding(values**2).reduce(np.add)).repeat(vectors.sizes)
-    return vectors.holding(values)
+    largest = vectors.holding(np.abs(values)).reduce(np.maximum)
+    return vectors.holding(values / largest.repeat(vectors.sizes))
+
+
+def _directions(vectors: Ragged) -> Ragged:
+    """Vectors at length 1, in double precision. Scaling first keeps their squares in range."""
+    scaled = _scaled(vectors)
+    return scaled.holding(scaled.values / _lengths(scaled).repeat(scaled.sizes))
 
 
-def _matrices(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _matrices(vectors: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The rows and the directions of the vectors of each number of dimensions."""
-    directions = _directions(lists)
+    directions = _directions(vectors)
     for dimensions in np.unique(directions.sizes):
         is_alike = directions.sizes == dimensions
         values = directions.values[is_alike.repeat(directions.sizes)]
         yield np.flatnonzero(is_alike), values.reshape(-1, dimensions)
 
 
+def _rounded(vectors: Ragged) -> Columns:
+    """One signed byte for each component, and the distance by which that moves the direction."""
+    codes = vectors.holding(np.rint(127 * _scaled(vectors).values).astype(np.int8))
+    moves = vectors.holding(_directions(codes).values - _directions(vectors).values)
+    return [codes.to_binary(), _lengths(moves)]
+
+
 def _keyed(distinct: DataFrame, passes: range) -> DataFrame:
     """A row for each vector and pass. Its ``key`` holds the pass, then the projections' signs."""
 
     def keys_of(lists: pa.Array) -> Columns:
-        keys = np.zeros((len(lists), len(passes)), np.int64)
-        for rows, matrix in _matrices(lists):
+        vectors, keys = Ragged.of_lists(lists), np.zeros((len(lists), len(passes)), np.int64)
+        for rows, matrix in _matrices(vectors):
             for place, seed in enumerate(passes):
                 planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _KEY_BITS))
                 signs = (matrix @ planes > 0) @ (1 << np.arange(_KEY_BITS))
                 keys[rows, place] = (place << _KEY_BITS) | signs
-        return [pa.FixedSizeListArray.from_arrays(keys.ravel(), len(passes))]
+        return [pa.FixedSizeListArray.from_arrays(keys.ravel(), len(passes)), *_rounded(vectors)]
+
+    schema = "keys array<long>, code binary, error double"
+    return with_computed(distinct, F.col("vector"), keys_of, schema).select(
+        F.lit(passes.start).alias("sort"), F.explode("keys").alias("key"), "id", "code", "error"
+    )
+
 
-    keyed = with_computed(distinct, F.col("vector"), keys_of, "keys array<long>")
-    return keyed.select(F.explode("keys").alias("key"), "id", "vector")
+def _near_in_window(
+    matrix: np.ndarray, window: int, least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Band by band, the pairs of rows within a window that reach a cosine, and their cosines."""
+    for start in range(0, len(matrix), _BAND_ROWS):
+        end = start + _BAND_ROWS
+        cosines = matrix[start:end] @ matrix[start : end + window].T
+        first, second = np.divmod(np.flatnonzero(cosines >= least), cosines.shape[1])
+        pairs = np.array([first, second])[:, (first < second) & (second - first <= window)]
+        yield start + pairs, cosines[tuple(pairs)]
+
+
+def _screened_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Columns:
+    """Join up the rounded vectors of a sorted stretch that surely reach the threshold.
+
+    A vector is ``in_doubt`` if it may reach a neighbour that sure links do not lead to.
+    """
+    codes, errors = Ragged.of_texts(stretch["code"]), stretch["error"].to_numpy()
+    places, in_doubt, stars = np.arange(len(stretch)), np.zeros(len(stretch), bool), []
+
+    def cosine_beyond(distance: np.ndarray | float) -> np.ndarray:
+        return 1 - np.maximum(math.sqrt(2 - 2 * settings.threshold) + distance, 0) ** 2 / 2
+
+    def roots(members: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        root = places.copy()
+        root[members] = smallest
+        return root
+
+    for rows, matrix in _matrices(codes.holding(codes.values.view(np.int8))):
+        # More than a product of two directions can be off by in single precision.
+        margin = (matrix.shape[1] + 4) * 2.0**-23
+        least = float(cosine_beyond(2 * errors.max())) - margin
+        for pairs, cosines in _near_in_window(matrix.astype(np.float32), settings.window, least):
+            pairs = rows[pairs]
+            slack = errors[pairs].sum(axis=0)
+            stars.append(as_stars(*pairs[:, cosines >= cosine_beyond(-slack) + margin]))
+            first, second = roots(*stars[-1])[pairs]
+            is_open = (first != second) & (cosines >= cosine_beyond(slack) - margin)
+            in_doubt[pairs[:, is_open]] = True
+    root = roots(*as_stars(*np.hstack(stars)))
+    told = np.flatnonzero((root != places) | in_doubt)
+    ids, sorts, keys = (stretch[name].to_numpy() for name in ("id", "sort", "key"))
+    return [ids[told], ids[root[told]], in_doubt[told], sorts[told], keys[told]]
 
 
 def _linked_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Columns:
     """Join up the vectors of a sorted stretch that are within a window and reach the threshold."""
-    ids, stars = stretch["id"].to_numpy(), []
-    for rows, matrix in _matrices(stretch["vector"]):
-        for start in range(0, len(rows), _BAND_ROWS):
-            end = start + _BAND_ROWS
-            cosines = matrix[start:end] @ matrix[start : end + settings.window].T
-            first, second = np.nonzero(cosines >= settings.threshold)
-            in_window = (first < second) & (second - first <= settings.window)
-            stars.append(as_stars(*ids[rows[start + np.array([first, second])[:, in_window]]]))
+    ids = stretch["id"].to_numpy()
+    stars = [
+        as_stars(*ids[rows[pairs]])
+        for rows, matrix in _matrices(Ragged.of_lists(stretch["vector"]))
+        for pairs, _ in _near_in_window(matrix, settings.window, settings.threshold)
+    ]
     return as_stars(*np.hstack(stars))
 
 
+def _links(distinct: DataFrame, settings: PassSettings) -> DataFrame:
+    """The links of all passes. Leaving out the settled vectors only brings the others closer."""
+    passes, step = range(settings.passes(distinct.count())), settings.passes_per_sort
+    sorts = [_keyed(distinct, passes[first : first + step]) for first in passes[::step]]
+    screen = partial(_screened_neighbours, settings=settings)
+    screened = links_in_order(sorts, ["key", "id"], settings.window, screen, _SCREENED)
+    links, order = screened.select("id", "other"), ["sort", "key", "id"]
+    doubted = screened.where("in_doubt").select(*order)
+    if not doubted.isEmpty():
+        precise = materialize(doubted.distinct().join(distinct.select("id", "vector"), "id"))
+        link = partial(_linked_neighbours, settings=settings)
+        links = links.union(links_in_order([precise], order, settings.window, link))
+    return links.where(F.col("id") != F.col("other"))
+
+
 def _dot(first: Column, second: Column) -> Column:
     products = F.zip_with(first, second, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -118,7 +198,7 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
         with_computed(
             members,
             F.col("vector"),
-            lambda lists: [_directions(lists).to_lists()],
+            lambda lists: [_directions(Ragged.of_lists(lists)).to_lists()],
             "vector array<double>",
         )
     )
@@ -133,7 +213,7 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
 
 def _reached_in_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     """How many vectors each probe reaches among the members, and each core vector among probes."""
-    [(_, matrix)] = _matrices(tile["vector"])
+    [(_, matrix)] = _matrices(Ragged.of_lists(tile["vector"]))
     ids, copies, is_probe, as_probe = (
         tile[name].to_numpy(zero_copy_only=False)
         for name in ("id", "copies", "is_probe", "as_probe")
@@ -182,11 +262,7 @@ def find_near_vectors(vectors: DataFrame, settings: PassSettings = PassSettings(
         .agg(F.min("id").alias("id"), F.first(vector).alias("vector"), F.count("*").alias("copies"))
     )
 
-    passes, step = range(settings.passes(distinct.count())), settings.passes_per_sort
-    sorts = [_keyed(distinct, passes[first : first + step]) for first in passes[::step]]
-    link = partial(_linked_neighbours, settings=settings)
-    linked = components(links_in_order(sorts, ["key", "id"], settings.window, link))
-
+    linked = components(_links(distinct, settings))
     members = distinct.drop("print").join(linked.withColumnRenamed("component", "group"), "id")
     classes = (
         distinct.join(linked, "id", "left")

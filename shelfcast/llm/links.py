@@ -2,12 +2,13 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ LINKS = "id long, other long"
 LINKS_PER_TASK_SETTING = "spark.shelfcast.linksPerTask"
 
 _LINKS_PER_TASK = 500_000
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def as_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +73,17 @@ def apply_to_groups(
     return rows.groupBy(*group).applyInArrow(run, schema)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle when it ends, so that many sorts need the disk of one."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _seams(edges: DataFrame, window: int) -> DataFrame:
     """Deal the rows at the ends of all ranges into overlapping blocks of two windows.
 
@@ -122,7 +135,8 @@ def links_in_order(
 
     def swept_table(number: int) -> DataFrame:
         in_order = tables[number].repartitionByRange(*order).sortWithinPartitions(*order)
-        swept = materialize(in_order.mapInArrow(sweep, with_edges))
+        with _freeing_shuffles(in_order.sparkSession):
+            swept = materialize(in_order.mapInArrow(sweep, with_edges))
         return swept.withColumn("table", F.lit(number))
 
     swept = reduce(DataFrame.union, map(swept_table, range(len(tables))))

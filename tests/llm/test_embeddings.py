@@ -55,6 +55,20 @@ def test_lone_pairs_at_the_threshold_reach_the_recall_and_those_below_are_not_li
     assert links[2000:4000].sum() == 0
 
 
+def test_rounding_to_bytes_decides_no_pair_at_the_threshold(spark):
+    random = np.random.default_rng(2)
+    # One dominant component makes the rounding of all others coarse.
+    first = unit(random.normal(size=(200, 64)) * np.where(random.random((200, 64)) < 0.02, 30, 1))
+    across = random.normal(size=(200, 64))
+    across = unit(across - first * (across * first).sum(axis=1, keepdims=True))
+    cosines = 0.9 + (np.resize([1, -1], 200) * np.geomspace(1e-12, 0.05, 200))[:, None]
+    vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
+    rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = find_near_vectors(rows, PassSettings(window=800))
+    assert_same_rows(found, brute_force(vectors))
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
