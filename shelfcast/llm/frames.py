@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,8 @@ _SLICE_BYTES = 2**20
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 # A million rows of a few numbers make a broadcast of some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
+# A filter of so many 64-bit cells lets one in twenty other ids pass when it holds ten million.
+_FILTER_CELLS = 2**20
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -112,13 +115,26 @@ def with_computed(
     return rows.select(*kept, F.inline(F.array(computed(source))))
 
 
+def _six_bits(number: Column, start: int) -> Column:
+    return F.shiftright(number, start).bitwiseAND(63).cast("int")
+
+
 def join_by_id(rows: DataFrame, numbers: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join wide rows to a stored table of a few numbers for each id.
+    """Join wide rows to a stored table of a few numbers for each id: inner or left_anti.
 
-    The rows stay where they are if that table is counted to be small, and are shuffled otherwise.
+    The rows stay where they are if that table is counted to be small. Otherwise a Bloom filter of
+    its ids is broadcast, and only the rows that pass it are shuffled. The filter has a fixed size,
+    so more ids make it pass more rows, and never change the result.
     """
-    is_small = numbers.count() <= MAX_BROADCAST_IDS
-    return rows.join(F.broadcast(numbers) if is_small else numbers, on, how)
+    if numbers.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(numbers), on, how)
+    draw, one = F.xxhash64(F.col(on).cast("long")), F.lit(1).cast("long")
+    masks = [F.call_function("shiftleft", one, _six_bits(draw, start)) for start in (46, 52, 58)]
+    cell, bits = F.pmod(draw, F.lit(_FILTER_CELLS)), reduce(lambda a, b: a.bitwiseOR(b), masks)
+    cells = F.broadcast(numbers.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    joined = rows.join(cells, passes, "left_semi").join(numbers, on, how)
+    return joined if how == "inner" else joined.unionByName(rows.join(cells, passes, "left_anti"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
