@@ -8,10 +8,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.llm.arrays import offsets_of
 from shelfcast.llm.frames import Columns, batch_builder, prepare_workers
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.lookup import join_lookup
@@ -89,10 +90,11 @@ def _seams(edges: DataFrame, window: int) -> DataFrame:
 
     Blocks go by a row's place in the whole order, so they reach across ranges of any size.
     """
-    # One row for each task of a sort.
-    sizes = edges.groupBy("table", "range").agg((F.max("place") + 1).alias("size"))
-    end = F.sum("size").over(Window.partitionBy("table").orderBy("range"))
-    starts = sizes.select("table", "range", (end - F.col("size")).alias("start"))
+    # One row for each task of a sort, which bounds what is collected and broadcast.
+    sizes = edges.groupBy("table", "range").agg((F.max("place") + 1).alias("size")).toArrow()
+    sizes = sizes.sort_by([("table", "ascending"), ("range", "ascending")])
+    start = pa.array(offsets_of(sizes["size"].to_numpy())[:-1])
+    starts = F.broadcast(edges.sparkSession.createDataFrame(sizes.append_column("start", start)))
     block = F.call_function("div", F.col("start") + F.col("place"), F.lit(window))
     seam = F.explode(F.array(block - 1, block)).alias("seam")
     return edges.join(starts, ["table", "range"]).select("table", seam, "row.*")
