@@ -5,7 +5,7 @@
    destroys at most two pairs, so this loses nothing.
 2. Those windows and the items are embedded by CGK walks and keyed by sampled positions, with as
    many walks as the target recall needs. A join on the keys gives the candidates.
-3. The exact edit distance decides.
+3. The exact edit distance decides. A stretch that many documents share is keyed and verified once.
 
 The benchmark is joined, not broadcast, so it may have any size. Only two bit tables of bounded
 size go to the tasks. An item of over 64 words is searched by even *pieces*, one of which has no
@@ -192,7 +192,8 @@ def _stretches(docs: DataFrame, screen: Broadcast, searches: dict[int, _Search])
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
     schema = "doc_id long, offset long, length int, lead int, windows int, words array<long>"
-    digest = F.xxhash64("length", "lead", "windows", "words")
+    halves = [F.xxhash64(F.lit(seed), "length", "lead", "windows", "words") for seed in range(2)]
+    digest = F.concat_ws(" ", *halves)
     return materialize(map_slices(texts, stretches, schema).withColumn("digest", digest))
 
 
@@ -210,7 +211,7 @@ def _piece_keys(pieces: DataFrame, searches: dict[int, _Search]) -> DataFrame:
 
 
 def _candidates(stretches: DataFrame, pieces: DataFrame, searches: dict[int, _Search]) -> DataFrame:
-    """Each ``digest`` of a stretch and ``item`` with a key in common. Copies are keyed once."""
+    """Each ``digest`` of a stretch and ``item`` with a key in common."""
     piece_keys = _piece_keys(pieces, searches)
     known = _bit_table(
         piece_keys.select(F.col("key").alias("hash"), F.shiftrightunsigned("key", 58).alias("bit"))
@@ -239,12 +240,31 @@ def _candidates(stretches: DataFrame, pieces: DataFrame, searches: dict[int, _Se
     first = F.explode(F.sequence(F.lit(0), F.col("windows") - 1, F.lit(step)))
     count = F.least(F.col("windows") - F.col("first"), F.lit(step))
     words = F.slice("words", F.col("lead") + F.col("first") + 1, count + F.col("length") - 1)
-    runs = stretches.dropDuplicates(["digest"]).withColumn("first", first)
+    runs = stretches.withColumn("first", first)
     runs = runs.select("digest", "length", count.alias("windows"), words.alias("words"))
-    window_keys = map_slices(runs, keys, "digest long, key long", slice_bytes=2**16)
+    window_keys = map_slices(runs, keys, "digest string, key long", slice_bytes=2**16)
     return window_keys.join(piece_keys, "key").select("digest", "item").distinct()
 
 
+def _verified(pairs: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The best match of each candidate's ``pattern`` in its stretch, if it is near enough."""
+
+    def verify(digests: pa.Array, items: pa.Array, patterns: pa.Array, texts: pa.Array) -> Columns:
+        matches = [
+            best_match(pattern.values.to_numpy(), text.values.to_numpy())
+            for pattern, text in zip(patterns, texts)
+        ]
+        edits, starts, ends = np.array(matches).T
+        is_near = edits <= [settings.edits(len(pattern)) for pattern in patterns]
+        found = [digests, items, edits, starts, ends - starts]
+        return [pa.array(column).filter(is_near) for column in found]
+
+    item_type = pairs.schema["item_id"].dataType.simpleString()
+    schema = f"digest string, item_id {item_type}, edits int, start long, n_words int"
+    pairs = pairs.select("digest", "item_id", "pattern", "words")
+    return materialize(map_slices(pairs, verify, schema))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
@@ -261,27 +281,15 @@ def find_leaks(
     pieces = _pieces(items)
     searches = _searches(pieces, settings)
     stretches = _stretches(docs, _screen(pieces), searches)
-
-    def verify(*columns: pa.Array) -> Columns:
-        doc_ids, item_ids, offsets, patterns, texts = columns
-        matches = [
-            best_match(pattern.values.to_numpy(), text.values.to_numpy())
-            for pattern, text in zip(patterns, texts)
-        ]
-        edits, starts, ends = np.array(matches).T
-        is_near = edits <= [settings.edits(len(pattern)) for pattern in patterns]
-        found = [doc_ids, item_ids, edits, offsets.to_numpy() + starts, ends - starts]
-        return [pa.array(column).filter(is_near) for column in found]
-
-    # A passage or an item that many documents share skews these joins; Spark splits such keys.
-    pairs = stretches.join(_candidates(stretches, pieces, searches), "digest").join(
-        items.withColumnRenamed("words", "pattern"), "item"
-    )
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id long, item_id {item_type}, edits int, first_word long, n_words int"
-    pairs = pairs.select("doc_id", "item_id", "offset", "pattern", "words")
-    best = F.min(F.struct("edits", "first_word", "n_words")).alias("best")
-    matches = map_slices(pairs, verify, schema).groupBy("doc_id", "item_id").agg(best)
+    distinct = materialize(stretches.drop("doc_id", "offset").dropDuplicates(["digest"]))
+    pairs = distinct.join(_candidates(distinct, pieces, searches), "digest")
+    verified = _verified(pairs.join(items.withColumnRenamed("words", "pattern"), "item"), settings)
+
+    # The copies of a shared passage meet its matches without their words; Spark splits such keys.
+    placed = stretches.select("digest", "doc_id", "offset").join(verified, "digest")
+    first_word = (F.col("offset") + F.col("start")).alias("first_word")
+    best = F.min(F.struct("edits", first_word, "n_words")).alias("best")
+    matches = placed.groupBy("doc_id", "item_id").agg(best)
     return matches.select("doc_id", "item_id", "best.*")
 
 

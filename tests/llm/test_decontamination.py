@@ -7,7 +7,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import queries
+from shelfcast.llm import decontamination, queries
 from shelfcast.llm.decontamination import drop_contaminated, find_leaks
 from shelfcast.llm.edit_hashing import best_match, embed
 from tests.llm.support import ODD_TEXTS, documents, edit_distance, prose, with_clashing_columns
@@ -59,6 +59,23 @@ def test_edited_copies_reach_the_recall_with_their_exact_distance(spark, as_if_l
         assert edit_distance(items[item], texts[number][first : first + count]) == edits
 
 
+def test_a_passage_that_many_documents_share_is_verified_once(spark, as_if_large, monkeypatch):
+    verified, candidates = decontamination._verified, []
+
+    def counting(pairs, match_settings):
+        candidates.append(pairs.count())
+        return verified(pairs, match_settings)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    random = Random(1)
+    passage = prose(random, 100)
+    texts = [" ".join(prose(random, number) + passage) for number in range(300)]
+    benchmark = table(spark, [(7, " ".join(passage[40:60]))], BENCHMARK)
+    leaks = find_leaks(documents(spark, texts), benchmark)
+    assert_same_rows(leaks, [(number, 7, 0, number + 40, 20) for number in range(300)])
+    assert candidates == [1]
+
+
 def test_odd_documents_and_items(spark):
     question = "Which Straße leads to the old mill?"
     items = [(1, question), (1, question), (2, None), (3, ""), (4, "x"), (5, "本語のテキ")]
