@@ -7,9 +7,9 @@
    many walks as the target recall needs. A join on the keys gives the candidates.
 3. The exact edit distance decides. A stretch that many documents share is keyed and verified once.
 
-The benchmark is joined, not broadcast, so it may have any size. Only two bit tables of bounded
-size go to the tasks. An item of over 64 words is searched by even *pieces*, one of which has no
-more than its share of the edits, and is then verified whole.
+The benchmark may have any size. It is broadcast only if it is measured to be small, and the two bit
+tables that go to the tasks are bounded. An item of over 64 words is searched by even *pieces*, one
+of which has no more than its share of the edits, and is then verified whole.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from shelfcast.llm.arrays import (
 )
 from shelfcast.llm.edit_hashing import best_match, keys_of, walks_needed
 from shelfcast.llm.frames import Columns, join_by_id, map_slices, whole_text, with_computed
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
 
 # One bit of a table's cell for each length of a piece.
@@ -282,8 +283,10 @@ def find_leaks(
     searches = _searches(pieces, settings)
     stretches = _stretches(docs, _screen(pieces), searches)
     distinct = materialize(stretches.drop("doc_id", "offset").dropDuplicates(["digest"]))
-    pairs = distinct.join(_candidates(distinct, pieces, searches), "digest")
-    verified = _verified(pairs.join(items.withColumnRenamed("words", "pattern"), "item"), settings)
+    candidates = materialize(_candidates(distinct, pieces, searches))
+    patterns = join_lookup(candidates, items.withColumnRenamed("words", "pattern"), ["item"])
+    # Dealing the pairs by stretch spreads the verification of a much-leaked item over all tasks.
+    verified = _verified(patterns.join(distinct.hint("merge"), "digest"), settings)
 
     # The copies of a shared passage meet its matches without their words; Spark splits such keys.
     placed = stretches.select("digest", "doc_id", "offset").join(verified, "digest")

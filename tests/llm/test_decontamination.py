@@ -6,12 +6,13 @@ from random import Random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.llm import decontamination, queries
 from shelfcast.llm.decontamination import drop_contaminated, find_leaks
 from shelfcast.llm.edit_hashing import best_match, embed
 from tests.llm.support import ODD_TEXTS, documents, edit_distance, prose, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, rows_of, table
+from tests.support import assert_same_rows, data_folder, rows_of, session_settings, table
 
 BENCHMARK = "item_id long, text string"
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -76,6 +77,23 @@ def test_a_passage_that_many_documents_share_is_verified_once(spark, as_if_large
     assert candidates == [1]
 
 
+def test_an_item_that_all_documents_hold_is_verified_by_all_tasks(spark, as_if_large, monkeypatch):
+    shares, verified = [], decontamination._verified
+
+    def counting(pairs, *arguments):
+        shares.extend(count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count()))
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    random = Random(3)
+    item = prose(random, 30)
+    texts = [" ".join(prose(random, 20) + item + prose(random, 20)) for _ in range(400)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        leaks = find_leaks(documents(spark, texts), table(spark, [(1, " ".join(item))], BENCHMARK))
+    assert_same_rows(leaks, [(number, 1, 0, 20, 30) for number in range(400)])
+    assert sum(shares) == 400 and max(shares) < 100
+
+
 def test_odd_documents_and_items(spark):
     question = "Which Straße leads to the old mill?"
     items = [(1, question), (1, question), (2, None), (3, ""), (4, "x"), (5, "本語のテキ")]
