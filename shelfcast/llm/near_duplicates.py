@@ -114,7 +114,13 @@ def _signed(texts: DataFrame, settings: ForestSettings) -> DataFrame:
 
 
 def _one_for_each_id(rows: DataFrame) -> DataFrame:
-    """Store each id's row with the smallest fingerprint, and the number of its rows."""
+    """Store each id's row with the smallest fingerprint, and the number of its rows.
+
+    The rows are wide and ids seldom repeat, so the ids alone are shuffled to see whether any does.
+    """
+    rows = materialize(rows)
+    if rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return rows.withColumn("n_rows", F.lit(1).cast("long"))
     first = F.min(F.struct("fingerprint", *rows.drop("id", "fingerprint").columns))
     counted = rows.groupBy("id").agg(first.alias("first"), F.count("*").alias("n_rows"))
     return materialize(counted.select("id", "first.*", "n_rows"))

@@ -11,7 +11,14 @@ from shelfcast.llm import frames, near_duplicates, queries
 from shelfcast.llm.links import LINKS_PER_TASK_SETTING
 from shelfcast.llm.near_duplicates import ForestSettings, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clashing_columns
-from tests.support import assert_same_rows, data_folder, rows_of, session_settings, table
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    rows_of,
+    session_settings,
+    shuffled_columns,
+    table,
+)
 
 SMALL_BLOCKS = ForestSettings(threshold=0.85, tile_sets=40)
 
@@ -94,6 +101,14 @@ def test_a_uniform_crowd_is_never_compared_pair_by_pair(spark, monkeypatch, own_
     assert probes == [0]
 
 
+@pytest.mark.parametrize("second_id", [1, 2])
+def test_signatures_are_shuffled_by_id_only_if_an_id_repeats(spark, stored_frames, second_id):
+    texts = table(spark, [(1, "one text"), (second_id, "another text")], "id long, text string")
+    signed = near_duplicates._signed(texts, ForestSettings())
+    assert_same_rows(signed.select("id", "n_rows"), list(Counter([1, second_id]).items()))
+    assert any(map(shuffled_columns, stored_frames)) == (second_id == 1)
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 1000])
 def test_one_row_of_each_group_stays_with_all_its_columns(
     spark, as_if_large, monkeypatch, broadcast_ids
