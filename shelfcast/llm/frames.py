@@ -43,6 +43,16 @@ def prepare_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
 
 
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system, at the end of a task.
+
+    An executor keeps idle workers for each kind of Python function, and each would otherwise stay
+    as large as it has ever been.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
@@ -86,6 +96,7 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch.columns[-1], slice_bytes):
                 yield build(compute(*batch[part].columns))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -109,6 +120,7 @@ def with_computed(
         for column in columns:
             for part in _slices(column, slice_bytes):
                 yield build(compute(column[part])).to_struct_array()
+        release_memory()
 
     kept = [named(name) for name in rows.columns if name.lower() not in added.names]
     # Behind a generator, the function is not run once more for each filter on its result.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import offsets_of
-from shelfcast.llm.frames import Columns, batch_builder, prepare_workers
+from shelfcast.llm.frames import Columns, batch_builder, prepare_workers, release_memory
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
@@ -22,6 +22,8 @@ LINKS = "id long, other long"
 LINKS_PER_TASK_SETTING = "spark.shelfcast.linksPerTask"
 
 _LINKS_PER_TASK = 500_000
+# Smaller groups are many, and leave too little memory behind to be worth handing back.
+_LARGE_GROUP_BYTES = 2**18
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -51,6 +53,7 @@ def components(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if share := list(batches):
             yield build(as_stars(*(end.to_numpy() for end in pa.concat_batches(share).columns)))
+        release_memory()
 
     per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(_LINKS_PER_TASK)))
     shares = max(1, math.ceil(links.count() / per_task))
@@ -69,7 +72,10 @@ def apply_to_groups(
     build = batch_builder(schema)
 
     def run(table: pa.Table) -> pa.Table:
-        return pa.table(build(compute(pa.concat_batches(table.to_batches()))))
+        result = pa.table(build(compute(pa.concat_batches(table.to_batches()))))
+        if table.nbytes >= _LARGE_GROUP_BYTES:
+            release_memory()
+        return result
 
     return rows.groupBy(*group).applyInArrow(run, schema)
 
@@ -134,6 +140,7 @@ def links_in_order(
             seen, tail = seen + len(batch), [stretch[-window:]]
         if (rest := min(window, seen - window)) > 0:
             yield at_edge(tail[0][-rest:], seen - rest)
+        release_memory()
 
     def swept_table(number: int) -> DataFrame:
         in_order = tables[number].repartitionByRange(*order).sortWithinPartitions(*order)
