@@ -2,8 +2,10 @@
 
 Equal vectors are merged first. Each pass then sorts the rest by the concatenated signs of random
 projections and checks the cosine of every vector with a window of its neighbours. The verified
-pairs of all passes are united into components. A window sees only part of a large crowd, so the
-links within each component are counted exactly afterwards, without listing them.
+pairs of all passes are united into components. A window sees only part of a large crowd, so each
+*run* of vectors with a common key prefix that is longer than a window is compared exactly. The
+chance of finding a pair thus holds however dense its region is. The links within each component
+are counted exactly afterwards, without listing them.
 
 The passes carry one byte for each component, and how far that rounding moved the vector. By the
 triangle inequality, this settles every pair that is not right at the threshold. The few vectors
@@ -13,7 +15,7 @@ left in doubt are sorted once more in full precision, so rounding changes no res
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged
 from shelfcast.llm.frames import Columns, with_computed
-from shelfcast.llm.links import LINKS, as_stars, compare_in_tiles, components, links_in_order
+from shelfcast.llm.links import (
+    LINKS,
+    as_stars,
+    compare_in_tiles,
+    components,
+    freeing_shuffles,
+    links_in_order,
+)
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
 
@@ -54,10 +63,13 @@ class PassSettings:
     passes_per_sort: int = 3
     block_rows: int = 1000
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The length of the key prefix whose runs hold at most half a window on average."""
+        return math.ceil(math.log2(max(2 * vectors / self.window, 1)))
+
     def passes(self, vectors: int) -> int:
-        """Enough passes for a pair to share the prefix that half a window of vectors share."""
-        bits = math.log2(max(2 * vectors / self.window, 1))
-        chance = (1 - math.acos(self.threshold) / math.pi) ** bits
+        """Enough passes for a pair to share a run in one of them."""
+        chance = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return 1 if chance == 1 else math.ceil(math.log(1 - self.target_recall, 1 - chance))
 
 
@@ -94,17 +106,23 @@ def _rounded(vectors: Ragged) -> Columns:
     return [codes.to_binary(), _lengths(moves)]
 
 
+def _signs(vectors: Ragged, passes: range, bits: int) -> pa.Array:
+    """For each vector and pass: the pass's place, then the signs of its first projections."""
+    keys = np.zeros((len(vectors), len(passes)), np.int64)
+    for rows, matrix in _matrices(vectors):
+        for place, seed in enumerate(passes):
+            planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _KEY_BITS))
+            signs = (matrix @ planes[:, _KEY_BITS - bits :] > 0) @ (1 << np.arange(bits))
+            keys[rows, place] = (place << bits) | signs
+    return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(passes))
+
+
 def _keyed(distinct: DataFrame, passes: range) -> DataFrame:
     """A row for each vector and pass. Its ``key`` holds the pass, then the projections' signs."""
 
     def keys_of(lists: pa.Array) -> Columns:
-        vectors, keys = Ragged.of_lists(lists), np.zeros((len(lists), len(passes)), np.int64)
-        for rows, matrix in _matrices(vectors):
-            for place, seed in enumerate(passes):
-                planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _KEY_BITS))
-                signs = (matrix @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-                keys[rows, place] = (place << _KEY_BITS) | signs
-        return [pa.FixedSizeListArray.from_arrays(keys.ravel(), len(passes)), *_rounded(vectors)]
+        vectors = Ragged.of_lists(lists)
+        return [_signs(vectors, passes, _KEY_BITS), *_rounded(vectors)]
 
     schema = "keys array<long>, code binary, error double"
     return with_computed(distinct, F.col("vector"), keys_of, schema).select(
@@ -183,6 +201,62 @@ def _links(distinct: DataFrame, settings: PassSettings) -> DataFrame:
     return links.where(F.col("id") != F.col("other"))
 
 
+def _linked_in_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
+    """Join up the components of the probes and the members that reach the threshold."""
+    roots, as_probe = tile["component"].to_numpy(), tile["as_probe"].to_numpy(zero_copy_only=False)
+    ends = []
+    for rows, matrix in _matrices(Ragged.of_lists(tile["vector"])):
+        is_first = as_probe[rows]
+        first, second = roots[rows[is_first]], roots[rows[~is_first]]
+        is_linked = matrix[is_first] @ matrix[~is_first].T >= threshold
+        left, right = np.nonzero(is_linked & (first[:, None] != second))
+        ends.append([first[left], second[right]])
+    return as_stars(*np.hstack(ends))
+
+
+def _joined_in_runs(distinct: DataFrame, linked: DataFrame, settings: PassSettings) -> DataFrame:
+    """The components of ``linked``, joined by all links within the runs that outgrow a window.
+
+    A new link has an end outside its run's largest component. Only those vectors meet the whole
+    run, so a crowd of near copies is not compared pair by pair.
+    """
+    count, step = distinct.count(), settings.passes_per_sort
+    passes, bits = range(settings.passes(count)), settings.prefix_bits(count)
+    component = F.coalesce("component", "id").alias("component")
+    placed = materialize(
+        with_computed(
+            distinct.join(linked, "id", "left").select("id", "vector", component),
+            F.col("vector"),
+            lambda lists: [_signs(Ragged.of_lists(lists), passes, bits)],
+            "runs array<long>",
+        )
+    )
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    long_runs = materialize(
+        placed.select(F.explode("runs").alias("group"), "component")
+        .groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(largest, F.sum("count").alias("size"), F.count("*").alias("components"))
+        .where((F.col("size") > settings.window) & (F.col("components") > 1))
+        .select("group", "largest")
+    )
+    if long_runs.isEmpty():
+        return linked
+
+    def links_of_sort(first: int) -> DataFrame:
+        group = F.explode(F.slice("runs", first + 1, step)).alias("group")
+        runs = join_lookup(placed.select(group, "id", "component", "vector"), long_runs, ["group"])
+        members = runs.withColumn("is_probe", F.col("component") != F.col("largest"))
+        link = partial(_linked_in_tile, threshold=settings.threshold)
+        links = compare_in_tiles(members, F.lit(1 / settings.block_rows), link, LINKS)
+        with freeing_shuffles(links.sparkSession):
+            return materialize(links)
+
+    further = reduce(DataFrame.union, map(links_of_sort, passes[::step]))
+    return linked if further.isEmpty() else components(further.union(linked))
+
+
 def _dot(first: Column, second: Column) -> Column:
     products = F.zip_with(first, second, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -262,7 +336,7 @@ def find_near_vectors(vectors: DataFrame, settings: PassSettings = PassSettings(
         .agg(F.min("id").alias("id"), F.first(vector).alias("vector"), F.count("*").alias("copies"))
     )
 
-    linked = components(_links(distinct, settings))
+    linked = _joined_in_runs(distinct, components(_links(distinct, settings)), settings)
     members = distinct.drop("print").join(linked.withColumnRenamed("component", "group"), "id")
     classes = (
         distinct.join(linked, "id", "left")

@@ -81,7 +81,7 @@ def apply_to_groups(
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle when it ends, so that many sorts need the disk of one."""
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
@@ -144,7 +144,7 @@ def links_in_order(
 
     def swept_table(number: int) -> DataFrame:
         in_order = tables[number].repartitionByRange(*order).sortWithinPartitions(*order)
-        with _freeing_shuffles(in_order.sparkSession):
+        with freeing_shuffles(in_order.sparkSession):
             swept = materialize(in_order.mapInArrow(sweep, with_edges))
         return swept.withColumn("table", F.lit(number))
 

@@ -55,6 +55,21 @@ def test_lone_pairs_at_the_threshold_reach_the_recall_and_those_below_are_not_li
     assert links[2000:4000].sum() == 0
 
 
+def test_lone_pairs_are_found_in_a_crowd_that_is_close_but_not_linked(spark):
+    random = np.random.default_rng(3)
+    # The crowd's vectors have a cosine of about 0.78 with one another.
+    crowd = unit(unit(random.normal(size=(1, 256))) + 0.53 * unit(random.normal(size=(3000, 256))))
+    first, across = crowd[:200], random.normal(size=(200, 256))
+    across = unit(across - first * (across * first).sum(axis=1, keepdims=True))
+    vectors = np.vstack([crowd, 0.905 * first + math.sqrt(1 - 0.905**2) * across])
+    settings = PassSettings(window=32, passes_per_sort=8)
+    found = find_near_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA), settings)
+    rows, expected = set(rows_of(found)), set(brute_force(vectors))
+    paired = {row for row in expected if row[1]}
+    assert len(paired) == 400 and expected - paired <= rows
+    assert len(paired & rows) >= settings.target_recall * len(paired)
+
+
 def test_rounding_to_bytes_decides_no_pair_at_the_threshold(spark):
     random = np.random.default_rng(2)
     # One dominant component makes the rounding of all others coarse.
