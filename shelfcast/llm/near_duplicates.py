@@ -6,7 +6,10 @@
    adapts to how crowded its region is.
 3. Candidates whose whole signatures roughly agree are joined into *families*. That test is
    generous on purpose: a crowd too large for any window ends up in one family.
-4. Within a family, links are decided on the full sets, and none is missed. Only the links needed
+4. A region with more sets than a window can hide a pair among texts that are only somewhat alike.
+   The sets of such *crowded* regions also join a family if they share one of their rarest
+   shingles, as any two linked sets do (the prefix filter of Chaudhuri et al., 2006).
+5. Within a family, links are decided on the full sets, and none is missed. Only the links needed
    to connect the documents are ever written.
 """
 
@@ -41,6 +44,7 @@ _MISS_CHANCE = 1e-6
 _MATRIX_CELLS = 2**22
 _MAX_SALTS = 4096
 _MEMBER = ["id", "group", "size", "shingles"]
+_RELATED = f"{LINKS}, is_crowded boolean"
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
@@ -126,8 +130,26 @@ def _one_for_each_id(rows: DataFrame) -> DataFrame:
     return materialize(counted.select("id", "first.*", "n_rows"))
 
 
+def _full_sets(texts: DataFrame, chosen: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Add ``size`` and ``shingles`` to a stored table of a few numbers for each id."""
+
+    def shingled(*columns: pa.Array) -> Columns:
+        sets = _shingle_sets(columns[-1], settings.shingle_words)
+        lists = sets.holding(sets.values.view(np.int64)).to_lists()
+        return [*columns[:-1], _fingerprints(sets), sets.sizes, lists]
+
+    numbers = ", ".join(f"{name} long" for name in chosen.columns)
+    schema = f"{numbers}, fingerprint binary, size long, shingles array<long>"
+    rows = join_by_id(texts, chosen, "id").select(*chosen.columns, "text")
+    stored = _one_for_each_id(map_slices(rows, shingled, schema))
+    return stored.select(*chosen.columns, "size", "shingles")
+
+
 def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Columns:
-    """Join up the candidates in a stretch of a tree's order whose sketches roughly agree."""
+    """Join up the candidates in a stretch of a tree's order whose sketches roughly agree.
+
+    A set ``is_crowded`` if more sets than ``neighbours`` share its prefix of the least depth.
+    """
     labels, sketches = (
         Ragged.of_texts(stretch[name]).values.reshape(len(stretch), -1)
         for name in ("label", "sketch")
@@ -137,10 +159,11 @@ def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Co
     prefixes = [adjacent]
     for step in range(1, settings.neighbours):
         prefixes.append(np.minimum(prefixes[-1][:-1], adjacent[step:]))
-    depths = np.full(len(stretch), settings.least_depth)
+    depths = np.full(len(stretch), -1)
     for shift in range(settings.neighbours + 1):
         region = depths[shift : shift + len(prefixes[-1])]
         np.maximum(region, prefixes[-1], out=region)
+    is_crowded, depths = depths >= settings.least_depth, np.maximum(depths, settings.least_depth)
 
     most_unequal = settings.trees * settings.depth * (1 - settings.threshold + _FAMILY_MARGIN) / 2
     pairs = []
@@ -148,17 +171,53 @@ def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Co
         first = np.flatnonzero(shared >= np.minimum(depths[:-step], depths[step:]))
         unequal = np.bitwise_count(sketches[first] ^ sketches[first + step]).sum(axis=1)
         pairs.append(first[unequal <= most_unequal] + np.array([[0], [step]]))
-    return as_stars(*stretch["id"].to_numpy()[np.hstack(pairs)])
+    members, roots = as_stars(*np.hstack(pairs))
+    ids = stretch["id"].to_numpy()
+    others = ids.copy()
+    others[members] = ids[roots]
+    is_told = is_crowded | (others != ids)
+    return [ids[is_told], others[is_told], is_crowded[is_told]]
+
 
+def _related_by_rare_shingles(sets: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Join up sets so that any two that reach the threshold are connected, without listing pairs.
 
-def _families(distinct: DataFrame, settings: ForestSettings) -> DataFrame:
+    With all shingles ordered from rare to common, the first one that linked sets share leaves
+    enough of each set for the threshold. Only such shingles connect their sets, so a passage that
+    a crowd shares connects just the texts that hold little else.
+    """
+    held = sets.select("id", "size", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").count().where(F.col("count") > 1)
+    rest = F.col("shared") - F.col("pos")
+    rarest = materialize(
+        join_lookup(held, counts, ["shingle"])
+        .groupBy("id", "size")
+        .agg(
+            F.count("*").alias("shared"),
+            F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("in_order"),
+        )
+        .select("id", "size", "shared", F.posexplode("in_order.shingle").alias("pos", "shingle"))
+        .where(settings.links(rest, F.col("size") + rest))
+        .select("id", "shingle")
+    )
+    firsts = rarest.groupBy("shingle").agg(F.min("id").alias("other"))
+    return join_lookup(rarest, firsts, ["shingle"]).select("id", "other")
+
+
+def _families(texts: DataFrame, distinct: DataFrame, settings: ForestSettings) -> DataFrame:
     labels = [
         F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + start, settings.depth))
         for tree, start in enumerate(range(0, settings.trees * settings.depth, settings.depth))
     ]
     entries = distinct.select(F.explode(F.array(*labels)).alias("label"), "sketch", "id")
     related = partial(_related_neighbours, settings=settings)
-    return components(links_in_order([entries], entries.columns, settings.neighbours, related))
+    swept = links_in_order([entries], entries.columns, settings.neighbours, related, _RELATED)
+    links = swept.select("id", "other")
+    crowded = materialize(swept.where("is_crowded").select("id").distinct())
+    if not crowded.isEmpty():
+        sets = _full_sets(texts, crowded, settings)
+        links = links.union(_related_by_rare_shingles(sets, settings))
+    return components(links).withColumnRenamed("component", "group")
 
 
 def _intersections(sets: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -282,15 +341,8 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
         .select("fingerprint", "ids", "first.*")
     )
 
-    def full_sets(ids: pa.Array, families: pa.Array, batch: pa.Array) -> Columns:
-        sets = _shingle_sets(batch, settings.shingle_words)
-        lists = sets.holding(sets.values.view(np.int64)).to_lists()
-        return [ids, _fingerprints(sets), families, sets.sizes, lists]
-
-    related = join_by_id(texts, _families(distinct, settings), "id")
-    schema = "id long, fingerprint binary, group long, size long, shingles array<long>"
-    members = map_slices(related.select("id", "component", "text"), full_sets, schema)
-    linked = _exact_components(_one_for_each_id(members).select(*_MEMBER), settings)
+    members = _full_sets(texts, _families(texts, distinct, settings), settings)
+    linked = _exact_components(members, settings)
 
     classes = (
         distinct.join(linked, "id", "left")

@@ -86,6 +86,21 @@ def test_crowds_stars_and_chains_across_many_tasks(spark, as_if_large):
         assert_exact(spark, list(map(" ".join, texts)))
 
 
+def test_a_lone_pair_is_found_in_a_crowd_that_shares_its_passage(spark, as_if_large):
+    def text(number, own_words):
+        passage = [f"w{place}" for place in range(204)]
+        return " ".join(passage + [f"own{number}x{place}" for place in range(own_words)])
+
+    # This pair's labels part early in every tree, so a small crowd can fill the window between.
+    pair = [text(0, 0), text(12164, 49)]
+    crowd = {number: text(number, 200) for number in range(2, 3000)}
+    expected = brute_force(dict(enumerate(pair)), percent=80)
+    assert [kept for *_, kept in expected] == [True, False]
+    docs = documents(spark, [*pair, *crowd.values()])
+    found = find_near_duplicates(docs, ForestSettings(neighbours=2)).drop("n_rows")
+    assert_same_rows(found, expected + [(number, 400, number, True) for number in crowd])
+
+
 @pytest.mark.parametrize("own_words", [1, 25])
 def test_a_uniform_crowd_is_never_compared_pair_by_pair(spark, monkeypatch, own_words):
     probes, compare = [], near_duplicates.compare_in_tiles
