@@ -184,8 +184,9 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
         words.are_near(hits, context.address_cues, context.cue_window),
     ]
     factors = np.select(settings, [context.quoted, context.reported, context.addressed], 1.0)
-    # The longer the text, the likelier it holds a word that clean texts also use by mere chance.
-    scores = weights[word] * factors * np.exp(-chances[word] * words.indexes.sizes[rows])
+    # The longer the passage, the likelier it holds a word that clean texts also use by mere chance.
+    lengths = np.minimum(words.indexes.sizes[rows], context.passage_words)
+    scores = weights[word] * factors * np.exp(-chances[word] * lengths)
     return [
         _worst_passages(scores, hits, words.indexes, context.passage_words),
         np.bincount(rows, minlength=len(texts)),

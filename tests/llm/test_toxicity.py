@@ -1,5 +1,6 @@
 """Fuzzy lookup and toxicity scores. The insults and their misspellings are made up for the test."""
 
+from dataclasses import replace
 from random import Random
 
 import pyarrow as pa
@@ -74,6 +75,15 @@ def test_misspellings_count_and_ordinary_neighbours_do_not(spark, model):
     assert min(found[:4]) >= 0.7 > 0.1 > found[4] == found[5]
 
 
+def test_length_does_not_dilute_terms_that_clean_texts_sometimes_quote(spark, model):
+    # As if one in a hundred clean texts of 300 words quoted each term.
+    quoted = replace(model, chances=model.chances + 0.01 / 300)
+    # The abusive passage is made up for the test.
+    texts = ["filler " * words + "dimwit numbskull twerp" for words in (400, 20_000, 300_000)]
+    short, long, longest = scores(spark, quoted, texts)
+    assert short == long == longest >= 0.7
+
+
 def test_quoting_and_reporting_weigh_less_than_addressing(spark, model):
     texts = [
         'the note read "you dimwit, don\'t be a numbskull" in red',
