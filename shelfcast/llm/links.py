@@ -1,6 +1,5 @@
 """Finding links between neighbours in a sorted order or within groups, and joining them up."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -40,27 +39,37 @@ def as_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids, ids[parent]
 
 
+def _shares(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches, put together until they hold so many rows."""
+    share, size = [], 0
+    for batch in batches:
+        share.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(share)
+            share, size = [], 0
+    if share:
+        yield pa.concat_batches(share)
+
+
 def components(links: DataFrame) -> DataFrame:
     """A stored table of each linked ``id`` and the smallest id of its ``component``.
 
-    Each task first contracts a bounded share of the links to stars, which leaves far fewer and
-    shorter paths for the passes that join the shares. ``links`` is read twice.
+    Each task first contracts its own links to stars, a bounded share at a time, which leaves far
+    fewer and shorter paths for the passes that join the shares.
     """
     spark = links.sparkSession
     prepare_workers(spark)
     build = batch_builder(LINKS)
+    per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(_LINKS_PER_TASK)))
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if share := list(batches):
-            yield build(as_stars(*(end.to_numpy() for end in pa.concat_batches(share).columns)))
+        for share in _shares(batches, per_task):
+            yield build(as_stars(*(end.to_numpy() for end in share.columns)))
         release_memory()
 
-    per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(_LINKS_PER_TASK)))
-    shares = max(1, math.ceil(links.count() / per_task))
-    stars = links.repartition(shares).mapInArrow(contract, LINKS)
-    if shares > 1:
-        leaves = smallest_connected(stars)
-        stars = leaves.union(leaves.select("parent").distinct().select("parent", "parent"))
+    leaves = smallest_connected(links.mapInArrow(contract, LINKS))
+    stars = leaves.union(leaves.select("parent").distinct().select("parent", "parent"))
     return materialize(stars.toDF("id", "component"))
 
 

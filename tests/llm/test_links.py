@@ -62,3 +62,16 @@ def test_components_do_not_depend_on_how_links_are_shared_out(spark, per_task):
         found = links.components(table(spark, ends, links.LINKS))
     expected = smallest_reachable({end for pair in ends for end in pair}, ends)
     assert_same_rows(found, list(expected.items()))
+
+
+def test_even_few_links_are_contracted_where_they_are(spark, monkeypatch):
+    tasks, connect = [], links.smallest_connected
+
+    def counting(stars):
+        tasks.append(stars.select(F.spark_partition_id()).distinct().count())
+        return connect(stars)
+
+    monkeypatch.setattr(links, "smallest_connected", counting)
+    chain = spark.range(0, 100, numPartitions=4).withColumn("other", F.col("id") + 1)
+    assert_same_rows(links.components(chain), [(number, 0) for number in range(101)])
+    assert tasks == [4]
