@@ -74,6 +74,11 @@ def recover_files(spark: SparkSession, args: Namespace) -> None:
     export_files.recover_folder(spark, args.input, args.output)
 
 
+def quarantine_files(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the records of a folder's CSV exports that have too few or too many fields."""
+    export_files.quarantine_folder(spark, args.input, args.output)
+
+
 def _input_lines(spark: SparkSession, args: Namespace, ordered: bool = True) -> DataFrame:
     lines = history.history_at(spark, args.input, ordered, args.date_formats)
     if args.only_store is None:
@@ -212,6 +217,7 @@ _COMMANDS: dict[Command, str] = {
     clean_files: "--input --output --separately",
     load_files: "--tables --output",
     recover_files: "--input --output",
+    quarantine_files: "--input --output",
     top_products: f"{_LINES} --save",
     forecast: f"--input --date-formats --start --end --output {_MODEL}",
     forecast_skus: f"--tables --start --end --output {_MODEL}",

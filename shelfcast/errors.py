@@ -19,6 +19,10 @@ class MixedLayoutsError(ShelfcastError, ValueError):
     """CSV files that are read as one table have different headers."""
 
 
+class UnclosedQuoteError(ShelfcastError, ValueError):
+    """A quote in a CSV file swallows far more lines than any record has."""
+
+
 class UnknownStoreError(ShelfcastError, ValueError):
     """A forecast was requested for a store that is not listed."""
 

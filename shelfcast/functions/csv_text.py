@@ -1,19 +1,31 @@
-"""Splitting and joining CSV text that is held in a column.
+"""The one CSV grammar of all readers, as functions of text columns.
 
-Spark's CSV reader needs one layout for all files. Exports each have their own, so their text is
-split into arrays here and the fields are looked up by each file's header.
+- A record ends at an LF or CRLF outside quotes, or with its file. The file's last line end, which
+  may be a lone CR, is never text. Any other lone CR is text.
+- An empty line outside quotes is no record. A line of spaces is one.
+- A quote opens only at the start of a field, so that of ``12" pan`` is text. Within quotes, two
+  quotes stand for one. What follows the closing quote in its field is text too.
+- A byte order mark at the start of a file is ignored, and a backslash is an ordinary character.
+
+Spark's CSV reader is not used, because it needs one layout for all files, and because it reads
+line ends and blank lines differently depending on whether it may split a file.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_RECORD = r'(?!\A\uFEFF)(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
-_FIELD = r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED_IN_FILE = r'(?<=\A|\A\ufeff|[,\n])"(?:[^"\r\n]++|""|(?!\r?\n?\z)[\r\n])*+"?'
+_RECORD = rf'(?!\A\ufeff)(?:[^"\r\n]++|{_QUOTED_IN_FILE}|"|\r(?!\n|\z))++'
+_LINE_ENDS = r"(?:\r?\n)*+"
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,])"|{_OPENED}")*+"'
+_FIELD = rf',((?:{_OPENED}"?)?+[^,]*+)'
+_QUOTING = r'(?s)\A"|\G(?!\A)([^"]*+)"(?:(")|(.*))'
 
 
 def split_records(content: Column) -> Column:
-    """A file's records, header first, without a byte order mark and without empty lines."""
+    """A file's records, header first, as they are written but without their line ends."""
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
@@ -22,15 +34,49 @@ def first_record(content: Column) -> Column:
     return F.regexp_substr(content, F.lit(_RECORD))
 
 
+def count_line_feeds(text: Column) -> Column:
+    """The number of LFs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+
+
+def records_by_line(content: Column) -> Column:
+    """For each line of a file, the ``number`` and ``text`` of the record that starts there, if any.
+
+    The header has the number 0.
+    """
+
+    def lines_of(record: Column, number: Column) -> Column:
+        first = F.struct(number.alias("number"), record["text"].alias("text"))
+        further = F.array_repeat(F.lit(None), count_line_feeds(record["ended"]) - 1)
+        return F.concat(F.array(first), further)
+
+    ended = F.regexp_extract_all(content, F.lit(_RECORD + _LINE_ENDS), 0)
+    records = F.arrays_zip(split_records(content).alias("text"), ended.alias("ended"))
+    leading = count_line_feeds(F.regexp_extract(content, rf"\A\ufeff?{_LINE_ENDS}", 0))
+    return F.concat(F.array_repeat(F.lit(None), leading), F.flatten(F.transform(records, lines_of)))
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is open at the end of a line, so that its record goes on."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+
+
+def without_line_end(text: Column) -> Column:
+    """A record that was cut off at an LF or at the end of its file, without the CR before that."""
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def split_fields(record: Column) -> Column:
-    """A record's fields without their outer quotes. Pass those that are used to ``unescaped``."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The texts of a record's fields, unquoted."""
 
+    def unquoted(field: Column) -> Column:
+        bare = F.regexp_replace(field, _QUOTING, "$1$2$3")
+        return F.when(field.startswith('"'), bare).otherwise(field)
 
-def unescaped(field: Column) -> Column:
-    """The text of a field from ``split_fields``, in which quotes are still doubled."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    with_quotes = F.transform(written, unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def join_fields(fields: Column) -> Column:

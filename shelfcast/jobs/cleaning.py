@@ -40,7 +40,7 @@ def clean_sales(
 
 
 def clean_without_dates(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Like ``clean_sales``, but dates are not needed, read or sorted by, so nothing is shuffled."""
+    """Like ``clean_sales``, but dates are not needed, read or sorted by. Rows keep their order."""
     storage.require_separate(spark, [output_path], [input_path])
     lines = cleaning.clean_without_dates(read_exports(spark, input_path, with_dates=False))
     write_lines(lines, output_path)

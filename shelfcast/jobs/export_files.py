@@ -125,6 +125,21 @@ def recover_folder(spark: SparkSession, input_folder: str, output_folder: str) -
     return recover_files(read_export_folder(spark, input_folder), output_folder)
 
 
+def quarantine_files(files: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet table with the deliveries' malformed records, and return it."""
+    malformed = export_files.malformed_records(files)
+    storage.overwriting(malformed, path).save(format="parquet")
+    return files.sparkSession.read.schema(malformed.schema).parquet(path)
+
+
+def quarantine_folder(
+    spark: SparkSession, input_folder: str, path: str, store: str | None = None
+) -> DataFrame:
+    """Quarantine the malformed records of the CSV files under a folder, whatever their sizes."""
+    storage.require_separate(spark, [path], [input_folder])
+    return quarantine_files(read_export_folder(spark, input_folder, store), path)
+
+
 def loaded_lines(spark: SparkSession, folder: str) -> StoredTable:
     """The history that ``load_new_files`` appends to."""
     return StoredTable(spark, f"{folder}/history", _LINES_SCHEMA, partition_by="store")

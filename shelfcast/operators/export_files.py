@@ -1,6 +1,8 @@
 """Exports that arrive as whole CSV files, each with a layout of its own.
 
-A table of deliveries has one row per file, with its file_id, store, file_name and content.
+A table of deliveries has one row per file, with its file_id, store, file_name and content. A file
+that is too large for a row has one for each of its *parts* instead. A part repeats the header, and
+says how many of its file's data records and lines it leaves out: records_before and lines_before.
 """
 
 from collections.abc import Sequence
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import product_code
 from shelfcast.functions.columns import evaluated_once
-from shelfcast.functions.csv_text import first_record, split_fields, split_records, unescaped
+from shelfcast.functions.csv_text import first_record, records_by_line, split_fields, split_records
 from shelfcast.functions.dates import readable_date
 from shelfcast.functions.periods import steps
 from shelfcast.functions.text import ascii_lower, blank_missing, is_plain_number, plain_number
+from shelfcast.operators.blocks import sum_before, with_running_totals
 from shelfcast.operators.cleaning import KEPT, blank_markers, outcome, with_product_code
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.schemas import EXPORT_HEADERS, KEY_HEADERS
@@ -32,7 +35,7 @@ _COLUMN_TYPES = ["empty", "integer", "decimal", "text"]
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's header, as an array of names, and the missing_columns that it lacks."""
-    names = F.transform(split_fields(F.col("header")), unescaped)
+    names = split_fields(F.col("header"))
     return (
         files.withColumn("header", evaluated_once(first_record(F.col("content"))))
         .withColumn("header", F.coalesce(names, F.array().cast("array<string>")))
@@ -40,12 +43,22 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def _has_parts(files: DataFrame) -> bool:
+    return "records_before" in files.columns
+
+
+def _in_file(files: DataFrame, number: Column, before: str = "records_before") -> Column:
+    """Turn a number within a row's content into one within the whole file."""
+    return (number + F.col(before) if _has_parts(files) else number).cast("long")
+
+
 def _explode_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
     """One row per record, with its array of fields and its record_no, which is 0 for a header."""
     records = files.select("*", F.posexplode(split_records(F.col("content"))).alias("_no", "_text"))
+    is_data = F.col("_no") > 0
     return (
-        records.where((F.col("_no") > 0) | with_headers)
-        .withColumn("record_no", F.col("_no").cast("long"))
+        records.where(is_data | with_headers)
+        .withColumn("record_no", F.when(is_data, _in_file(files, F.col("_no"))).otherwise(0))
         .withColumn("fields", evaluated_once(split_fields(F.col("_text"))))
         .drop("content", "_no", "_text")
     )
@@ -63,18 +76,18 @@ def _with_places(files: DataFrame, places: Column) -> DataFrame:
 
 
 def _field(fields: Column, name: str) -> Column:
-    return unescaped(F.get(fields, F.col("_places")[_FIELDS.index(name)]))
+    return F.get(fields, F.col("_places")[_FIELDS.index(name)])
 
 
 def _extra_fields() -> Column:
     def extra(index: Column) -> Column:
-        value = blank_missing(unescaped(F.get("fields", index)))
+        value = blank_missing(F.get("fields", index))
         return F.struct(F.get("header", index).alias("name"), value.alias("value"))
 
     return F.transform("_extras", extra).alias("extra_fields")
 
 
-def _judged_records() -> Column:
+def _judged_records(files: DataFrame) -> Column:
     """A file's records with their fields and outcome, oldest first and then in file order.
 
     A file is one row, so its records are sorted in an array and need no shuffle.
@@ -82,7 +95,7 @@ def _judged_records() -> Column:
 
     def dated(fields: Column, index: Column) -> Column:
         sold_at = readable_date(_field(fields, "date_text")).alias("sold_at")
-        record_no = (index + 1).cast("long").alias("record_no")
+        record_no = _in_file(files, index + 1).alias("record_no")
         return F.struct(sold_at, record_no, fields.alias("fields"))
 
     def judged(record: Column) -> Column:
@@ -108,6 +121,8 @@ def read_records(files: DataFrame) -> DataFrame:
 
 def _refused(files: DataFrame) -> DataFrame:
     refused = files.where(F.size("missing_columns") > 0)
+    if _has_parts(files):
+        refused = refused.where(F.col("records_before") == 0)
     return refused.select("file_id", "store", "file_name", "missing_columns")
 
 
@@ -116,13 +131,21 @@ def refused_files(files: DataFrame) -> DataFrame:
     return _refused(with_header(files))
 
 
+def _merged_parts(lines: DataFrame) -> DataFrame:
+    """Sort and number the lines of files that came in parts, with many tasks for each file."""
+    order, numbers = ["sold_at", "record_no"], {"row_no": sum_before(F.lit(1))}
+    counted = with_running_totals(materialize(lines), ["file_id"], order, numbers)
+    return counted.withColumn("row_no", F.col("row_no") + 1).orderBy("file_id", "row_no")
+
+
 def clean_records(files: DataFrame) -> DataFrame:
-    """The sales lines of the files that have all required columns. Nothing is shuffled.
+    """The sales lines of the files that have all required columns.
 
-    Each file's lines come oldest first, numbered from 1 by row_no.
+    Each file's lines come oldest first, numbered from 1 by row_no. Unless some file comes in
+    parts, nothing is shuffled.
     """
     complete = with_header(files).where(F.size("missing_columns") == 0)
-    kept = F.filter(_judged_records(), lambda record: record["outcome"] == KEPT)
+    kept = F.filter(_judged_records(files), lambda record: record["outcome"] == KEPT)
     texts = [_field(F.col("fields"), name).alias(name) for name in _FIELDS if name != "date_text"]
     records = (
         _with_places(complete, _places(F.col("header"), _REQUIRED))
@@ -132,7 +155,36 @@ def clean_records(files: DataFrame) -> DataFrame:
         .select(*_ORIGIN, "sold_at", "_row.*", _extra_fields(), "_index")
     )
     numbers = {"qty": plain_number(F.col("qty")), "row_no": (F.col("_index") + 1).cast("long")}
-    return with_product_code(blank_markers(records)).withColumns(numbers).drop("_index")
+    lines = with_product_code(blank_markers(records)).withColumns(numbers).drop("_index")
+    return _merged_parts(lines) if _has_parts(files) else lines
+
+
+def malformed_records(files: DataFrame) -> DataFrame:
+    """The data records with fewer or more fields than their header. Nothing is shuffled.
+
+    Cleaning reads such a record as far as it goes, so an unquoted comma silently shifts its values.
+    line_no is where an editor shows the record's start, and raw_record is its text as written.
+    missing_columns are the headers that it has no field for, and surplus_values the extra fields.
+    """
+    expected, found = F.size("header"), F.size("fields")
+    lines = F.posexplode(records_by_line(F.col("content"))).alias("_line", "_record")
+    return (
+        with_header(files)
+        .select("*", lines)
+        .where(F.col("_record.number") > 0)
+        .withColumn("fields", evaluated_once(split_fields(F.col("_record.text"))))
+        .where(found != expected)
+        .withColumn("record_no", _in_file(files, F.col("_record.number")))
+        .select(
+            *_ORIGIN,
+            _in_file(files, F.col("_line") + 1, "lines_before").alias("line_no"),
+            expected.alias("header_fields"),
+            found.alias("record_fields"),
+            F.col("_record.text").alias("raw_record"),
+            F.slice("header", found + 1, expected).alias("missing_columns"),
+            F.slice("fields", expected + 1, found).alias("surplus_values"),
+        )
+    )
 
 
 def irregular_files(files: DataFrame) -> DataFrame:
@@ -177,14 +229,14 @@ def recover_records(files: DataFrame) -> DataFrame:
         return (
             F.when(index == places[_DATE], F.col("sold_at").cast("string"))
             .when(index == places[_FIELDS.index("qty")], F.col("qty").cast("string"))
-            .otherwise(blank_missing(unescaped(F.get(fields, index))))
+            .otherwise(blank_missing(F.get(fields, index)))
         )
 
     values = F.transform(steps(F.size("header")), value)
     result = F.when(F.size("missing_columns") > 0, "refused").otherwise(F.col("outcome"))
     return (
         irregular_files(files)
-        .select("*", F.inline(_judged_records()))
+        .select("*", F.inline(_judged_records(files)))
         .withColumn("outcome", result)
         .withColumns({name: F.when(F.col("outcome") == KEPT, line[name]) for name in line})
         .select(

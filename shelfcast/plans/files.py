@@ -32,6 +32,12 @@ def recover_irregular_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.recover_files(files, scratch_folder(spark, "recovered")).drop("file_name")
 
 
+def quarantine_malformed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Set aside the records with too few or too many fields, with their places in their files."""
+    files = read_deliveries(spark, sf_dir)
+    return jobs.quarantine_files(files, scratch_folder(spark, "malformed")).drop("file_name")
+
+
 def load_new_export_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each file into a stored history exactly once, and return the ledger of all files."""
     files = read_deliveries(spark, sf_dir)

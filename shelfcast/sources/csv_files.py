@@ -1,35 +1,35 @@
 """Exports and histories as files. Whether they are CSV or Parquet is told from their content."""
 
 import re
-from codecs import BOM_UTF8
 from collections.abc import Collection, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.errors import MixedLayoutsError, require_columns
+from shelfcast.errors import MixedLayoutsError, UnclosedQuoteError, require_columns
 from shelfcast.functions.columns import evaluated_once, named
-from shelfcast.functions.csv_text import first_record, split_fields, unescaped
+from shelfcast.functions.csv_text import split_fields
 from shelfcast.functions.text import blank_missing
 from shelfcast.operators.history import as_history
-from shelfcast.operators.numbering import ROW_ID, number_runs, with_row_ids
-from shelfcast.schemas import EXPORT_HEADERS, by_header, history_headers
+from shelfcast.operators.numbering import ROW_ID, number_runs
+from shelfcast.schemas import EXPORT_HEADERS, SOURCE_FILE, by_header, history_headers
 from shelfcast.session import size_setting
-from shelfcast.sources import storage
-from shelfcast.sources.csv_records import SPLIT, data_records, with_split
+from shelfcast.sources import csv_records, storage
+from shelfcast.sources.csv_records import POSITION, SPLIT
 from shelfcast.sources.scratch import materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Unless it is told the separator, Spark also rewrites the line breaks within quotes.
 QUOTED_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
-# Splitting a file with quoted line breaks takes two shuffles, which pays only beyond this size.
-_MAX_SPLITS_IN_ONE_TASK = 8
 
-# Where a row of a CSV file came from: the file, the split of it, and its place in the split.
-_POSITION = [*SPLIT, ROW_ID]
+RECORDS_PER_PART = 4096
+"""The records in one row of a table of deliveries, for a file that is too large for a row."""
+
+# Splitting a file that is one value takes many times its size in memory.
+_WHOLE_FILES_PER_TASK = 16
+_HEADER_BEFORE_LONE_CR = re.compile(r'(?!BZh)\r*(?:[^\x00-\x1f"\ufffd]|"[^"]*")+\r(?!\r*\n)')
 _LINE_HEADERS = {**EXPORT_HEADERS, **history_headers("pno")}
 
 
@@ -37,33 +37,10 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return storage.first_bytes(spark, path, 4) == b"PAR1"
 
 
-def _has_line_feeds(spark: SparkSession, path: str) -> bool:
-    """Whether LF can end the records: not if the first line is a CRLF or ends in a lone CR."""
-    start = storage.first_bytes(spark, path, 2**16).removeprefix(BOM_UTF8)
-    return not re.match(rb"\r|[^\x00-\x1f]+\r(?!\n)", start)
-
-
-def _whole_file_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
-    return reader.options(**QUOTED_LINE_BREAKS) if _has_line_feeds(spark, path) else reader
-
-
-def _without_line_ends(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Records that were ended at LF, without the CR that a CRLF left in their last field."""
-    fields = [named(name) for name in names]
-    places = [F.when(field.isNotNull(), place) for place, field in enumerate(fields)]
-    last = F.col("_last_field")
-
-    def shortened(place: int, field: Column) -> Column:
-        without_end = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-        return F.when((last == place) & field.endswith("\r"), without_end).otherwise(field)
-
-    return (
-        rows.withColumn("_last_field", F.coalesce(*reversed(places), F.lit(0)))
-        .where((last > 0) | ~fields[0].eqNullSafe("\r"))
-        .withColumns({name: shortened(place, named(name)) for place, name in enumerate(names)})
-        .drop("_last_field")
-    )
+def _line_separator(spark: SparkSession, path: str) -> str:
+    """LF, unless the header of an uncompressed file ends in a lone CR, as old programs write it."""
+    start = storage.first_bytes(spark, path, 2**16).decode("utf-8-sig", "replace")
+    return "\r" if _HEADER_BEFORE_LONE_CR.match(start) else "\n"
 
 
 def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
@@ -72,7 +49,7 @@ def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
     Spark ignores case in names, so ``qty`` beside ``Qty`` becomes ``qty.1``, like a second ``Qty``.
     """
     known, names = by_header(headers), []
-    taken = {name.lower() for name in [*headers, *known, *_LINE_HEADERS, *_POSITION]}
+    taken = {name.lower() for name in [*headers, *known, *_LINE_HEADERS, *POSITION]}
     for place, field in enumerate(header):
         name = known.pop(field, None)
         if name is None:
@@ -84,55 +61,71 @@ def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
     return names
 
 
-def _require_one_layout(spark: SparkSession, path: str, header: list[str]) -> None:
-    """Refuse a file without the header record, instead of mixing up its columns."""
-    line = F.col("value")
-    fields = F.transform(split_fields(first_record(line)), unescaped)
-    fits = line.contains(max(header, key=len).split('"')[0]) & (fields == F.lit(header))
-    files = spark.read.text(path).where(line != "").groupBy("_metadata.file_path")
-    if other := files.agg(F.bool_or(fits).alias("fits")).where(~F.col("fits")).first():
-        raise MixedLayoutsError(f"CSV header does not conform to {', '.join(header)}: {other[0]}")
-
-
-def _read_fields(spark: SparkSession, path: str, names: list[str], largest_file: int) -> DataFrame:
-    """The fields and the split of each data record. Only the plan depends on the files' sizes."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    splits = largest_file / size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    if splits > 1 and spark.read.text(path).where(leaves_quote_open).isEmpty():
-        return with_split(spark.read.csv(path, schema, **CSV_DIALECT))
-    if splits > _MAX_SPLITS_IN_ONE_TASK and _has_line_feeds(spark, path):
-        if (records := data_records(spark, path)) is not None:
-            options = {name: str(value) for name, value in CSV_DIALECT.items()}
-            fields = evaluated_once(F.from_csv("value", schema.toDDL(), options))
-            others = map(named, records.drop("value").columns)
-            return records.withColumn("value", fields).select("value.*", *others)
-    return _without_line_ends(with_split(_whole_file_reader(spark, path).csv(path, schema)), names)
+def _numbered(lines: DataFrame) -> DataFrame:
+    numbered = csv_records.numbered_lines(lines)
+    if place := csv_records.unclosed_quote(numbered):
+        raise UnclosedQuoteError(f"the record in line {place[1]} of {place[0]} leaves a quote open")
+    return numbered
+
+
+def _only_header(records: DataFrame) -> list[str]:
+    """The header that all files share. Another one is refused, instead of mixing up its columns."""
+    fields = split_fields(F.col("value")).alias("fields")
+    layouts = records.where(F.col(ROW_ID) == 0).groupBy(fields)
+    found = layouts.agg(F.min(SOURCE_FILE).alias("file")).orderBy("file").take(2)
+    if len(found) > 1:
+        expected = ", ".join(found[0]["fields"])
+        raise MixedLayoutsError(f"CSV header does not conform to {expected}: {found[1]['file']}")
+    return found[0]["fields"] if found else []
+
+
+def _header_and_records(
+    spark: SparkSession, path: str, in_order: bool
+) -> tuple[list[str], DataFrame]:
+    separator = _line_separator(spark, path)
+    lines = csv_records.with_positions(spark.read.text(path, lineSep=separator))
+    if plain := csv_records.single_line_records(lines):
+        header, records = plain
+        return spark.sql("SELECT 1").select(split_fields(F.lit(header))).first()[0], records
+    records = csv_records.whole_records(_numbered(lines), separator)
+    data = records.where(F.col(ROW_ID) > 0)
+    return _only_header(records), data.orderBy(*POSITION) if in_order else data
 
 
 def _read_csv(
-    spark: SparkSession, path: str, headers: dict[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    headers: dict[str, str],
+    optional: Collection[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     """Read CSV files of one layout as text, with each row's position, under their column names.
 
-    For files of differing layouts, see ``read_export_folder``.
+    The rows do not depend on the files' sizes or on how Spark splits them. Empty and absent fields
+    are null, and surplus ones are ignored. For differing layouts, see ``read_export_folder``.
     """
-    records = _whole_file_reader(spark, path).csv(path, header=False)
-    # Folders such as store=north add columns of their own, which are not in the header.
-    first = records.select(records.colRegex(r"`_c\d+`")).first()
-    header = [(field or "").removesuffix("\r") for field in first or ()]
+    header, records = _header_and_records(spark, path, in_order)
     require_columns(header, [headers[name] for name in headers if name not in optional], path)
-    files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
-    if files > 1:
-        _require_one_layout(spark, path, header)
-    return with_row_ids(_read_fields(spark, path, _column_names(header, headers), largest))
+    # Folders such as store=north add columns of their own, which replace fields of those names.
+    others = records.drop("value").columns
+    fields = [
+        F.nullif(F.get("value", place), F.lit("")).alias(name)
+        for place, name in enumerate(_column_names(header, headers))
+        if name.lower() not in map(str.lower, others)
+    ]
+    split = records.withColumn("value", evaluated_once(split_fields(F.col("value"))))
+    return split.select(*fields, *map(named, others))
 
 
 def read_exports(spark: SparkSession, path: str, with_dates: bool = True) -> DataFrame:
-    """Read raw export rows, refusing them if a required column is absent."""
+    """Read raw export rows, refusing them if a required column is absent.
+
+    Without dates to sort them by later, the rows of a CSV file keep their order.
+    """
     optional = ["pno"] if with_dates else ["pno", "date_text"]
     if not _is_parquet(spark, path):
-        return _read_csv(spark, path, {**EXPORT_HEADERS, "pno": _LINE_HEADERS["pno"]}, optional)
+        headers = {**EXPORT_HEADERS, "pno": _LINE_HEADERS["pno"]}
+        return _read_csv(spark, path, headers, optional, in_order=not with_dates)
     exports = spark.read.parquet(path)
     required = ["seq", *(name for name in EXPORT_HEADERS if name not in optional)]
     require_columns(exports.columns, required, path)
@@ -158,35 +151,49 @@ def read_history(
     fields = [blank_missing(F.col(name)).alias(name) for name in headers]
     # The part files of a history are no exports of their own, so they share one form of dates.
     run = ["_part_file", *SPLIT[1:]]
-    text = _read_csv(spark, path, headers).select(*fields, *_POSITION).toDF(*headers, *run, ROW_ID)
+    text = _read_csv(spark, path, headers).select(*fields, *POSITION).toDF(*headers, *run, ROW_ID)
     lines = as_history(text, key, date_formats)
     if not ordered:
         return materialize(lines.select(*headers))
     return number_runs(materialize(lines), "line_id", run).select("line_id", *headers)
 
 
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of each small CSV file, and of each part of a large one."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    files = reader.load(folder, "binaryFile")
+    limit = size_setting(spark, "spark.sql.files.maxPartitionBytes") // _WHOLE_FILES_PER_TASK
+    path, is_large = F.input_file_name().alias("path"), F.col("length") > limit
+    whole = files.where(~is_large).select(path, F.col("content").cast("string"))
+    # Spark lists empty files but never scans them.
+    unscanned = storage.input_files(files).join(files.select(path), "path", "left_anti")
+    whole = whole.union(unscanned.withColumn("content", F.lit("")))
+    if files.where(is_large).isEmpty():
+        return whole
+    text = reader.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > limit)
+    lines = csv_records.with_positions(text).withColumn(SOURCE_FILE, path)
+    parts = csv_records.file_parts(_numbered(lines), RECORDS_PER_PART)
+    parts = materialize(parts.withColumnRenamed(SOURCE_FILE, "path"))
+    return parts.unionByName(whole, allowMissingColumns=True).fillna(0)
+
+
 def read_export_folder(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Read the CSV files under a folder as a table of deliveries.
+    """Read the CSV files under a folder as a table of deliveries. Large files come in parts.
 
     A file's id is a hash of its path, so it needs no join and stays the same when files are added.
     Unless a store is given, a file belongs to the store that its own folder is named after.
     """
-    files = spark.read.load(
-        folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
-    )
-    contents = files.select(F.input_file_name().alias("path"), F.col("content").cast("string"))
-    # Spark lists empty files but never scans them.
-    unscanned = storage.input_files(files).join(contents.select("path"), "path", "left_anti")
 
     def path_part(place: int) -> Column:
         encoded = F.split_part("path", F.lit("/"), F.lit(place))
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
-    return contents.union(unscanned.withColumn("content", F.lit(""))).select(
+    contents = _contents(spark, folder)
+    return contents.select(
         F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         (F.lit(store) if store else path_part(-2)).alias("store"),
         path_part(-1).alias("file_name"),
-        "content",
+        *contents.drop("path").columns,
     )
 
 
@@ -205,9 +212,9 @@ def oldest_first(lines: DataFrame) -> DataFrame:
     if ROW_ID not in lines.columns:
         return lines.orderBy("sold_at", "seq")
     # Sorting reads its input twice, first to sample it, and CSV is too slow to parse twice.
-    return materialize(lines).orderBy("sold_at", *_POSITION).drop(*_POSITION)
+    return materialize(lines).orderBy("sold_at", *POSITION).drop(*POSITION)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Overwrite CSV with sales lines under their headers. The part files continue one another."""
-    write_csv(lines.drop(*_POSITION).withColumnsRenamed(_LINE_HEADERS), path)
+    write_csv(lines.drop(*POSITION).withColumnsRenamed(_LINE_HEADERS), path)

@@ -1,14 +1,17 @@
-"""Reading a very large CSV file in parallel although its fields hold line breaks.
+"""Finding the records of CSV files of any size in parallel, by the grammar of ``csv_text``.
 
-Spark's own reader gives such a file to a single task. Here it is read as lines. A line starts
-within quotes if the lines before it hold an odd number of them, and the few lines that a record
-spans are joined again.
+Files are read as lines, so Spark splits them freely. Whether a line starts within quotes depends on
+all lines before it, but what a line does to that state does not: it keeps, flips or sets it. Such
+steps compose. Each split is therefore followed from both possible states at once, its lines add up
+to a single step, and those steps, one row for each split, tell which of the two states was true.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.blocks import sum_before, with_running_totals
+from shelfcast.functions.columns import named
+from shelfcast.functions.csv_text import count_line_feeds, ends_in_quotes, without_line_end
+from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.numbering import ROW_ID, with_row_ids
 from shelfcast.schemas import SOURCE_FILE
 from shelfcast.sources.scratch import materialize
@@ -16,50 +19,147 @@ from shelfcast.sources.scratch import materialize
 SPLIT = [SOURCE_FILE, "_split_start"]
 """The columns that say which file a row came from, and which split of it."""
 
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})\z"
+POSITION = [*SPLIT, ROW_ID]
+"""The order of rows in their files. Within a split, records have consecutive row ids."""
 
+MAX_RECORD_LINES = 1_000_000
+"""A record that spans more lines is refused: it is a quote that was never closed."""
 
-def with_split(rows: DataFrame) -> DataFrame:
-    """Add the ``SPLIT`` columns to the rows of a file source."""
+# A row's step is its state afterwards if it starts outside quotes, and if it starts within them.
+_STEP = ("_opens", "_stays")
+# Its state beforehand, and the records begun so far, if its window starts in either state.
+_STATES = ("_if_outside", "_if_inside")
+_COUNTS = ("_begun_if_outside", "_begun_if_inside")
+
+
+def with_positions(text: DataFrame) -> DataFrame:
+    """Add the ``POSITION`` columns to the lines of a text source."""
     places = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
-    return rows.withColumns(dict(zip(SPLIT, places)))
+    return with_row_ids(text.withColumns(dict(zip(SPLIT, places))))
+
+
+def _has_text() -> Column:
+    return ~F.col("value").isin("", "\r")
 
 
-def data_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of each record after a file's header, as ``value``, in order within its split.
+def single_line_records(lines: DataFrame) -> tuple[str, DataFrame] | None:
+    """The header and the data records, without a shuffle, if every line is a record of its own.
 
-    The result is None if a quote stands within an unquoted field, because then counting misleads.
+    One pass proves that no line leaves a quote open, and that every file starts with the same
+    header line and does not repeat it. Otherwise the result is None; see ``numbered_lines``.
     """
-    line, in_file = F.col("value"), [*SPLIT[1:], ROW_ID]
-    is_odd, has_text = F.regexp_count(line, F.lit('"')) % 2, ~line.isin("", "\r")
-    totals = {"odd_lines": sum_before(is_odd), "earlier": sum_before(has_text.cast("int"))}
-    text = spark.read.text(path, lineSep="\n")
-    lines = with_row_ids(with_split(text))
-    lines = materialize(with_running_totals(lines, [SOURCE_FILE], in_file, totals))
-
-    is_inside = F.col("odd_lines") % 2 == 1
-    reopened = F.when(is_inside, F.concat(F.lit('"'), line)).otherwise(line)
-    if not lines.where(line.contains('"') & ~reopened.rlike(_WELL_QUOTED_LINE)).isEmpty():
+    records = lines.where(_has_text()).withColumn("value", without_line_end(F.col("value")))
+    first = records.where(F.col(SPLIT[1]) == 0).first()
+    if first is None:
         return None
+    is_header = F.col("value") == first["value"]
+    splits = records.groupBy(*SPLIT).agg(
+        F.min_by(is_header, ROW_ID).alias("is_headed"),
+        F.count_if(is_header).alias("headers"),
+        F.bool_or(ends_in_quotes(F.col("value"))).alias("is_open"),
+    )
+    is_plain = F.min_by("is_headed", SPLIT[1]) & (F.sum("headers") == 1) & ~F.bool_or("is_open")
+    if not splits.groupBy(SOURCE_FILE).agg(is_plain.alias("plain")).where("NOT plain").isEmpty():
+        return None
+    return first["value"], with_row_ids(records.where(~is_header))
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_states(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add ``_STATES``: the last state that a row set, flipped as often as the rows since then."""
+    opens, stays = map(F.col, _STEP)
+    is_flipped = F.col("_is_flipped")
+    last_set = F.last(F.when(opens == stays, opens != is_flipped), True).over(_before(window))
+    states = [F.coalesce(last_set, F.lit(start)) != is_flipped for start in (False, True)]
+    flips = F.count_if(opens & ~stays).over(_before(window))
+    return steps.withColumn("_is_flipped", flips % 2 == 1).withColumns(dict(zip(_STATES, states)))
+
+
+def _either(state: Column, columns: tuple[str, str]) -> Column:
+    return F.when(state, F.col(columns[1])).otherwise(F.col(columns[0]))
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """For each split, whether it starts within quotes, and after how many lines and records."""
+    ends = [F.max_by(_either(F.col(state), _STEP), "_line") for state in _STATES]
+    splits = lines.groupBy(*SPLIT).agg(
+        *[end.alias(name) for end, name in zip(ends, _STEP)],
+        *[F.max(name).alias(name) for name in (*_COUNTS, "_line")],
+    )
+    in_file, is_inside = Window.partitionBy(SOURCE_FILE).orderBy(SPLIT[1]), F.col(_STATES[0])
+
+    def earlier(count: Column) -> Column:
+        return F.coalesce(F.sum(count).over(_before(in_file)), F.lit(0))
 
-    # Of a record's lines, only the first and the last hold an odd number of quotes.
-    is_piece, pieces = is_inside | (is_odd == 1), F.col("pieces")
-    columns = [*SPLIT, ROW_ID, "earlier", *text.columns]
-    joined = (
-        lines.where(is_piece)
-        .groupBy(SOURCE_FILE, F.floor(F.col("odd_lines") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("pieces"))
-        .select(pieces[0].withField("value", F.array_join(pieces["value"], "\n")).alias("record"))
+    return _with_states(splits, in_file).select(
+        *SPLIT,
+        is_inside.alias("_is_inside"),
+        earlier(F.col("_line")).alias("_lines_before"),
+        earlier(_either(is_inside, _COUNTS)).alias("_records_before"),
     )
-    return (
-        lines.where(~is_piece & has_text)
-        .select(*columns)
-        .union(joined.select("record.*"))
-        .where(F.col("earlier") > 0)
-        .repartition(*SPLIT)
-        .sortWithinPartitions(*SPLIT, ROW_ID)
-        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
-        .select(*text.columns, *SPLIT)
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``_line`` in its file, from 1, and whether it ``_is_piece`` of a record.
+
+    The row id becomes the number of the record that the line starts, continues or follows, which
+    is 0 for a header. The lines are shuffled once, by split, and stored.
+    """
+    in_split = Window.partitionBy(*SPLIT).orderBy(ROW_ID)
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = [ends_in_quotes(F.col("value"), start) for start in (False, True)]
+    counts = [F.count_if(_has_text() & ~F.col(state)).over(so_far) for state in _STATES]
+    followed = materialize(
+        _with_states(lines.withColumns(dict(zip(_STEP, step))), in_split)
+        .withColumns({**dict(zip(_COUNTS, counts)), "_line": F.count("*").over(so_far)})
+        .drop(ROW_ID, "_is_flipped")
+    )
+    is_inside = _either(F.col("_is_inside"), _STATES)
+    return join_lookup(followed, _split_starts(followed), SPLIT).select(
+        *[named(name) for name in lines.columns if name != ROW_ID],
+        (F.col("_records_before") + _either(F.col("_is_inside"), _COUNTS) - 1).alias(ROW_ID),
+        (F.col("_lines_before") + F.col("_line")).alias("_line"),
+        (is_inside | F.col(_STEP[0])).alias("_is_piece"),
+    )
+
+
+def _joined(separator: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct("_line", "value")))
+    return F.array_join(in_order["value"], separator)
+
+
+def unclosed_quote(numbered: DataFrame) -> tuple[str, int] | None:
+    """The file and the first line of a record with over ``MAX_RECORD_LINES``, if there is one."""
+    spans = numbered.where("_is_piece").groupBy(SOURCE_FILE, ROW_ID)
+    spans = spans.agg(F.min("_line").alias("first"), F.count("*").alias("lines"))
+    return spans.where(F.col("lines") > MAX_RECORD_LINES).select(SOURCE_FILE, "first").first()
+
+
+def whole_records(numbered: DataFrame, separator: str) -> DataFrame:
+    """The records of ``numbered_lines``, headers too. Only those that span lines are shuffled."""
+    whole = numbered.where(~F.col("_is_piece") & _has_text()).drop("_line", "_is_piece")
+    keys = map(named, whole.drop("value", SPLIT[1]).columns)
+    pieces = numbered.where("_is_piece").groupBy(*keys)
+    joined = pieces.agg(_joined(separator).alias("value"), F.min(SPLIT[1]).alias(SPLIT[1]))
+    return whole.unionByName(joined).withColumn("value", without_line_end(F.col("value")))
+
+
+def file_parts(numbered: DataFrame, records: int) -> DataFrame:
+    """Cut files between records into parts, each a CSV ``content`` under its file's header.
+
+    ``records_before`` and ``lines_before`` turn a part's numbers into those of its file.
+    """
+    text = F.concat(_joined("\n"), F.lit("\n"))
+    headers = numbered.where(F.col(ROW_ID) <= 0).groupBy(SOURCE_FILE).agg(text.alias("header"))
+    part = F.call_function("div", F.col(ROW_ID), F.lit(records)).alias("part")
+    parts = numbered.groupBy(SOURCE_FILE, part).agg(text.alias("text"), F.min("_line").alias("at"))
+    header = F.when(F.col("part") > 0, F.col("header")).otherwise("")
+    return join_lookup(parts, headers, [SOURCE_FILE]).select(
+        SOURCE_FILE,
+        F.concat(F.lit("\ufeff"), header, "text").alias("content"),
+        F.greatest(F.col("part") * records - 1, F.lit(0)).alias("records_before"),
+        (F.col("at") - 1 - count_line_feeds(header)).alias("lines_before"),
     )

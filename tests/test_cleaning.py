@@ -131,10 +131,8 @@ def test_a_file_read_in_many_splits_keeps_its_row_order(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(
-    ("memo", "is_split"), [('"5"" pan"', True), ('"two\nlines"', True), ('5" pan', False)]
-)
-def test_a_large_file_is_split_unless_it_has_stray_quotes(spark, tmp_path, memo, is_split):
+@pytest.mark.parametrize("memo", ['"5"" pan"', '"two\nlines"', '5" pan', '"two\nlines" 5" pan'])
+def test_a_large_file_is_split_whatever_its_quotes(spark, tmp_path, memo):
     export = tmp_path / "export.csv"
     export.write_text("\n".join([",".join(HEADER), *[f"1/2/2024,{memo},ABC1,1,1,1"] * 1000]))
     small_splits = {
@@ -143,7 +141,8 @@ def test_a_large_file_is_split_unless_it_has_stray_quotes(spark, tmp_path, memo,
     }
     with session_settings(spark, small_splits):
         rows = read_exports(spark, str(export))
-        assert (rows.rdd.getNumPartitions() > 1, rows.count()) == (is_split, 1000)
+        shares = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 1000 and max(shares) < 700
 
 
 def test_without_dates_the_text_and_the_order_stay(spark, export, tmp_path):
