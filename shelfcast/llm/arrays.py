@@ -38,6 +38,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def eights(octets: np.ndarray, padding: int = 8) -> np.ndarray:
+    """The eight bytes from each position on as one number, after appending some zeros."""
+    padded = np.concatenate([octets, np.zeros(padding, np.uint8)])
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+
 @dataclass(frozen=True)
 class Ragged:
     """A column of lists. Row ``i`` holds ``values[offsets[i]:offsets[i + 1]]``."""
@@ -62,6 +68,16 @@ class Ragged:
         first = np.frombuffer(starts, np.int64)[texts.offset]
         return cls(np.frombuffer(data, np.uint8)[first : first + offsets[-1]], offsets)
 
+    @classmethod
+    def of_ranges(cls, values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
+        """One row for each of some stretches of values, which may overlap."""
+        return cls(values[ranges(starts, sizes)], offsets_of(sizes))
+
+    @classmethod
+    def counting(cls, sizes: np.ndarray) -> Ragged:
+        """Rows of the given sizes that each count up from 0."""
+        return cls(ranges(np.zeros(len(sizes), np.int64), sizes), offsets_of(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -195,12 +211,10 @@ class Spans:
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each span, which reads eight bytes at a time."""
-        padded = np.concatenate([self.texts.values, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
         steps = (self.ends - self.starts + 7) // 8
         at = np.repeat(self.starts, steps) + 8 * ranges(np.zeros_like(steps), steps)
         left = np.repeat(self.ends, steps) - at
-        own_bytes = eights[at] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        own_bytes = eights(self.texts.values)[at] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
         parts = mix(mix(own_bytes) + left.astype(np.uint64))
         return self.by_text(Ragged(parts, offsets_of(steps)).reduce(np.add))
 

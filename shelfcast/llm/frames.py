@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import starmap
 from pathlib import Path
 
 import numpy as np
@@ -82,6 +83,42 @@ def _slices(column: pa.Array, limit: int) -> Iterator[slice]:
         start = end
 
 
+def shares(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches, put together until they hold so many rows."""
+    share, size = [], 0
+    for batch in batches:
+        share.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(share)
+            share, size = [], 0
+    if share:
+        yield pa.concat_batches(share)
+
+
+def map_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Turn the batches of each task into any number of rows."""
+    prepare_workers(rows.sparkSession)
+    build = batch_builder(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(build, compute(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def in_slices(
+    batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[list[pa.Array]]:
+    """The columns of runs of rows. The last column's size bounds a run."""
+    for batch in batches:
+        for part in _slices(batch.columns[-1], slice_bytes):
+            yield batch[part].columns
+
+
 def map_slices(
     rows: DataFrame, compute: Callable[..., Columns], schema: str, slice_bytes: int = _SLICE_BYTES
 ) -> DataFrame:
@@ -89,16 +126,30 @@ def map_slices(
 
     ``compute`` takes one Arrow array for each column.
     """
-    prepare_workers(rows.sparkSession)
-    build = batch_builder(schema)
+    return map_partitions(rows, lambda task: starmap(compute, in_slices(task, slice_bytes)), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch.columns[-1], slice_bytes):
-                yield build(compute(*batch[part].columns))
-        release_memory()
 
-    return rows.mapInArrow(run, schema)
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str, size: int
+) -> DataFrame:
+    """Run a batch function on about ``size`` rows at a time that are whole groups of a number.
+
+    This spares tiny groups a call each. The caller makes sure that no group is large.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rest = []
+        for batch in batches:
+            batch = pa.concat_batches([*rest, batch])
+            keys, start = batch[key].to_numpy(), 0
+            while start + size < len(keys) and keys[start + size] != keys[-1]:
+                end = np.searchsorted(keys, keys[start + size], "right")
+                yield compute(batch[start:end])
+                start = end
+            rest = [batch[start:]]
+        yield from map(compute, rest)
+
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def with_computed(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import offsets_of
-from shelfcast.llm.frames import Columns, batch_builder, prepare_workers, release_memory
+from shelfcast.llm.frames import Columns, batch_builder, prepare_workers, release_memory, shares
 from shelfcast.operators.components import smallest_connected
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
@@ -39,19 +39,6 @@ def as_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids, ids[parent]
 
 
-def _shares(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive batches, put together until they hold so many rows."""
-    share, size = [], 0
-    for batch in batches:
-        share.append(batch)
-        size += len(batch)
-        if size >= rows:
-            yield pa.concat_batches(share)
-            share, size = [], 0
-    if share:
-        yield pa.concat_batches(share)
-
-
 def components(links: DataFrame) -> DataFrame:
     """A stored table of each linked ``id`` and the smallest id of its ``component``.
 
@@ -64,7 +51,7 @@ def components(links: DataFrame) -> DataFrame:
     per_task = int(spark.conf.get(LINKS_PER_TASK_SETTING, str(_LINKS_PER_TASK)))
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in _shares(batches, per_task):
+        for share in shares(batches, per_task):
             yield build(as_stars(*(end.to_numpy() for end in share.columns)))
         release_memory()
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, chat, language, quality, toxicity
+from shelfcast.llm.collocations import PhraseSettings, find_collocations
 from shelfcast.llm.decontamination import find_leaks
 from shelfcast.llm.embeddings import PassSettings, find_near_vectors
 from shelfcast.llm.near_duplicates import ForestSettings, find_near_duplicates
+from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.trees import Forest
@@ -151,3 +153,22 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that repeat, and a digest of the rest."""
+    return remove_repeats(read(spark, sf_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of 2 to 5 words that occur 100 times or more."""
+    settings = PhraseSettings(min_count=100, max_words=5, top=2000)
+    return find_collocations(read(spark, sf_dir, "documents"), settings).withColumnsRenamed(
+        {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    )
