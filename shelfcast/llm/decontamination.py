@@ -5,16 +5,20 @@
    destroys at most two pairs, so this loses nothing.
 2. Those windows and the items are embedded by CGK walks and keyed by sampled positions, with as
    many walks as the target recall needs. A join on the keys gives the candidates.
-3. The exact edit distance decides. A stretch that many documents share is keyed and verified once.
+3. A key that many items have, as from a template, makes a candidate only together with one of an
+   item's *anchors*. These are rare, disjoint phrases, one more than the edits allowed, so every
+   copy within reach keeps one of them, and a text that shares just the template keeps none.
+4. The exact edit distance decides. A stretch that many documents share is keyed and verified once.
 
-The benchmark may have any size. It is broadcast only if it is measured to be small, and the two bit
+The benchmark may have any size. It is broadcast only if it is measured to be small, and the bit
 tables that go to the tasks are bounded. An item of over 64 words is searched by even *pieces*, one
-of which has no more than its share of the edits, and is then verified whole.
+of which has no more than its share of the edits, and is then verified whole. Items of very few
+words are matched exactly and reported apart, because clean texts hold them by chance.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import math
 from dataclasses import dataclass
 from functools import cache
 
@@ -30,11 +34,14 @@ from shelfcast.llm.arrays import (
     Spans,
     character_classes,
     fold_case,
+    is_unspaced,
     is_word_character,
+    mix,
     offsets_of,
     ranges,
+    shingles,
 )
-from shelfcast.llm.edit_hashing import best_match, keys_of, walks_needed
+from shelfcast.llm.edit_hashing import best_matches, keys_of, walks_needed
 from shelfcast.llm.frames import Columns, join_by_id, map_slices, whole_text, with_computed
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
@@ -45,7 +52,8 @@ _MAX_PIECE_WORDS = 64
 _MAX_CELLS = 2**22
 _CELLS_PER_ENTRY = 32
 _GAP, _IN_WORD, _OWN_WORD = range(3)
-_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+_MAX_PIECES_PER_KEY = 2
+_ANCHOR_WORDS = (1, 2, 3)
 
 
 @dataclass(frozen=True)
@@ -56,13 +64,17 @@ class MatchSettings:
         max_edit_share: The words that may be inserted, deleted or replaced, as a share of an item.
         target_recall: The chance of finding a copy with that many random edits. An unchanged copy
             is always found.
-        min_words: Shorter items are not searched, because clean texts hold them by chance.
+        min_words: Shorter items are left to ``find_short_items``. It is at least 2.
     """
 
     max_edit_share: float = 0.2
     target_recall: float = 0.99
     min_words: int = 4
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_share <= 0.3 or self.min_words < 2:
+            raise ValueError("max_edit_share must lie between 0 and 0.3, and min_words above 1")
+
     def edits(self, words: int) -> int:
         """The edits allowed in so many words."""
         return int(self.max_edit_share * words + 1e-9)
@@ -81,7 +93,7 @@ class _Search:
 def _class_of(character: str) -> int:
     if not is_word_character(character):
         return _GAP
-    return _OWN_WORD if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else _IN_WORD
+    return _OWN_WORD if is_unspaced(character) else _IN_WORD
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -100,6 +112,11 @@ def _pairs(words: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return starts, words.values[starts] * 0x1E3779B97F4A7C15 + words.values[starts + 1]
 
 
+def _phrases(words: Ragged, length: int) -> Ragged:
+    hashes = shingles(words.holding(words.values.view(np.uint64)), length)
+    return hashes.holding(hashes.values.view(np.int64))
+
+
 def _bit_table(entries: DataFrame) -> Broadcast:
     """An array with each row's ``bit`` set in the cell that the low bits of its ``hash`` name."""
     size = min(1 << (_CELLS_PER_ENTRY * entries.count()).bit_length(), _MAX_CELLS)
@@ -114,14 +131,37 @@ def _cells(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
     return table.value[hashes & (len(table.value) - 1)]
 
 
-def _items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The ``words`` of each row of the benchmark, numbered as ``item``."""
+def _hash_set(hashes: DataFrame) -> Broadcast:
+    """A bit table that ``_may_hold`` every value of a table's only column."""
+    return _bit_table(hashes.toDF("hash").withColumn("bit", F.shiftrightunsigned("hash", 58)))
+
+
+def _may_hold(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
+    return (_cells(table, hashes) >> ((hashes >> 58) & 63)) & 1 == 1
+
+
+def _held(table: Broadcast, hashes: Ragged) -> Ragged:
+    """Each row's distinct values that a set may hold."""
+    return hashes.where(_may_hold(table, hashes.values)).sorted().run_lengths()[0]
+
+
+def _combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(mix(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
+
+
+def _combinations(first: Ragged, second: Ragged) -> Ragged:
+    """Row by row, the hash of each value of one list with each value of the other."""
+    partners = second.take(first.rows)
+    hashes = _combined(first.values[partners.rows], partners.values)
+    return Ragged(hashes, partners.offsets[first.offsets])
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and the ``words`` of each row of the benchmark."""
     items = with_computed(
         benchmark, whole_text(), lambda texts: [_words(texts).to_lists()], "words array<long>"
     )
-    long_enough = items.where(F.size("words") >= max(settings.min_words, 2))
-    number = F.monotonically_increasing_id().alias("item")
-    return materialize(long_enough.select(number, "item_id", "words"))
+    return items.select("item_id", "words")
 
 
 def _pieces(items: DataFrame) -> DataFrame:
@@ -130,6 +170,7 @@ def _pieces(items: DataFrame) -> DataFrame:
     start, end = (F.floor((F.col("piece") + step) * total / count).cast("int") for step in (0, 1))
     return items.withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1))).select(
         "item",
+        "piece",
         total.alias("item_words"),
         (end - start).alias("length"),
         F.slice("words", start + 1, end - start).alias("words"),
@@ -171,6 +212,10 @@ def _window_runs(words: Ragged, hits: np.ndarray, length: int, edits: int) -> np
     return np.array([rows[is_cut[:-1]], earliest[is_cut[:-1]], first[is_cut[1:]]])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
+
+
 def _stretches(docs: DataFrame, screen: Broadcast, searches: dict[int, _Search]) -> DataFrame:
     """Runs of ``windows`` starts after ``lead`` words of context, from word ``offset`` on."""
 
@@ -191,72 +236,143 @@ def _stretches(docs: DataFrame, screen: Broadcast, searches: dict[int, _Search])
         offsets = start - words.offsets[rows]
         return [doc_ids.take(rows), offsets, length, first - start, last - first + 1, lists]
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
     schema = "doc_id long, offset long, length int, lead int, windows int, words array<long>"
     halves = [F.xxhash64(F.lit(seed), "length", "lead", "windows", "words") for seed in range(2)]
     digest = F.concat_ws(" ", *halves)
-    return materialize(map_slices(texts, stretches, schema).withColumn("digest", digest))
+    return materialize(map_slices(_texts(docs), stretches, schema).withColumn("digest", digest))
 
 
 def _piece_keys(pieces: DataFrame, searches: dict[int, _Search]) -> DataFrame:
-    def keys(items: pa.Array, lists: pa.Array) -> Columns:
+    def keys(items: pa.Array, numbers: pa.Array, lists: pa.Array) -> Columns:
         words, owners, found = Ragged.of_lists(lists), [], []
         for length in np.unique(words.sizes).tolist():
             rows = np.flatnonzero(words.sizes == length)
             sequences = words.take(rows).values.view(np.uint64).reshape(-1, length)
             found.append(keys_of(sequences, searches[length].walks).view(np.int64))
             owners.append(rows.repeat(found[-1].shape[1]))
-        return [items.take(np.concatenate(owners)), np.concatenate(found, axis=None)]
+        owners = np.concatenate(owners)
+        return [items.take(owners), numbers.take(owners), np.concatenate(found, axis=None)]
+
+    schema = "item long, piece long, key long"
+    return materialize(map_slices(pieces.select("item", "piece", "words"), keys, schema))
 
-    return materialize(map_slices(pieces.select("item", "words"), keys, "item long, key long"))
 
+def _rarest_phrases(phrases: list[dict], wanted: int, total: int) -> list[int]:
+    """So many disjoint phrases of a piece that the fewest other texts are expected to hold one.
 
-def _candidates(stretches: DataFrame, pieces: DataFrame, searches: dict[int, _Search]) -> DataFrame:
+    The expectation is a phrase's count in the other pieces, plus what its words give by chance.
+    """
+    shares = {phrase["end"]: phrase["count"] / total for phrase in phrases if phrase["size"] == 1}
+    # By the words used and the phrases taken: the least expectation, and those phrases.
+    best = [[(0.0, []), *[(math.inf, [])] * wanted]]
+    for end, size, anchor, count in map(dict.values, phrases):
+        if end == len(best):
+            best.append(list(best[-1]))
+        expected = count - 1 + total * math.prod(shares[end - back] for back in range(size))
+        for taken, (before, anchors) in enumerate(best[end - size][:-1], 1):
+            best[end][taken] = min(best[end][taken], (before + expected, [*anchors, anchor]))
+    return best[-1][-1][1]
+
+
+def _anchors(pieces: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The ``anchors`` of each piece. An edit destroys at most one of them."""
+    total = pieces.agg(F.sum("length")).first()[0]
+
+    def every_phrase(items: pa.Array, numbers: pa.Array, lists: pa.Array) -> Columns:
+        words, found = Ragged.of_lists(lists), []
+        for size in _ANCHOR_WORDS:
+            hashes = _phrases(words, size)
+            hashes = hashes.where(words.sizes[hashes.rows] >= size)
+            ends = hashes.places + size
+            found.append([hashes.rows, ends, np.full_like(ends, size), hashes.values])
+        rows, *rest = np.hstack(found)
+        return [items.take(rows), numbers.take(rows), *rest]
+
+    def choose(items: pa.Array, numbers: pa.Array, lists: pa.Array) -> Columns:
+        chosen = [
+            _rarest_phrases(phrases, settings.edits(phrases[-1]["end"]) + 1, total)
+            for phrases in lists.to_pylist()
+        ]
+        return [items, numbers, chosen]
+
+    schema = "item long, piece long, end int, size int, anchor long"
+    held = map_slices(pieces.select("item", "piece", "words"), every_phrase, schema)
+    counted = join_lookup(held, held.groupBy("anchor").count(), ["anchor"])
+    in_order = F.sort_array(F.collect_list(F.struct("end", "size", "anchor", "count")))
+    phrases = counted.groupBy("item", "piece").agg(in_order.alias("phrases"))
+    return materialize(map_slices(phrases, choose, "item long, piece long, anchors array<long>"))
+
+
+def _index(
+    pieces: DataFrame, searches: dict[int, _Search], settings: MatchSettings
+) -> tuple[DataFrame, Broadcast]:
+    """Each ``item`` under each ``key``, and a set of the crowded keys and the anchors."""
+
+    def anchored(items: pa.Array, keys: pa.Array, lists: pa.Array) -> Columns:
+        anchors = Ragged.of_lists(lists)
+        return [items.take(anchors.rows), _combined(keys.to_numpy()[anchors.rows], anchors.values)]
+
+    keys, anchors = _piece_keys(pieces, searches), _anchors(pieces, settings)
+    crowded = keys.groupBy("key").count().where(F.col("count") > _MAX_PIECES_PER_KEY)
+    keys, is_crowded = join_lookup(keys, crowded, ["key"], "left"), F.col("count").isNotNull()
+    refined = keys.where(is_crowded).join(anchors, ["item", "piece"])
+    refined = map_slices(refined.select("item", "key", "anchors"), anchored, "item long, key long")
+    marks = crowded.select("key").union(anchors.select(F.explode("anchors")))
+    index = materialize(keys.where(~is_crowded).select("item", "key").union(refined))
+    return index, _hash_set(marks)
+
+
+def _window_keys(
+    words: Ragged, counts: np.ndarray, length: int, walks: int, known: Broadcast, marks: Broadcast
+) -> list[Ragged]:
+    """The ``known`` keys of the first windows of each row: the plain ones, and the anchored."""
+    starts = ranges(words.offsets[:-1], counts)
+    windows = sliding_window_view(np.pad(words.values, (0, length)).view(np.uint64), length)[starts]
+    windows[np.arange(length) >= (words.offsets[1:].repeat(counts) - starts)[:, None]] = 0
+    every = keys_of(windows, walks).view(np.int64)
+    keys = Ragged(every.ravel(), offsets_of(counts) * every.shape[1])
+    crowded = _held(marks, keys)
+    anchored = [_combinations(crowded, _held(marks, _phrases(words, n))) for n in _ANCHOR_WORDS]
+    return [_held(known, some) for some in (keys, *anchored)]
+
+
+def _candidates(
+    stretches: DataFrame, pieces: DataFrame, searches: dict[int, _Search], settings: MatchSettings
+) -> DataFrame:
     """Each ``digest`` of a stretch and ``item`` with a key in common."""
-    piece_keys = _piece_keys(pieces, searches)
-    known = _bit_table(
-        piece_keys.select(F.col("key").alias("hash"), F.shiftrightunsigned("key", 58).alias("bit"))
-    )
+    index, marks = _index(pieces, searches, settings)
+    known = _hash_set(index.select("key"))
 
     def keys(digests: pa.Array, lengths: pa.Array, counts: pa.Array, lists: pa.Array) -> Columns:
         words, lengths, counts = Ragged.of_lists(lists), lengths.to_numpy(), counts.to_numpy()
-        padded = np.pad(words.values, (0, _MAX_PIECE_WORDS)).view(np.uint64)
         owners, found = [], []
         for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            starts = ranges(words.offsets[rows], counts[rows])
-            left = words.offsets[rows + 1].repeat(counts[rows]) - starts
-            windows = sliding_window_view(padded, length)[starts]
-            windows[np.arange(length) >= left[:, None]] = 0
-            every = keys_of(windows, searches[length].walks).view(np.int64)
-            is_known = (_cells(known, every) >> ((every >> 58) & 63)) & 1 == 1
-            by_row = Ragged(every.ravel(), offsets_of(counts[rows]) * every.shape[1])
-            distinct, _ = by_row.where(is_known.ravel()).sorted().run_lengths()
-            owners.append(rows[distinct.rows])
-            found.append(distinct.values)
+            rows, walks = np.flatnonzero(lengths == length), searches[length].walks
+            for held in _window_keys(words.take(rows), counts[rows], length, walks, known, marks):
+                owners.append(rows[held.rows])
+                found.append(held.values)
         return [digests.take(np.concatenate(owners)), np.concatenate(found)]
 
     # A window has hundreds of keys, so long runs are cut, and few words make a batch.
     step = 4 * _MAX_PIECE_WORDS
     first = F.explode(F.sequence(F.lit(0), F.col("windows") - 1, F.lit(step)))
     count = F.least(F.col("windows") - F.col("first"), F.lit(step))
-    words = F.slice("words", F.col("lead") + F.col("first") + 1, count + F.col("length") - 1)
+    # Insertions can push an anchor beyond the last window.
+    longest_copy = F.ceil(F.col("length") * (1 + settings.max_edit_share))
+    words = F.slice("words", F.col("lead") + F.col("first") + 1, count + longest_copy - 1)
     runs = stretches.withColumn("first", first)
     runs = runs.select("digest", "length", count.alias("windows"), words.alias("words"))
     window_keys = map_slices(runs, keys, "digest string, key long", slice_bytes=2**16)
-    return window_keys.join(piece_keys, "key").select("digest", "item").distinct()
+    return window_keys.join(index, "key").select("digest", "item").distinct()
 
 
 def _verified(pairs: DataFrame, settings: MatchSettings) -> DataFrame:
     """The best match of each candidate's ``pattern`` in its stretch, if it is near enough."""
 
     def verify(digests: pa.Array, items: pa.Array, patterns: pa.Array, texts: pa.Array) -> Columns:
-        matches = [
-            best_match(pattern.values.to_numpy(), text.values.to_numpy())
-            for pattern, text in zip(patterns, texts)
-        ]
-        edits, starts, ends = np.array(matches).T
-        is_near = edits <= [settings.edits(len(pattern)) for pattern in patterns]
+        patterns = Ragged.of_lists(patterns)
+        edits, starts, ends = best_matches(patterns, Ragged.of_lists(texts))
+        is_near = edits <= [settings.edits(size) for size in patterns.sizes.tolist()]
         found = [digests, items, edits, starts, ends - starts]
         return [pa.array(column).filter(is_near) for column in found]
 
@@ -274,16 +390,17 @@ def find_leaks(
     A match has its ``edits``, its ``first_word``, counted from 0, and its ``n_words``. Words are
     runs of letters and digits in any case, or single characters of scripts without spaces. Of
     equally good matches the first is given. Null and empty texts and items match nothing, rows of
-    one id count as one, documents without an id are left out, and other columns are not read.
+    one id count as one, documents without an id are left out, and other columns are not read. A
+    task needs some dozen times its longest text in memory. Items of fewer than ``min_words`` are
+    left to ``find_short_items``.
     """
-    if not 0 <= settings.max_edit_share <= 0.3:
-        raise ValueError("max_edit_share must lie between 0 and 0.3")
-    items = _items(benchmark.select("item_id", "text"), settings)
+    items = _items(benchmark).where(F.size("words") >= settings.min_words)
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     pieces = _pieces(items)
     searches = _searches(pieces, settings)
     stretches = _stretches(docs, _screen(pieces), searches)
     distinct = materialize(stretches.drop("doc_id", "offset").dropDuplicates(["digest"]))
-    candidates = materialize(_candidates(distinct, pieces, searches))
+    candidates = materialize(_candidates(distinct, pieces, searches, settings))
     patterns = join_lookup(candidates, items.withColumnRenamed("words", "pattern"), ["item"])
     # Dealing the pairs by stretch spreads the verification of a much-leaked item over all tasks.
     verified = _verified(patterns.join(distinct.hint("merge"), "digest"), settings)
@@ -296,10 +413,79 @@ def find_leaks(
     return matches.select("doc_id", "item_id", "best.*")
 
 
+def find_short_items(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
+    """The first exact occurrence in each ``doc_id`` of each item of fewer than ``min_words``.
+
+    Such an item ``is_whole`` if a text has no other words, and only that counts as a leak. Items
+    with the same words share a row: the smallest ``item_id`` and their number, ``n_items``.
+    ``first_word``, ``n_words`` and the handling of odd rows are as in ``find_leaks``.
+    """
+
+    def hashed(lists: pa.Array) -> Columns:
+        return [_phrases(Ragged.of_lists(lists), settings.min_words).values]
+
+    short = _items(benchmark).where(F.size("words").between(1, settings.min_words - 1))
+    phrases = materialize(
+        with_computed(short, F.col("words"), hashed, "hash long")
+        .groupBy("hash", F.size("words").alias("n_words"))
+        .agg(F.min("item_id"), F.count_distinct(F.struct("item_id")))
+        .toDF("hash", "n_words", "item_id", "n_items")
+    )
+    known = _hash_set(phrases.select("hash"))
+
+    def occurrences(doc_ids: pa.Array, texts: pa.Array) -> Columns:
+        words, found = _words(texts), []
+        for length in range(1, settings.min_words):
+            hashes = _phrases(words, length)
+            at = np.flatnonzero(_may_hold(known, hashes.values))
+            rows = hashes.rows[at]
+            found.append([rows, hashes.values[at], at - hashes.offsets[rows], words.sizes[rows]])
+        found = np.hstack(found)
+        rows, *rest = found[:, np.unique(found[:2], return_index=True, axis=1)[1]]
+        return [doc_ids.take(rows), *rest]
+
+    texts = _texts(docs).where(F.lit(not phrases.isEmpty()))
+    found = map_slices(texts, occurrences, "doc_id long, hash long, first_word long, size long")
+    return (
+        join_lookup(found, phrases, ["hash"])
+        .groupBy("doc_id", "hash", "item_id", "n_items", "n_words")
+        .agg(
+            F.min("first_word").alias("first_word"),
+            F.bool_or(F.col("size") == F.col("n_words")).alias("is_whole"),
+        )
+        .drop("hash")
+    )
+
+
+def leak_report(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
+) -> DataFrame:
+    """A row for each ``doc_id`` that holds any item: whether it is ``contaminated``, and why.
+
+    It counts its ``n_items`` and ``n_short_items``, and has the ``best_match`` of the former: that
+    with the fewest edits, and of those the first.
+    """
+    match = F.struct("edits", "first_word", "n_words", "item_id").alias("match")
+    leaks = find_leaks(docs, benchmark, settings).select("doc_id", match)
+    short = find_short_items(docs, benchmark, settings).select("doc_id", "n_items", "is_whole")
+    return (
+        leaks.unionByName(short, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.bool_or(F.coalesce("is_whole", F.lit(True))).alias("contaminated"),
+            F.count("match").alias("n_items"),
+            F.coalesce(F.sum("n_items"), F.lit(0)).alias("n_short_items"),
+            F.min("match").alias("best_match"),
+        )
+    )
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
-    """The rows, with all their columns, of the documents that hold no item, or that have no id."""
-    leaky = materialize(find_leaks(docs, benchmark, settings).select("doc_id").distinct())
+    """The rows, with all their columns, of the documents that leak no item, or that have no id."""
+    leaky = leak_report(docs, benchmark, settings).where("contaminated").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_by_id(rows, leaky, "doc_id", "left_anti").select("row.*")
+    return join_by_id(rows, materialize(leaky), "doc_id", "left_anti").select("row.*")

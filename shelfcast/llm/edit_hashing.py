@@ -10,7 +10,7 @@ from functools import cache
 
 import numpy as np
 
-from shelfcast.llm.arrays import multipliers
+from shelfcast.llm.arrays import Ragged, multipliers
 
 _KEYS_PER_WALK = 4
 _SAMPLES_PER_KEY = 3
@@ -79,14 +79,34 @@ def walks_needed(length: int, edits: int, recall: float) -> int:
     raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {length} words")
 
 
-def best_match(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """The least edit distance of a pattern to any stretch of a text, and that stretch's ends."""
+def _matrix(rows: Ragged) -> np.ndarray:
+    matrix = np.zeros((len(rows), rows.sizes.max()), rows.values.dtype)
+    matrix[rows.rows, rows.places] = rows.values
+    return matrix
+
+
+def _aligned(patterns: Ragged, texts: Ragged) -> np.ndarray:
+    """Fill the tables of all pairs together, row by row. The longest patterns come first."""
     # A cell holds its distance in units of ``edit``, plus the start of its stretch.
-    edit = len(text) + 1
-    row, insertions = np.arange(edit), np.arange(edit) * edit
-    for symbol in pattern:
-        reached = row + edit
-        np.minimum(reached[1:], row[:-1] + (text != symbol) * edit, out=reached[1:])
-        row = np.minimum.accumulate(reached - insertions) + insertions
-    end = int(row.argmin())
-    return *divmod(int(row[end]), edit), end
+    words, edit = _matrix(texts), texts.sizes.max() + 1
+    cells, insertions = np.tile(np.arange(edit), (len(texts), 1)), np.arange(edit) * edit
+    for place, symbols in enumerate(_matrix(patterns).T):
+        count = np.count_nonzero(patterns.sizes > place)
+        reached, differs = cells[:count] + edit, words[:count] != symbols[:count, None]
+        np.minimum(reached[:, 1:], cells[:count, :-1] + differs * edit, out=reached[:, 1:])
+        cells[:count] = np.minimum.accumulate(reached - insertions, axis=1) + insertions
+    ends = np.ma.array(cells, mask=np.arange(edit) > texts.sizes[:, None]).argmin(axis=1)
+    return np.array([*np.divmod(cells[np.arange(len(texts)), ends], edit), ends])
+
+
+def best_matches(patterns: Ragged, texts: Ragged) -> np.ndarray:
+    """Each pattern's least edit distance to any stretch of its text, and that stretch's ends.
+
+    Pairs whose texts are within a factor of two in length are solved together.
+    """
+    found, classes = np.zeros((3, len(texts)), np.int64), np.frexp(texts.sizes)[1]
+    by_pattern = np.argsort(-patterns.sizes)
+    for size_class in np.unique(classes):
+        rows = by_pattern[classes[by_pattern] == size_class]
+        found[:, rows] = _aligned(patterns.take(rows), texts.take(rows))
+    return found

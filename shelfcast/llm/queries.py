@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import bpe, chat, language, quality, toxicity
 from shelfcast.llm.collocations import PhraseSettings, find_collocations
-from shelfcast.llm.decontamination import find_leaks
+from shelfcast.llm.decontamination import leak_report
 from shelfcast.llm.embeddings import PassSettings, find_near_vectors
 from shelfcast.llm.near_duplicates import ForestSettings, find_near_duplicates
 from shelfcast.llm.repeats import remove_repeats
@@ -83,22 +83,11 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each document, whether it holds benchmark items, and which ones where."""
+    """For each document, whether it leaks benchmark items, how many, and its closest match."""
     docs = read(spark, sf_dir, "documents")
-    leaks = find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    match = F.struct("item_id", "edits", "first_word", "n_words")
-    by_document = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    matches = F.coalesce("matches", F.array())
-    return (
-        docs.select("doc_id")
-        .join(by_document, "doc_id", "left")
-        .select(
-            "doc_id",
-            (F.size(matches) > 0).alias("contaminated"),
-            F.size(matches).alias("n_items"),
-            matches.alias("matches"),
-        )
-    )
+    report = leak_report(docs, read(spark, sf_dir, "benchmark"))
+    clean = {"contaminated": False, "n_items": 0, "n_short_items": 0}
+    return docs.select("doc_id").join(report, "doc_id", "left").fillna(clean)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontamination, queries
-from shelfcast.llm.decontamination import drop_contaminated, find_leaks
-from shelfcast.llm.edit_hashing import best_match, embed
+from shelfcast.llm.arrays import Ragged
+from shelfcast.llm.decontamination import drop_contaminated, find_leaks, find_short_items
+from shelfcast.llm.edit_hashing import best_matches, embed
 from tests.llm.support import ODD_TEXTS, documents, edit_distance, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, rows_of, session_settings, table
 
@@ -27,11 +29,12 @@ def corrupted(random, words, edits):
 
 
 @settings(database=None, deadline=None)
-@given(SEQUENCES, SEQUENCES)
-def test_the_best_match_is_the_nearest_stretch(pattern, text):
-    edits, start, end = best_match(np.array(pattern), np.array(text))
-    assert edits == edit_distance(pattern, text, anywhere=True)
-    assert edits == edit_distance(pattern, text[start:end])
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1))
+def test_the_best_match_is_the_nearest_stretch(pairs):
+    columns = [Ragged.of_lists(pa.array(side, pa.list_(pa.int64()))) for side in zip(*pairs)]
+    for (pattern, text), (edits, start, end) in zip(pairs, best_matches(*columns).T, strict=True):
+        assert edits == edit_distance(pattern, text, anywhere=True)
+        assert edits == edit_distance(pattern, text[start:end])
 
 
 def test_the_embedding_turns_a_shift_into_few_unequal_positions():
@@ -60,6 +63,57 @@ def test_edited_copies_reach_the_recall_with_their_exact_distance(spark, as_if_l
         assert edit_distance(items[item], texts[number][first : first + count]) == edits
 
 
+def test_every_document_against_every_item_of_one_template(spark):
+    random = Random(4)
+    template = prose(random, 12)
+    items = [template + prose(random, 2 + number) for number in range(12)]
+    edited = [corrupted(random, random.choice(items), random.randrange(7)) for _ in range(150)]
+    texts = [prose(random, 3) + words + prose(random, 3) for words in edited]
+    expected = {
+        (doc_id, item_id, distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := edit_distance(item, text, anywhere=True)) <= len(item) // 5
+    }
+    benchmark = table(spark, enumerate(map(" ".join, items)), BENCHMARK)
+    leaks = rows_of(find_leaks(documents(spark, map(" ".join, texts)), benchmark))
+    assert {leak[:3] for leak in leaks} <= expected
+    assert len(leaks) >= 0.98 * len(expected) > 100
+
+
+@pytest.mark.parametrize(("spellings", "most"), [(10**6, 20), (1, 400 * 400 // 100)])
+def test_a_template_does_not_pair_all_documents_and_items(spark, monkeypatch, spellings, most):
+    verified, candidates = decontamination._verified, []
+
+    def counting(pairs, match_settings):
+        candidates.append(pairs.count())
+        return verified(pairs, match_settings)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    random = Random(5)
+    template = prose(random, 21)
+    # With one spelling, a quarter of the own words are among 17, so texts share some by chance.
+    own = [[f"{x}{random.randrange(spellings)}" for x in prose(random, 12)] for _ in range(780)]
+    texts = [" ".join(template + words) for words in own]
+    benchmark = table(spark, enumerate(texts[:400]), BENCHMARK)
+    leaks = find_leaks(documents(spark, texts[380:]), benchmark)
+    assert_same_rows(leaks, [(number, 380 + number, 0, 0, 33) for number in range(20)])
+    assert candidates[0] <= most
+
+
+def test_short_items_are_matched_exactly_and_leak_only_as_a_whole_text(spark):
+    items = [(1, "red old mill"), (2, "Red, old mill!"), (3, "yes"), (4, "old mill"), (5, "?")]
+    texts = ["Red old mill.", "the red old mill, yes yes", "red new mill", "old", "mill", None]
+    found = find_short_items(documents(spark, texts).coalesce(1), table(spark, items, BENCHMARK))
+    assert_same_rows(
+        found.select("doc_id", "item_id", "n_items", "first_word", "n_words", "is_whole"),
+        [
+            *[(0, 1, 2, 0, 3, True), (0, 4, 1, 1, 2, False)],
+            *[(1, 1, 2, 1, 3, False), (1, 4, 1, 2, 2, False), (1, 3, 1, 4, 1, False)],
+        ],
+    )
+
+
 def test_a_passage_that_many_documents_share_is_verified_once(spark, as_if_large, monkeypatch):
     verified, candidates = decontamination._verified, []
 
@@ -106,7 +160,7 @@ def test_odd_documents_and_items(spark):
     expected = [(8, 5, 0, 5, 5), (10, None, 0, 0, 5), (20, 1, 0, 100_000, 7)]
     assert_same_rows(find_leaks(docs, benchmark), expected)
     kept = drop_contaminated(docs, benchmark)
-    assert_same_rows(kept, docs.where("doc_id IS NULL OR doc_id NOT IN (8, 10, 20)"))
+    assert_same_rows(kept, docs.where("doc_id IS NULL OR doc_id NOT IN (4, 8, 10, 20)"))
 
 
 def test_an_empty_benchmark_leaks_nothing(spark):
