@@ -2,10 +2,16 @@
 
 Equal vectors are merged first. Each pass then sorts the rest by the concatenated signs of random
 projections and checks the cosine of every vector with a window of its neighbours. The verified
-pairs of all passes are united into components. A window sees only part of a large crowd, so each
-*run* of vectors with a common key prefix that is longer than a window is compared exactly. The
-chance of finding a pair thus holds however dense its region is. The links within each component
-are counted exactly afterwards, without listing them.
+pairs of all passes are united into components, within which the links are then counted exactly,
+without listing them.
+
+How many passes a vector needs is measured. A pass shows how long a key prefix its window covers,
+and so how likely it was to meet a partner at the threshold. Once that is sure enough over all its
+passes, the vector retires. Those in dense regions are left, and go on with planes through their own
+mean, which divide them evenly. No vector ever meets more than a window in a pass.
+
+More passes would not help in a *crowd* of near copies that fill one another's windows. A vector
+that just misses a member of a crowd is instead compared with that member's whole component.
 
 The passes carry one byte for each component, and how far that rounding moved the vector. By the
 triangle inequality, this settles every pair that is not right at the threshold. The few vectors
@@ -13,7 +19,7 @@ left in doubt are sorted once more in full precision, so rounding changes no res
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,14 +32,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged
 from shelfcast.llm.frames import Columns, with_computed
-from shelfcast.llm.links import (
-    LINKS,
-    as_stars,
-    compare_in_tiles,
-    components,
-    freeing_shuffles,
-    links_in_order,
-)
+from shelfcast.llm.links import LINKS, as_stars, compare_in_tiles, components, links_in_order
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
 
@@ -41,7 +40,14 @@ _KEY_BITS = 56
 _BAND_ROWS = 256
 # Keeps rounding errors from putting a vector into a core.
 _CORE_MARGIN = 1e-9
-_SCREENED = f"{LINKS}, in_doubt boolean, sort int, key long"
+# The bits of a key above its signs number the passes of a sort.
+_MAX_PASSES_PER_SORT = 128
+# With this factor, the logistic function is within 0.01 of the normal distribution function.
+_NORMAL_SLOPE = 1.702
+_SCREENED = f"{LINKS}, pass int, doubted_key long, chance float, in_crowd boolean, near_crowd long"
+
+Centres = Mapping[int, np.ndarray]
+"""By number of dimensions, the point that the planes go through if it is not the origin."""
 
 
 @dataclass(frozen=True)
@@ -51,9 +57,9 @@ class PassSettings:
     Attributes:
         threshold: The least cosine of linked vectors.
         window: How many neighbours on each side a vector meets in a pass.
-        target_recall: The chance of finding a lone pair at the threshold, which sets the number of
-            passes. Closer pairs are likelier to be found.
-        passes_per_sort: How many passes share a shuffle, each with a copy of all vectors.
+        target_recall: The chance of finding a lone pair at the threshold, which sets each vector's
+            number of passes. Closer pairs are likelier to be found.
+        passes_per_sort: How many copies of all vectors a shuffle may hold.
         block_rows: About how many vectors a task compares with as many others at a time.
     """
 
@@ -68,7 +74,7 @@ class PassSettings:
         return math.ceil(math.log2(max(2 * vectors / self.window, 1)))
 
     def passes(self, vectors: int) -> int:
-        """Enough passes for a pair to share a run in one of them."""
+        """Enough passes for a pair to share a run in one of them, if vectors are spread evenly."""
         chance = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return 1 if chance == 1 else math.ceil(math.log(1 - self.target_recall, 1 - chance))
 
@@ -106,30 +112,63 @@ def _rounded(vectors: Ragged) -> Columns:
     return [codes.to_binary(), _lengths(moves)]
 
 
-def _signs(vectors: Ragged, passes: range, bits: int) -> pa.Array:
-    """For each vector and pass: the pass's place, then the signs of its first projections."""
+def _planes(number: int, dimensions: int) -> np.ndarray:
+    return np.random.default_rng(number).standard_normal((dimensions, _KEY_BITS))
+
+
+def _keys(vectors: Ragged, passes: range, centres: Centres) -> pa.Array:
+    """For each vector and pass: the pass's place, then the signs of the projections."""
     keys = np.zeros((len(vectors), len(passes)), np.int64)
     for rows, matrix in _matrices(vectors):
-        for place, seed in enumerate(passes):
-            planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], _KEY_BITS))
-            signs = (matrix @ planes[:, _KEY_BITS - bits :] > 0) @ (1 << np.arange(bits))
-            keys[rows, place] = (place << bits) | signs
+        centred = matrix - centres.get(matrix.shape[1], 0)
+        for place, number in enumerate(passes):
+            signs = centred @ _planes(number, matrix.shape[1]) > 0
+            keys[rows, place] = (place << _KEY_BITS) | signs @ (1 << np.arange(_KEY_BITS)[::-1])
     return pa.FixedSizeListArray.from_arrays(keys.ravel(), len(passes))
 
 
-def _keyed(distinct: DataFrame, passes: range) -> DataFrame:
+def _keyed(active: DataFrame, passes: range, centres: Centres) -> DataFrame:
     """A row for each vector and pass. Its ``key`` holds the pass, then the projections' signs."""
 
     def keys_of(lists: pa.Array) -> Columns:
         vectors = Ragged.of_lists(lists)
-        return [_signs(vectors, passes, _KEY_BITS), *_rounded(vectors)]
+        return [_keys(vectors, passes, centres), *_rounded(vectors)]
 
     schema = "keys array<long>, code binary, error double"
-    return with_computed(distinct, F.col("vector"), keys_of, schema).select(
+    return with_computed(active, F.col("vector"), keys_of, schema).select(
         F.lit(passes.start).alias("sort"), F.explode("keys").alias("key"), "id", "code", "error"
     )
 
 
+def _covered_bits(keys: np.ndarray, window: int) -> np.ndarray:
+    """For each sorted key, the shortest prefix that no key beyond its window shares."""
+    shared = _KEY_BITS - np.frexp(keys[window:] ^ keys[:-window])[1]
+    bits = np.zeros(len(keys), np.int64)
+    for side in (bits[window:], bits[:-window]):
+        np.maximum(side, shared + 1, out=side)
+    return bits
+
+
+def _meeting_chances(
+    centred: np.ndarray, passes: np.ndarray, bits: np.ndarray, threshold: float
+) -> np.ndarray:
+    """The chance that a partner at the threshold shares so many first signs with each vector.
+
+    Seen from a nearer centre, a pair's angle is wider. A sign is the safer, the further the vector
+    is from that plane.
+    """
+    radii = np.maximum(np.linalg.norm(centred, axis=1), 1e-12)
+    angles = 2 * np.arcsin(np.minimum(math.sqrt(2 - 2 * threshold) / (2 * radii), math.sqrt(0.5)))
+    slopes, chances = _NORMAL_SLOPE / radii / np.tan(angles + 1e-12), np.ones(len(centred))
+    for number in np.unique(passes):
+        rows = np.flatnonzero(passes == number)
+        planes = _planes(number, centred.shape[1])[:, : bits[rows].max()]
+        odds_against = np.exp(-np.abs(centred[rows] @ planes) * slopes[rows, None])
+        is_needed = np.arange(planes.shape[1]) < bits[rows, None]
+        chances[rows] = 1 / (1 + odds_against * is_needed).prod(axis=1)
+    return chances
+
+
 def _near_in_window(
     matrix: np.ndarray, window: int, least: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,13 +181,31 @@ def _near_in_window(
         yield start + pairs, cosines[tuple(pairs)]
 
 
-def _screened_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Columns:
+def _near_misses(
+    matrix: np.ndarray, roots: np.ndarray, in_crowd: np.ndarray, settings: PassSettings
+) -> Iterator[np.ndarray]:
+    """Pairs of a row and a member of another crowd that are as close as two links in a row."""
+    members, window = np.flatnonzero(in_crowd), settings.window
+    before, after = np.searchsorted(members, np.arange(len(matrix)) + [[-window], [window + 1]])
+    rows = np.flatnonzero(before < after)
+    for pairs, _ in _near_in_window(matrix[rows], window, settings.threshold**2):
+        pairs = rows[pairs]
+        pairs = pairs[:, np.not_equal(*roots[pairs])]
+        pairs = np.hstack([pairs, pairs[::-1]])
+        yield pairs[:, in_crowd[pairs[1]]]
+
+
+def _screened_neighbours(
+    stretch: pa.RecordBatch, centres: Centres, settings: PassSettings
+) -> Columns:
     """Join up the rounded vectors of a sorted stretch that surely reach the threshold.
 
-    A vector is ``in_doubt`` if it may reach a neighbour that sure links do not lead to.
+    Each row tells its ``chance`` of meeting a partner. It has a ``doubted_key`` if it may reach a
+    neighbour that sure links do not lead to, and is ``near_crowd`` of a member that it just missed.
     """
-    codes, errors = Ragged.of_texts(stretch["code"]), stretch["error"].to_numpy()
-    places, in_doubt, stars = np.arange(len(stretch)), np.zeros(len(stretch), bool), []
+    ids, sorts, keys, errors = (stretch[name].to_numpy() for name in ("id", "sort", "key", "error"))
+    codes, places, stars = Ragged.of_texts(stretch["code"]), np.arange(len(stretch)), []
+    in_doubt, degrees = np.zeros(len(stretch), bool), np.zeros(len(stretch), np.int64)
 
     def cosine_beyond(distance: np.ndarray | float) -> np.ndarray:
         return 1 - np.maximum(math.sqrt(2 - 2 * settings.threshold) + distance, 0) ** 2 / 2
@@ -158,21 +215,32 @@ def _screened_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Col
         root[members] = smallest
         return root
 
-    for rows, matrix in _matrices(codes.holding(codes.values.view(np.int8))):
+    matrices = list(_matrices(codes.holding(codes.values.view(np.int8))))
+    for rows, matrix in matrices:
         # More than a product of two directions can be off by in single precision.
         margin = (matrix.shape[1] + 4) * 2.0**-23
         least = float(cosine_beyond(2 * errors.max())) - margin
         for pairs, cosines in _near_in_window(matrix.astype(np.float32), settings.window, least):
             pairs = rows[pairs]
             slack = errors[pairs].sum(axis=0)
+            ends = pairs[:, cosines >= settings.threshold - margin].ravel()
+            degrees += np.bincount(ends, minlength=len(degrees))
             stars.append(as_stars(*pairs[:, cosines >= cosine_beyond(-slack) + margin]))
             first, second = roots(*stars[-1])[pairs]
             is_open = (first != second) & (cosines >= cosine_beyond(slack) - margin)
             in_doubt[pairs[:, is_open]] = True
     root = roots(*as_stars(*np.hstack(stars)))
-    told = np.flatnonzero((root != places) | in_doubt)
-    ids, sorts, keys = (stretch[name].to_numpy() for name in ("id", "sort", "key"))
-    return [ids[told], ids[root[told]], in_doubt[told], sorts[told], keys[told]]
+
+    passes, bits = sorts + (keys >> _KEY_BITS), _covered_bits(keys, settings.window)
+    in_crowd = degrees > max(settings.window // 8, 2)
+    chances, missed = np.ones(len(ids)), places.copy()
+    for rows, matrix in matrices:
+        centred = matrix - centres.get(matrix.shape[1], 0)
+        chances[rows] = _meeting_chances(centred, passes[rows], bits[rows], settings.threshold)
+        for outsiders, members in _near_misses(matrix, root[rows], in_crowd[rows], settings):
+            missed[rows[outsiders]] = rows[members]
+    others, crowds = (pa.array(ids[to], mask=to == places) for to in (root, missed))
+    return [ids, others, passes, pa.array(keys, mask=~in_doubt), chances, in_crowd, crowds]
 
 
 def _linked_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Columns:
@@ -186,19 +254,60 @@ def _linked_neighbours(stretch: pa.RecordBatch, settings: PassSettings) -> Colum
     return as_stars(*np.hstack(stars))
 
 
-def _links(distinct: DataFrame, settings: PassSettings) -> DataFrame:
+def _centres(active: DataFrame, window: int) -> Centres:
+    """The mean direction for each number of dimensions that has more vectors than a window."""
+    by_size = _directed(active).groupBy(F.size("vector"))
+    means = by_size.agg(_mean("vector"), F.count("*").alias("rows")).where(F.col("rows") > window)
+    return {dimensions: np.array(mean) for dimensions, mean, _ in means.collect()}
+
+
+def _unsettled(active: DataFrame, screened: DataFrame, crowd_gain: float) -> DataFrame:
+    """The vectors that still have a ``debt``: the log of their chance to miss, over the allowed."""
+    # Near the end of a stretch, a row sees only one side of its window, and comes again.
+    gain = -F.log(F.greatest(1 - F.min("chance"), F.lit(1e-12)))
+    gain = F.greatest(gain, F.when(F.bool_or("in_crowd"), crowd_gain))
+    gains = screened.repartition("id").groupBy("id", "pass").agg(gain.alias("gain"))
+    paid = active.drop("gain").join(gains.groupBy("id").agg(F.sum("gain").alias("gain")), "id")
+    return materialize(paid.withColumn("debt", F.col("debt") - F.col("gain")).where("debt > 0"))
+
+
+def _all_passes(distinct: DataFrame, settings: PassSettings) -> DataFrame:
+    """Screen the vectors in series of passes, each over those that the earlier ones left."""
+    # Either end of a pair can retire first, so each is allowed half of the misses.
+    debt = -math.log((1 - settings.target_recall) / 2)
+    active = distinct.select("id", "vector", F.lit(debt).alias("debt"))
+    total = count = max(distinct.count(), 1)
+    passes, centres, series = range(settings.passes(total)), {}, []
+    crowd_gain = 2 * debt / len(passes)
+
+    def per_sort() -> int:
+        return min(settings.passes_per_sort * total // count, _MAX_PASSES_PER_SORT)
+
+    while True:
+        sorts = [passes[first : first + per_sort()] for first in range(0, len(passes), per_sort())]
+        tables = [_keyed(active, numbers, centres) for numbers in sorts]
+        screen = partial(_screened_neighbours, centres=centres, settings=settings)
+        series.append(links_in_order(tables, ["key", "id"], settings.window, screen, _SCREENED))
+        active = _unsettled(active, series[-1], crowd_gain)
+        needed = len(passes) * F.col("debt") / F.greatest("gain", F.lit(1e-6))
+        count, needs = active.agg(F.count("*"), F.percentile_approx(needed, [0.5, 1.0])).first()
+        if count < 2:
+            return reduce(DataFrame.union, series)
+        # Enough for half of the rest, or for all if one sort holds that. Centring may speed it up.
+        more = max(min(needs[0], 4 * len(passes)), min(2 * needs[1], per_sort()))
+        more = 1 if count <= settings.window else math.ceil(more)
+        passes, centres = range(passes.stop, passes.stop + more), _centres(active, settings.window)
+
+
+def _links(distinct: DataFrame, screened: DataFrame, settings: PassSettings) -> DataFrame:
     """The links of all passes. Leaving out the settled vectors only brings the others closer."""
-    passes, step = range(settings.passes(distinct.count())), settings.passes_per_sort
-    sorts = [_keyed(distinct, passes[first : first + step]) for first in passes[::step]]
-    screen = partial(_screened_neighbours, settings=settings)
-    screened = links_in_order(sorts, ["key", "id"], settings.window, screen, _SCREENED)
-    links, order = screened.select("id", "other"), ["sort", "key", "id"]
-    doubted = screened.where("in_doubt").select(*order)
+    links, order = screened.select("id", "other"), ["pass", "doubted_key", "id"]
+    doubted = screened.where(F.col("doubted_key").isNotNull()).select(*order)
     if not doubted.isEmpty():
         precise = materialize(doubted.distinct().join(distinct.select("id", "vector"), "id"))
         link = partial(_linked_neighbours, settings=settings)
         links = links.union(links_in_order([precise], order, settings.window, link))
-    return links.where(F.col("id") != F.col("other"))
+    return links.where(F.col("id") != F.col("other")).distinct()
 
 
 def _linked_in_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
@@ -214,47 +323,41 @@ def _linked_in_tile(tile: pa.RecordBatch, threshold: float) -> Columns:
     return as_stars(*np.hstack(ends))
 
 
-def _joined_in_runs(distinct: DataFrame, linked: DataFrame, settings: PassSettings) -> DataFrame:
-    """The components of ``linked``, joined by all links within the runs that outgrow a window.
-
-    A new link has an end outside its run's largest component. Only those vectors meet the whole
-    run, so a crowd of near copies is not compared pair by pair.
-    """
-    count, step = distinct.count(), settings.passes_per_sort
-    passes, bits = range(settings.passes(count)), settings.prefix_bits(count)
+def _joined_to_crowds(
+    distinct: DataFrame, screened: DataFrame, linked: DataFrame, settings: PassSettings
+) -> DataFrame:
+    """The components of ``linked``, after each near miss has met all of the crowd's component."""
     component = F.coalesce("component", "id").alias("component")
-    placed = materialize(
-        with_computed(
-            distinct.join(linked, "id", "left").select("id", "vector", component),
-            F.col("vector"),
-            lambda lists: [_signs(Ragged.of_lists(lists), passes, bits)],
-            "runs array<long>",
-        )
-    )
-    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-    long_runs = materialize(
-        placed.select(F.explode("runs").alias("group"), "component")
-        .groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(largest, F.sum("count").alias("size"), F.count("*").alias("components"))
-        .where((F.col("size") > settings.window) & (F.col("components") > 1))
-        .select("group", "largest")
+    misses = screened.where(F.col("near_crowd").isNotNull()).select("id", "near_crowd")
+    probes = materialize(
+        misses.join(linked.toDF("near_crowd", "group"), "near_crowd")
+        .join(linked, "id", "left")
+        .select("id", "group", component)
+        .where(F.col("component") != F.col("group"))
+        .distinct()
     )
-    if long_runs.isEmpty():
+    if probes.isEmpty():
         return linked
+    crowds = linked.withColumn("group", F.col("component"))
+    crowds = join_lookup(crowds, probes.select("group").distinct(), ["group"], "left_semi")
+    members = materialize(probes.unionByName(crowds).join(distinct.select("id", "vector"), "id"))
+    members = members.withColumn("is_probe", F.col("component") != F.col("group"))
+    link = partial(_linked_in_tile, threshold=settings.threshold)
+    further = materialize(compare_in_tiles(members, F.lit(1 / settings.block_rows), link, LINKS))
+    return linked if further.isEmpty() else components(further.union(linked))
 
-    def links_of_sort(first: int) -> DataFrame:
-        group = F.explode(F.slice("runs", first + 1, step)).alias("group")
-        runs = join_lookup(placed.select(group, "id", "component", "vector"), long_runs, ["group"])
-        members = runs.withColumn("is_probe", F.col("component") != F.col("largest"))
-        link = partial(_linked_in_tile, threshold=settings.threshold)
-        links = compare_in_tiles(members, F.lit(1 / settings.block_rows), link, LINKS)
-        with freeing_shuffles(links.sparkSession):
-            return materialize(links)
 
-    further = reduce(DataFrame.union, map(links_of_sort, passes[::step]))
-    return linked if further.isEmpty() else components(further.union(linked))
+def _directed(rows: DataFrame) -> DataFrame:
+    return with_computed(
+        rows,
+        F.col("vector"),
+        lambda lists: [_directions(Ragged.of_lists(lists)).to_lists()],
+        "vector array<double>",
+    )
+
+
+def _mean(vectors: str) -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector(vectors)))
 
 
 def _dot(first: Column, second: Column) -> Column:
@@ -268,16 +371,8 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     The core lies within half the threshold's angle of the mean direction, so by the triangle
     inequality all its vectors are linked with one another.
     """
-    directed = materialize(
-        with_computed(
-            members,
-            F.col("vector"),
-            lambda lists: [_directions(Ragged.of_lists(lists)).to_lists()],
-            "vector array<double>",
-        )
-    )
-    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centres = directed.groupBy("group").agg(mean.alias("centre"))
+    directed = materialize(_directed(members))
+    centres = directed.groupBy("group").agg(_mean("vector").alias("centre"))
     vector, centre = F.col("vector"), F.col("centre")
     least = (math.cos(math.acos(threshold) / 2) + _CORE_MARGIN) * F.sqrt(_dot(centre, centre))
     is_probe = (_dot(vector, centre) <= least).alias("is_probe")
@@ -336,7 +431,9 @@ def find_near_vectors(vectors: DataFrame, settings: PassSettings = PassSettings(
         .agg(F.min("id").alias("id"), F.first(vector).alias("vector"), F.count("*").alias("copies"))
     )
 
-    linked = _joined_in_runs(distinct, components(_links(distinct, settings)), settings)
+    screened = _all_passes(distinct, settings)
+    linked = components(_links(distinct, screened, settings))
+    linked = _joined_to_crowds(distinct, screened, linked, settings)
     members = distinct.drop("print").join(linked.withColumnRenamed("component", "group"), "id")
     classes = (
         distinct.join(linked, "id", "left")

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from shelfcast.llm import queries
+from shelfcast.llm import embeddings, queries
 from shelfcast.llm.embeddings import PassSettings, find_near_vectors
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame_of, rows_of, session_settings, table
@@ -22,11 +22,48 @@ def brute_force(vectors):
     return [(n, int(linked[n].sum()), root, n == root) for n, root in roots.items()]
 
 
-def test_sample_vectors(spark):
-    folder = data_folder("sf0.001")
-    rows = sorted(rows_of(queries.read(spark, folder, "embeddings")))
-    expected = brute_force(np.array([row[1] for row in rows]))
-    assert_same_rows(queries.near_duplicate_vectors(spark, folder), expected)
+def turned(random, vectors, cosine):
+    across = random.normal(size=vectors.shape)
+    across = unit(across - vectors * (across * vectors).sum(axis=1, keepdims=True))
+    return cosine * vectors + math.sqrt(1 - cosine**2) * across
+
+
+def test_sample_vectors_with_planted_neighbours(spark, tmp_path):
+    rows = sorted(rows_of(queries.read(spark, data_folder("sf0.001"), "embeddings")))
+    sample = np.array([row[1] for row in rows])
+    near = turned(np.random.default_rng(0), unit(sample[[*range(40), *range(10)]]), 0.95)
+    vectors = np.vstack([sample, near, sample[:5]])
+    planted = table(spark, enumerate(vectors.tolist()), SCHEMA)
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert_same_rows(queries.near_duplicate_vectors(spark, str(tmp_path)), brute_force(vectors))
+
+
+def test_dense_vectors_reach_the_recall_without_quadratic_work(spark):
+    settings, windows = PassSettings(window=32, target_recall=0.95, passes_per_sort=40), []
+    for count in (1000, 5000):
+        random = np.random.default_rng(count)
+        # All vectors have a cosine of about 0.75 with one another.
+        dense = turned(random, np.tile(np.eye(64)[0], (count, 1)), math.sqrt(0.75))
+        vectors = np.vstack([dense, turned(random, dense[: count // 10], 0.905)])
+        rows = table(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
+        screened = embeddings._all_passes(rows, settings)
+        windows.append(screened.select("id", "pass").distinct().count())
+        links = rows_of(embeddings._links(rows, screened, settings))
+        roots = smallest_reachable(range(len(vectors)), links)
+        found = [roots[number] == roots[count + number] for number in range(count // 10)]
+        assert np.mean(found) >= settings.target_recall
+    assert windows[1] <= 12 * windows[0]
+
+
+def test_a_vector_that_reaches_one_member_of_a_crowd_joins_it(spark):
+    random = np.random.default_rng(4)
+    crowd = turned(random, np.tile(np.eye(64)[0], (1500, 1)), 0.98)
+    vectors = np.vstack([crowd, turned(random, crowd[:20], 0.903)])
+    settings = PassSettings(window=16, passes_per_sort=20)
+    found = find_near_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA), settings)
+    expected = brute_force(vectors)
+    assert sum(links == 1 for _, links, *_ in expected) >= 5
+    assert_same_rows(found, expected)
 
 
 def test_crowds_far_larger_than_a_window_are_counted_exactly(spark, as_if_large):
