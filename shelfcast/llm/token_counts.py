@@ -4,8 +4,11 @@ A document's count is the sum, over its distinct pre-tokens, of occurrences time
 are counted once for each distinct pre-token of the corpus and joined to the documents' pre-token
 frequencies. The common pre-tokens would be the hot keys and most of the rows of that join, so a
 bounded table of them is broadcast and joined where the text is. Only the rare ones are shuffled.
+A long pre-token, such as a separator line, stands in that table by its digest.
 """
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +21,7 @@ from shelfcast.llm.frames import Columns, map_slices, whole_text, with_computed
 from shelfcast.sources.scratch import materialize
 
 _FREQUENCIES = "row long, doc_id long, n_bytes long, pre_token binary, occurrences long"
+_DIGEST_BYTES = 32
 
 
 def _with_pieces(distinct: DataFrame, vocabulary: Broadcast) -> DataFrame:
@@ -27,22 +31,28 @@ def _with_pieces(distinct: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return with_computed(distinct, F.col("pre_token"), pieces, "pieces int")
 
 
+def _keys(words: pa.Array) -> pa.Array:
+    """Short pre-tokens as they are, and long ones as a digest that is a byte longer than those."""
+    is_long = pc.greater(pc.binary_length(words), _DIGEST_BYTES)
+    digests = [b"#" + sha256(word).digest() for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
+
+
 def _common_pre_tokens(sample: DataFrame, vocabulary: Broadcast, most: int) -> pa.Table:
-    """The ``most`` pre-tokens that occur most often in a sample, with their pieces."""
+    """The ``key`` and the pieces of the ``most`` pre-tokens that most texts of a sample hold."""
 
-    def occurrences(texts: pa.Array) -> Columns:
+    def holders(texts: pa.Array) -> Columns:
         words, indexes = vocabulary.value.words_of(texts)
-        return [words, np.bincount(indexes.values, minlength=len(words))]
-
-    counts = map_slices(sample, occurrences, "pre_token binary, occurrences long", BATCH_BYTES)
-    common = (
-        counts.where(F.length("pre_token") <= 32)
-        .groupBy("pre_token")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .orderBy(F.desc("occurrences"), "pre_token")
-        .limit(most)
-    )
-    return _with_pieces(common.select("pre_token"), vocabulary).toArrow().combine_chunks()
+        return [words, np.bincount(indexes.sorted().run_lengths()[0].values, minlength=len(words))]
+
+    def entries(words: pa.Array) -> Columns:
+        return [_keys(words), vocabulary.value.count_pieces(words)]
+
+    counts = map_slices(sample, holders, "pre_token binary, texts long", BATCH_BYTES)
+    counts = counts.groupBy("pre_token").agg(F.sum("texts").alias("texts"))
+    keyed = with_computed(counts, F.col("pre_token"), entries, "key binary, pieces int")
+    common = keyed.drop("pre_token").orderBy(F.desc("texts"), "key").limit(most)
+    return common.drop("texts").toArrow().combine_chunks()
 
 
 def _frequencies(docs: DataFrame, vocabulary: Broadcast, common: Broadcast) -> DataFrame:
@@ -55,7 +65,7 @@ def _frequencies(docs: DataFrame, vocabulary: Broadcast, common: Broadcast) -> D
     def tabulate(rows: pa.Array, doc_ids: pa.Array, texts: pa.Array) -> Columns:
         words, indexes = vocabulary.value.words_of(texts)
         used, occurrences = indexes.sorted().run_lengths()
-        pieces = common.value["pieces"].take(pc.index_in(words, common.value["pre_token"]))
+        pieces = common.value["pieces"].take(pc.index_in(_keys(words), common.value["key"]))
         tokens = occurrences * pieces.fill_null(0).to_numpy()[used.values]
         rare = used.where(tokens == 0)
         nothing = pa.nulls(len(rare.values), pa.int64())
@@ -78,12 +88,12 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each whole ``text``, as ``bpe.encode`` has them.
 
     Every row gives one row, also if it is repeated or has no id. A null text counts as empty, and
-    other columns are not read.
+    other columns are not read. A task needs some dozen times its longest text in memory.
 
     Args:
         docs: The documents.
         vocabulary: The tokenizer.
-        max_common: How many pre-tokens, of up to 32 bytes each, are broadcast at most.
+        max_common: How many pre-tokens are broadcast at most, in up to 33 bytes each.
         max_sample: Those are picked from a tenth of the documents, but from about so many at most.
             Like ``max_common`` it decides how much is shuffled, never a count.
     """

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import bpe, queries
+from shelfcast.llm import bpe, queries, token_counts
 from shelfcast.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, plan_of, rows_of, table
@@ -80,6 +80,22 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common, max_sample
     assert_same_rows(count_tokens(docs, VOCABULARY, max_common, max_sample), expected)
 
 
+def test_long_separators_in_every_document_fill_no_task(spark, as_if_large, monkeypatch):
+    shares, frequencies = [], token_counts._frequencies
+
+    def measuring(*arguments):
+        found = frequencies(*arguments)
+        shuffled = found.dropna(subset="pre_token").repartition(8, "pre_token")
+        shares.extend(rows for _, rows in rows_of(shuffled.groupBy(F.spark_partition_id()).count()))
+        return found
+
+    monkeypatch.setattr(token_counts, "_frequencies", measuring)
+    texts = [f"{'-' * 40}\n{number}\n{'=' * 300}" for number in range(2000)]
+    expected = [(number, len(text), len(ids_of(text))) for number, text in enumerate(texts)]
+    assert_same_rows(count_tokens(documents(spark, texts), VOCABULARY), expected)
+    assert len(shares) == 8 and max(shares) < 1.5 * min(shares)
+
+
 def test_the_queries_match_the_library_on_sample_documents(spark):
     folder = data_folder("sf0.01")
     texts = dict(rows_of(queries.read(spark, folder, "documents").select("doc_id", "text")))
