@@ -6,8 +6,9 @@ if need be, or by merging into the latest message, with or without a new label.
 finds the cheapest path to a final state.
 
 These costs are matrices that multiply in the (min, +) algebra. A long conversation is therefore
-cut into parts, each summed up by one matrix. The matrices settle the states at the cuts, and then
-each part is repaired on its own, at the same total cost as if the conversation were whole.
+cut into blocks, each summed up by one matrix. The matrices settle the states at the cuts, and then
+each block finds its own stretch of the path, at the same total cost as if the conversation were
+whole. Only then do the texts move, into parts of bounded size that are cut between messages.
 """
 
 from __future__ import annotations
@@ -26,15 +27,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfcast.llm.frames import prepare_workers
-from shelfcast.operators.blocks import sum_before, with_running_totals
+from shelfcast.operators.blocks import max_before, sum_after, sum_before, with_running_totals
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.sources.scratch import materialize
 
 _START, _END = 0, -1
 _PLAN = (
-    "messages array<struct<role: string, first: int, turns: int, continues: boolean>>, "
+    "messages array<struct<role: string, first: int, turns: int>>, "
     "cost double, n_merges int, n_relabels int, n_insertions int"
 )
+_STEPS = "array<struct<before: int, after: int, merges: boolean>>"
+_ORDER = ["is_unnumbered", "turn", "code", "digest"]
+# What a turn weighs apart from its text, so that empty turns also fill a part.
+_TURN_BYTES = 32
 
 
 def _usual_successors() -> dict[str, tuple[str, ...]]:
@@ -56,6 +61,25 @@ class Template:
     between_merged: str = "\n\n"
 
 
+@dataclass(frozen=True)
+class PartSizes:
+    """How a long conversation is divided.
+
+    Attributes:
+        part_bytes: A part holds the messages that start within so many bytes of the conversation.
+        message_bytes: A message takes in no more turns beyond this size, since it must fit a row.
+        block_turns: How many roles a task follows at a time. It changes no cost.
+    """
+
+    part_bytes: int = 2**20
+    message_bytes: int = 2**26
+    block_turns: int = 1024
+
+    def __post_init__(self) -> None:
+        if self.block_turns < 2 or not 0 < self.part_bytes <= self.message_bytes:
+            raise ValueError("a block has at least two turns, and a part no more than a message")
+
+
 @dataclass(frozen=True)
 class TurnRules:
     """The legal sequences of roles, and what each edit costs."""
@@ -119,24 +143,30 @@ class TurnRules:
             path.append(int(origin[path[-1]]))
         return path[::-1]
 
-    def repair(self, codes: Sequence[int], entry: int, exit_: int) -> dict:
-        """The messages that turns become, each as a run of those turns, and the edits it takes."""
+    def steps(self, codes: Sequence[int], entry: int, exit_: int) -> list[tuple[int, int, bool]]:
+        """For each turn on the cheapest path: the states around it, and whether it merges."""
         path = self.cheapest_path(self.costs[list(codes)], entry, exit_)
+        return [(*states, self._merges(*states)) for states in pairwise(path)]
+
+    def repair(self, codes: Sequence[int]) -> dict:
+        """The ``plan`` of a whole conversation."""
+        return self.plan(codes, self.cheapest_path(self.costs[list(codes)], _START, _END), True)
+
+    def plan(self, codes: Sequence[int], path: Sequence[int], closes: bool) -> dict:
+        """The messages that turns become, each as a run of those turns, and the edits it takes."""
         messages, merges = [], 0
 
-        def start(roles: Sequence[str], first: int, continues: bool = False) -> None:
-            for role in roles:
-                messages.append({"role": role, "first": first, "turns": 0, "continues": continues})
+        def start(roles: Sequence[str], first: int) -> None:
+            messages.extend({"role": role, "first": first, "turns": 0} for role in roles)
 
         for number, (state, target) in enumerate(pairwise(path), 1):
-            if not self._merges(state, target):
-                start(self._fillers(state, [self.states[target]]), number)
-            else:
+            if messages and self._merges(state, target):
                 merges += 1
-                if not messages:
-                    start([self.states[target]], number, continues=True)
+            else:
+                own = [self.states[target]]
+                start(self._fillers(state, own) or own, number)
             messages[-1]["turns"] += 1
-        if exit_ == _END:
+        if closes:
             start(self._closing(path[-1]), len(path))
         edits = {
             "n_merges": merges,
@@ -151,15 +181,19 @@ def _product(steps: np.ndarray) -> list[float]:
     return reduce(lambda a, b: (a[:, :, None] + b).min(axis=1), steps).ravel().tolist()
 
 
+def _hashable(value: list | int) -> tuple | int:
+    return tuple(value) if isinstance(value, list) else value
+
+
 def _on_lists(function: Callable, returns: str) -> Callable[..., Column]:
-    """A column function of a list and some numbers, which solves equal rows of a batch once."""
+    """A column function of lists and numbers, which solves equal rows of a batch once."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def solved(*columns: pa.Array) -> pa.Array:
         solve = cache(function)
         rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([solve(tuple(values), *numbers) for values, *numbers in rows], kind)
+        return pa.array([solve(*map(_hashable, row)) for row in rows], kind)
 
     return solved
 
@@ -196,90 +230,118 @@ def _with_ends(
     return parts.join(settled, ["conv_id", "part"])
 
 
-def _parts(turns: DataFrame, rules: TurnRules, size: int) -> DataFrame:
-    """Runs of at most ``size`` distinct ``turns``, in order, with their entry and exit states."""
-    order = ["is_unnumbered", "turn", "code", "digest"]
+def _steps(numbered: DataFrame, rules: TurnRules, fan: int) -> DataFrame:
+    """Each turn's ``number`` and ``offset`` with its step on the cheapest path. No text is read."""
+    in_order = F.sort_array(F.collect_list(F.struct("number", "offset", "code"))).alias("turns")
+    block = F.floor(F.col("number") / fan).alias("part")
+    blocks, codes = materialize(numbered.groupBy("conv_id", block).agg(in_order)), "turns.code"
+    matrix = _on_lists(lambda codes: _product(rules.costs[list(codes)]), "array<double>")(codes)
+    ended = _with_ends(blocks, matrix, blocks.agg(F.max("part")).first()[0] + 1, fan, rules)
+    stepped = ended.withColumn("steps", _on_lists(rules.steps, _STEPS)(codes, "entry", "exit"))
+    turns = stepped.select("conv_id", F.inline(F.arrays_zip("turns", "steps")))
+    return materialize(turns.select("conv_id", "turns.number", "turns.offset", "steps.*"))
+
+
+def _in_parts(turns: DataFrame, rules: TurnRules, sizes: PartSizes) -> DataFrame:
+    """Long conversations as planned parts. A turn goes where its message starts."""
+    totals = {"number": sum_before(F.lit(1)), "offset": sum_before(F.col("size"))}
+    numbered = with_running_totals(materialize(turns.distinct()), ["conv_id"], _ORDER, totals)
+    numbered = materialize(numbered)
+    offset, own_start = F.col("offset"), F.when(~F.col("merges"), F.col("offset"))
+    steps = _steps(numbered, rules, sizes.block_turns)
+    steps = with_running_totals(steps, ["conv_id"], ["number"], {"start": max_before(own_start)})
+    start = offset - (offset - F.coalesce(own_start, "start")) % sizes.message_bytes
+    cut = F.call_function("div", start, F.lit(sizes.part_bytes)).alias("cut")
+
+    turn = F.struct("number", "code", "before", "after", "text")
+    parts = materialize(
+        numbered.join(steps.drop("offset"), ["conv_id", "number"])
+        .groupBy("conv_id", cut)
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    )
+    counts = {"part": sum_before(F.lit(1)), "later": sum_after(F.lit(1))}
+    path = F.concat(F.slice("turns.before", 1, 1), "turns.after")
+    return with_running_totals(parts, ["conv_id"], ["cut"], counts).select(
+        "conv_id",
+        "part",
+        (F.col("part") + F.col("later") + 1).alias("n_parts"),
+        F.col("turns.text").alias("texts"),
+        F.inline(F.array(_on_lists(rules.plan, _PLAN)("turns.code", path, F.col("later") == 0))),
+    )
 
-    def gathered(rows: DataFrame, part: Column) -> DataFrame:
-        in_order = F.sort_array(F.collect_set(F.struct(*order, "text")))
-        return rows.groupBy("conv_id", part.cast("long").alias("part")).agg(in_order.alias("turns"))
 
-    matrix = _on_lists(lambda codes: _product(rules.costs[list(codes)]), "array<double>")
-    matrix = matrix(F.col("turns")["code"])
-    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > size))
-    longest = long.agg(F.max("count")).first()[0]
-    short = join_lookup(turns, long, ["conv_id"], "left_anti") if longest else turns
-    whole = _with_ends(gathered(short, F.lit(0)), matrix, 1, size, rules)
-    if not longest:
+def _planned(turns: DataFrame, rules: TurnRules, sizes: PartSizes) -> DataFrame:
+    """Each part's distinct ``texts`` in order, with its plan. Most conversations are one part."""
+    totals = turns.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long = materialize(totals.where(F.col("size") > sizes.part_bytes).select("conv_id"))
+    are_all_short = long.isEmpty()
+    short = turns if are_all_short else join_lookup(turns, long, ["conv_id"], "left_anti")
+    in_order = F.sort_array(F.collect_set(F.struct(*_ORDER, "text")))
+    gathered = short.groupBy("conv_id").agg(in_order.alias("turns"))
+    whole = gathered.select(
+        "conv_id",
+        F.lit(0).cast("long").alias("part"),
+        F.lit(1).cast("long").alias("n_parts"),
+        F.col("turns.text").alias("texts"),
+        F.inline(F.array(_on_lists(rules.repair, _PLAN)("turns.code"))),
+    )
+    if are_all_short:
         return whole
-    distinct = materialize(join_lookup(turns, long, ["conv_id"], "left_semi").distinct())
-    numbered = with_running_totals(distinct, ["conv_id"], order, {"before": sum_before(F.lit(1))})
-    cut = materialize(gathered(numbered, F.floor(F.col("before") / size)))
-    return whole.unionByName(_with_ends(cut, matrix, math.ceil(longest / size), size, rules))
-
-
-def _rendered(messages: Column, template: Template) -> Column:
-    """Each message closes the one before it, so a part need not know what follows it."""
-
-    def piece(message: Column, place: Column) -> Column:
-        is_first = (F.col("part") == 0) & (place == 0)
-        opening = F.when(is_first, template.opening).otherwise(template.closing + template.opening)
-        header = F.concat(opening, message["role"], F.lit(template.after_role))
-        lead = F.when(message["continues"], template.between_merged).otherwise(header)
-        return F.concat(lead, message["text"])
-
-    closing = F.when(F.col("exit") == _END, template.closing).otherwise("")
-    return F.concat(F.array_join(F.transform(messages, piece), ""), closing)
+    return whole.union(_in_parts(join_lookup(turns, long, ["conv_id"], "left_semi"), rules, sizes))
 
 
 def format_conversations(
     turns: DataFrame,
     rules: TurnRules = TurnRules(),
     template: Template = Template(),
-    turns_per_part: int = 1024,
+    sizes: PartSizes = PartSizes(),
 ) -> DataFrame:
     """Repair and render conversations, given as rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    The result has a row for every ``turns_per_part`` turns of a conversation, so usually one:
-    ``conv_id``, ``part`` from 0, ``n_turns``, ``cost``, ``n_merges``, ``n_relabels``,
-    ``n_insertions``, ``messages`` and ``rendered``. The parts' texts, joined in order, are the
-    conversation's. A message that ``continues`` belongs to the last message of the part before.
+    The result has a row for about every ``part_bytes`` of a conversation, so usually one:
+    ``conv_id``, ``part`` from 0, ``n_parts``, ``n_turns``, ``cost``, ``n_merges``, ``n_relabels``,
+    ``n_insertions``, ``messages`` and ``rendered``. Every row holds only whole, closed messages,
+    and the parts' texts, joined in order, are the conversation's. A text is never cut, so a task
+    needs a few times the longest one in memory.
 
     No text is lost. Case and outer spaces of a role do not matter, a null or unknown role is
     relabelled, and a null text is empty. Repeated rows count once. Turns without a number come
-    last, and equal numbers are ordered by role as the rules list them, then by a hash of the text.
-    Of equally cheap repairs the same one is always taken. Rows without a ``conv_id`` belong to no
-    conversation and are left out. Other columns are not read.
+    last, and equal numbers are ordered by role as the rules list them, then by a hash of role and
+    text. Of equally cheap repairs the same one is always taken. Rows without a ``conv_id`` belong
+    to no conversation and are left out. Other columns are not read.
     """
-    if turns_per_part < 2:
-        raise ValueError("a part has at least two turns")
     prepare_workers(turns.sparkSession)
-    code = F.array_position(F.lit(rules.states[1:]), F.lower(F.trim("role")))
-    text = F.coalesce("text", F.lit(""))
+    role, text = F.lower(F.trim("role")), F.coalesce("text", F.lit(""))
+    code = F.array_position(F.lit(rules.states[1:]), role)
     coded = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         F.coalesce(code, F.lit(0)).cast("int").alias("code"),
-        F.xxhash64(text).alias("digest"),
+        F.xxhash64(role, text).alias("digest"),
         text.alias("text"),
+        (F.octet_length(text).cast("long") + _TURN_BYTES).alias("size"),
     )
-    plan = _on_lists(rules.repair, _PLAN)(F.col("turns")["code"], "entry", "exit")
-    planned = _parts(coded, rules, turns_per_part).select("*", F.inline(F.array(plan)))
 
     def with_text(message: Column) -> Column:
-        texts = F.slice("turns", message["first"], message["turns"])["text"]
+        texts = F.slice("texts", message["first"], message["turns"])
         joined = F.array_join(texts, template.between_merged)
         return message.withField("text", joined).dropFields("first")
 
+    def rendered(message: Column) -> Column:
+        header = F.concat(F.lit(template.opening), message["role"], F.lit(template.after_role))
+        return F.concat(header, message["text"], F.lit(template.closing))
+
+    planned = _planned(coded, rules, sizes)
     return planned.withColumn("messages", F.transform("messages", with_text)).select(
         "conv_id",
         "part",
-        F.size("turns").alias("n_turns"),
+        "n_parts",
+        F.size("texts").alias("n_turns"),
         "cost",
         "n_merges",
         "n_relabels",
         "n_insertions",
         "messages",
-        _rendered(F.col("messages"), template).alias("rendered"),
+        F.array_join(F.transform("messages", rendered), "").alias("rendered"),
     )

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from shelfcast.llm import queries
-from shelfcast.llm.chat import Template, TurnRules, format_conversations
+from shelfcast.llm.chat import PartSizes, Template, TurnRules, format_conversations
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame_of, table
 
@@ -37,22 +37,27 @@ def least_cost(roles, rules):
 
 
 @pytest.mark.parametrize(
-    ("rules", "turns_per_part"),
-    [(TurnRules(), 1024), (TurnRules(), 4), (TurnRules(merge_cost=2.5, relabel_cost=1), 7)],
+    ("rules", "sizes"),
+    [
+        (TurnRules(), PartSizes()),
+        (TurnRules(), PartSizes(part_bytes=100, block_turns=4)),
+        (TurnRules(merge_cost=2.5, relabel_cost=1), PartSizes(part_bytes=1, block_turns=7)),
+    ],
 )
-def test_repairs_are_legal_cheapest_and_keep_every_text(spark, as_if_large, rules, turns_per_part):
+def test_repairs_are_legal_cheapest_and_keep_every_text(spark, as_if_large, rules, sizes):
     random = Random(0)
     chats = [random.choices(ROLES, k=length) for length in [*range(1, 13)] * 10 + [60]]
     rows = [(n, 3 * at, role, f"t{at}") for n, x in enumerate(chats) for at, role in enumerate(x)]
     random.shuffle(rows)
-    parts = sorted(
-        format_conversations(table(spark, rows, SCHEMA), rules, BRIEF, turns_per_part).collect()
-    )
-    assert max(part.n_turns for part in parts) <= turns_per_part
+    parts = sorted(format_conversations(table(spark, rows, SCHEMA), rules, BRIEF, sizes).collect())
+    for part in parts:
+        assert re.fullmatch(r"(\[\w+:[t\d+]*\])+", part.rendered)
+        *earlier, _ = [message.turns for message in part.messages if message.turns]
+        assert 34 * sum(earlier) < sizes.part_bytes
     for roles, (_, own) in zip(chats, groupby(parts, lambda part: part.conv_id), strict=True):
         own = list(own)
         rendered = "".join(part.rendered for part in own)
-        assert re.fullmatch(r"(\[\w+:[t\d+]*\])+", rendered)
+        assert all((part.part, part.n_parts) == (n, len(own)) for n, part in enumerate(own))
         assert re.findall(r"t\d+", rendered) == [f"t{at}" for at in range(len(roles))]
         repaired = re.findall(r"\[(\w+):", rendered)
         assert repaired[0] in rules.first and repaired[-1] in rules.last
@@ -67,6 +72,7 @@ def test_each_edit_and_odd_rows(spark):
         *[(2, 0, "assistant", long)],
         *[(3, None, "assistant", "z"), (3, 5, None, None)],
         *[(4, 0, "assistant", "b"), (4, 0, "user", "a"), (4, 0, "user", "a")],
+        *[(5, 0, "alice", "hi"), (5, 0, "bob", "hi"), (5, 0, "Bob", "hi")],
         *[(None, 0, "user", "lost")],
     ]
     found = format_conversations(with_clashing_columns(table(spark, rows, SCHEMA)), template=BRIEF)
@@ -75,11 +81,19 @@ def test_each_edit_and_odd_rows(spark):
         (2, 0, 0, 1, f"[user:][assistant:{long}]"),
         (3, 0, 1, 0, "[user:][assistant:z]"),
         (4, 0, 0, 0, "[user:a][assistant:b]"),
+        (5, 0, 2, 0, "[user:hi][assistant:hi]"),
     ]
     edits = ["n_merges", "n_relabels", "n_insertions"]
     assert_same_rows(found.select("conv_id", *edits, "rendered"), expected)
 
 
+def test_a_monologue_too_long_for_a_message_stays_legal_and_whole(spark):
+    turns = table(spark, [(1, number, "user", str(number)) for number in range(5)], SCHEMA)
+    found = format_conversations(turns, template=BRIEF, sizes=PartSizes(40, message_bytes=66))
+    expected = ["[user:0+1]", "[assistant:][user:2+3]", "[assistant:][user:4][assistant:]"]
+    assert_same_rows(found.select("part", "rendered"), list(enumerate(expected)))
+
+
 def test_sample_conversations(spark):
     folder = data_folder("sf0.01")
     turns = frame_of(queries.read(spark, folder, "conversations")).sort_values("turn")
