@@ -8,10 +8,11 @@ words descend the trie together, and a branch is left as soon as no term below i
 
 from collections.abc import Sequence
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 
-from shelfcast.llm.arrays import Ragged, offsets_of, ranges
+from shelfcast.llm.arrays import Ragged, is_unspaced, offsets_of, ranges
 
 MAX_EDITS = 2
 STEM_MARK = "*"
@@ -22,8 +23,9 @@ _FRONTIER = 2**18
 
 
 def allowed_edits(term: str) -> int:
-    """None for stems and the shortest terms, one from four letters on, two from eight."""
-    return 0 if term.endswith(STEM_MARK) else min(len(term) // 4, MAX_EDITS)
+    """One from four letters on, and two from eight, but none for the stem of a spaced word."""
+    letters = term.removesuffix(STEM_MARK)
+    return min(len(letters) // 4, MAX_EDITS) if letters == term or is_unspaced(term[0]) else 0
 
 
 @cache
@@ -46,27 +48,38 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lexicon:
-    """A trie of terms in flat arrays. One that ends in ``*`` is a stem: it takes any ending."""
+    """A trie of terms in flat arrays. One that ends in ``*`` is a stem: it takes any ending.
+
+    ``spans`` are the words that each term covers, a letter being a word in scripts without spaces.
+    """
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
         paths = [term.removesuffix(STEM_MARK) for term in self.terms]
-        prefixes = {""} | {path[:end] for path in paths for end in range(1, len(path) + 1)}
-        in_order = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        nodes = {prefix: node for node, prefix in enumerate(in_order)}
-        parents = np.array([nodes[prefix[:-1]] for prefix in in_order[1:]], np.int64)
-        self._letters = np.array([0, *(ord(prefix[-1]) for prefix in in_order[1:])], np.uint32)
-        self._children = np.bincount(parents, minlength=len(nodes))
+        self._height = max(map(len, paths), default=0)
+        routes, edges = [[0] for _ in paths], []
+        growing = sorted(zip(paths, routes))
+        for depth in range(self._height):
+            growing = [(path, route) for path, route in growing if len(path) > depth]
+            steps = [((route[-1], ord(path[depth])), route) for path, route in growing]
+            for edge, alike in groupby(steps, lambda step: step[0]):
+                edges.append(edge)
+                for _, route in alike:
+                    route.append(len(edges))
+        parents, letters = np.array(edges, np.int64).reshape(-1, 2).T
+        nodes = len(edges) + 1
+        self._letters = np.append(0, letters).astype(np.uint32)
+        self._children = np.bincount(parents, minlength=nodes)
         self._first_child = offsets_of(self._children)[:-1] + 1
-        self._height = len(in_order[-1])
+        self.spans = np.array([len(path) if is_unspaced(path[0]) else 1 for path in paths], int)
         self._allowed = np.array([allowed_edits(term) for term in self.terms], np.int64)
-        self._term, self._stem = np.full((2, len(nodes)), -1)
+        self._term, self._stem = np.full((2, nodes), -1)
         # What the terms below a node allow: the most edits, and the shortest and longest words.
-        self._most_edits, self._longest = np.zeros((2, len(nodes)))
-        self._shortest = np.full(len(nodes), np.inf)
+        self._most_edits, self._longest = np.zeros((2, nodes))
+        self._shortest = np.full(nodes, np.inf)
         for number, (term, path, edits) in enumerate(zip(self.terms, paths, self._allowed)):
-            (self._term if term == path else self._stem)[nodes[path]] = number
-            above = [nodes[path[:end]] for end in range(len(path) + 1)]
+            above = routes[number]
+            (self._term if term == path else self._stem)[above[-1]] = number
             np.maximum.at(self._most_edits, above, edits)
             np.minimum.at(self._shortest, above, len(path) - edits)
             np.maximum.at(self._longest, above, len(path) + edits if term == path else np.inf)
@@ -82,7 +95,7 @@ class Lexicon:
 
     def _descend(self, word: np.ndarray, words: Ragged, codes: np.ndarray) -> list[np.ndarray]:
         bands, transitions = _automaton()
-        nearest, found = bands.min(axis=1), []
+        nearest, to_prefixes, found = bands.min(axis=1), np.minimum.accumulate(bands, axis=1), []
         node, state = np.zeros_like(word), np.zeros_like(word)
         for depth in range(1, self._height + 1):
             children = self._children[node]
@@ -99,10 +112,15 @@ class Lexicon:
             word, node, state = word[alive], node[alive], state[alive]
 
             surplus = words.sizes[word] - depth
-            endings = [(self._term[node], surplus), (self._stem[node], surplus.clip(max=0))]
-            for terms, place in endings:
+            endings = [
+                (self._term[node], surplus, bands),
+                (self._stem[node], surplus.clip(max=MAX_EDITS), to_prefixes),
+            ]
+            for terms, place, distances in endings:
                 ends = np.flatnonzero((terms >= 0) & (np.abs(place) <= MAX_EDITS))
-                edits = bands[state[ends], place[ends] + MAX_EDITS]
+                edits = distances[state[ends], place[ends] + MAX_EDITS]
                 matches = np.array([word[ends], terms[ends], edits])
                 found.append(matches[:, edits <= self._allowed[terms[ends]]])
+            if not len(word):
+                break
         return found

@@ -5,8 +5,12 @@ word within a few edits of a term is a *hit*. Its weight is how well such hits t
 apart, so a near miss that is an ordinary word counts for nothing. The words around a hit then
 scale it: quoting or reporting an insult is not abuse, and aiming it at the reader is. A text is as
 toxic as its worst passage, so length neither dilutes abuse nor piles up chance hits.
+
+In scripts without spaces, a word starts at every letter and holds the next few. Their terms are all
+stems, so they are found anywhere within a clause, and of overlapping hits the best one counts.
 """
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from functools import cache
@@ -23,6 +27,7 @@ from shelfcast.llm.arrays import (
     character_classes,
     code_points,
     fold_case,
+    is_unspaced,
     is_word_character,
     multipliers,
     offsets_of,
@@ -34,12 +39,14 @@ from shelfcast.llm.lexicon import MAX_EDITS, STEM_MARK, Lexicon
 from shelfcast.llm.trees import sigmoid
 from shelfcast.sources.scratch import materialize
 
-_OTHER, _IN_WORD, _STAND_IN, _QUOTE = range(4)
+log = logging.getLogger(__name__)
+
+_OTHER, _IN_WORD, _UNSPACED, _STAND_IN, _QUOTE = range(5)
 # Digits and signs that are typed for letters, and those letters.
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MAX_TERM_LENGTH = 40
+_UNSPACED_STEM_LENGTHS = (2, 3, 4, 5, 6, 7)
 # A term must cover this much of the way from the base rate to certainty, and not by chance.
 _MIN_LIFT, _MIN_LOG_LIKELIHOOD_RATIO = 0.55, 7.0
 # Until hits show otherwise, each edit leaves this much of a term's weight.
@@ -85,6 +92,7 @@ class ToxicityModel:
         context: How the surrounding words scale a hit.
         intercept: The log odds of a text without evidence.
         slope: What they rise by with the logarithm of one plus the evidence.
+        is_complete: Whether the lexicon had room for all terms that the labels showed.
     """
 
     lexicon: Lexicon
@@ -93,17 +101,29 @@ class ToxicityModel:
     context: Context
     intercept: float = 0.0
     slope: float = 0.0
+    is_complete: bool = True
 
 
 @cache
 def _class_of(character: str) -> int:
     if is_word_character(character):
-        return _IN_WORD
+        return _UNSPACED if is_unspaced(character) else _IN_WORD
     if character in "@$!*":
         return _STAND_IN
     return _QUOTE if character in "\"'‘’‚“”„«»‹›「」" else _OTHER
 
 
+def _with_following_letters(spans: Spans, is_alone: np.ndarray) -> tuple[pa.Array, Ragged]:
+    """The dictionary of spans, each lone letter extended to hold a longest stem with a typo."""
+    alone = is_alone[spans.starts]
+    goes_on = alone[:-1] & alone[1:] & (spans.ends[:-1] == spans.starts[1:])
+    places, lasts = np.arange(len(alone)), np.flatnonzero(np.append(~goes_on, True))
+    reach = np.minimum(lasts[np.searchsorted(lasts, places)], places + max(_UNSPACED_STEM_LENGTHS))
+    words = Ragged.of_ranges(spans.texts.values, spans.starts, spans.ends[reach] - spans.starts)
+    encoded = words.to_binary().dictionary_encode()
+    return encoded.dictionary, spans.by_text(encoded.indices.to_numpy())
+
+
 class _Words:
     """The case-folded words of a batch of texts, and the quotation marks between them."""
 
@@ -113,8 +133,17 @@ class _Words:
         classes = character_classes(octets, _class_of)
         in_word = classes == _IN_WORD
         in_word[1:-1] |= (classes[1:-1] == _STAND_IN) & in_word[:-2] & in_word[2:]
-        self.spans = Spans.of_runs(octets.holding(translate(octets.values, _LOOKALIKES)), in_word)
-        self.distinct, self.indexes = self.spans.dictionary()
+        letters = octets.holding(translate(octets.values, _LOOKALIKES))
+        if (is_alone := classes == _UNSPACED).any():
+            in_word, breaks = in_word | is_alone, octets.breaks
+            breaks[1:-1] |= (is_alone[1:] | is_alone[:-1]) & (octets.values[1:] & 0xC0 != 0x80)
+            self.spans = Spans.of_runs(letters, in_word, breaks)
+            self.distinct, self.indexes = _with_following_letters(self.spans, is_alone)
+        else:
+            self.spans = Spans.of_runs(letters, in_word)
+            self.distinct, self.indexes = self.spans.dictionary()
+        self.are_unspaced = np.zeros(len(self.distinct), bool)
+        self.are_unspaced[self.indexes.values[is_alone[self.spans.starts]]] = True
 
         marks = np.flatnonzero((classes == _QUOTE) & (octets.values & 0xC0 != 0x80))
         widths = 1 + (octets.values[marks] >= 0xC0) + (octets.values[marks] >= 0xE0)
@@ -148,12 +177,24 @@ class _Words:
         return start < np.searchsorted(places, np.minimum(hits + window + 1, offsets[rows + 1]))
 
 
-def _worst_passages(scores: np.ndarray, hits: np.ndarray, words: Ragged, size: int) -> np.ndarray:
+def _unrivalled(hits: np.ndarray, ends: np.ndarray, merits: np.ndarray) -> np.ndarray:
+    """The hits that overlap no better one, and no earlier one that is as good."""
+    is_beaten = np.zeros(len(hits), bool)
+    for step in range(1, max(_UNSPACED_STEM_LENGTHS)):
+        overlaps, is_later_better = hits[step:] < ends[:-step], merits[step:] > merits[:-step]
+        is_beaten[:-step] |= overlaps & is_later_better
+        is_beaten[step:] |= overlaps & ~is_later_better
+    return hits[~is_beaten]
+
+
+def _worst_passages(
+    scores: np.ndarray, hits: np.ndarray, word: np.ndarray, words: Ragged, size: int
+) -> np.ndarray:
     """For each text, the greatest sum of the scores of hits within ``size`` words.
 
     A word counts half when it comes again within that reach, and a third time not at all.
     """
-    rows, word = words.rows[hits], words.values[hits]
+    rows = words.rows[hits]
     starts = np.maximum(hits - size + 1, words.offsets[rows])
     by_word, shares = np.argsort(word, kind="stable"), np.ones(len(hits))
     for back in (1, 2):
@@ -172,12 +213,18 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     word, term, edits = words.matches(model.lexicon)
     by_weight = np.lexsort([model.chances[term, edits], -model.weights[term, edits]])
     best = by_weight[np.unique(word[by_weight], return_index=True)[1]]
-    weights, chances = np.zeros((2, len(words.distinct)))
-    weights[word[best]] = model.weights[term[best], edits[best]]
-    chances[word[best]] = model.chances[term[best], edits[best]]
-
-    hits = np.flatnonzero((weights > 0)[words.indexes.values])
-    rows, word = words.indexes.rows[hits], words.indexes.values[hits]
+    best = best[model.weights[term[best], edits[best]] > 0]
+    matches = np.full(len(words.distinct), -1)
+    matches[word[best]] = best
+    matches = matches[words.indexes.values]
+    weights, chances = model.weights[term, edits], model.chances[term, edits]
+    spans = model.lexicon.spans[term]
+
+    hits = np.flatnonzero(matches >= 0)
+    text_ends = words.indexes.offsets[words.indexes.rows[hits] + 1]
+    ends = np.minimum(hits + spans[matches[hits]], text_ends)
+    hits = _unrivalled(hits, ends, (weights - edits)[matches[hits]])
+    rows, match = words.indexes.rows[hits], matches[hits]
     settings = [
         words.are_quoted(hits, context.quote_window),
         words.are_near(hits, context.report_cues, context.cue_window),
@@ -186,9 +233,11 @@ def _evidence(texts: pa.Array, model: ToxicityModel) -> list[np.ndarray]:
     factors = np.select(settings, [context.quoted, context.reported, context.addressed], 1.0)
     # The longer the passage, the likelier it holds a word that clean texts also use by mere chance.
     lengths = np.minimum(words.indexes.sizes[rows], context.passage_words)
-    scores = weights[word] * factors * np.exp(-chances[word] * lengths)
+    scores = weights[match] * factors * np.exp(-chances[match] * lengths)
+    # Without spaces, the letters after a term do not make it another word.
+    word = np.where(spans > 1, ~term, word)[match]
     return [
-        _worst_passages(scores, hits, words.indexes, context.passage_words),
+        _worst_passages(scores, hits, word, words.indexes, context.passage_words),
         np.bincount(rows, minlength=len(texts)),
         np.bincount(rows[settings[0] | settings[1]], minlength=len(texts)),
     ]
@@ -217,21 +266,27 @@ def _lift(toxic: Column | np.ndarray, documents: Column | np.ndarray, base: floa
     return (toxic / documents - base) / (1 - base)
 
 
-def _learn_terms(sample: DataFrame, base: float, max_terms: int) -> list[str]:
-    """The words and stems that occur in significantly many toxic documents and few others."""
+def _learn_terms(sample: DataFrame, base: float, max_terms: int) -> tuple[list[str], bool]:
+    """The words and stems of significantly many toxic documents, and whether these are all."""
 
     def distinct_words(labels: pa.Array, texts: pa.Array) -> Columns:
         words = _Words(texts)
         used, _ = words.indexes.sorted().run_lengths()
-        return [labels, used.holding(words.distinct.take(used.values)).to_lists()]
+        kinds = [used.where(words.are_unspaced[used.values] == kind) for kind in (False, True)]
+        return [labels, *(x.holding(words.distinct.take(x.values)).to_lists() for x in kinds)]
 
-    def stems(length: int) -> Column:
-        longer = F.filter("words", lambda word: F.length(word) >= length)
-        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit(STEM_MARK)))
+    def stems(words: str, length: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) >= length)
+        marked = F.transform(longer, lambda x: F.concat(x.substr(1, length), F.lit(STEM_MARK)))
+        return F.array_distinct(marked)
 
-    schema = "label int, words array<string>"
+    schema = "label int, words array<string>, unspaced array<string>"
     used = map_slices(sample.select("label", "text"), distinct_words, schema)
-    terms = F.concat("words", *[F.array_distinct(stems(length)) for length in _STEM_LENGTHS])
+    terms = F.concat(
+        "words",
+        *[stems("words", length) for length in _STEM_LENGTHS],
+        *[stems("unspaced", length) for length in _UNSPACED_STEM_LENGTHS],
+    )
     toxic, documents = F.col("toxic"), F.col("documents")
     significance = sum(
         F.coalesce(count * F.log(count / documents / rate), F.lit(0))
@@ -241,22 +296,25 @@ def _learn_terms(sample: DataFrame, base: float, max_terms: int) -> list[str]:
     handicap = F.when(F.col("term").endswith(STEM_MARK), math.log(len(_STEM_LENGTHS))).otherwise(0)
     chosen = (
         used.select("label", F.explode(terms).alias("term"))
-        .where(F.length("term") <= _MAX_TERM_LENGTH)
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
         .where(_lift(toxic, documents, base) >= _MIN_LIFT)
         .where(significance - handicap >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(significance.desc(), "term")
-        .limit(max_terms)
+        .select("term", "toxic")
+        .take(max_terms + 1)
     )
-    return _without_idle_stems(dict(chosen.select("term", "toxic").collect()))
+    return _without_idle_stems(dict(chosen[:max_terms])), len(chosen) <= max_terms
 
 
 def _without_idle_stems(toxic_documents: dict[str, int]) -> list[str]:
     """Drop each stem that finds hardly more than one longer term does: it only adds false hits."""
     idle = set()
     for term, count in toxic_documents.items():
-        stems = {term[:length] + STEM_MARK for length in _STEM_LENGTHS} - {term}
+        letters = term.removesuffix(STEM_MARK)
+        starts = range(len(letters)) if is_unspaced(term[0]) else [0]
+        inner = {letters[at : at + length] for at in starts for length in _UNSPACED_STEM_LENGTHS}
+        stems = {stem + STEM_MARK for stem in inner} - {term}
         idle |= {stem for stem in stems if toxic_documents.get(stem, 0) <= 1.1 * count}
     return sorted(toxic_documents.keys() - idle)
 
@@ -309,14 +367,18 @@ def fit(
     """Learn a lexicon of at most ``max_terms`` from at most ``max_training_rows`` labelled texts.
 
     Near copies among them count once. Null labels and labels without a document are ignored. With
-    nothing to learn from, every score is 0.5.
+    nothing to learn from, every score is 0.5. Terms may have any length. If there are too many,
+    the least significant are left out, the model is marked incomplete, and a warning is logged.
     """
     sample = _without_copies(materialize(labelled_sample(docs, labels, label, max_training_rows)))
     # Long texts hold more terms, so the base rate is the toxic share of words, not of documents.
-    words = F.length("text") - F.length(F.replace("text", F.lit(" "))) + 1
-    totals = {0: 1, 1: 1} | dict(sample.groupBy("label").agg(F.sum(words)).collect())
+    sized = with_computed(sample, whole_text(), lambda x: [_Words(x).indexes.sizes], "words long")
+    totals = {0: 1, 1: 1} | dict(sized.groupBy("label").agg(F.sum("words") + 1).collect())
     base = totals[1] / (totals[0] + totals[1])
-    lexicon = Lexicon(_learn_terms(sample, base, max_terms))
+    terms, is_complete = _learn_terms(sample, base, max_terms)
+    if not is_complete:
+        log.warning("The labels show more than %d toxic terms; raise max_terms", max_terms)
+    lexicon = Lexicon(terms)
 
     clean, toxic = _hit_documents(sample, lexicon)
     documents = clean + toxic + _PRIOR_DOCUMENTS
@@ -324,7 +386,8 @@ def fit(
     expected = base + (1 - base) * exact * _EDIT_DISCOUNT ** np.arange(MAX_EDITS + 1)
     weights = _lift(toxic + _PRIOR_DOCUMENTS * expected, documents, base)
     weights[weights < _MIN_LIFT / 2] = 0
-    return _calibrated(ToxicityModel(lexicon, weights, clean / totals[0], context), sample)
+    model = ToxicityModel(lexicon, weights, clean / totals[0], context, is_complete=is_complete)
+    return _calibrated(model, sample)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -332,7 +395,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score is the probability of label 1, and ``n_cited`` counts the quoted or reported hits.
     Only the text counts. Null and empty texts score like any text without a hit. Every row gives
-    one row, repeated rows too. Nothing is shuffled.
+    one row, repeated rows too. Nothing is shuffled. A task needs some dozen times its longest text
+    in memory.
     """
 
     def scores(texts: pa.Array) -> Columns:

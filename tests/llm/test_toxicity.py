@@ -1,5 +1,7 @@
 """Fuzzy lookup and toxicity scores. The insults and their misspellings are made up for the test."""
 
+import math
+import re
 from dataclasses import replace
 from random import Random
 
@@ -22,7 +24,57 @@ from tests.llm.support import (
 from tests.support import area_under_roc, data_folder, frame_of, plan_of, rows_of, table
 
 INSULTS = ["nincompoop", "dimwit", "numbskull", "twerp"]
-WORDS = st.text("abé", min_size=1, max_size=10)
+UNSPACED_INSULTS = ["とんちんかん", "大笨蛋瓜"]
+LONG_INSULT = "mud" * 30
+WORDS = st.text("abé", min_size=1, max_size=10) | st.text("あい", min_size=1, max_size=10)
+
+
+def distance(term, word):
+    if not term.endswith("*"):
+        return edit_distance(term, word)
+    return min(edit_distance(term[:-1], word[:end]) for end in range(len(word) + 1))
+
+
+def plain_score(text, model):
+    """Word by word, for lower-case texts in which only double quotation marks stand."""
+    unspaced, context = "[ぁ-ん一-龥]", model.context
+    found = list(re.finditer(rf"([a-z]+)|(?=({unspaced}{{1,8}})).", text))
+    words, hits = [word[1] or word[2] for word in found], []
+    for at, word in enumerate(words):
+        reached = [
+            (model.weights[number, edits], -model.chances[number, edits], edits, term)
+            for number, term in enumerate(model.lexicon.terms)
+            if set(term) & set(word) and (edits := distance(term, word)) <= allowed_edits(term)
+        ]
+        weight, chance, edits, term = max(reached, default=(0, 0, 0, ""))
+        if weight:
+            span, name = (len(term) - 1, term) if re.match(unspaced, term) else (1, word)
+            score = weight * math.exp(chance * min(len(words), context.passage_words))
+            hits.append((at, at + span, (weight - edits, -at), name, score))
+
+    scored = []
+    for at, end, merit, name, score in hits:
+        if any(other[0] < end and at < other[1] and other[2] > merit for other in hits):
+            continue
+        marks = text.rfind('"', 0, found[at].start()), text.find('"', found[at].start())
+        places = [sum(word.start() < mark for word in found) for mark in marks]
+        is_near = min(marks) >= 0 and all(abs(x - at) <= context.quote_window for x in places)
+        around = set(words[max(at - context.cue_window, 0) : at + context.cue_window + 1])
+        if is_near and text[marks[0] + 1].isalpha():
+            score *= context.quoted
+        elif around & set(context.report_cues):
+            score *= context.reported
+        elif around & set(context.address_cues):
+            score *= context.addressed
+        recent = [hit for hit in scored if at - hit[0] < context.passage_words]
+        score *= max(0, 1 - sum(hit[1] == name for hit in recent) / 2)
+        scored.append((at, name, score, score + sum(hit[2] for hit in recent)))
+    evidence = max((hit[3] for hit in scored), default=0)
+    return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(evidence)))
+
+
+def clause(random, letters):
+    return "".join(chr(0x4E00 + random.randrange(400)) for _ in range(letters))
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -33,8 +85,7 @@ def test_the_trie_finds_exactly_the_terms_within_reach(terms, words):
         [place, number, edits]
         for place, word in enumerate(words)
         for number, term in enumerate(terms)
-        for cut in [len(term) - 1 if term.endswith("*") else None]
-        if (edits := edit_distance(term[:cut], word[:cut])) <= allowed_edits(term)
+        if (edits := distance(term, word)) <= allowed_edits(term)
     ]
     assert sorted(Lexicon(terms).match(Ragged.of_lists(codes)).T.tolist()) == expected
 
@@ -98,6 +149,50 @@ def test_quoting_and_reporting_weigh_less_than_addressing(spark, model):
     assert reported < 0.7 <= addressed
 
 
+@pytest.fixture(scope="module")
+def mixed_scripts(spark):
+    random = Random(1)
+    texts = [[clause(random, 30), clause(random, 30), " ", *prose(random, 5)] for _ in range(400)]
+    for number, parts in enumerate(texts[:80]):
+        parts.insert(1, [*UNSPACED_INSULTS, f" {LONG_INSULT} ", " dimwit "][number % 4])
+    labels = [(number, 1, int(number < 80)) for number in range(len(texts))]
+    return documents(spark, map("".join, texts)), table(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def mixed_model(mixed_scripts):
+    return toxicity.fit(*mixed_scripts)
+
+
+def test_terms_of_any_length_and_within_clauses_are_learnt_and_found(spark, mixed_model):
+    expected = ["dimwit", LONG_INSULT, *(f"{insult}*" for insult in UNSPACED_INSULTS)]
+    assert mixed_model.is_complete and mixed_model.lexicon.terms == expected
+    random = Random(2)
+    inner = [*UNSPACED_INSULTS, "とんちかん", "大苯蛋瓜", f" {LONG_INSULT[1:]} ", "大笨。蛋瓜", ""]
+    texts = [clause(random, 60) + insult + clause(random, 60) for insult in inner]
+    found = scores(spark, mixed_model, texts)
+    assert min(found[:5]) >= 0.7 > 0.1 > found[5] == found[6]
+    hits = toxicity.score(documents(spark, texts[:5]), mixed_model).select("n_hits")
+    assert rows_of(hits) == [(1,)] * 5
+
+
+def test_scores_equal_a_plain_version(spark, mixed_model):
+    context = toxicity.Context(passage_words=30, quote_window=6)
+    model = replace(mixed_model, context=context, chances=mixed_model.chances + 0.003, slope=2.0)
+    model = replace(model, intercept=-1.0)
+    random = Random(3)
+    units = [*UNSPACED_INSULTS, "一とんちかん二", "dimwit", "dimwt", '"dimwit', 'twit"', "said", "you"]
+    units += [*prose(random, 8), clause(random, 9), "".join(UNSPACED_INSULTS)]
+    texts = [" ".join(random.choices(units, k=number % 30)) for number in range(60)]
+    expected = [plain_score(text, model) for text in texts]
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_full_lexicon_is_reported(mixed_scripts, caplog):
+    assert not toxicity.fit(*mixed_scripts, max_terms=2).is_complete
+    assert "raise max_terms" in caplog.text
+
+
 def test_odd_and_repeated_texts_score_as_harmless(spark, model):
     found = scores(spark, model, ODD_TEXTS * 2)
     assert len(found) == 2 * len(ODD_TEXTS) and len(set(found)) == 1 and 0 <= found[0] < 0.1
