@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Ragged, mix, offsets_of
+from shelfcast.llm.arrays import Ragged, eights, mix, offsets_of
 from shelfcast.llm.frames import (
     Columns,
     batch_builder,
@@ -46,6 +46,8 @@ _PARSE = f"{_SPANS}, phrase long, context long"
 _CONTEXTS = "id long, digest long, start int, phrase long, context binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 _COMBINED_PHRASES = 500_000
+_CONTEXT_BYTES = 2**18
+_REMEMBERED_WINDOWS = 2**17
 
 
 def _parsed(ids: pa.Array, digests: pa.Array, texts: pa.Array, parser: Parser) -> Columns:
@@ -132,31 +134,52 @@ def _contexts(texts: DataFrame, spans: DataFrame, parser: Parser) -> DataFrame:
         return [*places, names.view(np.int64), contexts]
 
     wanted = _with_spans(texts, spans, "inner").select(*_TEXT, "spans", "text")
-    return map_slices(wanted, fetch, _CONTEXTS, slice_bytes=2**18)
+    return map_slices(wanted, fetch, _CONTEXTS, _CONTEXT_BYTES)
 
 
-def _dealt(contexts: DataFrame, parser: Parser, block_rows: int) -> DataFrame:
-    """Give contexts a ``block``. Those of a crowded phrase go to one for each hash of a window."""
+def _salted(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[Columns]:
+    """Copy each context to the blocks that its windows hash to, and say which are ``wanted`` there.
 
-    def deal(*columns: pa.Array) -> Columns:
-        *places, phrases, blocks, batch = columns
-        octets = Ragged.of_texts(batch)
+    A window that a task sees repeated is sent on only once. The others are settled here, as the
+    range of offsets from ``first`` to ``last``.
+    """
+    sent = np.zeros(0, np.int64)
+    for *places, phrases, blocks, contexts in in_slices(batches, _CONTEXT_BYTES):
+        octets = Ragged.of_texts(contexts)
         windows = Ragged.counting(octets.sizes - parser.depth + 1)
         starts = octets.offsets[windows.rows] + windows.values
-        draws = range_hashes(octets.values, starts, starts + parser.depth).view(np.int64)
-        salts = draws % blocks.to_numpy()[windows.rows]
-        copies, owners = np.unique(windows.rows << 32 | salts, return_inverse=True)
+        words = mix(eights(octets.values))
+        draws = range_hashes(words, starts, starts + parser.depth - 7).view(np.int64)
+        distinct, firsts, kinds, counts = np.unique(draws, True, True, True)
+        is_sent = np.isin(distinct, sent, assume_unique=True)
+        sent = np.append(sent, distinct[(counts > 1) & ~is_sent])[-_REMEMBERED_WINDOWS:]
+        settled = windows.where((is_sent | (counts > 1))[kinds])
+        first, last = np.full(len(octets), parser.gap), np.full(len(octets), -1)
+        np.minimum.at(first, settled.rows, settled.values)
+        np.maximum.at(last, settled.rows, settled.values)
+
+        dealt = firsts[~is_sent]
+        idle = np.setdiff1d(np.arange(len(octets)), windows.rows[dealt])
+        rows = np.append(windows.rows[dealt], idle)
+        draws = np.append(draws[dealt], places[1].to_numpy()[idle] + places[2].to_numpy()[idle])
+        copies, owners = np.unique(rows << 32 | draws % blocks.to_numpy()[rows], False, True)
         rows, wanted = copies >> 32, np.zeros(len(copies), np.int64)
-        np.bitwise_or.at(wanted, owners, 1 << windows.values)
+        np.bitwise_or.at(wanted, owners[: len(dealt)], 1 << windows.values[dealt])
         salted = phrases.to_numpy()[rows] ^ copies % 2**32
-        return [*(place.take(rows) for place in places), salted, batch.take(rows), wanted]
+        copied = [place.take(rows) for place in places]
+        yield [*copied, salted, contexts.take(rows), wanted, first[rows], last[rows]]
 
+
+def _dealt(contexts: DataFrame, parser: Parser, block_rows: int) -> DataFrame:
+    """Give contexts a ``block``: one for their phrase, or several if that is crowded."""
     counts = contexts.groupBy("phrase").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     crowded = materialize(counts.where(F.col("blocks") > 1))
-    whole = join_lookup(contexts, crowded, ["phrase"], "left_anti").withColumn("wanted", F.lit(-1))
+    unsettled = {"wanted": F.lit(-1), "first": F.lit(parser.gap), "last": F.lit(-1)}
+    whole = join_lookup(contexts, crowded, ["phrase"], "left_anti").withColumns(unsettled)
     many = join_lookup(contexts, crowded, ["phrase"])
     many = many.select(*_TEXT, "start", "phrase", "blocks", "context")
-    copies = map_slices(many, deal, f"{_CONTEXTS}, wanted long", slice_bytes=2**18)
+    schema = f"{_CONTEXTS}, wanted long, first int, last int"
+    copies = map_partitions(many, partial(_salted, parser=parser), schema)
     return whole.unionByName(copies).withColumnRenamed("phrase", "block")
 
 
@@ -165,7 +188,7 @@ def _equal_neighbours(block: pa.RecordBatch, parser: Parser) -> Columns:
     contexts = Ragged.of_texts(block["context"])
     rows, offsets, are_equal = parser.corpus_order(contexts, block["wanted"].to_numpy())
     repeated = (np.flatnonzero(are_equal) + np.array([[0], [1]])).ravel()
-    first, last = np.full(len(block), parser.gap), np.full(len(block), -1)
+    first, last = (block[name].to_numpy().astype(np.int64) for name in ("first", "last"))
     np.minimum.at(first, rows[repeated], offsets[repeated])
     np.maximum.at(last, rows[repeated], offsets[repeated])
     told = np.flatnonzero(last >= 0)
