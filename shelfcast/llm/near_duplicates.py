@@ -7,8 +7,8 @@
 3. Candidates whose whole signatures roughly agree are joined into *families*. That test is
    generous on purpose: a crowd too large for any window ends up in one family.
 4. A region with more sets than a window can hide a pair among texts that are only somewhat alike.
-   The sets of such *crowded* regions also join a family if they share one of their rarest
-   shingles, as any two linked sets do (the prefix filter of Chaudhuri et al., 2006).
+   If such a *crowded* region holds several families, they are merged, except those that share too
+   few shingles with other families for any link, like texts that only quote a common passage.
 5. Within a family, links are decided on the full sets, and none is missed. Only the links needed
    to connect the documents are ever written.
 """
@@ -25,7 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Ragged, Spans, mix, multipliers, rows_as_binary, shingles
+from shelfcast.llm.arrays import (
+    Ragged,
+    Spans,
+    mix,
+    multipliers,
+    offsets_of,
+    rows_as_binary,
+    shingles,
+)
 from shelfcast.llm.frames import Columns, join_by_id, map_slices, whole_text
 from shelfcast.llm.links import (
     LINKS,
@@ -43,8 +51,11 @@ _FAMILY_MARGIN = 0.15
 _MISS_CHANCE = 1e-6
 _MATRIX_CELLS = 2**22
 _MAX_SALTS = 4096
+_COMBINED_BYTES = 2**22
 _MEMBER = ["id", "group", "size", "shingles"]
-_RELATED = f"{LINKS}, is_crowded boolean"
+_RELATED = f"{LINKS}, region long"
+# So wide a name keeps regions from filling by chance, however many sets there are.
+_REGION_BYTES = 8
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
@@ -79,6 +90,11 @@ class ForestSettings:
         depths = range(1, self.depth + 1)
         return sum((1 - self.threshold**depth) ** self.trees <= _MISS_CHANCE for depth in depths)
 
+    @property
+    def label_bytes(self) -> int:
+        """A set's label in a tree: its region at the least depth, then a byte for each hash."""
+        return _REGION_BYTES + self.depth - self.least_depth
+
     def links(self, common: Counts, sizes: Counts) -> Counts:
         """Whether sets with this intersection and sum of sizes are linked, in whole numbers."""
         part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
@@ -102,15 +118,19 @@ def _fingerprints(sets: Ragged) -> pa.Array:
 
 
 def _signed(texts: DataFrame, settings: ForestSettings) -> DataFrame:
-    """For each id, one byte of each MinHash as ``signature``, and one bit of each as ``sketch``."""
+    """For each id, its labels as ``signature``, and one bit of each MinHash as ``sketch``."""
     factors = multipliers(settings.trees * settings.depth, seed=2)
+    least_depth = settings.least_depth
 
     def sign(ids: pa.Array, batch: pa.Array) -> Columns:
         sets = _shingle_sets(batch, settings.shingle_words)
         odd = sets.values.astype(np.uint32) | np.uint32(1)
         minima = [sets.holding(odd * one).reduce(np.minimum) for one in factors.astype(np.uint32)]
-        labels = mix(np.column_stack(minima) + factors).astype(np.uint8)
-        sketches = np.packbits(labels & 1, axis=1)
+        hashes = mix(np.column_stack(minima) + factors)
+        sketches = np.packbits(hashes.astype(np.uint8) & 1, axis=1)
+        upper, lower = np.dsplit(hashes.reshape(len(sets), settings.trees, -1), [least_depth])
+        regions = upper.sum(axis=2, keepdims=True) + factors[: settings.trees, None]
+        labels = np.dstack([regions.view(np.uint8), lower.astype(np.uint8)]).reshape(len(sets), -1)
         return [ids, _fingerprints(sets), sets.sizes, *map(rows_as_binary, (labels, sketches))]
 
     schema = "id long, fingerprint binary, size long, signature binary, sketch binary"
@@ -148,14 +168,13 @@ def _full_sets(texts: DataFrame, chosen: DataFrame, settings: ForestSettings) ->
 def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Columns:
     """Join up the candidates in a stretch of a tree's order whose sketches roughly agree.
 
-    A set ``is_crowded`` if more sets than ``neighbours`` share its prefix of the least depth.
+    What is joined up tells once of each ``region`` that it shares with over ``neighbours`` sets.
     """
     labels, sketches = (
         Ragged.of_texts(stretch[name]).values.reshape(len(stretch), -1)
         for name in ("label", "sketch")
     )
-    # A label's first byte names its tree, so rows of different trees share -1 hashes.
-    adjacent = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1
+    adjacent = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
     prefixes = [adjacent]
     for step in range(1, settings.neighbours):
         prefixes.append(np.minimum(prefixes[-1][:-1], adjacent[step:]))
@@ -163,7 +182,7 @@ def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Co
     for shift in range(settings.neighbours + 1):
         region = depths[shift : shift + len(prefixes[-1])]
         np.maximum(region, prefixes[-1], out=region)
-    is_crowded, depths = depths >= settings.least_depth, np.maximum(depths, settings.least_depth)
+    is_crowded, depths = depths >= _REGION_BYTES, np.maximum(depths, _REGION_BYTES)
 
     most_unequal = settings.trees * settings.depth * (1 - settings.threshold + _FAMILY_MARGIN) / 2
     pairs = []
@@ -175,49 +194,74 @@ def _related_neighbours(stretch: pa.RecordBatch, settings: ForestSettings) -> Co
     ids = stretch["id"].to_numpy()
     others = ids.copy()
     others[members] = ids[roots]
-    is_told = is_crowded | (others != ids)
-    return [ids[is_told], others[is_told], is_crowded[is_told]]
+    regions = labels[is_crowded, :_REGION_BYTES].copy().view(np.int64).ravel()
+    crowded, regions = np.unique([others[is_crowded], regions], axis=1)
+    is_joined = others != ids
+    return [
+        np.append(ids[is_joined], crowded),
+        np.append(others[is_joined], crowded),
+        pa.concat_arrays([pa.nulls(is_joined.sum(), pa.int64()), pa.array(regions)]),
+    ]
+
 
+def _families(distinct: DataFrame, settings: ForestSettings) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of each related id, and the groups of each crowded region that has several."""
+    starts = range(1, settings.trees * settings.label_bytes, settings.label_bytes)
+    labels = [F.substring("signature", start, settings.label_bytes) for start in starts]
+    entries = distinct.select(F.explode(F.array(*labels)).alias("label"), "sketch", "id")
+    related = partial(_related_neighbours, settings=settings)
+    swept = links_in_order([entries], entries.columns, settings.neighbours, related, _RELATED)
+    families = components(swept.select("id", "other")).withColumnRenamed("component", "group")
 
-def _related_by_rare_shingles(sets: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Join up sets so that any two that reach the threshold are connected, without listing pairs.
+    crowded = swept.where(F.col("region").isNotNull()).join(families, "id", "left")
+    crowded = materialize(crowded.select("region", F.coalesce("group", "id").alias("group")))
+    are_several = (F.min("group") != F.max("group")).alias("several")
+    mixed = crowded.groupBy("region").agg(are_several).where("several").select("region")
+    return families, join_lookup(crowded, mixed, ["region"], "left_semi")
 
-    With all shingles ordered from rare to common, the first one that linked sets share leaves
-    enough of each set for the threshold. Only such shingles connect their sets, so a passage that
-    a crowd shares connects just the texts that hold little else.
-    """
-    held = sets.select("id", "size", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").count().where(F.col("count") > 1)
-    rest = F.col("shared") - F.col("pos")
-    rarest = materialize(
-        join_lookup(held, counts, ["shingle"])
-        .groupBy("id", "size")
-        .agg(
-            F.count("*").alias("shared"),
-            F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("in_order"),
-        )
-        .select("id", "size", "shared", F.posexplode("in_order.shingle").alias("pos", "shingle"))
-        .where(settings.links(rest, F.col("size") + rest))
-        .select("id", "shingle")
+
+def _open_families(members: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each ``group`` that shares enough shingles with the others for its smallest set to link."""
+
+    def united(groups: pa.Array, lists: pa.Array) -> Columns:
+        sets = Ragged.of_lists(lists)
+        held = pa.table({"group": groups.take(sets.rows), "shingle": sets.values})
+        distinct = held.group_by(held.column_names, use_threads=False).aggregate([])
+        return [column.combine_chunks() for column in distinct.columns]
+
+    several = members.where(F.col("is_alone") == 0).select("group", "shingles")
+    unions = map_slices(several, united, "group long, shingle long", _COMBINED_BYTES).distinct()
+    shared = F.coalesce("count", "smallest") - F.coalesce("private", F.lit(0))
+    return (
+        members.groupBy("group")
+        .agg(F.min("size").alias("smallest"))
+        .join(unions.groupBy("group").count(), "group", "left")
+        .join(_private_shingles(members, "group"), "group", "left")
+        .where(settings.links(shared, F.col("smallest") + shared))
+        .select("group")
     )
-    firsts = rarest.groupBy("shingle").agg(F.min("id").alias("other"))
-    return join_lookup(rarest, firsts, ["shingle"]).select("id", "other")
 
 
-def _families(texts: DataFrame, distinct: DataFrame, settings: ForestSettings) -> DataFrame:
-    labels = [
-        F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + start, settings.depth))
-        for tree, start in enumerate(range(0, settings.trees * settings.depth, settings.depth))
-    ]
-    entries = distinct.select(F.explode(F.array(*labels)).alias("label"), "sketch", "id")
-    related = partial(_related_neighbours, settings=settings)
-    swept = links_in_order([entries], entries.columns, settings.neighbours, related, _RELATED)
-    links = swept.select("id", "other")
-    crowded = materialize(swept.where("is_crowded").select("id").distinct())
-    if not crowded.isEmpty():
-        sets = _full_sets(texts, crowded, settings)
-        links = links.union(_related_by_rare_shingles(sets, settings))
-    return components(links).withColumnRenamed("component", "group")
+def _members(texts: DataFrame, distinct: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The full sets that may have a link, each with a ``group`` that holds all of its partners."""
+    families, regions = _families(distinct, settings)
+    crowded = regions.select("group").distinct().withColumn("is_crowded", F.lit(1).cast("long"))
+    chosen = families.join(crowded, "group", "full").select(
+        F.coalesce("id", "group").alias("id"),
+        "group",
+        "is_crowded",
+        F.col("id").isNull().cast("long").alias("is_alone"),
+    )
+    members = _full_sets(texts, materialize(chosen), settings)
+    if regions.isEmpty():
+        return members.select(*_MEMBER)
+
+    are_open = _open_families(members.where(F.col("is_crowded") == 1), settings)
+    regions = materialize(regions.join(are_open, "group"))
+    firsts = regions.groupBy("region").agg(F.min("group").alias("other"))
+    merged = components(join_lookup(regions, firsts, ["region"]).select("group", "other"))
+    members = join_lookup(members, merged.toDF("group", "merged"), ["group"], "left")
+    return members.withColumn("group", F.coalesce("merged", "group")).select(*_MEMBER)
 
 
 def _intersections(sets: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -248,17 +292,22 @@ def _confirmed(block: pa.RecordBatch, settings: ForestSettings) -> Columns:
     return as_stars(ids[first[left]], ids[second[right]])
 
 
-def _private_shingles(members: DataFrame) -> DataFrame:
-    """For each id, how many of its shingles no other member has."""
+def _private_shingles(members: DataFrame, owner: str) -> DataFrame:
+    """For each id or group, how many of its shingles no other one has."""
 
-    def owners(ids: pa.Array, lists: pa.Array) -> Columns:
+    def owners(numbers: pa.Array, lists: pa.Array) -> Columns:
         sets = Ragged.of_lists(lists)
-        values, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
-        return [values, ids.take(sets.rows[firsts]), counts]
+        order = np.argsort(sets.values)
+        values, counts = np.unique(sets.values[order], return_counts=True)
+        holders = Ragged(numbers.to_numpy()[sets.rows[order]], offsets_of(counts))
+        least = holders.reduce(np.minimum)
+        return [values, least, least != holders.reduce(np.maximum)]
 
-    owned = map_slices(members.select("id", "shingles"), owners, "shingle long, id long, sets long")
-    totals = owned.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("sets").alias("sets"))
-    return totals.where(F.col("sets") == 1).groupBy("id").agg(F.count("*").alias("private"))
+    schema = "shingle long, holder long, is_shared boolean"
+    owned = map_slices(members.select(owner, "shingles"), owners, schema, _COMBINED_BYTES)
+    is_shared = F.bool_or("is_shared") | (F.min("holder") != F.max("holder"))
+    totals = owned.groupBy("shingle").agg(F.min("holder").alias(owner), is_shared.alias("shared"))
+    return totals.where(~F.col("shared")).groupBy(owner).agg(F.count("*").alias("private"))
 
 
 def _against_hubs(members: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -268,7 +317,7 @@ def _against_hubs(members: DataFrame, settings: ForestSettings) -> DataFrame:
     out. The smaller end of a link even ``is_plain``: it would link with a set of its own size.
     """
     size, shared, hub = F.col("size"), F.col("shared"), F.col("hub")
-    counted = materialize(members.join(_private_shingles(members), "id", "left"))
+    counted = materialize(members.join(_private_shingles(members, "id"), "id", "left"))
     counted = counted.withColumn("shared", size - F.coalesce("private", F.lit(0)))
     commonness = F.struct(2 * shared - size, -F.col("id"))
     hubs = counted.groupBy("group", "salts").agg(
@@ -330,7 +379,8 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
     for a shingle has one of all its words. A null text or one without words has none and is linked
     with nothing. The component is the smallest id that links lead to, and only that id is kept.
     The ``n_rows`` rows of one id are one document, for which a hash picks one of their texts. Rows
-    without an id are left out, and other columns are not read.
+    without an id are left out, and other columns are not read. A task needs some dozen times its
+    longest text in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text()).dropna(subset="id")
     signed = _signed(texts, settings)
@@ -341,8 +391,7 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
         .select("fingerprint", "ids", "first.*")
     )
 
-    members = _full_sets(texts, _families(texts, distinct, settings), settings)
-    linked = _exact_components(members, settings)
+    linked = _exact_components(_members(texts, distinct, settings), settings)
 
     classes = (
         distinct.join(linked, "id", "left")
@@ -362,7 +411,7 @@ def find_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
 def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One row of the document with the smallest id of each component, with all its columns.
 
-    Rows without an id cannot be compared and all stay.
+    Rows without an id cannot be compared and all stay. For the rest, see ``find_near_duplicates``.
     """
     classes = find_near_duplicates(docs, settings)
     affected = materialize(

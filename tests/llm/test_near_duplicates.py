@@ -17,6 +17,7 @@ from tests.support import (
     rows_of,
     session_settings,
     shuffled_columns,
+    stop,
     table,
 )
 
@@ -101,6 +102,29 @@ def test_a_lone_pair_is_found_in_a_crowd_that_shares_its_passage(spark, as_if_la
     assert_same_rows(found, expected + [(number, 400, number, True) for number in crowd])
 
 
+def test_crowded_regions_within_one_family_need_no_further_step(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_open_families", stop)
+    random = Random(2)
+    originals = [prose(random, 300) for _ in range(2)]
+    assert_exact(spark, [" ".join(edited(random, words, 1)) for words in originals * 60])
+
+
+def test_crowds_that_quote_one_passage_are_not_merged(spark, monkeypatch):
+    groups, connect = [], near_duplicates._exact_components
+
+    def counting(members, settings):
+        groups.extend(count for _, count in rows_of(members.groupBy("group").count()))
+        return connect(members, settings)
+
+    monkeypatch.setattr(near_duplicates, "_exact_components", counting)
+    random = Random(3)
+    passage = prose(random, 200)
+    quoting = [passage + prose(random, 130) for _ in range(100)]
+    copies = [edited(random, words, 1) for words in quoting[:3] * 30]
+    assert_exact(spark, list(map(" ".join, quoting + copies)))
+    assert sorted(groups)[-4:] == [1, 31, 31, 31]
+
+
 @pytest.mark.parametrize("own_words", [1, 25])
 def test_a_uniform_crowd_is_never_compared_pair_by_pair(spark, monkeypatch, own_words):
     probes, compare = [], near_duplicates.compare_in_tiles
