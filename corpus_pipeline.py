@@ -3,6 +3,7 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. The
 classifiers learn from that folder's labelled documents. Every stage but the last returns the rows
 that it keeps unchanged, with all their columns, whatever these are called. No rows give no rows.
+Texts are judged whole however long they are, and a task needs some dozen times its longest one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +21,48 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is judged as an empty one."""
+    """Drop what the quality classifier rejects.
+
+    A score right at the threshold stays. A null text is judged as an empty one, and rows with equal
+    texts all stay or all go, whatever their ids.
+    """
     scored = quality.score(_packed(docs), queries.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is scored as toxic. A null text is judged as an empty one."""
+    """Drop what is scored as toxic.
+
+    A score right at the threshold goes. Null and empty texts are judged like any without a hit, and
+    rows with equal texts all stay or all go, whatever their ids.
+    """
     scored = toxicity.score(_packed(docs), queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < queries.TOXICITY_THRESHOLD).select("row.*")
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Texts without words form no group."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A similarity right at the threshold links. Texts without words form no group. Of the rows of one
+    id at most one stays, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, ForestSettings(threshold=0.8, shingle_words=5))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, or are nothing but a very short one.
+
+    A copy with just the allowed edits goes. Null and empty texts hold no item. The rows of one id
+    stay or go together, and rows without an id all stay.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoding. A null text has none."""
+    """Each row's token ids, with digests of them and of their decoding.
+
+    Null and empty texts have no ids. Every row gives one row, also if it is repeated or has no id.
+    """
     return queries.with_digests(bpe.round_trip(docs.select("doc_id", "text"), queries.vocabulary()))
 
 
