@@ -245,14 +245,12 @@ def _open_families(members: DataFrame, settings: ForestSettings) -> DataFrame:
 def _members(texts: DataFrame, distinct: DataFrame, settings: ForestSettings) -> DataFrame:
     """The full sets that may have a link, each with a ``group`` that holds all of its partners."""
     families, regions = _families(distinct, settings)
-    crowded = regions.select("group").distinct().withColumn("is_crowded", F.lit(1).cast("long"))
-    chosen = families.join(crowded, "group", "full").select(
-        F.coalesce("id", "group").alias("id"),
-        "group",
-        "is_crowded",
-        F.col("id").isNull().cast("long").alias("is_alone"),
-    )
-    members = _full_sets(texts, materialize(chosen), settings)
+    regions = materialize(regions)
+    crowded = regions.select("group", F.lit(1).alias("is_crowded")).distinct()
+    related = join_lookup(families, crowded, ["group"], "left").withColumn("is_alone", F.lit(0))
+    alone = crowded.withColumn("id", F.col("group")).join(families.select("id"), "id", "left_anti")
+    chosen = materialize(related.unionByName(alone.withColumn("is_alone", F.lit(1))))
+    members = _full_sets(texts, chosen, settings)
     if regions.isEmpty():
         return members.select(*_MEMBER)
 
