@@ -138,19 +138,25 @@ def export_to_forecast(
 
 
 def train_models(
-    table: DataFrame, model_path: str, key: str = "pno", settings: ForecastSettings = DEFAULTS
+    table: DataFrame,
+    model_path: str,
+    key: str = "pno",
+    settings: ForecastSettings = DEFAULTS,
+    date_formats: Sequence[str] = (),
 ) -> None:
     """Fit both models and save them together with the product numbers."""
     with scratch_scope():
-        save_model(two_stage.fit(_ordered_history(table, key), key, settings).model, model_path)
+        history = _ordered_history(table, key, date_formats)
+        save_model(two_stage.fit(history, key, settings).model, model_path)
 
 
 def forecast_from_saved_models(
-    table: DataFrame, model_path: str, start: date, end: date
+    table: DataFrame, model_path: str, start: date, end: date, date_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Forecast every active product with saved models; see ``two_stage.forecast_with``."""
     model = load_model(table.sparkSession, model_path)
-    return two_stage.forecast_with(model, _ordered_history(table, model.key), start, end)
+    history = _ordered_history(table, model.key, date_formats)
+    return two_stage.forecast_with(model, history, start, end)
 
 
 def publish_by_store(forecast: DataFrame, csv_path: str, json_path: str) -> DataFrame:
