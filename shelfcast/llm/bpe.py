@@ -223,7 +223,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, replacing a column of that name.
 
     No tokens are added, and the string of a special token in a text is that token. A null or empty
-    text has no ids. Every row gives one row, repeated rows too.
+    text has no ids. Every row gives one row, repeated rows too. A task needs some dozen times its
+    longest text in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -137,7 +137,8 @@ def identify(docs: DataFrame, profiles: Profiles, document_size: int = 400) -> D
     The ``document_size`` most frequent n-grams of a text are compared. The score is 1 if all stand
     where the language has them, and 0 if it has none of them. Of equally near languages the first
     by name wins. A null text, a text without a letter, and any text if no language was learnt, get
-    ``und`` and 0. Every row gives one row, repeated rows too. Nothing is shuffled.
+    ``und`` and 0. Every row gives one row, repeated rows too. Nothing is shuffled. A task needs
+    some dozen times its longest text in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     return with_computed(

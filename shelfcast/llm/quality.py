@@ -93,7 +93,8 @@ def fit(
     """Learn a label of 0 or 1 from the texts of at most ``max_training_rows`` labelled documents.
 
     Tasks compute the statistics, and only these reach the fit. Null labels and labels without a
-    document are ignored. With nothing to learn from, every score is 0.5.
+    document are ignored, an id with both labels counts as 1, and each row of a repeated document
+    is an example of its own. With nothing to learn from, every score is 0.5.
     """
     names = list(statistics(pa.array([""])))
     schema = ", ".join(f"{name} double" for name in names)
@@ -108,7 +109,7 @@ def score(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add as ``score`` the probability that each ``text`` has label 1, replacing such a column.
 
     Only the text counts, and a null text scores as an empty one. Every row gives one row, repeated
-    rows too. Nothing is shuffled.
+    rows too. Nothing is shuffled. A task needs some dozen times its longest text in memory.
     """
 
     def probabilities(texts: pa.Array) -> Columns:

@@ -123,7 +123,11 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in 16 shards of equal counts, clustered by language, source, size."""
+    """Each document's place in 16 shards of equal counts, clustered by language, source, size.
+
+    A null text counts as empty, with a size of 1 and a checksum of 0. Every row gets a slot of its
+    own. Equal counts come first, so equal texts may lie in different shards.
+    """
     text = F.coalesce("text", F.lit(""))
     sizes = read(spark, sf_dir, "documents").select(
         "doc_id",

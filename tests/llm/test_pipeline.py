@@ -1,5 +1,7 @@
 """The corpus pipeline, and every query on empty tables."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ QUERIES = [
     queries.near_duplicate_documents,
     queries.predicted_languages,
     queries.document_shards,
+    queries.repeated_passages,
+    queries.top_collocations,
     corpus_pipeline.run,
 ]
 
@@ -68,8 +72,38 @@ def test_each_stage_passes_odd_rows_on_unchanged(spark):
     docs = sample.union(table(spark, odd * 2, DOCUMENTS)).union(unnamed)
     docs = materialize(with_clashing_columns(docs))
     *filters, (_, tokenize) = corpus_pipeline.STAGES
+    stayed = {}
     for name, stage in filters:
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes, name
         assert kept.exceptAll(docs).isEmpty() and 800 < kept.count() < docs.count(), name
+        copies = Counter(doc_id for (doc_id,) in rows_of(kept.select("doc_id")))
+        stayed[name] = [copies[row[0]] for row in odd], copies[None]
     assert tokenize(spark, docs, folder).count() == docs.count()
+
+    (null, empty, *others), _ = stayed["quality"]
+    assert null == empty and set(others) <= {0, 2} and others[-1] == 0
+    assert stayed["toxicity"][0] == [2] * len(odd)
+    assert stayed["near_duplicates"] == ([1] * len(odd), 3)
+    assert stayed["decontamination"] == ([2] * len(odd), 3)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "column", "wrong"),
+    [
+        (queries.toxicity_scores, "labels", "toxic", "1 - toxic"),
+        (queries.quality_scores, "labels", "quality", "1 - quality"),
+        (queries.predicted_languages, "documents", "lang", "'xx'"),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, tmp_path, query, name, column, wrong):
+    folder = data_folder("sf0.01")
+    scored = materialize(query(spark, folder))
+    held_out = [doc_id for (doc_id,) in rows_of(scored.where("held_out").select("doc_id"))]
+    flipped = F.when(F.col("doc_id").isin(held_out), F.expr(wrong)).otherwise(F.col(column))
+    for each in ("documents", "labels"):
+        rows = queries.read(spark, folder, each)
+        rows = rows.withColumn(column, flipped) if each == name else rows
+        rows.write.parquet(f"{tmp_path}/{each}.parquet")
+    assert held_out
+    assert_same_rows(query(spark, str(tmp_path)), scored)

@@ -27,6 +27,37 @@ def test_trees_learn_an_interaction_and_flat_traversal_equals_walking_each_tree(
         assert probability == pytest.approx(sigmoid(margin))
 
 
+def plain_tree(rows, gradients, hessians, depth, settings):
+    """Each row's leaf value in a tree that tries every feature and every threshold."""
+
+    def worth(side):
+        return gradients[side].sum() ** 2 / (hessians[side].sum() + settings.l2)
+
+    leaves = np.full(len(rows), -gradients.sum() / (hessians.sum() + settings.l2))
+    lefts = [column <= value for column in rows.T for value in np.unique(column)]
+    lefts = [left for left in lefts if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows]
+    if depth and lefts:
+        left = max(lefts, key=lambda left: worth(left) + worth(~left))
+        for side in (left, ~left) if worth(left) + worth(~left) > worth(...) else ():
+            below = rows[side], gradients[side], hessians[side]
+            leaves[side] = plain_tree(*below, depth - 1, settings)
+    return leaves
+
+
+def test_histograms_grow_the_trees_of_an_exhaustive_search():
+    random = np.random.default_rng(1)
+    rows = random.integers(6, size=(600, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] - rows[:, 2] + random.normal(0, 3, 600) > 3).astype(int)
+    settings = TreeSettings(trees=10, depth=2, feature_share=1)
+    margins = np.full(600, np.log((labels.sum() + 1) / (601 - labels.sum())))
+    for _ in range(settings.trees):
+        predicted = 1 / (1 + np.exp(-margins))
+        derivatives = predicted - labels, predicted * (1 - predicted)
+        margins += settings.learning_rate * plain_tree(rows, *derivatives, 2, settings)
+    found = fit_forest(rows, labels, settings).probabilities(rows)
+    assert found == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_statistics_of_a_small_text():
     found = quality.statistics(pa.array(["Go go go.\nÉté #1\nÉté #1"]))
     expected = {

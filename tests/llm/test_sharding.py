@@ -2,6 +2,8 @@
 
 import math
 from datetime import date
+from random import Random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
 from shelfcast.llm.sharding import assign_shards, hilbert_index, shard_bounds, write_shards
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import DOCUMENTS, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, frame_of, table
 
 
@@ -29,6 +31,44 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[:, index.argsort()])).sum(axis=0) == 1).all()
 
 
+def plain_curve(bits):
+    """The cells of a square in the curve's order: four smaller curves, two of them turned."""
+    if not bits:
+        return [(0, 0)]
+    half, inner = 2 ** (bits - 1), plain_curve(bits - 1)
+    return [
+        *[(y, x) for x, y in inner],
+        *[(x, y + half) for x, y in inner],
+        *[(x + half, y + half) for x, y in inner],
+        *[(2 * half - 1 - y, half - 1 - x) for x, y in inner],
+    ]
+
+
+def test_shards_equal_a_plain_sort_along_a_drawn_curve(spark):
+    random = Random(0)
+    rows = [(number, random.choice("aabcdefg"), random.randrange(90)) for number in range(256)]
+
+    def cell(row, column):
+        doubled_rank = sum((x[column] < row[column]) + (x[column] <= row[column]) for x in rows)
+        return doubled_rank * 8 // (2 * len(rows))
+
+    placed = sorted((plain_curve(3).index((cell(row, 1), cell(row, 2))), row[0]) for row in rows)
+    shards = [rank * 5 // len(rows) for rank in range(len(rows))]
+    expected = [(*placed[n], shard, n - shards.index(shard)) for n, shard in enumerate(shards)]
+    docs = table(spark, rows, "doc_id long, name string, size int")
+    sharded = assign_shards(docs, ["name", "size"], 5, bits=3)
+    assert_same_rows(sharded.select("curve_index", "doc_id", "shard", "slot"), expected)
+
+
+def test_null_equal_and_repeated_texts_each_get_a_slot(spark, tmp_path):
+    rows = [(n, text, None, None, None) for n, text in enumerate([None, "", "é", "é"])] * 2
+    table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    sharded = queries.document_shards(spark, str(tmp_path))
+    assert len(set(frame_of(sharded).shard)) == len(rows)
+    expected = [(1, 0), (3, crc32("é".encode()))] * 4
+    assert_same_rows(sharded.select("size", "text_crc32"), expected)
+
+
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "pow(id DIV 64, 3) AS y")
     write_shards(assign_shards(grid, ["x", "y"], 16), str(tmp_path / "shards"))
