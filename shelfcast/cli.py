@@ -162,6 +162,13 @@ def history_as_of(spark: SparkSession, args: Namespace) -> None:
     _deliver(history.history_as_of(spark, args.versions, args.at), args)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a store's exports of a range of days back out of the stored history."""
+    tables = [read_table(spark, args.tables, name) for name in ("sales_history", "export_lines")]
+    lines = history.withdraw_exports(spark, args.history, args.store, args.start, args.end, *tables)
+    _deliver(lines.where("action <> 'kept'"), args)
+
+
 def weekly_refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge export_lines into the stored history, then publish best sellers and a forecast."""
     stored = history.open_history(spark, args.history)
@@ -229,6 +236,7 @@ _COMMANDS: dict[Command, str] = {
     predict: f"{_LINES} --models --start --end --output",
     load_versions: "--tables --versions",
     history_as_of: "--versions --at --save",
+    withdraw: "--tables --history --store --start --end --save",
     weekly_refresh: f"--tables --history --monday --output --save {_MODEL}",
     stream: "stream --tables --state --every",
     query: "name --tables --save",

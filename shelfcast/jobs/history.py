@@ -1,14 +1,13 @@
 """Keeping a stored history, its versions, its features and its product numbers up to date."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingOutputError, require_columns
-from shelfcast.functions.quantities import nan_as_null
 from shelfcast.operators import corrections, versions
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
@@ -19,6 +18,10 @@ from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.scratch import checkpoint, materialize
 from shelfcast.sources.stored_table import StoredTable, is_stored_table
 
+PART_ROWS_SETTING = "spark.shelfcast.partRows"
+"""How many consecutive line ids share a partition of a new table of lines."""
+
+_PART_ROWS = 2_000_000
 _ENTRY_SCHEMA = (
     "line_id bigint, version_no bigint, store string, sold_at timestamp_ntz, pno string, "
     "memo string, qty double, source_seq bigint, valid_from timestamp_ntz, "
@@ -35,7 +38,8 @@ def _by_line(
     spark: SparkSession, path: str, schema: str, kept_by: str | None = None
 ) -> StoredTable:
     """Lines are booked in order, so a week's new and corrected ones lie in few ranges of ids."""
-    return StoredTable(spark, path, schema, ["line_id"], kept_by, position=F.col("line_id"))
+    width = int(spark.conf.get(PART_ROWS_SETTING, str(_PART_ROWS)))
+    return StoredTable(spark, path, schema, ["line_id"], kept_by, F.col("line_id"), width)
 
 
 def open_history(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
@@ -46,8 +50,7 @@ def open_history(spark: SparkSession, path: str, initial: DataFrame | None = Non
     table = _by_line(spark, path, f"{TABLES['sales_history']}, source_seq bigint", "store")
     if initial is not None and not table.exists():
         require_columns(initial.columns, HISTORY_COLUMNS, "the history")
-        untouched = {"qty": nan_as_null(F.col("qty")), "source_seq": F.lit(None).cast("long")}
-        table.replace(initial.withColumns(untouched))
+        table.replace(corrections.original_lines(initial))
     return table
 
 
@@ -68,8 +71,19 @@ def history_at(
     return read_history(spark, path, ordered=ordered, date_formats=date_formats)
 
 
+def _withdrawals(history: StoredTable) -> StoredTable:
+    return StoredTable(history.spark, f"{history.path}/withdrawn", "seq bigint")
+
+
+def _standing(history: StoredTable, exports: DataFrame) -> DataFrame:
+    """The export rows that have not been withdrawn from a history."""
+    withdrawn = _withdrawals(history)
+    return exports.join(withdrawn.read(), "seq", "left_anti") if withdrawn.exists() else exports
+
+
 def _pending(history: StoredTable, exports: DataFrame) -> DataFrame:
-    return materialize(corrections.pending_versions(exports, history.near(exports)))
+    nearby, _ = history.split(exports)
+    return materialize(corrections.pending_versions(_standing(history, exports), nearby))
 
 
 def _apply(history: StoredTable, applied: DataFrame, label: str | None = None) -> DataFrame:
@@ -95,6 +109,48 @@ def merge_exports(history: StoredTable, exports: DataFrame) -> DataFrame:
     return rewritten.unionByName(untouched).select(*HISTORY_COLUMNS, "origin")
 
 
+def withdraw_exports(
+    spark: SparkSession,
+    path: str,
+    store: str,
+    first_day: date,
+    last_day: date,
+    initial: DataFrame,
+    exports: DataFrame,
+) -> DataFrame:
+    """Take a store's exports of some days back out of the stored history at a path.
+
+    Afterwards the history is what it would be had they never been merged, and no later merge brings
+    them back. The result says of each earlier line whether it was kept, restored or removed.
+    Withdrawals may come in any order and again, so a stopped run is simply repeated.
+
+    Args:
+        spark: The session.
+        path: The stored history.
+        store: The store, exactly as its exports name it.
+        first_day: The first day of the exports.
+        last_day: Their last day.
+        initial: The history that the stored one started as.
+        exports: All export rows that were merged into it.
+    """
+    history = open_history(spark, path)
+    if not history.exists():
+        raise MissingOutputError(f"there is no stored history at {path}")
+    wrong = corrections.exported_between(exports, store, first_day, last_day)
+    wrong = materialize(wrong.select("line_id", "seq"))
+    if not (unlisted := _standing(history, wrong)).isEmpty():
+        _withdrawals(history).append(unlisted)
+
+    nearby, others = history.split(wrong)
+    sources = wrong.toDF("line_id", "source_seq")
+    lost = materialize(nearby.join(sources, sources.columns, "left_semi"))
+    restored = materialize(corrections.restorations(lost, initial, _standing(history, exports)))
+    is_removed = F.col("line").isNull()
+    history.upsert(restored.where(~is_removed).select("line.*"), removed=restored.where(is_removed))
+    kept = others.unionByName(nearby.join(sources, sources.columns, "left_anti"))
+    return corrections.withdrawal_report(kept, restored)
+
+
 def open_versions(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:
     """The lines' entries stored at a path. If there are none yet, they start as a history.
 
@@ -113,7 +169,7 @@ def _versions_in(entries: StoredTable) -> DataFrame:
 def load_versions(entries: StoredTable, exports: DataFrame) -> DataFrame:
     """Add the export rows that are not stored yet, in any order, and return all versions."""
     exported = materialize(versions.export_entries(exports))
-    nearby = entries.near(exported)
+    nearby, _ = entries.split(exported)
     known = nearby.where(F.col("source_seq").isNotNull())
     new = materialize(exported.join(known, ["line_id", "source_seq"], "left_anti"))
     earlier = join_lookup(nearby, new.select("line_id").distinct(), ["line_id"], "left_semi")
@@ -139,8 +195,7 @@ def open_features(spark: SparkSession, path: str, history: DataFrame | None = No
 
 def refresh_features(features: StoredTable, applied: DataFrame) -> DataFrame:
     """Apply new line versions, as ``upsert_exports`` returns them, and report what changed."""
-    stored = features.near(applied), features.far_from(applied)
-    changes = materialize(corrections.feature_changes(*stored, applied))
+    changes = materialize(corrections.feature_changes(*features.split(applied), applied))
     is_removed = F.col("new").isNull()
     features.upsert(changes.where(~is_removed).select("new.*"), removed=changes.where(is_removed))
     return corrections.change_report(changes)

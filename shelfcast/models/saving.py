@@ -28,7 +28,7 @@ _STAGE_PARTS = ("metadata", "treesMetadata", "data")
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
-    return storage.glob(spark, f"{path}/version-*")
+    return storage.glob(spark, path, "version-*")
 
 
 def save_model(model: TwoStageModel, path: str) -> None:

@@ -1,13 +1,17 @@
-"""Applying newly exported lines, which add to a history or correct it by line_id."""
+"""Applying exported lines, which add to a history or correct it by line_id, and undoing that."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.quantities import nan_as_null
 from shelfcast.operators.blocks import with_sliding_columns
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import LABEL, rolling_columns
 from shelfcast.operators.history import LINE_ORDER, as_history, dated, product_lines
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.schemas import HISTORY_COLUMNS
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import materialize
 
@@ -51,6 +55,46 @@ def merged_with_origin(earlier: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def original_lines(history: DataFrame) -> DataFrame:
+    """The lines of a first history as they are stored: without a source_seq, and NaN as null."""
+    untouched = {"qty": nan_as_null(F.col("qty")), "source_seq": F.lit(None).cast("long")}
+    return history.select(*HISTORY_COLUMNS).withColumns(untouched)
+
+
+def exported_between(exports: DataFrame, store: str, first_day: date, last_day: date) -> DataFrame:
+    """The rows that exactly this store exported on a range of days, both ends included."""
+    is_in_range = F.to_date("exported_at").between(first_day, last_day)
+    return exports.where((F.col("store") == store) & is_in_range)
+
+
+def restorations(lost: DataFrame, initial: DataFrame, exports: DataFrame) -> DataFrame:
+    """For stored lines that lose their export row: the ``old_qty`` and the ``line`` before it.
+
+    That is the newest earlier row of ``exports`` that cleaning keeps, or else the row of the first
+    history, or else null.
+    """
+    line = F.struct(*HISTORY_COLUMNS, "source_seq")
+    lost = lost.select("line_id", "source_seq", "qty").toDF("line_id", "lost_seq", "old_qty")
+    earlier = join_lookup(exports, lost, ["line_id"]).where(F.col("seq") < F.col("lost_seq"))
+    exported = newest_versions(earlier).select("line_id", line.alias("exported"))
+    originals = original_lines(join_lookup(initial, lost, ["line_id"], "left_semi"))
+    return (
+        lost.join(exported, "line_id", "left")
+        .join(originals.select("line_id", line.alias("original")), "line_id", "left")
+        .select("line_id", "old_qty", F.coalesce("exported", "original").alias("line"))
+    )
+
+
+def withdrawal_report(kept: DataFrame, restored: DataFrame) -> DataFrame:
+    """Each line's action, its values afterwards, and by how much its quantity changed."""
+    line, zero = F.col("line"), F.lit(0.0)
+    values = [line[name].alias(name) for name in [*HISTORY_COLUMNS[1:], "source_seq"]]
+    action = F.when(line.isNull(), "removed").otherwise("restored").alias("action")
+    change = (F.coalesce(line["qty"], zero) - F.coalesce("old_qty", zero)).alias("qty_change")
+    unchanged = kept.withColumns({"action": F.lit("kept"), "qty_change": zero})
+    return restored.select("line_id", action, *values, change).unionByName(unchanged)
+
+
 def _with_features(lines: DataFrame) -> DataFrame:
     """Add the features, and as earlier_qty what it takes to go on from a line: the three before."""
     preceding = ROLLING_LINES - 1

@@ -1,5 +1,7 @@
 """Queries that bring stored tables up to date with new exports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs import history as jobs
@@ -8,6 +10,9 @@ from shelfcast.plans.shared_sql import EXPORTS, FEATURES, MERGED
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.tables import read_table
 
+WRONG_EXPORTS = "brinmoor", date(2024, 7, 1), date(2024, 9, 30)
+"""The store and the first and last day of the exports that ``withdraw_exports`` takes back."""
+
 
 def merge_exports_into_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the cleaned exports into a stored history; return it with each line's origin."""
@@ -27,6 +32,44 @@ FROM merged
 """
 
 
+def withdraw_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take a store's exports of one quarter back out of the merged history; report every line."""
+    initial, exports = (read_table(spark, sf_dir, x) for x in ("sales_history", "export_lines"))
+    history = jobs.open_history(spark, scratch_folder(spark, "history"), initial)
+    jobs.upsert_exports(history, exports)
+    return jobs.withdraw_exports(spark, history.path, *WRONG_EXPORTS, initial, exports)
+
+
+WITHDRAW_EXPORTS_SQL = f"""
+WITH {MERGED},
+withdrawn AS (
+    SELECT seq FROM export_lines
+    WHERE store = '{WRONG_EXPORTS[0]}'
+      AND CAST(exported_at AS DATE) BETWEEN '{WRONG_EXPORTS[1]}' AND '{WRONG_EXPORTS[2]}'
+),
+afterwards AS (
+    FROM (
+        SELECT line_id, store, sold_at, pno, memo, qty, seq AS source_seq
+        FROM cleaned ANTI JOIN withdrawn USING (seq)
+        UNION ALL
+        SELECT line_id, store, sold_at, pno, memo, if(isnan(qty), NULL, qty), NULL
+        FROM sales_history
+    )
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY source_seq DESC NULLS LAST) = 1
+)
+SELECT merged.line_id,
+       CASE WHEN withdrawn.seq IS NULL THEN 'kept'
+            WHEN afterwards.line_id IS NULL THEN 'removed'
+            ELSE 'restored'
+       END AS action,
+       afterwards.* EXCLUDE (line_id),
+       coalesce(afterwards.qty, 0) - coalesce(merged.qty, 0) AS qty_change
+FROM merged
+LEFT JOIN withdrawn ON withdrawn.seq = merged.source_seq
+LEFT JOIN afterwards ON afterwards.line_id = merged.line_id
+"""
+
+
 def history_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every version of each sales line, with the time that it was in force."""
     initial = read_table(spark, sf_dir, "sales_history")

@@ -1,5 +1,6 @@
 """Locations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -39,9 +40,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, location = _resolve(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a pattern, sorted."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
@@ -74,13 +76,20 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, refusing to replace one."""
+    """Write a small file by a rename, so that readers see its earlier or its new text, whole."""
     file_system, location = _resolve(spark, path)
+    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    if (address := file_system.getUri()).getScheme() == "file":
+        # The usual local file system would rename a checksum file in a second step.
+        file_system = hadoop.RawLocalFileSystem()
+        file_system.initialize(address, settings)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise LocationError(f"{path} was written by someone else meanwhile")
+    if not file_system.rename(draft, location):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(address, settings).rename(draft, location, options)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -89,15 +98,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-class NewFolder:
-    """A folder that this object makes, and may therefore remove."""
+class TemporaryFolder:
+    """A new folder with a random name that this object makes, and may therefore remove.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._file_system, self._location = _resolve(spark, path)
+    It does not outlast the application.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._file_system, self._location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.path: str = self._location.toString()
         if self._file_system.exists(self._location):
-            raise LocationError(f"{path} exists already")
+            raise LocationError(f"{self.path} exists already")
         self._file_system.mkdirs(self._location)
-        self.path: str = self._location.toString()
+        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -105,14 +118,6 @@ class NewFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-class TemporaryFolder(NewFolder):
-    """A folder with a new, random name, which does not outlast the application."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._file_system.deleteOnExit(self._location)
-
-
 class Checkpoint:
     """Rows that this object has Spark write to a new folder, which it may therefore remove."""
 

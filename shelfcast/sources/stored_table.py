@@ -1,23 +1,18 @@
-"""A Parquet table that can be appended to or upserted, and that a stopped write cannot damage.
+"""A partitioned Parquet table whose writes count wholly or not at all.
 
 ::
 
     <path>/data/_write=<random>/_part=<number>/    rows, never changed once written
-    <path>/versions/0000000001.json                the parts that make up the table
+    <path>/commit.json                             the folders that make up the table
 
-A table with a key is cut into ranges of that key. An upsert rewrites only the parts that its keys
-fall into, and reading is a plain scan. A write counts once its version file exists, and nothing
-that a reader or writer looks at grows with the number of writes. There must be one writer at a
-time.
+Spark cannot replace several partitions at once, so a write goes to a new folder and counts when the
+commit file names it. An update is one Spark job over the partitions that its keys fall into, and
+reading is a plain scan. There must be one writer at a time.
 """
 
 import json
-import time
 import uuid
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,40 +23,24 @@ from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
-PART_ROWS_SETTING = "spark.shelfcast.partRows"
-
-_PART_ROWS = 2_000_000
+# Further ranges share partitions, which bounds the commit file and what an update collects.
 _MAX_PARTS = 4096
-# A table is cut anew when it has grown by this factor, which adds a constant cost to each row.
-_GROWTH = 4
-# This many appended parts of similar size are folded into one.
-_FOLDED_PARTS = 16
 _REMEMBERED_LABELS = 100
 
 
-class _Part(NamedTuple):
-    write: str
-    number: int
-    rows: int
-
+class _Commit(NamedTuple):
+    part_width: int
+    folders: Sequence[str] = ()
+    labels: Sequence[str] = ()
 
-class _Version(NamedTuple):
-    """A part spans 2**shift positions, as was decided when the table had ``cut_at_rows`` rows."""
 
-    number: int = 0
-    parts: Sequence[_Part] = ()
-    labels: Sequence[str] = ()
-    shift: int = 63
-    cut_at_rows: int = 0
+def _commit_file(path: str) -> str:
+    return f"{path}/commit.json"
 
 
 def is_stored_table(spark: SparkSession, path: str) -> bool:
     """Whether a write to a stored table at this path has completed."""
-    return not storage.is_file(spark, path) and storage.exists(spark, _version_file(path, 1))
-
-
-def _version_file(path: str, number: int) -> str:
-    return f"{path}/versions/{number:010d}.json"
+    return not storage.is_file(spark, path) and storage.exists(spark, _commit_file(path))
 
 
 class StoredTable:
@@ -72,11 +51,9 @@ class StoredTable:
         path: The table's folder.
         schema: Its columns, in DDL form.
         key: The columns that ``upsert`` replaces rows by. Without a key, use ``append``.
-        partition_by: A non-null column that each part's files are kept by, if any.
-        position: A whole number computed from the key, close for rows that change together. By
-            default it is a hash of the key.
-        retention: How long readers may go on using a replaced version. After that, this object
-            removes the folders that it wrote itself. For the others, see ``superseded``.
+        partition_by: A non-null column that each partition's files are kept by, if any.
+        position: A whole number computed from the key, close for rows that change together.
+        part_width: The positions in a partition. The first write fixes it for good.
     """
 
     def __init__(
@@ -87,7 +64,7 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: str | None = None,
         position: Column | None = None,
-        retention: timedelta = timedelta(days=1),
+        part_width: int = 1,
     ):
         self.spark = spark
         self.path = path
@@ -95,12 +72,8 @@ class StoredTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = [partition_by] if partition_by else []
-        if position is None:
-            position = F.shiftrightunsigned(F.xxhash64(*key), 1) if key else F.lit(0)
-        self._position = position.cast("long")
-        self._retention = retention
-        self._own_folders: dict[str, storage.NewFolder] = {}
-        self._expiries: dict[str, float] = {}
+        self._position = F.lit(0) if position is None else position
+        self._part_width = part_width
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -108,71 +81,51 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a recent write with this label has completed, so that a retry can skip it."""
-        return label in self._latest().labels
+        return label in self._committed().labels
 
     def version(self) -> list[str]:
         """The folders that make up the table now. They change whenever its rows do."""
-        return [self._folder(part) for part in self._latest().parts]
+        return list(self._committed().folders)
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove between writes."""
-        live = {part.write for part in self._latest().parts}
-        folders = storage.glob(self.spark, f"{self.path}/data/_write=*")
-        return [folder for folder in folders if folder.rpartition("=")[2] not in live]
+        unused = set(self._listed("*")) - set(self.version())
+        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._scan(self._latest().parts)
-
-    def near(self, keys: DataFrame) -> DataFrame:
-        """The rows of the parts that some keys fall into."""
-        version = self._latest()
-        return self._scan(self._split(version, self._part_numbers(keys, version))[0])
+        return self._scan(self.version())
 
-    def far_from(self, keys: DataFrame) -> DataFrame:
-        """The rows that are not ``near`` some keys."""
-        version = self._latest()
-        return self._scan(self._split(version, self._part_numbers(keys, version))[1])
+    def split(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that some keys fall into, and those of the others."""
+        near, far = self._split(keys)[1:]
+        return self._scan(near), self._scan(far)
 
     def untouched_since(self, version: Sequence[str]) -> DataFrame:
-        """The rows of the parts that were already there at an earlier ``version``."""
-        earlier = set(version)
-        return self._scan([part for part in self._latest().parts if self._folder(part) in earlier])
+        """The rows of the folders that were already there at an earlier ``version``."""
+        return self._scan(sorted(set(version) & set(self.version())))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._write_whole(rows.select(*self._columns), self._latest(), label)
+        self._commit(self._write(rows.select(*self._columns), bool(self.key)), label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key."""
-        version, by_size = self._latest(), defaultdict(list)
-        for part in version.parts:
-            by_size[part.rows.bit_length() // 4].append(part)
-        folded = next((alike for alike in by_size.values() if len(alike) >= _FOLDED_PARTS), [])
-        others = [part for part in version.parts if part not in folded]
-        written = self._write(rows.select(*self._columns).union(self._scan(folded)), version)
-        self._commit(version, [*others, *written], label)
+        self._commit([*self.version(), *self._write(rows.select(*self._columns))], label)
 
     def update(
         self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> DataFrame:
-        """Replace the parts that some keys fall into by what ``merge`` makes of their rows.
+        """Replace the partitions that some keys fall into by what ``merge`` makes of their rows.
 
         ``merge`` may add, change or drop only rows with those keys. The written rows are returned,
-        with any further columns that it gave. A table that has outgrown its parts is written whole.
+        with any further columns that it gave.
         """
-        version = self._latest()
-        numbers = self._part_numbers(keys, version)
-        size = sum(part.rows for part in version.parts)
-        if numbers and not 0 < size <= _GROWTH * max(version.cut_at_rows, self._part_rows() // 8):
-            rows = merge(self._scan(version.parts))
-            written = self._write_whole(rows, version, label)
-        else:
-            touched, others = self._split(version, numbers)
-            rows, written = merge(self._scan(touched)), []
-            if numbers:
-                written = self._write(rows, version, many_parts=len(numbers) > 2)
-                self._commit(version, [*others, *written], label)
+        parts, touched, others = self._split(keys)
+        rows, written = merge(self._scan(touched)), []
+        if parts:
+            written = self._write(rows, many_parts=parts > 2)
+            self._commit([*others, *written], label)
         return self._scan(written, rows.schema.toNullable().toDDL())
 
     def upsert(
@@ -189,81 +142,48 @@ class StoredTable:
 
         self.update(keys, merge, label)
 
-    def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so the last is found by bisection, not by listing."""
-
-        def is_absent(number: int) -> bool:
-            return not storage.exists(self.spark, _version_file(self.path, number))
-
-        absent = 1
-        while not is_absent(absent):
-            absent *= 2
-        number = bisect_left(range(1, absent), True, key=is_absent)
-        if number == 0:
-            return _Version()
-        saved = json.loads(storage.read_text(self.spark, _version_file(self.path, number)))
-        return _Version(**{**saved, "parts": [_Part(*part) for part in saved["parts"]]})
-
-    def _part_rows(self) -> int:
-        return int(self.spark.conf.get(PART_ROWS_SETTING, str(_PART_ROWS)))
-
-    def _write_whole(self, rows: DataFrame, version: _Version, label: str | None) -> list[_Part]:
-        """Choose the width of parts for these rows, ignoring outlying positions, and write them."""
-        if self.key:
-            usual_range = F.percentile_approx(self._position, [0.01, 0.99])
-            count, ends = rows.agg(F.count("*"), usual_range).first()
-            part_rows = max(self._part_rows(), count * _GROWTH // _MAX_PARTS)
-            width = (ends[1] - ends[0] + 1) * part_rows // count if count else 0
-            version = version._replace(shift=min(width.bit_length(), 63), cut_at_rows=count)
-        written = self._write(rows, version, many_parts=version.cut_at_rows > self._part_rows())
-        self._commit(version, written, label)
-        return written
-
-    def _part(self, version: _Version) -> Column:
-        return F.pmod(F.shiftright(self._position, version.shift), F.lit(_MAX_PARTS)).cast("int")
-
-    def _part_numbers(self, keys: DataFrame, version: _Version) -> set[int]:
-        return {number for (number,) in keys.select(self._part(version)).distinct().collect()}
-
-    @staticmethod
-    def _split(version: _Version, numbers: set[int]) -> tuple[list[_Part], list[_Part]]:
-        touched = [part for part in version.parts if part.number in numbers]
-        return touched, [part for part in version.parts if part.number not in numbers]
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/data/_write={part.write}/_part={part.number}"
-
-    def _scan(self, parts: Sequence[_Part], schema: str | None = None) -> DataFrame:
+    def _committed(self) -> _Commit:
+        if not self.exists():
+            return _Commit(self._part_width)
+        return _Commit(**json.loads(storage.read_text(self.spark, _commit_file(self.path))))
+
+    def _commit(self, folders: Sequence[str], label: str | None) -> None:
+        part_width, _, labels = self._committed()
+        labels = [*labels, label][-_REMEMBERED_LABELS:] if label else labels
+        text = json.dumps(_Commit(part_width, folders, labels)._asdict())
+        storage.publish_text(self.spark, _commit_file(self.path), text)
+
+    def _part(self) -> Column:
+        stretch = F.call_function("div", self._position, F.lit(self._committed().part_width))
+        return F.pmod(stretch, F.lit(_MAX_PARTS)).cast("int")
+
+    def _split(self, keys: DataFrame) -> tuple[int, list[str], list[str]]:
+        """How many partitions some keys fall into, the folders of those, and the other folders."""
+        parts = {f"_part={part}" for (part,) in keys.select(self._part()).distinct().collect()}
+        folders = self.version()
+        touched = [folder for folder in folders if folder.partition("/")[2] in parts]
+        return len(parts), touched, sorted(set(folders) - set(touched))
+
+    def _listed(self, write: str) -> list[str]:
+        paths = storage.glob(self.spark, f"{self.path}/data", f"_write={write}/_part=*")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
+
+    def _scan(self, folders: Sequence[str], schema: str | None = None) -> DataFrame:
         schema = schema or self._schema
-        if not parts:
+        if not folders:
             return small_table(self.spark, [], schema)
-        folders = [self._folder(part) for part in parts]
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
         with_folders = f"{schema}, _write string, _part int"
-        rows = self.spark.read.load(folders, "parquet", with_folders, basePath=f"{self.path}/data")
+        rows = self.spark.read.load(paths, "parquet", with_folders, basePath=f"{self.path}/data")
         # Spark files the empty text under the same folder as null.
         rows = rows.fillna("", self._partition_by) if self._partition_by else rows
         return rows.select(*StructType.fromDDL(schema).names)
 
-    def _write(self, rows: DataFrame, version: _Version, many_parts: bool = False) -> list[_Part]:
+    def _write(self, rows: DataFrame, many_parts: bool = False) -> list[str]:
         write, by = uuid.uuid4().hex, ["_part", *self._partition_by]
-        folder = storage.NewFolder(self.spark, f"{self.path}/data/_write={write}")
-        self._own_folders[write] = folder
-        rows = rows.withColumn("_part", self._part(version))
+        rows = rows.withColumn("_part", self._part())
         if many_parts:
-            # Otherwise every task would write a small file into every part.
+            # Otherwise every task would write a small file into every partition.
             rows = rows.hint("rebalance", *by)
-        rows.write.partitionBy(*by).parquet(folder.path, mode="append")
-        sizes = self.spark.read.schema(rows.schema).parquet(folder.path).groupBy("_part").count()
-        return [_Part(write, *size) for size in sorted(sizes.collect())]
-
-    def _commit(self, version: _Version, parts: Sequence[_Part], label: str | None) -> None:
-        labels = [*version.labels, label][-_REMEMBERED_LABELS:] if label else version.labels
-        version = version._replace(number=version.number + 1, parts=parts, labels=labels)
-        text = json.dumps(version._asdict())
-        storage.publish_text(self.spark, _version_file(self.path, version.number), text)
-
-        now = time.monotonic()
-        for write in self._own_folders.keys() - {part.write for part in parts}:
-            if self._expiries.setdefault(write, now + self._retention.total_seconds()) <= now:
-                self._own_folders.pop(write).remove()
-                del self._expiries[write]
+        rows.write.partitionBy(*by).parquet(f"{self.path}/data/_write={write}")
+        return self._listed(write)

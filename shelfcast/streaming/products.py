@@ -10,15 +10,16 @@ from shelfcast.operators.history import STORE_PRODUCT, as_history, product_lines
 from shelfcast.operators.product_state import STATE_SCHEMA, merge_states, product_states
 from shelfcast.operators.spells import SPELL_SCHEMA, join_spells, spell_pieces
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.running import fold_into, start_batches, start_first_deliveries
+from shelfcast.streaming.running import Summaries, fold_into, start_batches, start_first_deliveries
 
 _WEEKLY_SCHEMA = "sku bigint, week_start date, lines bigint, qty double, max_qty double"
+_DAYS_PER_PART = 91
 
 
 def weekly_demand_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that ``keep_weekly_demand`` maintains."""
-    key, week = ["sku", "week_start"], F.unix_date("week_start")
-    return StoredTable(spark, f"{folder}/weekly_demand", _WEEKLY_SCHEMA, key, position=week)
+    path, key, day = f"{folder}/weekly_demand", ["sku", "week_start"], F.unix_date("week_start")
+    return StoredTable(spark, path, _WEEKLY_SCHEMA, key, position=day, part_width=_DAYS_PER_PART)
 
 
 def _weekly_totals(weeks: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def keep_weekly_demand(feed: DataFrame, folder: str, every: str | None = None) -
     return start_first_deliveries(lines, apply, f"{folder}/checkpoint", every)
 
 
-def product_state_table(spark: SparkSession, folder: str) -> StoredTable:
+def product_state_table(spark: SparkSession, folder: str) -> Summaries:
     """The table that ``keep_product_states`` maintains."""
-    return StoredTable(spark, f"{folder}/product_states", STATE_SCHEMA, key=STORE_PRODUCT)
+    return Summaries(StoredTable(spark, f"{folder}/product_states", STATE_SCHEMA), merge_states)
 
 
 def keep_product_states(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -51,14 +52,14 @@ def keep_product_states(lines: DataFrame, folder: str, every: str | None = None)
     table = product_state_table(lines.sparkSession, folder)
 
     def apply(batch: DataFrame, label: str) -> None:
-        fold_into(table, product_states(as_history(batch)), merge_states, label)
+        table.add(product_states(as_history(batch)), label)
 
     return start_batches(lines, apply, f"{folder}/checkpoint", every)
 
 
-def spell_table(spark: SparkSession, folder: str) -> StoredTable:
+def spell_table(spark: SparkSession, folder: str) -> Summaries:
     """The table that ``keep_selling_spells`` maintains, a product's spells at a time."""
-    return StoredTable(spark, f"{folder}/spells", SPELL_SCHEMA, key=STORE_PRODUCT)
+    return Summaries(StoredTable(spark, f"{folder}/spells", SPELL_SCHEMA), join_spells)
 
 
 def keep_selling_spells(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -66,7 +67,7 @@ def keep_selling_spells(lines: DataFrame, folder: str, every: str | None = None)
     table = spell_table(lines.sparkSession, folder)
 
     def apply(batch: DataFrame, label: str) -> None:
-        fold_into(table, spell_pieces(batch), join_spells, label)
+        table.add(spell_pieces(batch), label)
 
     sales = as_history(lines).select(*STORE_PRODUCT, "sold_at", "qty")
     return start_batches(sales, apply, f"{folder}/checkpoint", every)

@@ -73,7 +73,7 @@ def keep_top_products(lines: DataFrame, folder: str, every: str | None = None) -
     """Keep each store's ten best sellers of its last six months current."""
     spark = lines.sparkSession
     anchors = StoredTable(spark, f"{folder}/anchors", _ANCHORS_SCHEMA)
-    month = F.unix_date("month_start")
+    month = 12 * F.year("month_start") + F.month("month_start")
     months = StoredTable(spark, f"{folder}/months", _MONTHS_SCHEMA, _PRODUCT_MONTH, position=month)
     sales = StoredTable(spark, f"{folder}/sales", _SALES_SCHEMA, partition_by="month_start")
     ranking = ranking_table(spark, folder)

@@ -6,6 +6,7 @@ Each keeps its checkpoint and its tables in one folder, and resumes from there a
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,32 @@ def fold_into(
     table.update(keys, fold, label)
 
 
+@dataclass(frozen=True)
+class Summaries:
+    """A stored table of partial results that ``merge`` combines, for keys without any locality.
+
+    A batch touches products all over the catalogue, so it only appends its own partial results and
+    reads nothing. Every ``merge_every`` batches they are replaced by their merged form.
+    """
+
+    table: StoredTable
+    merge: Callable[[DataFrame], DataFrame]
+    merge_every: int = 64
+
+    def read(self) -> DataFrame:
+        """The results of all batches so far."""
+        return self.merge(self.table.read())
+
+    def add(self, partials: DataFrame, label: str) -> None:
+        """Store a batch's partial results, unless that is already done."""
+        if self.table.has(label):
+            return
+        if len(self.table.version()) < self.merge_every:
+            self.table.append(partials, label)
+        else:
+            self.table.replace(self.merge(self.table.read().unionByName(partials)), label)
+
+
 def start_first_deliveries(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:

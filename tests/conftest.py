@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.jobs.history import PART_ROWS_SETTING
 from shelfcast.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from shelfcast.session import build_session
-from shelfcast.sources.stored_table import PART_ROWS_SETTING
 from tests import odd_tables
 from tests.support import assert_scales, session_settings, write_tables
 

@@ -1,6 +1,6 @@
 """Stored tables, and the jobs that keep a history, its features and its dictionary in them."""
 
-from datetime import timedelta
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfcast.errors import LocationError
+from shelfcast.errors import LocationError, MissingOutputError
 from shelfcast.jobs import history as jobs
 from shelfcast.operators.corrections import rolling_features
 from shelfcast.operators.history import as_history, of_store
@@ -75,30 +75,26 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, stored, monkeypa
     assert stored.has("monday") and (1, "007", 5.0) in rows_of(stored.read())
 
 
-def test_many_appends_are_folded_and_nothing_is_listed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "glob", stop)
-    log, rows = StoredTable(spark, str(tmp_path), SCHEMA), [(n, "a", 1.0) for n in range(18)]
+def test_an_append_rewrites_nothing_and_a_reader_lists_nothing(spark, tmp_path, monkeypatch):
+    log, rows = StoredTable(spark, str(tmp_path), SCHEMA), [(n, "a", 1.0) for n in range(3)]
     for row in rows:
         log.append(table(spark, [row], SCHEMA), f"batch{row[0]}")
-    assert len(log.version()) == 2 and log.has("batch0")
+    assert not log.superseded() and sorted(x.name for x in tmp_path.iterdir())[0] == "commit.json"
+    monkeypatch.setattr(storage, "glob", stop)
+    assert len(log.version()) == 3 and log.has("batch0")
     assert_same_rows(log.read(), rows)
 
 
-def test_a_writer_removes_only_its_own_superseded_folders(spark, stored):
-    [inherited] = Path(stored.path).glob("data/*")
-    writer = StoredTable(spark, stored.path, SCHEMA, ["id"], "store", retention=timedelta(0))
-    for number in range(3):
-        writer.upsert(table(spark, [(2, "", float(number))], SCHEMA))
-    assert [Path(folder).name for folder in writer.superseded()] == [inherited.name]
-    assert_same_rows(stored.read(), [(1, "007", 1.0), (2, "", 2.0), (3, "a/b", 3.0)])
-
+def test_partitions_stay_as_first_written_and_replaced_ones_are_listed(spark, tmp_path):
+    def opened(width):
+        return StoredTable(spark, str(tmp_path), SCHEMA, ["id"], None, F.col("id"), width)
 
-def test_a_growing_table_is_cut_into_more_parts(spark, stored, as_if_large):
-    rows = [(number, "007", 1.0) for number in range(1, 3000)]
-    stored.upsert(table(spark, rows[:-1], SCHEMA))
-    stored.upsert(table(spark, rows[-1:], SCHEMA))
-    assert 8 <= len(stored.version()) <= 32
-    assert_same_rows(stored.read(), rows)
+    rows = [(number, "a", 1.0) for number in range(-15, 30)]
+    opened(10).replace(table(spark, rows, SCHEMA))
+    opened(7).upsert(table(spark, [(29, "b", 2.0)], SCHEMA))
+    assert_same_rows(opened(7).read(), [*rows[:-1], (29, "b", 2.0)])
+    [replaced] = map(Path, opened(7).superseded())
+    assert replaced.name == "_part=2" and data_files(replaced)
 
 
 def test_a_merge_neither_shuffles_nor_rewrites_untouched_parts(
@@ -150,6 +146,40 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, inputs, odd_folder,
     assert data_files(tmp_path) == written
 
 
+def test_withdrawals_in_any_order_again_and_through_a_stop(spark, tmp_path, monkeypatch):
+    def exported(seq, month, line_id, qty, store="shop"):
+        time = at(f"2024-{month:02d}-30 23:59")
+        return seq, store, time, line_id, None, "1/9/2024", None, "ABC1", qty, "1", "1"
+
+    def withdraw(month):
+        days = date(2024, month, 1), date(2024, month, 30)
+        return jobs.withdraw_exports(spark, history.path, "shop", *days, initial, exports)
+
+    initial = table(spark, [(n, "shop", None, "ABC1", None, 1.0) for n in (1, 2)], "sales_history")
+    rows = [(1, 5, 1, "5"), (2, 6, 1, "6"), (3, 4, 3, "4"), (4, 4, 3, None), (5, 6, 3, "6")]
+    rows += [(6, 6, 4, "6"), (7, 6, 2, "6"), (8, 6, 2, "7", "Shop")]
+    exports = table(spark, [exported(*row) for row in rows], "export_lines")
+    history = jobs.open_history(spark, str(tmp_path / "history"))
+    with pytest.raises(MissingOutputError):
+        withdraw(6)
+    jobs.upsert_exports(jobs.open_history(spark, history.path, initial), exports)
+    before = rows_of(history.read())
+    assert withdraw(5).where("action <> 'kept'").isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "update", stop)
+        withdraw(6)
+    assert_same_rows(history.read(), before)
+
+    actions = [(1, "restored", -5.0), (2, "kept", 0.0), (3, "restored", -2.0), (4, "removed", -6.0)]
+    assert_same_rows(withdraw(6).select("line_id", "action", "qty_change"), actions)
+    written = data_files(tmp_path)
+    withdraw(6)
+    jobs.upsert_exports(history, exports)
+    assert data_files(tmp_path) == written
+    lines = jobs.stored_history(spark, history.path).select("line_id", "qty")
+    assert_same_rows(lines, [(1, 1.0), (2, 7.0), (3, 4.0)])
+
+
 def test_versions_can_be_loaded_in_any_order_and_restore_an_earlier_history(
     spark, inputs, odd_folder, tmp_path
 ):

@@ -1,5 +1,6 @@
 """Streams fed out of order, in several batches, through a restart and a replayed batch."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.jobs.history import open_history
 from shelfcast.operators.baselines import baseline_quantities
 from shelfcast.operators.history import as_history
+from shelfcast.operators.product_state import product_states
 from shelfcast.plans import streams as plans
 from shelfcast.plans.cleaning import CLEAN_SALES_SQL, REJECTED_EXPORT_LINES_SQL
 from shelfcast.sources.stored_table import StoredTable
@@ -26,6 +28,7 @@ from tests.support import (
     run_sql,
     shared_folder_at,
     stop,
+    table,
 )
 
 pytestmark = pytest.mark.usefixtures("must_scale")
@@ -130,6 +133,22 @@ def sale(line_id, time, pno="AAA1"):
     return line_id, "shop", at(time), pno, None, 2.0
 
 
+def test_a_small_batch_writes_only_the_states_of_its_own_products(spark, tmp_path):
+    states = replace(products.product_state_table(spark, str(tmp_path)), merge_every=2)
+    sales = [sale(number, "2024-01-01", f"AAA{number % 100}") for number in range(102)]
+
+    def states_of(lines):
+        return product_states(as_history(table(spark, lines, "sales_history")))
+
+    states.add(states_of(sales[:100]), "first")
+    states.add(states_of(sales[100:101]), "second")
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) == 101
+    for _ in range(2):
+        states.add(states_of(sales[101:]), "third")
+    assert states.table.read().count() == 100
+    assert_same_rows(states.read(), states_of(sales))
+
+
 def test_a_late_line_exactly_28_days_from_two_spells_joins_them(spark, tmp_path):
     feed = Feed(spark, tmp_path, "sales_history")
     spells = products.spell_table(spark, feed.folder)
