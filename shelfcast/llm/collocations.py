@@ -52,7 +52,7 @@ class PhraseSettings:
         top: How many phrases of each language are returned.
         absorbed_percent: A phrase is dropped if a longer frequent phrase that holds it has at
             least so many percent of its count.
-        listed_words: How many words are numbered by a broadcast list, of 8 bytes each.
+        listed_words: The most words that are numbered by a broadcast list, of 8 bytes each.
         trie_slots: The size at which a task spills its trie.
         partition_entries: The most entries of runs that a task merges.
     """
@@ -308,10 +308,12 @@ def find_collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings
         counts = materialize(_word_counts(texts))
         words = counts.where(F.col("count") >= settings.min_count)
         distinct, occurrences = words.agg(F.count("*"), F.sum("count")).first()
-        commonest = words.select("hash", "count").orderBy(F.desc("count"), "hash")
-        listed = commonest.limit(min(distinct, settings.listed_words)).toArrow()["hash"]
+        is_complete = distinct <= settings.listed_words
+        # Fewer than n words can each have more than an nth of all occurrences.
+        beyond = 0 if is_complete else occurrences // max(settings.listed_words, 1)
+        commonest = words.where(F.col("count") > beyond).select("hash", "count").toArrow()
+        listed = commonest.sort_by([("count", "descending"), ("hash", "ascending")])["hash"]
         partitions = _partitions(occurrences or 0, settings)
-        is_complete = len(listed) == distinct
         runs = _spilled_runs(texts, listed.combine_chunks(), is_complete, partitions, settings)
         phrases = materialize(_frequent_phrases(runs, 2, settings))
 

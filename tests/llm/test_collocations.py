@@ -73,6 +73,7 @@ def test_the_trie_bursts_and_counts_like_a_dictionary(largest):
     [
         PhraseSettings(min_count=3, top=300),
         PhraseSettings(min_count=2, max_words=3, absorbed_percent=60, listed_words=9, trie_slots=1),
+        PhraseSettings(min_count=2, listed_words=180),
     ],
 )
 def test_ranks_scores_and_ties(spark, settings):
