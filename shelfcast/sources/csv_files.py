@@ -17,14 +17,14 @@ from shelfcast.schemas import EXPORT_HEADERS, SOURCE_FILE, by_header, history_he
 from shelfcast.session import size_setting
 from shelfcast.sources import csv_records, storage
 from shelfcast.sources.csv_records import POSITION, SPLIT
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Unless it is told the separator, Spark also rewrites the line breaks within quotes.
 QUOTED_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
 
-RECORDS_PER_PART = 4096
+RECORDS_PER_PART = 1024
 """The records in one row of a table of deliveries, for a file that is too large for a row."""
 
 # Splitting a file that is one value takes many times its size in memory.
@@ -173,7 +173,8 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     text = reader.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > limit)
     lines = csv_records.with_positions(text).withColumn(SOURCE_FILE, path)
     parts = csv_records.file_parts(_numbered(lines), RECORDS_PER_PART)
-    parts = materialize(parts.withColumnRenamed(SOURCE_FILE, "path"))
+    # Parquet would read thousands of these large values at a time.
+    parts = checkpoint(parts.withColumnRenamed(SOURCE_FILE, "path"))
     return parts.unionByName(whole, allowMissingColumns=True).fillna(0)
 
 
