@@ -200,7 +200,7 @@ def fold_case(texts: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class Spans:
-    """Non-empty stretches of texts, such as words, in order and without overlap."""
+    """Non-empty stretches of texts, such as words, in order."""
 
     texts: Ragged
     starts: np.ndarray
@@ -227,7 +227,7 @@ class Spans:
         return self.by_text(Ragged(parts, offsets_of(steps)).reduce(np.add))
 
     def dictionary(self) -> tuple[pa.Array, Ragged]:
-        """The distinct spans as binary values, and each span's index among them."""
+        """The distinct spans as binary values, and each span's index among them. None overlap."""
         bounds = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
         with_gaps = Ragged(self.texts.values, bounds).to_binary()
         encoded = with_gaps.take(np.arange(1, len(with_gaps), 2)).dictionary_encode()

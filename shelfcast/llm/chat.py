@@ -29,7 +29,7 @@ from pyspark.sql.types import DataType
 from shelfcast.llm.frames import prepare_workers
 from shelfcast.operators.blocks import max_before, sum_after, sum_before, with_running_totals
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 _START, _END = 0, -1
 _PLAN = (
@@ -254,7 +254,8 @@ def _in_parts(turns: DataFrame, rules: TurnRules, sizes: PartSizes) -> DataFrame
     cut = F.call_function("div", start, F.lit(sizes.part_bytes)).alias("cut")
 
     turn = F.struct("number", "code", "before", "after", "text")
-    parts = materialize(
+    # Parquet would read thousands of these large rows at a time.
+    parts = checkpoint(
         numbered.join(steps.drop("offset"), ["conv_id", "number"])
         .groupBy("conv_id", cut)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))

@@ -69,6 +69,10 @@ class PassSettings:
     passes_per_sort: int = 3
     block_rows: int = 1000
 
+    def __post_init__(self) -> None:
+        if self.window < 3 or not 0 < self.target_recall < 1:
+            raise ValueError("a window has at least 3 vectors, and a recall lies between 0 and 1")
+
     def prefix_bits(self, vectors: int) -> int:
         """The length of the key prefix whose runs hold at most half a window on average."""
         return math.ceil(math.log2(max(2 * vectors / self.window, 1)))
