@@ -170,13 +170,16 @@ def test_a_history_of_free_form_dates_ranks_and_forecasts_like_its_typed_twin(
     assert data_files(tmp_path / "out") == written
 
 
-def test_saved_models_also_take_free_form_dates(spark, sales, typed_forecast, tmp_path):
+def test_saved_models_also_take_free_form_dates(spark, sales, tmp_path):
     lines = [(time.strftime("%d/%m/%Y %H:%M"), *rest) for _, _, time, *rest in sales]
     printed = table(spark, lines, "Date string, PNo string, Memo string, Qty double")
     models = str(tmp_path / "models")
     forecasting.train_models(printed, models, settings=SMALL_MODELS, date_formats=ANY_FORM)
     forecast = forecasting.forecast_from_saved_models(printed, models, MONDAY, MONDAY, ANY_FORM)
-    assert_same_rows(forecast.select(*typed_forecast.columns), typed_forecast)
+    typed = table(spark, sales, "sales_history")
+    expected = rows_of(forecasting.forecast_from_saved_models(typed, models, MONDAY, MONDAY))
+    assert len(expected) == 12 and all(None not in row for row in expected)
+    assert_same_rows(forecast, expected)
 
 
 def test_onboarding_reads_each_export_in_its_own_form(
