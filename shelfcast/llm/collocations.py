@@ -2,25 +2,27 @@
 
 1. One pass counts the words. The most frequent ones are numbered by a bounded, broadcast list, and
    any others by a hash. If the list holds all frequent words, the others just end a phrase.
-2. A second pass counts, for each position, only the longest phrase that starts there, in one
-   HAT-trie for each task. A full trie is spilled: each subtree under two words goes whole to one
-   *prefix partition*, as part of a sorted, packed run.
-3. The runs of each partition are merged. A phrase's count is then the sum over its subtree, so
+2. A second pass counts the pairs of words, in one HAT-trie for each task. A full trie is spilled:
+   each subtree goes whole to one *prefix partition*, as part of a sorted, packed run.
+3. A phrase is no more frequent than any pair in it. A third pass therefore ends phrases at the
+   pairs that a Bloom filter of the frequent ones rules out, and counts in the same way, for each
+   position, only the longest phrase that starts there. Its subtrees lie under three words.
+4. The runs of each partition are merged. A phrase's count is then the sum over its subtree, so
    only the frequent phrases ever become rows.
-4. A partition that is too large for a task, as under a very frequent pair of words, is never
+5. A partition that is too large for a task, as under a very frequent start of phrases, is never
    gathered. Its runs give partial counts of their roots, and are dealt out again by one more word.
-5. Joins of the frequent phrases with their own parts give the scores.
+6. Joins of the frequent phrases with their own parts give the scores.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Ragged, Spans, mix, multipliers, offsets_of, translate
@@ -28,7 +30,7 @@ from shelfcast.llm.frames import Columns, in_slices, map_partitions, map_slices,
 from shelfcast.llm.hat_trie import HatTrie, sorted_order
 from shelfcast.llm.links import apply_to_groups, freeing_shuffles
 from shelfcast.operators.lookup import join_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _IN_WORD, _SPACE, _STOP = range(3)
 _CLASSES = bytes(
@@ -37,14 +39,20 @@ _CLASSES = bytes(
 )
 _COUNTS = "ids array<long>, count long"
 _SLICE_BYTES = 2**21
+_INSERTED_KEYS = 2**17
 # Partitions are planned this much smaller than their limit, since subtrees differ in size.
 _HEADROOM = 4
 _RANKING_SALTS = 256
+# With so many in each 64-bit cell, a filter lets about one in a hundred other pairs pass.
+_PAIRS_PER_CELL = 4
+
+_WordReader = Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]
+"""From languages and texts to their words' ids, and for each gap whether phrases end there."""
 
 
 @dataclass(frozen=True)
 class PhraseSettings:
-    """Which phrases are wanted. The last three settings bound memory, and change no result.
+    """Which phrases are wanted. The last four settings bound memory, and change no result.
 
     Attributes:
         min_count: How often a phrase must occur in its language.
@@ -53,6 +61,7 @@ class PhraseSettings:
         absorbed_percent: A phrase is dropped if a longer frequent phrase that holds it has at
             least so many percent of its count.
         listed_words: The most words that are numbered by a broadcast list, of 8 bytes each.
+        filter_cells: The largest size of the broadcast filter of pairs, in cells of 8 bytes.
         trie_slots: The size at which a task spills its trie.
         partition_entries: The most entries of runs that a task merges.
     """
@@ -62,6 +71,7 @@ class PhraseSettings:
     top: int = 2000
     absorbed_percent: int = 100
     listed_words: int = 1_000_000
+    filter_cells: int = 2**22
     trie_slots: int = 2**21
     partition_entries: int = 1_500_000
 
@@ -122,9 +132,13 @@ def _unpacked(runs: pa.Array) -> np.ndarray:
     return numbers
 
 
+def _row_hashes(keys: np.ndarray) -> np.ndarray:
+    return mix(keys.astype(np.uint64) @ multipliers(keys.shape[1], seed=6))
+
+
 def _runs(keys: np.ndarray, counts: np.ndarray, depth: int, partitions: int) -> Columns:
     """Deal sorted keys into one sorted run for each partition of their first ``depth`` words."""
-    roots = mix(keys[:, :depth].astype(np.uint64) @ multipliers(depth, seed=6))
+    roots = _row_hashes(keys[:, :depth])
     homes = (roots % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
     order = np.argsort(homes, kind="stable")
     used, entries = Ragged(homes[order], np.array([0, len(order)])).run_lengths()
@@ -159,35 +173,72 @@ def _subtree_counts(runs: pa.RecordBatch, lengths: range, min_count: int) -> Col
     return [pa.concat_arrays(phrases), np.concatenate(totals)]
 
 
-def _longest_phrases(ids: np.ndarray, is_end: np.ndarray, max_words: int) -> np.ndarray:
-    """The words from each position on, up to an end or an id of 0, if they are two or more."""
-    keys = np.zeros((max_words, len(ids)), ids.dtype)
+def _word_reader(spark: SparkSession, listed: pa.Array, is_complete: bool) -> _WordReader:
+    """Number words by a list. If it ``is_complete``, the others are too rare, and get the id 0."""
+    shared = spark.sparkContext.broadcast(listed)
+
+    def read(languages: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        _, words, is_end = _words(languages, texts)
+        ids = pc.index_in(words.values, shared.value).fill_null(-1).to_numpy() + 1
+        return ids if is_complete else np.where(ids > 0, ids, words.values), is_end
+
+    return read
+
+
+def _filter_places(pairs: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of a Bloom filter that each pair of ids falls into, and its three bits there."""
+    draws = _row_hashes(pairs).view(np.int64)
+    bits = [1 << (draws >> start & 63) for start in (46, 52, 58)]
+    return draws % cells, reduce(np.bitwise_or, bits)
+
+
+def _ending_at_rare_pairs(read: _WordReader, frequent: DataFrame, cells: int) -> _WordReader:
+    """Also end phrases between two words that are surely none of the frequent pairs."""
+
+    def place(lists: pa.Array) -> Columns:
+        return _filter_places(Ragged.of_lists(lists).values.reshape(-1, 2), cells)
+
+    places = map_slices(frequent.select("ids"), place, "cell int, bits long")
+    used = places.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    marks = np.zeros(cells, np.int64)
+    marks[used["cell"].to_numpy()] = used["bits"].to_numpy()
+    shared = frequent.sparkSession.sparkContext.broadcast(marks)
+
+    def narrowed(languages: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, is_end = read(languages, texts)
+        homes, bits = _filter_places(np.column_stack([ids[:-1], ids[1:]]), cells)
+        is_end[1:-1] |= shared.value[homes] & bits != bits
+        return ids, is_end
+
+    return narrowed
+
+
+def _longest_phrases(ids: np.ndarray, is_end: np.ndarray, least: int, most: int) -> np.ndarray:
+    """The words from each position on, up to an end or an id of 0, if they are enough."""
+    keys = np.zeros((most, len(ids)), ids.dtype)
     keys[0], following = ids, ids * ~is_end[:-1]
-    for place in range(1, max_words):
+    for place in range(1, most):
         keys[place, :-place] = following[place:] * (keys[place - 1, :-place] > 0)
-    return np.ascontiguousarray(keys.compress(keys[1] > 0, axis=1).T)
+    return np.ascontiguousarray(keys.compress(keys[least - 1] > 0, axis=1).T)
 
 
 def _spilled_runs(
-    texts: DataFrame, listed: pa.Array, is_complete: bool, partitions: int, settings: PhraseSettings
+    texts: DataFrame, read: _WordReader, depth: int, partitions: int, settings: PhraseSettings
 ) -> DataFrame:
-    """Count in tries. If the list ``is_complete``, no other word is in any frequent phrase."""
-    shared = texts.sparkSession.sparkContext.broadcast(listed)
-    dtype = np.int32 if is_complete else np.int64
+    """Count the phrases of ``depth`` words or more in tries, and spill them by that many words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trie = HatTrie(settings.max_words, dtype)
-        for languages, batch in in_slices(batches, _SLICE_BYTES):
-            _, words, is_end = _words(languages, batch)
-            ids = pc.index_in(words.values, shared.value).fill_null(-1).to_numpy() + 1
-            ids = ids if is_complete else np.where(ids > 0, ids, words.values)
-            keys, step = _longest_phrases(ids, is_end, settings.max_words), 2**17
-            for start in range(0, len(keys), step):
-                trie.add(keys[start : start + step])
+        trie = None
+        for columns in in_slices(batches, _SLICE_BYTES):
+            keys = _longest_phrases(*read(*columns), depth, settings.max_words)
+            for start in range(0, len(keys), _INSERTED_KEYS):
+                trie = trie or HatTrie(settings.max_words, keys.dtype)
+                trie.add(keys[start : start + _INSERTED_KEYS])
                 if trie.capacity >= settings.trie_slots:
-                    items, trie = trie.items(), HatTrie(settings.max_words, dtype)
-                    yield _runs(*items, 2, partitions)
-        yield _runs(*trie.items(), 2, partitions)
+                    items, trie = trie.items(), None
+                    yield _runs(*items, depth, partitions)
+        if trie:
+            yield _runs(*trie.items(), depth, partitions)
 
     return map_partitions(texts.drop("lang"), count, settings.run_schema)
 
@@ -225,6 +276,35 @@ def _frequent_phrases(runs: DataFrame, depth: int, settings: PhraseSettings) ->
     return reduce(DataFrame.union, found)
 
 
+def _counted(
+    texts: DataFrame, read: _WordReader, depth: int, starts: int, settings: PhraseSettings
+) -> DataFrame:
+    """One pass for phrases of ``depth`` words or more, which have about so many ``starts``.
+
+    The frequent ones are stored, and their runs are removed at once.
+    """
+    runs = _spilled_runs(texts, read, depth, _partitions(starts, settings), settings)
+    path = f"{scratch_folder(texts.sparkSession, 'phrases')}/rows"
+    with scratch_scope():
+        _frequent_phrases(runs, depth, settings).write.parquet(path)
+    return texts.sparkSession.read.schema(_COUNTS).parquet(path)
+
+
+def _all_frequent(
+    texts: DataFrame, read: _WordReader, words: int, settings: PhraseSettings
+) -> DataFrame:
+    """The frequent pairs among so many frequent words, and the longer phrases made of them."""
+    pairs = _counted(texts, read, 2, words, replace(settings, max_words=2))
+    distinct, occurrences = pairs.agg(F.count("*"), F.sum("count")).first()
+    if not distinct or settings.max_words == 2:
+        return pairs
+    cells = math.ceil(distinct / _PAIRS_PER_CELL)
+    # An overfull filter lets the other pairs pass too.
+    starts = occurrences if cells <= settings.filter_cells else words
+    narrowed = _ending_at_rare_pairs(read, pairs, min(cells, settings.filter_cells))
+    return pairs.union(_counted(texts, narrowed, 3, starts, settings))
+
+
 def _unabsorbed(phrases: DataFrame, percent: int) -> DataFrame:
     """Whatever longer phrase absorbs one, a phrase with just one more word does so too."""
     ids, length = F.col("ids"), F.size("ids")
@@ -313,9 +393,8 @@ def find_collocations(docs: DataFrame, settings: PhraseSettings = PhraseSettings
         beyond = 0 if is_complete else occurrences // max(settings.listed_words, 1)
         commonest = words.where(F.col("count") > beyond).select("hash", "count").toArrow()
         listed = commonest.sort_by([("count", "descending"), ("hash", "ascending")])["hash"]
-        partitions = _partitions(occurrences or 0, settings)
-        runs = _spilled_runs(texts, listed.combine_chunks(), is_complete, partitions, settings)
-        phrases = materialize(_frequent_phrases(runs, 2, settings))
+        read = _word_reader(spark, listed.combine_chunks(), is_complete)
+        phrases = _all_frequent(texts, read, occurrences or 0, settings)
 
     numbers = pa.table({"hash": listed, "number": np.arange(1, len(listed) + 1)})
     numbered = words.join(F.broadcast(spark.createDataFrame(numbers)), "hash", "left")

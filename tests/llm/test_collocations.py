@@ -74,6 +74,8 @@ def test_the_trie_bursts_and_counts_like_a_dictionary(largest):
         PhraseSettings(min_count=3, top=300),
         PhraseSettings(min_count=2, max_words=3, absorbed_percent=60, listed_words=9, trie_slots=1),
         PhraseSettings(min_count=2, listed_words=180),
+        PhraseSettings(min_count=3, filter_cells=1),
+        PhraseSettings(min_count=3, max_words=2),
     ],
 )
 def test_ranks_scores_and_ties(spark, settings):
@@ -98,6 +100,38 @@ def test_a_pair_that_starts_a_third_of_all_phrases_fills_no_task(spark, as_if_la
     assert max(merged) <= settings.partition_entries
 
 
+def test_only_phrases_of_frequent_pairs_are_spilled(spark, monkeypatch):
+    spilled, merge = {}, collocations._frequent_phrases
+
+    def measuring(runs, depth, settings):
+        spilled[depth] = runs.agg(F.sum("entries")).first()[0]
+        return merge(runs, depth, settings)
+
+    monkeypatch.setattr(collocations, "_frequent_phrases", measuring)
+    random = Random(2)
+    words = [f"w{number}" for number in range(300)]
+    rows = [("en", " ".join([*random.choices(words, k=50), "as well as"])) for _ in range(400)]
+    settings = PhraseSettings(min_count=20)
+    found = find_collocations(table(spark, rows, SCHEMA), settings)
+    assert_same_rows(found, brute_force(rows, settings))
+    assert 0 < spilled[3] < spilled[2] / 100
+
+
+def test_a_triple_that_starts_many_frequent_phrases_is_dealt_out_again(spark, monkeypatch):
+    depths, merge = [], collocations._frequent_phrases
+
+    def recording(runs, depth, settings):
+        depths.append(depth)
+        return merge(runs, depth, settings)
+
+    monkeypatch.setattr(collocations, "_frequent_phrases", recording)
+    rows = [("en", f"one of the w{number % 400}") for number in range(1300)]
+    settings = PhraseSettings(min_count=3, max_words=4, partition_entries=150)
+    found = find_collocations(table(spark, rows, SCHEMA), settings)
+    assert_same_rows(found, brute_force(rows, settings))
+    assert depths == [2, 3, 4]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     total, left, right, count = 9 * 10**14 + 7, 3 * 10**13 + 1, 7 * 10**13 + 3, 10**13 + 9
     schema = "ids array<long>, count long, lang string, word string, n_words long"
