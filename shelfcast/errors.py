@@ -16,7 +16,7 @@ class MissingColumnsError(ShelfcastError, ValueError):
 
 
 class MixedLayoutsError(ShelfcastError, ValueError):
-    """CSV files that are read as one table have different headers."""
+    """CSV files read as one table have different headers, or only some end lines in CR."""
 
 
 class UnclosedQuoteError(ShelfcastError, ValueError):

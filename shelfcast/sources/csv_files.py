@@ -79,15 +79,24 @@ def _only_header(records: DataFrame) -> list[str]:
     return found[0]["fields"] if found else []
 
 
+def _refuse_crlf(records: DataFrame) -> None:
+    """Cut at CRs, a file with CRLF would keep its header, but start each record with an LF."""
+    starts = records.where((F.col(ROW_ID) == 1) & F.col("value").startswith("\n"))
+    if found := starts.select(SOURCE_FILE).first():
+        raise MixedLayoutsError(f"lines end in CRLF in {found[0]}, but in a lone CR in other files")
+
+
 def _header_and_records(
     spark: SparkSession, path: str, in_order: bool
 ) -> tuple[list[str], DataFrame]:
     separator = _line_separator(spark, path)
     lines = csv_records.with_positions(spark.read.text(path, lineSep=separator))
-    if plain := csv_records.single_line_records(lines):
+    if separator == "\n" and (plain := csv_records.single_line_records(lines)):
         header, records = plain
         return spark.sql("SELECT 1").select(split_fields(F.lit(header))).first()[0], records
     records = csv_records.whole_records(_numbered(lines), separator)
+    if separator == "\r":
+        _refuse_crlf(records)
     data = records.where(F.col(ROW_ID) > 0)
     return _only_header(records), data.orderBy(*POSITION) if in_order else data
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.errors import MissingColumnsError, UnclosedQuoteError
+from shelfcast.errors import MissingColumnsError, MixedLayoutsError, UnclosedQuoteError
 from shelfcast.functions.csv_text import records_by_line, split_fields, split_records
 from shelfcast.jobs import export_files as jobs
 from shelfcast.jobs.cleaning import clean_sales, clean_without_dates
@@ -150,6 +150,16 @@ def test_cleaning_keeps_a_sale_with_a_lone_cr_at_every_size(spark, tmp_path, spl
     assert read_csv_parts(tmp_path / "out")[1] == [sale] * 50
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("old_file", ["a.csv", "b.csv"])
+def test_a_file_of_lone_crs_beside_others_is_refused_in_any_order(spark, tmp_path, end, old_file):
+    lines = [HEADER, '"1/2/2024",Tea,ABC1,3,2,6', "1/3/2024,Tea,ABC1,3,2,6", ""]
+    for name in ("a.csv", "b.csv"):
+        written(tmp_path / name, ("\r" if name == old_file else end).join(lines))
+    with pytest.raises(MixedLayoutsError):
+        read_exports(spark, str(tmp_path))
+
+
 def test_one_line_records_are_neither_shuffled_nor_stored(spark, tmp_path, stored_frames):
     path = written(tmp_path / "in.csv", f"{HEADER}\r\n" + '1/2/2024,12" pan,"A,B",3,2,6\r\n' * 50)
     with in_splits(spark, path, 4):
