@@ -1,5 +1,6 @@
 """Answering requests for a store's forecast. Each store is forecast from its own lines alone."""
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial, reduce
 
@@ -13,6 +14,7 @@ from shelfcast.jobs.resume import content_digest, is_done, run_once
 from shelfcast.operators.forecast import for_each_monday
 from shelfcast.operators.history import as_history, of_store
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.operators.overview import current_products
 from shelfcast.operators.ranking import top_products
 from shelfcast.operators.requests import OK, latest_per_store, validate
@@ -20,13 +22,15 @@ from shelfcast.parallel import run_together
 from shelfcast.settings import DEFAULTS, ForecastSettings
 from shelfcast.sources import storage
 from shelfcast.sources.forecast_files import ForecastFiles
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_all
 from shelfcast.sources.tables import small_table
 
 _ANSWER_SCHEMA = (
     "store string, request_id bigint, forecast_date date, pno string, product_name string, "
     "predicted_quantity double"
 )
+_NUMBER_SCHEMA = "store string, request_no int"
+_STORES_PER_BATCH = 60
 
 
 def forecast_store(
@@ -72,6 +76,13 @@ def store_outlook(
     )
 
 
+def _batches(winners: DataFrame) -> Iterator[list[Row]]:
+    """A stored table of ``request_no``, from 0, and ``request``, a bounded number at a time."""
+    for first in range(0, winners.count(), _STORES_PER_BATCH):
+        in_batch = F.col("request_no").between(first, first + _STORES_PER_BATCH - 1)
+        yield winners.where(in_batch).collect()
+
+
 def forecast_requested_stores(
     history: DataFrame,
     requests: DataFrame,
@@ -84,25 +95,30 @@ def forecast_requested_stores(
     Refused requests go to the Parquet table ``refused``, with their status as the reason. A store
     whose forecast was already written for the same request, lines and settings is not fitted again.
     The history is scanned twice however many stores there are: for their digests, and to file the
-    lines of those that need a fit by request.
+    lines of those that need a fit by request. Stores are worked off in batches, so neither memory
+    nor any plan grows with their number. A failure is raised once its batch has finished.
     """
     spark = history.sparkSession
     validated = materialize(validate(requests, stores))
     refused = validated.where(F.col("status") != OK)
     storage.overwriting(refused, f"{output_folder}/refused").save(format="parquet")
     digests = history.groupBy("store").agg(content_digest(history.columns).alias("history_digest"))
-    # One row per listed store at most.
-    winners = latest_per_store(validated).join(digests, "store", "left").collect()
+    latest = materialize(latest_per_store(validated).join(digests, "store", "left"))
+    numbered = with_row_numbers(latest, "request_no", ["store"], start=0)
+    winners = materialize(numbered.select("request_no", F.struct(*latest.columns).alias("request")))
 
     def files_of(request: Row) -> ForecastFiles:
         return ForecastFiles.under(output_folder).of_store(request.store)
 
-    unanswered = [
-        (request.store, number)
-        for number, request in enumerate(winners)
-        if not is_done(spark, files_of(request).folders, (request, settings))
-    ]
-    numbers = small_table(spark, unanswered, "store string, request_no int")
+    def unanswered(batch: list[Row]) -> DataFrame:
+        rows = [
+            (request.store, number)
+            for number, request in batch
+            if not is_done(spark, files_of(request).folders, (request, settings))
+        ]
+        return small_table(spark, rows, _NUMBER_SCHEMA)
+
+    numbers = materialize_all(spark, map(unanswered, _batches(winners)), _NUMBER_SCHEMA)
     filed = materialize(join_lookup(history, numbers, ["store"]), partition_by="request_no")
 
     def answer(number: int, request: Row) -> DataFrame:
@@ -112,5 +128,8 @@ def forecast_requested_stores(
         request_id = F.lit(request.request_id).cast("long").alias("request_id")
         return files.read(spark).select(F.lit(request.store).alias("store"), request_id, "*")
 
-    answers = run_together(spark, [partial(answer, *numbered) for numbered in enumerate(winners)])
-    return reduce(DataFrame.unionByName, answers, small_table(spark, [], _ANSWER_SCHEMA))
+    def answers(batch: list[Row]) -> DataFrame:
+        records = run_together(spark, [partial(answer, *winner) for winner in batch])
+        return reduce(DataFrame.unionByName, records)
+
+    return materialize_all(spark, map(answers, _batches(winners)), _ANSWER_SCHEMA)

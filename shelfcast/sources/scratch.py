@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -66,3 +66,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Compute tables one after the other into one, so that no plan grows with their number."""
+    folder = scratch_folder(spark, "table")
+    for rows in parts:
+        rows.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)

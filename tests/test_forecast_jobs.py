@@ -211,7 +211,36 @@ def test_scans_of_the_history_do_not_grow_with_the_requested_stores(
     tables = table(spark, log, "forecast_requests"), table(spark, STORES, "stores")
     output = str(tmp_path / "out")
     requests.forecast_requested_stores(spark.read.parquet(path), *tables, output, SMALL_MODELS)
-    assert sum(path in str(frame.inputFiles()) for frame in stored_frames) == 1
+    scans = [frame for frame in stored_frames if path in str(frame.inputFiles())]
+    assert [frame.columns[-1] for frame in scans] == ["history_digest", "request_no"]
+
+
+def test_neither_collected_requests_nor_the_plan_grow_with_the_stores(spark, tmp_path, monkeypatch):
+    day, names = MONDAY.isoformat(), [f"shop{number}" for number in range(7)]
+    lines = [(n, store, at(day), f"ABC{n}", store, 2.0) for n, store in enumerate(names)]
+    log = [(n, at(day), store, day, day) for n, store in enumerate(names)]
+    sizes, run_together = [], requests.run_together
+
+    def repeat_lines(own, start, end, files, settings):
+        rows = own.select(F.lit(start), "pno", "memo", "qty")
+        files.write(rows.toDF("forecast_date", "pno", "product_name", "predicted_quantity"))
+
+    def counting(session, tasks):
+        sizes.append(len(tasks))
+        return run_together(session, tasks)
+
+    monkeypatch.setattr(requests, "_STORES_PER_BATCH", 3)
+    monkeypatch.setattr(requests, "forecast_table", repeat_lines)
+    monkeypatch.setattr(requests, "run_together", counting)
+    answers = requests.forecast_requested_stores(
+        table(spark, lines, "sales_history"),
+        table(spark, log, "forecast_requests"),
+        table(spark, zip(names, names), "stores"),
+        str(tmp_path),
+    )
+    expected = [(store, n, MONDAY, f"ABC{n}", store, 2.0) for n, store in enumerate(names)]
+    assert_same_rows(answers, expected)
+    assert sizes == [3, 3, 1] and "Union" not in plan_of(answers)
 
 
 def test_a_store_is_forecast_after_a_merge_from_its_own_files_alone(spark, sales, tmp_path):
