@@ -13,7 +13,7 @@ from shelfcast.operators.features import ActiveRange, active_range, with_rolling
 from shelfcast.operators.history import LINE_ORDER, STORE_PRODUCT, product_lines
 from shelfcast.operators.numbering import with_row_numbers
 from shelfcast.settings import DEFAULTS, ForecastSettings
-from shelfcast.sources.scratch import checkpoint, materialize
+from shelfcast.sources.scratch import materialize
 
 
 def forecast_range(history: DataFrame, key: str = "pno") -> ActiveRange:
@@ -72,9 +72,11 @@ def best_lines(candidates: DataFrame, key: str = "pno") -> DataFrame:
 
 
 def candidate_profiles(candidates: DataFrame, active: ActiveRange) -> DataFrame:
-    """Each product with a candidate line: its best line, number, recency, max_qty and name."""
-    profiles = best_lines(candidates, active.key).join(active.products, active.key)
-    return active.with_names(checkpoint(profiles))
+    """Each product with a candidate line: its best line, number, recency, max_qty and name.
+
+    The names do not depend on the candidates, so Spark looks them up while it scores the lines.
+    """
+    return best_lines(candidates, active.key).join(active.with_names(active.products), active.key)
 
 
 def for_each_monday(products: DataFrame, start: date, end: date) -> DataFrame:
