@@ -6,6 +6,7 @@ n log n. Where a test holds, a run-length grammar of the text tells exactly how
 extends both ways, in logarithmic time however long the run is. No suffix array is built.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.arrays import Ragged, Spans
+from shelfcast.llm.arrays import Ragged, Spans, offsets_of
 from shelfcast.llm.frames import Columns, whole_text, with_computed
 from shelfcast.llm.recompression import BACKWARD, FORWARD, Grammar
 
@@ -21,6 +22,23 @@ _RUN_FIELDS = ["start", "length", "period"]
 _SCHEMA = (
     "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 )
+_TESTS_AT_ONCE = 2**16
+
+
+def _grid(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For trials of so many tests: each test's trial and its number there, a share at a time."""
+    offsets = offsets_of(sizes)
+    for start in range(0, offsets[-1], _TESTS_AT_ONCE):
+        end = min(start + _TESTS_AT_ONCE, offsets[-1])
+        first, last = np.searchsorted(offsets, [start, end - 1], "right") - 1
+        counts = np.diff(offsets[first : last + 2].clip(start, end))
+        trials = np.arange(first, last + 1).repeat(counts)
+        yield trials, np.arange(start, end) - offsets[trials]
+
+
+def _first_finds(found: np.ndarray) -> np.ndarray:
+    """A run is found at several places and with multiples of its period, but first with its own."""
+    return found[:, np.unique(found[0] << 32 | found[1], return_index=True)[1]]
 
 
 def _runs(words: Ragged, min_repeats: int, min_words: int) -> np.ndarray:
@@ -28,24 +46,21 @@ def _runs(words: Ragged, min_repeats: int, min_words: int) -> np.ndarray:
     # Each text stands between two symbols that occur nowhere else, which end all extensions.
     fences = np.arange(len(words) + 1)
     fenced = np.insert(words.values + len(fences), words.offsets, fences)
+    grammar, finds = Grammar(fenced), [np.zeros((3, 0), np.int64)]
 
-    trials = Ragged.counting(words.sizes // min_repeats)
-    periods = trials.values + 1
+    tried = Ragged.counting(words.sizes // min_repeats)
+    periods, origins = tried.values + 1, (words.offsets + fences)[tried.rows]
     strides = np.maximum(min_words, min_repeats * periods) - periods
-    grid = Ragged.counting((words.sizes[trials.rows] - periods) // strides)
-    fence_places = (words.offsets + fences)[trials.rows]
-    places = fence_places.repeat(grid.sizes) + (grid.values + 1) * strides.repeat(grid.sizes)
-    holds = fenced[places] == fenced[places + periods.repeat(grid.sizes)]
-    tests = grid.holding(places).where(holds)
-    places, rows, periods = tests.values, trials.rows[tests.rows], periods[tests.rows]
-
-    grammar = Grammar(fenced)
-    ahead = grammar.extensions(places, places + periods, FORWARD)
-    behind = grammar.extensions(places - 1, places + periods - 1, BACKWARD)
-    found = np.array([places - behind - rows - 1, behind + ahead + periods, periods])
-    found = found[:, behind + ahead >= strides[tests.rows]]
-    # A run is found at several places and with multiples of its period, but first with its own.
-    found = found[:, np.unique(found[0] << 32 | found[1], return_index=True)[1]]
+    for trials, numbers in _grid((words.sizes[tried.rows] - periods) // strides):
+        places = origins[trials] + (numbers + 1) * strides[trials]
+        holding = np.flatnonzero(fenced[places] == fenced[places + periods[trials]])
+        places, trials = places[holding], trials[holding]
+        steps = periods[trials]
+        ahead = grammar.extensions(places, places + steps, FORWARD)
+        behind = grammar.extensions(places - 1, places + steps - 1, BACKWARD)
+        found = np.array([places - behind - tried.rows[trials] - 1, behind + ahead + steps, steps])
+        finds.append(_first_finds(found[:, behind + ahead >= strides[trials]]))
+    found = _first_finds(np.hstack(finds))
     return found[:, np.lexsort([found[2], found[0]])]
 
 
@@ -77,7 +92,8 @@ def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) ->
     those that any run holds after its first period.
 
     A null text is empty. Every row gives one row, repeated rows too, and nothing is shuffled. A
-    task needs about a hundred times its longest text in memory.
+    task needs about twenty times its longest text in memory, and up to a hundred times if the words
+    are single letters.
     """
     if min_repeats < 2:
         raise ValueError("a run has at least two periods")

@@ -24,7 +24,8 @@ class Grammar:
         symbols, bounds = sequence.astype(np.int64), np.arange(len(sequence) + 1)
         self._terminals = self.symbols = int(symbols.max()) + 1
         # For each direction and position: the highest symbol from there, and its equals in a row.
-        self._top, self._times = np.array([symbols, symbols]), np.ones((2, len(symbols)), np.int64)
+        self._top = np.array([symbols, symbols], np.int32)
+        self._times = np.ones_like(self._top)
         rules, self.rounds = [np.ones((4, self._terminals), np.int64)], 0
         while len(symbols) > 1:
             symbols, bounds, new_rules = self._compressed(symbols, bounds)

@@ -1,15 +1,18 @@
 """Periodic runs against a scan for every period. All texts are made up."""
 
 import re
+import tracemalloc
 from itertools import groupby
 from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import periodic_runs
 from shelfcast.llm.periodic_runs import collapse_runs
 from shelfcast.llm.recompression import BACKWARD, FORWARD, Grammar
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
@@ -62,6 +65,26 @@ def test_nested_and_overlapping_runs(spark, limits):
     assert_same_rows(found.select("doc_id", "n_words", "runs", "collapsed"), expected)
 
 
+@pytest.mark.parametrize("tests_at_once", [1, 7, 100])
+def test_the_shares_of_the_grid_change_no_run(monkeypatch, tests_at_once):
+    monkeypatch.setattr(periodic_runs, "_TESTS_AT_ONCE", tests_at_once)
+    random = Random(1)
+    texts = [" ".join(nested(random, number % 4)) for number in range(100)]
+    counts, runs, collapsed = periodic_runs._collapsed(pa.array(texts), 4, 6)
+    found = zip(counts, runs.to_pylist(), map(bytes.decode, collapsed.to_pylist()))
+    assert list(found) == list(map(brute_force, texts))
+
+
+def test_a_text_of_one_word_needs_memory_in_proportion_to_its_length():
+    texts = pa.array(["a " * 500_000])
+    tracemalloc.start()
+    runs = periodic_runs._collapsed(texts, 4, 6)[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert runs.to_pylist() == [[{"start": 0, "length": 500_000, "period": 1}]]
+    assert peak < 100 * texts.nbytes
+
+
 def test_odd_and_repeated_rows_and_runs_that_would_cross_texts(spark):
     texts = [*ODD_TEXTS[:-1] * 2, *["x x x x x"] * 2, "x x x x x x", "a b a b a b a", "b a " * 4]
     found = collapse_runs(with_clashing_columns(documents(spark, texts).coalesce(1)))
