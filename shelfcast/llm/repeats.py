@@ -13,7 +13,8 @@ is the first whole phrase of.
 3. The repeated windows are joined to their texts and cut out.
 
 A task speaks for all its occurrences of a phrase with one row, and a phrase with many contexts is
-dealt to many tasks window by window, so a passage that all documents hold fills no single task.
+dealt to many tasks window by window, so a passage that all documents hold fills no single task. A
+long text is parsed in overlapping pieces, and its contexts are fetched a share at a time.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import Ragged, eights, mix, offsets_of
+from shelfcast.llm.arrays import Ragged, Spans, eights, mix, offsets_of
 from shelfcast.llm.frames import (
     Columns,
     batch_builder,
@@ -46,22 +47,50 @@ _PARSE = f"{_SPANS}, phrase long, context long"
 _CONTEXTS = "id long, digest long, start int, phrase long, context binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 _COMBINED_PHRASES = 500_000
+_PIECE_BYTES = 2**19
 _CONTEXT_BYTES = 2**18
 _REMEMBERED_WINDOWS = 2**17
 
 
-def _parsed(ids: pa.Array, digests: pa.Array, texts: pa.Array, parser: Parser) -> Columns:
+def _pieces(texts: Ragged, depth: int, size: int) -> Iterator[tuple[int, Ragged]]:
+    """Short texts as they are, or where each piece of a long one starts, and that piece.
+
+    Pieces overlap by just so much that every window of ``depth`` bytes lies in exactly one.
+    """
+    if len(texts) > 1:
+        yield 0, texts
+        return
+    for start in range(0, len(texts.values), size):
+        piece = texts.values[start : start + size + depth - 1]
+        yield start, Ragged(piece, np.array([0, len(piece)]))
+
+
+def _parsed(
+    batches: Iterator[pa.RecordBatch], parser: Parser, piece_bytes: int
+) -> Iterator[Columns]:
     """Each phrase with the span of its context, and a hash of the phrases that cover that."""
-    octets = Ragged.of_texts(texts)
-    phrases = parser.phrases(octets)
-    parse = phrases.by_text(parser.names(phrases))
-    limits = octets.offsets[parse.rows + 1]
-    before = np.flatnonzero(phrases.starts + parser.depth <= limits)
-    rows, starts = parse.rows[before], phrases.starts[before]
-    ends = np.minimum(phrases.starts[before + 1] - 1 + parser.depth, limits[before])
-    contexts = range_hashes(parse.values, before, np.searchsorted(phrases.ends, ends) + 1)
-    spans = [ids.take(rows), digests.take(rows), starts - octets.offsets[rows], ends - starts]
-    return [*spans, parse.values[before + 1].view(np.int64), contexts.view(np.int64)]
+    for ids, digests, texts in in_slices(batches, piece_bytes):
+        for shift, octets in _pieces(Ragged.of_texts(texts), parser.depth, piece_bytes):
+            phrases = parser.phrases(octets)
+            parse = phrases.by_text(parser.names(phrases))
+            limits = octets.offsets[parse.rows + 1]
+            before = np.flatnonzero(phrases.starts + parser.depth <= limits)
+            rows, starts = parse.rows[before], phrases.starts[before]
+            ends = np.minimum(phrases.starts[before + 1] - 1 + parser.depth, limits[before])
+            contexts = range_hashes(parse.values, before, np.searchsorted(phrases.ends, ends) + 1)
+            spans = [shift + starts - octets.offsets[rows], ends - starts]
+            hashes = [parse.values[before + 1].view(np.int64), contexts.view(np.int64)]
+            yield [ids.take(rows), digests.take(rows), *spans, *hashes]
+
+
+def _joined_spans(parse: pa.RecordBatch, is_settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the settled spans that follow on in a text: the rows that are left, and their sizes."""
+    ids, digests, starts, sizes = (column.to_numpy() for column in parse.columns[:4])
+    steps, is_apart = np.diff(starts), np.ones(len(parse) + 1, bool)
+    is_apart[1:-1] = (ids[1:] != ids[:-1]) | (digests[1:] != digests[:-1])
+    is_apart[1:-1] |= (steps < 0) | (steps > sizes[:-1]) | ~(is_settled[1:] & is_settled[:-1])
+    firsts = np.flatnonzero(is_apart[:-1])
+    return firsts, (starts + sizes)[is_apart[1:]] - starts[firsts]
 
 
 def _combined(parse: pa.RecordBatch) -> Columns:
@@ -82,16 +111,17 @@ def _combined(parse: pa.RecordBatch) -> Columns:
     back = np.empty_like(order)
     back[order] = np.arange(len(order))
     repeats = ~(is_new[:-1] & is_new[1:])
-    return [*parse.columns[:4], keys[back], parse["context"], repeats[back], branches[back]]
+    rows, sizes = _joined_spans(parse, ~is_new[back])
+    facts = [column[back[rows]] for column in (keys, contexts, repeats, branches)]
+    return [*parse.take(rows).columns[:3], sizes, *facts]
 
 
 def _judged_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
     """The contexts that are known to be ``repeats``, and those that ``branch``."""
-    build = batch_builder(_PARSE)
+    build, parsed = batch_builder(_PARSE), partial(_parsed, parser=parser, piece_bytes=_PIECE_BYTES)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parsed = (build(_parsed(*columns, parser)) for columns in in_slices(batches))
-        return map(_combined, shares(parsed, _COMBINED_PHRASES))
+        return map(_combined, shares(map(build, parsed(batches)), _COMBINED_PHRASES))
 
     def judge(rows: pa.RecordBatch) -> Columns:
         phrases, contexts, repeats, branch = (
@@ -123,18 +153,25 @@ def _located(spans: pa.Array, octets: Ragged) -> tuple[np.ndarray, ...]:
     return spans.rows, octets.offsets[spans.rows] + (spans.values >> 32), spans.values % 2**32
 
 
-def _contexts(texts: DataFrame, spans: DataFrame, parser: Parser) -> DataFrame:
-    def fetch(ids: pa.Array, digests: pa.Array, lists: pa.Array, batch: pa.Array) -> Columns:
-        octets = Ragged.of_texts(batch)
-        rows, starts, sizes = _located(lists, octets)
-        phrases = parser.phrases(octets)
-        names = parser.names(phrases)[np.searchsorted(phrases.starts, starts, "right")]
-        contexts = Ragged.of_ranges(octets.values, starts, sizes).to_binary()
-        places = [ids.take(rows), digests.take(rows), starts - octets.offsets[rows]]
-        return [*places, names.view(np.int64), contexts]
+def _fetched(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[Columns]:
+    """The context at each span of some texts, with the name of its first whole phrase."""
+    at_once = _CONTEXT_BYTES // parser.depth + 1
+    for ids, digests, lists, texts in in_slices(batches):
+        octets = Ragged.of_texts(texts)
+        spans = np.array(_located(lists, octets))
+        for first in range(0, spans.shape[1], at_once):
+            rows, starts, sizes = spans[:, first : first + at_once]
+            contexts = Ragged.of_ranges(octets.values, starts, sizes)
+            phrases = parser.phrases(contexts)
+            whole = np.searchsorted(phrases.starts, contexts.offsets[:-1], "right")
+            names = parser.names(Spans(contexts, phrases.starts[whole], phrases.ends[whole]))
+            places = [ids.take(rows), digests.take(rows), starts - octets.offsets[rows]]
+            yield [*places, names.view(np.int64), contexts.to_binary()]
 
+
+def _contexts(texts: DataFrame, spans: DataFrame, parser: Parser) -> DataFrame:
     wanted = _with_spans(texts, spans, "inner").select(*_TEXT, "spans", "text")
-    return map_slices(wanted, fetch, _CONTEXTS, _CONTEXT_BYTES)
+    return map_partitions(wanted, partial(_fetched, parser=parser), _CONTEXTS)
 
 
 def _salted(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[Columns]:
@@ -219,8 +256,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_rows: int = 8192
     but never crosses texts. Every row gives one row: ``doc_id``, ``n_bytes``, the maximal removed
     ``spans`` by ``start`` and ``length``, and the ``kept`` bytes, in which a cut may split a
     character. A null text is empty. Repeated rows repeat each other, whether or not their ids are
-    equal or null. Other columns are not read. A task needs some dozen times its longest text in
-    memory, and two hundred times for a text of one repeated byte.
+    equal or null. Other columns are not read. A task needs a fixed amount of memory, and some ten
+    times its longest text, however repetitive that is.
 
     Args:
         docs: A stored table. It is read three times, and must give its rows in the same order.

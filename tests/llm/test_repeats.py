@@ -91,6 +91,28 @@ def test_overlaps_count_and_matches_do_not_cross_texts(spark):
     assert_exact(spark, texts)
 
 
+@pytest.mark.parametrize("piece_bytes", [37, 200, 1000])
+def test_texts_in_pieces_lose_no_window_and_count_none_twice(spark, monkeypatch, piece_bytes):
+    monkeypatch.setattr(repeats, "_PIECE_BYTES", piece_bytes)
+    random = Random(piece_bytes)
+    source, unique = (random.randbytes(3000).hex() for _ in range(2))
+    passages = [source[at : at + 199 + at % 3] for at in range(0, len(source), 470)]
+    assert_exact(spark, [source, unique, *passages, "a" * 200, "b" * 201, f"x{'cd' * 900}y"])
+
+
+def test_a_very_long_text_of_one_byte_is_shuffled_as_a_few_spans(spark, monkeypatch):
+    shuffled, map_groups = [], repeats.map_groups
+
+    def counting(rows, *arguments, **options):
+        shuffled.append(rows.count())
+        return map_groups(rows, *arguments, **options)
+
+    monkeypatch.setattr(repeats, "map_groups", counting)
+    found = remove_repeats(documents(spark, [f"<{'a' * 4_000_000}>"]))
+    assert rows_of(found) == [(0, 4_000_002, [{"start": 1, "length": 4_000_000}], b"<>")]
+    assert max(shuffled) < 100
+
+
 def test_a_passage_of_all_documents_fills_no_group(spark, as_if_large, monkeypatch):
     largest, map_groups = [], repeats.map_groups
 
