@@ -6,6 +6,7 @@
 - A quote opens only at the start of a field, so that of ``12" pan`` is text. Within quotes, two
   quotes stand for one. What follows the closing quote in its field is text too.
 - A byte order mark at the start of a file is ignored, and a backslash is an ordinary character.
+- A file is *old* if its header ends in a lone CR. The readers cut such a file at its CRs first.
 
 Spark's CSV reader is not used, because it needs one layout for all files, and because it reads
 line ends and blank lines differently depending on whether it may split a file.
@@ -22,6 +23,17 @@ _LINE_ENDS = r"(?:\r?\n)*+"
 _ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,])"|{_OPENED}")*+"'
 _FIELD = rf',((?:{_OPENED}"?)?+[^,]*+)'
 _QUOTING = r'(?s)\A"|\G(?!\A)([^"]*+)"(?:(")|(.*))'
+_OLD_HEADER = rf'\A\ufeff?+\r*+(?:[^"\r\n]++|{_QUOTED_IN_FILE}|")++\r++[^\n]'
+
+
+def is_old(start: Column) -> Column:
+    """Whether a file that starts with this text has a lone CR between its header and a record."""
+    return start.rlike(_OLD_HEADER)
+
+
+def with_line_feeds(content: Column) -> Column:
+    """A file's text. In an old file, every line end becomes an LF, within quotes too."""
+    return F.when(is_old(content), F.regexp_replace(content, r"\r\n?", "\n")).otherwise(content)
 
 
 def split_records(content: Column) -> Column:

@@ -2,21 +2,22 @@
 
 import re
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MixedLayoutsError, UnclosedQuoteError, require_columns
 from shelfcast.functions.columns import evaluated_once, named
-from shelfcast.functions.csv_text import split_fields
+from shelfcast.functions.csv_text import split_fields, with_line_feeds
 from shelfcast.functions.text import blank_missing
 from shelfcast.operators.history import as_history
 from shelfcast.operators.numbering import ROW_ID, number_runs
 from shelfcast.schemas import EXPORT_HEADERS, SOURCE_FILE, by_header, history_headers
 from shelfcast.session import size_setting
 from shelfcast.sources import csv_records, storage
-from shelfcast.sources.csv_records import POSITION, SPLIT
+from shelfcast.sources.csv_records import LINE_END, POSITION, SPLIT
 from shelfcast.sources.scratch import checkpoint, materialize
 
 # Quotes are doubled, as in RFC 4180. By default, Spark takes a backslash and NUL for escapes.
@@ -37,10 +38,10 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return storage.first_bytes(spark, path, 4) == b"PAR1"
 
 
-def _line_separator(spark: SparkSession, path: str) -> str:
-    """LF, unless the header of an uncompressed file ends in a lone CR, as old programs write it."""
+def _looks_old(spark: SparkSession, path: str) -> bool:
+    """Whether the header of one uncompressed file ends in a lone CR, as old programs write it."""
     start = storage.first_bytes(spark, path, 2**16).decode("utf-8-sig", "replace")
-    return "\r" if _HEADER_BEFORE_LONE_CR.match(start) else "\n"
+    return bool(_HEADER_BEFORE_LONE_CR.match(start))
 
 
 def _column_names(header: Sequence[str], headers: dict[str, str]) -> list[str]:
@@ -79,26 +80,35 @@ def _only_header(records: DataFrame) -> list[str]:
     return found[0]["fields"] if found else []
 
 
-def _refuse_crlf(records: DataFrame) -> None:
-    """Cut at CRs, a file with CRLF would keep its header, but start each record with an LF."""
-    starts = records.where((F.col(ROW_ID) == 1) & F.col("value").startswith("\n"))
-    if found := starts.select(SOURCE_FILE).first():
-        raise MixedLayoutsError(f"lines end in CRLF in {found[0]}, but in a lone CR in other files")
+def _spanning_records(lines: DataFrame, in_order: bool) -> tuple[list[str], DataFrame]:
+    records = csv_records.whole_records(_numbered(lines))
+    data = records.where(F.col(ROW_ID) > 0)
+    return _only_header(records), data.orderBy(*POSITION) if in_order else data
+
+
+def _records_between_lfs(text: DataFrame, in_order: bool) -> tuple[list[str], DataFrame]:
+    lines = csv_records.with_positions(text)
+    if plain := csv_records.single_line_records(lines):
+        header, records = plain
+        names = text.sparkSession.sql("SELECT 1").select(split_fields(F.lit(header)))
+        return names.first()[0], records
+    return _spanning_records(lines.withColumn(LINE_END, F.lit("\n")), in_order)
 
 
 def _header_and_records(
     spark: SparkSession, path: str, in_order: bool
 ) -> tuple[list[str], DataFrame]:
-    separator = _line_separator(spark, path)
-    lines = csv_records.with_positions(spark.read.text(path, lineSep=separator))
-    if separator == "\n" and (plain := csv_records.single_line_records(lines)):
-        header, records = plain
-        return spark.sql("SELECT 1").select(split_fields(F.lit(header))).first()[0], records
-    records = csv_records.whole_records(_numbered(lines), separator)
-    if separator == "\r":
-        _refuse_crlf(records)
-    data = records.where(F.col(ROW_ID) > 0)
-    return _only_header(records), data.orderBy(*POSITION) if in_order else data
+    """Telling old files from others takes a scan, which is spared unless a header hints at one."""
+
+    def read(separator: str | None) -> DataFrame:
+        return spark.read.text(path, lineSep=separator)
+
+    if not _looks_old(spark, path):
+        with suppress(MixedLayoutsError):
+            header, records = _records_between_lfs(read("\n"), in_order)
+            if not any("\r" in name for name in header):
+                return header, records
+    return _spanning_records(csv_records.lines_of(read), in_order)
 
 
 def _read_csv(
@@ -169,18 +179,24 @@ def read_history(
 
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``content`` of each small CSV file, and of each part of a large one."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    files = reader.load(folder, "binaryFile")
     limit = size_setting(spark, "spark.sql.files.maxPartitionBytes") // _WHOLE_FILES_PER_TASK
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+
+    def read_large(separator: str | None) -> DataFrame:
+        return reader().text(folder, lineSep=separator).where(F.col("_metadata.file_size") > limit)
+
+    files = reader().load(folder, "binaryFile")
     path, is_large = F.input_file_name().alias("path"), F.col("length") > limit
-    whole = files.where(~is_large).select(path, F.col("content").cast("string"))
+    content = with_line_feeds(F.col("content").cast("string")).alias("content")
+    whole = files.where(~is_large).select(path, content)
     # Spark lists empty files but never scans them.
     unscanned = storage.input_files(files).join(files.select(path), "path", "left_anti")
     whole = whole.union(unscanned.withColumn("content", F.lit("")))
     if files.where(is_large).isEmpty():
         return whole
-    text = reader.text(folder, lineSep="\n").where(F.col("_metadata.file_size") > limit)
-    lines = csv_records.with_positions(text).withColumn(SOURCE_FILE, path)
+    lines = csv_records.lines_of(read_large, old_end=None).withColumn(SOURCE_FILE, path)
     parts = csv_records.file_parts(_numbered(lines), RECORDS_PER_PART)
     # Parquet would read thousands of these large values at a time.
     parts = checkpoint(parts.withColumnRenamed(SOURCE_FILE, "path"))

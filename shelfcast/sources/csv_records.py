@@ -6,11 +6,13 @@ steps compose. Each split is therefore followed from both possible states at onc
 to a single step, and those steps, one row for each split, tell which of the two states was true.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
-from shelfcast.functions.csv_text import count_line_feeds, ends_in_quotes, without_line_end
+from shelfcast.functions.csv_text import count_line_feeds, ends_in_quotes, is_old, without_line_end
 from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.numbering import ROW_ID, with_row_ids
 from shelfcast.schemas import SOURCE_FILE
@@ -22,6 +24,9 @@ SPLIT = [SOURCE_FILE, "_split_start"]
 POSITION = [*SPLIT, ROW_ID]
 """The order of rows in their files. Within a split, records have consecutive row ids."""
 
+LINE_END = "_line_end"
+"""The column with the character that a line was cut off at."""
+
 MAX_RECORD_LINES = 1_000_000
 """A record that spans more lines is refused: it is a quote that was never closed."""
 
@@ -30,6 +35,8 @@ _STEP = ("_opens", "_stays")
 # Its state beforehand, and the records begun so far, if its window starts in either state.
 _STATES = ("_if_outside", "_if_inside")
 _COUNTS = ("_begun_if_outside", "_begun_if_inside")
+# Up to this many, Spark picks a file's first rows before the shuffle.
+_FIRST_PIECES = 1000
 
 
 def with_positions(text: DataFrame) -> DataFrame:
@@ -38,6 +45,39 @@ def with_positions(text: DataFrame) -> DataFrame:
     return with_row_ids(text.withColumns(dict(zip(SPLIT, places))))
 
 
+def _old_files(read: Callable[[str | None], DataFrame]) -> list[str]:
+    """The paths of the old files, which are no more than Spark has listed on the driver already.
+
+    Cut at the wrong line end, a file would be one row. It is cut at its commas instead, and judged
+    by the first pieces that hold a quote or a line end.
+    """
+    pieces = with_positions(read(",")).where(F.col(SPLIT[1]) == 0)
+    telling = pieces.where(F.col("value").rlike('["\r\n]'))
+    place = F.row_number().over(Window.partitionBy(SOURCE_FILE).orderBy(ROW_ID))
+    firsts = telling.withColumn("_line", place).where(F.col("_line") <= _FIRST_PIECES)
+    starts = firsts.groupBy(SOURCE_FILE).agg(_joined(F.lit(",")).alias("start"))
+    return [path for (path,) in starts.where(is_old(F.col("start"))).select(SOURCE_FILE).collect()]
+
+
+def lines_of(read: Callable[[str | None], DataFrame], old_end: str | None = "\r") -> DataFrame:
+    """The lines of some files, each cut at its own line ends, with ``POSITION`` and ``LINE_END``.
+
+    Args:
+        read: Gives the files as a text source with a line separator.
+        old_end: What old files are cut at. None is every kind of line end, which then counts as LF.
+    """
+
+    def ended(text: DataFrame, end: str) -> DataFrame:
+        return with_positions(text).withColumn(LINE_END, F.lit(end))
+
+    if not (old_files := _old_files(read)):
+        return ended(read("\n"), "\n")
+    # Spark applies this test to its list of files, so each file is opened by one scan only.
+    is_listed = F.col("_metadata.file_path").isin(old_files)
+    old = ended(read(old_end).where(is_listed), old_end or "\n")
+    return ended(read("\n").where(~is_listed), "\n").union(old)
+
+
 def _has_text() -> Column:
     return ~F.col("value").isin("", "\r")
 
@@ -126,9 +166,9 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _joined(separator: str) -> Column:
+def _joined(separator: Column) -> Column:
     in_order = F.sort_array(F.collect_list(F.struct("_line", "value")))
-    return F.array_join(in_order["value"], separator)
+    return F.call_function("array_join", in_order["value"], separator)
 
 
 def unclosed_quote(numbered: DataFrame) -> tuple[str, int] | None:
@@ -138,13 +178,14 @@ def unclosed_quote(numbered: DataFrame) -> tuple[str, int] | None:
     return spans.where(F.col("lines") > MAX_RECORD_LINES).select(SOURCE_FILE, "first").first()
 
 
-def whole_records(numbered: DataFrame, separator: str) -> DataFrame:
+def whole_records(numbered: DataFrame) -> DataFrame:
     """The records of ``numbered_lines``, headers too. Only those that span lines are shuffled."""
     whole = numbered.where(~F.col("_is_piece") & _has_text()).drop("_line", "_is_piece")
     keys = map(named, whole.drop("value", SPLIT[1]).columns)
     pieces = numbered.where("_is_piece").groupBy(*keys)
-    joined = pieces.agg(_joined(separator).alias("value"), F.min(SPLIT[1]).alias(SPLIT[1]))
-    return whole.unionByName(joined).withColumn("value", without_line_end(F.col("value")))
+    joined = pieces.agg(_joined(F.col(LINE_END)).alias("value"), F.min(SPLIT[1]).alias(SPLIT[1]))
+    records = whole.unionByName(joined).drop(LINE_END)
+    return records.withColumn("value", without_line_end(F.col("value")))
 
 
 def file_parts(numbered: DataFrame, records: int) -> DataFrame:
@@ -152,7 +193,7 @@ def file_parts(numbered: DataFrame, records: int) -> DataFrame:
 
     ``records_before`` and ``lines_before`` turn a part's numbers into those of its file.
     """
-    text = F.concat(_joined("\n"), F.lit("\n"))
+    text = F.concat(_joined(F.lit("\n")), F.lit("\n"))
     headers = numbered.where(F.col(ROW_ID) <= 0).groupBy(SOURCE_FILE).agg(text.alias("header"))
     part = F.call_function("div", F.col(ROW_ID), F.lit(records)).alias("part")
     parts = numbered.groupBy(SOURCE_FILE, part).agg(text.alias("text"), F.min("_line").alias("at"))

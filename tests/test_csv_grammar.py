@@ -4,6 +4,7 @@ The files are made up, and deliberately full of stray quotes, lone CRs and broke
 """
 
 import csv
+import gzip
 import io
 import re
 from random import Random
@@ -152,14 +153,58 @@ def test_cleaning_keeps_a_sale_with_a_lone_cr_at_every_size(spark, tmp_path, spl
 
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 @pytest.mark.parametrize("old_file", ["a.csv", "b.csv"])
-def test_a_file_of_lone_crs_beside_others_is_refused_in_any_order(spark, tmp_path, end, old_file):
-    lines = [HEADER, '"1/2/2024",Tea,ABC1,3,2,6', "1/3/2024,Tea,ABC1,3,2,6", ""]
+def test_a_file_of_lone_crs_is_read_beside_others_in_any_order(spark, tmp_path, end, old_file):
+    lines = [HEADER, '"1/2/2024",Tea,ABC1,3,2,6', "1/3/2024,Tea,ABC1,3,2,7", ""]
     for name in ("a.csv", "b.csv"):
         written(tmp_path / name, ("\r" if name == old_file else end).join(lines))
-    with pytest.raises(MixedLayoutsError):
+    sales = read_exports(spark, str(tmp_path)).select("date_text", "amount")
+    assert_same_rows(sales, [("1/2/2024", "6"), ("1/3/2024", "7")] * 2)
+
+
+def test_an_old_file_of_another_layout_is_refused(spark, tmp_path):
+    written(tmp_path / "a.csv", f"{HEADER}\n,Tea\n")
+    written(tmp_path / "b.csv", f"Note,{HEADER}\r,,Rice\r")
+    with pytest.raises(MixedLayoutsError, match="b.csv"):
         read_exports(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("splits", SPLITS)
+def test_old_and_new_files_make_one_history_at_every_size(spark, tmp_path, splits, must_scale):
+    memos = ["plain", "a\rb", "c\nd", "e,\r\nf", 'ends"\r'] * 10
+    quoted = (memo.replace('"', '""') for memo in memos)
+    lines = ['Date,"two,\r\nlines",PNo,Qty,Memo', *(f',,A,1,"{memo}"' for memo in quoted)]
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress("\r".join(lines).encode()))
+    for name, end in [("a.csv", "\n"), ("b 1%é.csv", "\r"), ("c.csv", "\r\n")]:
+        path = written(tmp_path / name, end.join(lines))
+    with in_splits(spark, path, splits):
+        history = read_history(spark, str(tmp_path))
+    assert_same_rows(history.select("line_id", "memo"), list(enumerate(memos * 4, 1)))
+
+
+def test_a_compressed_old_file_is_not_taken_for_a_long_header(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER},Note\r,Tea\r,Rice\r".encode()))
+    assert_same_rows(read_exports(spark, str(tmp_path)).select("memo"), [("Tea",), ("Rice",)])
+
+
+@pytest.mark.parametrize("splits", [1, 20])
+def test_a_folder_loses_no_record_of_an_old_file(spark, tmp_path, splits, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PART", 7)
+    body, inbox = "x" + noise(Random(5), 900), tmp_path / "inbox"
+    written(inbox / "north/new.csv", f"{HEADER},Note\n{body}")
+    path = written(inbox / "north/old 1%.csv", f"\ufeff{HEADER},Note\r{body}")
+    with in_splits(spark, path, splits):
+        quarantined = jobs.quarantine_folder(spark, str(inbox), str(tmp_path / "out"))
+    bodies = {"new.csv": body, path.name: re.sub(r"\r\n?", "\n", body)}
+    assert_same_rows(
+        quarantined.select("file_name", "record_no", "line_no", "raw_record"),
+        [
+            (name, number, line, text)
+            for name in bodies
+            for number, line, _, _, text, *_ in malformed(f"{HEADER},Note\n{bodies[name]}")
+        ],
+    )
+
+
 def test_one_line_records_are_neither_shuffled_nor_stored(spark, tmp_path, stored_frames):
     path = written(tmp_path / "in.csv", f"{HEADER}\r\n" + '1/2/2024,12" pan,"A,B",3,2,6\r\n' * 50)
     with in_splits(spark, path, 4):
