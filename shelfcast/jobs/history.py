@@ -13,6 +13,7 @@ from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
 from shelfcast.operators.history import as_history, coded
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.parallel import run_together
 from shelfcast.schemas import HISTORY_COLUMNS, TABLES
 from shelfcast.sources.csv_files import read_history
 from shelfcast.sources.scratch import checkpoint, materialize
@@ -101,10 +102,22 @@ def upsert_exports(history: StoredTable, exports: DataFrame, label: str | None =
     return applied
 
 
-def merge_exports(history: StoredTable, exports: DataFrame) -> DataFrame:
-    """Upsert exports and return the merged history with what this run did to each line."""
+def merge_exports(
+    history: StoredTable, exports: DataFrame, initial: DataFrame | None = None
+) -> DataFrame:
+    """Upsert exports and return the merged history with what this run did to each line.
+
+    If nothing is stored yet, the history starts as ``initial``. No line of that comes from an
+    export, so the exports are cleaned while it is being stored.
+    """
+    if initial is None or history.exists():
+        applied = _pending(history, exports)
+    else:
+        start = partial(open_history, history.spark, history.path, initial)
+        tasks = [start, lambda: materialize(corrections.newest_versions(exports))]
+        _, applied = run_together(history.spark, tasks)
     earlier = history.version()
-    rewritten = _apply(history, _pending(history, exports))
+    rewritten = _apply(history, applied)
     untouched = history.untouched_since(earlier).withColumn("origin", F.lit("kept"))
     return rewritten.unionByName(untouched).select(*HISTORY_COLUMNS, "origin")
 

@@ -17,8 +17,8 @@ WRONG_EXPORTS = "brinmoor", date(2024, 7, 1), date(2024, 9, 30)
 def merge_exports_into_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the cleaned exports into a stored history; return it with each line's origin."""
     initial = read_table(spark, sf_dir, "sales_history")
-    history = jobs.open_history(spark, scratch_folder(spark, "history"), initial)
-    return jobs.merge_exports(history, read_table(spark, sf_dir, "export_lines"))
+    history = jobs.open_history(spark, scratch_folder(spark, "history"))
+    return jobs.merge_exports(history, read_table(spark, sf_dir, "export_lines"), initial)
 
 
 MERGE_EXPORTS_INTO_HISTORY_SQL = f"""

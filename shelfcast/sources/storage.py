@@ -18,7 +18,8 @@ _OUTPUT_NAMES = "{part-*,_*,.*.crc,.spark-staging-*,store=*,file_id=*}"
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # With dots between attributes, the JVM would first search all its jars for each package name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -78,7 +79,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file by a rename, so that readers see its earlier or its new text, whole."""
     file_system, location = _resolve(spark, path)
-    hadoop, settings = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    hadoop, settings = getattr(spark._jvm, "org.apache.hadoop.fs"), spark._jsc.hadoopConfiguration()
     if (address := file_system.getUri()).getScheme() == "file":
         # The usual local file system would rename a checksum file in a second step.
         file_system = hadoop.RawLocalFileSystem()

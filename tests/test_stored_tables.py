@@ -146,6 +146,18 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, inputs, odd_folder,
     assert data_files(tmp_path) == written
 
 
+def test_a_stopped_first_merge_leaves_the_first_history_and_can_be_repeated(
+    spark, inputs, odd_folder, tmp_path, monkeypatch
+):
+    (initial, exports), history = inputs, jobs.open_history(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "update", stop)
+        jobs.merge_exports(history, exports, initial)
+    assert_same_rows(history.read().drop("qty", "source_seq"), initial.drop("qty"))
+    jobs.merge_exports(history, exports, initial)
+    assert_matches_sql(history.read(), STREAM_HISTORY_UPSERT_SQL, odd_folder)
+
+
 def test_withdrawals_in_any_order_again_and_through_a_stop(spark, tmp_path, monkeypatch):
     def exported(seq, month, line_id, qty, store="shop"):
         time = at(f"2024-{month:02d}-30 23:59")
