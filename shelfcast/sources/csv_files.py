@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MixedLayoutsError, UnclosedQuoteError, require_columns
 from shelfcast.functions.columns import evaluated_once, named
-from shelfcast.functions.csv_text import split_fields, with_line_feeds
+from shelfcast.functions.csv_text import is_old, split_fields, with_line_feeds
 from shelfcast.functions.text import blank_missing
 from shelfcast.operators.history import as_history
 from shelfcast.operators.numbering import ROW_ID, number_runs
@@ -70,8 +70,12 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _only_header(records: DataFrame) -> list[str]:
-    """The header that all files share. Another one is refused, instead of mixing up its columns."""
-    fields = split_fields(F.col("value")).alias("fields")
+    """The header that all files share. Another one is refused, instead of mixing up its columns.
+
+    An old file that was cut at LFs is one long header. A lone CR stands for that.
+    """
+    header = F.when(is_old(F.col("value")), "\r").otherwise(F.col("value"))
+    fields = split_fields(header).alias("fields")
     layouts = records.where(F.col(ROW_ID) == 0).groupBy(fields)
     found = layouts.agg(F.min(SOURCE_FILE).alias("file")).orderBy("file").take(2)
     if len(found) > 1:

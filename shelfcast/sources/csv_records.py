@@ -89,8 +89,10 @@ def single_line_records(lines: DataFrame) -> tuple[str, DataFrame] | None:
     header line and does not repeat it. Otherwise the result is None; see ``numbered_lines``.
     """
     records = lines.where(_has_text()).withColumn("value", without_line_end(F.col("value")))
-    first = records.where(F.col(SPLIT[1]) == 0).first()
-    if first is None:
+    # The first line of an old file is all of it, and must not be collected.
+    header = F.when(~is_old(F.col("value")), F.col("value")).alias("value")
+    first = records.where(F.col(SPLIT[1]) == 0).select(header).first()
+    if first is None or first["value"] is None:
         return None
     is_header = F.col("value") == first["value"]
     splits = records.groupBy(*SPLIT).agg(

@@ -181,6 +181,12 @@ def test_old_and_new_files_make_one_history_at_every_size(spark, tmp_path, split
     assert_same_rows(history.select("line_id", "memo"), list(enumerate(memos * 4, 1)))
 
 
+def test_an_old_file_that_is_cut_at_lfs_is_never_collected(spark, tmp_path):
+    path = written(tmp_path / "in.csv", f"{HEADER}\r" + ",Tea\r" * 100)
+    text = spark.read.text(str(path), lineSep="\n")
+    assert csv_files._records_between_lfs(text, in_order=False)[0] == ["\r"]
+
+
 def test_a_compressed_old_file_is_not_taken_for_a_long_header(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"{HEADER},Note\r,Tea\r,Rice\r".encode()))
     assert_same_rows(read_exports(spark, str(tmp_path)).select("memo"), [("Tea",), ("Rice",)])
