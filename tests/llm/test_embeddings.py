@@ -55,6 +55,19 @@ def test_dense_vectors_reach_the_recall_without_quadratic_work(spark):
     assert windows[1] <= 12 * windows[0]
 
 
+def test_pairs_are_found_in_several_dense_topics_that_share_no_centre(spark):
+    random = np.random.default_rng(5)
+    # Within each of eight topics, vectors have a cosine of about 0.75 with one another.
+    topics = turned(random, np.tile(np.eye(128)[:8], (500, 1)), math.sqrt(0.75))
+    vectors = np.vstack([topics, turned(random, topics[:400], 0.905)])
+    settings = PassSettings(window=32, passes_per_sort=40)
+    found = find_near_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA), settings)
+    rows, expected = set(rows_of(found)), set(brute_force(vectors))
+    paired = {row for row in expected if row[1]}
+    assert len(paired) == 800 and expected - paired <= rows
+    assert len(paired & rows) >= settings.target_recall * len(paired)
+
+
 def test_a_vector_that_reaches_one_member_of_a_crowd_joins_it(spark):
     random = np.random.default_rng(4)
     crowd = turned(random, np.tile(np.eye(64)[0], (1500, 1)), 0.98)
