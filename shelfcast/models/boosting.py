@@ -1,12 +1,14 @@
 """Fitting and applying MLlib's gradient-boosted trees on named input columns of sales lines.
 
-A fit passes over its examples once per level of every tree, so lines with equal inputs are folded
-into one weighted example first. The method is the same at every size, and the model depends only on
-the lines and the seed: not on their order, their files or the cluster.
+A fit holds its examples in memory and passes over them once per level of every tree, so lines that
+no tree can tell apart are folded into one weighted example first: those with equal inputs, and in a
+long history all that share their bins. Either way gives the same trees, unless rounding decides
+between equally good splits. The model depends only on the lines and the seed: not on their order,
+their files or the cluster.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,8 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
+from shelfcast.models.bins import Cuts, tree_cuts, with_bins
 from shelfcast.settings import BoostingSettings
-from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.scratch import checkpoint, materialize
+
+# With fewer lines, folding by bins costs more than it saves.
+_MIN_BINNED_LINES = 1_000_000
+# MLlib squares its number of bins in 32 bits.
+_MOST_BINS = math.isqrt(2**31 - 1)
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
@@ -25,12 +33,21 @@ def input_vector(inputs: Sequence[str]) -> Column:
     return array_to_vector(F.array(*[F.col(name).cast("double") for name in inputs]))
 
 
+def _with_features(rows: DataFrame, inputs: Sequence[str], cuts: Cuts) -> DataFrame:
+    binned, names = with_bins(rows, inputs, cuts)
+    return binned.withColumn("features", input_vector(names))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model and the names of its inputs. ``model`` is None if it had nothing to learn."""
+    """A fitted model and the names of its inputs. ``model`` is None if it had nothing to learn.
+
+    If there are ``cuts``, the model takes the inputs' bins instead of their values.
+    """
 
     inputs: Sequence[str]
     model: GBTClassificationModel | GBTRegressionModel | None
+    cuts: Cuts = ()
 
     def predict(self, rows: DataFrame, name: str, untrained: Column) -> DataFrame:
         """Add the estimate, or a classifier's probability of 1; ``untrained`` without a model."""
@@ -39,9 +56,16 @@ class BoostedTrees:
         result = F.col("prediction")
         if isinstance(self.model, GBTClassificationModel):
             result = vector_to_array("probability")[1]
-        scored = self.model.transform(rows.withColumn("features", input_vector(self.inputs)))
+        scored = self.model.transform(_with_features(rows, self.inputs, self.cuts))
         return scored.select(*rows.columns, evaluated_once(result).alias(name))
 
+    def mean_errors(self, lines: DataFrame, target: str) -> list[float]:
+        """A regressor's mean absolute error on some lines, after each of its trees."""
+        examples = _with_features(lines, self.inputs, self.cuts).select(
+            "features", F.col(target).alias("label"), F.lit(1.0).alias("weight")
+        )
+        return self.model.evaluateEachIteration(examples, "absolute")
+
     def importances(self) -> dict[str, float]:
         """Each input's share of the improvement that the splits bring on the training rows."""
         if self.model is None:
@@ -49,59 +73,113 @@ class BoostedTrees:
         return dict(zip(self.inputs, self.model.featureImportances.toArray().tolist()))
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Lines folded into stored, weighted examples, on which models of any size can be fitted.
+
+    Attributes:
+        estimator: The kind of model that they are for.
+        inputs: The names of its inputs.
+        rows: The examples, None if there is no line.
+        count: How many there are at most.
+        max_bins: The most bins that a fit may give an input.
+        cuts: The cuts, if the lines were folded by their bins.
+    """
+
+    estimator: type[GBTClassifier | GBTRegressor]
+    inputs: Sequence[str]
+    rows: DataFrame | None
+    count: int
+    max_bins: int
+    cuts: Cuts = ()
+
+    def fit(self, boosting: BoostingSettings, seed: int) -> BoostedTrees:
+        """Fit a model with these settings' trees, depth and step size."""
+        if self.rows is None:
+            return BoostedTrees(self.inputs, None)
+        configured = self.estimator(
+            weightCol="weight",
+            maxIter=boosting.trees,
+            maxDepth=boosting.max_depth,
+            stepSize=boosting.step_size,
+            maxBins=self.max_bins,
+            seed=seed,
+        )
+        return BoostedTrees(self.inputs, configured.fit(self.rows), self.cuts)
+
+
 def _partitions(line_count: int) -> int:
     """Partitions that grow in number and in size: 7 for 200,000 lines, 10,000 for ten billion."""
     return math.ceil(line_count ** (2 / 3) / 500)
 
 
-def _fit(
+def _laid_out(examples: DataFrame, inputs: Sequence[str], partitions: int) -> DataFrame:
+    """MLlib samples its cuts partition by partition, so only values decide an example's place."""
+    return (
+        examples.repartition(partitions, *inputs)
+        .sortWithinPartitions(*inputs, "label")
+        .select(input_vector(inputs).alias("features"), "label", "weight")
+    )
+
+
+def _examples(
     estimator: type[GBTClassifier | GBTRegressor],
-    examples: DataFrame,
-    line_count: int,
+    lines: DataFrame,
     inputs: Sequence[str],
-    boosting: BoostingSettings,
+    fold: Callable[[DataFrame, Sequence[str]], DataFrame],
+    max_bins: int,
     seed: int,
-) -> BoostedTrees:
-    """Fit on the distinct, weighted examples that so many lines fold into.
-
-    MLlib samples its split points partition by partition, so the examples are laid out by their
-    values and their number alone.
-    """
+) -> Examples:
+    """Store what ``fold`` makes of the lines: a label and a weight for their inputs or bins."""
+    line_count = lines.count()
     if line_count == 0:
-        return BoostedTrees(inputs, None)
-    training = checkpoint(
-        examples.repartition(_partitions(line_count), *inputs)
-        .sortWithinPartitions(*inputs, "label")
-        .select(input_vector(inputs).alias("features"), "label", "weight")
-    )
-    configured = estimator(
-        weightCol="weight",
-        maxIter=boosting.trees,
-        maxDepth=boosting.max_depth,
-        stepSize=boosting.step_size,
-        maxBins=boosting.max_bins,
-        seed=seed,
-    )
-    return BoostedTrees(inputs, configured.fit(training))
+        return Examples(estimator, inputs, None, 0, max_bins)
+    distinct = _laid_out(fold(lines, inputs), inputs, _partitions(line_count))
+    if line_count < _MIN_BINNED_LINES:
+        return Examples(estimator, inputs, checkpoint(distinct), line_count, max_bins)
+
+    cuts = tree_cuts(distinct, max_bins, seed)
+    binned, names = with_bins(lines, inputs, cuts)
+    folded = materialize(fold(binned, names))
+    count = folded.count()
+    # Every level of every tree costs two tasks for each partition, so there are few of them.
+    rows = checkpoint(_laid_out(folded, names, math.ceil(math.sqrt(count) / 120)))
+    # MLlib samples the square of its number of bins. Seeing all examples, it keeps every cut.
+    all_bins = max(max_bins, min(math.isqrt(count) + 1, _MOST_BINS))
+    return Examples(estimator, inputs, rows, count, all_bins, cuts)
 
 
 def fit_classifier(
     lines: DataFrame, inputs: Sequence[str], label: str, boosting: BoostingSettings, seed: int
 ) -> BoostedTrees:
-    """Learn a label of 0 or 1. Lines with equal inputs and label become one weighted example."""
-    examples = lines.groupBy(*inputs, F.col(label).alias("label")).agg(F.count("*").alias("weight"))
-    return _fit(GBTClassifier, examples, lines.count(), inputs, boosting, seed)
+    """Learn a label of 0 or 1. Like lines with the same label become one weighted example."""
 
+    def fold(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by, F.col(label).alias("label")).agg(F.count("*").alias("weight"))
 
-def fit_regressor(
-    lines: DataFrame, inputs: Sequence[str], target: str, boosting: BoostingSettings, seed: int
-) -> BoostedTrees:
-    """Learn a non-null target by squared error.
+    examples = _examples(GBTClassifier, lines, inputs, fold, boosting.max_bins, seed)
+    return examples.fit(boosting, seed)
 
-    Lines with equal inputs become one weighted example with their mean target, which changes the
-    squared error only by a constant.
+
+def regression_examples(
+    lines: DataFrame, inputs: Sequence[str], target: str, max_bins: int, seed: int
+) -> Examples:
+    """The examples for learning a non-null target by squared error.
+
+    Like lines become one weighted example with their mean target, which changes the squared error
+    only by a constant.
     """
     # Rounding keeps the order in which the targets were added out of the mean.
     mean = F.round(F.avg(target), 9).alias("label")
-    examples = lines.groupBy(*inputs).agg(mean, F.count("*").alias("weight"))
-    return _fit(GBTRegressor, examples, lines.count(), inputs, boosting, seed)
+
+    def fold(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(mean, F.count("*").alias("weight"))
+
+    return _examples(GBTRegressor, lines, inputs, fold, max_bins, seed)
+
+
+def fit_regressor(
+    lines: DataFrame, inputs: Sequence[str], target: str, boosting: BoostingSettings, seed: int
+) -> BoostedTrees:
+    """Learn a non-null target by squared error."""
+    return regression_examples(lines, inputs, target, boosting.max_bins, seed).fit(boosting, seed)

@@ -13,7 +13,7 @@ from shelfcast.functions.periods import instant
 from shelfcast.functions.quantities import round_up, total
 from shelfcast.functions.sampling import fold_of
 from shelfcast.models import two_stage
-from shelfcast.models.boosting import fit_regressor, input_vector
+from shelfcast.models.boosting import Examples, regression_examples
 from shelfcast.operators.features import LABEL, feature_table, model_inputs
 from shelfcast.operators.forecast import best_lines, for_each_monday, is_candidate, predicted_sell
 from shelfcast.operators.history import coded
@@ -24,6 +24,8 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
 _MIN_TUNING_LINES = 30
+# A running fit holds its examples in the executors' memory, and is slow once they no longer fit.
+_EXAMPLES_AT_ONCE = 10_000_000
 _TUNING_SCHEMA = (
     "max_depth int, trees int, lines bigint, mae double, constant_mae double, is_best boolean"
 )
@@ -88,7 +90,7 @@ def tune_quantity_model(
     """The cross-validated mean absolute error of the regressor for every depth and tree count.
 
     The first trees of a boosted model are the smaller model, so each depth and fold is fitted only
-    once, with the most trees, and evaluated after every tree.
+    once, with the most trees, and evaluated after every tree. The depths share a fold's examples.
     """
     spark, inputs = history.sparkSession, model_inputs("pno")
     fold, qty = fold_of(F.col("line_id"), folds, settings.seed), F.col("qty")
@@ -102,18 +104,24 @@ def tune_quantity_model(
         return small_table(spark, [], _TUNING_SCHEMA)
     constant_mae = lines.agg(F.avg(F.abs(qty - F.lit(other_means)[fold]))).first()[0]
 
+    def examples_without(number: int) -> Examples:
+        training, max_bins = lines.where(fold != number), settings.boosting.max_bins
+        return regression_examples(training, inputs, "qty", max_bins, settings.seed)
+
+    used_folds = [number for number in range(folds) if sizes[number]]
+    prepared = run_together(spark, [partial(examples_without, number) for number in used_folds])
+    examples = dict(zip(used_folds, prepared))
+
     def error_sums(depth: int, number: int) -> list[float]:
         boosting = replace(settings.boosting, max_depth=depth, trees=max(tree_counts))
-        fitted = fit_regressor(lines.where(fold != number), inputs, "qty", boosting, settings.seed)
-        held_out = lines.where(fold == number).select(
-            input_vector(inputs).alias("features"), qty.alias("label"), F.lit(1.0).alias("weight")
-        )
-        errors = fitted.model.evaluateEachIteration(held_out, "absolute")
+        fitted = examples[number].fit(boosting, settings.seed)
+        errors = fitted.mean_errors(lines.where(fold == number), "qty")
         return [error * sizes[number] for error in errors]
 
-    used_folds = [number for number in range(folds) if sizes[number]]
     trials = list(product(depths, used_folds))
-    sums = dict(zip(trials, run_together(spark, [partial(error_sums, *trial) for trial in trials])))
+    at_once = max(1, _EXAMPLES_AT_ONCE // max(of_fold.count for of_fold in prepared))
+    fits = [partial(error_sums, *trial) for trial in trials]
+    sums = dict(zip(trials, run_together(spark, fits, at_once)))
     maes = {
         (depth, trees): sum(sums[depth, number][trees - 1] for number in used_folds) / line_count
         for depth, trees in product(depths, tree_counts)

@@ -41,7 +41,10 @@ def save_model(model: TwoStageModel, path: str) -> None:
     fitted = [name for name, stage in stages.items() if stage is not None]
     for name in fitted:
         stages[name].save(f"{folder}/{name}")
-    manifest = json.dumps({"key": model.key, "settings": asdict(model.settings), "fitted": fitted})
+    cuts = {name: getattr(model, name).cuts for name in fitted}
+    manifest = json.dumps(
+        {"key": model.key, "settings": asdict(model.settings), "fitted": fitted, "cuts": cuts}
+    )
     spark.range(1, numPartitions=1).select(F.lit(manifest)).write.text(f"{folder}/manifest")
 
 
@@ -68,7 +71,7 @@ def load_model(spark: SparkSession, path: str) -> TwoStageModel:
 
     def stage(name: str) -> BoostedTrees:
         model = _STAGES[name].load(f"{folder}/{name}") if name in fitted else None
-        return BoostedTrees(model_inputs(key), model)
+        return BoostedTrees(model_inputs(key), model, manifest.get("cuts", {}).get(name, ()))
 
     return TwoStageModel(
         key,

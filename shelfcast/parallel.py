@@ -12,12 +12,14 @@ Result = TypeVar("Result")
 _MAX_THREADS = 6
 
 
-def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run tasks in threads and return their results in order.
+def run_together(
+    spark: SparkSession, tasks: Iterable[Callable[[], Result]], at_once: int = _MAX_THREADS
+) -> list[Result]:
+    """Run tasks in threads, at most so many at once, and return their results in order.
 
     A boosting fit is a long series of short jobs, so several fits fill a cluster better than one.
     A failure is raised only after the other tasks have finished.
     """
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+    with ThreadPoolExecutor(min(at_once, _MAX_THREADS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]
