@@ -13,6 +13,7 @@ from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
 from shelfcast.operators.history import as_history, coded
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.sieve import sift, sift_shared
 from shelfcast.parallel import run_together
 from shelfcast.schemas import HISTORY_COLUMNS, TABLES
 from shelfcast.sources.csv_files import read_history
@@ -51,7 +52,7 @@ def open_history(spark: SparkSession, path: str, initial: DataFrame | None = Non
     table = _by_line(spark, path, f"{TABLES['sales_history']}, source_seq bigint", "store")
     if initial is not None and not table.exists():
         require_columns(initial.columns, HISTORY_COLUMNS, "the history")
-        table.replace(corrections.original_lines(initial))
+        table.load(corrections.original_lines(initial))
     return table
 
 
@@ -117,7 +118,7 @@ def merge_exports(
         tasks = [start, lambda: materialize(corrections.newest_versions(exports))]
         _, applied = run_together(history.spark, tasks)
     earlier = history.version()
-    rewritten = _apply(history, applied)
+    rewritten = _apply(history, applied).fillna("kept", "origin")
     untouched = history.untouched_since(earlier).withColumn("origin", F.lit("kept"))
     return rewritten.unionByName(untouched).select(*HISTORY_COLUMNS, "origin")
 

@@ -6,8 +6,8 @@
     <path>/commit.json                             the folders that make up the table
 
 Spark cannot replace several partitions at once, so a write goes to a new folder and counts when the
-commit file names it. An update is one Spark job over the partitions that its keys fall into, and
-reading is a plain scan. There must be one writer at a time.
+commit file names it. An update rewrites the partitions that its keys fall into, and reading is a
+plain scan. There must be one writer at a time.
 """
 
 import json
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.sieve import sift_shared
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
@@ -26,6 +27,10 @@ from shelfcast.sources.tables import small_table
 # Further ranges share partitions, which bounds the commit file and what an update collects.
 _MAX_PARTS = 4096
 _REMEMBERED_LABELS = 100
+# An update of up to this many partitions is a single join, and is written as it comes.
+_FEW_PARTS = 2
+# Rows lie well enough if they give no more than this many files for each task and partition.
+_FILES_EACH = 4
 
 
 class _Commit(NamedTuple):
@@ -107,7 +112,17 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make these rows the whole table."""
-        self._commit(self._write(rows.select(*self._columns), bool(self.key)), label)
+        rows = rows.select(*self._columns)
+        self._commit(self._write(self._gathered(rows) if self.key else rows), label)
+
+    def load(self, rows: DataFrame) -> None:
+        """``replace`` for rows that are cheap to read twice. Only scattered ones are shuffled."""
+        files = rows.select(F.spark_partition_id().alias("task"), self._part().alias("part"))
+        allowed = _FILES_EACH * (F.count_distinct("task") + F.count_distinct("part"))
+        if files.distinct().agg(F.count("*") > allowed).first()[0]:
+            self.replace(rows)
+        else:
+            self._commit(self._write(rows.select(*self._columns)), None)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key."""
@@ -118,13 +133,19 @@ class StoredTable:
     ) -> DataFrame:
         """Replace the partitions that some keys fall into by what ``merge`` makes of their rows.
 
-        ``merge`` may add, change or drop only rows with those keys. The written rows are returned,
-        with any further columns that it gave.
+        ``merge`` may add, change or drop only rows with those keys. It need not be given the others,
+        which then stay out of every shuffle. The written rows are returned, with any further
+        columns that it gave, null in the rows that it did not see.
         """
         parts, touched, others = self._split(keys)
-        rows, written = merge(self._scan(touched)), []
+        stored, written = self._scan(touched), []
+        if parts > _FEW_PARTS:
+            affected, kept = sift_shared(stored, keys, self.key)
+            rows = self._gathered(merge(affected)).unionByName(kept, allowMissingColumns=True)
+        else:
+            rows = merge(stored)
         if parts:
-            written = self._write(rows, many_parts=parts > 2)
+            written = self._write(rows)
             self._commit([*others, *written], label)
         return self._scan(written, rows.schema.toNullable().toDDL())
 
@@ -132,7 +153,13 @@ class StoredTable:
         self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
     ) -> None:
         """Let these rows replace all stored rows with their keys, and drop the ``removed`` keys."""
-        rows = materialize(rows.select(*self._columns))
+        self.upsert_stored(materialize(rows.select(*self._columns)), label, removed)
+
+    def upsert_stored(
+        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """``upsert`` for rows that are stored already, and so need no copy to be read twice."""
+        rows = rows.select(*self._columns)
         keys = rows.select(*self.key)
         if removed is not None:
             keys = keys.union(removed.select(*self.key))
@@ -179,11 +206,13 @@ class StoredTable:
         rows = rows.fillna("", self._partition_by) if self._partition_by else rows
         return rows.select(*StructType.fromDDL(schema).names)
 
-    def _write(self, rows: DataFrame, many_parts: bool = False) -> list[str]:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by folder, lest every task write a small file into every partition."""
+        placed = rows.withColumn("_part", self._part())
+        return placed.hint("rebalance", "_part", *self._partition_by).drop("_part")
+
+    def _write(self, rows: DataFrame) -> list[str]:
         write, by = uuid.uuid4().hex, ["_part", *self._partition_by]
         rows = rows.withColumn("_part", self._part())
-        if many_parts:
-            # Otherwise every task would write a small file into every partition.
-            rows = rows.hint("rebalance", *by)
         rows.write.partitionBy(*by).parquet(f"{self.path}/data/_write={write}")
         return self._listed(write)
