@@ -211,7 +211,8 @@ def refresh_features(features: StoredTable, applied: DataFrame) -> DataFrame:
     """Apply new line versions, as ``upsert_exports`` returns them, and report what changed."""
     changes = materialize(corrections.feature_changes(*features.split(applied), applied))
     is_removed = F.col("new").isNull()
-    features.upsert(changes.where(~is_removed).select("new.*"), removed=changes.where(is_removed))
+    new = changes.where(~is_removed).select("new.*")
+    features.upsert_stored(new, removed=changes.where(is_removed))
     return corrections.change_report(changes)
 
 

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.periods import instant
 from shelfcast.functions.quantities import nan_as_null
 from shelfcast.operators.blocks import with_sliding_columns
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import LABEL, rolling_columns
 from shelfcast.operators.history import LINE_ORDER, as_history, dated, product_lines
 from shelfcast.operators.lookup import join_lookup
+from shelfcast.operators.sieve import sift, sift_shared
 from shelfcast.schemas import HISTORY_COLUMNS
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import materialize
@@ -20,6 +22,8 @@ _FEATURES = [*_LINE, "sales_last_4w", "avg_weekly_sales", "next_sold_at", LABEL,
 
 # Means that differ by no more than this are reported as unchanged.
 _TOLERANCE = 1e-9
+# Products share this many slots for the time of their earliest change, which bounds a broadcast.
+_PRODUCT_SLOTS = 2**20
 
 
 def newest_versions(exports: DataFrame) -> DataFrame:
@@ -119,17 +123,20 @@ def _affected_lines(features: DataFrame, corrected: DataFrame) -> DataFrame:
     """The stored lines from the last one before each product's earliest change on.
 
     That one is preceded by undated stand-ins for its earlier_qty, so no older line is needed.
+    Products in one slot start at the earliest change of any, which only recomputes more lines.
     """
     old_places = corrected.select("old.pno", "old.sold_at")
     places = product_lines(corrected.select("pno", "sold_at").unionByName(old_places))
-    changed_from = places.groupBy("pno").agg(F.min("sold_at").alias("changed_from"))
+    slot = F.pmod(F.xxhash64("pno"), F.lit(_PRODUCT_SLOTS))
+    starts = places.groupBy(slot.alias("slot")).agg(F.min("sold_at").alias("changed_from"))
+    starts = materialize(starts)
 
     def reaches(moment: Column) -> Column:
         return F.col("next_sold_at").isNull() | (F.col("next_sold_at") >= moment)
 
-    recent = features.where(reaches(places.agg(F.min("sold_at")).scalar()))
-    lines = join_lookup(recent, changed_from, ["pno"]).where(reaches(F.col("changed_from")))
-    lines = materialize(lines)
+    recent = features.where(reaches(instant(starts.agg(F.min("changed_from")).first()[0])))
+    lines = recent.join(F.broadcast(starts), slot == F.col("slot"))
+    lines = lines.where(reaches(F.col("changed_from")))
     stand_ins = lines.where(F.col("sold_at") < F.col("changed_from")).select(
         "pno", F.posexplode("earlier_qty").alias("line_id", "qty")
     )
@@ -147,9 +154,15 @@ def feature_changes(nearby: DataFrame, others: DataFrame, versions: DataFrame) -
         others: The remaining stored rows, which are never joined by line_id.
         versions: The new versions.
     """
-    replaced = _as_old(nearby).select("line_id", "old")
-    corrected = materialize(as_history(versions).select(*_LINE).join(replaced, "line_id", "left"))
-    unchanged = nearby.join(corrected.select("line_id"), "line_id", "left_anti").unionByName(others)
+    new = as_history(versions).select(*_LINE)
+    affected, unaffected = sift_shared(nearby, new, ["line_id"])
+    affected = materialize(affected)
+    replacing, added = sift(new, affected, ["line_id"])
+    replaced = _as_old(affected).select("line_id", "old")
+    replacing = materialize(replacing.join(replaced, "line_id", "left"))
+    corrected = replacing.unionByName(added, allowMissingColumns=True)
+    spared = materialize(affected.join(replacing, "line_id", "left_anti"))
+    unchanged = spared.unionByName(unaffected).unionByName(others)
     lines = _affected_lines(unchanged, corrected).unionByName(product_lines(corrected))
     recomputed = dated(_with_features(lines)).select(
         "line_id", "old", F.struct(*_FEATURES).alias("new")

@@ -55,3 +55,12 @@ def test_a_merge_shuffles_only_the_changed_lines(spark, inputs, tmp_path, stored
     merged = jobs.merge_exports(jobs.open_history(spark, str(tmp_path), initial), exports)
     assert most_shuffled_lines(merged, *stored_frames) == len(CHANGED)
     assert_same_rows(merged.groupBy("origin").count(), [("kept", LINES - 4), ("updated", 4)])
+
+
+def test_a_feature_refresh_shuffles_only_the_changed_lines(spark, inputs, tmp_path, stored_frames):
+    initial, exports = inputs
+    features = jobs.open_features(spark, str(tmp_path), initial)
+    stored_frames.clear()
+    report = jobs.refresh_features(features, materialize(newest_versions(exports)))
+    assert most_shuffled_lines(report, *stored_frames) == len(CHANGED)
+    assert_same_rows(report.select("line_id", "new_avg"), [(n, 2.0) for n in CHANGED])
