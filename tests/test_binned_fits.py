@@ -87,3 +87,19 @@ def test_tuning_runs_large_fits_in_turn_with_the_same_errors(history, monkeypatc
     monkeypatch.setattr(evaluation, "run_together", recording)
     assert_same_rows(tuned(), expected)
     assert calls == [(3,), (6, 1)]
+
+
+def assert_same_from_bins(monkeypatch, job, fits):
+    def recording(*arguments):
+        found.append(tree_cuts(*arguments))
+        return found[-1]
+
+    expected, found, tree_cuts = rows_of(job()), [], boosting.tree_cuts
+    fold_by_bins(monkeypatch)
+    monkeypatch.setattr(boosting, "tree_cuts", recording)
+    assert_same_rows(job(), expected)
+    assert expected and len(found) == fits
+
+
+def test_the_backtest_is_the_same_from_bins(history, monkeypatch):
+    assert_same_from_bins(monkeypatch, lambda: evaluation.backtest(history, 4, SETTINGS), fits=2)
