@@ -12,7 +12,6 @@ from shelfcast.operators import corrections, versions
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
 from shelfcast.operators.history import as_history, coded
-from shelfcast.operators.lookup import join_lookup
 from shelfcast.operators.sieve import sift, sift_shared
 from shelfcast.parallel import run_together
 from shelfcast.schemas import HISTORY_COLUMNS, TABLES
@@ -172,7 +171,7 @@ def open_versions(spark: SparkSession, path: str, initial: DataFrame | None = No
     """
     table = _by_line(spark, path, _ENTRY_SCHEMA)
     if initial is not None and not table.exists():
-        table.replace(versions.first_versions(initial))
+        table.load(versions.first_versions(initial))
     return table
 
 
@@ -185,8 +184,11 @@ def load_versions(entries: StoredTable, exports: DataFrame) -> DataFrame:
     exported = materialize(versions.export_entries(exports))
     nearby, _ = entries.split(exported)
     known = nearby.where(F.col("source_seq").isNotNull())
-    new = materialize(exported.join(known, ["line_id", "source_seq"], "left_anti"))
-    earlier = join_lookup(nearby, new.select("line_id").distinct(), ["line_id"], "left_semi")
+    entry = ["line_id", "source_seq"]
+    doubtful, unknown = sift(exported, known, entry)
+    new = unknown.unionByName(materialize(doubtful.join(known, entry, "left_anti")))
+    affected, _ = sift_shared(nearby, new, ["line_id"])
+    earlier = materialize(affected.join(new, "line_id", "left_semi"))
     entries.upsert(versions.with_versions(earlier.select(*new.columns).union(new)))
     return _versions_in(entries)
 

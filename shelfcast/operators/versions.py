@@ -13,6 +13,7 @@ from shelfcast.functions.periods import instant
 from shelfcast.functions.quantities import nan_as_null
 from shelfcast.operators.blocks import sum_before, with_running_totals, with_sliding_columns
 from shelfcast.operators.cleaning import clean
+from shelfcast.operators.sieve import sift
 from shelfcast.schemas import HISTORY_COLUMNS
 from shelfcast.sources.scratch import materialize
 
@@ -22,19 +23,26 @@ ENTRY_COLUMNS = [*HISTORY_COLUMNS, "source_seq", "valid_from"]
 _LINE, _ORDER = ["line_id"], ["source_seq"]
 
 
+def _as_only_versions(entries: DataFrame) -> DataFrame:
+    return entries.withColumns(
+        {
+            "version_no": F.lit(1).cast("long"),
+            "valid_to": F.lit(None).cast("timestamp_ntz"),
+            "is_current": F.lit(True),
+        }
+    )
+
+
 def first_versions(history: DataFrame) -> DataFrame:
     """Each line of a history as its first and current version."""
-    never = F.lit(None).cast("timestamp_ntz")
-    return history.select(*HISTORY_COLUMNS).withColumns(
+    entries = history.select(*HISTORY_COLUMNS).withColumns(
         {
             "qty": nan_as_null(F.col("qty")),
             "source_seq": F.lit(None).cast("long"),
-            "valid_from": never,
-            "version_no": F.lit(1).cast("long"),
-            "valid_to": never,
-            "is_current": F.lit(True),
+            "valid_from": F.lit(None).cast("timestamp_ntz"),
         }
     )
+    return _as_only_versions(entries)
 
 
 def export_entries(exports: DataFrame) -> DataFrame:
@@ -44,7 +52,16 @@ def export_entries(exports: DataFrame) -> DataFrame:
 
 
 def with_versions(entries: DataFrame) -> DataFrame:
-    """Add version_no, valid_to and is_current to all entries of some lines; null for repeats."""
+    """Add version_no, valid_to and is_current to all entries of some lines; null for repeats.
+
+    The entries are read several times, so materialize them first if they are costly.
+    """
+    # Most lines have a single entry, and these need no window.
+    several, single = sift(entries, entries.groupBy(*_LINE).count().where("count > 1"), _LINE)
+    return _compared_in_order(several).unionByName(_as_only_versions(single))
+
+
+def _compared_in_order(entries: DataFrame) -> DataFrame:
     values = F.struct(*HISTORY_COLUMNS)
     marked = materialize(
         with_sliding_columns(

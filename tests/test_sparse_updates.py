@@ -64,3 +64,11 @@ def test_a_feature_refresh_shuffles_only_the_changed_lines(spark, inputs, tmp_pa
     report = jobs.refresh_features(features, materialize(newest_versions(exports)))
     assert most_shuffled_lines(report, *stored_frames) == len(CHANGED)
     assert_same_rows(report.select("line_id", "new_avg"), [(n, 2.0) for n in CHANGED])
+
+
+def test_loading_versions_shuffles_only_the_changed_lines(spark, inputs, tmp_path, stored_frames):
+    initial, exports = inputs
+    versions = jobs.load_versions(jobs.open_versions(spark, str(tmp_path), initial), exports)
+    # A changed line has two entries, and one of them is copied across the cut between its blocks.
+    assert most_shuffled_lines(versions, *stored_frames) == 3 * len(CHANGED)
+    assert_same_rows(versions.groupBy("version_no").count(), [(1, LINES), (2, 4)])
