@@ -103,3 +103,7 @@ def assert_same_from_bins(monkeypatch, job, fits):
 
 def test_the_backtest_is_the_same_from_bins(history, monkeypatch):
     assert_same_from_bins(monkeypatch, lambda: evaluation.backtest(history, 4, SETTINGS), fits=2)
+
+
+def test_the_scorecard_is_the_same_from_bins(history, monkeypatch):
+    assert_same_from_bins(monkeypatch, lambda: evaluation.scorecard(history, 4, SETTINGS), fits=2)
