@@ -156,12 +156,14 @@ def withdraw_exports(
 
     nearby, others = history.split(wrong)
     sources = wrong.toDF("line_id", "source_seq")
-    lost = materialize(nearby.join(sources, sources.columns, "left_semi"))
-    restored = materialize(corrections.restorations(lost, initial, _standing(history, exports)))
+    affected, unaffected = sift(nearby, sources, sources.columns)
+    lost = materialize(affected.join(sources, sources.columns, "left_semi"))
+    originals, exported = (sift(rows, lost, ["line_id"])[0] for rows in (initial, exports))
+    restored = materialize(corrections.restorations(lost, originals, _standing(history, exported)))
     is_removed = F.col("line").isNull()
     history.upsert(restored.where(~is_removed).select("line.*"), removed=restored.where(is_removed))
-    kept = others.unionByName(nearby.join(sources, sources.columns, "left_anti"))
-    return corrections.withdrawal_report(kept, restored)
+    kept = affected.join(sources, sources.columns, "left_anti")
+    return corrections.withdrawal_report(others.unionByName(unaffected).unionByName(kept), restored)
 
 
 def open_versions(spark: SparkSession, path: str, initial: DataFrame | None = None) -> StoredTable:

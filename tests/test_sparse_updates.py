@@ -72,3 +72,13 @@ def test_loading_versions_shuffles_only_the_changed_lines(spark, inputs, tmp_pat
     # A changed line has two entries, and one of them is copied across the cut between its blocks.
     assert most_shuffled_lines(versions, *stored_frames) == 3 * len(CHANGED)
     assert_same_rows(versions.groupBy("version_no").count(), [(1, LINES), (2, 4)])
+
+
+def test_a_withdrawal_shuffles_only_the_changed_lines(spark, inputs, tmp_path, stored_frames):
+    initial, exports = inputs
+    jobs.upsert_exports(jobs.open_history(spark, str(tmp_path), initial), exports)
+    stored_frames.clear()
+    day = date(2024, 2, 1)
+    report = jobs.withdraw_exports(spark, str(tmp_path), "shop", day, day, initial, exports)
+    assert most_shuffled_lines(report, *stored_frames) == len(CHANGED)
+    assert_same_rows(report.groupBy("action").count(), [("kept", LINES - 4), ("restored", 4)])
