@@ -107,3 +107,10 @@ def test_the_backtest_is_the_same_from_bins(history, monkeypatch):
 
 def test_the_scorecard_is_the_same_from_bins(history, monkeypatch):
     assert_same_from_bins(monkeypatch, lambda: evaluation.scorecard(history, 4, SETTINGS), fits=2)
+
+
+def test_importances_are_the_same_from_bins(history, monkeypatch):
+    def shares():
+        return evaluation.input_importance(two_stage.fit(history, settings=SETTINGS).model)
+
+    assert_same_from_bins(monkeypatch, shares, fits=2)
