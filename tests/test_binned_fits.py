@@ -114,3 +114,12 @@ def test_importances_are_the_same_from_bins(history, monkeypatch):
         return evaluation.input_importance(two_stage.fit(history, settings=SETTINGS).model)
 
     assert_same_from_bins(monkeypatch, shares, fits=2)
+
+
+def test_saved_models_keep_their_cuts(spark, history, monkeypatch, tmp_path):
+    def forecast():
+        save_model(two_stage.fit(history, settings=SETTINGS).model, str(tmp_path))
+        monday = date(2024, 7, 1)
+        return two_stage.forecast_with(load_model(spark, str(tmp_path)), history, monday, monday)
+
+    assert_same_from_bins(monkeypatch, forecast, fits=2)
