@@ -2,8 +2,9 @@
 
 Files are read as lines, so Spark splits them freely. Whether a line starts within quotes depends on
 all lines before it, but what a line does to that state does not: it keeps, flips or sets it. Such
-steps compose. Each split is therefore followed from both possible states at once, its lines add up
-to a single step, and those steps, one row for each split, tell which of the two states was true.
+steps compose. A split is therefore cut into *stretches* of a bounded number of lines. Each is
+followed from both possible states at once, its lines add up to a single step, and those steps, one
+row for each stretch, tell which of the two states was true.
 """
 
 from collections.abc import Callable
@@ -37,6 +38,9 @@ _STATES = ("_if_outside", "_if_inside")
 _COUNTS = ("_begun_if_outside", "_begun_if_inside")
 # Up to this many, Spark picks a file's first rows before the shuffle.
 _FIRST_PIECES = 1000
+# A stretch is sorted in one task, and has at most 2 to this power of lines.
+_STRETCH_BITS = 16
+_STRETCH = [*SPLIT, "_stretch"]
 
 
 def with_positions(text: DataFrame) -> DataFrame:
@@ -124,20 +128,20 @@ def _either(state: Column, columns: tuple[str, str]) -> Column:
     return F.when(state, F.col(columns[1])).otherwise(F.col(columns[0]))
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split, whether it starts within quotes, and after how many lines and records."""
+def _stretch_starts(lines: DataFrame) -> DataFrame:
+    """For each stretch, whether it starts within quotes, and after how many lines and records."""
     ends = [F.max_by(_either(F.col(state), _STEP), "_line") for state in _STATES]
-    splits = lines.groupBy(*SPLIT).agg(
+    stretches = lines.groupBy(*_STRETCH).agg(
         *[end.alias(name) for end, name in zip(ends, _STEP)],
         *[F.max(name).alias(name) for name in (*_COUNTS, "_line")],
     )
-    in_file, is_inside = Window.partitionBy(SOURCE_FILE).orderBy(SPLIT[1]), F.col(_STATES[0])
+    in_file, is_inside = Window.partitionBy(SOURCE_FILE).orderBy(*_STRETCH[1:]), F.col(_STATES[0])
 
     def earlier(count: Column) -> Column:
         return F.coalesce(F.sum(count).over(_before(in_file)), F.lit(0))
 
-    return _with_states(splits, in_file).select(
-        *SPLIT,
+    return _with_states(stretches, in_file).select(
+        *_STRETCH,
         is_inside.alias("_is_inside"),
         earlier(F.col("_line")).alias("_lines_before"),
         earlier(_either(is_inside, _COUNTS)).alias("_records_before"),
@@ -148,19 +152,20 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``_line`` in its file, from 1, and whether it ``_is_piece`` of a record.
 
     The row id becomes the number of the record that the line starts, continues or follows, which
-    is 0 for a header. The lines are shuffled once, by split, and stored.
+    is 0 for a header. The lines are shuffled once, by stretch, and stored.
     """
-    in_split = Window.partitionBy(*SPLIT).orderBy(ROW_ID)
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = lines.withColumn(_STRETCH[-1], F.shiftright(ROW_ID, _STRETCH_BITS))
+    in_stretch = Window.partitionBy(*_STRETCH).orderBy(ROW_ID)
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step = [ends_in_quotes(F.col("value"), start) for start in (False, True)]
     counts = [F.count_if(_has_text() & ~F.col(state)).over(so_far) for state in _STATES]
     followed = materialize(
-        _with_states(lines.withColumns(dict(zip(_STEP, step))), in_split)
+        _with_states(placed.withColumns(dict(zip(_STEP, step))), in_stretch)
         .withColumns({**dict(zip(_COUNTS, counts)), "_line": F.count("*").over(so_far)})
         .drop(ROW_ID, "_is_flipped")
     )
     is_inside = _either(F.col("_is_inside"), _STATES)
-    return join_lookup(followed, _split_starts(followed), SPLIT).select(
+    return join_lookup(followed, _stretch_starts(followed), _STRETCH).select(
         *[named(name) for name in lines.columns if name != ROW_ID],
         (F.col("_records_before") + _either(F.col("_is_inside"), _COUNTS) - 1).alias(ROW_ID),
         (F.col("_lines_before") + F.col("_line")).alias("_line"),

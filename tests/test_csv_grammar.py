@@ -299,3 +299,13 @@ def test_the_malformed_records_of_deliveries(spark, odd_folder, tables, stored_f
     assert expected
     assert_same_rows(plans.quarantine_malformed_records(spark, folder), expected)
     assert_scales(*stored_frames)
+
+
+def test_a_split_is_sorted_in_bounded_stretches(spark, tmp_path, monkeypatch, stored_frames):
+    memos = ["tea" + "\nmore" * (number % 7) for number in range(30)]
+    records = [f'1/9/2024,"{memo}",ABC1,1,1,1' for memo in memos]
+    (tmp_path / "sales.csv").write_text("\n".join([HEADER, *records]))
+    monkeypatch.setattr(csv_records, "_STRETCH_BITS", 2)
+    rows = read_exports(spark, str(tmp_path)).orderBy(*csv_records.POSITION)
+    assert rows_of(rows.select("memo")) == [(memo,) for memo in memos]
+    assert stored_frames[0].agg(F.max("_line")).first()[0] == 4
