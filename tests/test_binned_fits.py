@@ -123,3 +123,7 @@ def test_saved_models_keep_their_cuts(spark, history, monkeypatch, tmp_path):
         return two_stage.forecast_with(load_model(spark, str(tmp_path)), history, monday, monday)
 
     assert_same_from_bins(monkeypatch, forecast, fits=2)
+
+
+def test_every_lines_probability_is_the_same_from_bins(history, monkeypatch):
+    assert_same_from_bins(monkeypatch, lambda: evaluation.scored_lines(history, SETTINGS), fits=1)
