@@ -127,3 +127,15 @@ def test_saved_models_keep_their_cuts(spark, history, monkeypatch, tmp_path):
 
 def test_every_lines_probability_is_the_same_from_bins(history, monkeypatch):
     assert_same_from_bins(monkeypatch, lambda: evaluation.scored_lines(history, SETTINGS), fits=1)
+
+
+def test_onboarding_is_the_same_from_bins(spark, history, monkeypatch, tmp_path):
+    fields = "line_id", "date_format(sold_at, 'yyyy-MM-dd')", "memo", "pno", "string(qty)"
+    exports = history.selectExpr(*fields).toDF("seq", "date_text", "memo", "item", "qty")
+    source, output = str(tmp_path / "exports"), str(tmp_path / "region")
+    exports.withColumns({"sales_price": F.lit("1"), "amount": F.lit("1")}).write.parquet(source)
+
+    def overview():
+        return onboard_exports(spark, source, date(2024, 7, 1), output, SETTINGS)
+
+    assert_same_from_bins(monkeypatch, overview, fits=2)
