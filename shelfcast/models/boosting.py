@@ -2,9 +2,10 @@
 
 A fit holds its examples in memory and passes over them once per level of every tree, so lines that
 no tree can tell apart are folded into one weighted example first: those with equal inputs, and in a
-long history all that share their bins. Either way gives the same trees, unless rounding decides
-between equally good splits. The model depends only on the lines and the seed: not on their order,
-their files or the cluster.
+long history all that share their bins. If that still leaves many, ``shelfcast.models.growing``
+makes the passes. Every way gives the same trees, unless rounding decides between equally good
+splits. The model depends only on the lines and the seed: not on their order, their files or the
+cluster.
 """
 
 import math
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
 from shelfcast.models.bins import Cuts, tree_cuts, with_bins
+from shelfcast.models.ensembles import as_model
+from shelfcast.models.growing import grow_trees
 from shelfcast.settings import BoostingSettings
 from shelfcast.sources.scratch import checkpoint, materialize
 
 # With fewer lines, folding by bins costs more than it saves.
 _MIN_BINNED_LINES = 1_000_000
-# MLlib squares its number of bins in 32 bits.
-_MOST_BINS = math.isqrt(2**31 - 1)
+# With fewer examples, MLlib's passes take less time than starting Python tasks.
+_MIN_PACKED_EXAMPLES = 250_000
 
 
 def input_vector(inputs: Sequence[str]) -> Column:
@@ -84,6 +87,7 @@ class Examples:
         count: How many there are at most.
         max_bins: The most bins that a fit may give an input.
         cuts: The cuts, if the lines were folded by their bins.
+        are_many: Whether the rows are laid out for ``grow_trees`` instead of the estimator.
     """
 
     estimator: type[GBTClassifier | GBTRegressor]
@@ -92,6 +96,7 @@ class Examples:
     count: int
     max_bins: int
     cuts: Cuts = ()
+    are_many: bool = False
 
     def fit(self, boosting: BoostingSettings, seed: int) -> BoostedTrees:
         """Fit a model with these settings' trees, depth and step size."""
@@ -105,7 +110,11 @@ class Examples:
             maxBins=self.max_bins,
             seed=seed,
         )
-        return BoostedTrees(self.inputs, configured.fit(self.rows), self.cuts)
+        if not self.are_many:
+            return BoostedTrees(self.inputs, configured.fit(self.rows), self.cuts)
+        trees = grow_trees(self.rows, self.cuts, self.estimator is GBTClassifier, boosting)
+        model = as_model(self.rows.sparkSession, configured, trees, self.cuts)
+        return BoostedTrees(self.inputs, model)
 
 
 def _partitions(line_count: int) -> int:
@@ -142,10 +151,16 @@ def _examples(
     binned, names = with_bins(lines, inputs, cuts)
     folded = materialize(fold(binned, names))
     count = folded.count()
+    if count >= _MIN_PACKED_EXAMPLES:
+        # Partitions grow in number and in size: 3 for a million examples, 29 for a hundred million.
+        placed = folded.repartition(math.ceil(math.sqrt(count) / 350), *names)
+        rows = placed.select(*names, F.col("label").cast("double"), "weight")
+        return Examples(estimator, inputs, rows, count, max_bins, cuts, are_many=True)
+
     # Every level of every tree costs two tasks for each partition, so there are few of them.
     rows = checkpoint(_laid_out(folded, names, math.ceil(math.sqrt(count) / 120)))
     # MLlib samples the square of its number of bins. Seeing all examples, it keeps every cut.
-    all_bins = max(max_bins, min(math.isqrt(count) + 1, _MOST_BINS))
+    all_bins = max(max_bins, math.isqrt(count) + 1)
     return Examples(estimator, inputs, rows, count, all_bins, cuts)
 
 

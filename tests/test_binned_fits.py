@@ -13,7 +13,7 @@ from shelfcast.models.saving import load_model, save_model
 from shelfcast.operators.history import as_history
 from shelfcast.settings import BoostingSettings
 from shelfcast.sources.scratch import materialize
-from tests.support import SMALL_MODELS, assert_same_rows, rows_of, table
+from tests.support import SMALL_MODELS, assert_same_rows, rows_of, stop, table
 
 FEW_BINS = BoostingSettings(trees=2, max_depth=3, max_bins=16)
 SETTINGS = replace(SMALL_MODELS, boosting=FEW_BINS)
@@ -27,6 +27,14 @@ def fold_by_bins(monkeypatch):
     monkeypatch.setattr(boosting, "_MIN_BINNED_LINES", 1)
 
 
+def pack_examples(monkeypatch):
+    """Make a few lines take the path of many, on which MLlib must not pass over them."""
+    fold_by_bins(monkeypatch)
+    monkeypatch.setattr(boosting, "_MIN_PACKED_EXAMPLES", 1)
+    for estimator in (boosting.GBTClassifier, boosting.GBTRegressor):
+        monkeypatch.setattr(estimator, "fit", stop)
+
+
 @pytest.fixture(scope="module")
 def history(spark):
     """Made-up sales of 400 products over half a year."""
@@ -139,3 +147,14 @@ def test_onboarding_is_the_same_from_bins(spark, history, monkeypatch, tmp_path)
         return onboard_exports(spark, source, date(2024, 7, 1), output, SETTINGS)
 
     assert_same_from_bins(monkeypatch, overview, fits=2)
+
+
+def assert_same_when_packed(monkeypatch, job):
+    expected = rows_of(job())
+    pack_examples(monkeypatch)
+    assert_same_rows(job(), expected)
+    assert expected
+
+
+def test_the_backtest_is_the_same_from_packed_examples(history, monkeypatch):
+    assert_same_when_packed(monkeypatch, lambda: evaluation.backtest(history, 4, SETTINGS))
