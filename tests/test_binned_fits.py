@@ -158,3 +158,10 @@ def assert_same_when_packed(monkeypatch, job):
 
 def test_the_backtest_is_the_same_from_packed_examples(history, monkeypatch):
     assert_same_when_packed(monkeypatch, lambda: evaluation.backtest(history, 4, SETTINGS))
+
+
+def test_importances_are_the_same_from_packed_examples(history, monkeypatch):
+    def shares():
+        return evaluation.input_importance(two_stage.fit(history, settings=SETTINGS).model)
+
+    assert_same_when_packed(monkeypatch, shares)
