@@ -165,3 +165,7 @@ def test_importances_are_the_same_from_packed_examples(history, monkeypatch):
         return evaluation.input_importance(two_stage.fit(history, settings=SETTINGS).model)
 
     assert_same_when_packed(monkeypatch, shares)
+
+
+def test_the_scorecard_is_the_same_from_packed_examples(history, monkeypatch):
+    assert_same_when_packed(monkeypatch, lambda: evaluation.scorecard(history, 4, SETTINGS))
