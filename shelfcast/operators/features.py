@@ -19,6 +19,7 @@ from shelfcast.operators.blocks import with_sliding_columns
 from shelfcast.operators.history import LINE_ORDER, coded, first_name, product_lines, trailing_days
 from shelfcast.operators.lookup import fits_broadcast, join_lookup
 from shelfcast.operators.numbering import with_row_numbers
+from shelfcast.operators.sieve import sift
 from shelfcast.settings import ROLLING_LINES
 from shelfcast.sources.scratch import checkpoint, materialize
 
@@ -78,12 +79,14 @@ class ActiveRange:
         """Add product_name to a stored table of some of the ``products``.
 
         If they fit a broadcast, only their lines at the time of their first sale are compared.
-        Otherwise each task reduces its own lines to one for each product, so no line is shuffled.
+        Otherwise a bitmap lets those lines pass, and a few later ones that change no name.
         """
         lines = product_lines(self.history, self.key)
         firsts = products.select(self.key, F.col("first_sold_at").alias("sold_at"))
         if fits_broadcast(firsts):
             lines = lines.join(F.broadcast(firsts), firsts.columns, "left_semi")
+        else:
+            lines, _ = sift(lines, firsts, firsts.columns)
         names = lines.groupBy(self.key).agg(first_name().alias("product_name"))
         return products.join(names, self.key)
 

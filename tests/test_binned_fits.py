@@ -169,3 +169,12 @@ def test_importances_are_the_same_from_packed_examples(history, monkeypatch):
 
 def test_the_scorecard_is_the_same_from_packed_examples(history, monkeypatch):
     assert_same_when_packed(monkeypatch, lambda: evaluation.scorecard(history, 4, SETTINGS))
+
+
+def test_models_from_packed_examples_can_be_saved(spark, history, monkeypatch, tmp_path):
+    def forecast():
+        save_model(two_stage.fit(history, settings=SETTINGS).model, str(tmp_path))
+        monday = date(2024, 7, 1)
+        return two_stage.forecast_with(load_model(spark, str(tmp_path)), history, monday, monday)
+
+    assert_same_when_packed(monkeypatch, forecast)
