@@ -178,3 +178,7 @@ def test_models_from_packed_examples_can_be_saved(spark, history, monkeypatch, t
         return two_stage.forecast_with(load_model(spark, str(tmp_path)), history, monday, monday)
 
     assert_same_when_packed(monkeypatch, forecast)
+
+
+def test_every_lines_probability_is_the_same_from_packed_examples(history, monkeypatch):
+    assert_same_when_packed(monkeypatch, lambda: evaluation.scored_lines(history, SETTINGS))
