@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning
+from shelfcast.operators.free_dates import ANY_FORM
 from shelfcast.operators.numbering import number_runs, with_row_ids
 from shelfcast.sources import storage
 from shelfcast.sources.csv_files import oldest_first, read_exports, write_lines
@@ -30,7 +31,8 @@ def clean_sales(
             sorted lines are then stored, so that the files and the numbers share one sort.
     """
     storage.require_separate(spark, [output_path], [input_path])
-    lines = oldest_first(cleaning.clean(read_exports(spark, input_path), date_formats))
+    cleaned = cleaning.clean(read_exports(spark, input_path), date_formats)
+    lines = oldest_first(cleaned, are_costly=tuple(date_formats) == ANY_FORM)
     if not numbered:
         write_lines(lines, output_path)
         return lines

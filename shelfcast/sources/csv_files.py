@@ -237,11 +237,14 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.save(format="csv", partitionBy=list(partition_by))
 
 
-def oldest_first(lines: DataFrame) -> DataFrame:
-    """Sort cleaned lines by time of sale, and equal times in the order of their export."""
+def oldest_first(lines: DataFrame, are_costly: bool = False) -> DataFrame:
+    """Sort cleaned lines by time of sale, and equal times in the order of their export.
+
+    Sorting reads its input twice, first to sample it. Lines that come from CSV, or ``are_costly``
+    to compute for another reason, are therefore stored first.
+    """
     if ROW_ID not in lines.columns:
-        return lines.orderBy("sold_at", "seq")
-    # Sorting reads its input twice, first to sample it, and CSV is too slow to parse twice.
+        return (materialize(lines) if are_costly else lines).orderBy("sold_at", "seq")
     return materialize(lines).orderBy("sold_at", *POSITION).drop(*POSITION)
 
 
