@@ -9,30 +9,79 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Cuts = Sequence[Sequence[float]]
 """For each input, the values that it may be split at. A value on a cut lies in the lower bin."""
 
+# MLlib draws the square of its number of bins to find cuts, but at least this many examples.
+_MIN_SAMPLE = 10_000
 
-def tree_cuts(examples: DataFrame, max_bins: int, seed: int) -> Cuts:
-    """The cuts that MLlib would fit these examples (features, label and weight) with.
 
-    A model shows only the cuts that it uses, so MLlib's own routine is asked through the JVM.
+def input_vector(inputs: Sequence[str]) -> Column:
+    """The inputs as a vector. All are continuous, the product number too."""
+    return array_to_vector(F.array(*[F.col(name).cast("double") for name in inputs]))
+
+
+def _cut_sample(examples: DataFrame, max_bins: int, seed: int) -> tuple[DataFrame, int, float]:
+    """The examples that MLlib takes its cuts from, the number of all, and the share drawn.
+
+    Only the JVM's RDD draws as MLlib does.
+    """
+    spark, count, rows = examples.sparkSession, examples.count(), examples._jdf.rdd()
+    share = min(1.0, max(max_bins**2, _MIN_SAMPLE) / count)
+    if share < 1.0:
+        random = getattr(spark._jvm, "org.apache.spark.util.random.XORShiftRandom")(seed)
+        rows = rows.sample(False, share, random.nextInt())
+    drawn = spark._jsparkSession.createDataFrame(rows, examples._jdf.schema())
+    return DataFrame(drawn, spark), count, share
+
+
+def tree_cuts(
+    examples: DataFrame, inputs: Sequence[str], total_weight: int, max_bins: int, seed: int
+) -> Cuts:
+    """The cuts that MLlib would fit these examples (inputs, label and weight) with.
+
+    A model shows only the cuts that it uses, so MLlib's own routine is asked through the JVM. It is
+    handed the sample that it would draw, which spares making vectors of all the other examples.
+    The examples are read twice, so cache them first.
     """
     jvm = examples.sparkSession._jvm
 
     def mllib(name: str):
         return getattr(getattr(jvm, f"org.apache.spark.{name}$"), "MODULE$")
 
+    sample, count, share = _cut_sample(examples, max_bins, seed)
+    vectors = sample.select(input_vector(inputs).alias("features"), "label", "weight")
     no_classes = getattr(jvm, "scala.Option").empty()
     columns = GBTRegressor(weightCol="weight")._to_java()
-    instances = mllib("ml.util.DatasetUtils").extractInstances(columns, examples._jdf, no_classes)
+    instances = mllib("ml.util.DatasetUtils").extractInstances(columns, vectors._jdf, no_classes)
     strategy = mllib("mllib.tree.configuration.Strategy").defaultStrategy("Regression")
-    strategy.setMaxBins(max_bins)
-    sizes = mllib("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy)
+    bins, no_categories = min(max_bins, count), strategy.categoricalFeaturesInfo()
+    bin_counts = examples.sparkSession.sparkContext._gateway.new_array(jvm.int, len(inputs))
+    bin_counts[:] = [bins] * len(inputs)
+    # Told of no more examples than bins, MLlib does not draw from the sample again.
+    sizes = getattr(jvm, "org.apache.spark.ml.tree.impl.DecisionTreeMetadata")(
+        len(inputs),
+        bins,
+        share * total_weight,
+        strategy.numClasses(),
+        bins,
+        no_categories,
+        no_categories.keySet(),
+        bin_counts,
+        strategy.impurity(),
+        strategy.quantileCalculationStrategy(),
+        strategy.maxDepth(),
+        strategy.minInstancesPerNode(),
+        strategy.minWeightFractionPerNode(),
+        strategy.minInfoGain(),
+        1,
+        len(inputs),
+    )
     splits = mllib("ml.tree.impl.RandomForest").findSplits(instances, sizes, seed)
     return [[split.threshold() for split in of_input] for of_input in splits]
 

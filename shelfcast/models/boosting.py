@@ -12,14 +12,15 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import evaluated_once
-from shelfcast.models.bins import Cuts, tree_cuts, with_bins
+from shelfcast.models.bins import Cuts, input_vector, tree_cuts, with_bins
 from shelfcast.models.ensembles import as_model
 from shelfcast.models.growing import grow_trees
 from shelfcast.settings import BoostingSettings
@@ -31,11 +32,6 @@ _MIN_BINNED_LINES = 1_000_000
 _MIN_PACKED_EXAMPLES = 250_000
 
 
-def input_vector(inputs: Sequence[str]) -> Column:
-    """The inputs as a vector. All are continuous, the product number too."""
-    return array_to_vector(F.array(*[F.col(name).cast("double") for name in inputs]))
-
-
 def _with_features(rows: DataFrame, inputs: Sequence[str], cuts: Cuts) -> DataFrame:
     binned, names = with_bins(rows, inputs, cuts)
     return binned.withColumn("features", input_vector(names))
@@ -122,13 +118,14 @@ def _partitions(line_count: int) -> int:
     return math.ceil(line_count ** (2 / 3) / 500)
 
 
-def _laid_out(examples: DataFrame, inputs: Sequence[str], partitions: int) -> DataFrame:
+def _in_order(examples: DataFrame, inputs: Sequence[str], partitions: int) -> DataFrame:
     """MLlib samples its cuts partition by partition, so only values decide an example's place."""
-    return (
-        examples.repartition(partitions, *inputs)
-        .sortWithinPartitions(*inputs, "label")
-        .select(input_vector(inputs).alias("features"), "label", "weight")
-    )
+    return examples.repartition(partitions, *inputs).sortWithinPartitions(*inputs, "label")
+
+
+def _laid_out(examples: DataFrame, inputs: Sequence[str], partitions: int) -> DataFrame:
+    features = input_vector(inputs).alias("features")
+    return _in_order(examples, inputs, partitions).select(features, "label", "weight")
 
 
 def _examples(
@@ -143,11 +140,18 @@ def _examples(
     line_count = lines.count()
     if line_count == 0:
         return Examples(estimator, inputs, None, 0, max_bins)
-    distinct = _laid_out(fold(lines, inputs), inputs, _partitions(line_count))
+    partitions = _partitions(line_count)
     if line_count < _MIN_BINNED_LINES:
-        return Examples(estimator, inputs, checkpoint(distinct), line_count, max_bins)
-
-    cuts = tree_cuts(distinct, max_bins, seed)
+        rows = checkpoint(_laid_out(fold(lines, inputs), inputs, partitions))
+        return Examples(estimator, inputs, rows, line_count, max_bins)
+
+    # Few lines of one file are equal. Placed first, they need no second shuffle after folding.
+    distinct = fold(lines.repartition(partitions, *inputs), inputs)
+    ordered = _in_order(distinct, inputs, partitions).persist(StorageLevel.DISK_ONLY)
+    try:
+        cuts = tree_cuts(ordered, inputs, line_count, max_bins, seed)
+    finally:
+        ordered.unpersist()
     binned, names = with_bins(lines, inputs, cuts)
     folded = materialize(fold(binned, names))
     count = folded.count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.periods import weeks_between
 from shelfcast.functions.quantities import round_up
-from shelfcast.models.boosting import input_vector
+from shelfcast.models.bins import input_vector
 from shelfcast.operators.history import anchor
 from shelfcast.operators.weekly import PRODUCT_WEEK, monday_features, weekly_totals, weeks_back
 from shelfcast.sources.scratch import materialize
