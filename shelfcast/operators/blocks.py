@@ -29,14 +29,19 @@ _BLOCKS_PER_TASK = 32
 _SAMPLES_PER_BLOCK = 16
 # Bounds the sample, and the cuts and totals that are broadcast.
 _MAX_BLOCKS = 65_536
+# A sort of about this many rows stays within the processor's cache.
+_SORTED_ROWS = 250_000
 _FAN_OUT_BITS = 4
 _FAN_OUT = 2**_FAN_OUT_BITS
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _block_rows(spark: SparkSession, row_count: int) -> int:
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     smallest = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    wanted = min(row_count // (_BLOCKS_PER_TASK * shuffle_tasks), _TARGET_BLOCK_ROWS)
+    wanted = min(row_count // (_BLOCKS_PER_TASK * _shuffle_tasks(spark)), _TARGET_BLOCK_ROWS)
     return max(wanted, smallest, row_count // _MAX_BLOCKS)
 
 
@@ -58,9 +63,9 @@ class _Blocks:
         self._group = list(group)
         self._position = F.struct(*order)
         self._most_cuts = 0
-        row_count = rows.count() if row_count is None else row_count
-        block_rows = _block_rows(rows.sparkSession, row_count)
-        if row_count >= 2 * block_rows:
+        self._row_count = rows.count() if row_count is None else row_count
+        block_rows = _block_rows(rows.sparkSession, self._row_count)
+        if self._row_count >= 2 * block_rows:
             self._cuts = checkpoint(self._sample_cuts(rows, block_rows, overlap))
             self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
@@ -127,17 +132,28 @@ class _Blocks:
         copies = placed.withColumn("_block", F.explode(F.array(earlier, home, later)))
         return copies.where(F.col("_block").isNotNull()).drop("_cuts", "_place")
 
+    def _spread(self, placed: DataFrame) -> DataFrame:
+        """Shuffle a long table's blocks to more tasks, instead of ever more rows to each."""
+        spark, tasks = placed.sparkSession, min(self._row_count // _SORTED_ROWS, _MAX_BLOCKS)
+        if tasks <= spark.sparkContext.defaultParallelism:
+            return placed
+        keys = [*self._group, "_block"] if self.are_needed else self._group
+        return placed.repartition(max(tasks, _shuffle_tasks(spark)), *keys)
+
     def join(self, placed: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Inner-join one row per group: by broadcast, or copied to each of the group's blocks."""
+        """Inner-join one row per group: by broadcast, or copied to each of the group's blocks.
+
+        No way sorts the rows, since the window that follows needs another order.
+        """
         if fits_broadcast(per_group):
-            return placed.join(F.broadcast(per_group), self._group)
+            return self._spread(placed.join(F.broadcast(per_group), self._group))
         if not self.are_needed:
-            return placed.join(per_group, self._group)
+            return self._spread(placed).join(per_group.hint("shuffle_hash"), self._group)
         counts = F.broadcast(self._cuts.withColumn("_cuts", F.size("_cuts")))
         blocks = F.sequence(F.lit(0), F.coalesce("_cuts", F.lit(0)))
         salted = per_group.join(counts, self._group, "left")
         salted = salted.withColumn("_block", F.explode(blocks)).drop("_cuts")
-        return placed.join(salted, [*self._group, "_block"])
+        return self._spread(placed).join(salted.hint("shuffle_hash"), [*self._group, "_block"])
 
 
 def with_sliding_columns(
@@ -162,13 +178,16 @@ def with_sliding_columns(
         row_count: The approximate number of rows, if known, which saves counting them.
     """
     blocks = _Blocks(rows, group, order, row_count, overlap=preceding)
-    placed = blocks.assign_with_neighbours(rows)
+    placed, window_keys = blocks.assign_with_neighbours(rows), [*group, "_block"]
     if per_group is not None:
-        placed = blocks.join(placed, per_group)
+        # A sort is fast where the first eight bytes differ. Keys often share them; hashes don't.
+        placed = blocks.join(placed, per_group.withColumn("_hash", F.xxhash64(*group)))
+        placed = placed.withColumn("_hash", F.xxhash64("_hash", "_block"))
+        window_keys = ["_hash", *window_keys]
     return (
-        placed.withColumns(columns(Window.partitionBy(*group, "_block").orderBy(*order)))
+        placed.withColumns(columns(Window.partitionBy(*window_keys).orderBy(*order)))
         .where(F.col("_block") == F.col("_home"))
-        .drop("_block", "_home")
+        .drop("_hash", "_block", "_home")
     )
 
 

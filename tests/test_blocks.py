@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators import blocks
 from shelfcast.operators.blocks import (
     _Blocks,
     max_before,
@@ -65,6 +66,27 @@ def test_a_per_group_table_is_joined_within_the_windows_shuffle(spark):
     assert_same_rows(actual, rows.join(chosen, "name").withColumns(neighbours(whole_group())))
 
 
+@pytest.mark.parametrize("block_rows", ["1", "20000"])
+@pytest.mark.parametrize(("broadcast", "shuffles"), [("-1", 2), ("10m", 1)])
+def test_a_long_table_is_sorted_once_in_short_tasks(
+    spark, monkeypatch, block_rows, broadcast, shuffles
+):
+    tasks = spark.sparkContext.defaultParallelism + 20
+    monkeypatch.setattr(blocks, "_SORTED_ROWS", 100, raising=False)
+    rows = skewed_rows(spark, 100 * tasks)
+    chosen = table(spark, [("hot", 1), ("cold3", 2), ("absent", 3)], "name string, code int")
+    settings = {
+        blocks.MIN_BLOCK_ROWS_SETTING: block_rows,
+        "spark.sql.autoBroadcastJoinThreshold": broadcast,
+    }
+    with session_settings(spark, settings):
+        actual = with_sliding_columns(rows, ["name"], ORDER, 3, neighbours, per_group=chosen)
+        plan = plan_of(actual)
+        assert_same_rows(actual, rows.join(chosen, "name").withColumns(neighbours(whole_group())))
+    assert (plan.count("Sort ["), plan.count("Exchange hashpartitioning")) == (1, shuffles)
+    assert actual.rdd.getNumPartitions() == tasks
+
+
 def test_no_window_holds_much_of_a_hot_group_even_at_one_instant(spark):
     rows = skewed_rows(spark, 6000).withColumn("time", F.lit(0))
     sized = with_sliding_columns(
