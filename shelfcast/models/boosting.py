@@ -23,6 +23,7 @@ from shelfcast.functions.columns import evaluated_once
 from shelfcast.models.bins import Cuts, input_vector, tree_cuts, with_bins
 from shelfcast.models.ensembles import as_model
 from shelfcast.models.growing import grow_trees
+from shelfcast.models.scoring import can_compile, with_compiled_score
 from shelfcast.settings import BoostingSettings
 from shelfcast.sources.scratch import checkpoint, materialize
 
@@ -41,17 +42,21 @@ def _with_features(rows: DataFrame, inputs: Sequence[str], cuts: Cuts) -> DataFr
 class BoostedTrees:
     """A fitted model and the names of its inputs. ``model`` is None if it had nothing to learn.
 
-    If there are ``cuts``, the model takes the inputs' bins instead of their values.
+    If there are ``cuts``, the model takes the inputs' bins instead of their values. If it was
+    fitted ``on_many`` examples, it will meet long tables, so its trees are compiled for scoring.
     """
 
     inputs: Sequence[str]
     model: GBTClassificationModel | GBTRegressionModel | None
     cuts: Cuts = ()
+    on_many: bool = False
 
     def predict(self, rows: DataFrame, name: str, untrained: Column) -> DataFrame:
         """Add the estimate, or a classifier's probability of 1; ``untrained`` without a model."""
         if self.model is None:
             return rows.withColumn(name, untrained)
+        if self.on_many and can_compile(self.model):
+            return with_compiled_score(rows, self.model, self.inputs, name)
         result = F.col("prediction")
         if isinstance(self.model, GBTClassificationModel):
             result = vector_to_array("probability")[1]
@@ -110,7 +115,7 @@ class Examples:
             return BoostedTrees(self.inputs, configured.fit(self.rows), self.cuts)
         trees = grow_trees(self.rows, self.cuts, self.estimator is GBTClassifier, boosting)
         model = as_model(self.rows.sparkSession, configured, trees, self.cuts)
-        return BoostedTrees(self.inputs, model)
+        return BoostedTrees(self.inputs, model, on_many=True)
 
 
 def _partitions(line_count: int) -> int:

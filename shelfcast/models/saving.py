@@ -42,9 +42,9 @@ def save_model(model: TwoStageModel, path: str) -> None:
     for name in fitted:
         stages[name].save(f"{folder}/{name}")
     cuts = {name: getattr(model, name).cuts for name in fitted}
-    manifest = json.dumps(
-        {"key": model.key, "settings": asdict(model.settings), "fitted": fitted, "cuts": cuts}
-    )
+    on_many = [name for name in fitted if getattr(model, name).on_many]
+    of_stages = {"fitted": fitted, "cuts": cuts, "on_many": on_many}
+    manifest = json.dumps({"key": model.key, "settings": asdict(model.settings), **of_stages})
     spark.range(1, numPartitions=1).select(F.lit(manifest)).write.text(f"{folder}/manifest")
 
 
@@ -71,7 +71,8 @@ def load_model(spark: SparkSession, path: str) -> TwoStageModel:
 
     def stage(name: str) -> BoostedTrees:
         model = _STAGES[name].load(f"{folder}/{name}") if name in fitted else None
-        return BoostedTrees(model_inputs(key), model, manifest.get("cuts", {}).get(name, ()))
+        cuts = manifest.get("cuts", {}).get(name, ())
+        return BoostedTrees(model_inputs(key), model, cuts, name in manifest.get("on_many", ()))
 
     return TwoStageModel(
         key,
