refresh_rolling_features: stop rereading the features and their changes

Symptom: A refresh scanned the stored features six times for one window, and its own list of changes six times.
Evidence: Over 3 million lines and 1 million export rows it read 57,337,666 rows in 58 scans and 63 stages, 20.6 million of them to count, sample and feed that window.
Fix: One scan gives a line and its earlier quantities, the sample that divides the window also gives its row count, and the rewrite is told which lines are stored and skips files without removals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1628 -> 1386 s, shuffle 6.91 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 5.15 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 369 MB; at 6 GB of input CPU 7313 -> 5965 s, shuffle 47.39 -> 45.46 GB, spill 2.12 -> 0.89 GB, read 54.71 -> 31.69 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1552 -> 1330 s, shuffle 6.47 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 8.27 -> 4.85 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -214,9 +214,10 @@ def open_features(spark: SparkSession, path: str, history: DataFrame | None = No
 def refresh_features(features: StoredTable, applied: DataFrame) -> DataFrame:
     """Apply new line versions, as ``upsert_exports`` returns them, and report what changed."""
     changes = materialize(corrections.feature_changes(*features.split(applied), applied))
-    is_removed = F.col("new").isNull()
+    # Every feature row has a code. Parquet can skip files by that field, but not by a whole struct.
+    is_added, is_removed = F.col("old.pno").isNull(), F.col("new.pno").isNull()
     new = changes.where(~is_removed).select("new.*")
-    features.upsert_stored(new, removed=changes.where(is_removed))
+    features.upsert_stored(new, removed=changes.where(is_removed), found=changes.where(~is_added))
     return corrections.change_report(changes)
 
 

@@ -45,6 +45,11 @@ def _block_rows(spark: SparkSession, row_count: int) -> int:
     return max(wanted, smallest, row_count // _MAX_BLOCKS)
 
 
+def _stride(block_rows: int, overlap: int) -> int:
+    """How many sampled rows lie between two cuts."""
+    return max(min(_SAMPLES_PER_BLOCK, block_rows), overlap + 1)
+
+
 class _Blocks:
     """The division of one table's groups into blocks. A group's block n + 1 starts at its cut n.
 
@@ -59,10 +64,18 @@ class _Blocks:
         order: Sequence[Column | str],
         row_count: int | None,
         overlap: int = 0,
+        estimate_count: bool = False,
     ):
         self._group = list(group)
         self._position = F.struct(*order)
         self._most_cuts = 0
+        self._sampled_share = 1.0
+        if estimate_count:
+            # The smallest blocks need the densest sample. It is thinned out for larger ones.
+            smallest = _block_rows(rows.sparkSession, 0)
+            self._sampled_share = min(1.0, _stride(smallest, overlap) / smallest)
+            rows = checkpoint(rows.select(*group, *order).sample(self._sampled_share, seed=0))
+            row_count = round(rows.count() / self._sampled_share)
         self._row_count = rows.count() if row_count is None else row_count
         block_rows = _block_rows(rows.sparkSession, self._row_count)
         if self._row_count >= 2 * block_rows:
@@ -70,7 +83,7 @@ class _Blocks:
             self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     def _sample_cuts(self, rows: DataFrame, block_rows: int, overlap: int) -> DataFrame:
-        stride = max(min(_SAMPLES_PER_BLOCK, block_rows), overlap + 1)
+        stride = _stride(block_rows, overlap)
         sample = F.col("sample")
 
         def cut(index: Column) -> Column:
@@ -78,7 +91,7 @@ class _Blocks:
 
         indexes = F.sequence(F.lit(stride), F.size(sample) - 1, F.lit(stride))
         return (
-            rows.sample(min(1.0, stride / block_rows), seed=0)
+            rows.sample(min(1.0, stride / block_rows / self._sampled_share), seed=0)
             .groupBy(*self._group)
             .agg(F.sort_array(F.collect_set(self._position)).alias("sample"))
             .where(F.size(sample) >= 2 * stride)
@@ -164,6 +177,7 @@ def with_sliding_columns(
     columns: Callable[[WindowSpec], dict[str, Column]],
     per_group: DataFrame | None = None,
     row_count: int | None = None,
+    estimate_count: bool = False,
 ) -> DataFrame:
     """Add window columns that look a few rows back and at most one row ahead, in one shuffle.
 
@@ -176,8 +190,9 @@ def with_sliding_columns(
         per_group: A stored table with one row per group to inner-join first. If it is too large
             to broadcast, the join shares the window's shuffle, with the block as its salt.
         row_count: The approximate number of rows, if known, which saves counting them.
+        estimate_count: Take that number from the sample of the cuts, which also saves a pass.
     """
-    blocks = _Blocks(rows, group, order, row_count, overlap=preceding)
+    blocks = _Blocks(rows, group, order, row_count, preceding, estimate_count)
     placed, window_keys = blocks.assign_with_neighbours(rows), [*group, "_block"]
     if per_group is not None:
         # A sort is fast where the first eight bytes differ. Keys often share them; hashes don't.

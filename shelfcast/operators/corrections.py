@@ -107,7 +107,7 @@ def _with_features(lines: DataFrame) -> DataFrame:
         earlier = [F.lag("qty", back).over(window) for back in range(preceding, 0, -1)]
         return {**rolling_columns(window), "earlier_qty": F.array(*earlier)}
 
-    return with_sliding_columns(lines, ["pno"], LINE_ORDER, preceding, columns)
+    return with_sliding_columns(lines, ["pno"], LINE_ORDER, preceding, columns, estimate_count=True)
 
 
 def rolling_features(history: DataFrame) -> DataFrame:
@@ -137,10 +137,17 @@ def _affected_lines(features: DataFrame, corrected: DataFrame) -> DataFrame:
     recent = features.where(reaches(instant(starts.agg(F.min("changed_from")).first()[0])))
     lines = recent.join(F.broadcast(starts), slot == F.col("slot"))
     lines = lines.where(reaches(F.col("changed_from")))
-    stand_ins = lines.where(F.col("sold_at") < F.col("changed_from")).select(
-        "pno", F.posexplode("earlier_qty").alias("line_id", "qty")
+    # Copying a line spares a second scan for its stand-ins. The last copy is the line itself.
+    copy, own = F.col("copy"), ROLLING_LINES - 1
+    is_first = F.col("sold_at") < F.col("changed_from")
+    copies = F.when(is_first, F.lit(list(range(ROLLING_LINES)))).otherwise(F.lit([own]))
+    return lines.withColumn("copy", F.explode(copies)).select(
+        F.when(copy == own, F.col("line_id")).otherwise(copy).alias("line_id"),
+        "pno",
+        F.when(copy == own, F.col("sold_at")).alias("sold_at"),
+        F.when(copy == own, F.col("qty")).otherwise(F.get("earlier_qty", copy)).alias("qty"),
+        F.when(copy == own, F.struct(*_FEATURES)).alias("old"),
     )
-    return _as_old(lines).unionByName(stand_ins, allowMissingColumns=True)
 
 
 def feature_changes(nearby: DataFrame, others: DataFrame, versions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.sieve import sift_shared
+from shelfcast.operators.sieve import sift, sift_shared
 from shelfcast.sources import storage
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
@@ -129,18 +129,28 @@ class StoredTable:
         self._commit([*self.version(), *self._write(rows.select(*self._columns))], label)
 
     def update(
-        self, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None
+        self,
+        keys: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+        found: DataFrame | None = None,
     ) -> DataFrame:
         """Replace the partitions that some keys fall into by what ``merge`` makes of their rows.
 
         ``merge`` may add, change or drop only rows with those keys. It need not be given the others,
         which then stay out of every shuffle. The written rows are returned, with any further
         columns that it gave, null in the rows that it did not see.
+
+        A caller that knows which of the keys are stored gives all those as ``found``, which saves
+        looking them up again.
         """
         parts, touched, others = self._split(keys)
         stored, written = self._scan(touched), []
         if parts > _FEW_PARTS:
-            affected, kept = sift_shared(stored, keys, self.key)
+            if found is None:
+                affected, kept = sift_shared(stored, keys, self.key)
+            else:
+                affected, kept = sift(stored, found, self.key)
             rows = self._gathered(merge(affected)).unionByName(kept, allowMissingColumns=True)
         else:
             rows = merge(stored)
@@ -150,24 +160,36 @@ class StoredTable:
         return self._scan(written, rows.schema.toNullable().toDDL())
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        removed: DataFrame | None = None,
+        found: DataFrame | None = None,
     ) -> None:
-        """Let these rows replace all stored rows with their keys, and drop the ``removed`` keys."""
-        self.upsert_stored(materialize(rows.select(*self._columns)), label, removed)
+        """Let these rows replace all stored rows with their keys, and drop the ``removed`` keys.
+
+        For ``found``, see ``update``.
+        """
+        self.upsert_stored(materialize(rows.select(*self._columns)), label, removed, found)
 
     def upsert_stored(
-        self, rows: DataFrame, label: str | None = None, removed: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        removed: DataFrame | None = None,
+        found: DataFrame | None = None,
     ) -> None:
         """``upsert`` for rows that are stored already, and so need no copy to be read twice."""
         rows = rows.select(*self._columns)
         keys = rows.select(*self.key)
         if removed is not None:
             keys = keys.union(removed.select(*self.key))
+        dropped = keys if found is None else found.select(*self.key)
 
         def merge(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(keys, self.key, "left_anti"))
+            return rows.unionByName(stored.join(dropped, self.key, "left_anti"))
 
-        self.update(keys, merge, label)
+        self.update(keys, merge, label, found)
 
     def _committed(self) -> _Commit:
         if not self.exists():
