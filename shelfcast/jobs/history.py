@@ -12,7 +12,7 @@ from shelfcast.operators import corrections, versions
 from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import active_keys, number_products
 from shelfcast.operators.history import as_history, coded
-from shelfcast.operators.sieve import sift, sift_shared
+from shelfcast.operators.sieve import sift, sift_each, sift_shared
 from shelfcast.parallel import run_together
 from shelfcast.schemas import HISTORY_COLUMNS, TABLES
 from shelfcast.sources.csv_files import read_history
@@ -157,11 +157,16 @@ def withdraw_exports(
     nearby, others = history.split(wrong)
     sources = wrong.toDF("line_id", "source_seq")
     affected, unaffected = sift(nearby, sources, sources.columns)
+    affected = materialize(affected)
     lost = materialize(affected.join(sources, sources.columns, "left_semi"))
-    originals, exported = (sift(rows, lost, ["line_id"])[0] for rows in (initial, exports))
-    restored = materialize(corrections.restorations(lost, originals, _standing(history, exported)))
+    # The lookups read their rows several times, so they get copies of the few that can match.
+    (originals, _), (exported, _) = sift_each([initial, exports], lost, ["line_id"])
+    originals = materialize(originals.select(*HISTORY_COLUMNS))
+    exported = materialize(_standing(history, exported))
+    restored = materialize(corrections.restorations(lost, originals, exported))
     is_removed = F.col("line").isNull()
-    history.upsert(restored.where(~is_removed).select("line.*"), removed=restored.where(is_removed))
+    lines = restored.where(~is_removed).select("line.*")
+    history.upsert(lines, removed=restored.where(is_removed), found=restored)
     kept = affected.join(sources, sources.columns, "left_anti")
     return corrections.withdrawal_report(others.unionByName(unaffected).unionByName(kept), restored)
 

@@ -6,6 +6,7 @@ more keys there are, the more rows without one pass on to the exact join.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +18,27 @@ _WORD_BITS = 19
 
 def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the keys, and the others. No row is shuffled."""
+    return sift_each([rows], keys, on)[0]
+
+
+def sift_each(
+    tables: Sequence[DataFrame], keys: DataFrame, on: Sequence[str]
+) -> list[tuple[DataFrame, DataFrame]]:
+    """``sift`` several tables through one bitmap."""
     # Equal values of different types have different hashes.
-    common = rows.select(*on).union(keys.select(*on)).schema
+    common = reduce(DataFrame.union, [rows.select(*on) for rows in (*tables, keys)]).schema
     hashed = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
     word = F.shiftrightunsigned(hashed, 64 - _WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     bitmap = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return (
-        rows.join(F.broadcast(bitmap), is_set, "left_semi"),
-        rows.join(F.broadcast(bitmap), is_set, "left_anti"),
-    )
+    return [
+        (
+            rows.join(F.broadcast(bitmap), is_set, "left_semi"),
+            rows.join(F.broadcast(bitmap), is_set, "left_anti"),
+        )
+        for rows in tables
+    ]
 
 
 def sift_shared(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:

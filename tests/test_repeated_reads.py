@@ -1,5 +1,7 @@
 """The jobs that keep stored tables must not read a large table more often than they need to."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,33 @@ def test_a_feature_refresh_with_null_and_repeated_rows(spark, as_if_large, tmp_p
     assert_same_rows(report.select("line_id", "change_type", "new_avg"), changes)
     means = [(1, 2.0), (1, 2.0), (2, 2.0), (3, 4.0), (400, 5.0)]
     assert_same_rows(features.read().select("line_id", "avg_weekly_sales"), means)
+
+
+def test_a_withdrawal_looks_up_earlier_values_in_one_scan_of_each_input(
+    spark, inputs, tmp_path, run_frames
+):
+    initial, exports = inputs
+    history = jobs.open_history(spark, str(tmp_path), initial)
+    jobs.upsert_exports(history, exports)
+    stored, day = history.read(), date(2024, 2, 1)
+    run_frames.clear()
+    report = jobs.withdraw_exports(spark, history.path, "shop", day, day, initial, exports)
+    # The exports are also read for the withdrawn rows, and the history twice for the rewrite.
+    assert [scans_of(rows, report, *run_frames) for rows in (initial, exports, stored)] == [1, 2, 4]
+    assert_same_rows(history.read().drop("source_seq"), initial)
+
+
+def test_a_withdrawal_with_null_and_repeated_rows(spark, as_if_large, tmp_path):
+    lines = [sold(1, None, None, None), *[sold(2, 2, "ABC1", 2.0)] * 2, sold(200, 2, "ABC1", 2.0)]
+    rows = [(1, 200, 4, "ABC1", "3", 1), *[(2, 1, 4, "ABC1", "5")] * 2, (3, None, 4, "ABC1", "9")]
+    rows += [(4, 200, 4, None, "7"), *[(5, 400, 4, "ABC1", "2 cs")] * 2, (6, 2, 4, "ABC1", None)]
+    initial = table(spark, lines, "sales_history")
+    exports = table(spark, [exported(*row) for row in rows], "export_lines")
+    history, day = jobs.open_history(spark, str(tmp_path), initial), date(2024, 2, 1)
+    jobs.upsert_exports(history, exports)
+    report = jobs.withdraw_exports(spark, history.path, "shop", day, day, initial, exports)
+    actions = [(1, "restored", -5.0), *[(2, "kept", 0.0)] * 2, (200, "restored", -4.0)]
+    actions += [(400, "removed", 0.0)]
+    assert_same_rows(report.select("line_id", "action", "qty_change"), actions)
+    left = [(1, None, None), *[(2, 2.0, None)] * 2, (200, 3.0, 1)]
+    assert_same_rows(history.read().select("line_id", "qty", "source_seq"), left)
