@@ -186,17 +186,25 @@ def _versions_in(entries: StoredTable) -> DataFrame:
     return entries.read().where(F.col("version_no").isNotNull())
 
 
+def _new_entries(exported: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a scratch table that are not among the stored entries, as a scratch table."""
+    known = stored.where(F.col("source_seq").isNotNull())
+    if known.isEmpty():
+        return exported
+    entry = ["line_id", "source_seq"]
+    doubtful, unknown = sift(exported, known, entry)
+    return materialize(unknown.unionByName(doubtful.join(known, entry, "left_anti")))
+
+
 def load_versions(entries: StoredTable, exports: DataFrame) -> DataFrame:
     """Add the export rows that are not stored yet, in any order, and return all versions."""
     exported = materialize(versions.export_entries(exports))
     nearby, _ = entries.split(exported)
-    known = nearby.where(F.col("source_seq").isNotNull())
-    entry = ["line_id", "source_seq"]
-    doubtful, unknown = sift(exported, known, entry)
-    new = unknown.unionByName(materialize(doubtful.join(known, entry, "left_anti")))
+    new = _new_entries(exported, nearby)
     affected, _ = sift_shared(nearby, new, ["line_id"])
     earlier = materialize(affected.join(new, "line_id", "left_semi"))
-    entries.upsert(versions.with_versions(earlier.select(*new.columns).union(new)))
+    numbered = versions.with_versions(earlier.select(*new.columns).union(new))
+    entries.upsert(numbered, found=earlier, keys=new)
     return _versions_in(entries)
 
 

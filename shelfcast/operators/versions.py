@@ -63,13 +63,17 @@ def with_versions(entries: DataFrame) -> DataFrame:
 
 def _compared_in_order(entries: DataFrame) -> DataFrame:
     values = F.struct(*HISTORY_COLUMNS)
+    entries = materialize(entries)
+    # The count only sizes the windows' blocks, so one serves all three.
+    count = entries.count()
     marked = materialize(
         with_sliding_columns(
-            materialize(entries),
+            entries,
             _LINE,
             _ORDER,
             1,
             lambda window: {"is_repeat": values.eqNullSafe(F.lag(values).over(window))},
+            row_count=count,
         )
     )
     closed = with_sliding_columns(
@@ -81,10 +85,12 @@ def _compared_in_order(entries: DataFrame) -> DataFrame:
             "valid_to": F.lead("valid_from").over(window),
             "is_current": F.lead("source_seq").over(window).isNull(),
         },
+        row_count=count,
     )
     earlier = {"_no": sum_before(F.lit(1))}
-    numbered = with_running_totals(materialize(closed), _LINE, _ORDER, earlier)
-    versions = numbered.withColumn("version_no", F.col("_no") + 1)
+    numbered = with_running_totals(materialize(closed), _LINE, _ORDER, earlier, row_count=count)
+    # Stored, so that no task holds both the window's sort and that of a partitioned write.
+    versions = materialize(numbered).withColumn("version_no", F.col("_no") + 1)
     repeats = marked.where("is_repeat")
     return versions.unionByName(repeats, allowMissingColumns=True).drop("_no", "is_repeat")
 

@@ -165,12 +165,16 @@ class StoredTable:
         label: str | None = None,
         removed: DataFrame | None = None,
         found: DataFrame | None = None,
+        keys: DataFrame | None = None,
     ) -> None:
         """Let these rows replace all stored rows with their keys, and drop the ``removed`` keys.
 
-        For ``found``, see ``update``.
+        A caller that has a stored table with exactly the rows' keys gives it as ``keys``. The rows
+        are then read only once, and are not copied first. For ``found``, see ``update``.
         """
-        self.upsert_stored(materialize(rows.select(*self._columns)), label, removed, found)
+        if keys is None:
+            rows = materialize(rows.select(*self._columns))
+        self.upsert_stored(rows, label, removed, found, keys)
 
     def upsert_stored(
         self,
@@ -178,10 +182,11 @@ class StoredTable:
         label: str | None = None,
         removed: DataFrame | None = None,
         found: DataFrame | None = None,
+        keys: DataFrame | None = None,
     ) -> None:
-        """``upsert`` for rows that are stored already, and so need no copy to be read twice."""
+        """``upsert`` for rows that need no copy, since they or their ``keys`` are stored."""
         rows = rows.select(*self._columns)
-        keys = rows.select(*self.key)
+        keys = (rows if keys is None else keys).select(*self.key)
         if removed is not None:
             keys = keys.union(removed.select(*self.key))
         dropped = keys if found is None else found.select(*self.key)

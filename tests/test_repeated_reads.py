@@ -41,7 +41,7 @@ def run_frames(spark, stored_frames, monkeypatch):
         method = getattr(owner, name)
         monkeypatch.setattr(owner, name, lambda rows: stored_frames.append(rows) or method(rows))
 
-    for name in ("count", "collect"):
+    for name in ("count", "collect", "isEmpty"):
         record(type(spark.range(0)), name)
     return stored_frames
 
@@ -127,3 +127,38 @@ def test_a_withdrawal_with_null_and_repeated_rows(spark, as_if_large, tmp_path):
     assert_same_rows(report.select("line_id", "action", "qty_change"), actions)
     left = [(1, None, None), *[(2, 2.0, None)] * 2, (200, 3.0, 1)]
     assert_same_rows(history.read().select("line_id", "qty", "source_seq"), left)
+
+
+def test_loading_versions_finds_the_stored_lines_and_counts_their_entries_once(
+    spark, inputs, tmp_path, run_frames, monkeypatch
+):
+    initial, exports = inputs
+    entries = jobs.open_versions(spark, str(tmp_path), initial)
+    stored, counted, count = entries.read(), [], type(initial).count
+    monkeypatch.setattr(type(initial), "count", lambda rows: counted.append(rows) or count(rows))
+    run_frames.clear()
+    versions = jobs.load_versions(entries, exports)
+    # One scan for the exports already loaded, two for the corrected lines, two for the rewrite.
+    assert scans_of(stored, *run_frames) == 5
+    assert len(counted) == 1
+    assert_same_rows(versions.groupBy("version_no").count(), [(1, LINES), (2, len(CHANGED))])
+
+
+@pytest.mark.parametrize("part_rows", ["150", "1000"])
+def test_loading_versions_with_null_and_repeated_rows(spark, tmp_path, part_rows):
+    lines = [sold(1, None, None, None), *[sold(2, 2, "ABC1", 2.0)] * 2, sold(None, 2, "ABC1", 6.0)]
+    lines += [sold(200, 2, "ABC1", 2.0)] * 2
+    rows = [*[(1, 1, 4, "ABC1", "5")] * 2, (2, None, 4, "ABC1", "9"), (3, 200, 4, None, "7")]
+    rows += [(4, 400, 4, "ABC1", "2 cs"), (5, 200, 2, "ABC1", "2"), (6, 2, 4, "ABC1", None)]
+    exports = table(spark, [exported(*row) for row in rows], "export_lines")
+    with session_settings(spark, {jobs.PART_ROWS_SETTING: part_rows}):
+        entries = jobs.open_versions(spark, str(tmp_path), table(spark, lines, "sales_history"))
+    first = entries.version()
+    jobs.load_versions(entries, exports.limit(0))
+    assert entries.version() == first
+    jobs.load_versions(entries, exports.where("seq <= 4"))
+    versions = jobs.load_versions(entries, exports)
+    expected = [(1, 1, None, False), (1, 2, 5.0, True), *[(2, 1, 2.0, True)] * 2]
+    expected += [(200, 1, 2.0, False), (200, 2, 7.0, False), (200, 3, 2.0, True)]
+    expected += [(400, 1, None, True), (None, 1, 6.0, True)]
+    assert_same_rows(versions.select("line_id", "version_no", "qty", "is_current"), expected)
